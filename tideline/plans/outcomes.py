@@ -1,0 +1,32 @@
+"""The record of answered requests, which makes every request job safe to run again.
+
+Outcomes are saved in the same all-or-nothing batch as the branch moves that they describe. A request that has an
+outcome, accepted or refused, is never judged a second time. `source` is `write` or `branch`, the log it came from.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tideline.operators.joins import matching, not_matching
+from tideline.sources.output import Write, append
+from tideline.sources.workspace import Workspace
+
+TABLE = "request_outcomes"
+
+
+def recorded(work: Workspace, source: str) -> DataFrame:
+    return work[TABLE].where(F.col("source") == source)
+
+
+def unanswered(work: Workspace, source: str, requests: DataFrame) -> DataFrame:
+    return not_matching(requests, recorded(work, source), ["request_id"])
+
+
+def answers(work: Workspace, source: str, requests: DataFrame) -> DataFrame:
+    return matching(recorded(work, source), requests, ["request_id"])
+
+
+def record(work: Workspace, outcomes: DataFrame, source: str | None = None) -> Write:
+    """The write that records outcomes. Leave `source` out if they have that column already."""
+    rows = outcomes if source is None else outcomes.withColumn("source", F.lit(source))
+    return append(TABLE, work.conform(TABLE, rows), exclusive=["source", "request_id"])

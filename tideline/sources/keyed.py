@@ -1,0 +1,38 @@
+"""Saved tables that are kept current by upserts."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tideline.operators.ordered import last_per_key
+from tideline.sources.output import OutputFolder, Write, append, replace
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in which, for each key, the row that is last in `order` counts, in whichever batch it came.
+
+    An upsert writes only its own rows, so its cost does not grow with the table, and repeating it changes nothing.
+    Every `max_parts` upserts, the table is rewritten without its superseded rows.
+    """
+
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    max_parts: int = 32
+
+    def versions(self, output: OutputFolder) -> DataFrame:
+        """All saved rows, superseded ones included. Filter these by key before taking what is `current`."""
+        return output.read(self.name, self.schema)
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self.keys, self.order)
+
+    def read(self, output: OutputFolder) -> DataFrame:
+        return self.current(self.versions(output))
+
+    def upsert(self, output: OutputFolder, rows: DataFrame) -> Write:
+        if len(output.paths(self.name)) < self.max_parts:
+            return append(self.name, self.current(rows))
+        return replace(self.name, self.current(self.versions(output).unionByName(rows)))

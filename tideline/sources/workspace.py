@@ -1,0 +1,97 @@
+"""What a job works on: a read-only folder of input tables, overlaid with what jobs have saved to an output folder."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tideline.sources.filesystem import FileSystem, new_scratch_path
+from tideline.sources.output import OutputFolder, Write, append, empty_table, replace
+from tideline.sources.schemas import OPTIONAL_TABLES, SCHEMAS
+
+
+@dataclass(frozen=True)
+class NewCommits:
+    """Rows to add to the store. `blobs` is None when the commits only delete files."""
+
+    blobs: DataFrame | None
+    file_changes: DataFrame
+    commits: DataFrame
+
+
+class Workspace:
+    """`data_dir` holds one `<table>.parquet` per input table and is never written to.
+
+    Jobs that share an `out_dir` see each other's commits. Without one, a job gets a new folder of its own under
+    `spark.checkpoint.dir`.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+        self.spark = spark
+        self.data_dir = data_dir.rstrip("/")
+        self._out_dir = out_dir
+
+    @cached_property
+    def output(self) -> OutputFolder:
+        self._out_dir = self._out_dir or new_scratch_path(self.spark, "output")
+        return OutputFolder(self.spark, self._out_dir)
+
+    def reopen(self) -> "Workspace":
+        """The same folders as a newly started job would find them."""
+        return Workspace(self.spark, self.data_dir, self.output.root)
+
+    def __getitem__(self, table: str) -> DataFrame:
+        """The current rows of a table: those of the input folder and those saved since."""
+        schema, path = SCHEMAS[table], f"{self.data_dir}/{table}.parquet"
+        saved = self.saved(table) if self._out_dir and self.output.paths(table) else None
+        if saved is not None and self.output.was_replaced(table):
+            return saved
+        if (saved is not None or table in OPTIONAL_TABLES) and not FileSystem(self.spark, path).exists(path):
+            return empty_table(self.spark, schema) if saved is None else saved
+        given = self.read(table, path)
+        return given if saved is None else given.unionByName(saved)
+
+    def read(self, table: str, path: str | None) -> DataFrame:
+        """A table from a location of its own, or from the workspace if there is none."""
+        return self[table] if path is None else self.spark.read.schema(SCHEMAS[table]).parquet(path)
+
+    def saved(self, table: str) -> DataFrame:
+        """The rows of a table that lie in the output folder."""
+        return self.output.read(table, SCHEMAS[table])
+
+    def added_commits(self) -> DataFrame:
+        """The history rows that the input folder lacks."""
+        if not self.output.was_replaced("commits"):
+            return self.saved("commits")
+        given = Workspace(self.spark, self.data_dir)["commits"]
+        return self.saved("commits").join(given, ["repo", "branch", "seq", "commit_id"], "left_anti")
+
+    def histories(self) -> DataFrame:
+        """All history that can be read: the branches, and what tags have kept of deleted branches."""
+        return self["commits"].unionByName(self["detached_commits"])
+
+    def conform(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows` with exactly the columns of a table; those that it lacks are null."""
+        shape = empty_table(self.spark, SCHEMAS[table])
+        return shape.unionByName(rows, allowMissingColumns=True).selectExpr(*shape.columns)
+
+    def commit_steps(
+        self, new: NewCommits, together_with: Sequence[Write] = (), kept_history: DataFrame | None = None
+    ) -> list[list[Write]]:
+        """The batches that save commits: contents first, then changes, then the history rows that move the branches.
+
+        Readers start from history, so whatever a stopped writer leaves behind is invisible, and a restart does not
+        save it again. The move is refused if another writer has moved one of the branches since this workspace was
+        opened. With `kept_history`, only those history rows stay beside the new ones.
+        """
+        steps = []
+        if new.blobs is not None:
+            steps.append([append("blobs", new.blobs, exclusive=["blob_sha"])])
+        steps.append([self.output.append_new("file_changes", new.file_changes, ["repo", "commit_id", "path"])])
+        commits = self.conform("commits", new.commits)
+        if kept_history is None:
+            move = append("commits", commits, exclusive=["repo", "branch"])
+        else:
+            move = replace("commits", kept_history.unionByName(commits))
+        return [*steps, [move, *together_with]]
