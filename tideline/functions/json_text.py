@@ -7,7 +7,7 @@ from tideline.functions.columns import ColumnOrName, as_column
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
-STRING_MARK = "s"
+STRING_MARK = " "
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -35,8 +35,13 @@ def string_value(variant: Column) -> Column:
 
 
 def mark_strings(text: ColumnOrName) -> Column:
-    """Start every JSON string and key with `STRING_MARK`, so that `marked_type` can tell "12" from 12 later."""
-    return F.regexp_replace(text, _STRING_TOKEN, f'"{STRING_MARK}$1"')
+    """Start every JSON string and key with `STRING_MARK`, so that `marked_type` can tell "12" from 12 later.
+
+    The mark is a space, which does no harm after a closing quote. Only a text with escaped quotes needs the pattern.
+    """
+    by_pattern = F.regexp_replace(text, _STRING_TOKEN, f'"{STRING_MARK}$1"')
+    after_every_quote = F.replace(text, F.lit('"'), F.lit(f'"{STRING_MARK}'))
+    return F.when(as_column(text).contains('\\"'), by_pattern).otherwise(after_every_quote)
 
 
 def marked_type(value: ColumnOrName) -> Column:

@@ -79,7 +79,7 @@ def failure_examples(polls: DataFrame) -> DataFrame:
 
     Failed fetches pass quickly while faults in the catalog's content last, so the two are told apart.
     """
-    statuses = stage(catalogs.poll_statuses(polls)).withColumn("failed", F.col("status") != "ok")
+    statuses = catalogs.poll_statuses(polls).withColumn("failed", F.col("status") != "ok")
     known = _with_past(
         statuses,
         failures=sum_before(F.col("failed").cast("int")),

@@ -54,7 +54,7 @@ def _stretches(links: DataFrame, starts: DataFrame) -> DataFrame:
     flagged = lookup(links, tops.withColumn("is_top", F.lit(True)), COMMIT)
     flagged = lookup(flagged, tops.selectExpr("repo", "commit_id AS parent_id", "true AS on_a_top"), ["repo", "parent_id"])
     bottom = F.expr("IF(on_a_top OR NOT just_below, struct(seq, commit_id, parent_id, parent_known), NULL)")
-    ends = stage(flagged.withColumn("bottom", bottom).where("is_top OR bottom IS NOT NULL"))
+    ends = flagged.withColumn("bottom", bottom).where("is_top OR bottom IS NOT NULL")
 
     stretches = scan(ends, BRANCH, ["seq"], seq_slice(), lower=last_before("bottom")).where("is_top")
     return stretches.withColumn("bottom", F.coalesce("bottom", "lower")).selectExpr(

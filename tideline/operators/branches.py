@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import only_if
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT
-from tideline.operators.joins import lookup, matching, spread_join
+from tideline.operators.joins import lookup, spread_join
 from tideline.operators.writes import REQUEST_ORDER
 from tideline.sources.staging import stage
 
@@ -48,32 +48,8 @@ def _first_per_branch(judged: DataFrame) -> DataFrame:
     settled = lookup(judged, winners, BRANCH).withColumn(
         "status", F.expr("IF(status = 'ok' AND request_id != winner, 'conflict', status)")
     )
-    return settled.select(
-        "request_id", "kind", *BRANCH, "base_branch", "status", *only_if(F.col("status") == "ok", "seq", "commit_id")
-    )
-
-
-def copy_history(new_branches: DataFrame, commits: DataFrame) -> DataFrame:
-    """The history rows of each `base_branch` under the name of the new `branch`. Changes and contents are shared."""
-    bases = commits.withColumnRenamed("branch", "base_branch")
-    copies = spread_join(bases, new_branches.select(*BRANCH, "base_branch"), ["repo", "base_branch"])
-    return copies.select(*commits.columns)
-
-
-def tagged_history(commits: DataFrame, tags: DataFrame) -> DataFrame:
-    """The history rows at or below a tagged commit of their branch."""
-    return history.history_up_to(matching(commits, tags, COMMIT).withColumnRenamed("seq", "at_seq"), commits)
-
-
-def detach_history(removed: DataFrame, commits: DataFrame, tags: DataFrame) -> DataFrame:
-    """The rows of removed branches that tags still need, for the `detached_commits` table.
-
-    They are filed under the old name, a NUL and the `request_id` of the removal. That frees the name and sorts where
-    the name did, so each tag goes on resolving to the same history.
-    """
-    needed = tagged_history(matching(commits, removed, BRANCH), tags)
-    renamed = spread_join(needed, removed.select(*BRANCH, "request_id"), BRANCH)
-    return renamed.withColumn("branch", F.concat_ws("\0", "branch", "request_id")).select(*commits.columns)
+    point = only_if(F.col("status") == "ok", "seq", "commit_id")
+    return stage(settled.select("request_id", "kind", *BRANCH, "base_branch", "status", *point))
 
 
 def branch_divergence(repos: DataFrame, commits: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def last_polls(polls: DataFrame) -> DataFrame:
 
 def _resource_list(body: Column, entry_type: str, key_prefix: str = "") -> Column:
     result, resources = key_prefix + "result", key_prefix + "resources"
-    document = parse_object(body, f"{result} struct<{resources} array<{entry_type}>>")
+    document = parse_object(body, f"`{result}` struct<`{resources}` array<{entry_type}>>")
     return F.when(is_success("http_status"), document[result][resources])
 
 
@@ -159,8 +159,8 @@ def validate_dates(polls: DataFrame) -> DataFrame:
 
 def resource_changes(polls: DataFrame) -> DataFrame:
     """The resources that each readable poll adds, removes or changes against the dataset's readable poll before it."""
-    readable = stage(readable_listings(polls, "id", "url", "data_last_updated").distinct())
-    pairs = scan(readable, ["dataset_id"], POLL_ORDER, time_slice("polled_at"), previous=last_before("resources"))
+    readable = readable_listings(polls, "id", "url", "data_last_updated")
+    pairs = scan(readable, ["dataset_id"], POLL_ORDER, time_slice("polled_at"), distinct=True, previous=last_before("resources"))
 
     entries = (
         pairs.where("previous != resources")

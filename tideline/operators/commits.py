@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import byte_size, content_hash
 from tideline.operators.history import BRANCH, COMMIT
-from tideline.operators.joins import not_matching, spread_join
+from tideline.operators.joins import spread_join
 from tideline.operators.ordered import Measure, last_before, scan, sum_before, time_slice
 
 # The mode of an ordinary, non-executable file.
@@ -42,7 +42,7 @@ def chain_commits(rows: DataFrame, order: Sequence[str], slices: Column | None =
     )
 
 
-def history_rows(chained: DataFrame, date: str) -> DataFrame:
+def history_rows(chained: DataFrame, date: str, *more: str) -> DataFrame:
     """Rows for the `commits` table, from chained commits with a `message`, an `author_name` and a date column."""
     return chained.where("commit_id IS NOT NULL").selectExpr(
         *BRANCH,
@@ -52,6 +52,7 @@ def history_rows(chained: DataFrame, date: str) -> DataFrame:
         "coalesce(message, '') AS message",
         "author_name",
         f"{date} AS author_date",
+        *more,
     )
 
 
@@ -69,6 +70,7 @@ def blob_rows(contents: DataFrame, wanted: DataFrame, blobs: DataFrame) -> DataF
 
     What is missing is worked out on hashes alone, so stored contents are never read.
     """
-    missing = not_matching(wanted.select("blob_sha").distinct(), blobs, ["blob_sha"])
+    wanted = wanted.select("blob_sha").dropna().distinct()
+    missing = wanted.join(blobs.join(wanted, "blob_sha", "left_semi"), "blob_sha", "left_anti")
     hashed = with_hash_and_size(contents).select("blob_sha", "size", "content")
     return spread_join(hashed, missing, ["blob_sha"], "left_semi").dropDuplicates(["blob_sha"])

@@ -22,7 +22,8 @@ from tideline.operators.commits import history_rows
 from tideline.operators.history import BRANCH
 from tideline.operators.joins import lookup, matching, not_matching, spread_join
 from tideline.operators.ordered import first_per_key, last_before, scan, sum_before, time_slice
-from tideline.sources.staging import stage, stage_counting
+from tideline.sources.histories import Histories, detached_name
+from tideline.sources.staging import stage, stage_counting, stage_measuring
 
 BRANCH_KINDS = ("create", "delete", "pull")
 
@@ -38,13 +39,22 @@ class Replay:
     """What a batch of requests comes to.
 
     `outcomes` has one row per request. `removed` names the stored branches that are gone, with the `request_id` of the
-    removal. `new_history` holds the rows that the branches alive at the end have gained.
+    removal. `new_rows` and `new_links` are the history of the new commits and branches, `removed` or not.
     """
 
     outcomes: DataFrame
     file_changes: DataFrame
-    new_history: DataFrame
     removed: DataFrame
+    new_rows: DataFrame
+    new_links: DataFrame
+
+    def applied_to(self, before: Histories) -> Histories:
+        after = before.without(self.removed)
+        return Histories(
+            commits=stack_rows(after.commits, self.new_rows.where("NOT removed").drop("removed")),
+            detached=stack_rows(after.detached, self.new_rows.where("removed").drop("removed")),
+            links=stack_rows(after.links, after.complete_links(self.new_links)),
+        )
 
 
 def replay(
@@ -65,19 +75,21 @@ def replay(
     pull_cuts = _pull_cuts(pulls)
     tallies = stage(_tally_commits(written, lives.selectExpr("inline(ancestry)").union(pull_cuts.select("life", "at"))))
     starts = stage(_with_start(lives, tallies))
-    written = stage(_number_commits(written, tallies, starts))
-
-    ended = deletions.where("status = 'ok'").select("request_id", *BRANCH, "own.life", "own.born")
-    survivors = not_matching(lives, ended, ["life"])
-    new_branches = survivors.where("born IS NOT NULL").selectExpr("life.repo", "life.branch", "root AS base_branch")
+    places = spread_join(tallies, starts, ["life"]).selectExpr(
+        "life", "at", "start_seq + made AS head_seq", "coalesce(last_id, start_id) AS parent_id"
+    )
+    written = lookup(written.withColumn("life", F.col("own.life")), places, ["life", "at"])
+    written = stage(written.withColumn("seq", F.col("head_seq") + 1))
 
     creations = lookup(creations, starts.selectExpr("born AS at", "start_seq AS seq", "start_id AS commit_id"), ["at"])
     outcomes = stack_rows(written, creations, deletions, _judge_pulls(pulls, pull_cuts, tallies, commits))
+    ended = deletions.where("status = 'ok'").select("request_id", *BRANCH, "own.life", "own.born")
     return Replay(
         outcomes=stage(outcomes.drop("own", "base", "edits", "message")),
         file_changes=writes.accepted_changes(written),
-        new_history=stack_rows(branches.copy_history(new_branches, commits), _surviving_history(survivors, written)),
-        removed=ended.where("born IS NULL").select("request_id", *BRANCH),
+        removed=ended.where("born IS NULL"),
+        new_rows=history_rows(_with_final_name(written, ended), "requested_at", "removed"),
+        new_links=_links(lives, places, ended),
     )
 
 
@@ -166,19 +178,20 @@ def _judge_writes(calls: DataFrame, commits: DataFrame, changes: DataFrame) -> D
     )
     steps = stage(writes.swap_steps(on_branch, ["life"]))
     queues = steps.select("queue", "ancestry", *history.FILE).distinct()
-    queues = lookup(history.with_live_sha(queues, commits, changes), _inherited_steps(queues, steps), ["queue"])
+    queues = lookup(history.with_live_sha(queues, commits, changes, paths=steps), _inherited_steps(queues, steps), ["queue"])
     queues = queues.select("queue", "follows", F.when(F.isnull("follows"), writes.file_state("live_sha")).alias("initial"))
+    steps = spread_join(steps.select("queue", "at", "expected", "desired", "is_long"), queues, ["queue"])
 
-    played = None
+    ready = F.isnotnull("initial")
+    generations = []
     while True:
-        queues, waiting = stage_counting(queues, F.isnull("initial"))
-        ready = spread_join(steps, queues.where("initial IS NOT NULL"), ["queue"])
-        generation = stage(swaps.play_steps(ready))
-        played = generation if played is None else played.unionByName(generation)
+        steps, (waiting, long_steps) = stage_measuring(steps, F.count_if(~ready), F.count_if(ready & F.col("is_long")))
+        played = swaps.play_steps(steps.where(ready), long_steps > 0)
         if not waiting:
-            return writes.with_verdicts(calls, played, F.isnotnull("own"))
-        results = generation.selectExpr("struct(at, queue.path) AS follows", "after AS initial")
-        queues = lookup(queues.where("initial IS NULL").drop("initial"), results, ["follows"])
+            return writes.with_verdicts(calls, stack_rows(*generations, played), F.isnotnull("own"))
+        generations.append(stage(played))
+        results = generations[-1].selectExpr("struct(at, queue.path) AS follows", "after AS initial")
+        steps = lookup(steps.where(~ready).drop("initial"), results, ["follows"])
 
 
 def _inherited_steps(queues: DataFrame, steps: DataFrame) -> DataFrame:
@@ -221,13 +234,6 @@ def _with_start(lives: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def _number_commits(written: DataFrame, tallies: DataFrame, starts: DataFrame) -> DataFrame:
-    places = spread_join(tallies, starts, ["life"]).selectExpr(
-        "life", "at", "start_seq + made + 1 AS seq", "coalesce(last_id, start_id) AS parent_id"
-    )
-    return lookup(written.withColumn("life", F.col("own.life")), places, ["life", "at"])
-
-
 def _judge_pulls(pulls: DataFrame, cuts: DataFrame, tallies: DataFrame, commits: DataFrame) -> DataFrame:
     """A branch is ahead by its root's stored lead, plus what it took from each life beyond what the base took."""
     roots = pulls.selectExpr(
@@ -248,10 +254,15 @@ def _judge_pulls(pulls: DataFrame, cuts: DataFrame, tallies: DataFrame, commits:
     return lookup(pulls, ahead, ["request_id"]).withColumn("status", proposals.proposal_verdict())
 
 
-def _surviving_history(survivors: DataFrame, written: DataFrame) -> DataFrame:
-    """History rows for the commits that each surviving life made or inherited."""
-    sources = survivors.selectExpr(
-        "life.branch", "inline(array_append(ancestry, struct(life, IF(false, born, NULL) AS at))) AS (life, until)"
-    )
-    held = spread_join(written.drop("branch"), sources, ["life"]).where("until IS NULL OR at < until")
-    return history_rows(held, "requested_at")
+def _with_final_name(rows: DataFrame, ended: DataFrame) -> DataFrame:
+    """Set `branch` to the name under which each row's `life` is filed in the end, and add whether it was `removed`."""
+    filed = lookup(rows, ended.select("life", detached_name("branch", "request_id").alias("filed_as")), ["life"])
+    named = filed.withColumns({"branch": F.coalesce("filed_as", "life.branch"), "removed": F.isnotnull("filed_as")})
+    return named.drop("filed_as")
+
+
+def _links(lives: DataFrame, places: DataFrame, ended: DataFrame) -> DataFrame:
+    """One link from each new branch to each of its ancestors, up to that one's head when the line left it."""
+    cuts = _with_final_name(lives, ended).selectExpr("struct(life.repo, branch, removed) AS heir", "inline(ancestry)")
+    sources = _with_final_name(spread_join(cuts, places, ["life", "at"]), ended)
+    return sources.selectExpr("heir.*", "branch AS source", "head_seq AS up_to")

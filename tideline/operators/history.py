@@ -20,7 +20,7 @@ FILE = ["repo", "branch", "path"]
 
 def branch_heads(commits: DataFrame) -> DataFrame:
     """One row per branch with its `head_seq` and `head_id`."""
-    return commits.groupBy(*BRANCH).agg(F.max("seq").alias("head_seq"), F.max_by("commit_id", "seq").alias("head_id"))
+    return last_per_key(commits.selectExpr(*BRANCH, "seq AS head_seq", "commit_id AS head_id"), BRANCH, ["head_seq"])
 
 
 def default_branches(repos: DataFrame) -> DataFrame:
@@ -31,9 +31,9 @@ def on_default_branch(rows: DataFrame, repos: DataFrame) -> DataFrame:
     return spread_join(rows, default_branches(repos), BRANCH, "left_semi")
 
 
-def commit_places(commits: DataFrame) -> DataFrame:
-    """Where each commit is read from: the smallest `branch` name that holds it, and its lowest `seq` there."""
-    return first_per_key(commits.select(*COMMIT, "branch", "seq"), COMMIT, ["branch", "seq"])
+def commit_places(commits: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Where each wanted commit is read from: the smallest `branch` name that holds it, and its lowest `seq` there."""
+    return first_per_key(matching(commits.select(*COMMIT, "branch", "seq"), wanted, COMMIT), COMMIT, ["branch", "seq"])
 
 
 def change_log(commits: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
@@ -46,12 +46,13 @@ def live_files(commits: DataFrame, changes: DataFrame, *columns: str) -> DataFra
     return last_per_key(change_log(commits, changes, *columns), FILE, ["seq"]).where("blob_sha IS NOT NULL")
 
 
-def with_live_sha(rows: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def with_live_sha(rows: DataFrame, commits: DataFrame, changes: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add `live_sha`, the hash of each row's file at the head of its branch; null if it is not live.
 
-    `rows` is read twice, the first time to set aside the changes of all other paths.
+    The changes of all other paths are set aside first. That reads `rows` a second time, unless a cheaper table with
+    the same repos and `paths` is given.
     """
-    live = live_files(commits, matching(changes, rows, ["repo", "path"]))
+    live = live_files(commits, matching(changes, rows if paths is None else paths, ["repo", "path"]))
     return lookup(rows, live.selectExpr(*FILE, "blob_sha AS live_sha"), FILE)
 
 
@@ -64,14 +65,14 @@ def with_last_change(points: DataFrame, commits: DataFrame, changes: DataFrame)
     asked = points.select(*FILE, "seq").dropna()
     log = change_log(commits, matching(changes, asked, ["repo", "path"]))
     timeline = log.selectExpr(*FILE, "seq", "false AS asked", "struct(seq AS change_seq, blob_sha) AS change")
-    timeline = stage(timeline.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True).distinct())
-    answers = scan(timeline, FILE, ["seq", "asked"], seq_slice(), found=last_before("change"))
+    timeline = timeline.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    answers = scan(timeline, FILE, ["seq", "asked"], seq_slice(), distinct=True, found=last_before("change"))
     return lookup(points, answers.where("asked").select(*FILE, "seq", "found.*"), [*FILE, "seq"])
 
 
 def with_previous_version(log: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Add `previous`, a struct of the given columns of the same file's change before each change."""
-    return scan(stage(log.distinct()), keys, ["seq"], seq_slice(), previous=last_before(F.struct(*columns)))
+    return scan(log, keys, ["seq"], seq_slice(), distinct=True, previous=last_before(F.struct(*columns)))
 
 
 def history_up_to(points: DataFrame, commits: DataFrame) -> DataFrame:
@@ -82,9 +83,9 @@ def history_up_to(points: DataFrame, commits: DataFrame) -> DataFrame:
 
 def files_at(points: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Each point (repo, branch, `at_seq`) with the `path`, `blob_sha` and `size` of every file live there."""
-    log = stage(change_log(history_up_to(points, commits), changes, "size").distinct())
-    versions = scan(log, FILE, ["seq"], seq_slice(), next_seq=min_after("seq")).where("blob_sha IS NOT NULL")
-    return range_join(versions, points, BRANCH).drop("seq", "next_seq")
+    log = change_log(history_up_to(points, commits), changes, "size")
+    versions = scan(log, FILE, ["seq"], seq_slice(), distinct=True, next_seq=min_after("seq"))
+    return range_join(versions.where("blob_sha IS NOT NULL"), points, BRANCH).drop("seq", "next_seq")
 
 
 def with_content(rows: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -5,37 +5,41 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import stack_rows
 from tideline.functions.text import byte_size, content_hash
-from tideline.operators import branches, history
+from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import matching, not_matching, spread_join
 from tideline.operators.ordered import last_before, scan, seq_slice
 
 
 def check_store(
-    repos: DataFrame, tags: DataFrame, commits: DataFrame, detached: DataFrame, changes: DataFrame, blobs: DataFrame
+    repos: DataFrame, tags: DataFrame, commits: DataFrame, readable: DataFrame, changes: DataFrame, blobs: DataFrame
 ) -> DataFrame:
-    """One row per `problem`, `repo` and `item`; a sound store gives none."""
+    """One row per `problem`, `repo` and `item`; a sound store gives none. `readable` includes removed branches."""
     links = scan(commits.select(*BRANCH, "seq", "commit_id", "parent_id"), BRANCH, ["seq"], seq_slice(), previous=last_before("commit_id"))
-    held = commits.unionByName(detached)
     intact = (byte_size("content") == F.col("size")) & (content_hash("content") == F.col("blob_sha"))
     used = changes.where("blob_sha IS NOT NULL")
     defaults = matching(history.default_branches(repos), commits, ["repo"])
     findings = [
         ("broken_link", links.where("NOT parent_id <=> previous"), "repo", "commit_id"),
-        ("orphan_commit", not_matching(changes.select(*COMMIT).distinct(), held, COMMIT), "repo", "commit_id"),
+        ("orphan_commit", not_matching(changes.select(*COMMIT).distinct(), readable, COMMIT), "repo", "commit_id"),
         ("missing_blob", spread_join(used, blobs, ["blob_sha"], "left_anti"), "repo", "blob_sha"),
         ("damaged_blob", blobs.where(~intact), "string(NULL)", "blob_sha"),
-        ("dangling_tag", not_matching(tags, held, COMMIT), "repo", "tag"),
+        ("dangling_tag", not_matching(tags, readable, COMMIT), "repo", "tag"),
         ("no_default_branch", not_matching(defaults, commits, BRANCH), "repo", "branch"),
     ]
     reports = (rows.selectExpr(f"'{name}' AS problem", f"{repo} AS repo", f"{item} AS item") for name, rows, repo, item in findings)
     return stack_rows(*reports).distinct()
 
 
-def unreachable_commits(remaining: DataFrame, histories: DataFrame, tags: DataFrame, changes: DataFrame) -> DataFrame:
-    """The commits that no `remaining` branch holds, that no tag names, and that lie below no tag in any history."""
-    kept = remaining.select(*COMMIT).union(tags.select(*COMMIT)).union(branches.tagged_history(histories, tags).select(*COMMIT))
-    known = histories.select(*COMMIT).union(changes.select(*COMMIT))
+def tagged_history(commits: DataFrame, tags: DataFrame) -> DataFrame:
+    """The history rows at or below a tagged commit of their branch."""
+    return history.history_up_to(matching(commits, tags, COMMIT).withColumnRenamed("seq", "at_seq"), commits)
+
+
+def unreachable_commits(kept_history: DataFrame, removed_history: DataFrame, tags: DataFrame, changes: DataFrame) -> DataFrame:
+    """The commits of removed branches and stopped writes that the kept history does not hold and no tag names."""
+    kept = kept_history.select(*COMMIT).union(tags.select(*COMMIT))
+    known = removed_history.select(*COMMIT).union(changes.select(*COMMIT))
     votes = kept.withColumn("kept", F.lit(True)).union(known.withColumn("kept", F.lit(False)))
     return votes.groupBy(*COMMIT).agg(F.bool_or("kept").alias("kept")).where("NOT kept").select(*COMMIT)
 

@@ -1,20 +1,23 @@
 """Running totals and neighbours within ordered groups of any size.
 
-A window partitioned by branch or dataset sends the whole of a busy one to a single task. `scan` cuts each group into
-slices along its order, sums up each slice, and hands every slice one extra row with the totals of the slices before
-it. No task then sees more than one slice's rows, or one row per slice.
+A window partitioned by branch or dataset sends the whole of a busy one to a single task. `scan` finds the busy groups
+with a sketch and cuts them into slices along their order. It sums up each slice, and hands every slice one extra row
+with the totals of the slices before it. No task then sees more of such a group than one slice, or one row per slice.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import ColumnOrName, as_column
 from tideline.functions.dates import minute_number
+from tideline.sources.staging import stage_measuring
+
+# A group is worth slicing from this many rows on.
+BUSY_ROWS = 4096
 
 SLICE_MINUTES = 10
 SLICE_COMMITS = 4096
@@ -77,27 +80,55 @@ def min_after(value: ColumnOrName, order: Sequence[str] | None = None) -> Measur
     return Measure(value, F.min, looks_back=False, order=order)
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: Column,
+    distinct: bool = False,
+    **measures: Measure,
+) -> DataFrame:
     """Add one column per measure, taken within each group of `keys`; null where there is nothing to aggregate.
 
-    `slices` must never decrease along `order`. A null key is a group of its own. `rows` is read twice, so stage it if
-    it is costly to compute.
+    `slices` must never decrease along `order`. A null key is a group of its own. With `distinct`, repeated rows count
+    once. This stages `rows`.
     """
-    per_slice = [*keys, "_slice"]
+    rows, busy = _stage_finding_busy_groups(rows, keys)
+    rows = rows.withColumn("_group", F.xxhash64(*keys))
+    group = ["_group", *keys]
     values = {name: as_column(measure.value) for name, measure in measures.items()}
-    sliced = rows.withColumns({"_slice": slices, "_carried": F.lit(False), **values})
 
-    totals = sliced.groupBy(*per_slice).agg(*(m.slice_total(name, order).alias(name) for name, m in measures.items()))
-    carried = totals.withColumns(
-        {"_carried": F.lit(True), **{name: m.running(name, keys, ["_slice"]) for name, m in measures.items()}}
-    ).where(reduce(or_, map(F.isnotnull, measures)))
+    is_busy = F.expr(f"_group IN ({', '.join(map(str, busy))})" if busy else "false")
+    quiet, busy_rows = rows.where(~is_busy), rows.where(is_busy)
+    if distinct:
+        quiet, busy_rows = quiet.repartition(*group).distinct(), busy_rows.distinct()
+    running = {name: m.running(name, group, m.order or order) for name, m in measures.items()}
+    result = quiet.withColumns(values).withColumns(running)
+    if busy:
+        result = result.unionByName(_scan_slices(busy_rows.withColumns({**values, "_slice": slices}), group, order, measures))
+    return result.drop("_group")
+
+
+def _stage_finding_busy_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """The staged rows and the key hashes of the busy groups. The estimate affects balance only, never results.
+
+    The sketch is large enough to find every group that holds more than one core's share of the rows.
+    """
+    tracked = max(1000, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    largest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(tracked), F.lit(tracked))
+    staged, (groups,) = stage_measuring(rows, F.to_json(largest))
+    return staged, [group["item"] for group in json.loads(groups) if group["count"] >= BUSY_ROWS]
+
 
+def _scan_slices(rows: DataFrame, group: list[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    per_slice = [*group, "_slice"]
+    totals = rows.groupBy(*per_slice).agg(*(m.slice_total(name, order).alias(name) for name, m in measures.items()))
+    carried = totals.withColumns({name: m.running(name, group, ["_slice"]) for name, m in measures.items()})
     carried_first = [F.desc("_carried")]
-    running = {name: m.running(name, per_slice, m.order or order, carried_first) for name, m in measures.items()}
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumns(running)
-        .where("NOT _carried")
+        rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
+        .withColumns({name: m.running(name, per_slice, m.order or order, carried_first) for name, m in measures.items()})
+        .where("_carried IS NULL")
         .drop("_slice", "_carried")
     )
 
@@ -114,4 +145,5 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(pick(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    # The aggregate sorts its input. A leading hash settles nearly all comparisons without looking at the long keys.
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")

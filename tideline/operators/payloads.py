@@ -60,7 +60,8 @@ def match_attempts(
     )
     timeline = polls.withColumn("_at", F.col("polled_at")).unionByName(laid_out, allowMissingColumns=True)
 
-    period = Window.partitionBy("download_url", "_period")
+    without_link = F.when(F.isnull("download_url"), F.col("poll_id"))
+    period = Window.partitionBy(F.xxhash64("download_url", "_period", without_link), "download_url", "_period")
     pieces = [(~F.col("_moved"), period.orderBy(F.desc("_at"))), (F.col("_moved"), period.orderBy("_at"))]
     counts = [F.count(F.when(piece, 1)).over(window) for piece, window in pieces]
     earliest = [F.min(F.when(piece, F.col("_payload"))).over(window) for piece, window in pieces]

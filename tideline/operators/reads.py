@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import stack_rows
 from tideline.functions.paths import base_name, full_ref, leading_paths
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT, FILE
@@ -46,22 +47,24 @@ def resolve_refs(
     No ref means the default branch. A name is a branch before it is a tag, and a tag before it is a commit id. Tags
     and commit ids are looked up in `histories`, which may hold more than the living branches in `commits`.
     """
-    heads = history.branch_heads(commits).selectExpr(
-        *BRANCH, "struct(branch, head_seq AS seq, head_id AS commit_id) AS head"
+    heads = lookup(history.branch_heads(commits), repos.select("repo", "default_branch"), ["repo"]).selectExpr(
+        "*", "explode(IF(branch = default_branch, array(false, true), array(false))) AS omitted"
     )
-    names = (
-        heads.selectExpr("repo", "false AS omitted", "branch AS name", "'branch' AS named", "head")
-        .union(history.on_default_branch(heads, repos).selectExpr("repo", "true", "''", "'default'", "head"))
-        .unionByName(
-            tags.selectExpr("repo", "false AS omitted", "tag AS name", "'tag' AS named", "commit_id AS tagged"),
-            allowMissingColumns=True,
-        )
+    names = stack_rows(
+        heads.selectExpr(
+            "repo",
+            "omitted",
+            "IF(omitted, '', branch) AS name",
+            "IF(omitted, 'default', 'branch') AS named",
+            "struct(branch, head_seq AS seq, head_id AS commit_id) AS head",
+        ),
+        tags.selectExpr("repo", "false AS omitted", "tag AS name", "'tag' AS named", "commit_id AS tagged"),
     )
     name_key = ["repo", "omitted", "name"]
     asked = requests.withColumns({"omitted": F.isnull("ref"), "name": F.coalesce("ref", F.lit(""))})
     named = lookup(asked, first_per_key(names, name_key, ["named"]), name_key)
 
-    places = history.commit_places(histories)
+    places = history.commit_places(histories, tags.select(*COMMIT).union(requests.select("repo", "ref")))
     placed = lookup(
         named.withColumn("commit_id", F.expr("IF(named IS NULL, ref, tagged)")),
         places.selectExpr(*COMMIT, "struct(branch, seq, commit_id) AS place"),
@@ -144,6 +147,6 @@ def _entry_versions(asked: DataFrame, commits: DataFrame, changes: DataFrame) ->
     )
     entry = [*_DIRECTORY, "path", "type"]
     wanted = matching(entries.where("type = 'file' OR gained != 0"), asked, _DIRECTORY)
-    events = stage(wanted.groupBy(*entry, "seq", "blob_sha", "size").agg(F.sum("gained").alias("gained")))
+    events = wanted.groupBy(*entry, "seq", "blob_sha", "size").agg(F.sum("gained").alias("gained"))
     ranges = scan(events, entry, ["seq"], seq_slice(), held=sum_before("gained"), next_seq=min_after("seq"))
     return ranges.where("coalesce(held, 0) + gained > 0").drop("held", "gained")

@@ -20,7 +20,7 @@ from tideline.operators.commits import (
 from tideline.operators.graphs import connected_components
 from tideline.operators.history import BRANCH, FILE
 from tideline.operators.joins import lookup, matching, spread_join
-from tideline.operators.ordered import last_before, last_per_key, min_after, scan, seq_slice, sum_before
+from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan, seq_slice, sum_before
 from tideline.sources.staging import stage
 from tideline.sources.workspace import NewCommits
 
@@ -97,7 +97,7 @@ def stored_releases(datasets: DataFrame, commits: DataFrame, changes: DataFrame)
 def release_history(stored: DataFrame) -> DataFrame:
     """Number each dataset's stored releases by date, and compare each with its neighbours."""
     versions = scan(
-        stage(stored.select("dataset_id", "path", "release_date", "blob_sha", "seq", "stored_at")),
+        stored.select("dataset_id", "path", "release_date", "blob_sha", "seq", "stored_at"),
         ["dataset_id"],
         ["release_date", "path"],
         F.floor(F.unix_date("release_date") / _DAYS_PER_SLICE),
@@ -172,9 +172,10 @@ def read_latest(datasets: DataFrame, commits: DataFrame, changes: DataFrame, blo
     )
 
 
-def plan_pointer_repairs(stored: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def plan_pointer_repairs(datasets: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Per folder of stored releases: the pointer `content` that names the newest, and the `action` to get there."""
-    ranked = stored.withColumn("precedence", F.bitwise_not("dataset_id"))
+    owners = first_per_key(datasets, [*BRANCH, "data_dir", "file_prefix"], ["dataset_id"])
+    ranked = stored_releases(owners, commits, changes).withColumn("precedence", F.bitwise_not("dataset_id"))
     newest = last_per_key(ranked, [*BRANCH, "data_dir"], ["release_date", "path", "precedence"])
     content = sync.pointer_text(F.expr("substring(path, length(data_dir) + 2)"))
     wanted = newest.select(

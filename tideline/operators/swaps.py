@@ -8,23 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.graphs import mark_reached
-from tideline.operators.joins import matching, not_matching, spread_join
+from tideline.operators.joins import lookup, spread_join
 from tideline.operators.ordered import first_after, last_before, scan, sum_before, time_slice
-from tideline.sources.staging import stage, stage_counting
+from tideline.sources.staging import stage
 
 # Queues up to this length are folded within one row. Longer ones are spread over the cluster.
 SHORT_QUEUE = 2048
 
 
-def play_steps(steps: DataFrame, short_queue: int = SHORT_QUEUE) -> DataFrame:
-    """For each step's `queue` and `at`: the value `before` it and the value `after` it. `steps` is read several times."""
-    steps = steps.select("queue", "at", "expected", "desired", "initial")
-    long_queues, found = stage_counting(steps.groupBy("queue").count().where(F.col("count") > short_queue))
-    if found:
-        played = _fold(not_matching(steps, long_queues, ["queue"]))
-        played = played.unionByName(_follow_successes(stage(matching(steps, long_queues, ["queue"]))))
-    else:
-        played = _fold(steps)
+def flag_long_queues(steps: DataFrame) -> DataFrame:
+    """Add `is_long`. `steps` is read twice."""
+    long_queues = steps.groupBy("queue").agg((F.count("*") > SHORT_QUEUE).alias("is_long")).where("is_long")
+    return lookup(steps, long_queues, ["queue"]).fillna({"is_long": False})
+
+
+def play_steps(steps: DataFrame, any_long: bool) -> DataFrame:
+    """For each step's `queue` and `at`: the value `before` it and the value `after` it.
+
+    The steps come from `flag_long_queues`, and `any_long` says whether it flagged any.
+    """
+    columns = ["queue", "at", "expected", "desired", "initial"]
+    played = _fold(steps.where("NOT is_long"))
+    if any_long:
+        played = played.unionByName(_follow_successes(steps.where("is_long").select(*columns)))
     return played.selectExpr("queue", "at", "before", "IF(expected != before, before, desired) AS after")
 
 

@@ -68,15 +68,23 @@ def poll_sources(polls: DataFrame) -> DataFrame:
     )
 
 
-def latest_releases(datasets: DataFrame, polls: DataFrame) -> DataFrame:
-    """One row per dataset, with its settings and what its last poll announces."""
-    polled = lookup(datasets, poll_sources(catalogs.last_polls(polls)), ["dataset_id"])
-    return with_target(polled.fillna({"status": "no_poll"}))
+def latest_sources(polls: DataFrame) -> DataFrame:
+    """`poll_sources` of each dataset's last poll."""
+    return poll_sources(catalogs.last_polls(polls))
 
 
-def all_releases(datasets: DataFrame, sources: DataFrame) -> DataFrame:
-    """One row per poll of a known dataset among `poll_sources`, with the dataset's settings."""
-    return with_target(spread_join(sources.distinct(), datasets, ["dataset_id"]))
+def with_payloads(sources: DataFrame, downloads: DataFrame, wait_minutes: int = payloads.WAIT_MINUTES) -> DataFrame:
+    return payloads.with_payloads(sources, downloads, ["blob_sha", "size"], wait_minutes)
+
+
+def per_dataset(datasets: DataFrame, sources: DataFrame) -> DataFrame:
+    """One release per dataset: its settings, its row of `latest_sources` and its target."""
+    return with_target(lookup(datasets, sources, ["dataset_id"]).fillna({"status": "no_poll"}))
+
+
+def per_poll(datasets: DataFrame, sources: DataFrame) -> DataFrame:
+    """One release per poll of a known dataset, with the dataset's settings and the target."""
+    return with_target(spread_join(sources, datasets, ["dataset_id"]))
 
 
 def check_stored(releases: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
@@ -87,29 +95,22 @@ def check_stored(releases: DataFrame, commits: DataFrame, changes: DataFrame) ->
     )
 
 
-def judge_releases(
-    releases: DataFrame,
-    downloads: DataFrame,
-    commits: DataFrame,
-    changes: DataFrame,
-    wait_minutes: int = payloads.WAIT_MINUTES,
-) -> DataFrame:
-    """The final `status` of each release, as if they were synced one after another in poll order.
+def judge_releases(releases: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """The final `status` of releases that have been through `with_payloads`, as if synced one by one in poll order.
 
     Releases affect each other only by naming the same file, so order comes down to finding, per file, the first one
     that has a payload. Committed releases get `blob_sha`, `pointer`, `message` and `commit_id`. The result is staged.
     """
-    checked = stage(check_stored(releases, commits, changes))
-    new = payloads.with_payloads(checked.where("status = 'new'"), downloads, ["blob_sha", "size"], wait_minutes)
-    new = stage(lookup(new, history.branch_heads(commits), BRANCH).withColumn("at", F.struct(*POLL_ORDER)))
-
-    able = new.where("download_id IS NOT NULL AND head_id IS NOT NULL")
+    releases = stage(releases).withColumn("at", F.struct(*POLL_ORDER))
+    first_served = releases.where("download_id IS NOT NULL").groupBy(*FILE).agg(F.min("at").alias("first_served"))
+    known = lookup(history.with_live_sha(releases, commits, changes), history.branch_heads(commits), BRANCH)
     status = F.expr("""
-        CASE WHEN first_able < at THEN 'up_to_date'
+        CASE WHEN status != 'ok' THEN status
+             WHEN live_sha IS NOT NULL OR (head_id IS NOT NULL AND first_served < at) THEN 'up_to_date'
              WHEN download_id IS NULL THEN 'download_error'
              WHEN head_id IS NULL THEN 'commit_error'
              ELSE 'committed' END""")
-    judged = lookup(new, able.groupBy(*FILE).agg(F.min("at").alias("first_able")), FILE).withColumn("status", status)
+    judged = lookup(known, first_served, FILE).withColumn("status", status)
     details = {
         "blob_sha": F.col("blob_sha"),
         "pointer": pointer_text("file_name"),
@@ -118,7 +119,7 @@ def judge_releases(
     }
     committed = F.col("status") == "committed"
     judged = judged.withColumns({name: F.when(committed, value) for name, value in details.items()})
-    return stage(judged.drop("at", "first_able")).unionByName(checked.where("status != 'new'"), allowMissingColumns=True)
+    return stage(judged.drop("at", "first_served", "live_sha", "pointer_template"))
 
 
 def _payload_contents(committed: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -135,18 +136,14 @@ def render_files(judged: DataFrame, downloads: DataFrame) -> DataFrame:
     return data.select(*columns).union(pointers.select(*columns))
 
 
-def number_commits(judged: DataFrame) -> DataFrame:
-    """The committed releases, chained on their branches in poll order."""
-    return chain_commits(judged.where("status = 'committed'"), POLL_ORDER)
-
-
 def new_commits(judged: DataFrame, downloads: DataFrame, blobs: DataFrame) -> NewCommits:
     """One commit of two files for each committed release."""
     committed = judged.where("status = 'committed'")
     pointers = with_hash_and_size(committed.withColumns({"path": pointer_path(), "content": F.col("pointer")}))
     changes = change_rows(committed).union(change_rows(pointers))
     contents = _payload_contents(committed, downloads).select("content").union(pointers.select("content"))
-    chained = number_commits(judged).withColumn("author_name", F.lit(AUTHOR))
+    authored = committed.select(*BRANCH, *POLL_ORDER, "commit_id", "head_seq", "head_id", "message", F.lit(AUTHOR).alias("author_name"))
+    chained = chain_commits(authored, POLL_ORDER)
     return NewCommits(blob_rows(contents, changes, blobs), changes, history_rows(chained, "polled_at"))
 
 

@@ -30,10 +30,10 @@ def _transitions(states: DataFrame) -> DataFrame:
 
 
 def file_events(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes on default branches that alter a file's state, with their `action`. The result is staged."""
+    """The changes on default branches that alter a file's state, with their `action`."""
     log = history.change_log(history.on_default_branch(commits, repos), changes, "commit_id", "author_date")
     events = _transitions(log.drop("branch")).withColumn("action", history.kind_of_change())
-    return stage(events.select(*_REPO_FILE, "seq", "commit_id", "author_date", "action", "old_sha", "new_sha"))
+    return events.select(*_REPO_FILE, "seq", "commit_id", "author_date", "action", "old_sha", "new_sha")
 
 
 def file_history(events: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def tag_diff(repos: DataFrame, tags: DataFrame, commits: DataFrame, changes: Dat
 
     No snapshots are built: each commit is assigned to the next tag, and only the paths it changes are compared.
     """
-    trunk = stage(matching(history.on_default_branch(commits, repos), tags, ["repo"]).select(*COMMIT, "seq"))
+    trunk = history.on_default_branch(commits, matching(repos, tags, ["repo"])).select(*COMMIT, "seq")
     placed = spread_join(trunk, tags, COMMIT).groupBy("repo", "tag").agg(F.min("seq").alias("seq"))
     marks = placed.groupBy("repo", "seq").agg(F.min("tag").alias("first_tag"), F.max("tag").alias("last_tag"))
     timeline = trunk.unionByName(marks, allowMissingColumns=True).withColumn("is_mark", F.isnull("commit_id"))
@@ -133,7 +133,7 @@ def repo_growth(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
         .groupBy("repo", "seq")
         .agg(*(F.expr(f"sum({name} - coalesce(previous.{name}, 0)) AS {name}") for name in ("files", "bytes")))
     )
-    timeline = stage(gains.unionByName(months, allowMissingColumns=True).withColumn("is_month", F.isnotnull("month_start")))
+    timeline = gains.unionByName(months, allowMissingColumns=True).withColumn("is_month", F.isnotnull("month_start"))
     totals = scan(timeline, ["repo"], ["seq", "is_month"], seq_slice(), files=sum_before("files"), bytes=sum_before("bytes"))
     return totals.where("is_month").selectExpr(
         "repo", "month_start", "commit_count", "seq", "coalesce(files, 0) AS live_files", "coalesce(bytes, 0) AS live_bytes"

@@ -14,7 +14,7 @@ from tideline.operators.commits import blob_rows, chain_commits, change_rows, de
 from tideline.operators.history import BRANCH, FILE
 from tideline.operators.joins import lookup, matching, not_matching
 from tideline.operators.ordered import last_before
-from tideline.sources.staging import stage
+from tideline.sources.staging import stage, stage_counting
 
 KINDS = ("create", "update", "delete", "commit")
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -102,25 +102,24 @@ def judge_against_store(calls: DataFrame, commits: DataFrame, changes: DataFrame
     return alone.withColumn("status", F.expr("IF(status = 'ok' AND request_id != winner, 'conflict', status)"))
 
 
-def judge_in_order(
-    calls: DataFrame, commits: DataFrame, changes: DataFrame, short_queue: int = swaps.SHORT_QUEUE
-) -> DataFrame:
+def judge_in_order(calls: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Judge calls of all kinds as if they ran one at a time, each seeing what the accepted ones before it wrote.
 
     Multi-file calls do not depend on any file's state, so every file has a queue of its own and the queues can be
     played side by side.
     """
     calls = stage(lookup(calls, history.branch_heads(commits), BRANCH).withColumn("at", F.struct(*REQUEST_ORDER)))
-    steps = swap_steps(calls.where("head_id IS NOT NULL"), BRANCH)
-    steps = stage(history.with_live_sha(steps, commits, changes).withColumn("initial", file_state("live_sha")))
-    return with_verdicts(calls, swaps.play_steps(steps, short_queue), F.isnotnull("head_id"))
+    steps = swap_steps(calls.where("head_id IS NOT NULL").select(*FILE, "at", "expected", "edits"), BRANCH)
+    steps = history.with_live_sha(steps, commits, changes, paths=calls).withColumn("initial", file_state("live_sha"))
+    steps, long_steps = stage_counting(steps, F.col("is_long"))
+    return with_verdicts(calls, swaps.play_steps(steps, long_steps > 0), F.isnotnull("head_id"))
 
 
 def swap_steps(calls: DataFrame, branch_key: list[str]) -> DataFrame:
     """The calls' edits as steps for `swaps.play_steps`, for those files on which some call sets a condition."""
-    edits = calls.drop("path").selectExpr("*", "inline(edits)").drop("edits", "message", "author_name")
+    edits = calls.drop("path").selectExpr("*", "inline(edits)").drop("edits")
     steps = edits.withColumns({"queue": F.struct(*branch_key, "path"), "desired": file_state("blob_sha")})
-    return matching(steps, calls.where("expected IS NOT NULL"), [*branch_key, "path"])
+    return swaps.flag_long_queues(matching(steps, calls.where("expected IS NOT NULL"), [*branch_key, "path"]))
 
 
 def with_verdicts(calls: DataFrame, played: DataFrame, branch_exists: Column) -> DataFrame:
@@ -149,7 +148,7 @@ def number_commits(judged: DataFrame) -> DataFrame:
     """Give the accepted calls their commits, chained on each branch in request order."""
     accepted = F.col("status") == "ok"
     chained = chain_commits(
-        stage(with_commit_ids(judged)),
+        with_commit_ids(judged),
         REQUEST_ORDER,
         parent_request_id=last_before(F.when(accepted, F.col("request_id"))),
     )

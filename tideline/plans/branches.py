@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tideline.functions.paths import full_ref
 from tideline.operators import branches, flows, proposals, writes
 from tideline.operators.history import BRANCH
-from tideline.operators.joins import not_matching
 from tideline.plans import outcomes
-from tideline.sources.output import Write, append, replace
+from tideline.sources.output import Write, append
 from tideline.sources.staging import stage
-from tideline.sources.workspace import NewCommits, Workspace
+from tideline.sources.workspace import Workspace
 
 # What a caller is told about a branch that was deleted.
 DELETED_RESULT = "%s has been deleted successfully."
@@ -20,22 +19,17 @@ def branch_requests(work: Workspace, path: str | None, *kinds: str) -> DataFrame
     return work.read("branch_requests", path).where(F.col("kind").isin(*kinds)).distinct()
 
 
-def keep_tagged_history(work: Workspace, removed: DataFrame) -> Write:
-    """The write that keeps tags readable when the `removed` branches go."""
-    return append("detached_commits", branches.detach_history(removed, work["commits"], work["repo_tags"]))
-
-
 def _open_proposals(work: Workspace, pulls: DataFrame) -> Write:
     return work.output.append_new("proposals", work.conform("proposals", pulls.where("status = 'ok'")), ["request_id"])
 
 
 def create_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
-    """Start new branches at the heads of their base branches. Only history rows are copied, never contents."""
+    """Start new branches at the heads of their base branches. Each is saved as a link; nothing is copied."""
     work = Workspace(spark, data_dir, out_dir)
     requests = branch_requests(work, requests_path, "create")
     judged = branches.judge_creations(outcomes.unanswered(work, "branch", requests), work["commits"])
-    copies = branches.copy_history(judged.where("status = 'ok'"), work["commits"])
-    work.output.publish([append("commits", copies, exclusive=BRANCH), outcomes.record(work, judged, "branch")])
+    links = judged.where("status = 'ok'").selectExpr(*BRANCH, "base_branch AS source", "seq AS up_to", "false AS removed")
+    work.output.publish([append("branch_links", work.histories().complete_links(links), exclusive=BRANCH), outcomes.record(work, judged, "branch")])
     ref = F.when(F.col("status") == "ok", full_ref("branch"))
     return outcomes.answers(work, "branch", requests).select("request_id", "status", ref.alias("ref"), "commit_id", "seq")
 
@@ -45,9 +39,8 @@ def delete_branches(spark: SparkSession, data_dir: str, out_dir: str | None = No
     work = Workspace(spark, data_dir, out_dir)
     requests = branch_requests(work, requests_path, "delete")
     judged = branches.judge_deletions(outcomes.unanswered(work, "branch", requests), work["repos"], work["commits"])
-    removed = judged.where("status = 'ok'")
-    remaining = replace("commits", not_matching(work["commits"], removed, BRANCH))
-    work.output.publish([remaining, keep_tagged_history(work, removed), outcomes.record(work, judged, "branch")])
+    after = work.histories().without(judged.where("status = 'ok'"))
+    work.output.publish([*after.replacements(), outcomes.record(work, judged, "branch")])
     result = F.when(F.col("status") == "ok", F.format_string(DELETED_RESULT, "branch"))
     return outcomes.answers(work, "branch", requests).select("request_id", "status", "commit_id", result.alias("result"))
 
@@ -74,13 +67,13 @@ def replay_requests(
     uploads = outcomes.unanswered(work, "write", of_files)
     replay = flows.replay(outcomes.unanswered(work, "branch", of_branches), uploads, work["repos"], work["commits"], work["file_changes"])
 
-    new = NewCommits(writes.new_blobs(uploads, replay.file_changes, work["blobs"]), replay.file_changes, replay.new_history)
     records = [
+        *replay.applied_to(work.histories()).replacements(),
         outcomes.record(work, replay.outcomes),
-        keep_tagged_history(work, replay.removed),
         _open_proposals(work, proposals.with_sides(replay.outcomes.where("kind = 'pull'"))),
     ]
-    work.output.publish(*work.commit_steps(new, records, kept_history=not_matching(work["commits"], replay.removed, BRANCH)))
+    blobs = writes.new_blobs(uploads, replay.file_changes, work["blobs"])
+    work.output.publish(*work.upload_steps(blobs, replay.file_changes), records)
     answers = outcomes.answers(work, "branch", of_branches).union(outcomes.answers(work, "write", of_files))
     return answers.selectExpr("source", "request_id", "kind", "status", "seq AS head_seq", "commits_ahead")
 

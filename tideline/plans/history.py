@@ -41,4 +41,4 @@ def repo_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def walk_ancestry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow parent links back from every branch head and tag, to prove that each history is complete."""
     work = Workspace(spark, data_dir, out_dir)
-    return ancestry.walk_ancestry(work["commits"], work["repo_tags"], work.histories())
+    return ancestry.walk_ancestry(work["commits"], work["repo_tags"], work.readable_commits())

@@ -7,7 +7,8 @@ from tideline.operators import branches, maintenance, usage, versions
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import not_matching
 from tideline.plans import outcomes
-from tideline.plans.branches import branch_requests, keep_tagged_history
+from tideline.plans.branches import branch_requests
+from tideline.sources.histories import Histories
 from tideline.sources.output import replace
 from tideline.sources.staging import stage
 from tideline.sources.workspace import Workspace
@@ -17,7 +18,7 @@ def check_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Audit the store for lost commits, leftovers of stopped writes, missing or damaged contents and dangling names."""
     work = Workspace(spark, data_dir, out_dir)
     return maintenance.check_store(
-        work["repos"], work["repo_tags"], work["commits"], work["detached_commits"], work["file_changes"], work["blobs"]
+        work["repos"], work["repo_tags"], work["commits"], work.readable_commits(), work["file_changes"], work["blobs"]
     )
 
 
@@ -29,20 +30,18 @@ def collect_garbage(spark: SparkSession, data_dir: str, out_dir: str | None = No
     work = Workspace(spark, data_dir, out_dir)
     requests = outcomes.unanswered(work, "branch", branch_requests(work, requests_path, "delete"))
     judged = branches.judge_deletions(requests, work["repos"], work["commits"])
-    removed = judged.where("status = 'ok'")
+    after = work.histories().without(judged.where("status = 'ok'"))
 
-    commits = not_matching(work["commits"], removed, BRANCH)
-    dead_commits = stage(maintenance.unreachable_commits(commits, work.histories(), work["repo_tags"], work["file_changes"]))
+    living, removed = after.of_living_branches(), stage(after.of_removed_branches())
+    kept = Histories(living, maintenance.tagged_history(removed, work["repo_tags"]), after.links.limit(0))
+    dead_commits = stage(
+        maintenance.unreachable_commits(living.unionByName(kept.detached), removed, work["repo_tags"], work["file_changes"])
+    )
     changes = not_matching(work["file_changes"], dead_commits, COMMIT)
     dead_blobs = stage(maintenance.unused_blobs(work["blobs"], changes))
+    blobs = not_matching(work["blobs"], dead_blobs, ["blob_sha"])
     work.output.publish(
-        [
-            replace("commits", commits),
-            replace("file_changes", changes),
-            replace("blobs", not_matching(work["blobs"], dead_blobs, ["blob_sha"])),
-            keep_tagged_history(work, removed),
-            outcomes.record(work, judged, "branch"),
-        ]
+        [*kept.replacements(), replace("file_changes", changes), replace("blobs", blobs), outcomes.record(work, judged, "branch")]
     )
     return stack_rows(
         dead_commits.selectExpr("'commit' AS kind", "repo", "commit_id AS item"),

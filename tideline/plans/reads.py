@@ -19,7 +19,7 @@ def _requests(work: Workspace, *kinds: str) -> DataFrame:
 
 
 def _resolved(work: Workspace, *kinds: str) -> DataFrame:
-    return reads.resolve_refs(_requests(work, *kinds), work["repos"], work["repo_tags"], work["commits"], work.histories())
+    return reads.resolve_refs(_requests(work, *kinds), work["repos"], work["repo_tags"], work["commits"], work.readable_commits())
 
 
 def list_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,19 +43,19 @@ def resolve_refs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def read_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read many files, each at its own ref."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.read_files(_resolved(work, "file"), work.histories(), work["file_changes"], work["blobs"])
+    return reads.read_files(_resolved(work, "file"), work.readable_commits(), work["file_changes"], work["blobs"])
 
 
 def list_dir(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List many directories, one level deep, each at its own ref."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.list_dir(_resolved(work, "dir"), work.histories(), work["file_changes"])
+    return reads.list_dir(_resolved(work, "dir"), work.readable_commits(), work["file_changes"])
 
 
 def last_commit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the newest commit touching each requested file, with its author, committer and verification."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.last_commit(_resolved(work, "last_commit"), work.histories(), work["file_changes"])
+    return reads.last_commit(_resolved(work, "last_commit"), work.readable_commits(), work["file_changes"])
 
 
 def snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,9 +75,9 @@ def export_tag_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None
     Tags whose commit is in no history are listed in `unresolved_tags`. Read one version with `read_exported_tag`.
     """
     work = Workspace(spark, data_dir, out_dir)
-    places = history.commit_places(work.histories()).withColumnRenamed("seq", "at_seq")
+    places = history.commit_places(work.readable_commits(), work["repo_tags"]).withColumnRenamed("seq", "at_seq")
     tags = stage(lookup(work["repo_tags"], places, COMMIT))
-    files = history.files_at(tags.where("at_seq IS NOT NULL"), work.histories(), work["file_changes"])
+    files = history.files_at(tags.where("at_seq IS NOT NULL"), work.readable_commits(), work["file_changes"])
     export = history.with_content(files.select("repo", "tag", "path", "blob_sha", "size"), work["blobs"])
     shelved = export.withColumn("shelf", _shelf(F.col("repo"), F.col("tag"))).orderBy("shelf", "repo", "tag", "path")
     work.output.publish(

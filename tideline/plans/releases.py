@@ -50,7 +50,7 @@ def repair_pointers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     repair, the save is refused with `WriteConflict`, so an update applies only while `old_sha` is current.
     """
     work = Workspace(spark, data_dir, out_dir)
-    repairs = releases.plan_pointer_repairs(_stored(work), work["commits"], work["file_changes"])
+    repairs = releases.plan_pointer_repairs(work["datasets"], work["commits"], work["file_changes"])
     work.output.publish(*work.commit_steps(releases.repair_commits(repairs, work["blobs"])))
     return repairs.select("repo", "branch", "data_dir", "dataset_id", "release_path", "old_sha", "new_sha", "action")
 

@@ -16,8 +16,8 @@ _REPORT = ["dataset_id", "status", "path", "blob_sha", "pointer", "message"]
 
 
 def _judge_last_polls(work: Workspace) -> DataFrame:
-    releases = sync.latest_releases(work["datasets"], work["catalog_polls"])
-    return sync.judge_releases(releases, work["downloads"], work["commits"], work["file_changes"])
+    served = sync.with_payloads(sync.latest_sources(work["catalog_polls"]), work["downloads"])
+    return sync.judge_releases(sync.per_dataset(work["datasets"], served), work["commits"], work["file_changes"])
 
 
 def _save_steps(work: Workspace, judged: DataFrame, downloads: DataFrame) -> list[list[Write]]:
@@ -36,8 +36,8 @@ def sync_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def sync_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch up on every release ever announced, as if the sync had run at each poll."""
     work = Workspace(spark, data_dir, out_dir)
-    releases = sync.all_releases(work["datasets"], sync.poll_sources(work["catalog_polls"]))
-    judged = sync.judge_releases(releases, work["downloads"], work["commits"], work["file_changes"])
+    served = sync.with_payloads(sync.poll_sources(work["catalog_polls"]).distinct(), work["downloads"])
+    judged = sync.judge_releases(sync.per_poll(work["datasets"], served), work["commits"], work["file_changes"])
     work.output.publish(*_save_steps(work, judged, work["downloads"]))
     numbered = lookup(judged, work.saved("commits").select(*COMMIT, "seq"), COMMIT)
     return numbered.select("poll_id", "dataset_id", "status", "path", "blob_sha", "seq")
@@ -60,29 +60,32 @@ def sync_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def sync_live_sources(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: FetchOptions | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schemes: str = "http,https", timeout_seconds: float = 30.0
 ) -> DataFrame:
     """Fetch every catalog and each new release from the portals, log the answers, and sync them.
 
     Each URL is fetched once, and a release that is already stored is not downloaded. The answers are added to the
     `catalog_polls` and `downloads` tables.
     """
-    work, options = Workspace(spark, data_dir, out_dir), options or FetchOptions()
+    work = Workspace(spark, data_dir, out_dir)
+    options = FetchOptions(tuple(schemes.split(",")), timeout_seconds)
     datasets, commits, changes = work["datasets"], work["commits"], work["file_changes"]
 
     sources = datasets.selectExpr("dataset_id", "source_url AS url")
     polls = spread_join(sources, stage(fetch_urls(sources, options)), ["url"]).selectExpr(
         "*", "xxhash64(dataset_id, fetched_at) AS poll_id", "fetched_at AS polled_at", "fetched_at AS landed_at", "content AS body"
     )
-    releases = stage(sync.latest_releases(datasets, polls))
-    wanted = sync.check_stored(releases, commits, changes).where("status = 'new'").selectExpr("download_url AS url")
+    announced = sync.poll_sources(polls)
+    checked = sync.check_stored(sync.per_dataset(datasets, announced), commits, changes)
+    wanted = checked.where("status = 'new'").selectExpr("download_url AS url")
     downloads = stage(fetch_urls(wanted, options).withColumn("download_id", F.xxhash64("url", "fetched_at")))
     work.output.publish([append(name, work.conform(name, rows)) for name, rows in (("catalog_polls", polls), ("downloads", downloads))])
 
     # However long this run took, each of its downloads serves the polls that asked for it.
     minutes = polls.select(minute_number("polled_at").alias("minute")).union(downloads.select(minute_number("fetched_at")))
     elapsed = minutes.selectExpr("coalesce(max(minute) - min(minute), 0)").first()[0]
-    judged = sync.judge_releases(releases, downloads, commits, changes, payloads.WAIT_MINUTES + elapsed)
+    served = sync.with_payloads(announced, downloads, payloads.WAIT_MINUTES + elapsed)
+    judged = sync.judge_releases(sync.per_dataset(datasets, served), commits, changes)
     work.output.publish(*_save_steps(work, judged, downloads))
     return judged.select(*_REPORT)
 
@@ -90,7 +93,7 @@ def sync_live_sources(
 def new_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Without downloading or writing: which datasets have an unstored release, and why were the others passed over?"""
     work = Workspace(spark, data_dir, out_dir)
-    releases = sync.latest_releases(work["datasets"], work["catalog_polls"])
+    releases = sync.per_dataset(work["datasets"], sync.latest_sources(work["catalog_polls"]))
     checked = sync.check_stored(releases, work["commits"], work["file_changes"])
     return checked.select("dataset_id", "poll_id", "status", "path", "download_url")
 

@@ -1,0 +1,74 @@
+"""The three tables that hold history, and the plain `commits` table that readers see in their place.
+
+Making a branch by copying its base's rows would cost the length of that history, for each of the many branches that
+a busy repo gets. A new branch is saved as links instead, and has rows of its own only for its own commits.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tideline.operators.joins import lookup, spread_join
+from tideline.sources.output import Write, replace
+
+
+def detached_name(branch: str, request_id: str) -> Column:
+    """The name under which a removed branch's history is filed.
+
+    The NUL frees the old name and still sorts where it did, so tags go on resolving to the same history.
+    """
+    return F.concat(branch, F.lit("\0"), request_id)
+
+
+@dataclass(frozen=True)
+class Histories:
+    """`commits` has the branches' own rows, and `detached` those of removed branches until garbage is collected.
+
+    A row of `links` says that `branch` also holds the own rows of `source` with a seq `up_to` the given one; `removed`
+    says whether that branch is gone.
+    """
+
+    commits: DataFrame
+    detached: DataFrame
+    links: DataFrame
+
+    def of_living_branches(self) -> DataFrame:
+        return self.commits.unionByName(self._linked_rows(self.links.where("NOT removed")))
+
+    def of_removed_branches(self) -> DataFrame:
+        return self.detached.unionByName(self._linked_rows(self.links.where("removed")))
+
+    def _linked_rows(self, links: DataFrame) -> DataFrame:
+        own_rows = self.commits.unionByName(self.detached).withColumnRenamed("branch", "source")
+        return spread_join(own_rows, links, ["repo", "source"]).where("seq <= up_to").select(*self.commits.columns)
+
+    def complete_links(self, links: DataFrame) -> DataFrame:
+        """New links together with copies of their sources' links, so that reading never has to follow a chain."""
+        heirs = links.selectExpr("repo", "source AS branch", "branch AS heir", "removed")
+        inherited = spread_join(heirs, self.links.drop("removed"), ["repo", "branch"]).withColumn("branch", F.col("heir"))
+        return links.select(*self.links.columns).union(inherited.select(*self.links.columns))
+
+    def without(self, removed: DataFrame) -> "Histories":
+        """The same history after the branches in `removed` (repo, branch, request_id) are gone."""
+        names = removed.select("repo", "branch", detached_name("branch", "request_id").alias("new_name"))
+
+        def renamed(rows: DataFrame, column: str) -> DataFrame:
+            found = lookup(rows, names.withColumnRenamed("branch", column), ["repo", column])
+            return found.withColumn(column, F.coalesce("new_name", column))
+
+        links = renamed(renamed(self.links, "source").drop("new_name"), "branch")
+        moved = renamed(self.commits, "branch").where("new_name IS NOT NULL").drop("new_name")
+        return Histories(
+            commits=spread_join(self.commits, names, ["repo", "branch"], "left_anti"),
+            detached=self.detached.unionByName(moved),
+            links=links.withColumn("removed", F.expr("removed OR new_name IS NOT NULL")).drop("new_name"),
+        )
+
+    def replacements(self) -> list[Write]:
+        """The writes that make this the saved history. Publish them in one batch."""
+        return [
+            replace("commits", self.commits),
+            replace("detached_commits", self.detached),
+            replace("branch_links", self.links),
+        ]

@@ -31,8 +31,9 @@ SCHEMAS = {
     "content_responses": """
         response_id bigint, fetched_at timestamp_ntz, repo string, ref string, path string, http_status int,
         body string""",
-    # History rows of deleted branches that a tag still needs.
+    # These two complete `commits` once jobs have made or removed branches; see `tideline.sources.histories`.
     "detached_commits": _COMMITS,
+    "branch_links": "repo string, branch string, source string, up_to bigint, removed boolean",
     "proposals": """
         request_id bigint, requested_at timestamp_ntz, repo string, base_branch string, head_repo string,
         head_ref string, title string, commits_ahead bigint, paths_touched bigint""",
@@ -44,7 +45,7 @@ SCHEMAS = {
 }
 
 # An input folder may lack these tables; they then read as empty.
-OPTIONAL_TABLES = frozenset({"repo_tags", "detached_commits", "request_outcomes"})
+OPTIONAL_TABLES = frozenset({"repo_tags", "detached_commits", "branch_links", "request_outcomes"})
 
 # The column by which the rows of each log are taken to have arrived.
 ARRIVAL = {

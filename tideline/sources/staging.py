@@ -22,15 +22,22 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     path = new_scratch_path(spark, "stage")
     if (paths := _staged_in_scope.get()) is not None:
         paths.append(path)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Stage `rows`, and in the same pass count them, or those that meet the condition."""
+def stage_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Stage `rows`, and compute some small aggregates over them in the same pass."""
     seen = Observation()
-    staged = stage(rows.observe(seen, F.count_if(F.lit(True) if condition is None else condition).alias("rows")))
-    return staged, seen.get["rows"]
+    staged = stage(rows.observe(seen, *(value.alias(str(index)) for index, value in enumerate(aggregates))))
+    values = seen.get
+    return staged, [values[str(index)] for index in range(len(aggregates))]
+
+
+def stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Stage `rows`, and count those that meet the condition."""
+    staged, (count,) = stage_measuring(rows, F.count_if(condition))
+    return staged, count
 
 
 @contextmanager

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.sources.filesystem import FileSystem, new_scratch_path
-from tideline.sources.output import OutputFolder, Write, append, empty_table, replace
+from tideline.sources.histories import Histories
+from tideline.sources.output import OutputFolder, Write, append, empty_table
 from tideline.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 
 
@@ -43,14 +44,30 @@ class Workspace:
 
     def __getitem__(self, table: str) -> DataFrame:
         """The current rows of a table: those of the input folder and those saved since."""
-        schema, path = SCHEMAS[table], f"{self.data_dir}/{table}.parquet"
-        saved = self.saved(table) if self._out_dir and self.output.paths(table) else None
-        if saved is not None and self.output.was_replaced(table):
-            return saved
-        if (saved is not None or table in OPTIONAL_TABLES) and not FileSystem(self.spark, path).exists(path):
-            return empty_table(self.spark, schema) if saved is None else saved
-        given = self.read(table, path)
-        return given if saved is None else given.unionByName(saved)
+        if table == "commits" and self._has("branch_links"):
+            return self.histories().of_living_branches()
+        return self._own_rows(table)
+
+    def _own_rows(self, table: str) -> DataFrame:
+        if not self._is_saved(table):
+            if table in OPTIONAL_TABLES and not self._is_given(table):
+                return empty_table(self.spark, SCHEMAS[table])
+            return self.read(table, self._input_path(table))
+        if self.output.was_replaced(table) or not self._is_given(table):
+            return self.saved(table)
+        return self.read(table, self._input_path(table)).unionByName(self.saved(table))
+
+    def _input_path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"
+
+    def _is_given(self, table: str) -> bool:
+        return FileSystem(self.spark, self.data_dir).exists(self._input_path(table))
+
+    def _is_saved(self, table: str) -> bool:
+        return self._out_dir is not None and bool(self.output.paths(table))
+
+    def _has(self, table: str) -> bool:
+        return self._is_saved(table) or self._is_given(table)
 
     def read(self, table: str, path: str | None) -> DataFrame:
         """A table from a location of its own, or from the workspace if there is none."""
@@ -67,31 +84,33 @@ class Workspace:
         given = Workspace(self.spark, self.data_dir)["commits"]
         return self.saved("commits").join(given, ["repo", "branch", "seq", "commit_id"], "left_anti")
 
-    def histories(self) -> DataFrame:
-        """All history that can be read: the branches, and what tags have kept of deleted branches."""
-        return self["commits"].unionByName(self["detached_commits"])
+    def histories(self) -> Histories:
+        return Histories(*map(self._own_rows, ("commits", "detached_commits", "branch_links")))
+
+    def readable_commits(self) -> DataFrame:
+        """All history that a tag or a commit id can lead to, that of removed branches included."""
+        if not self._has("detached_commits"):
+            return self["commits"]
+        return self["commits"].unionByName(self.histories().of_removed_branches())
 
     def conform(self, table: str, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the columns of a table; those that it lacks are null."""
         shape = empty_table(self.spark, SCHEMAS[table])
         return shape.unionByName(rows, allowMissingColumns=True).selectExpr(*shape.columns)
 
-    def commit_steps(
-        self, new: NewCommits, together_with: Sequence[Write] = (), kept_history: DataFrame | None = None
-    ) -> list[list[Write]]:
-        """The batches that save commits: contents first, then changes, then the history rows that move the branches.
+    def upload_steps(self, blobs: DataFrame | None, file_changes: DataFrame) -> list[list[Write]]:
+        """The batches that must precede new history rows: contents, then changes.
+
+        Readers start from history, so what a stopped writer leaves here is invisible, and a restart does not save it
+        again.
+        """
+        changes = [self.output.append_new("file_changes", file_changes, ["repo", "commit_id", "path"])]
+        return [changes] if blobs is None else [[append("blobs", blobs, exclusive=["blob_sha"])], changes]
+
+    def commit_steps(self, new: NewCommits, together_with: Sequence[Write] = ()) -> list[list[Write]]:
+        """The batches that save commits. The last one moves the branches.
 
-        Readers start from history, so whatever a stopped writer leaves behind is invisible, and a restart does not
-        save it again. The move is refused if another writer has moved one of the branches since this workspace was
-        opened. With `kept_history`, only those history rows stay beside the new ones.
+        It is refused if another writer has moved one of them since this workspace was opened.
         """
-        steps = []
-        if new.blobs is not None:
-            steps.append([append("blobs", new.blobs, exclusive=["blob_sha"])])
-        steps.append([self.output.append_new("file_changes", new.file_changes, ["repo", "commit_id", "path"])])
-        commits = self.conform("commits", new.commits)
-        if kept_history is None:
-            move = append("commits", commits, exclusive=["repo", "branch"])
-        else:
-            move = replace("commits", kept_history.unionByName(commits))
-        return [*steps, [move, *together_with]]
+        move = append("commits", self.conform("commits", new.commits), exclusive=["repo", "branch"])
+        return [*self.upload_steps(new.blobs, new.file_changes), [move, *together_with]]
