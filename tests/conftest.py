@@ -7,7 +7,9 @@ from tideline.session import build_session
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="1", help="a seed for small tables full of odd rows, or a folder in TEST_DATA_DIR")
+    parser.addoption(
+        "--tables", default="1", help="a seed for small tables full of odd rows, or a folder in TEST_DATA_DIR"
+    )
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +35,9 @@ def spark(tmp_path_factory):
 def tables(spark, tmp_path_factory, pytestconfig) -> str:
     """The input folder for the tests that hold on any data."""
     choice = pytestconfig.getoption("tables")
-    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(int(choice))) if choice.isdigit() else sample_dir(choice)
+    return write_tables(
+        tmp_path_factory.mktemp("messy"), **messy_tables(int(choice))
+    ) if choice.isdigit() else sample_dir(choice)
 
 
 @pytest.fixture

@@ -12,7 +12,19 @@ from tests.tables import StoreBuilder, at, catalog, sha
 REPOS = ["ann/park", "bob/park", "cat/park", "ann/tram", "solo"]
 BRANCHES = ["main", "dev", "Dev", "fix/1"]
 NEW_BRANCHES = ["n1", "n2", "n3"]
-PATHS = ["a", "a/b", "a/b/c.TXT", "a/b/d.md", "d1/x", "d10/x", "/lead", "tail/", "two//slashes", "café", "café"]
+PATHS = [
+    "a",
+    "a/b",
+    "a/b/c.TXT",
+    "a/b/d.md",
+    "d1/x",
+    "d10/x",
+    "/lead",
+    "tail/",
+    "two//slashes",
+    "café",
+    "cafe\N{COMBINING ACUTE ACCENT}",
+]
 RELEASE_PATHS = [
     "data/latest.json",
     "other/latest.json",
@@ -31,7 +43,7 @@ CONTENTS = [
     "\n",
     "h\n1\n2\n",
     "h\r\n2\r\n1\r",
-    "﻿h\n1\n1\n\n3",
+    "\N{ZERO WIDTH NO-BREAK SPACE}h\n1\n1\n\n3",
     "g\né\r\r\n\U0001f600",
     '{"fileName": "p_2025_04_07.csv"}',
     '{"fileName": "p_2025_05_01.csv"} and more',
@@ -39,7 +51,16 @@ CONTENTS = [
     '{"fileName": "p_ 2024_12_31\t.csv"}',
 ]
 NEW_CONTENTS = ["one", "two", "", "h\n1\n2\n"]
-DATES = ["2025-04-07", "2025-4-7", "2025-05-01", " 2024-12-31\t", "2025-13-45", "2025-06-02", "2025-06-09", " 0000-1-1"]
+DATES = [
+    "2025-04-07",
+    "2025-4-7",
+    "2025-05-01",
+    " 2024-12-31\t",
+    "2025-13-45",
+    "2025-06-02",
+    "2025-06-09",
+    "\N{NO-BREAK SPACE}0000-1-1",
+]
 BAD_DATES = [None, "", "Nov 24, 2020", "2025-04-07\x85", 20250407]
 LINKS = ["http://x/a.csv", "http://x/b.csv", 'http://x/"q"\\.csv']
 OTHER_LINKS = ["http://x/a.CSV", "http://x/a.csv?dl=1", "http://x/a.csv ", "http://x/a.pdf"]
@@ -96,10 +117,14 @@ def _store(rng: Random) -> dict[str, list[dict]]:
             live[repo, branch] = dict(live[base_repo, base])
             continue
         files = live.setdefault((repo, branch), {})
-        edits = {rng.choice(PATHS + RELEASE_PATHS): _sometimes(rng, CONTENTS, [None], 0.2) for _ in range(rng.randrange(5))}
+        edits = {
+            rng.choice(PATHS + RELEASE_PATHS): _sometimes(rng, CONTENTS, [None], 0.2) for _ in range(rng.randrange(5))
+        }
         if (moved := rng.choice(PATHS)) in files:
             edits.update({moved: None, rng.choice(PATHS): files[moved]})
-        store.commit(repo, branch, edits, author_date=at(-1440 * rng.randrange(-20, 200)), author_name=rng.choice([None, "Ann"]))
+        store.commit(
+            repo, branch, edits, author_date=at(-1440 * rng.randrange(-20, 200)), author_name=rng.choice([None, "Ann"])
+        )
         store.commits[-1]["seq"] += _sometimes(rng, [0], [1, 70, 5000, 300_000])
         live[repo, branch] = {path: text for path, text in {**files, **edits}.items() if text is not None}
 
@@ -126,7 +151,9 @@ def _datasets(rng: Random) -> list[dict]:
     return [
         {
             "dataset_id": dataset_id,
-            "source_url": rng.choice(["https://one.example/", "https://two.example", "no-scheme/"]) + str(rng.randrange(9)),
+            "source_url": rng.choice(["https://one.example/", "https://two.example", "no-scheme/"]) + str(
+                rng.randrange(9)
+            ),
             "repo": _sometimes(rng, REPOS[:2], ["nobody/park"]),
             "branch": _sometimes(rng, BRANCHES[:2], ["gone"]),
             "data_dir": rng.choice(["data", "data", "other"]),
@@ -221,7 +248,9 @@ def _write_requests(rng: Random) -> list[dict]:
             branch=_sometimes(rng, ["main", "dev", *NEW_BRANCHES], [None, ""], 0.04),
             message=rng.choice([None, "please"]),
             author_name=rng.choice([None, "Ann", "Bob", "Cat", "Dan"]),
-            sha=_sometimes(rng, [sha(text) for text in NEW_CONTENTS], [None, "", sha("one").upper(), *map(sha, CONTENTS)], 0.3),
+            sha=_sometimes(
+                rng, [sha(text) for text in NEW_CONTENTS], [None, "", sha("one").upper(), *map(sha, CONTENTS)], 0.3
+            ),
             files=_sometimes(rng, [[entry() for _ in range(rng.randrange(1, 4))]], [None, [], [None]]),
         )
     return requests
@@ -242,7 +271,15 @@ def _branch_requests(rng: Random) -> list[dict]:
 def _responses(rng: Random) -> list[dict]:
     raw = [text.encode() for text in CONTENTS] + [b"\xff", b"a\xe2\x82", b"\xed\xa0\x80", b"\xf0\x90\x80a", b"x" * 200]
     encoded = [base64.encodebytes(data).decode() for data in raw] + ["YQ", "Y Q==", "!!!!", "YQ==YQ==", "YW\r\nJj"]
-    odd = [None, "[]", '{"content": 5}', '{"content": null}', '{"content": "YQ==', '{"content": "YQ=="}}', '{"message": "not found"}']
+    odd = [
+        None,
+        "[]",
+        '{"content": 5}',
+        '{"content": null}',
+        '{"content": "YQ==',
+        '{"content": "YQ=="}}',
+        '{"message": "not found"}',
+    ]
     return [
         {
             "response_id": response_id,
@@ -252,7 +289,10 @@ def _responses(rng: Random) -> list[dict]:
             "path": rng.choice(PATHS[:4]),
             "http_status": rng.choice([200, 200, 200, 404, 500, None]),
             "body": _sometimes(
-                rng, [json.dumps({"sha": f"s{response_id}", "content": rng.choice(encoded)}), '{"message": "Not Found"}'], odd
+                rng, [
+                    json.dumps({"sha": f"s{response_id}", "content": rng.choice(encoded)}),
+                    '{"message": "Not Found"}',
+                ], odd
             ),
         }
         for response_id in range(300)

@@ -32,7 +32,9 @@ class SerialStore:
     def write(self, request: dict) -> tuple[str, int | None]:
         kind, branch = request["kind"], (request["repo"], request["branch"])
         entries = request["files"] if kind == "commit" else [{**request, "operation": kind}]
-        if not entries or any(not e or not e["path"] or (e["content"] is None and e["operation"] != "delete") for e in entries):
+        if not entries or any(
+            not e or not e["path"] or (e["content"] is None and e["operation"] != "delete") for e in entries
+        ):
             return "invalid", None
         if branch not in self.branches:
             return "not_found", None
@@ -95,7 +97,9 @@ class SerialStore:
 
 
 def distinct_requests(folder: str, source: str) -> list[dict]:
-    return list({row["request_id"]: {**row, "source": source} for row in read_rows(folder, f"{source}_requests")}.values())
+    return list(
+        {row["request_id"]: {**row, "source": source} for row in read_rows(folder, f"{source}_requests")}.values()
+    )
 
 
 def decode_answer(response: dict) -> tuple[str, str | None, str | None]:
@@ -111,7 +115,9 @@ def decode_answer(response: dict) -> tuple[str, str | None, str | None]:
     if not isinstance(body.get("content"), str):
         return "error", None, None
     try:
-        text = base64.b64decode(body["content"].replace("\r", "").replace("\n", ""), validate=True).decode(errors="replace")
+        text = base64.b64decode(body["content"].replace("\r", "").replace("\n", ""), validate=True).decode(
+            errors="replace"
+        )
     except binascii.Error:
         text = None
     return "exists", body.get("sha"), text

@@ -117,7 +117,9 @@ class StoreBuilder:
         head = (self.history(repo, branch) or [{"seq": 0, "commit_id": None}])[-1]
         commit_id = f"c{len(self.commits)}"
         place = {"repo": repo, "branch": branch, "seq": head["seq"] + 1, "commit_id": commit_id}
-        self.commits.append({**place, "parent_id": head["commit_id"], "message": "edit", "author_date": at(0), **columns})
+        self.commits.append(
+            {**place, "parent_id": head["commit_id"], "message": "edit", "author_date": at(0), **columns}
+        )
         for path, content in files.items():
             change = {"repo": repo, "commit_id": commit_id, "path": path, "mode": "100644"}
             if content is not None:
@@ -131,7 +133,9 @@ class StoreBuilder:
         rows = self.history(base_repo or repo, base)
         self.commits += [{**row, "repo": repo, "branch": branch} for row in rows]
         copied = {(base_repo, row["commit_id"]) for row in rows}
-        self.file_changes += [{**row, "repo": repo} for row in self.file_changes if (row["repo"], row["commit_id"]) in copied]
+        self.file_changes += [
+            {**row, "repo": repo} for row in self.file_changes if (row["repo"], row["commit_id"]) in copied
+        ]
 
     def tag(self, repo: str, tag: str, commit_id: str) -> None:
         self.repo_tags.append({"repo": repo, "tag": tag, "commit_id": commit_id})

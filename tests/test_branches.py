@@ -73,9 +73,16 @@ def test_a_contribution_over_several_runs(spark, tmp_path, out):
     assert [row.head_seq for row in report] == [2, None, 3, 4, 4, 5, None, None, 1]
     assert report[6].commits_ahead == 4
     assert_same_rows(
-        reads.list_dir(spark, tables, out).select("type", "name"), [("dir", "data"), ("file", "draft.md"), ("file", "README.md")]
+        reads.list_dir(spark, tables, out).select("type", "name"), [
+            ("dir", "data"),
+            ("file", "draft.md"),
+            ("file", "README.md"),
+        ]
+    )
+    assert_same_rows(
+        live_files(spark, tables, out).where("branch != 'review'").select("branch", "path"),
+        [("main", "README.md"), ("form", "README.md")],
     )
-    assert_same_rows(live_files(spark, tables, out).where("branch != 'review'").select("branch", "path"), [("main", "README.md"), ("form", "README.md")])
     assert maintenance.check_store(spark, tables, out).isEmpty()
 
     counts = saved_counts(spark, tables, out)
@@ -87,7 +94,12 @@ def test_new_branches_read_like_their_bases_and_outlive_them(spark, tables, out)
     creations = accepted(tables, branches_sql.CREATE_BRANCHES)
     for _ in range(2):
         assert_matches_sql(branches.create_branches(spark, tables, out), tables, branches_sql.CREATE_BRANCHES)
-    assert saved_counts(spark, tables, out) == {"blobs": 0, "file_changes": 0, "commits": 0, "branch_links": len(creations)}
+    assert saved_counts(spark, tables, out) == {
+        "blobs": 0,
+        "file_changes": 0,
+        "commits": 0,
+        "branch_links": len(creations),
+    }
 
     branches.delete_branches(spark, tables, out)
     serial = SerialStore(tables)

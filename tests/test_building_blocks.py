@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, at
-from tideline.operators import graphs, ordered, swaps
+from tideline.operators import graphs, swaps
 from tideline.operators.joins import lookup, range_join
 from tideline.operators.ordered import first_after, last_before, min_after, scan, seq_slice, sum_after, sum_before
 
@@ -15,11 +15,15 @@ from tideline.operators.ordered import first_after, last_before, min_after, scan
 def test_scan_equals_plain_windows(spark, low_limits):
     rng = Random(1)
     keys = ["busy"] * 20 + [None] * 5 + list("abcdefghijklmnopqrstuvwxyz")
-    rows = [(rng.choice(keys), seq, rng.choice([None, None, rng.randrange(99)])) for seq in rng.sample(range(-50, 200), 150)]
+    rows = [
+        (rng.choice(keys), seq, rng.choice([None, None, rng.randrange(99)])) for seq in rng.sample(range(-50, 200), 150)
+    ]
     table = spark.createDataFrame(rows + rows[:40], "key string, seq long, value long")
 
     measures = {"a": sum_before, "b": last_before, "c": sum_after, "d": first_after, "e": min_after}
-    scanned = scan(table, ["key"], ["seq"], seq_slice(), distinct=True, **{name: of("value") for name, of in measures.items()})
+    scanned = scan(
+        table, ["key"], ["seq"], seq_slice(), distinct=True, **{name: of("value") for name, of in measures.items()}
+    )
     before = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     after = before.rowsBetween(1, Window.unboundedFollowing)
     plain = [F.sum("value").over(before), F.last("value", True).over(before)]
@@ -32,7 +36,9 @@ def test_scan_spreads_a_busy_group_over_tasks(spark):
     session.conf.set("spark.sql.shuffle.partitions", 16)
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(300_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id AS seq")
-    ranked = scan(rows, ["key"], ["seq"], seq_slice(), rank=sum_before(F.lit(1))).withColumn("task", F.spark_partition_id())
+    ranked = scan(rows, ["key"], ["seq"], seq_slice(), rank=sum_before(F.lit(1))).withColumn(
+        "task", F.spark_partition_id()
+    )
     per_task = ranked.where("key = -1 AND coalesce(rank, 0) * 3 = seq").groupBy("task").count().collect()
     assert sum(row["count"] for row in per_task) == 100_000
     assert max(row["count"] for row in per_task) < 20_000
@@ -69,7 +75,9 @@ def test_range_join_equals_comparing_all_pairs(spark):
         spark.createDataFrame(points, "key string, at_seq long"),
         ["key"],
     )
-    expected = [(*row, point) for row in ranges for _, point in points if row[1] <= point and (row[2] is None or point < row[2])]
+    expected = [
+        (*row, point) for row in ranges for _, point in points if row[1] <= point and (row[2] is None or point < row[2])
+    ]
     assert_same_rows(joined, expected)
 
 
@@ -83,7 +91,9 @@ def test_follow_links_through_chains_and_loops(spark):
         while (following := links[visited[-1]]) is not None and following not in visited:
             visited.append(following)
         expected.append((start, sum(visited), visited[-1], following is not None))
-    nodes = spark.createDataFrame(links.items(), "node long, next long").selectExpr("*", "node AS weight", "node AS label")
+    nodes = spark.createDataFrame(links.items(), "node long, next long").selectExpr(
+        "*", "node AS weight", "node AS label"
+    )
     assert_same_rows(graphs.follow_links(nodes), expected)
 
 
@@ -108,6 +118,7 @@ def test_swaps_equal_playing_them_one_by_one(spark, low_limits, monkeypatch, sho
         values[queue] = desired if condition in (None, before) else before
         steps.append((queue, place, condition, desired, initial[queue]))
         expected.append((queue, place, before, values[queue]))
-    schema = "queue string, at struct<requested_at timestamp_ntz, id long>, expected string, desired string, initial string"
+    place_type = "struct<requested_at timestamp_ntz, id long>"
+    schema = f"queue string, at {place_type}, expected string, desired string, initial string"
     flagged = swaps.flag_long_queues(spark.createDataFrame(steps, schema))
     assert_same_rows(swaps.play_steps(flagged, any_long=short_queue == 0), expected)

@@ -11,14 +11,18 @@ def test_unreadable_polls_are_set_aside_with_their_bodies(spark, tables, out):
     reasons = {row.poll_id: row.reason for row in catalogs.catalog_scan(spark, tables, out).collect()}
     polls = {(row["poll_id"], row["body"], reasons[row["poll_id"]]) for row in read_rows(tables, "catalog_polls")}
     output = OutputFolder(spark, out)
-    assert_same_rows(output.read("unreadable_catalogs").select("poll_id", "body", "reason"), [row for row in polls if row[2]])
+    assert_same_rows(
+        output.read("unreadable_catalogs").select("poll_id", "body", "reason"), [row for row in polls if row[2]]
+    )
     links = output.read("parsed_catalogs").selectExpr("poll_id", "posexplode(resources.url) AS (pos, url)")
     assert_matches_sql(links, tables, f"SELECT poll_id, pos, url FROM ({catalogs_sql.EXPLODE_RESOURCES})")
 
 
 def test_loads_can_be_merged_in_any_order_and_again(spark, tables, out):
     work = Workspace(spark, tables, out)
-    older, newer = (work["catalog_polls"].where(f"{negation} polled_at < '2025-04-07 02:00'") for negation in ("", "NOT"))
+    older, newer = (
+        work["catalog_polls"].where(f"{negation} polled_at < '2025-04-07 02:00'") for negation in ("", "NOT")
+    )
     for load in (newer, older, newer):
         catalogs.merge_poll_load(work.output, load)
     assert spark.read.parquet(work.output.paths("resources")[-1]).isEmpty()

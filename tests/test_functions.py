@@ -29,7 +29,9 @@ def test_only_real_days_have_a_calendar_date(spark):
 def test_time_arithmetic_ignores_the_session_time_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    across_clock_change = session.sql("SELECT TIMESTAMP_NTZ'2025-03-09 01:30:00' a, TIMESTAMP_NTZ'2025-03-09 03:30:00.25' b")
+    across_clock_change = session.sql(
+        "SELECT TIMESTAMP_NTZ'2025-03-09 01:30:00' a, TIMESTAMP_NTZ'2025-03-09 03:30:00.25' b"
+    )
     minutes = dates.minute_number("b") - dates.minute_number("a")
     assert tuple(across_clock_change.select(dates.seconds_between("a", "b"), minutes).first()) == (7200.25, 120)
 
@@ -52,14 +54,20 @@ def test_base64_is_decoded_strictly(spark):
 
 def test_lines(spark):
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
-    check(spark, text.text_lines("x"), {"": [], f"{mark}{mark}a\r\n\r\nb\r": [f"{mark}a", "b"], "a\r\r\nb\rc": ["a\r", "b\rc"]})
+    check(
+        spark,
+        text.text_lines("x"),
+        {"": [], f"{mark}{mark}a\r\n\r\nb\r": [f"{mark}a", "b"], "a\r\r\nb\rc": ["a\r", "b\rc"]},
+    )
 
 
 def test_json_must_be_exactly_one_value(spark):
     whole = ["null", "7", '"a"', " [1, {}] ", '{"a": 1, "a": 2}']
     broken = [None, "", " ", "{} x", "{}{}", "{},1", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": "\t"}', '{"a": 1', '"a']
     check(spark, json_text.is_json("x"), dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
-    check(spark, json_text.parse_object("x", "a string")["a"], dict.fromkeys([*broken, "[]"]) | {'{"a": 1, "a": 2}': "2"})
+    check(
+        spark, json_text.parse_object("x", "a string")["a"], dict.fromkeys([*broken, "[]"]) | {'{"a": 1, "a": 2}': "2"}
+    )
 
 
 def test_compact_json_escapes_only_what_it_must(spark):
@@ -68,9 +76,9 @@ def test_compact_json_escapes_only_what_it_must(spark):
     check(spark, json_text.compact_json(F.array("x")), expected)
 
 
-def test_directories(spark):
-    cases = {"a": [""], "a/b/c": ["", "a", "a/b"], "/a": [""], "a/": ["", "a"], "a//b": ["", "a", "a/"], "": [""]}
-    check(spark, paths.directories("x"), cases)
+def test_segments(spark):
+    check(spark, paths.segment_count("x"), {"": 1, "é": 1, "a/b/c": 3, "/a//": 4})
+    check(spark, paths.leading_segments("x", F.lit(2)), {"a": "a", "a/b/c": "a/b", "a//b": "a/", "/a/b": "/a"})
 
 
 def test_names_within_paths_and_urls(spark):

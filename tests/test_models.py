@@ -12,7 +12,8 @@ from tideline.sources.workspace import Workspace
 
 ORDER = "ORDER BY polled_at, poll_id"
 NEW_RELEASES = f"""
-SELECT poll_id, dataset_id, row_number() OVER (PARTITION BY dataset_id, published_date {ORDER}) = 1, polled_at < '2025-06-01'
+SELECT poll_id, dataset_id, row_number() OVER (PARTITION BY dataset_id, published_date {ORDER}) = 1,
+       polled_at < '2025-06-01'
 FROM ({SOURCES}) WHERE status = 'ok' QUALIFY row_number() OVER (PARTITION BY dataset_id {ORDER}) > 1"""
 FAILURES = f"""
 SELECT poll_id, dataset_id, status <> 'ok', polled_at < '2025-06-01'
@@ -24,7 +25,10 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY polled_at DESC, poll_id DES
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"), [(polls.predict_new_release, NEW_RELEASES), (polls.predict_poll_failure, FAILURES)], ids=["release", "failure"]
+    ("job", "sql"), [(polls.predict_new_release, NEW_RELEASES), (polls.predict_poll_failure, FAILURES)], ids=[
+        "release",
+        "failure",
+    ]
 )
 def test_forecasts_beat_the_training_share_and_repeat(spark, job, sql):
     tables = sample_dir("sf0.1")
@@ -32,7 +36,9 @@ def test_forecasts_beat_the_training_share_and_repeat(spark, job, sql):
     scored = job(spark, tables).collect()
     assert_same_rows([row[:3] for row in scored], [row[:3] for row in examples if not row[3]])
     share = fmean(row[2] for row in examples if row[3])
-    assert fmean((row.probability - row[2]) ** 2 for row in scored) < 0.7 * fmean((share - row[2]) ** 2 for row in scored)
+    assert fmean((row.probability - row[2]) ** 2 for row in scored) < 0.7 * fmean(
+        (share - row[2]) ** 2 for row in scored
+    )
     assert_same_rows(job(spark, tables), scored)
 
 
@@ -62,7 +68,10 @@ def test_formats_are_right_for_most_held_out_links(spark):
 
 def test_models_cope_without_training_examples(spark, tmp_path):
     body = catalog({"url": "a.csv", "data_last_updated": "2025-6-1"})
-    log = [{"poll_id": day, "dataset_id": 1, "polled_at": at(1440 * day), "http_status": 200, "body": body} for day in (70, 71)]
+    log = [
+        {"poll_id": day, "dataset_id": 1, "polled_at": at(1440 * day), "http_status": 200, "body": body}
+        for day in (70, 71)
+    ]
     tables = write_tables(tmp_path, catalog_polls=log)
     assert_same_rows(polls.predict_poll_failure(spark, tables), [(71, 1, False, 0.5)])
     assert formats.infer_resource_format(spark, tables).first().predicted is None

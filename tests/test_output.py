@@ -28,7 +28,9 @@ def test_appends_add_and_replacements_supersede(spark, out):
 
 def test_a_failed_batch_leaves_nothing(spark, out):
     with pytest.raises((Py4JError, PySparkException)):
-        OutputFolder(spark, out).publish([append("t", spark.range(2)), append("u", spark.range(1).selectExpr("1 div id AS id"))])
+        OutputFolder(spark, out).publish(
+            [append("t", spark.range(2)), append("u", spark.range(1).selectExpr("1 div id AS id"))]
+        )
     assert os.listdir(out) == []
 
 

@@ -60,7 +60,11 @@ def test_sync_commits_each_release_once(spark, tables, out, deliver):
     failed = OutputFolder(spark, out).read("failed_polls")
     assert max(Counter(row.poll_id for row in failed.collect()).values()) == 1
     certain = "status NOT IN ('committed', 'up_to_date', 'download_error')"
-    assert_matches_sql(failed.where(certain).select("poll_id", "status"), tables, f"SELECT poll_id, status FROM ({backfill}) WHERE {certain}")
+    assert_matches_sql(
+        failed.where(certain).select("poll_id", "status"),
+        tables,
+        f"SELECT poll_id, status FROM ({backfill}) WHERE {certain}",
+    )
 
 
 def test_each_request_is_committed_once(spark, tables, out, deliver):
@@ -80,8 +84,14 @@ def test_the_newest_answer_decides_each_mirrored_file(spark, tables, out, delive
         if status == "error":
             errors.add((row["response_id"], row["body"]))
         else:
-            newest[row["repo"], row["ref"], row["path"]] = status == "exists" and (row["response_id"], row["fetched_at"], *file)
-    assert_same_rows(deliver(store.stream_file_mirror, "content_responses"), [key + row for key, row in newest.items() if row])
+            newest[row["repo"], row["ref"], row["path"]] = status == "exists" and (
+                row["response_id"],
+                row["fetched_at"],
+                *file,
+            )
+    assert_same_rows(
+        deliver(store.stream_file_mirror, "content_responses"), [key + row for key, row in newest.items() if row]
+    )
     assert_same_rows(OutputFolder(spark, out).read("failed_answers").select("response_id", "body"), errors)
 
 

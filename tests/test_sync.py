@@ -34,7 +34,13 @@ def poll(poll_id: int, dataset_id: int, body: str | None, http_status: int = 200
 
 
 def download(download_id: int, name: str, content: str | None, http_status: int = 200) -> dict:
-    return {"download_id": download_id, "url": link(name)["url"], "fetched_at": at(30), "http_status": http_status, "content": content}
+    return {
+        "download_id": download_id,
+        "url": link(name)["url"],
+        "fetched_at": at(30),
+        "http_status": http_status,
+        "content": content,
+    }
 
 
 @pytest.fixture
@@ -139,7 +145,9 @@ def test_payloads_are_staged_unchanged_and_suspect_ones_set_aside(spark, tables,
     served = catalogs.fetch_payloads(spark, tables, out).where("status = 'ok'").select("download_id", "blob_sha")
     verdicts = catalogs.verify_downloads(spark, tables, out).select("download_id", "verdict")
     output = OutputFolder(spark, out)
-    assert_same_rows([(row.download_id, sha(row.content)) for row in output.read("payloads").collect()], served.distinct())
+    assert_same_rows(
+        [(row.download_id, sha(row.content)) for row in output.read("payloads").collect()], served.distinct()
+    )
     suspects = verdicts.where("verdict NOT IN ('ok', 'unchecked')").distinct()
     assert_same_rows(output.read("suspect_payloads").select("download_id", "verdict"), suspects)
 
@@ -154,14 +162,19 @@ def test_live_sync_downloads_only_what_is_new(spark, tmp_path, out, store):
 
     for status in ("committed", "up_to_date"):
         report = sync.sync_live_sources(spark, tables, out, schemes="file")
-        assert_same_rows(report.select("dataset_id", "status"), [(0, status), (1, "download_error"), (2, "source_error")])
+        assert_same_rows(
+            report.select("dataset_id", "status"), [(0, status), (1, "download_error"), (2, "source_error")]
+        )
     work = Workspace(spark, tables, out)
     assert work["catalog_polls"].count() == 6
     assert_same_rows(work["downloads"].select("content"), [("id\r\né\r\n",), (None,), (None,)])
 
 
 @pytest.mark.parametrize(
-    ("options", "error"), [(FetchOptions(tasks=1), "not allowed"), (FetchOptions(("file",), max_bytes=3, tasks=1), "longer than")]
+    ("options", "error"), [
+        (FetchOptions(tasks=1), "not allowed"),
+        (FetchOptions(("file",), max_bytes=3, tasks=1), "longer than"),
+    ]
 )
 def test_forbidden_and_oversized_fetches_become_failed_rows(spark, tmp_path, options, error):
     (tmp_path / "local").write_text("local file")

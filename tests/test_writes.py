@@ -37,7 +37,13 @@ def test_a_mixed_queue_equals_one_request_at_a_time(spark, tables, out, low_limi
     requests, serial = distinct_requests(tables, "write"), SerialStore(tables)
     contents = {request["request_id"]: request["content"] for request in requests}
     expected = [
-        (request_id, kind, status, seq, sha(contents[request_id]) if status == "ok" and kind in ("create", "update") else None)
+        (
+            request_id,
+            kind,
+            status,
+            seq,
+            sha(contents[request_id]) if status == "ok" and kind in ("create", "update") else None,
+        )
         for _, request_id, kind, status, seq, _ in serial.replay(requests)
     ]
     assert_same_rows(writes.apply_writes_in_order(spark, tables, out), expected)

@@ -19,7 +19,21 @@ from tideline.streaming.inbox import Inbox
 DATASETS_FAILED = 1
 WRITE_CONFLICT = 3
 
-_JOB_MODULES = (sync, catalogs, releases, reads, contents, writes, branches, history, maintenance, store, portals, polls, formats)
+_JOB_MODULES = (
+    sync,
+    catalogs,
+    releases,
+    reads,
+    contents,
+    writes,
+    branches,
+    history,
+    maintenance,
+    store,
+    portals,
+    polls,
+    formats,
+)
 _JOB_PARAMETERS = ["spark", "data_dir", "out_dir"]
 _SYNC_JOBS = (sync.sync_datasets, sync.sync_backfill, sync.sync_live_sources)
 
@@ -38,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tideline",
         description="Dataset synchronisation and versioned file tables on Apache Spark.",
-        epilog=f"Exit status: {DATASETS_FAILED} if a sync had failures, {WRITE_CONFLICT} if another writer got in first.",
+        epilog=f"Exit status: {DATASETS_FAILED} if a sync had failures, {WRITE_CONFLICT} on a write conflict.",
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():

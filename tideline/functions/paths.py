@@ -21,15 +21,13 @@ def extension(path: ColumnOrName) -> Column:
     return F.when(name.contains("."), ascii_lower(F.substring_index(name, ".", -1))).otherwise("")
 
 
-def leading_paths(path: str) -> Column:
-    """For the column holding a/b/c, the array ["", "a", "a/b", "a/b/c"]."""
-    return F.expr(f"transform(sequence(0, size(split({path}, '/'))), depth -> substring_index({path}, '/', depth))")
+def segment_count(path: ColumnOrName) -> Column:
+    return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/"))) + 1
 
 
-def directories(path: str) -> Column:
-    """The directories above the path in a column, outermost first. The root is the empty string."""
-    above = F.filter(leading_paths(path), lambda prefix, depth: (depth == 0) | (prefix != F.col(path)))
-    return F.array_distinct(above)
+def leading_segments(path: ColumnOrName, count: ColumnOrName) -> Column:
+    """For a/b/c and the counts 0 to 3: the empty string, a, a/b and a/b/c. A higher count gives the whole path."""
+    return F.call_function("substring_index", as_column(path), F.lit("/"), as_column(count))
 
 
 def url_host(url: ColumnOrName) -> Column:

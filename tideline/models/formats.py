@@ -51,7 +51,9 @@ def fit_format_model(training: DataFrame) -> PipelineModel | None:
     labelled = training.withColumn("label", F.array_position(F.lit(formats), F.col("declared")) - 1).where("label >= 0")
     hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_CLUES)
     classifier = NaiveBayes(smoothing=1.0).fit(hasher.transform(labelled))
-    return PipelineModel([hasher, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=formats)])
+    return PipelineModel(
+        [hasher, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=formats)]
+    )
 
 
 def infer_resource_format(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -95,14 +95,18 @@ def failure_examples(polls: DataFrame) -> DataFrame:
     )
 
 
-def predict_new_release(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+def predict_new_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = TRAINING_CUTOFF
+) -> DataFrame:
     """Learn how likely a poll is to find a new release, so that polling effort goes where it pays."""
     work = Workspace(spark, data_dir, out_dir)
     examples = release_examples(work["catalog_polls"])
     return forecast(work.output, "new_release_model", examples, "is_new", RELEASE_FEATURES, cutoff)
 
 
-def predict_poll_failure(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+def predict_poll_failure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = TRAINING_CUTOFF
+) -> DataFrame:
     """Learn how likely a dataset's next poll is to fail, to plan retries and warn maintainers."""
     work = Workspace(spark, data_dir, out_dir)
     examples = failure_examples(work["catalog_polls"])

@@ -24,7 +24,9 @@ def save_and_load(output: OutputFolder, name: str, model: M) -> M:
     return type(model).load(output.paths(name)[-1])
 
 
-def forecast(output: OutputFolder, name: str, examples: DataFrame, label: str, features: Sequence[str], cutoff: str) -> DataFrame:
+def forecast(
+    output: OutputFolder, name: str, examples: DataFrame, label: str, features: Sequence[str], cutoff: str
+) -> DataFrame:
     """Fit a logistic regression on the polls before `cutoff`, and give the others the `probability` of their label.
 
     `features` are SQL expressions that are never null. One faint example of each class serves as a prior, so there is
@@ -40,7 +42,9 @@ def forecast(output: OutputFolder, name: str, examples: DataFrame, label: str, f
         )
     )
     prior = output.spark.range(0, 2, 1, 1).selectExpr("double(id)", f"array_repeat(0D, {len(features)})", "0.01D")
-    training = table.where("for_training").selectExpr(f"double({label}) AS label", "features", "1D AS weight").union(prior)
+    training = table.where("for_training").selectExpr(f"double({label}) AS label", "features", "1D AS weight").union(
+        prior
+    )
     as_vector = {"features": array_to_vector(F.col("features"))}
 
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=0.005, maxIter=50, tol=1e-4)

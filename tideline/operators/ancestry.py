@@ -16,7 +16,9 @@ def walk_ancestry(commits: DataFrame, tags: DataFrame, histories: DataFrame) ->
 
     Branches are those of `commits`. Parents are looked up in `histories`, which may hold more.
     """
-    heads = history.branch_heads(commits).selectExpr("repo", "'branch' AS ref_type", "branch AS name", "head_id AS commit_id")
+    heads = history.branch_heads(commits).selectExpr(
+        "repo", "'branch' AS ref_type", "branch AS name", "head_id AS commit_id"
+    )
     starts = stage(heads.union(tags.selectExpr("repo", "'tag'", "tag", "commit_id")))
     walks = follow_links(_stretches(_parent_links(histories), starts))
     return lookup(starts.withColumn("node", F.struct(*COMMIT)), walks, ["node"]).selectExpr(
@@ -31,7 +33,9 @@ def walk_ancestry(commits: DataFrame, tags: DataFrame, histories: DataFrame) ->
 
 def _parent_links(commits: DataFrame) -> DataFrame:
     """One row per commit, at one of its places, with `parent_known` and whether the parent is `just_below` it there."""
-    known = commits.groupBy(*COMMIT).agg(F.min("parent_id").alias("parent_id"), F.min(F.struct("branch", "seq")).alias("place"))
+    known = commits.groupBy(*COMMIT).agg(
+        F.min("parent_id").alias("parent_id"), F.min(F.struct("branch", "seq")).alias("place")
+    )
     known = stage(known)
     parents = known.selectExpr("repo", "commit_id AS parent_id", "place AS parent_place")
     linked = lookup(known, parents, ["repo", "parent_id"]).selectExpr(
@@ -52,7 +56,9 @@ def _stretches(links: DataFrame, starts: DataFrame) -> DataFrame:
     side_entries = links.where("parent_known AND NOT just_below").select("repo", "parent_id")
     tops = starts.select(*COMMIT).union(side_entries).distinct()
     flagged = lookup(links, tops.withColumn("is_top", F.lit(True)), COMMIT)
-    flagged = lookup(flagged, tops.selectExpr("repo", "commit_id AS parent_id", "true AS on_a_top"), ["repo", "parent_id"])
+    flagged = lookup(
+        flagged, tops.selectExpr("repo", "commit_id AS parent_id", "true AS on_a_top"), ["repo", "parent_id"]
+    )
     bottom = F.expr("IF(on_a_top OR NOT just_below, struct(seq, commit_id, parent_id, parent_known), NULL)")
     ends = flagged.withColumn("bottom", bottom).where("is_top OR bottom IS NOT NULL")
 

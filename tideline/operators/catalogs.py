@@ -10,7 +10,6 @@ from tideline.functions.paths import url_host
 from tideline.functions.text import whole_number
 from tideline.operators.joins import spread_join
 from tideline.operators.ordered import last_before, last_per_key, scan, time_slice
-from tideline.sources.staging import stage
 
 POLL = ["poll_id", "dataset_id", "polled_at"]
 POLL_ORDER = ["polled_at", "poll_id"]
@@ -160,7 +159,9 @@ def validate_dates(polls: DataFrame) -> DataFrame:
 def resource_changes(polls: DataFrame) -> DataFrame:
     """The resources that each readable poll adds, removes or changes against the dataset's readable poll before it."""
     readable = readable_listings(polls, "id", "url", "data_last_updated")
-    pairs = scan(readable, ["dataset_id"], POLL_ORDER, time_slice("polled_at"), distinct=True, previous=last_before("resources"))
+    pairs = scan(
+        readable, ["dataset_id"], POLL_ORDER, time_slice("polled_at"), distinct=True, previous=last_before("resources")
+    )
 
     entries = (
         pairs.where("previous != resources")

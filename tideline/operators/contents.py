@@ -47,7 +47,9 @@ def encode_uploads(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     complete = F.expr("coalesce(path != '', false) AND content IS NOT NULL")
     records = (
         uploads.where(complete)
-        .selectExpr("request_id", "repo", "path", "message", "content", "branch", "IF(kind = 'update', sha, NULL) AS sha")
+        .selectExpr(
+            "request_id", "repo", "path", "message", "content", "branch", "IF(kind = 'update', sha, NULL) AS sha"
+        )
         .distinct()
         .withColumn("content", encode_base64("content"))
     )

@@ -159,7 +159,9 @@ def _born_lives(mentions: DataFrame, commits: DataFrame) -> DataFrame:
             "array_append(ancestry, struct(base AS life, at)) AS ancestry",
             "at AS born",
         )
-        born = lookup(first_per_key(children, ["life"], ["born"]), lives.selectExpr("life", "ancestry AS known"), ["life"])
+        born = lookup(
+            first_per_key(children, ["life"], ["born"]), lives.selectExpr("life", "ancestry AS known"), ["life"]
+        )
         born, revised = stage_counting(born, F.expr("NOT ancestry <=> known"))
         lives = stored.unionByName(born.drop("known"))
         if not revised:
@@ -178,8 +180,12 @@ def _judge_writes(calls: DataFrame, commits: DataFrame, changes: DataFrame) -> D
     )
     steps = stage(writes.swap_steps(on_branch, ["life"]))
     queues = steps.select("queue", "ancestry", *history.FILE).distinct()
-    queues = lookup(history.with_live_sha(queues, commits, changes, paths=steps), _inherited_steps(queues, steps), ["queue"])
-    queues = queues.select("queue", "follows", F.when(F.isnull("follows"), writes.file_state("live_sha")).alias("initial"))
+    queues = lookup(
+        history.with_live_sha(queues, commits, changes, paths=steps), _inherited_steps(queues, steps), ["queue"]
+    )
+    queues = queues.select(
+        "queue", "follows", F.when(F.isnull("follows"), writes.file_state("live_sha")).alias("initial")
+    )
     steps = spread_join(steps.select("queue", "at", "expected", "desired", "is_long"), queues, ["queue"])
 
     ready = F.isnotnull("initial")

@@ -47,7 +47,9 @@ def _walk_loops(nodes: DataFrame, count: int) -> DataFrame:
     nodes = stage(nodes)
     jumps = nodes.selectExpr("node", "next", "node AS loop")
     for _ in range(count.bit_length()):
-        jumps = stage(_with_successor(jumps).selectExpr("node", "successor.next", "least(loop, successor.loop) AS loop"))
+        jumps = stage(
+            _with_successor(jumps).selectExpr("node", "successor.next", "least(loop, successor.loop) AS loop")
+        )
 
     # A jump longer than any walk lands on a loop, and from a loop it passes the loop's smallest node.
     members = matching(jumps, jumps.selectExpr("next AS node"), ["node"]).select("node", "loop")

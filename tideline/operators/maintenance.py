@@ -15,7 +15,13 @@ def check_store(
     repos: DataFrame, tags: DataFrame, commits: DataFrame, readable: DataFrame, changes: DataFrame, blobs: DataFrame
 ) -> DataFrame:
     """One row per `problem`, `repo` and `item`; a sound store gives none. `readable` includes removed branches."""
-    links = scan(commits.select(*BRANCH, "seq", "commit_id", "parent_id"), BRANCH, ["seq"], seq_slice(), previous=last_before("commit_id"))
+    links = scan(
+        commits.select(*BRANCH, "seq", "commit_id", "parent_id"),
+        BRANCH,
+        ["seq"],
+        seq_slice(),
+        previous=last_before("commit_id"),
+    )
     intact = (byte_size("content") == F.col("size")) & (content_hash("content") == F.col("blob_sha"))
     used = changes.where("blob_sha IS NOT NULL")
     defaults = matching(history.default_branches(repos), commits, ["repo"])
@@ -27,7 +33,10 @@ def check_store(
         ("dangling_tag", not_matching(tags, readable, COMMIT), "repo", "tag"),
         ("no_default_branch", not_matching(defaults, commits, BRANCH), "repo", "branch"),
     ]
-    reports = (rows.selectExpr(f"'{name}' AS problem", f"{repo} AS repo", f"{item} AS item") for name, rows, repo, item in findings)
+    reports = (
+        rows.selectExpr(f"'{name}' AS problem", f"{repo} AS repo", f"{item} AS item")
+        for name, rows, repo, item in findings
+    )
     return stack_rows(*reports).distinct()
 
 
@@ -36,7 +45,9 @@ def tagged_history(commits: DataFrame, tags: DataFrame) -> DataFrame:
     return history.history_up_to(matching(commits, tags, COMMIT).withColumnRenamed("seq", "at_seq"), commits)
 
 
-def unreachable_commits(kept_history: DataFrame, removed_history: DataFrame, tags: DataFrame, changes: DataFrame) -> DataFrame:
+def unreachable_commits(
+    kept_history: DataFrame, removed_history: DataFrame, tags: DataFrame, changes: DataFrame
+) -> DataFrame:
     """The commits of removed branches and stopped writes that the kept history does not hold and no tag names."""
     kept = kept_history.select(*COMMIT).union(tags.select(*COMMIT))
     known = removed_history.select(*COMMIT).union(changes.select(*COMMIT))

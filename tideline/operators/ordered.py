@@ -7,14 +7,14 @@ with the totals of the slices before it. No task then sees more of such a group
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import ColumnOrName, as_column
+from tideline.functions.columns import ColumnOrName, as_column, stack_rows
 from tideline.functions.dates import minute_number
-from tideline.sources.staging import stage_measuring
+from tideline.sources.staging import stage, stage_measuring
 
 # A group is worth slicing from this many rows on.
 BUSY_ROWS = 4096
@@ -49,7 +49,9 @@ class Measure:
         place = F.when(F.col(name).isNotNull(), F.struct(*(self.order or order)))
         return F.max_by(name, place) if self.looks_back else F.min_by(name, place)
 
-    def running(self, name: str, partition: Sequence[str], order: Sequence[str], first: Sequence[Column] = ()) -> Column:
+    def running(
+        self, name: str, partition: Sequence[str], order: Sequence[str], first: Sequence[Column] = ()
+    ) -> Column:
         towards = F.asc if self.looks_back else F.desc
         window = Window.partitionBy(*partition).orderBy(*first, *map(towards, order))
         aggregate = self.combine(name) if self.combine else F.last(name, ignorenulls=True)
@@ -80,6 +82,58 @@ def min_after(value: ColumnOrName, order: Sequence[str] | None = None) -> Measur
     return Measure(value, F.min, looks_back=False, order=order)
 
 
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows split into quiet and busy groups, for taking measures in several steps. Most callers need only `scan`.
+
+    However many steps follow one another, the quiet groups are shuffled once.
+    """
+
+    quiet: DataFrame
+    busy: DataFrame | None
+    group: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, distinct: bool = False
+    ) -> "OrderedGroups":
+        """Stage `rows` and split them. See `scan` for the arguments."""
+        rows, hashes = _stage_finding_busy_groups(rows, keys)
+        rows, group = rows.withColumn("_group", F.xxhash64(*keys)), ["_group", *keys]
+        busy = None
+        if hashes:
+            is_busy = F.expr(f"_group IN ({', '.join(map(str, hashes))})")
+            rows, busy = rows.where(~is_busy), rows.where(is_busy)
+            busy = (busy.distinct() if distinct else busy).withColumn("_slice", slices)
+        return cls(rows.repartition(*group).distinct() if distinct else rows, busy, group, order)
+
+    def measure(self, **measures: Measure) -> "OrderedGroups":
+        values = {name: as_column(m.value) for name, m in measures.items()}
+        running = {name: m.running(name, self.group, m.order or self.order) for name, m in measures.items()}
+        busy = None if self.busy is None else self._measure_slices(self.busy.withColumns(values), measures)
+        return replace(self, quiet=self.quiet.withColumns(values).withColumns(running), busy=busy)
+
+    def where(self, condition: Column | str) -> "OrderedGroups":
+        busy = None if self.busy is None else stage(self.busy.where(condition))
+        return replace(self, quiet=self.quiet.where(condition), busy=busy)
+
+    def rows(self) -> DataFrame:
+        return (self.quiet if self.busy is None else self.quiet.unionByName(self.busy.drop("_slice"))).drop("_group")
+
+    def _measure_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        per_slice = [*self.group, "_slice"]
+        totals = [m.slice_total(name, self.order).alias(name) for name, m in measures.items()]
+        across = {name: m.running(name, self.group, ["_slice"]) for name, m in measures.items()}
+        carried = rows.groupBy(*per_slice).agg(*totals).withColumns({**across, "_carried": F.lit(True)})
+
+        carried_first = [F.desc("_carried")]
+        within = {
+            name: m.running(name, per_slice, m.order or self.order, carried_first) for name, m in measures.items()
+        }
+        return stack_rows(rows, carried).withColumns(within).where("_carried IS NULL").drop("_carried")
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -93,20 +147,7 @@ def scan(
     `slices` must never decrease along `order`. A null key is a group of its own. With `distinct`, repeated rows count
     once. This stages `rows`.
     """
-    rows, busy = _stage_finding_busy_groups(rows, keys)
-    rows = rows.withColumn("_group", F.xxhash64(*keys))
-    group = ["_group", *keys]
-    values = {name: as_column(measure.value) for name, measure in measures.items()}
-
-    is_busy = F.expr(f"_group IN ({', '.join(map(str, busy))})" if busy else "false")
-    quiet, busy_rows = rows.where(~is_busy), rows.where(is_busy)
-    if distinct:
-        quiet, busy_rows = quiet.repartition(*group).distinct(), busy_rows.distinct()
-    running = {name: m.running(name, group, m.order or order) for name, m in measures.items()}
-    result = quiet.withColumns(values).withColumns(running)
-    if busy:
-        result = result.unionByName(_scan_slices(busy_rows.withColumns({**values, "_slice": slices}), group, order, measures))
-    return result.drop("_group")
+    return OrderedGroups.of(rows, keys, order, slices, distinct).measure(**measures).rows()
 
 
 def _stage_finding_busy_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[int]]:
@@ -120,19 +161,6 @@ def _stage_finding_busy_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Da
     return staged, [group["item"] for group in json.loads(groups) if group["count"] >= BUSY_ROWS]
 
 
-def _scan_slices(rows: DataFrame, group: list[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    per_slice = [*group, "_slice"]
-    totals = rows.groupBy(*per_slice).agg(*(m.slice_total(name, order).alias(name) for name, m in measures.items()))
-    carried = totals.withColumns({name: m.running(name, group, ["_slice"]) for name, m in measures.items()})
-    carried_first = [F.desc("_carried")]
-    return (
-        rows.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
-        .withColumns({name: m.running(name, per_slice, m.order or order, carried_first) for name, m in measures.items()})
-        .where("_carried IS NULL")
-        .drop("_slice", "_carried")
-    )
-
-
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group. Being an aggregate, it is reduced on the map side before the shuffle."""
     return _pick_per_key(rows, keys, order, F.max_by)
@@ -146,4 +174,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
     # The aggregate sorts its input. A leading hash settles nearly all comparisons without looking at the long keys.
-    return rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(rest, F.struct(*order)).alias("_row")).select(
+        *keys, "_row.*"
+    )

@@ -100,5 +100,7 @@ def suspect_payloads(verdicts: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def downloads_after(polls: DataFrame, downloads: DataFrame) -> DataFrame:
     """The downloads from the first poll until the wait of the last is over, by a filter that reaches the scan."""
-    span = polls.selectExpr("string(min(polled_at))", f"string(max(polled_at) + INTERVAL {WAIT_MINUTES} MINUTES)").first()
+    span = polls.selectExpr(
+        "string(min(polled_at))", f"string(max(polled_at) + INTERVAL {WAIT_MINUTES} MINUTES)"
+    ).first()
     return downloads.where(F.col("fetched_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))

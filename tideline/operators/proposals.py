@@ -32,7 +32,9 @@ def with_sides(requests: DataFrame) -> DataFrame:
 
 
 def proposal_verdict() -> Column:
-    return F.expr("CASE WHEN commits_ahead IS NULL THEN 'not_found' WHEN commits_ahead = 0 THEN 'no_changes' ELSE 'ok' END")
+    return F.expr(
+        "CASE WHEN commits_ahead IS NULL THEN 'not_found' WHEN commits_ahead = 0 THEN 'no_changes' ELSE 'ok' END"
+    )
 
 
 def compare_histories(pairs: DataFrame, commits: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ def propose_changes(requests: DataFrame, commits: DataFrame, changes: DataFrame)
     requests = with_sides(requests)
     compared = stage(compare_histories(requests, commits))
     ahead = compared.groupBy(*PAIR).agg(F.expr("count(DISTINCT IF(ahead, commit_id, NULL)) AS commits_ahead"))
-    touched = _proposed_changes(compared.where("ahead"), changes).groupBy(*PAIR).agg(F.expr("count(DISTINCT path) AS paths"))
+    touched = _proposed_changes(compared.where("ahead"), changes).groupBy(*PAIR).agg(
+        F.expr("count(DISTINCT path) AS paths")
+    )
     counts = lookup(ahead, touched, PAIR).selectExpr(*PAIR, "commits_ahead", "coalesce(paths, 0) AS paths_touched")
     return lookup(requests, counts, PAIR).withColumn("status", proposal_verdict())
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import stack_rows
-from tideline.functions.paths import base_name, full_ref, leading_paths
+from tideline.functions.columns import only_if, stack_rows
+from tideline.functions.paths import base_name, full_ref, leading_segments, segment_count
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT, FILE
 from tideline.operators.joins import lookup, matching, not_matching, range_join
@@ -132,18 +132,19 @@ def _entry_versions(asked: DataFrame, commits: DataFrame, changes: DataFrame) ->
     row, however many files it holds. A file is also an entry of its own path, for requests that name it directly.
     """
     log = history.change_log(history.history_up_to(asked, commits), changes, "size")
+    gained = F.expr("int(blob_sha IS NOT NULL) - int(previous.blob_sha IS NOT NULL)")
     log = history.with_previous_version(log, FILE, "blob_sha").withColumns(
-        {"gained": F.expr("int(blob_sha IS NOT NULL) - int(previous.blob_sha IS NOT NULL)"), "steps": leading_paths("path")}
+        {"gained": gained, "segments": segment_count("path")}
     )
-    entries = log.selectExpr("*", "posexplode(steps) AS (depth, parent)").selectExpr(
+    depth = F.col("depth")
+    entries = log.selectExpr("*", "explode(sequence(0, segments)) AS depth").select(
         *BRANCH,
-        "IF(depth = 0, '', concat(parent, '/')) AS prefix",
-        "coalesce(get(steps, depth + 1), path) AS path",
-        "IF(depth + 2 < size(steps), 'dir', 'file') AS type",
+        F.when(depth == 0, "").otherwise(F.concat(leading_segments("path", depth), F.lit("/"))).alias("prefix"),
+        leading_segments("path", depth + 1).alias("path"),
+        F.expr("IF(depth + 1 < segments, 'dir', 'file') AS type"),
         "seq",
         "gained",
-        "IF(type = 'file', blob_sha, NULL) AS blob_sha",
-        "IF(type = 'file', size, NULL) AS size",
+        *only_if(F.col("type") == "file", "blob_sha", "size"),
     )
     entry = [*_DIRECTORY, "path", "type"]
     wanted = matching(entries.where("type = 'file' OR gained != 0"), asked, _DIRECTORY)

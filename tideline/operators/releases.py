@@ -88,7 +88,9 @@ def stored_releases(datasets: DataFrame, commits: DataFrame, changes: DataFrame)
     )
     starts = datasets.withColumn("start", join_path("data_dir", "file_prefix"))
     return (
-        spread_join(files.withColumn("stem", stem("undated")), starts.withColumn("stem", stem("start")), [*BRANCH, "stem"])
+        spread_join(
+            files.withColumn("stem", stem("undated")), starts.withColumn("stem", stem("start")), [*BRANCH, "stem"]
+        )
         .where("release_date IS NOT NULL AND startswith(undated, start)")
         .selectExpr(*datasets.columns, "path", "release_date", "blob_sha", "seq", "author_date AS stored_at")
     )
@@ -151,7 +153,9 @@ def read_latest(datasets: DataFrame, commits: DataFrame, changes: DataFrame, blo
     """Follow each dataset's pointer to its data file and read it."""
     live = stage(history.live_files(matching(commits, datasets, BRANCH), changes).select(*FILE, "blob_sha"))
     pointers = lookup(datasets.select("dataset_id", *BRANCH, "data_dir", sync.pointer_path().alias("path")), live, FILE)
-    parsed = with_costly_columns(history.with_content(pointers, blobs), pointer=parse_object("content", "fileName variant"))
+    parsed = with_costly_columns(
+        history.with_content(pointers, blobs), pointer=parse_object("content", "fileName variant")
+    )
     file_name = string_value(F.col("pointer.fileName"))
     named = parsed.select(
         "dataset_id",
@@ -213,7 +217,9 @@ def mirror_groups(datasets: DataFrame, polls: DataFrame, downloads: DataFrame) -
     Each dataset is linked only to the lowest dataset with the same trait, which connects the same groups as linking
     all pairs would.
     """
-    served = payloads.with_payloads(catalogs.announcements(polls, "download_url"), downloads, ["blob_sha", "size", "is_html"])
+    served = payloads.with_payloads(
+        catalogs.announcements(polls, "download_url"), downloads, ["blob_sha", "size", "is_html"]
+    )
     polled = (
         served.where("size > 0 AND NOT is_html")
         .selectExpr("dataset_id", "'payload' AS kind", "blob_sha AS trait")

@@ -142,7 +142,9 @@ def new_commits(judged: DataFrame, downloads: DataFrame, blobs: DataFrame) -> Ne
     pointers = with_hash_and_size(committed.withColumns({"path": pointer_path(), "content": F.col("pointer")}))
     changes = change_rows(committed).union(change_rows(pointers))
     contents = _payload_contents(committed, downloads).select("content").union(pointers.select("content"))
-    authored = committed.select(*BRANCH, *POLL_ORDER, "commit_id", "head_seq", "head_id", "message", F.lit(AUTHOR).alias("author_name"))
+    authored = committed.select(
+        *BRANCH, *POLL_ORDER, "commit_id", "head_seq", "head_id", "message", F.lit(AUTHOR).alias("author_name")
+    )
     chained = chain_commits(authored, POLL_ORDER)
     return NewCommits(blob_rows(contents, changes, blobs), changes, history_rows(chained, "polled_at"))
 
@@ -182,7 +184,9 @@ def config_problems(datasets: DataFrame, repos: DataFrame, commits: DataFrame) -
     after_first = F.substr(template, F.instr(template, PLACEHOLDER) + 1)
     found = F.array(
         F.when(F.isnull("has_repo"), "unknown_repo").when(F.isnull("has_branch"), "unknown_branch"),
-        F.when(~template.contains(PLACEHOLDER), "no_placeholder").when(after_first.contains(PLACEHOLDER), "extra_placeholder"),
+        F.when(~template.contains(PLACEHOLDER), "no_placeholder").when(
+            after_first.contains(PLACEHOLDER), "extra_placeholder"
+        ),
     )
     return (
         known.select("dataset_id", F.explode(F.array_compact(found)).alias("problem"))
@@ -196,4 +200,6 @@ def _sharing(datasets: DataFrame, problem: str, keys: list[str]) -> DataFrame:
     groups = datasets.groupBy(*keys).agg(F.min("dataset_id").alias("lowest"), F.count("*").alias("members"))
     followers = spread_join(datasets, groups.where("members > 1"), keys).where("dataset_id != lowest")
     both_ways = followers.selectExpr("stack(2, dataset_id, lowest, lowest, dataset_id) AS (dataset_id, other)")
-    return both_ways.groupBy("dataset_id").agg(F.lit(problem).alias("problem"), F.min("other").alias("other_dataset_id"))
+    return both_ways.groupBy("dataset_id").agg(
+        F.lit(problem).alias("problem"), F.min("other").alias("other_dataset_id")
+    )

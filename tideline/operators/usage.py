@@ -41,7 +41,8 @@ def storage_usage(changes: DataFrame, blobs: DataFrame) -> DataFrame:
 def activity_sketches(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Per owner and month, mergeable HyperLogLog sketches of the `files` and the `contents` written."""
     log = history.change_log(commits, changes, "author_date")
-    return log.groupBy(repo_owner("repo").alias("owner"), F.expr("trunc(date(author_date), 'month') AS month_start")).agg(
+    month = F.expr("trunc(date(author_date), 'month') AS month_start")
+    return log.groupBy(repo_owner("repo").alias("owner"), month).agg(
         F.hll_sketch_agg(F.xxhash64("repo", "path"), SKETCH_BITS).alias("files"),
         F.hll_sketch_agg(F.when(F.isnotnull("blob_sha"), F.xxhash64("blob_sha")), SKETCH_BITS).alias("contents"),
     )

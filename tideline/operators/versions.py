@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.paths import directories
+from tideline.functions.paths import leading_segments, segment_count
 from tideline.operators import history
 from tideline.operators.graphs import follow_links
 from tideline.operators.history import BRANCH, COMMIT, FILE
 from tideline.operators.joins import lookup, matching, spread_join
 from tideline.operators.ordered import (
+    OrderedGroups,
     first_after,
     last_before,
     last_per_key,
@@ -22,49 +23,57 @@ from tideline.sources.staging import stage
 _REPO_FILE = ["repo", "path"]
 
 
-def _transitions(states: DataFrame) -> DataFrame:
-    """Keep the rows whose `blob_sha` differs from the one before for their repo and path, as `old_sha` and `new_sha`."""
-    paired = history.with_previous_version(states, _REPO_FILE, "blob_sha")
-    renamed = paired.withColumn("old_sha", F.col("previous.blob_sha")).withColumnRenamed("blob_sha", "new_sha")
-    return renamed.where("NOT old_sha <=> new_sha").drop("previous")
+def _transitions(states: DataFrame) -> OrderedGroups:
+    """The states whose `new_sha` differs from the one before for their repo and path, which is `previous.old_sha`."""
+    files = OrderedGroups.of(
+        states.withColumnRenamed("blob_sha", "new_sha"), _REPO_FILE, ["seq"], seq_slice(), distinct=True
+    )
+    paired = files.measure(previous=last_before(F.expr("struct(new_sha AS old_sha)")))
+    return paired.where("NOT previous.old_sha <=> new_sha")
 
 
-def file_events(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes on default branches that alter a file's state, with their `action`."""
+def file_history(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes on default branches that alter a file's state, each with the `next_seq` that ends it."""
     log = history.change_log(history.on_default_branch(commits, repos), changes, "commit_id", "author_date")
-    events = _transitions(log.drop("branch")).withColumn("action", history.kind_of_change())
-    return events.select(*_REPO_FILE, "seq", "commit_id", "author_date", "action", "old_sha", "new_sha")
-
-
-def file_history(events: DataFrame) -> DataFrame:
-    """Add `next_seq`, the end of the range of commits in which each state held."""
-    return scan(events, _REPO_FILE, ["seq"], seq_slice(), next_seq=min_after("seq"))
+    events = _transitions(log.drop("branch")).measure(next_seq=min_after("seq")).rows().select("*", "previous.*")
+    action = history.kind_of_change().alias("action")
+    return events.select(*_REPO_FILE, "seq", "commit_id", "author_date", action, "old_sha", "new_sha", "next_seq")
 
 
-def follow_renames(events: DataFrame) -> DataFrame:
-    """Trace each live file back to where it began.
+def follow_renames(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Trace each live file of the default branches back to the addition with which it began.
 
     A commit renames a file if exactly one path loses a content and exactly one gains it. Only the additions that take
     part in a rename go through the walk.
     """
-    moves = events.where("action != 'modified'").selectExpr(
+    log = history.change_log(history.on_default_branch(commits, repos), changes, "commit_id")
+    addition = F.expr("IF(previous.old_sha IS NULL, struct(repo, path, seq, commit_id), NULL)")
+    events = _transitions(log.drop("branch")).measure(began=last_before(addition)).rows()
+    moves = events.where("previous.old_sha IS NULL OR new_sha IS NULL").select(
         *_REPO_FILE,
         "seq",
-        "coalesce(old_sha, new_sha) AS blob_sha",
-        "IF(action = 'added', struct(repo, path, seq, commit_id), NULL) AS addition",
+        F.coalesce("previous.old_sha", "new_sha").alias("blob_sha"),
+        addition.alias("addition"),
+        F.expr("IF(new_sha IS NULL, began, NULL) AS undone"),
     )
-    undoing = scan(moves, _REPO_FILE, ["seq"], seq_slice(), undone=last_before("addition"))
-    swaps = undoing.groupBy("repo", "seq", "blob_sha").agg(
-        F.expr("count(addition) = 1 AND count(*) = 2 AS is_rename"),
-        F.expr("max(addition) AS node"),
-        F.expr("max(undone) FILTER (WHERE addition IS NULL) AS next"),
+    moves = stage(moves)
+
+    content = ["repo", "seq", "blob_sha"]
+    swaps = (
+        matching(moves, moves.where("undone IS NOT NULL"), content)
+        .groupBy(*content)
+        .agg(
+            F.expr("count(addition) = 1 AND count(undone) = 1 AS is_rename"),
+            F.max("addition").alias("node"),
+            F.max("undone").alias("next"),
+        )
     )
     ends = swaps.where("is_rename").selectExpr("stack(2, node, next, next, NULL) AS (node, next)")
     nodes = ends.groupBy("node").agg(F.max("next").alias("next"), F.count("next").alias("weight"))
     origins = follow_links(nodes.withColumn("label", F.col("node")))
 
-    live = moves.groupBy(*_REPO_FILE).agg(F.max_by("addition", "seq").alias("node")).where("node IS NOT NULL")
-    traced = lookup(live, origins, ["node"]).withColumn("origin", F.coalesce("label", "node"))
+    live = last_per_key(moves.selectExpr(*_REPO_FILE, "seq", "addition AS node"), _REPO_FILE, ["seq"])
+    traced = lookup(live.where("node IS NOT NULL"), origins, ["node"]).withColumn("origin", F.coalesce("label", "node"))
     return traced.selectExpr(
         *_REPO_FILE,
         "origin.path AS origin_path",
@@ -91,29 +100,45 @@ def tag_diff(repos: DataFrame, tags: DataFrame, commits: DataFrame, changes: Dat
         previous_tag=last_before("last_tag"),
         mark=first_after(F.expr("IF(is_mark, struct(seq, first_tag AS tag), NULL)")),
     )
-    tagged = assigned.where("NOT is_mark AND mark IS NOT NULL").selectExpr(*COMMIT, "seq AS own_seq", "mark.*", "previous_tag")
+    tagged = assigned.where("NOT is_mark AND mark IS NOT NULL").selectExpr(
+        *COMMIT, "seq AS own_seq", "mark.*", "previous_tag"
+    )
     states = (
         spread_join(changes, tagged, COMMIT)
         .groupBy(*_REPO_FILE, "seq", "tag", "previous_tag")
         .agg(F.max_by("blob_sha", "own_seq").alias("blob_sha"))
     )
-    changed = _transitions(states).where("previous_tag IS NOT NULL")
-    return changed.select("repo", "tag", "path", "previous_tag", history.kind_of_change().alias("change"), "old_sha", "new_sha")
+    changed = _transitions(states).rows().where("previous_tag IS NOT NULL").select("*", "previous.*")
+    return changed.select(
+        "repo", "tag", "path", "previous_tag", history.kind_of_change().alias("change"), "old_sha", "new_sha"
+    )
 
 
 def directory_summary(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """File counts, bytes and the last commit of every directory of every branch."""
-    latest = last_per_key(history.change_log(commits, changes, "size", "commit_id"), FILE, ["seq"])
-    below = latest.withColumns({"live": F.isnotnull("blob_sha"), "above": F.reverse(directories("path"))}).selectExpr(
-        "*", "posexplode(above) AS (distance, dir_path)"
+    latest = (
+        history.change_log(commits, changes, "size")
+        .groupBy(*FILE)
+        .agg(
+            F.max("seq").alias("seq"), F.expr("max_by(IF(blob_sha IS NULL, NULL, coalesce(size, 0)), seq) AS live_size")
+        )
+    )
+    parent_depth = segment_count("path") - 1
+    below = (
+        latest.withColumn("parent", leading_segments("path", parent_depth))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), parent_depth)))
+        .withColumn("dir_path", leading_segments("path", "depth"))
+        .where("depth = 0 OR dir_path != ''")
     )
     summary = below.groupBy(*BRANCH, "dir_path").agg(
-        F.expr("count_if(live) AS file_count"),
-        F.expr("count_if(live AND distance = 0) AS direct_files"),
-        F.expr("coalesce(sum(size) FILTER (WHERE live), 0) AS total_bytes"),
-        F.expr("max_by(commit_id, seq) AS last_commit_id"),
+        F.expr("count(live_size) AS file_count"),
+        F.expr("count(live_size) FILTER (WHERE dir_path = parent) AS direct_files"),
+        F.expr("sum(live_size) AS total_bytes"),
+        F.max("seq").alias("seq"),
+    )
+    return spread_join(summary.where("file_count > 0"), commits, [*BRANCH, "seq"]).selectExpr(
+        *BRANCH, "dir_path", "file_count", "direct_files", "total_bytes", "commit_id AS last_commit_id"
     )
-    return summary.where("file_count > 0")
 
 
 def repo_growth(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
@@ -134,9 +159,16 @@ def repo_growth(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
         .agg(*(F.expr(f"sum({name} - coalesce(previous.{name}, 0)) AS {name}") for name in ("files", "bytes")))
     )
     timeline = gains.unionByName(months, allowMissingColumns=True).withColumn("is_month", F.isnotnull("month_start"))
-    totals = scan(timeline, ["repo"], ["seq", "is_month"], seq_slice(), files=sum_before("files"), bytes=sum_before("bytes"))
+    totals = scan(
+        timeline, ["repo"], ["seq", "is_month"], seq_slice(), files=sum_before("files"), bytes=sum_before("bytes")
+    )
     return totals.where("is_month").selectExpr(
-        "repo", "month_start", "commit_count", "seq", "coalesce(files, 0) AS live_files", "coalesce(bytes, 0) AS live_bytes"
+        "repo",
+        "month_start",
+        "commit_count",
+        "seq",
+        "coalesce(files, 0) AS live_files",
+        "coalesce(bytes, 0) AS live_bytes",
     )
 
 
@@ -145,7 +177,9 @@ def compact_history(commits: DataFrame, changes: DataFrame, cutoff: str) -> Data
     before = commits.where(F.col("author_date") < F.lit(cutoff).cast("timestamp_ntz"))
     cuts = before.groupBy(*BRANCH).agg(F.max("seq").alias("cut"))
     log = history.change_log(lookup(commits, cuts, BRANCH), changes, "cut")
-    folded = log.groupBy(*FILE, F.expr("greatest(seq, cut) AS new_seq"), F.expr("coalesce(seq <= cut, false) AS is_base"))
+    folded = log.groupBy(
+        *FILE, F.expr("greatest(seq, cut) AS new_seq"), F.expr("coalesce(seq <= cut, false) AS is_base")
+    )
     return (
         folded.agg(F.max_by("blob_sha", "seq").alias("blob_sha"))
         .where("blob_sha IS NOT NULL OR NOT is_base")

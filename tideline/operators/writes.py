@@ -98,7 +98,9 @@ def judge_against_store(calls: DataFrame, commits: DataFrame, changes: DataFrame
         .agg(F.min_by("request_id", F.struct(*REQUEST_ORDER)).alias("winner"))
     )
     known = lookup(history.with_live_sha(calls, commits, changes), history.branch_heads(commits), BRANCH)
-    alone = lookup(known, winners, rivalry).withColumn("status", verdict(F.isnotnull("head_id"), file_state("live_sha")))
+    alone = lookup(known, winners, rivalry).withColumn(
+        "status", verdict(F.isnotnull("head_id"), file_state("live_sha"))
+    )
     return alone.withColumn("status", F.expr("IF(status = 'ok' AND request_id != winner, 'conflict', status)"))
 
 

@@ -23,18 +23,31 @@ def _open_proposals(work: Workspace, pulls: DataFrame) -> Write:
     return work.output.append_new("proposals", work.conform("proposals", pulls.where("status = 'ok'")), ["request_id"])
 
 
-def create_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def create_branches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Start new branches at the heads of their base branches. Each is saved as a link; nothing is copied."""
     work = Workspace(spark, data_dir, out_dir)
     requests = branch_requests(work, requests_path, "create")
     judged = branches.judge_creations(outcomes.unanswered(work, "branch", requests), work["commits"])
-    links = judged.where("status = 'ok'").selectExpr(*BRANCH, "base_branch AS source", "seq AS up_to", "false AS removed")
-    work.output.publish([append("branch_links", work.histories().complete_links(links), exclusive=BRANCH), outcomes.record(work, judged, "branch")])
+    links = judged.where("status = 'ok'").selectExpr(
+        *BRANCH, "base_branch AS source", "seq AS up_to", "false AS removed"
+    )
+    work.output.publish(
+        [
+            append("branch_links", work.histories().complete_links(links), exclusive=BRANCH),
+            outcomes.record(work, judged, "branch"),
+        ]
+    )
     ref = F.when(F.col("status") == "ok", full_ref("branch"))
-    return outcomes.answers(work, "branch", requests).select("request_id", "status", ref.alias("ref"), "commit_id", "seq")
+    return outcomes.answers(work, "branch", requests).select(
+        "request_id", "status", ref.alias("ref"), "commit_id", "seq"
+    )
 
 
-def delete_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def delete_branches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Remove branches. Other branches, tags, changes and contents stay as they are."""
     work = Workspace(spark, data_dir, out_dir)
     requests = branch_requests(work, requests_path, "delete")
@@ -42,13 +55,19 @@ def delete_branches(spark: SparkSession, data_dir: str, out_dir: str | None = No
     after = work.histories().without(judged.where("status = 'ok'"))
     work.output.publish([*after.replacements(), outcomes.record(work, judged, "branch")])
     result = F.when(F.col("status") == "ok", F.format_string(DELETED_RESULT, "branch"))
-    return outcomes.answers(work, "branch", requests).select("request_id", "status", "commit_id", result.alias("result"))
+    return outcomes.answers(work, "branch", requests).select(
+        "request_id", "status", "commit_id", result.alias("result")
+    )
 
 
-def propose_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def propose_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Open pull requests against main, with commits ahead and paths touched. Those that are ok go to `proposals`."""
     work = Workspace(spark, data_dir, out_dir)
-    pulls = stage(proposals.propose_changes(branch_requests(work, requests_path, "pull"), work["commits"], work["file_changes"]))
+    pulls = stage(
+        proposals.propose_changes(branch_requests(work, requests_path, "pull"), work["commits"], work["file_changes"])
+    )
     work.output.publish([_open_proposals(work, pulls)])
     return pulls.select("request_id", "status", "head_repo", "head_ref", "title", "commits_ahead", "paths_touched")
 
@@ -65,7 +84,9 @@ def replay_requests(
     of_branches = branch_requests(work, branch_requests_path, *flows.BRANCH_KINDS)
     of_files = work.read("write_requests", write_requests_path).where(F.col("kind").isin(*writes.KINDS))
     uploads = outcomes.unanswered(work, "write", of_files)
-    replay = flows.replay(outcomes.unanswered(work, "branch", of_branches), uploads, work["repos"], work["commits"], work["file_changes"])
+    replay = flows.replay(
+        outcomes.unanswered(work, "branch", of_branches), uploads, work["repos"], work["commits"], work["file_changes"]
+    )
 
     records = [
         *replay.applied_to(work.histories()).replacements(),
@@ -78,16 +99,22 @@ def replay_requests(
     return answers.selectExpr("source", "request_id", "kind", "status", "seq AS head_seq", "commits_ahead")
 
 
-def proposal_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def proposal_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """List the files that each pull request changes, and those that main has meanwhile changed in another way."""
     work = Workspace(spark, data_dir, out_dir)
     return proposals.proposal_diff(branch_requests(work, requests_path, "pull"), work["commits"], work["file_changes"])
 
 
-def competing_proposals(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def competing_proposals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Find files that several pull requests against one repo all want to change."""
     work = Workspace(spark, data_dir, out_dir)
-    return proposals.competing_proposals(branch_requests(work, requests_path, "pull"), work["commits"], work["file_changes"])
+    return proposals.competing_proposals(
+        branch_requests(work, requests_path, "pull"), work["commits"], work["file_changes"]
+    )
 
 
 def branch_divergence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ FROM alone a LEFT JOIN ({_FIRST_OK}) w USING (request_id)"""
 
 DELETE_BRANCHES = f"""
 WITH alone AS (
-    SELECT *, CASE WHEN head_id IS NULL THEN 'not_found' WHEN branch = default_branch THEN 'invalid' ELSE 'ok' END AS verdict
+    SELECT *, CASE WHEN head_id IS NULL THEN 'not_found' WHEN branch = default_branch THEN 'invalid'
+                   ELSE 'ok' END AS verdict
     FROM (SELECT DISTINCT * FROM branch_requests WHERE kind = 'delete')
     LEFT JOIN ({HEADS}) USING (repo, branch) LEFT JOIN repos USING (repo)
 )
@@ -43,16 +44,19 @@ PROPOSE_CHANGES = f"""
 WITH counted AS (
     SELECT request_id, count(DISTINCT p.commit_id) FILTER (ahead) AS commits_ahead,
            count(DISTINCT path) FILTER (ahead) AS paths_touched
-    FROM ({_PROPOSED}) p LEFT JOIN file_changes f ON f.repo = head_repo AND f.commit_id = p.commit_id GROUP BY request_id
+    FROM ({_PROPOSED}) p LEFT JOIN file_changes f ON f.repo = head_repo AND f.commit_id = p.commit_id
+    GROUP BY request_id
 )
 SELECT request_id,
-       CASE WHEN commits_ahead IS NULL THEN 'not_found' WHEN commits_ahead = 0 THEN 'no_changes' ELSE 'ok' END AS status,
+       CASE WHEN commits_ahead IS NULL THEN 'not_found' WHEN commits_ahead = 0 THEN 'no_changes'
+            ELSE 'ok' END AS status,
        head_repo, issuer || ':' || branch AS head_ref, title, commits_ahead, paths_touched
 FROM ({_PULLS}) LEFT JOIN counted USING (request_id)"""
 
 PROPOSAL_DIFF = f"""
 WITH forks AS (
-    SELECT request_id, max(seq) FILTER (NOT ahead) AS fork_seq FROM ({_PROPOSED}) GROUP BY request_id HAVING bool_or(ahead)
+    SELECT request_id, max(seq) FILTER (NOT ahead) AS fork_seq
+    FROM ({_PROPOSED}) GROUP BY request_id HAVING bool_or(ahead)
 ), ends AS (
     SELECT request_id, p.repo, path, last(blob_sha ORDER BY seq) FILTER (seq <= fork_seq) AS old_sha,
            last(blob_sha ORDER BY seq) AS new_sha

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tideline.operators import catalogs, monitoring, payloads
 from tideline.operators.joins import matching
 from tideline.sources import landing
-from tideline.sources.filesystem import new_scratch_path
 from tideline.sources.keyed import KeyedTable
 from tideline.sources.output import OutputFolder, replace
-from tideline.sources.staging import stage
+from tideline.sources.staging import stage, temporary_path
 from tideline.sources.workspace import Workspace
 
 RESOURCES = KeyedTable(
@@ -27,14 +26,16 @@ LAST_READABLE_POLLS = KeyedTable(
 )
 
 
-def catalog_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, landed_dir: str | None = None) -> DataFrame:
+def catalog_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landed_dir: str | None = None
+) -> DataFrame:
     """Load a folder of raw catalog answers into `parsed_catalogs`, and set the rest aside in `unreadable_catalogs`.
 
     `landed_dir` holds the answers as JSON lines. Without it, the recorded polls are landed first.
     """
     work = Workspace(spark, data_dir, out_dir)
     if landed_dir is None:
-        landed_dir = new_scratch_path(spark, "landing")
+        landed_dir = temporary_path(spark, "landing")
         landing.land_polls(work["catalog_polls"], landed_dir)
     scanned = stage(catalogs.scan_catalogs(landing.read_landed_polls(spark, landed_dir)))
     work.output.publish(
@@ -43,9 +44,14 @@ def catalog_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             replace("unreadable_catalogs", scanned.where("reason IS NOT NULL").drop("resources")),
         ]
     )
-    saved = work.output.read("parsed_catalogs").unionByName(work.output.read("unreadable_catalogs"), allowMissingColumns=True)
+    saved = work.output.read("parsed_catalogs").unionByName(
+        work.output.read("unreadable_catalogs"), allowMissingColumns=True
+    )
     return saved.selectExpr(
-        *catalogs.POLL, "IF(reason IS NULL, 'ok', 'source_error') AS status", "reason", "array_size(resources) AS resource_count"
+        *catalogs.POLL,
+        "IF(reason IS NULL, 'ok', 'source_error') AS status",
+        "reason",
+        "array_size(resources) AS resource_count",
     )
 
 
@@ -79,9 +85,13 @@ def merge_poll_load(output: OutputFolder, polls: DataFrame) -> None:
     """Upsert one load of polls into the saved `resources`. Loads may come in any order, and more than once."""
     listings = stage(catalogs.readable_listings(polls, "id", "url", "format", "data_last_updated"))
     loaded = listings.select(*catalogs.POLL)
-    known_polls, known_resources = (matching(table.versions(output), loaded, ["dataset_id"]) for table in (LAST_READABLE_POLLS, RESOURCES))
+    known_polls, known_resources = (
+        matching(table.versions(output), loaded, ["dataset_id"]) for table in (LAST_READABLE_POLLS, RESOURCES)
+    )
     last_polls = LAST_READABLE_POLLS.current(known_polls.unionByName(loaded))
-    changed = catalogs.merge_listings(known_resources, listings, last_polls).withColumn("revision", F.lit(output.version))
+    changed = catalogs.merge_listings(known_resources, listings, last_polls).withColumn(
+        "revision", F.lit(output.version)
+    )
     output.publish([RESOURCES.upsert(output, changed), LAST_READABLE_POLLS.upsert(output, loaded)])
 
 
@@ -123,7 +133,9 @@ def verify_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     served = payloads.with_payloads(announced, work["downloads"], ["size", "is_html"]).where("download_id IS NOT NULL")
     verdicts = stage(
         served.select(
-            "poll_id", "download_id", "declared_size", F.col("size").alias("actual_size"), payloads.payload_verdict().alias("verdict")
+            "poll_id", "download_id", "declared_size", F.col("size").alias(
+                "actual_size"
+            ), payloads.payload_verdict().alias("verdict")
         )
     )
     work.output.save("suspect_payloads", payloads.suspect_payloads(verdicts, work["downloads"]))

@@ -12,7 +12,8 @@ def calendar_day(text: str) -> str:
 
 POLLS = """
 WITH parsed AS (
-    SELECT *, coalesce(http_status BETWEEN 200 AND 299, false) AS fetched, CASE WHEN json_valid(body) THEN body END AS doc
+    SELECT *, coalesce(http_status BETWEEN 200 AND 299, false) AS fetched,
+           CASE WHEN json_valid(body) THEN body END AS doc
     FROM (SELECT DISTINCT * FROM catalog_polls)
 ), listed AS (
     SELECT *, json_extract(doc, '$.result.resources[*]') AS entries FROM parsed
@@ -32,7 +33,8 @@ FROM (SELECT *, unnest(entries) AS entry, CAST(generate_subscripts(entries, 1) -
 SOURCES = f"""
 WITH marked AS (
     SELECT *, suffix(url, '.csv') AS is_csv,
-           url IS NULL OR (is_csv AND NOT coalesce(regexp_matches(data_last_updated, '{DATE_PATTERN}'), false)) AS faulty
+           url IS NULL OR (is_csv AND NOT coalesce(regexp_matches(data_last_updated, '{DATE_PATTERN}'),
+           false)) AS faulty
     FROM ({ENTRIES})
 ), counted AS (
     SELECT poll_id,

@@ -21,6 +21,8 @@ def encode_contents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Export single-file writes as JSON lines to `upload_records`; incomplete ones go to `incomplete_uploads`."""
     work = Workspace(spark, data_dir, out_dir)
     records, incomplete = contents.encode_uploads(work["write_requests"])
-    work.output.publish([replace("upload_records", records, file_format="json"), replace("incomplete_uploads", incomplete)])
+    work.output.publish(
+        [replace("upload_records", records, file_format="json"), replace("incomplete_uploads", incomplete)]
+    )
     reader = spark.read.schema(contents.UPLOAD_SCHEMA).options(mode="FAILFAST", maxStringLen=2**31 - 1)
     return reader.json(work.output.paths("upload_records"))

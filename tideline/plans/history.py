@@ -6,18 +6,16 @@ from tideline.operators import ancestry, versions
 from tideline.sources.workspace import Workspace
 
 
-def _file_events(work: Workspace) -> DataFrame:
-    return versions.file_events(work["repos"], work["commits"], work["file_changes"])
-
-
 def file_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every version of every file on default branches, with the range of commits in which it held."""
-    return versions.file_history(_file_events(Workspace(spark, data_dir, out_dir)))
+    work = Workspace(spark, data_dir, out_dir)
+    return versions.file_history(work["repos"], work["commits"], work["file_changes"])
 
 
 def follow_renames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trace each current file back through its moves to the path and commit where it began."""
-    return versions.follow_renames(_file_events(Workspace(spark, data_dir, out_dir)))
+    work = Workspace(spark, data_dir, out_dir)
+    return versions.follow_renames(work["repos"], work["commits"], work["file_changes"])
 
 
 def tag_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -51,7 +51,8 @@ WITH latest AS (
     SELECT *, [''] || [path[:i - 1] FOR i IN range(2, length(path) + 1) IF path[i] = '/'] AS above
     FROM ({LOG}) QUALIFY row_number() OVER (PARTITION BY repo, branch, path ORDER BY seq DESC) = 1
 )
-SELECT repo, branch, dir_path, count(blob_sha) AS file_count, count(blob_sha) FILTER (dir_path = above[-1]) AS direct_files,
+SELECT repo, branch, dir_path, count(blob_sha) AS file_count,
+       count(blob_sha) FILTER (dir_path = above[-1]) AS direct_files,
        CAST(coalesce(sum(size) FILTER (blob_sha IS NOT NULL), 0) AS BIGINT) AS total_bytes,
        arg_max(commit_id, seq) AS last_commit_id
 FROM (SELECT *, unnest(above) AS dir_path FROM latest) GROUP BY repo, branch, dir_path HAVING file_count > 0"""
@@ -81,5 +82,6 @@ starts AS (
     FROM walk w JOIN known k ON k.repo = w.repo AND k.commit_id = next_id WHERE NOT list_contains(visited, next_id)
 )
 SELECT repo, ref_type, name, len(visited) AS commits_reached, visited[-1] AS last_commit_id,
-       CASE WHEN next_id IS NULL THEN 'root' WHEN list_contains(visited, next_id) THEN 'cycle' ELSE 'broken' END AS ending
+       CASE WHEN next_id IS NULL THEN 'root' WHEN list_contains(visited, next_id) THEN 'cycle'
+            ELSE 'broken' END AS ending
 FROM walk QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY repo, ref_type, name)"""

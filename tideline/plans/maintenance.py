@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.functions.columns import stack_rows
 from tideline.operators import branches, maintenance, usage, versions
-from tideline.operators.history import BRANCH, COMMIT
+from tideline.operators.history import COMMIT
 from tideline.operators.joins import not_matching
 from tideline.plans import outcomes
 from tideline.plans.branches import branch_requests
@@ -22,7 +22,9 @@ def check_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
-def collect_garbage(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def collect_garbage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Apply the pending branch deletions, then drop the commits and contents that no branch or tag can reach.
 
     The smaller store takes the place of the old one in a single batch, which is refused if anyone wrote meanwhile.
@@ -35,13 +37,20 @@ def collect_garbage(spark: SparkSession, data_dir: str, out_dir: str | None = No
     living, removed = after.of_living_branches(), stage(after.of_removed_branches())
     kept = Histories(living, maintenance.tagged_history(removed, work["repo_tags"]), after.links.limit(0))
     dead_commits = stage(
-        maintenance.unreachable_commits(living.unionByName(kept.detached), removed, work["repo_tags"], work["file_changes"])
+        maintenance.unreachable_commits(
+            living.unionByName(kept.detached), removed, work["repo_tags"], work["file_changes"]
+        )
     )
     changes = not_matching(work["file_changes"], dead_commits, COMMIT)
     dead_blobs = stage(maintenance.unused_blobs(work["blobs"], changes))
     blobs = not_matching(work["blobs"], dead_blobs, ["blob_sha"])
     work.output.publish(
-        [*kept.replacements(), replace("file_changes", changes), replace("blobs", blobs), outcomes.record(work, judged, "branch")]
+        [
+            *kept.replacements(),
+            replace("file_changes", changes),
+            replace("blobs", blobs),
+            outcomes.record(work, judged, "branch"),
+        ]
     )
     return stack_rows(
         dead_commits.selectExpr("'commit' AS kind", "repo", "commit_id AS item"),
@@ -49,7 +58,9 @@ def collect_garbage(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2025-01-01") -> DataFrame:
+def compact_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2025-01-01"
+) -> DataFrame:
     """Write `compacted_log`, in which everything before the cutoff is folded into one base state per branch."""
     work = Workspace(spark, data_dir, out_dir)
     return work.output.save("compacted_log", versions.compact_history(work["commits"], work["file_changes"], cutoff))
@@ -73,6 +84,8 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str, out_dir: str | Non
     return usage.size_quantiles(Workspace(spark, data_dir, out_dir)["file_changes"])
 
 
-def approx_hot_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_share: float = 0.0015) -> DataFrame:
+def approx_hot_reads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_share: float = 0.0015
+) -> DataFrame:
     """Find the files that take a large share of all reads, as candidates for caching."""
     return usage.hot_reads(Workspace(spark, data_dir, out_dir)["read_requests"], min_share)

@@ -7,7 +7,8 @@ CHECK_STORE = """
 (SELECT 'broken_link' AS problem, repo, commit_id AS item FROM commits
  QUALIFY parent_id IS DISTINCT FROM lag(commit_id) OVER (PARTITION BY repo, branch ORDER BY seq))
 UNION SELECT 'orphan_commit', repo, commit_id FROM file_changes ANTI JOIN commits USING (repo, commit_id)
-UNION SELECT 'missing_blob', repo, blob_sha FROM file_changes ANTI JOIN blobs USING (blob_sha) WHERE blob_sha IS NOT NULL
+UNION SELECT 'missing_blob', repo, blob_sha
+      FROM file_changes ANTI JOIN blobs USING (blob_sha) WHERE blob_sha IS NOT NULL
 UNION SELECT 'damaged_blob', NULL, blob_sha FROM blobs WHERE sha256(content) <> blob_sha OR strlen(content) <> size
 UNION SELECT 'dangling_tag', repo, tag FROM repo_tags ANTI JOIN commits USING (repo, commit_id)
 UNION SELECT 'no_default_branch', repo, default_branch FROM repos JOIN commits USING (repo)
@@ -30,7 +31,8 @@ SELECT 'blob', NULL, blob_sha, size
 FROM blobs ANTI JOIN (SELECT blob_sha FROM file_changes SEMI JOIN kept USING (repo, commit_id)) USING (blob_sha)"""
 
 COMPACT_HISTORY = f"""
-WITH cuts AS (SELECT repo, branch, max(seq) AS cut FROM commits WHERE author_date < TIMESTAMP '2025-01-01' GROUP BY ALL),
+WITH cuts AS (SELECT repo, branch, max(seq) AS cut
+       FROM commits WHERE author_date < TIMESTAMP '2025-01-01' GROUP BY ALL),
 marked AS (SELECT * FROM ({LOG}) LEFT JOIN cuts USING (repo, branch))
 SELECT repo, branch, seq, path, blob_sha, false AS is_base FROM marked WHERE cut IS NULL OR seq > cut
 UNION ALL
@@ -39,7 +41,8 @@ QUALIFY row_number() OVER (PARTITION BY repo, branch, path ORDER BY seq DESC) =
 
 STORAGE_USAGE = """
 WITH used AS (
-    SELECT repo, blob_sha, coalesce(b.size, 0) AS bytes, count(*) AS uses, count(*) OVER (PARTITION BY blob_sha) AS users
+    SELECT repo, blob_sha, coalesce(b.size, 0) AS bytes, count(*) AS uses,
+           count(*) OVER (PARTITION BY blob_sha) AS users
     FROM (SELECT DISTINCT * FROM file_changes WHERE blob_sha IS NOT NULL) LEFT JOIN blobs b USING (blob_sha)
     GROUP BY repo, blob_sha, b.size
 )

@@ -19,7 +19,12 @@ def recorded(work: Workspace, source: str) -> DataFrame:
 
 
 def unanswered(work: Workspace, source: str, requests: DataFrame) -> DataFrame:
-    return not_matching(requests, recorded(work, source), ["request_id"])
+    return not_matching(requests, recorded(work, source), ["request_id"]) if work.has(TABLE) else requests
+
+
+def all_answered(work: Workspace, source: str, requests: DataFrame) -> bool:
+    """Whether the requests are a pure repeat, for which the store need not even be read."""
+    return work.has(TABLE) and unanswered(work, source, requests).isEmpty()
 
 
 def answers(work: Workspace, source: str, requests: DataFrame) -> DataFrame:

@@ -15,11 +15,15 @@ EXPORT_SHELVES = 32
 
 
 def _requests(work: Workspace, *kinds: str) -> DataFrame:
-    return work["read_requests"].where(F.col("kind").isin(*kinds)).select("request_id", "repo", "ref", "path").distinct()
+    return work["read_requests"].where(F.col("kind").isin(*kinds)).select(
+        "request_id", "repo", "ref", "path"
+    ).distinct()
 
 
 def _resolved(work: Workspace, *kinds: str) -> DataFrame:
-    return reads.resolve_refs(_requests(work, *kinds), work["repos"], work["repo_tags"], work["commits"], work.readable_commits())
+    return reads.resolve_refs(
+        _requests(work, *kinds), work["repos"], work["repo_tags"], work["commits"], work.readable_commits()
+    )
 
 
 def list_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

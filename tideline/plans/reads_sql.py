@@ -60,7 +60,8 @@ SELECT request_id, CASE WHEN commit_id IS NULL THEN 'not_found' ELSE 'ok' END AS
 FROM ({_LAST_CHANGES}) WHERE kind = 'last_commit'"""
 
 LIST_DIR = f"""
-WITH asked AS (SELECT *, CASE WHEN path <> '' THEN path || '/' ELSE '' END AS start FROM ({_RESOLVED}) WHERE kind = 'dir'),
+WITH asked AS (SELECT *, CASE WHEN path <> '' THEN path || '/' ELSE '' END AS start
+       FROM ({_RESOLVED}) WHERE kind = 'dir'),
 files AS (
     SELECT request_id, start, l.path, size, blob_sha, l.path || '/' = start AS itself
     FROM asked r JOIN ({LOG}) l ON l.repo = r.repo AND l.branch = r.branch AND l.seq <= r.seq

@@ -16,7 +16,8 @@ FROM ({_ANNOUNCED})"""
 
 SYNC_LAG = f"""
 WITH written AS (
-    SELECT repo, branch, path, arg_min(author_date, seq) AS written_at FROM ({LOG}) WHERE blob_sha IS NOT NULL GROUP BY ALL
+    SELECT repo, branch, path, arg_min(author_date, seq) AS written_at
+    FROM ({LOG}) WHERE blob_sha IS NOT NULL GROUP BY ALL
 ), hosts AS (
     SELECT {HOST} AS host, count(*) AS announced, count(*) FILTER (is_stored) AS n,
            list_sort(list((epoch_us(written_at) - epoch_us(first_seen)) / 1e6) FILTER (is_stored)) AS lags
@@ -50,7 +51,8 @@ WITH candidates AS (
     FROM datasets JOIN ({LIVE}) USING (repo, branch)
     WHERE starts_with(path, data_dir || '/' || file_prefix) AND suffix(path, '.csv')
 ), dated AS (
-    SELECT *, {calendar_day("replace(middle, '_', '-')")} AS release_date FROM candidates WHERE NOT contains(middle, '-')
+    SELECT *, {calendar_day("replace(middle, '_', '-')")} AS release_date
+    FROM candidates WHERE NOT contains(middle, '-')
 )
 SELECT *, row_number() OVER by_date AS version, lag(path) OVER by_date AS previous_path,
        lag(blob_sha) OVER by_date AS previous_sha
@@ -80,8 +82,10 @@ WITH texts AS (
     GROUP BY ALL
 ), diffs AS (
     SELECT dataset_id, path, CAST(sum(greatest(n, 0)) AS BIGINT) AS lines_added,
-           CAST(sum(greatest(-n, 0)) AS BIGINT) AS lines_removed, old_lines[1] IS DISTINCT FROM new_lines[1] AS header_changed
-    FROM steps LEFT JOIN surplus USING (dataset_id, path) WHERE old_lines IS NOT NULL AND new_lines IS NOT NULL GROUP BY ALL
+           CAST(sum(greatest(-n, 0)) AS BIGINT) AS lines_removed, old_lines[1] IS DISTINCT
+           FROM new_lines[1] AS header_changed
+    FROM steps LEFT JOIN surplus USING (dataset_id, path) WHERE old_lines IS NOT NULL AND new_lines IS NOT NULL
+    GROUP BY ALL
 )
 SELECT dataset_id, path, previous_path, lines_added, lines_removed, header_changed
 FROM steps LEFT JOIN diffs USING (dataset_id, path)"""
@@ -91,7 +95,8 @@ WITH newest AS (
     SELECT repo, branch, data_dir, dataset_id, path AS release_path,
            sha256({filled_pointer("substr(path, length(data_dir) + 2)")}) AS new_sha
     FROM ({_STORED})
-    QUALIFY row_number() OVER (PARTITION BY repo, branch, data_dir ORDER BY release_date DESC, path DESC, dataset_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY repo, branch, data_dir ORDER BY release_date DESC, path DESC,
+           dataset_id) = 1
 )
 SELECT n.repo, n.branch, data_dir, dataset_id, release_path, blob_sha AS old_sha, new_sha,
        CASE WHEN blob_sha IS NULL THEN 'create' WHEN blob_sha = new_sha THEN 'none' ELSE 'update' END AS action
@@ -108,6 +113,7 @@ WITH RECURSIVE traits AS MATERIALIZED (
 ), reach(dataset_id, other) AS (
     SELECT dataset_id, dataset_id FROM datasets
     UNION
-    SELECT r.dataset_id, b.dataset_id FROM reach r JOIN traits a ON a.dataset_id = r.other JOIN traits b USING (kind, trait)
+    SELECT r.dataset_id, b.dataset_id
+    FROM reach r JOIN traits a ON a.dataset_id = r.other JOIN traits b USING (kind, trait)
 )
 SELECT dataset_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY dataset_id"""

@@ -60,7 +60,11 @@ def sync_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def sync_live_sources(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schemes: str = "http,https", timeout_seconds: float = 30.0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schemes: str = "http,https",
+    timeout_seconds: float = 30.0,
 ) -> DataFrame:
     """Fetch every catalog and each new release from the portals, log the answers, and sync them.
 
@@ -73,16 +77,24 @@ def sync_live_sources(
 
     sources = datasets.selectExpr("dataset_id", "source_url AS url")
     polls = spread_join(sources, stage(fetch_urls(sources, options)), ["url"]).selectExpr(
-        "*", "xxhash64(dataset_id, fetched_at) AS poll_id", "fetched_at AS polled_at", "fetched_at AS landed_at", "content AS body"
+        "*",
+        "xxhash64(dataset_id, fetched_at) AS poll_id",
+        "fetched_at AS polled_at",
+        "fetched_at AS landed_at",
+        "content AS body",
     )
     announced = sync.poll_sources(polls)
     checked = sync.check_stored(sync.per_dataset(datasets, announced), commits, changes)
     wanted = checked.where("status = 'new'").selectExpr("download_url AS url")
     downloads = stage(fetch_urls(wanted, options).withColumn("download_id", F.xxhash64("url", "fetched_at")))
-    work.output.publish([append(name, work.conform(name, rows)) for name, rows in (("catalog_polls", polls), ("downloads", downloads))])
+    work.output.publish(
+        [append(name, work.conform(name, rows)) for name, rows in (("catalog_polls", polls), ("downloads", downloads))]
+    )
 
     # However long this run took, each of its downloads serves the polls that asked for it.
-    minutes = polls.select(minute_number("polled_at").alias("minute")).union(downloads.select(minute_number("fetched_at")))
+    minutes = polls.select(minute_number("polled_at").alias("minute")).union(
+        downloads.select(minute_number("fetched_at"))
+    )
     elapsed = minutes.selectExpr("coalesce(max(minute) - min(minute), 0)").first()[0]
     served = sync.with_payloads(announced, downloads, payloads.WAIT_MINUTES + elapsed)
     judged = sync.judge_releases(sync.per_dataset(datasets, served), commits, changes)

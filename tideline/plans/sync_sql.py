@@ -12,14 +12,16 @@ def filled_pointer(file_name: str) -> str:
 
 TARGETS = f"""
 WITH named AS (
-    SELECT *, file_prefix || replace(published_date, '-', '_') || '.csv' AS file_name, data_dir || '/' || file_name AS path
+    SELECT *, file_prefix || replace(published_date, '-', '_') || '.csv' AS file_name,
+           data_dir || '/' || file_name AS path
     FROM datasets LEFT JOIN ({SERVED}) USING (dataset_id)
 )
 SELECT named.*, live.blob_sha AS live_sha, head_seq
 FROM named LEFT JOIN ({LIVE}) live USING (repo, branch, path) LEFT JOIN ({HEADS}) USING (repo, branch)"""
 
 _LAST_TARGETS = f"""
-SELECT * FROM ({TARGETS}) QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY polled_at DESC, poll_id DESC) = 1"""
+SELECT * FROM ({TARGETS}) QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY polled_at DESC,
+       poll_id DESC) = 1"""
 
 
 def _synced(targets: str) -> str:
@@ -49,10 +51,12 @@ SELECT dataset_id, repo, branch, seq, unnest([0, 1]) AS pos, unnest([path, data_
 FROM ({_synced(_LAST_TARGETS)}) WHERE outcome = 'committed'"""
 
 SYNC_DATASETS = f"""
-SELECT dataset_id, outcome AS status, path, blob_sha, pointer, commit_message AS message FROM ({_synced(_LAST_TARGETS)})"""
+SELECT dataset_id, outcome AS status, path, blob_sha, pointer, commit_message AS message
+FROM ({_synced(_LAST_TARGETS)})"""
 
 SYNC_BACKFILL = f"""
-SELECT poll_id, dataset_id, outcome AS status, path, blob_sha, seq FROM ({_synced(TARGETS)}) WHERE poll_id IS NOT NULL"""
+SELECT poll_id, dataset_id, outcome AS status, path, blob_sha, seq
+FROM ({_synced(TARGETS)}) WHERE poll_id IS NOT NULL"""
 
 SYNC_RESUME = f"""
 SELECT repo, branch, seq, path, sha256(content) AS blob_sha, strlen(content) AS size FROM ({_COMMITTED_FILES})"""
@@ -91,4 +95,5 @@ UNION ALL SELECT dataset_id, 'unknown_repo', NULL FROM datasets ANTI JOIN repos
 UNION ALL SELECT dataset_id, 'unknown_branch', NULL
           FROM datasets SEMI JOIN repos USING (repo) ANTI JOIN commits USING (repo, branch)
 UNION ALL SELECT dataset_id, 'no_placeholder', NULL FROM datasets WHERE NOT contains(pointer_template, '$filename')
-UNION ALL SELECT dataset_id, 'extra_placeholder', NULL FROM datasets WHERE pointer_template LIKE '%$filename%$filename%'"""
+UNION ALL SELECT dataset_id, 'extra_placeholder', NULL
+          FROM datasets WHERE pointer_template LIKE '%$filename%$filename%'"""

@@ -47,18 +47,21 @@ def commit_requests(work: Workspace, requests: DataFrame, attempts: int = 10) ->
 
     Returns the workspace that shows the result.
     """
-    while True:
+    while not outcomes.all_answered(work, "write", requests):
         try:
             work.output.publish(*multi_file_steps(work, requests))
-            return work
+            break
         except WriteConflict:
             attempts -= 1
             if not attempts:
                 raise
             work = work.reopen()
+    return work
 
 
-def commit_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def commit_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Turn each multi-file request into one commit of upserts and deletions on its branch head."""
     work = Workspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, "commit")
@@ -72,20 +75,28 @@ def _write_single_files(work: Workspace, requests_path: str | None, kind: str) -
     judged = writes.judge_against_store(writes.write_calls(pending), work["commits"], work["file_changes"])
     work.output.publish(*_save_steps(work, judged, None if kind == "delete" else pending))
     result = F.when(F.col("status") == "ok", F.format_string(RESULTS[kind], "path"))
-    return outcomes.answers(work, "write", requests).select("request_id", "status", "blob_sha", "size", "seq", result.alias("result"))
+    return outcomes.answers(work, "write", requests).select(
+        "request_id", "status", "blob_sha", "size", "seq", result.alias("result")
+    )
 
 
-def create_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def create_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Insert files that are absent, one commit each."""
     return _write_single_files(Workspace(spark, data_dir, out_dir), requests_path, "create")
 
 
-def update_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def update_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Replace file contents where the caller's hash is still current, one commit each."""
     return _write_single_files(Workspace(spark, data_dir, out_dir), requests_path, "update")
 
 
-def delete_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def delete_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Remove files where the caller's hash is still current, one commit each."""
     return _write_single_files(Workspace(spark, data_dir, out_dir), requests_path, "delete").drop("blob_sha", "size")
 
@@ -102,7 +113,9 @@ def apply_writes_in_order(
     return outcomes.answers(work, "write", requests).select("request_id", "kind", "status", "seq", "blob_sha")
 
 
-def write_commits(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def write_commits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """A recovery drill: stop a save before its commits, restart it, submit it again, and report on each branch."""
     work = Workspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, "commit")
@@ -132,12 +145,16 @@ def concurrent_commits(
 
     run_side_by_side(spark, [partial(serve, writer) for writer in range(writers)])
     work = work.reopen()
-    answers = spread_join(outcomes.recorded(work, "write"), requests.select("request_id", "writer").distinct(), ["request_id"])
+    answers = spread_join(
+        outcomes.recorded(work, "write"), requests.select("request_id", "writer").distinct(), ["request_id"]
+    )
     checked = writes.with_saved_commits(answers, work["commits"])
     return checked.select("request_id", "writer", "status", "commit_id", "commit_count", "follows_parent")
 
 
-def build_blobs(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def build_blobs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Give each content in the pending multi-file requests an id, and store those not yet held."""
     work = Workspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, "commit")
@@ -146,7 +163,9 @@ def build_blobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return uses
 
 
-def apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None) -> DataFrame:
+def apply_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Preview each branch's files with the pending multi-file requests laid over them. Saves nothing."""
     work = Workspace(spark, data_dir, out_dir)
     pending = outcomes.unanswered(work, "write", _requests(work, requests_path, "commit"))

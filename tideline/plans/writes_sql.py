@@ -15,13 +15,15 @@ FROM (SELECT DISTINCT * FROM write_requests WHERE kind = 'commit') LEFT JOIN ({H
 _EDITS = f"""
 SELECT request_id, requested_at, repo, branch, entry.path AS path,
        CASE WHEN entry.operation IS DISTINCT FROM 'delete' THEN entry.content END AS content
-FROM (SELECT *, unnest(files) AS entry, generate_subscripts(files, 1) AS place FROM ({_COMMIT_REQUESTS}) WHERE status = 'ok')
+FROM (SELECT *, unnest(files) AS entry, generate_subscripts(files, 1) AS place
+       FROM ({_COMMIT_REQUESTS}) WHERE status = 'ok')
 QUALIFY row_number() OVER (PARTITION BY request_id, entry.path ORDER BY place DESC) = 1"""
 
 COMMIT_FILES = f"""
 WITH requests AS ({_COMMIT_REQUESTS}),
 counted AS (
-    SELECT request_id, count(content) AS upserts, count(*) - count(content) AS deletes FROM ({_EDITS}) GROUP BY request_id
+    SELECT request_id, count(content) AS upserts, count(*) - count(content) AS deletes
+    FROM ({_EDITS}) GROUP BY request_id
 ), made AS (
     SELECT request_id, head_seq + {_RANK} AS seq,
            lag(request_id) OVER (PARTITION BY repo, branch ORDER BY requested_at, request_id) AS parent_request_id,
@@ -47,7 +49,8 @@ FROM files WHERE new_sha IS NOT NULL"""
 
 WRITE_COMMITS = f"""
 WITH moved AS (
-    SELECT repo, branch, head_seq AS old_seq, count(*) AS new_commits FROM ({_COMMIT_REQUESTS}) WHERE status = 'ok' GROUP BY ALL
+    SELECT repo, branch, head_seq AS old_seq, count(*) AS new_commits
+    FROM ({_COMMIT_REQUESTS}) WHERE status = 'ok' GROUP BY ALL
 )
 SELECT repo, branch, new_commits, old_seq + new_commits AS head_seq, count(path) AS live_files,
        CAST(coalesce(sum(size), 0) AS BIGINT) AS live_bytes, CAST(0 AS BIGINT) AS missing_contents

@@ -32,17 +32,21 @@ class FileSystem:
     def remove(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)
 
+    def remove_on_exit(self, path: str) -> None:
+        self._hadoop.deleteOnExit(self._path(path))
+
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder named by `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/tideline-{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/tideline-{purpose}-{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without that setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tideline-"))

@@ -46,7 +46,9 @@ class Histories:
     def complete_links(self, links: DataFrame) -> DataFrame:
         """New links together with copies of their sources' links, so that reading never has to follow a chain."""
         heirs = links.selectExpr("repo", "source AS branch", "branch AS heir", "removed")
-        inherited = spread_join(heirs, self.links.drop("removed"), ["repo", "branch"]).withColumn("branch", F.col("heir"))
+        inherited = spread_join(heirs, self.links.drop("removed"), ["repo", "branch"]).withColumn(
+            "branch", F.col("heir")
+        )
         return links.select(*self.links.columns).union(inherited.select(*self.links.columns))
 
     def without(self, removed: DataFrame) -> "Histories":

@@ -120,7 +120,9 @@ class OutputFolder:
         for draft in drafts:
             self._files.make_folder(f"{self.root}/{draft}/{draft}.owner")
         saves = [
-            partial(write.save, f"{self.root}/{draft}/{write.folder}") for draft, batch in drafts.items() for write in batch
+            partial(write.save, f"{self.root}/{draft}/{write.folder}")
+            for draft, batch in drafts.items()
+            for write in batch
         ]
         run_side_by_side(self.spark, saves)
 

@@ -4,6 +4,7 @@ A staged table survives the loss of executors, cuts the lineage of loops, and ha
 broadcasts it only when it really is small.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -11,17 +12,26 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.sources.filesystem import FileSystem, new_scratch_path
+from tideline.sources.filesystem import FileSystem, new_scratch_path, shared_folder
 
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_PROCESS_FOLDER = f"tideline-scratch-{uuid.uuid4().hex}"
+
+
+def temporary_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder. It is removed when the `staging_scope` ends, or else with the application."""
+    if (folder := _scope_folder.get()) is None:
+        folder = f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
+        files = FileSystem(spark, folder)
+        files.make_folder(folder)
+        files.remove_on_exit(folder)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now and return them as a table that is cheap to read again, in `spark` if that is given."""
     spark = spark or rows.sparkSession
-    path = new_scratch_path(spark, "stage")
-    if (paths := _staged_in_scope.get()) is not None:
-        paths.append(path)
+    path = temporary_path(spark, "stage")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -43,11 +53,10 @@ def stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends. DataFrames that read them must not outlive it."""
-    paths: list[str] = []
-    token = _staged_in_scope.set(paths)
+    folder = new_scratch_path(spark, "scratch")
+    token = _scope_folder.set(folder)
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
-        for path in paths:
-            FileSystem(spark, path).remove(path)
+        _scope_folder.reset(token)
+        FileSystem(spark, folder).remove(folder)

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-ANSWER_SCHEMA = "url string, fetched_at timestamp_ntz, http_status int, content_type string, content string, error string"
+ANSWER_SCHEMA = """
+    url string, fetched_at timestamp_ntz, http_status int, content_type string, content string, error string"""
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ def fetch_urls(urls: DataFrame, options: FetchOptions) -> DataFrame:
 
     Every action on the result fetches again, so save or stage it first.
     """
-    schemes, timeout, max_bytes, threads = options.schemes, options.timeout_seconds, options.max_bytes, options.threads_per_task
+    schemes, timeout = options.schemes, options.timeout_seconds
+    max_bytes, threads = options.max_bytes, options.threads_per_task
 
     # This closure uses nothing from the package, so executors need not have it installed.
     def fetch_partition(batches):

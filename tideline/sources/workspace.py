@@ -44,7 +44,7 @@ class Workspace:
 
     def __getitem__(self, table: str) -> DataFrame:
         """The current rows of a table: those of the input folder and those saved since."""
-        if table == "commits" and self._has("branch_links"):
+        if table == "commits" and self.has("branch_links"):
             return self.histories().of_living_branches()
         return self._own_rows(table)
 
@@ -66,7 +66,7 @@ class Workspace:
     def _is_saved(self, table: str) -> bool:
         return self._out_dir is not None and bool(self.output.paths(table))
 
-    def _has(self, table: str) -> bool:
+    def has(self, table: str) -> bool:
         return self._is_saved(table) or self._is_given(table)
 
     def read(self, table: str, path: str | None) -> DataFrame:
@@ -89,7 +89,7 @@ class Workspace:
 
     def readable_commits(self) -> DataFrame:
         """All history that a tag or a commit id can lead to, that of removed branches included."""
-        if not self._has("detached_commits"):
+        if not self.has("detached_commits"):
             return self["commits"]
         return self["commits"].unionByName(self.histories().of_removed_branches())
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tideline.sources.filesystem import FileSystem, new_scratch_path
+from tideline.sources.filesystem import FileSystem
 from tideline.sources.landing import arrival_periods
 from tideline.sources.schemas import ARRIVAL, SCHEMAS
-from tideline.sources.staging import stage, staging_scope
+from tideline.sources.staging import stage, staging_scope, temporary_path
 from tideline.sources.workspace import Workspace
 
 REPLAY_DELIVERIES = 3
@@ -29,7 +29,9 @@ class Inbox:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS[table])
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_batch, maxFileAge="36500d")
+        reader = reader.options(
+            recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_batch, maxFileAge="36500d"
+        )
         return reader.parquet(f"{self.path}/{table}")
 
     def run(self, work: Workspace, name: str, writer: DataStreamWriter) -> None:
@@ -42,7 +44,9 @@ class Inbox:
             query.stop()
 
 
-def each_batch(work: Workspace, stream: DataFrame, handle: Callable[[Workspace, DataFrame], object]) -> DataStreamWriter:
+def each_batch(
+    work: Workspace, stream: DataFrame, handle: Callable[[Workspace, DataFrame], object]
+) -> DataStreamWriter:
     """A sink that hands each batch, staged, to `handle`, with the workspace as it then stands.
 
     Spark repeats the last batch after a crash, so handling the same rows twice must change nothing.
@@ -64,18 +68,15 @@ def deliveries(work: Workspace, inbox: Inbox | None, *tables: str) -> Iterator[I
     if inbox is not None:
         yield inbox
         return
-    scratch = new_scratch_path(work.spark, "replay")
+    scratch = temporary_path(work.spark, "replay")
     files = FileSystem(work.spark, scratch)
-    try:
+    for table in tables:
+        periods = arrival_periods(work[table], ARRIVAL[table], REPLAY_DELIVERIES)
+        part = F.coalesce(*(F.when(arrived, index) for index, arrived in enumerate(periods)))
+        work[table].withColumn("part", part).write.partitionBy("part").parquet(f"{scratch}/waiting/{table}")
+        files.make_folder(f"{scratch}/inbox/{table}")
+    for index in range(REPLAY_DELIVERIES):
         for table in tables:
-            periods = arrival_periods(work[table], ARRIVAL[table], REPLAY_DELIVERIES)
-            part = F.coalesce(*(F.when(arrived, index) for index, arrived in enumerate(periods)))
-            work[table].withColumn("part", part).write.partitionBy("part").parquet(f"{scratch}/waiting/{table}")
-            files.make_folder(f"{scratch}/inbox/{table}")
-        for index in range(REPLAY_DELIVERIES):
-            for table in tables:
-                if files.exists(waiting := f"{scratch}/waiting/{table}/part={index}"):
-                    files.rename(waiting, f"{scratch}/inbox/{table}/{index}")
-            yield Inbox(f"{scratch}/inbox")
-    finally:
-        files.remove(f"{scratch}/waiting")
+            if files.exists(waiting := f"{scratch}/waiting/{table}/part={index}"):
+                files.rename(waiting, f"{scratch}/inbox/{table}/{index}")
+        yield Inbox(f"{scratch}/inbox")

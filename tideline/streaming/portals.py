@@ -45,7 +45,9 @@ def _salt() -> Column:
     return F.pmod(F.hash("poll_id"), _SALTS)
 
 
-def stream_release_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None) -> DataFrame:
+def stream_release_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
+) -> DataFrame:
     """Append one notice per release to `release_feed`, which subscribers can read as a Parquet stream of their own."""
     work = Workspace(spark, data_dir, out_dir)
     feed = f"{work.output.root}/release_feed"
@@ -67,7 +69,9 @@ def _upsert_windows(work: Workspace, windows: DataFrame) -> None:
     work.output.publish([HOST_WINDOWS.upsert(work.output, windows)])
 
 
-def stream_host_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None) -> DataFrame:
+def stream_host_failures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
+) -> DataFrame:
     """Watch each portal's share of unreadable polls over a day that slides by six hours. Late polls correct it."""
     work = Workspace(spark, data_dir, out_dir)
     hosts = catalogs.dataset_hosts(work["datasets"]).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
@@ -87,10 +91,14 @@ def stream_host_failures(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _update_alerts(work: Workspace, statuses: DataFrame) -> None:
     still_open = stage(monitoring.open_polls(work.output.read("open_polls", statuses.schema).unionByName(statuses)))
-    work.output.publish([replace("open_polls", still_open), replace("failing_sources", monitoring.failing_sources(still_open))])
+    work.output.publish(
+        [replace("open_polls", still_open), replace("failing_sources", monitoring.failing_sources(still_open))]
+    )
 
 
-def stream_failing_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None) -> DataFrame:
+def stream_failing_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
+) -> DataFrame:
     """Keep `failing_sources`, a live alert list of the datasets whose latest polls give no usable release."""
     work = Workspace(spark, data_dir, out_dir)
     for arrived in deliveries(work, inbox, "catalog_polls"):
@@ -108,14 +116,18 @@ def _rematch(work: Workspace, arrivals: DataFrame) -> None:
     def placed(rows: DataFrame, timestamp: str, *offsets: int) -> DataFrame:
         return rows.withColumn("period", F.explode(F.array(*(payloads.wait_period(timestamp) + by for by in offsets))))
 
-    reopened = matching(placed(DOWNLOAD_MATCHES.versions(output), "polled_at", 0), placed(new_attempts, "fetched_at", -1, 0), place)
+    reopened = matching(
+        placed(DOWNLOAD_MATCHES.versions(output), "polled_at", 0), placed(new_attempts, "fetched_at", -1, 0), place
+    )
     polls = stage(arrivals.where("poll_id IS NOT NULL").select(*poll).union(reopened.select(*poll)).distinct())
     attempts = placed(DOWNLOAD_ATTEMPTS.versions(output).unionByName(new_attempts), "fetched_at", 0)
     matches = payloads.match_attempts(polls, matching(attempts, placed(polls, "polled_at", 0, 1), place))
     output.publish([DOWNLOAD_MATCHES.upsert(output, matches), DOWNLOAD_ATTEMPTS.upsert(output, new_attempts)])
 
 
-def stream_match_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None) -> DataFrame:
+def stream_match_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
+) -> DataFrame:
     """Pair announced releases with their download attempts while both arrive, and show those left without content.
 
     Either side may come first, by any margin. A stream-stream join would have to hold both logs in its state and pair

@@ -36,14 +36,18 @@ def _sync_batch(work: Workspace, sources: DataFrame) -> None:
     work.output.publish(*work.commit_steps(sync.new_commits(judged, downloads, work["blobs"]), together_with=[failed]))
 
 
-def sync_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None) -> DataFrame:
+def sync_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
+) -> DataFrame:
     """Commit each new release as its poll lands, and list the data files committed. Failures go to `failed_polls`.
 
     The store itself is the state: a release whose file is live is skipped, so a repeated batch commits nothing.
     """
     work = Workspace(spark, data_dir, out_dir)
     for arrived in deliveries(work, inbox, "catalog_polls"):
-        arrived.run(work, "sync", each_batch(work, sync.poll_sources(arrived.read(spark, "catalog_polls")), _sync_batch))
+        arrived.run(
+            work, "sync", each_batch(work, sync.poll_sources(arrived.read(spark, "catalog_polls")), _sync_batch)
+        )
 
     work = work.reopen()
     is_pointer = F.col("path").endswith(f"/{sync.POINTER_NAME}")
@@ -58,7 +62,9 @@ def sync_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     )
 
 
-def stream_commit_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None) -> DataFrame:
+def stream_commit_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
+) -> DataFrame:
     """Commit multi-file requests as they arrive, each exactly once, keeping every branch a single chain."""
     work = Workspace(spark, data_dir, out_dir)
     for arrived in deliveries(work, inbox, "write_requests"):
@@ -72,11 +78,15 @@ def stream_commit_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _merge_commits(work: Workspace, commits: DataFrame) -> None:
-    log = history.change_log(history.on_default_branch(commits, work["repos"]), work["file_changes"], "size", "commit_id")
+    log = history.change_log(
+        history.on_default_branch(commits, work["repos"]), work["file_changes"], "size", "commit_id"
+    )
     work.output.publish([BRANCH_FILES.upsert(work.output, log.drop("branch"))])
 
 
-def stream_branch_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None) -> DataFrame:
+def stream_branch_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
+) -> DataFrame:
     """Keep a table of each default branch's current files up to date from commits that arrive in any order."""
     work = Workspace(spark, data_dir, out_dir)
     for arrived in deliveries(work, inbox, "commits"):
@@ -92,7 +102,9 @@ def _merge_answers(work: Workspace, decoded: DataFrame) -> None:
     output.publish([FILE_MIRROR.upsert(output, files), output.append_new("failed_answers", failed, ["response_id"])])
 
 
-def stream_file_mirror(spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None) -> DataFrame:
+def stream_file_mirror(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
+) -> DataFrame:
     """Mirror remote files from read answers: upsert on content, delete on absence, and set failures aside."""
     work = Workspace(spark, data_dir, out_dir)
     for arrived in deliveries(work, inbox, "content_responses"):
