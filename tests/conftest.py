@@ -10,6 +10,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables", default="1", help="a seed for small tables full of odd rows, or a folder in TEST_DATA_DIR"
     )
+    parser.addoption("--low-limits", action="store_true", help="treat even small groups as huge, in every test")
 
 
 @pytest.fixture(scope="session")
@@ -49,5 +50,11 @@ def out(tmp_path) -> str:
 def low_limits(monkeypatch) -> None:
     """Make small groups take the paths that are meant for huge ones."""
     monkeypatch.setattr(ordered, "BUSY_ROWS", 3)
-    monkeypatch.setattr(ordered, "SLICE_COMMITS", 4)
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 100)
     monkeypatch.setattr(swaps, "SHORT_QUEUE", 12)
+
+
+@pytest.fixture(autouse=True)
+def chosen_limits(request) -> None:
+    if request.config.getoption("low_limits"):
+        request.getfixturevalue("low_limits")

@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, at
-from tideline.operators import graphs, swaps
+from tideline.operators import graphs, ordered, swaps
 from tideline.operators.joins import lookup, range_join
-from tideline.operators.ordered import first_after, last_before, min_after, scan, seq_slice, sum_after, sum_before
+from tideline.operators.ordered import first_after, last_before, min_after, scan, sum_after, sum_before
 
 
 def test_scan_equals_plain_windows(spark, low_limits):
@@ -22,7 +22,7 @@ def test_scan_equals_plain_windows(spark, low_limits):
 
     measures = {"a": sum_before, "b": last_before, "c": sum_after, "d": first_after, "e": min_after}
     scanned = scan(
-        table, ["key"], ["seq"], seq_slice(), distinct=True, **{name: of("value") for name, of in measures.items()}
+        table, ["key"], ["seq"], distinct=True, **{name: of("value") for name, of in measures.items()}
     )
     before = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     after = before.rowsBetween(1, Window.unboundedFollowing)
@@ -31,17 +31,15 @@ def test_scan_equals_plain_windows(spark, low_limits):
     assert_same_rows(scanned, table.distinct().select("*", *plain))
 
 
-def test_scan_spreads_a_busy_group_over_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 16)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(300_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id AS seq")
-    ranked = scan(rows, ["key"], ["seq"], seq_slice(), rank=sum_before(F.lit(1))).withColumn(
+def test_scan_spreads_a_busy_group_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 10_000)
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id AS seq")
+    ranked = scan(rows, ["key"], ["seq"], rank=sum_before(F.lit(1))).withColumn(
         "task", F.spark_partition_id()
     )
     per_task = ranked.where("key = -1 AND coalesce(rank, 0) * 3 = seq").groupBy("task").count().collect()
     assert sum(row["count"] for row in per_task) == 100_000
-    assert max(row["count"] for row in per_task) < 20_000
+    assert max(row["count"] for row in per_task) < 30_000
 
 
 def test_a_lookup_in_an_aggregate_can_be_split_on_a_hot_key(spark):

@@ -8,7 +8,7 @@ from tideline.models.training import forecast
 from tideline.operators import catalogs
 from tideline.operators.catalogs import POLL_ORDER
 from tideline.operators.joins import spread_join
-from tideline.operators.ordered import Measure, last_before, min_before, scan, sum_before, time_slice
+from tideline.operators.ordered import Measure, last_before, min_before, scan, sum_before
 from tideline.sources.staging import stage
 from tideline.sources.workspace import Workspace
 
@@ -38,7 +38,7 @@ FAILURE_FEATURES = (
 
 def _with_past(polls: DataFrame, **measures: Measure) -> DataFrame:
     common = {"polls": sum_before(F.lit(1)), "first_polled_at": min_before("polled_at")}
-    return scan(polls, ["dataset_id"], POLL_ORDER, time_slice("polled_at"), **common, **measures)
+    return scan(polls, ["dataset_id"], POLL_ORDER, **common, **measures)
 
 
 def _days(start: Column | str, end: str = "polled_at") -> Column:
@@ -48,7 +48,7 @@ def _days(start: Column | str, end: str = "polled_at") -> Column:
 def release_examples(polls: DataFrame) -> DataFrame:
     """Each ok poll but a dataset's first, with `is_new` and what the dataset's rhythm was known to be by then."""
     release = ["dataset_id", "published_date"]
-    announced = stage(catalogs.announcements(polls, "published_date"))
+    announced = stage(catalogs.announcements(polls, "published_date").distinct())
     debuts = announced.groupBy(*release).agg(F.min_by("poll_id", F.struct(*POLL_ORDER)).alias("debut"))
     labelled = spread_join(announced, debuts, release).withColumns(
         {"is_new": F.expr("poll_id = debut"), "day": calendar_date("published_date")}

@@ -7,7 +7,7 @@ from tideline.operators import history
 from tideline.operators.graphs import follow_links
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import lookup
-from tideline.operators.ordered import last_before, scan, seq_slice
+from tideline.operators.ordered import last_before, scan
 from tideline.sources.staging import stage
 
 
@@ -62,7 +62,7 @@ def _stretches(links: DataFrame, starts: DataFrame) -> DataFrame:
     bottom = F.expr("IF(on_a_top OR NOT just_below, struct(seq, commit_id, parent_id, parent_known), NULL)")
     ends = flagged.withColumn("bottom", bottom).where("is_top OR bottom IS NOT NULL")
 
-    stretches = scan(ends, BRANCH, ["seq"], seq_slice(), lower=last_before("bottom")).where("is_top")
+    stretches = scan(ends, BRANCH, ["seq"], lower=last_before("bottom")).where("is_top")
     return stretches.withColumn("bottom", F.coalesce("bottom", "lower")).selectExpr(
         "struct(repo, commit_id) AS node",
         "IF(bottom.parent_known, struct(repo, bottom.parent_id AS commit_id), NULL) AS next",

@@ -9,7 +9,7 @@ from tideline.functions.json_text import STRING_MARK, is_json, mark_strings, mar
 from tideline.functions.paths import url_host
 from tideline.functions.text import whole_number
 from tideline.operators.joins import spread_join
-from tideline.operators.ordered import last_before, last_per_key, scan, time_slice
+from tideline.operators.ordered import last_before, last_per_key, scan
 
 POLL = ["poll_id", "dataset_id", "polled_at"]
 POLL_ORDER = ["polled_at", "poll_id"]
@@ -104,8 +104,8 @@ def poll_statuses(polls: DataFrame, *details: str) -> DataFrame:
 
 
 def announcements(polls: DataFrame, *details: str) -> DataFrame:
-    """One row per poll that announces a release."""
-    return poll_statuses(polls, *details).where("status = 'ok'").drop("status")
+    """The polls that announce a release, with the chosen `select_source` columns. Repeated polls repeat."""
+    return select_source(polls).where("status = 'ok'").select(*POLL, *details)
 
 
 def explode_resources(polls: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def resource_changes(polls: DataFrame) -> DataFrame:
     """The resources that each readable poll adds, removes or changes against the dataset's readable poll before it."""
     readable = readable_listings(polls, "id", "url", "data_last_updated")
     pairs = scan(
-        readable, ["dataset_id"], POLL_ORDER, time_slice("polled_at"), distinct=True, previous=last_before("resources")
+        readable, ["dataset_id"], POLL_ORDER, distinct=True, previous=last_before("resources")
     )
 
     entries = (

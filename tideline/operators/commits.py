@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideline.functions.text import byte_size, content_hash
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import spread_join
-from tideline.operators.ordered import Measure, last_before, scan, sum_before, time_slice
+from tideline.operators.ordered import Measure, last_before, scan, sum_before
 
 # The mode of an ordinary, non-executable file.
 FILE_MODE = "100644"
@@ -19,20 +19,14 @@ def derived_commit_id(origin: str, *columns: str) -> Column:
     return F.sha2(F.concat(F.lit(origin), F.to_json(F.struct(*columns))), 256)
 
 
-def chain_commits(rows: DataFrame, order: Sequence[str], slices: Column | None = None, **more: Measure) -> DataFrame:
+def chain_commits(rows: DataFrame, order: Sequence[str], **more: Measure) -> DataFrame:
     """Line up each branch's new commits behind its `head_seq` and `head_id`, adding `seq` and `parent_id`.
 
-    Rows without a `commit_id` pass through with nulls. Unless `slices` is given, `order` starts with a timestamp.
+    Rows without a `commit_id` pass through with nulls.
     """
     is_commit = F.isnotnull("commit_id")
     scanned = scan(
-        rows,
-        BRANCH,
-        order,
-        time_slice(order[0]) if slices is None else slices,
-        seq=sum_before(F.when(is_commit, 1)),
-        parent_id=last_before("commit_id"),
-        **more,
+        rows, BRANCH, order, seq=sum_before(F.when(is_commit, 1)), parent_id=last_before("commit_id"), **more
     )
     return scanned.withColumns(
         {

@@ -21,7 +21,7 @@ from tideline.operators import branches, history, proposals, swaps, writes
 from tideline.operators.commits import history_rows
 from tideline.operators.history import BRANCH
 from tideline.operators.joins import lookup, matching, not_matching, spread_join
-from tideline.operators.ordered import first_per_key, last_before, scan, sum_before, time_slice
+from tideline.operators.ordered import first_per_key, last_before, scan, sum_before
 from tideline.sources.histories import Histories, detached_name
 from tideline.sources.staging import stage, stage_counting, stage_measuring
 
@@ -93,10 +93,6 @@ def replay(
     )
 
 
-def _by_time() -> Column:
-    return time_slice("at.requested_at")
-
-
 def _calls(branch_requests: DataFrame, write_requests: DataFrame, repos: DataFrame) -> DataFrame:
     of_branches = lookup(branch_requests.distinct(), repos.select("repo", "default_branch"), ["repo"])
     of_files = writes.write_calls(write_requests)
@@ -124,7 +120,7 @@ def _mentioned_lives(calls: DataFrame) -> DataFrame:
             F.when(is_pull, proposals.BASE_BRANCH).when(F.expr(_CREATE), F.col("base_branch")),
         ).alias("role", "repo", "branch"),
     )
-    eras = scan(sides.dropna(subset=BRANCH), BRANCH, ["at"], _by_time(), era=sum_before("ends_era"))
+    eras = scan(sides.dropna(subset=BRANCH), BRANCH, ["at"], era=sum_before("ends_era"))
     return eras.selectExpr("at", "creates", "role", "struct(repo, branch, coalesce(era, 0) AS era) AS life")
 
 
@@ -207,7 +203,7 @@ def _inherited_steps(queues: DataFrame, steps: DataFrame) -> DataFrame:
     timeline = steps.selectExpr(*point, "struct(at, path) AS step").unionByName(
         cuts.select(*point).distinct(), allowMissingColumns=True
     )
-    found = scan(timeline, ["life", "path"], ["at"], _by_time(), follows=last_before("step"))
+    found = scan(timeline, ["life", "path"], ["at"], follows=last_before("step"))
     return spread_join(cuts, found.where("step IS NULL"), point).groupBy("queue").agg(F.max("follows").alias("follows"))
 
 
@@ -223,7 +219,7 @@ def _tally_commits(written: DataFrame, cuts: DataFrame) -> DataFrame:
     """For each accepted write and each cut: how many commits its `life` has `made` before `at`, and their `last_id`."""
     accepted = written.where("status = 'ok'").selectExpr("own.life", "at", "commit_id", "1 AS one")
     timeline = accepted.unionByName(cuts.distinct(), allowMissingColumns=True)
-    tallied = scan(timeline, ["life"], ["at"], _by_time(), made=sum_before("one"), last_id=last_before("commit_id"))
+    tallied = scan(timeline, ["life"], ["at"], made=sum_before("one"), last_id=last_before("commit_id"))
     return tallied.selectExpr("life", "at", "coalesce(made, 0) AS made", "last_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.joins import lookup, matching, range_join, spread_join
-from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan, seq_slice
+from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan
 from tideline.sources.staging import stage
 
 BRANCH = ["repo", "branch"]
@@ -66,13 +66,13 @@ def with_last_change(points: DataFrame, commits: DataFrame, changes: DataFrame)
     log = change_log(commits, matching(changes, asked, ["repo", "path"]))
     timeline = log.selectExpr(*FILE, "seq", "false AS asked", "struct(seq AS change_seq, blob_sha) AS change")
     timeline = timeline.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    answers = scan(timeline, FILE, ["seq", "asked"], seq_slice(), distinct=True, found=last_before("change"))
+    answers = scan(timeline, FILE, ["seq", "asked"], distinct=True, found=last_before("change"))
     return lookup(points, answers.where("asked").select(*FILE, "seq", "found.*"), [*FILE, "seq"])
 
 
 def with_previous_version(log: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Add `previous`, a struct of the given columns of the same file's change before each change."""
-    return scan(log, keys, ["seq"], seq_slice(), distinct=True, previous=last_before(F.struct(*columns)))
+    return scan(log, keys, ["seq"], distinct=True, previous=last_before(F.struct(*columns)))
 
 
 def history_up_to(points: DataFrame, commits: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def history_up_to(points: DataFrame, commits: DataFrame) -> DataFrame:
 def files_at(points: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Each point (repo, branch, `at_seq`) with the `path`, `blob_sha` and `size` of every file live there."""
     log = change_log(history_up_to(points, commits), changes, "size")
-    versions = scan(log, FILE, ["seq"], seq_slice(), distinct=True, next_seq=min_after("seq"))
+    versions = scan(log, FILE, ["seq"], distinct=True, next_seq=min_after("seq"))
     return range_join(versions.where("blob_sha IS NOT NULL"), points, BRANCH).drop("seq", "next_seq")
 
 

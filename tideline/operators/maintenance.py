@@ -8,7 +8,7 @@ from tideline.functions.text import byte_size, content_hash
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import matching, not_matching, spread_join
-from tideline.operators.ordered import last_before, scan, seq_slice
+from tideline.operators.ordered import last_before, scan
 
 
 def check_store(
@@ -19,7 +19,6 @@ def check_store(
         commits.select(*BRANCH, "seq", "commit_id", "parent_id"),
         BRANCH,
         ["seq"],
-        seq_slice(),
         previous=last_before("commit_id"),
     )
     intact = (byte_size("content") == F.col("size")) & (content_hash("content") == F.col("blob_sha"))

@@ -9,13 +9,13 @@ from tideline.operators import catalogs, history
 from tideline.operators.catalogs import POLL_ORDER
 from tideline.operators.history import FILE
 from tideline.operators.joins import lookup, matching, spread_join
-from tideline.operators.ordered import SLICE_MINUTES, first_after, scan, sum_after, sum_before, time_slice
+from tideline.operators.ordered import first_after, scan, sum_after, sum_before
 
 
 def source_outages(statuses: DataFrame) -> DataFrame:
     """Each run of consecutive failing polls. The polls of one run are those that share their next ok poll."""
     ok_poll = F.when(F.col("status") == "ok", F.struct(*POLL_ORDER))
-    polls = scan(statuses, ["dataset_id"], POLL_ORDER, time_slice("polled_at"), recovery=first_after(ok_poll))
+    polls = scan(statuses, ["dataset_id"], POLL_ORDER, recovery=first_after(ok_poll))
     runs = (
         polls.where("status != 'ok'")
         .groupBy("dataset_id", "recovery")
@@ -90,8 +90,7 @@ def sync_lag(announced: DataFrame, commits: DataFrame, changes: DataFrame) -> Da
         url_host("source_url").alias("host"), seconds_between("first_seen", "first_written").alias("lag")
     )
     counted = lags.groupBy("host", "lag").agg(F.count("*").alias("announced"), F.count("lag").alias("stored"))
-    slices = F.floor(F.col("lag") / (60 * SLICE_MINUTES))
-    ranked = scan(counted, ["host"], ["lag"], slices, below=sum_before("stored"), above=sum_after("stored"))
+    ranked = scan(counted, ["host"], ["lag"], below=sum_before("stored"), above=sum_after("stored"))
     rank = F.expr("coalesce(below, 0) + stored")
     total = rank + F.expr("coalesce(above, 0)")
 

@@ -1,8 +1,9 @@
 """Running totals and neighbours within ordered groups of any size.
 
 A window partitioned by branch or dataset sends the whole of a busy one to a single task. `scan` finds the busy groups
-with a sketch and cuts them into slices along their order. It sums up each slice, and hands every slice one extra row
-with the totals of the slices before it. No task then sees more of such a group than one slice, or one row per slice.
+with a sketch and cuts them, along their order, into slices of equal size. It sums up each slice, and hands every slice
+one extra row with the totals of the slices before it. No task then sees more of such a group than one slice, or one
+row per slice. All other groups go through a plain window.
 """
 
 import json
@@ -13,47 +14,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import ColumnOrName, as_column, stack_rows
-from tideline.functions.dates import minute_number
 from tideline.sources.staging import stage, stage_measuring
 
 # A group is worth slicing from this many rows on.
-BUSY_ROWS = 4096
+BUSY_ROWS = 10_000
 
-SLICE_MINUTES = 10
-SLICE_COMMITS = 4096
-
-
-def time_slice(timestamp: ColumnOrName) -> Column:
-    return F.floor(minute_number(timestamp) / SLICE_MINUTES)
-
-
-def seq_slice(seq: ColumnOrName = "seq") -> Column:
-    return F.floor(as_column(seq) / SLICE_COMMITS)
+# There is one slice per core, or more if slices would otherwise be longer than this.
+SLICE_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
 class Measure:
     """An aggregate over the rows strictly before, or strictly after, each row. Null values are passed over.
 
-    Without a `combine` function it is the nearest value. An `order` of its own may rearrange rows within slices.
+    Without a `combine` function it is the nearest value.
     """
 
     value: ColumnOrName
     combine: Callable[[str], Column] | None
     looks_back: bool
-    order: Sequence[str] | None = None
 
     def slice_total(self, name: str, order: Sequence[str]) -> Column:
         if self.combine:
             return self.combine(name)
-        place = F.when(F.col(name).isNotNull(), F.struct(*(self.order or order)))
+        place = F.when(F.col(name).isNotNull(), F.struct(*order))
         return F.max_by(name, place) if self.looks_back else F.min_by(name, place)
 
-    def running(
-        self, name: str, partition: Sequence[str], order: Sequence[str], first: Sequence[Column] = ()
-    ) -> Column:
+    def running(self, name: str, group: Sequence[str], order: Sequence[str], *leading: Column) -> Column:
         towards = F.asc if self.looks_back else F.desc
-        window = Window.partitionBy(*partition).orderBy(*first, *map(towards, order))
+        window = Window.partitionBy(*group).orderBy(*leading, *map(towards, order))
         aggregate = self.combine(name) if self.combine else F.last(name, ignorenulls=True)
         return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -74,43 +63,52 @@ def sum_after(value: ColumnOrName) -> Measure:
     return Measure(value, F.sum, looks_back=False)
 
 
+def min_after(value: ColumnOrName) -> Measure:
+    return Measure(value, F.min, looks_back=False)
+
+
 def first_after(value: ColumnOrName) -> Measure:
     return Measure(value, None, looks_back=False)
 
 
-def min_after(value: ColumnOrName, order: Sequence[str] | None = None) -> Measure:
-    return Measure(value, F.min, looks_back=False, order=order)
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, taken within each group of `keys`; null where there is nothing to aggregate.
+
+    Rows that tie in `order` stay in one slice, so end it with an id. A null key is a group of its own. With `distinct`,
+    repeated rows count once. This stages `rows`.
+    """
+    return OrderedGroups.of(rows, keys, order, distinct).measure(**measures).rows()
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows split into quiet and busy groups, for taking measures in several steps. Most callers need only `scan`.
+    """The steps of `scan`, for callers that filter between measures. The quiet groups are still shuffled only once."""
 
-    However many steps follow one another, the quiet groups are shuffled once.
-    """
-
-    quiet: DataFrame
-    busy: DataFrame | None
     group: Sequence[str]
     order: Sequence[str]
+    quiet: DataFrame
+    busy: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, distinct: bool = False
-    ) -> "OrderedGroups":
-        """Stage `rows` and split them. See `scan` for the arguments."""
-        rows, hashes = _stage_finding_busy_groups(rows, keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> "OrderedGroups":
+        rows, sizes = _stage_finding_busy_groups(rows, keys)
         rows, group = rows.withColumn("_group", F.xxhash64(*keys)), ["_group", *keys]
-        busy = None
-        if hashes:
-            is_busy = F.expr(f"_group IN ({', '.join(map(str, hashes))})")
+        busy, slices = None, 0
+        if sizes:
+            is_busy = F.expr(f"_group IN ({', '.join(map(str, sizes))})")
             rows, busy = rows.where(~is_busy), rows.where(is_busy)
-            busy = (busy.distinct() if distinct else busy).withColumn("_slice", slices)
-        return cls(rows.repartition(*group).distinct() if distinct else rows, busy, group, order)
+            slices = max(_cores(rows), sum(sizes.values()) // SLICE_ROWS)
+            busy = (busy.distinct() if distinct else busy).repartitionByRange(slices, "_group", *order)
+            # The cuts come from a sample. Staging fixes them, so that every later read sees the same slices.
+            busy = stage(busy.withColumn("_slice", F.spark_partition_id()))
+        return cls(group, order, rows.repartition(*group).distinct() if distinct else rows, busy, slices)
 
     def measure(self, **measures: Measure) -> "OrderedGroups":
         values = {name: as_column(m.value) for name, m in measures.items()}
-        running = {name: m.running(name, self.group, m.order or self.order) for name, m in measures.items()}
+        running = {name: m.running(name, self.group, self.order) for name, m in measures.items()}
         busy = None if self.busy is None else self._measure_slices(self.busy.withColumns(values), measures)
         return replace(self, quiet=self.quiet.withColumns(values).withColumns(running), busy=busy)
 
@@ -125,40 +123,30 @@ class OrderedGroups:
         per_slice = [*self.group, "_slice"]
         totals = [m.slice_total(name, self.order).alias(name) for name, m in measures.items()]
         across = {name: m.running(name, self.group, ["_slice"]) for name, m in measures.items()}
+        within = {name: m.running(name, per_slice, self.order, F.desc("_carried")) for name, m in measures.items()}
         carried = rows.groupBy(*per_slice).agg(*totals).withColumns({**across, "_carried": F.lit(True)})
-
-        carried_first = [F.desc("_carried")]
-        within = {
-            name: m.running(name, per_slice, m.order or self.order, carried_first) for name, m in measures.items()
-        }
-        return stack_rows(rows, carried).withColumns(within).where("_carried IS NULL").drop("_carried")
+        return (
+            stack_rows(rows, carried)
+            .repartitionById(self.slices, "_slice")
+            .withColumns(within)
+            .where("_carried IS NULL")
+            .drop("_carried")
+        )
 
 
-def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slices: Column,
-    distinct: bool = False,
-    **measures: Measure,
-) -> DataFrame:
-    """Add one column per measure, taken within each group of `keys`; null where there is nothing to aggregate.
-
-    `slices` must never decrease along `order`. A null key is a group of its own. With `distinct`, repeated rows count
-    once. This stages `rows`.
-    """
-    return OrderedGroups.of(rows, keys, order, slices, distinct).measure(**measures).rows()
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _stage_finding_busy_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[int]]:
-    """The staged rows and the key hashes of the busy groups. The estimate affects balance only, never results.
+def _stage_finding_busy_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
+    """The staged rows, and the size of each busy group by its key hash. The estimate affects balance, never results.
 
     The sketch is large enough to find every group that holds more than one core's share of the rows.
     """
-    tracked = max(1000, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    largest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(tracked), F.lit(tracked))
+    tracked = F.lit(max(1000, 4 * _cores(rows)))
+    largest = F.call_function("approx_top_k", F.xxhash64(*keys), tracked, tracked)
     staged, (groups,) = stage_measuring(rows, F.to_json(largest))
-    return staged, [group["item"] for group in json.loads(groups) if group["count"] >= BUSY_ROWS]
+    return staged, {group["item"]: group["count"] for group in json.loads(groups) if group["count"] >= BUSY_ROWS}
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -174,6 +162,5 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
     # The aggregate sorts its input. A leading hash settles nearly all comparisons without looking at the long keys.
-    return rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(rest, F.struct(*order)).alias("_row")).select(
-        *keys, "_row.*"
-    )
+    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(rest, F.struct(*order)).alias("_row"))
+    return picked.select(*keys, "_row.*")

@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import ColumnOrName, is_success
-from tideline.functions.dates import minute_number
+from tideline.functions.columns import is_success, stack_rows
 from tideline.functions.text import ascii_lower, byte_size, content_hash
 from tideline.operators.joins import matching, spread_join
+from tideline.operators.ordered import first_after, scan, sum_before
 
 # A download serves a poll if it happened at most this long after it.
 WAIT_MINUTES = 60
+WAIT = f"INTERVAL {WAIT_MINUTES} MINUTES"
 
-
-def wait_period(timestamp: ColumnOrName, wait_minutes: int = WAIT_MINUTES) -> Column:
-    """The number of the period, as long as the wait, that holds a timestamp."""
-    return F.floor(minute_number(timestamp) / wait_minutes)
+# `_turn` orders the rows of one instant so that both ends of the wait are included.
+_ORDER = ["_at", "_turn", "_id"]
 
 
 def download_attempts(downloads: DataFrame) -> DataFrame:
@@ -33,44 +32,51 @@ def download_attempts(downloads: DataFrame) -> DataFrame:
 
 
 def with_payloads(
-    polls: DataFrame, downloads: DataFrame, facts: Sequence[str] = (), wait_minutes: int = WAIT_MINUTES
+    polls: DataFrame, downloads: DataFrame, facts: Sequence[str] = (), wait: str | None = WAIT
 ) -> DataFrame:
-    """Give each poll the `download_id` and chosen facts of its payload, the earliest good download that serves it."""
-    return match_attempts(polls, download_attempts(downloads).where("good"), facts, wait_minutes).drop("attempts")
+    """Give each poll the `download_id` and chosen facts of its payload: the next good download of its `download_url`.
 
+    A busy link has too many polls and downloads to pair them up, so both are sorted into one timeline per link.
+    Repeated polls count once. With no `wait`, any later download will do.
+    """
+    timeline = _timeline(polls, download_attempts(downloads).where("good"), facts)
+    found = scan(timeline, ["download_url"], _ORDER, distinct=True, _payload=first_after("_payload"))
+    return _served(found, polls.columns, wait)
 
-def match_attempts(
-    polls: DataFrame, attempts: DataFrame, facts: Sequence[str] = (), wait_minutes: int = WAIT_MINUTES
-) -> DataFrame:
-    """Count the `attempts` on each poll's `download_url` during the wait, and describe the earliest good one.
 
-    A busy link has too many polls and attempts to pair them up. Time is cut into periods as long as the wait, so a
-    poll's wait is the rest of its own period plus the start of the next. Each attempt is laid into its own period and,
-    moved back by the wait, into the one before. One running aggregate in each direction then covers both pieces.
+def match_attempts(polls: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Like `with_payloads`, and also count the `attempts` during each poll's wait, good or not.
+
+    The count is a running sum: each attempt enters it one wait before it happens and leaves it when it does.
     """
-    described = ["fetched_at", "download_id", *facts]
-    laid_out = (
-        attempts.select("download_url", "good", *described)
-        .distinct()
-        .select(
-            "download_url",
-            F.when(F.col("good"), F.struct(*described)).alias("_payload"),
-            F.expr(f"stack(2, false, fetched_at, true, fetched_at - INTERVAL {wait_minutes} MINUTES) AS (_moved, _at)"),
-        )
+    entering = attempts.selectExpr(
+        "download_url", f"fetched_at - {WAIT} AS _at", "-1 AS _turn", "download_id AS _id"
     )
-    timeline = polls.withColumn("_at", F.col("polled_at")).unionByName(laid_out, allowMissingColumns=True)
-
-    without_link = F.when(F.isnull("download_url"), F.col("poll_id"))
-    period = Window.partitionBy(F.xxhash64("download_url", "_period", without_link), "download_url", "_period")
-    pieces = [(~F.col("_moved"), period.orderBy(F.desc("_at"))), (F.col("_moved"), period.orderBy("_at"))]
-    counts = [F.count(F.when(piece, 1)).over(window) for piece, window in pieces]
-    earliest = [F.min(F.when(piece, F.col("_payload"))).over(window) for piece, window in pieces]
-    return (
-        timeline.withColumn("_period", wait_period("_at", wait_minutes))
-        .withColumns({"attempts": counts[0] + counts[1], "_payload": F.least(*earliest)})
-        .where("_moved IS NULL")
-        .select(*polls.columns, "attempts", "_payload.*")
+    found = scan(
+        stack_rows(_timeline(polls, attempts, ()), entering),
+        ["download_url"],
+        _ORDER,
+        distinct=True,
+        _payload=first_after("_payload"),
+        attempts=sum_before(-F.col("_turn")),
     )
+    return _served(found, [*polls.columns, "attempts"], WAIT).fillna({"attempts": 0})
+
+
+def _timeline(polls: DataFrame, attempts: DataFrame, facts: Sequence[str]) -> DataFrame:
+    payload = F.when(F.col("good"), F.struct("fetched_at", "download_id", *facts))
+    return stack_rows(
+        polls.selectExpr("*", "polled_at AS _at", "0 AS _turn", "poll_id AS _id"),
+        attempts.withColumn("_payload", payload).selectExpr(
+            "download_url", "fetched_at AS _at", "1 AS _turn", "download_id AS _id", "_payload"
+        ),
+    )
+
+
+def _served(found: DataFrame, columns: Sequence[str], wait: str | None) -> DataFrame:
+    if wait:
+        found = found.withColumn("_payload", F.expr(f"IF(_payload.fetched_at <= polled_at + {wait}, _payload, NULL)"))
+    return found.where("_turn = 0").select(*columns, "_payload.*")
 
 
 def payload_verdict() -> Column:
@@ -101,6 +107,6 @@ def suspect_payloads(verdicts: DataFrame, downloads: DataFrame) -> DataFrame:
 def downloads_after(polls: DataFrame, downloads: DataFrame) -> DataFrame:
     """The downloads from the first poll until the wait of the last is over, by a filter that reaches the scan."""
     span = polls.selectExpr(
-        "string(min(polled_at))", f"string(max(polled_at) + INTERVAL {WAIT_MINUTES} MINUTES)"
+        "string(min(polled_at))", f"string(max(polled_at) + {WAIT})"
     ).first()
     return downloads.where(F.col("fetched_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))

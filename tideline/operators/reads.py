@@ -8,7 +8,7 @@ from tideline.functions.paths import base_name, full_ref, leading_segments, segm
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT, FILE
 from tideline.operators.joins import lookup, matching, not_matching, range_join
-from tideline.operators.ordered import first_per_key, min_after, scan, seq_slice, sum_before
+from tideline.operators.ordered import first_per_key, min_after, scan, sum_before
 from tideline.sources.staging import stage
 
 _DIRECTORY = [*BRANCH, "prefix"]
@@ -149,5 +149,5 @@ def _entry_versions(asked: DataFrame, commits: DataFrame, changes: DataFrame) ->
     entry = [*_DIRECTORY, "path", "type"]
     wanted = matching(entries.where("type = 'file' OR gained != 0"), asked, _DIRECTORY)
     events = wanted.groupBy(*entry, "seq", "blob_sha", "size").agg(F.sum("gained").alias("gained"))
-    ranges = scan(events, entry, ["seq"], seq_slice(), held=sum_before("gained"), next_seq=min_after("seq"))
+    ranges = scan(events, entry, ["seq"], held=sum_before("gained"), next_seq=min_after("seq"))
     return ranges.where("coalesce(held, 0) + gained > 0").drop("held", "gained")

@@ -20,19 +20,18 @@ from tideline.operators.commits import (
 from tideline.operators.graphs import connected_components
 from tideline.operators.history import BRANCH, FILE
 from tideline.operators.joins import lookup, matching, spread_join
-from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan, seq_slice, sum_before
+from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan, sum_before
 from tideline.sources.staging import stage
 from tideline.sources.workspace import NewCommits
 
 REPAIR_MESSAGE = "fix: point %s to the newest release"
 
 _DATED_ENDING = rf"([0-9]{{4}}_[0-9]{{1,2}}_[0-9]{{1,2}}){BLANK}*\.csv\z"
-_DAYS_PER_SLICE = 32
 
 
 def announced_releases(datasets: DataFrame, polls: DataFrame) -> DataFrame:
     """One row per known dataset and published date, with its settings, its target and when it was `first_seen`."""
-    announced = catalogs.select_source(polls).where("status = 'ok'")
+    announced = catalogs.announcements(polls, "published_date")
     dates = announced.groupBy("dataset_id", "published_date").agg(F.min("polled_at").alias("first_seen"))
     return stage(sync.with_target(spread_join(dates, datasets.drop("pointer_template"), ["dataset_id"])))
 
@@ -98,15 +97,15 @@ def stored_releases(datasets: DataFrame, commits: DataFrame, changes: DataFrame)
 
 def release_history(stored: DataFrame) -> DataFrame:
     """Number each dataset's stored releases by date, and compare each with its neighbours."""
+    stored = stored.select("dataset_id", "path", "release_date", "blob_sha", "seq", "stored_at")
+    # In this order, a following release of the same day never has a lower seq, so only later days can.
+    compared = scan(stored, ["dataset_id"], ["release_date", "seq"], lowest_later_seq=min_after("seq"))
     versions = scan(
-        stored.select("dataset_id", "path", "release_date", "blob_sha", "seq", "stored_at"),
+        compared,
         ["dataset_id"],
         ["release_date", "path"],
-        F.floor(F.unix_date("release_date") / _DAYS_PER_SLICE),
         earlier=sum_before(F.lit(1)),
         previous=last_before(F.struct("path", "blob_sha")),
-        # In this order, a following release of the same day never has a lower seq, so only later days can.
-        lowest_later_seq=min_after("seq", order=["release_date", "seq"]),
     )
     return versions.selectExpr(
         "dataset_id",
@@ -187,7 +186,6 @@ def plan_pointer_repairs(datasets: DataFrame, commits: DataFrame, changes: DataF
         "data_dir",
         "dataset_id",
         F.col("path").alias("release_path"),
-        F.col("seq").alias("release_seq"),
         sync.pointer_path().alias("path"),
         content.alias("content"),
         content_hash(content).alias("new_sha"),
@@ -206,7 +204,7 @@ def repair_commits(repairs: DataFrame, blobs: DataFrame) -> NewCommits:
             "author_name": F.lit(sync.AUTHOR),
         }
     )
-    chained = chain_commits(needed, ["release_seq", "data_dir"], seq_slice("release_seq"))
+    chained = chain_commits(needed, ["data_dir"])
     dated = chained.withColumn("now", F.expr("convert_timezone('UTC', localtimestamp())"))
     return NewCommits(blob_rows(needed, needed, blobs), change_rows(needed), history_rows(dated, "now"))
 

@@ -1,7 +1,7 @@
 """Queues of compare-and-swap steps, the core of conditional writes that build on one another.
 
-A step has a `queue`, a place `at` in it (a struct that starts with `requested_at`), the value it has `expected` (null
-if it applies whatever the value), and the value it has `desired`. Each step also carries its queue's `initial` value.
+A step has a `queue`, a place `at` in it, the value it has `expected` (null if it applies whatever the value), and the
+value it has `desired`. Each step also carries its queue's `initial` value.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators.graphs import mark_reached
 from tideline.operators.joins import lookup, spread_join
-from tideline.operators.ordered import first_after, last_before, scan, sum_before, time_slice
+from tideline.operators.ordered import first_after, last_before, scan, sum_before
 from tideline.sources.staging import stage
 
 # Queues up to this length are folded within one row. Longer ones are spread over the cluster.
@@ -55,11 +55,10 @@ def _follow_successes(steps: DataFrame) -> DataFrame:
     first. That link does not depend on the rest of the queue, so the steps that succeed are those that links lead to
     from an unconditional step or from the opening one, which sets the initial value.
     """
-    slices = time_slice("at.requested_at")
     opening = steps.selectExpr("queue", "initial AS desired").distinct()
     sequence = steps.drop("initial").unionByName(opening, allowMissingColumns=True)
     sequence = sequence.withColumns({"node": F.struct("queue", "at"), "resets": F.isnull("expected").cast("int")})
-    sequence = scan(sequence, ["queue"], ["at"], slices, stretch=sum_before("resets"))
+    sequence = scan(sequence, ["queue"], ["at"], stretch=sum_before("resets"))
     sequence = stage(sequence.withColumn("stretch", F.expr("coalesce(stretch, 0) + resets")))
 
     offers = sequence.selectExpr("*", "stack(2, false, expected, true, desired) AS (gives, value)")
@@ -67,10 +66,9 @@ def _follow_successes(steps: DataFrame) -> DataFrame:
         offers.where("value IS NOT NULL"),
         ["queue", "stretch", "value"],
         ["at", "gives"],
-        slices,
         next=first_after(F.when(~F.col("gives"), F.col("node"))),
     )
     succeeded = mark_reached(links.where("gives").withColumn("reached", F.isnull("expected")))
     marked = spread_join(sequence, succeeded, ["node"])
-    played = scan(marked, ["queue"], ["at"], slices, before=last_before(F.when(F.col("reached"), F.col("desired"))))
+    played = scan(marked, ["queue"], ["at"], before=last_before(F.when(F.col("reached"), F.col("desired"))))
     return played.where("at IS NOT NULL").select("queue", "at", "expected", "desired", "before")

@@ -73,8 +73,8 @@ def latest_sources(polls: DataFrame) -> DataFrame:
     return poll_sources(catalogs.last_polls(polls))
 
 
-def with_payloads(sources: DataFrame, downloads: DataFrame, wait_minutes: int = payloads.WAIT_MINUTES) -> DataFrame:
-    return payloads.with_payloads(sources, downloads, ["blob_sha", "size"], wait_minutes)
+def with_payloads(sources: DataFrame, downloads: DataFrame, wait: str | None = payloads.WAIT) -> DataFrame:
+    return payloads.with_payloads(sources, downloads, ["blob_sha", "size"], wait)
 
 
 def per_dataset(datasets: DataFrame, sources: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from tideline.operators.ordered import (
     last_per_key,
     min_after,
     scan,
-    seq_slice,
     sum_before,
 )
 from tideline.sources.staging import stage
@@ -26,7 +25,7 @@ _REPO_FILE = ["repo", "path"]
 def _transitions(states: DataFrame) -> OrderedGroups:
     """The states whose `new_sha` differs from the one before for their repo and path, which is `previous.old_sha`."""
     files = OrderedGroups.of(
-        states.withColumnRenamed("blob_sha", "new_sha"), _REPO_FILE, ["seq"], seq_slice(), distinct=True
+        states.withColumnRenamed("blob_sha", "new_sha"), _REPO_FILE, ["seq"], distinct=True
     )
     paired = files.measure(previous=last_before(F.expr("struct(new_sha AS old_sha)")))
     return paired.where("NOT previous.old_sha <=> new_sha")
@@ -96,7 +95,6 @@ def tag_diff(repos: DataFrame, tags: DataFrame, commits: DataFrame, changes: Dat
         timeline,
         ["repo"],
         ["seq", "is_mark"],
-        seq_slice(),
         previous_tag=last_before("last_tag"),
         mark=first_after(F.expr("IF(is_mark, struct(seq, first_tag AS tag), NULL)")),
     )
@@ -160,7 +158,7 @@ def repo_growth(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
     )
     timeline = gains.unionByName(months, allowMissingColumns=True).withColumn("is_month", F.isnotnull("month_start"))
     totals = scan(
-        timeline, ["repo"], ["seq", "is_month"], seq_slice(), files=sum_before("files"), bytes=sum_before("bytes")
+        timeline, ["repo"], ["seq", "is_month"], files=sum_before("files"), bytes=sum_before("bytes")
     )
     return totals.where("is_month").selectExpr(
         "repo",

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.dates import minute_number
-from tideline.operators import history, payloads, sync
+from tideline.operators import history, sync
 from tideline.operators.history import COMMIT
 from tideline.operators.joins import lookup, spread_join
 from tideline.sources.output import Write, append, replace
@@ -36,7 +35,7 @@ def sync_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def sync_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch up on every release ever announced, as if the sync had run at each poll."""
     work = Workspace(spark, data_dir, out_dir)
-    served = sync.with_payloads(sync.poll_sources(work["catalog_polls"]).distinct(), work["downloads"])
+    served = sync.with_payloads(sync.poll_sources(work["catalog_polls"]), work["downloads"])
     judged = sync.judge_releases(sync.per_poll(work["datasets"], served), work["commits"], work["file_changes"])
     work.output.publish(*_save_steps(work, judged, work["downloads"]))
     numbered = lookup(judged, work.saved("commits").select(*COMMIT, "seq"), COMMIT)
@@ -92,11 +91,7 @@ def sync_live_sources(
     )
 
     # However long this run took, each of its downloads serves the polls that asked for it.
-    minutes = polls.select(minute_number("polled_at").alias("minute")).union(
-        downloads.select(minute_number("fetched_at"))
-    )
-    elapsed = minutes.selectExpr("coalesce(max(minute) - min(minute), 0)").first()[0]
-    served = sync.with_payloads(announced, downloads, payloads.WAIT_MINUTES + elapsed)
+    served = sync.with_payloads(announced, downloads, wait=None)
     judged = sync.judge_releases(sync.per_dataset(datasets, served), commits, changes)
     work.output.publish(*_save_steps(work, judged, downloads))
     return judged.select(*_REPORT)

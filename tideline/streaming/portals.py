@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import stack_rows
-from tideline.functions.dates import seconds_between
+from tideline.functions.dates import minute_number, seconds_between
 from tideline.operators import catalogs, monitoring, payloads
 from tideline.operators.catalogs import POLL
 from tideline.operators.joins import matching
@@ -114,7 +114,8 @@ def _rematch(work: Workspace, arrivals: DataFrame) -> None:
     new_attempts = arrivals.where("poll_id IS NULL").drop("poll_id", "polled_at")
 
     def placed(rows: DataFrame, timestamp: str, *offsets: int) -> DataFrame:
-        return rows.withColumn("period", F.explode(F.array(*(payloads.wait_period(timestamp) + by for by in offsets))))
+        period = F.floor(minute_number(timestamp) / payloads.WAIT_MINUTES)
+        return rows.withColumn("period", F.explode(F.array(*(period + offset for offset in offsets))))
 
     reopened = matching(
         placed(DOWNLOAD_MATCHES.versions(output), "polled_at", 0), placed(new_attempts, "fetched_at", -1, 0), place

@@ -30,7 +30,7 @@ FILE_MIRROR = KeyedTable(
 
 def _sync_batch(work: Workspace, sources: DataFrame) -> None:
     downloads = payloads.downloads_after(sources, work["downloads"])
-    served = sync.with_payloads(sources.distinct(), downloads)
+    served = sync.with_payloads(sources, downloads)
     judged = sync.judge_releases(sync.per_poll(work["datasets"], served), work["commits"], work["file_changes"])
     failed = work.output.append_new("failed_polls", sync.failures(judged), ["poll_id"])
     work.output.publish(*work.commit_steps(sync.new_commits(judged, downloads, work["blobs"]), together_with=[failed]))
