@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tests.tables import read_rows, sha
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 STORE_TABLES = ("blobs", "file_changes", "commits", "branch_links")
 

@@ -6,7 +6,7 @@ from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, at,
 from tideline import cli
 from tideline.plans import branches, branches_sql, maintenance, reads, reads_sql
 from tideline.sources.output import OutputFolder
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 REPO = "town/site"
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, at
-from tideline.operators import graphs, ordered, swaps
+from tideline.operators import graphs, skew, swaps
 from tideline.operators.joins import lookup, range_join
 from tideline.operators.ordered import first_after, last_before, min_after, scan, sum_after, sum_before
 
@@ -32,7 +32,7 @@ def test_scan_equals_plain_windows(spark, low_limits):
 
 
 def test_scan_spreads_a_busy_group_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "SLICE_ROWS", 10_000)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id AS seq")
     ranked = scan(rows, ["key"], ["seq"], rank=sum_before(F.lit(1))).withColumn(
         "task", F.spark_partition_id()

@@ -4,7 +4,7 @@ from tests.one_by_one import decode_answer
 from tests.tables import assert_matches_sql, assert_same_rows, at, read_rows, write_tables
 from tideline.plans import catalogs, catalogs_sql, contents
 from tideline.sources.output import OutputFolder
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 
 def test_unreadable_polls_are_set_aside_with_their_bodies(spark, tables, out):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.tables import assert_matches_sql, assert_same_rows, at, catalog, sample_dir, sql_rows, write_tables
 from tideline.models import formats, polls
 from tideline.plans.catalogs_sql import ENTRIES, SOURCES
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 ORDER = "ORDER BY polled_at, poll_id"
 NEW_RELEASES = f"""

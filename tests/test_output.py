@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 
 from tests.tables import assert_same_rows
 from tideline.sources.filesystem import FileSystem
-from tideline.sources.keyed import KeyedTable
 from tideline.sources.output import OutputFolder, WriteConflict, append, replace
 from tideline.sources.staging import stage, staging_scope
+from tideline.store.keyed import KeyedTable
 
 
 def ids(spark, out: str, table: str = "t") -> list[int]:

@@ -8,7 +8,7 @@ from tideline import cli
 from tideline.plans import catalogs, reads, reads_sql, releases, sync, sync_sql
 from tideline.sources.output import OutputFolder
 from tideline.sources.web import FetchOptions, fetch_urls
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 
 def dataset(dataset_id: int, **settings) -> dict:
@@ -170,13 +170,13 @@ def test_live_sync_downloads_only_what_is_new(spark, tmp_path, out, store):
     assert_same_rows(work["downloads"].select("content"), [("id\r\né\r\n",), (None,), (None,)])
 
 
-@pytest.mark.parametrize(
-    ("options", "error"), [
-        (FetchOptions(tasks=1), "not allowed"),
-        (FetchOptions(("file",), max_bytes=3, tasks=1), "longer than"),
-    ]
-)
-def test_forbidden_and_oversized_fetches_become_failed_rows(spark, tmp_path, options, error):
+def test_forbidden_and_oversized_fetches_become_failed_rows(spark, tmp_path):
     (tmp_path / "local").write_text("local file")
-    answer = fetch_urls(spark.sql("SELECT ? AS url", [(tmp_path / "local").as_uri()]), options).first()
-    assert answer.content is None and error in answer.error
+    local = (tmp_path / "local").as_uri()
+    for url, options, error in [
+        (local, FetchOptions(tasks=1), "scheme file is not allowed"),
+        ("http://127.0.0.1/a.csv", FetchOptions(tasks=1), "private host"),
+        (local, FetchOptions(("file",), max_bytes=3, tasks=1), "longer than 3 bytes"),
+    ]:
+        answer = fetch_urls(spark.sql("SELECT ? AS url", [url]), options).first()
+        assert answer.content is None and error in answer.error

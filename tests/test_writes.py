@@ -7,7 +7,7 @@ from tests.one_by_one import SerialStore, distinct_requests
 from tests.tables import assert_matches_sql, assert_same_rows, sha, sql_rows
 from tideline.plans import reads, reads_sql, writes, writes_sql
 from tideline.sources.output import WriteConflict
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 
 def live_files(spark, tables: str, out: str):

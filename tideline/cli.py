@@ -61,15 +61,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", dest="data_dir", required=True, help="folder of input tables; never changed")
         command.add_argument("--output", dest="out_dir", required=True, help="folder for all that jobs save")
         for parameter in list(inspect.signature(job).parameters.values())[len(_JOB_PARAMETERS) :]:
-            if parameter.name == "inbox":
-                command.add_argument("--inbox", help="folder in which files arrive; without it the input is replayed")
-                command.add_argument("--interval", help='keep looking into the inbox this often, such as "1 minute"')
-            else:
-                kind = str if parameter.default is None else type(parameter.default)
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
+            _add_option(command, parameter)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    if parameter.name == "inbox":
+        command.add_argument(flag, help="folder in which files arrive; without it the input is replayed")
+        command.add_argument("--interval", help='keep looking into the inbox this often, such as "1 minute"')
+    elif default is False:
+        command.add_argument(flag, action="store_true")
+    else:
+        command.add_argument(flag, type=str if default is None else type(default), default=default)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, save its report as the table `<job>_report`, and return the exit status."""
     options = vars(_parser().parse_args(arguments))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import ColumnOrName, as_column
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+NO_SIZE_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_SIZE_LIMITS}
 
 STRING_MARK = " "
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
@@ -17,9 +18,9 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     The text is parsed as the first element of an array. The marker behind it is reached only if nothing is missing
     from the text and nothing follows it.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields}, _end boolean>>", STRICT)
-    whole = F.filter(F.array(parsed), lambda values: (F.size(values) == 2) & F.get(values, 1)["_end"])
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"here"}]'))
+    parsed = F.from_json(framed, f"array<struct<{fields}, _end string>>", STRICT)
+    whole = F.filter(F.array(parsed), lambda values: (F.size(values) == 2) & (F.get(values, 1)["_end"] == "here"))
     return F.get(F.get(whole, 0), 0)
 
 

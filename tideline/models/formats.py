@@ -12,7 +12,7 @@ from tideline.models.training import save_and_load
 from tideline.operators import catalogs
 from tideline.operators.ordered import last_per_key
 from tideline.sources.staging import stage
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 # The model has one weight per format and hashed clue. Formats are free text, so it learns the commonest only.
 MODEL_FORMATS = 256

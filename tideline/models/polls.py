@@ -10,7 +10,7 @@ from tideline.operators.catalogs import POLL_ORDER
 from tideline.operators.joins import spread_join
 from tideline.operators.ordered import Measure, last_before, min_before, scan, sum_before
 from tideline.sources.staging import stage
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 TRAINING_CUTOFF = "2025-06-01"
 

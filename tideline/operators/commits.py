@@ -1,6 +1,7 @@
 """The parts that every new commit needs: an id, a place after its branch's head, changes, and contents."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,15 @@ from tideline.operators.ordered import Measure, last_before, scan, sum_before
 FILE_MODE = "100644"
 
 
+@dataclass(frozen=True)
+class NewCommits:
+    """Rows to add to the store. `blobs` is None when the commits only delete files."""
+
+    blobs: DataFrame | None
+    file_changes: DataFrame
+    commits: DataFrame
+
+
 def derived_commit_id(origin: str, *columns: str) -> Column:
     """An id that follows from what caused the commit, so that a restarted job arrives at the same one."""
     return F.sha2(F.concat(F.lit(origin), F.to_json(F.struct(*columns))), 256)

@@ -21,8 +21,8 @@ from tideline.operators import branches, history, proposals, swaps, writes
 from tideline.operators.commits import history_rows
 from tideline.operators.history import BRANCH
 from tideline.operators.joins import lookup, matching, not_matching, spread_join
+from tideline.operators.links import Histories, detached_name
 from tideline.operators.ordered import first_per_key, last_before, scan, sum_before
-from tideline.sources.histories import Histories, detached_name
 from tideline.sources.staging import stage, stage_counting, stage_measuring
 
 BRANCH_KINDS = ("create", "delete", "pull")

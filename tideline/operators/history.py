@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import lookup, matching, range_join, spread_join
+from tideline.operators.joins import lookup, matching, range_join, salted_lookup, spread_join
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan
-from tideline.sources.staging import stage
+from tideline.operators.skew import stage_finding_busy_keys
 
 BRANCH = ["repo", "branch"]
 COMMIT = ["repo", "commit_id"]
@@ -93,9 +93,9 @@ def with_content(rows: DataFrame, blobs: DataFrame) -> DataFrame:
 
     The rows are staged first. If they prove to be few, Spark filters `blobs` in the scan instead of shuffling it.
     """
-    rows = stage(rows)
+    rows, busy = stage_finding_busy_keys(rows, ["blob_sha"])
     needed = matching(blobs.select("blob_sha", "content"), rows, ["blob_sha"])
-    return lookup(rows, needed, ["blob_sha"]).select(*rows.columns, "content")
+    return salted_lookup(rows, needed, ["blob_sha"], busy).select(*rows.columns, "content")
 
 
 def kind_of_change() -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.operators.skew import BusyKeys
+
 # Ranges are filed under the narrowest of these block sizes, given as powers of two, that is not shorter than they are.
 _BLOCK_BITS = (6, 12, 18, 24, 30, 63)
 
@@ -36,6 +38,20 @@ def not_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return spread_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: BusyKeys | None) -> DataFrame:
+    """`lookup` for matches that are many or large, given the busy keys of `rows`.
+
+    Adaptive execution measures what goes into a join, so it misses a hot key whose narrow rows each bring out a whole
+    file or listing. Here those rows are dealt out over many tasks, and only their matches are copied to each.
+    """
+    if busy is None:
+        return lookup(rows, table, keys)
+    salts = F.when(busy.condition, busy.tasks).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"]).drop("_salt")
+
+
 def range_join(ranges: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair each point's `at_seq` with the ranges that hold it: `seq <= at_seq < next_seq`, or no `next_seq`.
 

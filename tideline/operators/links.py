@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.joins import lookup, spread_join
-from tideline.sources.output import Write, replace
 
 
 def detached_name(branch: str, request_id: str) -> Column:
@@ -66,11 +65,3 @@ class Histories:
             detached=self.detached.unionByName(moved),
             links=links.withColumn("removed", F.expr("removed OR new_name IS NOT NULL")).drop("new_name"),
         )
-
-    def replacements(self) -> list[Write]:
-        """The writes that make this the saved history. Publish them in one batch."""
-        return [
-            replace("commits", self.commits),
-            replace("detached_commits", self.detached),
-            replace("branch_links", self.links),
-        ]

@@ -9,6 +9,7 @@ from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import matching, not_matching, spread_join
 from tideline.operators.ordered import last_before, scan
+from tideline.sources.staging import stage
 
 
 def check_store(
@@ -22,12 +23,13 @@ def check_store(
         previous=last_before("commit_id"),
     )
     intact = (byte_size("content") == F.col("size")) & (content_hash("content") == F.col("blob_sha"))
-    used = changes.where("blob_sha IS NOT NULL")
+    used = changes.select("blob_sha").dropna().distinct()
+    missing = stage(used.join(blobs, "blob_sha", "left_anti"))
     defaults = matching(history.default_branches(repos), commits, ["repo"])
     findings = [
         ("broken_link", links.where("NOT parent_id <=> previous"), "repo", "commit_id"),
         ("orphan_commit", not_matching(changes.select(*COMMIT).distinct(), readable, COMMIT), "repo", "commit_id"),
-        ("missing_blob", spread_join(used, blobs, ["blob_sha"], "left_anti"), "repo", "blob_sha"),
+        ("missing_blob", spread_join(changes, missing, ["blob_sha"], "left_semi"), "repo", "blob_sha"),
         ("damaged_blob", blobs.where(~intact), "string(NULL)", "blob_sha"),
         ("dangling_tag", not_matching(tags, readable, COMMIT), "repo", "tag"),
         ("no_default_branch", not_matching(defaults, commits, BRANCH), "repo", "branch"),

@@ -6,7 +6,6 @@ one extra row with the totals of the slices before it. No task then sees more of
 row per slice. All other groups go through a plain window.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,13 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import ColumnOrName, as_column, stack_rows
-from tideline.sources.staging import stage, stage_measuring
-
-# A group is worth slicing from this many rows on.
-BUSY_ROWS = 10_000
-
-# There is one slice per core, or more if slices would otherwise be longer than this.
-SLICE_ROWS = 2_000_000
+from tideline.operators.skew import stage_finding_busy_keys
+from tideline.sources.staging import stage
 
 
 @dataclass(frozen=True)
@@ -94,17 +88,16 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> "OrderedGroups":
-        rows, sizes = _stage_finding_busy_groups(rows, keys)
+        rows, busy_keys = stage_finding_busy_keys(rows, keys)
         rows, group = rows.withColumn("_group", F.xxhash64(*keys)), ["_group", *keys]
-        busy, slices = None, 0
-        if sizes:
-            is_busy = F.expr(f"_group IN ({', '.join(map(str, sizes))})")
-            rows, busy = rows.where(~is_busy), rows.where(is_busy)
-            slices = max(_cores(rows), sum(sizes.values()) // SLICE_ROWS)
-            busy = (busy.distinct() if distinct else busy).repartitionByRange(slices, "_group", *order)
-            # The cuts come from a sample. Staging fixes them, so that every later read sees the same slices.
-            busy = stage(busy.withColumn("_slice", F.spark_partition_id()))
-        return cls(group, order, rows.repartition(*group).distinct() if distinct else rows, busy, slices)
+        quiet = rows.where(~busy_keys.condition) if busy_keys else rows
+        quiet = quiet.repartition(*group).distinct() if distinct else quiet
+        if not busy_keys:
+            return cls(group, order, quiet)
+        busy = rows.where(busy_keys.condition)
+        busy = (busy.distinct() if distinct else busy).repartitionByRange(busy_keys.tasks, "_group", *order)
+        # The cuts come from a sample. Staging fixes them, so that every later read sees the same slices.
+        return cls(group, order, quiet, stage(busy.withColumn("_slice", F.spark_partition_id())), busy_keys.tasks)
 
     def measure(self, **measures: Measure) -> "OrderedGroups":
         values = {name: as_column(m.value) for name, m in measures.items()}
@@ -134,21 +127,6 @@ class OrderedGroups:
         )
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _stage_finding_busy_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
-    """The staged rows, and the size of each busy group by its key hash. The estimate affects balance, never results.
-
-    The sketch is large enough to find every group that holds more than one core's share of the rows.
-    """
-    tracked = F.lit(max(1000, 4 * _cores(rows)))
-    largest = F.call_function("approx_top_k", F.xxhash64(*keys), tracked, tracked)
-    staged, (groups,) = stage_measuring(rows, F.to_json(largest))
-    return staged, {group["item"]: group["count"] for group in json.loads(groups) if group["count"] >= BUSY_ROWS}
-
-
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group. Being an aggregate, it is reduced on the map side before the shuffle."""
     return _pick_per_key(rows, keys, order, F.max_by)

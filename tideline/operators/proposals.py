@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tideline.functions.paths import fork_of
 from tideline.operators import history
 from tideline.operators.history import COMMIT
-from tideline.operators.joins import lookup, matching, spread_join
+from tideline.operators.joins import lookup, matching, salted_lookup, spread_join
+from tideline.operators.skew import stage_finding_busy_keys
 from tideline.operators.writes import REQUEST_ORDER
 from tideline.sources.staging import stage
 
@@ -82,12 +83,13 @@ def _pair_diffs(pairs: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
 
 def proposal_diff(requests: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """The files that each pull request changes, and whether `main` has changed them in another way since the fork."""
-    requests = with_sides(requests)
+    requests, busy = stage_finding_busy_keys(with_sides(requests).select("request_id", *PAIR), PAIR)
     diffs = stage(_pair_diffs(requests, commits, changes))
     base_history = commits.where(F.col("branch") == BASE_BRANCH).select(*COMMIT, "branch", "seq")
     on_base = history.live_files(base_history, matching(changes, diffs, ["repo", "path"]))
     compared = lookup(diffs, on_base.selectExpr("repo", "path", "blob_sha AS main_sha"), ["repo", "path"])
-    return spread_join(compared, requests, PAIR).select(
+    listed = salted_lookup(requests, compared, PAIR, busy).where("path IS NOT NULL")
+    return listed.select(
         "request_id",
         "path",
         history.kind_of_change().alias("change"),

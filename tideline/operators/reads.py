@@ -7,8 +7,9 @@ from tideline.functions.columns import only_if, stack_rows
 from tideline.functions.paths import base_name, full_ref, leading_segments, segment_count
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT, FILE
-from tideline.operators.joins import lookup, matching, not_matching, range_join
+from tideline.operators.joins import lookup, matching, not_matching, range_join, salted_lookup
 from tideline.operators.ordered import first_per_key, min_after, scan, sum_before
+from tideline.operators.skew import stage_finding_busy_keys
 from tideline.sources.staging import stage
 
 _DIRECTORY = [*BRANCH, "prefix"]
@@ -22,7 +23,8 @@ def _status(found: Column) -> Column:
 def list_branches(requests: DataFrame, repos: DataFrame, commits: DataFrame) -> DataFrame:
     """Every branch of each requested repo with its head commit. A repo without branches gives one row of nulls."""
     known = lookup(requests.select("request_id", "repo"), repos.selectExpr("repo", "true AS listed"), ["repo"])
-    return lookup(known, history.branch_heads(commits), ["repo"]).select(
+    known, busy = stage_finding_busy_keys(known, ["repo"])
+    return salted_lookup(known, history.branch_heads(commits), ["repo"], busy).select(
         "request_id", _status(F.col("listed") | F.isnotnull("branch")), "branch", F.col("head_id").alias("commit_id")
     )
 
@@ -107,14 +109,15 @@ def list_dir(resolved: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
     Requests for the same directory at the same point share one listing.
     """
     prefix = "IF(path != '', concat(path, '/'), '') AS prefix"
-    requests = stage(resolved.selectExpr("request_id", *BRANCH, "seq AS at_seq", prefix))
+    requests = resolved.selectExpr("request_id", *BRANCH, "seq AS at_seq", prefix)
+    requests, busy = stage_finding_busy_keys(requests, _LISTING)
     asked = requests.select(*_LISTING).dropna().distinct()
 
     listed = stage(range_join(_entry_versions(asked, commits, changes), asked, _DIRECTORY))
     is_itself = F.expr("concat(path, '/') = prefix")
     itself = listed.where(is_itself)
     listings = itself.unionByName(not_matching(listed.where(~is_itself), itself, _LISTING))
-    return lookup(requests, listings, _LISTING).select(
+    return salted_lookup(requests, listings, _LISTING, busy).select(
         "request_id",
         _status(F.isnotnull("type")),
         "type",

@@ -10,6 +10,7 @@ from tideline.functions.paths import join_path
 from tideline.functions.text import content_hash, text_lines
 from tideline.operators import catalogs, history, payloads, sync
 from tideline.operators.commits import (
+    NewCommits,
     blob_rows,
     chain_commits,
     change_rows,
@@ -22,7 +23,6 @@ from tideline.operators.history import BRANCH, FILE
 from tideline.operators.joins import lookup, matching, spread_join
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan, sum_before
 from tideline.sources.staging import stage
-from tideline.sources.workspace import NewCommits
 
 REPAIR_MESSAGE = "fix: point %s to the newest release"
 
@@ -134,7 +134,7 @@ def line_diffs(versions: DataFrame, blobs: DataFrame) -> DataFrame:
     )
     steps = stage(steps)
     sides = steps.select(*pair).distinct().selectExpr(*pair, "stack(2, -1, old_sha, 1, new_sha) AS (sign, blob_sha)")
-    contents = spread_join(blobs.where("content IS NOT NULL"), sides, ["blob_sha"]).repartition(*pair)
+    contents = history.with_content(sides, blobs).where("content IS NOT NULL").repartition(*pair)
     lines = contents.select(*pair, "sign", F.posexplode_outer(text_lines("content")).alias("pos", "line"))
     per_line = lines.groupBy(*pair, "line").agg(
         F.expr("sum(IF(line IS NULL, 0, sign)) AS surplus"), F.expr("count_if(coalesce(pos, 0) = 0) AS opens")

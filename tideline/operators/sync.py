@@ -10,6 +10,7 @@ from tideline.functions.text import replace_first
 from tideline.operators import catalogs, history, payloads
 from tideline.operators.catalogs import POLL, POLL_ORDER
 from tideline.operators.commits import (
+    NewCommits,
     blob_rows,
     chain_commits,
     change_rows,
@@ -18,9 +19,9 @@ from tideline.operators.commits import (
     with_hash_and_size,
 )
 from tideline.operators.history import BRANCH, FILE
-from tideline.operators.joins import lookup, matching, spread_join
+from tideline.operators.joins import lookup, matching, salted_lookup, spread_join
+from tideline.operators.skew import stage_finding_busy_keys
 from tideline.sources.staging import stage
-from tideline.sources.workspace import NewCommits
 
 # The pointer file, the placeholder in its template, and the message and author of a sync commit.
 POINTER_NAME = "latest.json"
@@ -128,9 +129,9 @@ def _payload_contents(committed: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def render_files(judged: DataFrame, downloads: DataFrame) -> DataFrame:
     """The two files of each committed release, with their contents: the data at `pos` 0 and the pointer at 1."""
-    committed = judged.where("status = 'committed'")
+    committed, busy = stage_finding_busy_keys(judged.where("status = 'committed'"), ["download_id"])
     contents = _payload_contents(committed, downloads).dropDuplicates(["download_id"])
-    data = spread_join(committed, contents, ["download_id"]).withColumn("pos", F.lit(0))
+    data = salted_lookup(committed, contents, ["download_id"], busy).withColumn("pos", F.lit(0))
     pointers = committed.withColumns({"pos": F.lit(1), "path": pointer_path(), "content": F.col("pointer")})
     columns = ["dataset_id", "pos", *FILE, "content"]
     return data.select(*columns).union(pointers.select(*columns))

@@ -1,5 +1,5 @@
 """Batch jobs: each reads its tables, runs operators, saves what it has to, and returns its report.
 
-Every job takes `(spark, data_dir, out_dir=None)`; see `tideline.sources.workspace.Workspace` for the two folders.
+Every job takes `(spark, data_dir, out_dir=None)`; see `tideline.store.workspace.Workspace` for the two folders.
 The `*_sql` modules state the same reports in plain DuckDB SQL, which the tests compare them with.
 """

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tideline.functions.paths import full_ref
 from tideline.operators import branches, flows, proposals, writes
 from tideline.operators.history import BRANCH
-from tideline.plans import outcomes
 from tideline.sources.output import Write, append
 from tideline.sources.staging import stage
-from tideline.sources.workspace import Workspace
+from tideline.store import outcomes
+from tideline.store.workspace import Workspace, history_replacements
 
 # What a caller is told about a branch that was deleted.
 DELETED_RESULT = "%s has been deleted successfully."
@@ -53,7 +53,7 @@ def delete_branches(
     requests = branch_requests(work, requests_path, "delete")
     judged = branches.judge_deletions(outcomes.unanswered(work, "branch", requests), work["repos"], work["commits"])
     after = work.histories().without(judged.where("status = 'ok'"))
-    work.output.publish([*after.replacements(), outcomes.record(work, judged, "branch")])
+    work.output.publish([*history_replacements(after), outcomes.record(work, judged, "branch")])
     result = F.when(F.col("status") == "ok", F.format_string(DELETED_RESULT, "branch"))
     return outcomes.answers(work, "branch", requests).select(
         "request_id", "status", "commit_id", result.alias("result")
@@ -89,7 +89,7 @@ def replay_requests(
     )
 
     records = [
-        *replay.applied_to(work.histories()).replacements(),
+        *history_replacements(replay.applied_to(work.histories())),
         outcomes.record(work, replay.outcomes),
         _open_proposals(work, proposals.with_sides(replay.outcomes.where("kind = 'pull'"))),
     ]

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tideline.operators import catalogs, monitoring, payloads
 from tideline.operators.joins import matching
 from tideline.sources import landing
-from tideline.sources.keyed import KeyedTable
 from tideline.sources.output import OutputFolder, replace
 from tideline.sources.staging import stage, temporary_path
-from tideline.sources.workspace import Workspace
+from tideline.store.keyed import KeyedTable
+from tideline.store.workspace import Workspace
 
 RESOURCES = KeyedTable(
     "resources",

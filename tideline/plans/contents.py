@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.functions.json_text import NO_SIZE_LIMITS
 from tideline.operators import contents
 from tideline.sources.output import replace
 from tideline.sources.staging import stage
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 
 def decode_contents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,5 +25,5 @@ def encode_contents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     work.output.publish(
         [replace("upload_records", records, file_format="json"), replace("incomplete_uploads", incomplete)]
     )
-    reader = spark.read.schema(contents.UPLOAD_SCHEMA).options(mode="FAILFAST", maxStringLen=2**31 - 1)
+    reader = spark.read.schema(contents.UPLOAD_SCHEMA).options(mode="FAILFAST", **NO_SIZE_LIMITS)
     return reader.json(work.output.paths("upload_records"))

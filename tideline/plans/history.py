@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators import ancestry, versions
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 
 def file_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ from tideline.functions.columns import stack_rows
 from tideline.operators import branches, maintenance, usage, versions
 from tideline.operators.history import COMMIT
 from tideline.operators.joins import not_matching
-from tideline.plans import outcomes
+from tideline.operators.links import Histories
 from tideline.plans.branches import branch_requests
-from tideline.sources.histories import Histories
 from tideline.sources.output import replace
 from tideline.sources.staging import stage
-from tideline.sources.workspace import Workspace
+from tideline.store import outcomes
+from tideline.store.workspace import Workspace, history_replacements
 
 
 def check_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def collect_garbage(
     blobs = not_matching(work["blobs"], dead_blobs, ["blob_sha"])
     work.output.publish(
         [
-            *kept.replacements(),
+            *history_replacements(kept),
             replace("file_changes", changes),
             replace("blobs", blobs),
             outcomes.record(work, judged, "branch"),

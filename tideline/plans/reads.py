@@ -8,7 +8,7 @@ from tideline.operators.history import COMMIT
 from tideline.operators.joins import lookup
 from tideline.sources.output import OutputFolder, replace
 from tideline.sources.staging import stage
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 # An export has this many folders. One folder per tag would mean millions of tiny files.
 EXPORT_SHELVES = 32

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators import monitoring, releases
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 
 def _stored(work: Workspace) -> DataFrame:

@@ -9,7 +9,7 @@ from tideline.operators.joins import lookup, spread_join
 from tideline.sources.output import Write, append, replace
 from tideline.sources.staging import stage
 from tideline.sources.web import FetchOptions, fetch_urls
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 _REPORT = ["dataset_id", "status", "path", "blob_sha", "pointer", "message"]
 
@@ -63,6 +63,7 @@ def sync_live_sources(
     data_dir: str,
     out_dir: str | None = None,
     schemes: str = "http,https",
+    private_hosts: bool = False,
     timeout_seconds: float = 30.0,
 ) -> DataFrame:
     """Fetch every catalog and each new release from the portals, log the answers, and sync them.
@@ -71,7 +72,7 @@ def sync_live_sources(
     `catalog_polls` and `downloads` tables.
     """
     work = Workspace(spark, data_dir, out_dir)
-    options = FetchOptions(tuple(schemes.split(",")), timeout_seconds)
+    options = FetchOptions(tuple(schemes.split(",")), private_hosts, timeout_seconds)
     datasets, commits, changes = work["datasets"], work["commits"], work["file_changes"]
 
     sources = datasets.selectExpr("dataset_id", "source_url AS url")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import writes
-from tideline.operators.commits import history_rows
+from tideline.operators.commits import NewCommits, history_rows
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import matching, spread_join
-from tideline.plans import outcomes
 from tideline.session import run_side_by_side
-from tideline.sources.output import Write, WriteConflict, append
+from tideline.sources.output import Write, append
 from tideline.sources.staging import stage
-from tideline.sources.workspace import NewCommits, Workspace
+from tideline.store import outcomes
+from tideline.store.workspace import Workspace
 
 # What a caller is told about an accepted single-file request, by kind.
 RESULTS = {
@@ -43,20 +43,10 @@ def multi_file_steps(work: Workspace, requests: DataFrame) -> list[list[Write]]:
 
 
 def commit_requests(work: Workspace, requests: DataFrame, attempts: int = 10) -> Workspace:
-    """Commit multi-file requests. If another writer gets in first, start over from the new heads.
-
-    Returns the workspace that shows the result.
-    """
-    while not outcomes.all_answered(work, "write", requests):
-        try:
-            work.output.publish(*multi_file_steps(work, requests))
-            break
-        except WriteConflict:
-            attempts -= 1
-            if not attempts:
-                raise
-            work = work.reopen()
-    return work
+    """Commit multi-file requests on whatever the heads are by then, and return the workspace that shows the result."""
+    if outcomes.all_answered(work, "write", requests):
+        return work
+    return work.save_retrying(partial(multi_file_steps, requests=requests), attempts)
 
 
 def commit_files(

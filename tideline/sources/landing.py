@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.json_text import NO_SIZE_LIMITS
 from tideline.sources.schemas import SCHEMAS
 
 # Spark's default format would cut timestamps to milliseconds.
@@ -16,7 +17,7 @@ def land_polls(polls: DataFrame, path: str) -> None:
 def read_landed_polls(spark: SparkSession, path: str) -> DataFrame:
     """A damaged line fails the read: unlike a damaged catalog inside a line, it would mean losing a poll."""
     reader = spark.read.schema(SCHEMAS["catalog_polls"])
-    return reader.options(mode="FAILFAST", maxStringLen=2**31 - 1, **_OPTIONS).json(path)
+    return reader.options(mode="FAILFAST", **NO_SIZE_LIMITS, **_OPTIONS).json(path)
 
 
 def arrival_periods(log: DataFrame, arrival: str, count: int) -> list[Column]:

@@ -10,6 +10,7 @@ is ever changed or removed. The file system must rename folders atomically, as H
 
 import uuid
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
 
@@ -61,7 +62,6 @@ class _Part:
     table: str
     path: str
     full: bool
-    concurrent: bool
 
 
 class OutputFolder:
@@ -74,7 +74,15 @@ class OutputFolder:
         self.version = 0
         self._parts: list[_Part] = []
         self._schemas: dict[str, StructType] = {}
-        self._catch_up(concurrent=False)
+        self._by_others: list[_Part] = []
+        self._catch_up()
+
+    def reopen(self) -> "OutputFolder":
+        """A view of the folder as it stands now. Batches never change, so only the new ones are listed."""
+        view = copy(self)
+        view._parts, view._schemas, view._by_others = list(self._parts), {}, []
+        view._catch_up()
+        return view
 
     def paths(self, table: str) -> list[str]:
         """The folders that together hold a table; none if it was never written."""
@@ -129,7 +137,7 @@ class OutputFolder:
     def _reveal(self, draft: str, batch: Sequence[Write]) -> None:
         source = f"{self.root}/{draft}"
         while True:
-            self._catch_up(concurrent=True)
+            self._by_others += self._catch_up()
             for write in batch:
                 self._refuse_overlap(write, f"{source}/{write.folder}")
             target = self._next_batch()
@@ -138,11 +146,11 @@ class OutputFolder:
                 break
             # Another writer took the number first, so the rename put the draft inside that batch, still hidden.
             self._files.rename(f"{target}/{draft}", source)
-        self._record([write.folder for write in batch], concurrent=False)
+        self._record([write.folder for write in batch])
         self._schemas.update({write.table: write.schema for write in batch})
 
     def _refuse_overlap(self, write: Write, draft_path: str) -> None:
-        others = [part for part in self._parts if part.concurrent and part.table == write.table]
+        others = [part for part in self._by_others if part.table == write.table]
         if not others:
             return
         if write.full or any(part.full for part in others):
@@ -153,14 +161,16 @@ class OutputFolder:
             if not reader.parquet(draft_path).distinct().intersect(theirs).isEmpty():
                 raise WriteConflict(f"another writer added {write.table} with the same {', '.join(write.exclusive)}")
 
-    def _catch_up(self, concurrent: bool) -> None:
+    def _catch_up(self) -> list[_Part]:
+        known = len(self._parts)
         while names := self._files.children(self._next_batch()):
-            self._record([name for name in names if not name.startswith(("_", "."))], concurrent)
+            self._record([name for name in names if not name.startswith(("_", "."))])
+        return self._parts[known:]
 
-    def _record(self, folders: list[str], concurrent: bool) -> None:
+    def _record(self, folders: list[str]) -> None:
         for folder in folders:
             path = f"{self._next_batch()}/{folder}"
-            self._parts.append(_Part(folder.removesuffix(_FULL), path, folder.endswith(_FULL), concurrent))
+            self._parts.append(_Part(folder.removesuffix(_FULL), path, folder.endswith(_FULL)))
         self.version += 1
 
     def _next_batch(self) -> str:

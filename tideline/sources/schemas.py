@@ -31,7 +31,7 @@ SCHEMAS = {
     "content_responses": """
         response_id bigint, fetched_at timestamp_ntz, repo string, ref string, path string, http_status int,
         body string""",
-    # These two complete `commits` once jobs have made or removed branches; see `tideline.sources.histories`.
+    # These two complete `commits` once jobs have made or removed branches; see `tideline.operators.links`.
     "detached_commits": _COMMITS,
     "branch_links": "repo string, branch string, source string, up_to bigint, removed boolean",
     "proposals": """

@@ -10,13 +10,15 @@ ANSWER_SCHEMA = """
 
 @dataclass(frozen=True)
 class FetchOptions:
-    """Links come from other people's catalogs, so only the given `schemes` are followed, in redirects too.
+    """Links come from other people's catalogs, so only the given `schemes` are followed, in redirects too, and hosts
+    that resolve to private addresses are refused unless `private_hosts` is set.
 
     An answer longer than `max_bytes` is a failure and never a cut content. At most `tasks` x `threads_per_task`
     requests are open at once; `tasks` defaults to the cluster's parallelism.
     """
 
     schemes: tuple[str, ...] = ("http", "https")
+    private_hosts: bool = False
     timeout_seconds: float = 30.0
     max_bytes: int = 256 * 2**20
     tasks: int | None = None
@@ -28,7 +30,7 @@ def fetch_urls(urls: DataFrame, options: FetchOptions) -> DataFrame:
 
     Every action on the result fetches again, so save or stage it first.
     """
-    schemes, timeout = options.schemes, options.timeout_seconds
+    schemes, private_hosts, timeout = options.schemes, options.private_hosts, options.timeout_seconds
     max_bytes, threads = options.max_bytes, options.threads_per_task
 
     # This closure uses nothing from the package, so executors need not have it installed.
@@ -36,17 +38,24 @@ def fetch_urls(urls: DataFrame, options: FetchOptions) -> DataFrame:
         from concurrent.futures import ThreadPoolExecutor
         from datetime import datetime, timezone
         from http.client import HTTPException
+        from ipaddress import ip_address
+        from socket import getaddrinfo
         from urllib.error import HTTPError
+        from urllib.parse import urlsplit
         from urllib.request import BaseHandler, build_opener
 
         import pandas as pd
 
-        class SchemeGuard(BaseHandler):
+        class Guard(BaseHandler):
             def default_open(self, request):
                 if request.type not in schemes:
                     raise ValueError(f"the scheme {request.type} is not allowed")
+                if request.type != "file" and not private_hosts:
+                    addresses = getaddrinfo(urlsplit(request.full_url).hostname, None)
+                    if not all(ip_address(address[4][0]).is_global for address in addresses):
+                        raise ValueError(f"the private host {request.host} is not allowed")
 
-        opener = build_opener(SchemeGuard)
+        opener = build_opener(Guard)
 
         def fetch(url):
             status = content_type = content = error = None

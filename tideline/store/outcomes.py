@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators.joins import matching, not_matching
 from tideline.sources.output import Write, append
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 TABLE = "request_outcomes"
 

@@ -1,26 +1,17 @@
 """What a job works on: a read-only folder of input tables, overlaid with what jobs have saved to an output folder."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.operators.commits import NewCommits
+from tideline.operators.links import Histories
 from tideline.sources.filesystem import FileSystem, new_scratch_path
-from tideline.sources.histories import Histories
-from tideline.sources.output import OutputFolder, Write, append, empty_table
+from tideline.sources.output import OutputFolder, Write, WriteConflict, append, empty_table, replace
 from tideline.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 
 
-@dataclass(frozen=True)
-class NewCommits:
-    """Rows to add to the store. `blobs` is None when the commits only delete files."""
-
-    blobs: DataFrame | None
-    file_changes: DataFrame
-    commits: DataFrame
-
-
 class Workspace:
     """`data_dir` holds one `<table>.parquet` per input table and is never written to.
 
@@ -39,8 +30,10 @@ class Workspace:
         return OutputFolder(self.spark, self._out_dir)
 
     def reopen(self) -> "Workspace":
-        """The same folders as a newly started job would find them."""
-        return Workspace(self.spark, self.data_dir, self.output.root)
+        """The same folders with all that has been saved by now, as a newly started job would find them."""
+        work = Workspace(self.spark, self.data_dir, self.output.root)
+        work.output = self.output.reopen()
+        return work
 
     def __getitem__(self, table: str) -> DataFrame:
         """The current rows of a table: those of the input folder and those saved since."""
@@ -114,3 +107,27 @@ class Workspace:
         """
         move = append("commits", self.conform("commits", new.commits), exclusive=["repo", "branch"])
         return [*self.upload_steps(new.blobs, new.file_changes), [move, *together_with]]
+
+    def save_retrying(self, plan: Callable[["Workspace"], list[list[Write]]], attempts: int = 10) -> "Workspace":
+        """Publish the batches that `plan` works out. If another writer gets in first, plan again from its result.
+
+        Returns the workspace that shows what was saved.
+        """
+        work = self
+        for _ in range(attempts - 1):
+            try:
+                work.output.publish(*plan(work))
+                return work
+            except WriteConflict:
+                work = work.reopen()
+        work.output.publish(*plan(work))
+        return work
+
+
+def history_replacements(histories: Histories) -> list[Write]:
+    """The writes that make these the saved histories. Publish them in one batch."""
+    return [
+        replace("commits", histories.commits),
+        replace("detached_commits", histories.detached),
+        replace("branch_links", histories.links),
+    ]

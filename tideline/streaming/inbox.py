@@ -11,7 +11,7 @@ from tideline.sources.filesystem import FileSystem
 from tideline.sources.landing import arrival_periods
 from tideline.sources.schemas import ARRIVAL, SCHEMAS
 from tideline.sources.staging import stage, staging_scope, temporary_path
-from tideline.sources.workspace import Workspace
+from tideline.store.workspace import Workspace
 
 REPLAY_DELIVERIES = 3
 

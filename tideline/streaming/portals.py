@@ -8,10 +8,10 @@ from tideline.functions.dates import minute_number, seconds_between
 from tideline.operators import catalogs, monitoring, payloads
 from tideline.operators.catalogs import POLL
 from tideline.operators.joins import matching
-from tideline.sources.keyed import KeyedTable
 from tideline.sources.output import replace
 from tideline.sources.staging import stage
-from tideline.sources.workspace import Workspace
+from tideline.store.keyed import KeyedTable
+from tideline.store.workspace import Workspace
 from tideline.streaming.inbox import Inbox, deliveries, each_batch
 
 FEED_SCHEMA = "dataset_id bigint, published_date string, poll_id bigint, download_url string"

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tideline.operators import contents, history, payloads, sync, writes
 from tideline.operators.history import COMMIT, FILE
 from tideline.operators.joins import lookup
-from tideline.plans import outcomes
 from tideline.plans.writes import commit_requests
-from tideline.sources.keyed import KeyedTable
-from tideline.sources.workspace import Workspace
+from tideline.sources.output import Write
+from tideline.store import outcomes
+from tideline.store.keyed import KeyedTable
+from tideline.store.workspace import Workspace
 from tideline.streaming.inbox import Inbox, deliveries, each_batch
 
 # Both tables keep a row for a file that is gone, so that a late, older version cannot bring it back.
@@ -30,10 +31,14 @@ FILE_MIRROR = KeyedTable(
 
 def _sync_batch(work: Workspace, sources: DataFrame) -> None:
     downloads = payloads.downloads_after(sources, work["downloads"])
-    served = sync.with_payloads(sources, downloads)
-    judged = sync.judge_releases(sync.per_poll(work["datasets"], served), work["commits"], work["file_changes"])
-    failed = work.output.append_new("failed_polls", sync.failures(judged), ["poll_id"])
-    work.output.publish(*work.commit_steps(sync.new_commits(judged, downloads, work["blobs"]), together_with=[failed]))
+    releases = sync.per_poll(work["datasets"], sync.with_payloads(sources, downloads))
+
+    def plan(current: Workspace) -> list[list[Write]]:
+        judged = sync.judge_releases(releases, current["commits"], current["file_changes"])
+        failed = current.output.append_new("failed_polls", sync.failures(judged), ["poll_id"])
+        return current.commit_steps(sync.new_commits(judged, downloads, current["blobs"]), together_with=[failed])
+
+    work.save_retrying(plan)
 
 
 def sync_stream(
