@@ -29,6 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_side_by_side(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """Submit independent Spark actions together, wait for all of them, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

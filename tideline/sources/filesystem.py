@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tideline.session import is_local
+
 
 class FileSystem:
     """The file system that holds `root`, with paths as plain strings."""
@@ -47,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tideline-"))
     return context.getCheckpointDir()

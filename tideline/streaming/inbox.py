@@ -1,12 +1,14 @@
 """Reading arriving files as streams, and running those streams from a checkpoint."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tideline.session import is_local
 from tideline.sources.filesystem import FileSystem
 from tideline.sources.landing import arrival_periods
 from tideline.sources.schemas import ARRIVAL, SCHEMAS
@@ -15,6 +17,14 @@ from tideline.store.workspace import Workspace
 
 REPLAY_DELIVERIES = 3
 
+# Without a watermark the state grows with the log, so it must not live on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -37,13 +47,32 @@ class Inbox:
     def run(self, work: Workspace, name: str, writer: DataStreamWriter) -> None:
         """Run a stream from the checkpoint kept under its name in the output folder."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{work.output.root}/checkpoints/{name}").trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{work.output.root}/checkpoints/{name}").trigger(**trigger)
+        with _state_defaults(work.spark):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query starts and copies them."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Each partition of the state writes its own files in every batch, and none are ever merged.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def each_batch(
     work: Workspace, stream: DataFrame, handle: Callable[[Workspace, DataFrame], object]
 ) -> DataStreamWriter:
