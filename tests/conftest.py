@@ -2,7 +2,7 @@ import pytest
 
 from tests.messy import messy_tables
 from tests.tables import sample_dir, write_tables
-from tideline.operators import skew, swaps
+from tideline.operators import joins, skew, swaps
 from tideline.session import build_session
 
 
@@ -51,6 +51,7 @@ def low_limits(monkeypatch) -> None:
     """Make small groups take the paths that are meant for huge ones."""
     monkeypatch.setattr(skew, "BUSY_ROWS", 3)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", 5)
     monkeypatch.setattr(swaps, "SHORT_QUEUE", 12)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import byte_size, content_hash
 from tideline.operators.history import BRANCH, COMMIT
-from tideline.operators.joins import spread_join
+from tideline.operators.joins import Prefilter
 from tideline.operators.ordered import Measure, last_before, scan, sum_before
 
 # The mode of an ordinary, non-executable file.
@@ -72,9 +72,9 @@ def with_hash_and_size(rows: DataFrame) -> DataFrame:
 def blob_rows(contents: DataFrame, wanted: DataFrame, blobs: DataFrame) -> DataFrame:
     """Rows for the `blobs` table: each `content` whose hash is in `wanted` but not yet in `blobs`, once.
 
-    What is missing is worked out on hashes alone, so stored contents are never read.
+    What is missing is worked out on hashes alone, so stored contents are never read. `wanted` should be staged.
     """
-    wanted = wanted.select("blob_sha").dropna().distinct()
-    missing = wanted.join(blobs.join(wanted, "blob_sha", "left_semi"), "blob_sha", "left_anti")
+    wanted = wanted.select("blob_sha").dropna()
+    missing = wanted.distinct().join(Prefilter(wanted).if_cheap(blobs, ["blob_sha"]), "blob_sha", "left_anti")
     hashed = with_hash_and_size(contents).select("blob_sha", "size", "content")
-    return spread_join(hashed, missing, ["blob_sha"], "left_semi").dropDuplicates(["blob_sha"])
+    return hashed.dropDuplicates(["blob_sha"]).join(missing, "blob_sha")

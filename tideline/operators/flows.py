@@ -241,18 +241,14 @@ def _judge_pulls(pulls: DataFrame, cuts: DataFrame, tallies: DataFrame, commits:
     roots = pulls.selectExpr(
         "request_id", "repo", "base.root AS base_branch", "own.life.repo AS head_repo", "own.root AS branch"
     )
-    stored_lead = (
-        proposals.compare_histories(roots, commits)
-        .groupBy(*proposals.PAIR)
-        .agg(F.expr("count(DISTINCT IF(ahead, commit_id, NULL)) AS lead"))
-    )
+    stored_lead = proposals.count_ahead(proposals.compare_histories(roots, commits))
     new_lead = (
         spread_join(cuts, tallies, ["life", "at"])
         .groupBy("request_id", "life")
-        .agg(F.expr("greatest(sum(sign * made), 0) AS lead"))
+        .agg(F.expr("greatest(sum(sign * made), 0) AS commits_ahead"))
     )
     leads = spread_join(roots, stored_lead, proposals.PAIR).unionByName(new_lead, allowMissingColumns=True)
-    ahead = leads.groupBy("request_id").agg(F.sum("lead").alias("commits_ahead"))
+    ahead = leads.groupBy("request_id").agg(F.sum("commits_ahead").alias("commits_ahead"))
     return lookup(pulls, ahead, ["request_id"]).withColumn("status", proposals.proposal_verdict())
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import lookup, matching, range_join, salted_lookup, spread_join
+from tideline.operators.joins import Prefilter, lookup, matching, range_join, salted_lookup, spread_join
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan
 from tideline.operators.skew import stage_finding_busy_keys
 
@@ -46,13 +46,19 @@ def live_files(commits: DataFrame, changes: DataFrame, *columns: str) -> DataFra
     return last_per_key(change_log(commits, changes, *columns), FILE, ["seq"]).where("blob_sha IS NOT NULL")
 
 
+def history_of_paths(wanted: DataFrame, commits: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The commits and changes, without most of those that have nothing to do with the staged, `wanted` files."""
+    prefilter = Prefilter(wanted)
+    return prefilter.if_cheap(commits, BRANCH), prefilter.always(changes, ["repo", "path"])
+
+
 def with_live_sha(rows: DataFrame, commits: DataFrame, changes: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add `live_sha`, the hash of each row's file at the head of its branch; null if it is not live.
 
-    The changes of all other paths are set aside first. That reads `rows` a second time, unless a cheaper table with
-    the same repos and `paths` is given.
+    The changes of all other paths are set aside first. So `rows` should be staged, unless a staged table with the
+    same branches and `paths` is given.
     """
-    live = live_files(commits, matching(changes, rows if paths is None else paths, ["repo", "path"]))
+    live = live_files(*history_of_paths(rows if paths is None else paths, commits, changes))
     return lookup(rows, live.selectExpr(*FILE, "blob_sha AS live_sha"), FILE)
 
 
@@ -60,10 +66,10 @@ def with_last_change(points: DataFrame, commits: DataFrame, changes: DataFrame)
     """Add `change_seq` and `blob_sha` of the last change of each row's file up to the row's `seq`.
 
     Points and changes are sorted into one timeline per file, so many reads of a file with many versions cost their sum
-    and not their product. `points` is read several times.
+    and not their product. `points` should be staged.
     """
     asked = points.select(*FILE, "seq").dropna()
-    log = change_log(commits, matching(changes, asked, ["repo", "path"]))
+    log = change_log(*history_of_paths(asked, commits, changes))
     timeline = log.selectExpr(*FILE, "seq", "false AS asked", "struct(seq AS change_seq, blob_sha) AS change")
     timeline = timeline.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
     answers = scan(timeline, FILE, ["seq", "asked"], distinct=True, found=last_before("change"))
@@ -82,19 +88,16 @@ def history_up_to(points: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def files_at(points: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each point (repo, branch, `at_seq`) with the `path`, `blob_sha` and `size` of every file live there."""
-    log = change_log(history_up_to(points, commits), changes, "size")
+    """Each staged point (repo, branch, `at_seq`) with the `path`, `blob_sha` and `size` of every file live there."""
+    log = change_log(history_up_to(points, commits), Prefilter(points).if_cheap(changes, ["repo"]), "size")
     versions = scan(log, FILE, ["seq"], distinct=True, next_seq=min_after("seq"))
     return range_join(versions.where("blob_sha IS NOT NULL"), points, BRANCH).drop("seq", "next_seq")
 
 
 def with_content(rows: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Add the `content` of each row's `blob_sha`; null if there is no such blob.
-
-    The rows are staged first. If they prove to be few, Spark filters `blobs` in the scan instead of shuffling it.
-    """
+    """Add the `content` of each row's `blob_sha`; null if there is no such blob. This stages `rows`."""
     rows, busy = stage_finding_busy_keys(rows, ["blob_sha"])
-    needed = matching(blobs.select("blob_sha", "content"), rows, ["blob_sha"])
+    needed = Prefilter(rows).if_cheap(blobs.select("blob_sha", "content"), ["blob_sha"])
     return salted_lookup(rows, needed, ["blob_sha"], busy).select(*rows.columns, "content")
 
 

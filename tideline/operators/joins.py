@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tideline.operators.skew import BusyKeys
 
+# At most this many 64-bit key hashes are ever broadcast, which takes about 60 MB on an executor.
+BROADCAST_HASHES = 1_000_000
+
 # Ranges are filed under the narrowest of these block sizes, given as powers of two, that is not shorter than they are.
 _BLOCK_BITS = (6, 12, 18, 24, 30, 63)
 
@@ -38,6 +41,30 @@ def not_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return spread_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
+class Prefilter:
+    """Sets aside the rows of large tables that cannot match `wanted`, ahead of the real join. A few may slip through.
+
+    `wanted` is counted first, so it should be staged. If it is small enough, the hashes of its keys are broadcast and
+    the large table is thinned out as it is scanned.
+    """
+
+    def __init__(self, wanted: DataFrame):
+        self._wanted = wanted
+        self._fits = wanted.count() <= BROADCAST_HASHES
+
+    def if_cheap(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For a table that is about to be shuffled on the same keys anyway: if `wanted` is large, do nothing."""
+        if not self._fits:
+            return table
+        key_hash = f"xxhash64({', '.join(keys)})"
+        hashes = self._wanted.selectExpr(f"{key_hash} AS _wanted")
+        return table.join(F.broadcast(hashes), F.expr(f"{key_hash} = _wanted"), "left_semi")
+
+    def always(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For a table with several shuffles ahead of it: if `wanted` is large, spend one on a semi-join."""
+        return self.if_cheap(table, keys) if self._fits else matching(table, self._wanted, keys)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: BusyKeys | None) -> DataFrame:
     """`lookup` for matches that are many or large, given the busy keys of `rows`.
 

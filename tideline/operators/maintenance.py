@@ -25,13 +25,14 @@ def check_store(
     intact = (byte_size("content") == F.col("size")) & (content_hash("content") == F.col("blob_sha"))
     used = changes.select("blob_sha").dropna().distinct()
     missing = stage(used.join(blobs, "blob_sha", "left_anti"))
+    held = readable.select(*COMMIT).distinct()
     defaults = matching(history.default_branches(repos), commits, ["repo"])
     findings = [
         ("broken_link", links.where("NOT parent_id <=> previous"), "repo", "commit_id"),
-        ("orphan_commit", not_matching(changes.select(*COMMIT).distinct(), readable, COMMIT), "repo", "commit_id"),
+        ("orphan_commit", changes.select(*COMMIT).distinct().join(held, COMMIT, "left_anti"), "repo", "commit_id"),
         ("missing_blob", spread_join(changes, missing, ["blob_sha"], "left_semi"), "repo", "blob_sha"),
         ("damaged_blob", blobs.where(~intact), "string(NULL)", "blob_sha"),
-        ("dangling_tag", not_matching(tags, readable, COMMIT), "repo", "tag"),
+        ("dangling_tag", spread_join(tags, held, COMMIT, "left_anti"), "repo", "tag"),
         ("no_default_branch", not_matching(defaults, commits, BRANCH), "repo", "branch"),
     ]
     reports = (
@@ -58,4 +59,4 @@ def unreachable_commits(
 
 def unused_blobs(blobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Hash and size of the blobs that none of the changes names."""
-    return not_matching(blobs.select("blob_sha", "size"), changes, ["blob_sha"])
+    return blobs.select("blob_sha", "size").join(changes.select("blob_sha").distinct(), "blob_sha", "left_anti")

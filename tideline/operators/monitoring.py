@@ -8,7 +8,7 @@ from tideline.functions.paths import url_host
 from tideline.operators import catalogs, history
 from tideline.operators.catalogs import POLL_ORDER
 from tideline.operators.history import FILE
-from tideline.operators.joins import lookup, matching, spread_join
+from tideline.operators.joins import lookup, spread_join
 from tideline.operators.ordered import first_after, scan, sum_after, sum_before
 
 
@@ -79,7 +79,7 @@ def release_cadence(polls: DataFrame) -> DataFrame:
 def sync_lag(announced: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Per host: how many announced releases are stored, and exact quantiles of the seconds that storing them took."""
     files = (
-        history.change_log(commits, matching(changes, announced, ["repo", "path"]), "author_date")
+        history.change_log(*history.history_of_paths(announced, commits, changes), "author_date")
         .groupBy(*FILE)
         .agg(
             F.expr("max_by(blob_sha IS NOT NULL, seq) AS live"),

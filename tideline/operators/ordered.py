@@ -71,7 +71,7 @@ def scan(
     """Add one column per measure, taken within each group of `keys`; null where there is nothing to aggregate.
 
     Rows that tie in `order` stay in one slice, so end it with an id. A null key is a group of its own. With `distinct`,
-    repeated rows count once. This stages `rows`.
+    rows that tie must be whole copies, and count once. This stages `rows`.
     """
     return OrderedGroups.of(rows, keys, order, distinct).measure(**measures).rows()
 
@@ -91,7 +91,11 @@ class OrderedGroups:
         rows, busy_keys = stage_finding_busy_keys(rows, keys)
         rows, group = rows.withColumn("_group", F.xxhash64(*keys)), ["_group", *keys]
         quiet = rows.where(~busy_keys.condition) if busy_keys else rows
-        quiet = quiet.repartition(*group).distinct() if distinct else quiet
+        if distinct:
+            # Copies lie next to each other in the sort that the measures need anyway.
+            place = F.struct(*order)
+            is_copy = place.eqNullSafe(F.lag(place).over(Window.partitionBy(*group).orderBy(*order)))
+            quiet = quiet.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
         if not busy_keys:
             return cls(group, order, quiet)
         busy = rows.where(busy_keys.condition)
@@ -139,6 +143,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
-    # The aggregate sorts its input. A leading hash settles nearly all comparisons without looking at the long keys.
-    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(rest, F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*")
+    return aggregate(rows, keys, pick(rest, F.struct(*order)).alias("_row")).selectExpr(*keys, "_row.*")
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
+    """`groupBy(keys).agg(values)` for values that are text or structs, which Spark aggregates by sorting.
+
+    A leading hash settles nearly all of the sort's comparisons without looking at the long keys.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_group"), *keys).agg(*values).drop("_group")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.paths import fork_of
 from tideline.operators import history
-from tideline.operators.history import COMMIT
-from tideline.operators.joins import lookup, matching, salted_lookup, spread_join
+from tideline.operators.joins import Prefilter, lookup, matching, salted_lookup, spread_join
+from tideline.operators.ordered import aggregate
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.operators.writes import REQUEST_ORDER
 from tideline.sources.staging import stage
@@ -20,6 +20,8 @@ BASE_BRANCH = "main"
 # A comparison of `branch` in `head_repo` with `base_branch` in `repo`.
 PAIR = ["repo", "base_branch", "head_repo", "branch"]
 
+_PROPOSED_COMMIT = ["head_repo", "commit_id"]
+
 
 def with_sides(requests: DataFrame) -> DataFrame:
     """Add `base_branch`, `head_repo` and `head_ref` to pull requests."""
@@ -52,18 +54,23 @@ def compare_histories(pairs: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def _proposed_changes(compared: DataFrame, changes: DataFrame) -> DataFrame:
-    return spread_join(changes.withColumnRenamed("repo", "head_repo"), compared, ["head_repo", "commit_id"])
+    """The changes that may belong to staged rows of `compare_histories`, keyed like them."""
+    return Prefilter(compared).if_cheap(changes.withColumnRenamed("repo", "head_repo"), _PROPOSED_COMMIT)
+
+
+def count_ahead(compared: DataFrame) -> DataFrame:
+    """`commits_ahead` for each pair in the result of `compare_histories`."""
+    return compared.groupBy(*PAIR).agg(F.expr("count(DISTINCT IF(ahead, commit_id, NULL)) AS commits_ahead"))
 
 
 def propose_changes(requests: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Add `status`, `head_repo`, `head_ref`, `commits_ahead` and `paths_touched` to pull requests."""
     requests = with_sides(requests)
     compared = stage(compare_histories(requests, commits))
-    ahead = compared.groupBy(*PAIR).agg(F.expr("count(DISTINCT IF(ahead, commit_id, NULL)) AS commits_ahead"))
-    touched = _proposed_changes(compared.where("ahead"), changes).groupBy(*PAIR).agg(
-        F.expr("count(DISTINCT path) AS paths")
-    )
-    counts = lookup(ahead, touched, PAIR).selectExpr(*PAIR, "commits_ahead", "coalesce(paths, 0) AS paths_touched")
+    news = compared.where("ahead")
+    touched = spread_join(_proposed_changes(news, changes), news, _PROPOSED_COMMIT)
+    paths = touched.groupBy(*PAIR).agg(F.count_distinct("path").alias("paths_touched"))
+    counts = count_ahead(compared).join(paths, PAIR, "left").fillna({"paths_touched": 0})
     return lookup(requests, counts, PAIR).withColumn("status", proposal_verdict())
 
 
@@ -73,8 +80,10 @@ def _pair_diffs(pairs: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
     forks = compared.groupBy(*PAIR).agg(
         F.expr("max(seq) FILTER (WHERE NOT ahead) AS fork_seq"), F.expr("bool_or(ahead) AS has_news")
     )
-    log = _proposed_changes(spread_join(compared, forks.where("has_news"), PAIR), changes)
-    ends = log.groupBy(*PAIR, "path").agg(
+    forked = spread_join(compared, forks.where("has_news"), PAIR)
+    ends = aggregate(
+        spread_join(_proposed_changes(compared, changes), forked, _PROPOSED_COMMIT),
+        [*PAIR, "path"],
         F.expr("max_by(blob_sha, seq) FILTER (WHERE seq <= fork_seq) AS old_sha"),
         F.expr("max_by(blob_sha, seq) AS new_sha"),
     )
@@ -85,9 +94,17 @@ def proposal_diff(requests: DataFrame, commits: DataFrame, changes: DataFrame) -
     """The files that each pull request changes, and whether `main` has changed them in another way since the fork."""
     requests, busy = stage_finding_busy_keys(with_sides(requests).select("request_id", *PAIR), PAIR)
     diffs = stage(_pair_diffs(requests, commits, changes))
-    base_history = commits.where(F.col("branch") == BASE_BRANCH).select(*COMMIT, "branch", "seq")
-    on_base = history.live_files(base_history, matching(changes, diffs, ["repo", "path"]))
-    compared = lookup(diffs, on_base.selectExpr("repo", "path", "blob_sha AS main_sha"), ["repo", "path"])
+    on_base = diffs.withColumnRenamed("branch", "head_branch").withColumn("branch", F.lit(BASE_BRANCH))
+    compared = history.with_live_sha(on_base, commits, changes).selectExpr(
+        "repo",
+        "base_branch",
+        "head_repo",
+        "head_branch AS branch",
+        "path",
+        "old_sha",
+        "new_sha",
+        "live_sha AS main_sha",
+    )
     listed = salted_lookup(requests, compared, PAIR, busy).where("path IS NOT NULL")
     return listed.select(
         "request_id",

@@ -7,7 +7,7 @@ from tideline.functions.columns import only_if, stack_rows
 from tideline.functions.paths import base_name, full_ref, leading_segments, segment_count
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT, FILE
-from tideline.operators.joins import lookup, matching, not_matching, range_join, salted_lookup
+from tideline.operators.joins import Prefilter, lookup, matching, not_matching, range_join, salted_lookup, spread_join
 from tideline.operators.ordered import first_per_key, min_after, scan, sum_before
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.sources.staging import stage
@@ -88,7 +88,8 @@ def read_files(resolved: DataFrame, commits: DataFrame, changes: DataFrame, blob
 def last_commit(resolved: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """The newest commit that wrote or deleted the file of each resolved request."""
     touched = history.with_last_change(stage(resolved.select("request_id", *FILE, "seq")), commits, changes)
-    found = lookup(touched.selectExpr("request_id", *BRANCH, "change_seq AS seq"), commits, [*BRANCH, "seq"])
+    touched, place = stage(touched.selectExpr("request_id", *BRANCH, "change_seq AS seq")), [*BRANCH, "seq"]
+    found = lookup(touched, Prefilter(touched).if_cheap(commits, place), place)
     return found.select(
         "request_id",
         _status(F.isnotnull("commit_id")),
@@ -128,13 +129,35 @@ def list_dir(resolved: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
     )
 
 
+def _bit(value: str) -> str:
+    return f"shiftleft(1L, hash({value}) & 63)"
+
+
+def _changes_below(asked: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """The change log without most changes that lie outside the asked directories.
+
+    Each branch carries the asked directories as two 64-bit Bloom filters, `top_bits` of their first segments and
+    `prefix_bits` of their whole paths, so rows are dropped without a join of their own.
+    """
+    asked = asked.withColumn("top", leading_segments("prefix", F.lit(1)))
+    scopes = asked.groupBy(*BRANCH).agg(
+        F.expr("max(at_seq) AS at_seq"),
+        F.expr(f"bit_or(IF(prefix = '', -1L, {_bit('top')})) AS top_bits"),
+        F.expr(f"bit_or({_bit('prefix')}) AS prefix_bits"),
+    )
+    reached = spread_join(commits, scopes, BRANCH).where("seq <= at_seq")
+    log = history.change_log(reached, changes, "size", "top_bits", "prefix_bits")
+    below = log.withColumn("top", leading_segments("path", F.lit(1))).where(f"top_bits & {_bit('top')} != 0")
+    return below.drop("top", "top_bits")
+
+
 def _entry_versions(asked: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """The entries of the asked directories, each with a range from `seq` to `next_seq` in which it exists unchanged.
 
     A subdirectory exists while the running count of live files below it is positive. Listing it therefore costs one
     row, however many files it holds. A file is also an entry of its own path, for requests that name it directly.
     """
-    log = history.change_log(history.history_up_to(asked, commits), changes, "size")
+    log = _changes_below(asked, commits, changes)
     gained = F.expr("int(blob_sha IS NOT NULL) - int(previous.blob_sha IS NOT NULL)")
     log = history.with_previous_version(log, FILE, "blob_sha").withColumns(
         {"gained": gained, "segments": segment_count("path")}
@@ -147,10 +170,12 @@ def _entry_versions(asked: DataFrame, commits: DataFrame, changes: DataFrame) ->
         F.expr("IF(depth + 1 < segments, 'dir', 'file') AS type"),
         "seq",
         "gained",
+        "prefix_bits",
         *only_if(F.col("type") == "file", "blob_sha", "size"),
     )
     entry = [*_DIRECTORY, "path", "type"]
-    wanted = matching(entries.where("type = 'file' OR gained != 0"), asked, _DIRECTORY)
+    likely = entries.where(f"(type = 'file' OR gained != 0) AND prefix_bits & {_bit('prefix')} != 0")
+    wanted = matching(likely, asked, _DIRECTORY)
     events = wanted.groupBy(*entry, "seq", "blob_sha", "size").agg(F.sum("gained").alias("gained"))
     ranges = scan(events, entry, ["seq"], held=sum_before("gained"), next_seq=min_after("seq"))
     return ranges.where("coalesce(held, 0) + gained > 0").drop("held", "gained")

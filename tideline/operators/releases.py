@@ -150,11 +150,13 @@ def line_diffs(versions: DataFrame, blobs: DataFrame) -> DataFrame:
 
 def read_latest(datasets: DataFrame, commits: DataFrame, changes: DataFrame, blobs: DataFrame) -> DataFrame:
     """Follow each dataset's pointer to its data file and read it."""
-    live = stage(history.live_files(matching(commits, datasets, BRANCH), changes).select(*FILE, "blob_sha"))
-    pointers = lookup(datasets.select("dataset_id", *BRANCH, "data_dir", sync.pointer_path().alias("path")), live, FILE)
-    parsed = with_costly_columns(
-        history.with_content(pointers, blobs), pointer=parse_object("content", "fileName variant")
-    )
+
+    def read(files: DataFrame) -> DataFrame:
+        found = history.with_live_sha(stage(files), commits, changes)
+        return history.with_content(found.withColumnRenamed("live_sha", "blob_sha"), blobs)
+
+    pointers = read(datasets.select("dataset_id", *BRANCH, "data_dir", sync.pointer_path().alias("path")))
+    parsed = with_costly_columns(pointers, pointer=parse_object("content", "fileName variant"))
     file_name = string_value(F.col("pointer.fileName"))
     named = parsed.select(
         "dataset_id",
@@ -163,7 +165,7 @@ def read_latest(datasets: DataFrame, commits: DataFrame, changes: DataFrame, blo
         file_name.alias("file_name"),
         join_path("data_dir", file_name).alias("path"),
     )
-    return history.with_content(lookup(named, live, FILE), blobs).selectExpr(
+    return read(named).selectExpr(
         "dataset_id",
         """CASE WHEN NOT has_pointer THEN 'no_pointer'
                 WHEN file_name IS NULL THEN 'bad_pointer'
@@ -215,15 +217,12 @@ def mirror_groups(datasets: DataFrame, polls: DataFrame, downloads: DataFrame) -
     Each dataset is linked only to the lowest dataset with the same trait, which connects the same groups as linking
     all pairs would.
     """
-    served = payloads.with_payloads(
-        catalogs.announcements(polls, "download_url"), downloads, ["blob_sha", "size", "is_html"]
-    )
-    polled = (
-        served.where("size > 0 AND NOT is_html")
-        .selectExpr("dataset_id", "'payload' AS kind", "blob_sha AS trait")
-        .union(catalogs.csv_sightings(polls).selectExpr("dataset_id", "'link'", "download_url"))
-        .distinct()
-    )
+    sources = catalogs.select_source(polls).selectExpr(*catalogs.POLL, "download_url", "csv_links.url AS links")
+    served = payloads.with_payloads(sources, downloads, ["blob_sha", "size", "is_html"])
+    traits_of_poll = """array_append(
+        transform(links, link -> struct('link' AS kind, link AS trait)),
+        struct('payload' AS kind, IF(size > 0 AND NOT is_html, blob_sha, NULL) AS trait))"""
+    polled = served.selectExpr("dataset_id", f"inline({traits_of_poll})").dropna().distinct()
     catalogued = datasets.selectExpr("dataset_id", "'catalog' AS kind", "source_url AS trait")
     traits = stage(spread_join(polled, datasets, ["dataset_id"], "left_semi").unionByName(catalogued))
 

@@ -19,7 +19,7 @@ from tideline.operators.commits import (
     with_hash_and_size,
 )
 from tideline.operators.history import BRANCH, FILE
-from tideline.operators.joins import lookup, matching, salted_lookup, spread_join
+from tideline.operators.joins import Prefilter, lookup, salted_lookup, spread_join
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.sources.staging import stage
 
@@ -124,7 +124,7 @@ def judge_releases(releases: DataFrame, commits: DataFrame, changes: DataFrame)
 
 
 def _payload_contents(committed: DataFrame, downloads: DataFrame) -> DataFrame:
-    return matching(downloads.select("download_id", "content"), committed, ["download_id"])
+    return Prefilter(committed).always(downloads.select("download_id", "content"), ["download_id"])
 
 
 def render_files(judged: DataFrame, downloads: DataFrame) -> DataFrame:

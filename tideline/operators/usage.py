@@ -24,7 +24,7 @@ def storage_usage(changes: DataFrame, blobs: DataFrame) -> DataFrame:
     """Per repo: the bytes of all its file versions, of its distinct contents, and of those that only it uses."""
     uses = _written_versions(changes, "blob_sha").groupBy("repo", "blob_sha").agg(F.count("*").alias("uses"))
     sharing = uses.groupBy("blob_sha").agg(F.sum("uses").alias("all_uses"))
-    sized = lookup(sharing, blobs.select("blob_sha", "size"), ["blob_sha"]).fillna({"size": 0})
+    sized = sharing.join(blobs.select("blob_sha", "size"), "blob_sha", "left").fillna({"size": 0})
     return (
         lookup(uses, sized, ["blob_sha"])
         .groupBy("repo")

@@ -7,9 +7,10 @@ from tideline.functions.paths import leading_segments, segment_count
 from tideline.operators import history
 from tideline.operators.graphs import follow_links
 from tideline.operators.history import BRANCH, COMMIT, FILE
-from tideline.operators.joins import lookup, matching, spread_join
+from tideline.operators.joins import Prefilter, lookup, matching, spread_join
 from tideline.operators.ordered import (
     OrderedGroups,
+    aggregate,
     first_after,
     last_before,
     last_per_key,
@@ -101,11 +102,9 @@ def tag_diff(repos: DataFrame, tags: DataFrame, commits: DataFrame, changes: Dat
     tagged = assigned.where("NOT is_mark AND mark IS NOT NULL").selectExpr(
         *COMMIT, "seq AS own_seq", "mark.*", "previous_tag"
     )
-    states = (
-        spread_join(changes, tagged, COMMIT)
-        .groupBy(*_REPO_FILE, "seq", "tag", "previous_tag")
-        .agg(F.max_by("blob_sha", "own_seq").alias("blob_sha"))
-    )
+    log = spread_join(Prefilter(tags).if_cheap(changes, ["repo"]), tagged, COMMIT)
+    last_sha = F.max_by("blob_sha", "own_seq").alias("blob_sha")
+    states = aggregate(log, [*_REPO_FILE, "seq", "tag", "previous_tag"], last_sha)
     changed = _transitions(states).rows().where("previous_tag IS NOT NULL").select("*", "previous.*")
     return changed.select(
         "repo", "tag", "path", "previous_tag", history.kind_of_change().alias("change"), "old_sha", "new_sha"
@@ -175,11 +174,7 @@ def compact_history(commits: DataFrame, changes: DataFrame, cutoff: str) -> Data
     before = commits.where(F.col("author_date") < F.lit(cutoff).cast("timestamp_ntz"))
     cuts = before.groupBy(*BRANCH).agg(F.max("seq").alias("cut"))
     log = history.change_log(lookup(commits, cuts, BRANCH), changes, "cut")
-    folded = log.groupBy(
-        *FILE, F.expr("greatest(seq, cut) AS new_seq"), F.expr("coalesce(seq <= cut, false) AS is_base")
-    )
-    return (
-        folded.agg(F.max_by("blob_sha", "seq").alias("blob_sha"))
-        .where("blob_sha IS NOT NULL OR NOT is_base")
-        .selectExpr(*BRANCH, "new_seq AS seq", "path", "blob_sha", "is_base")
-    )
+    log = log.selectExpr("*", "greatest(seq, cut) AS new_seq", "coalesce(seq <= cut, false) AS is_base")
+    folded = aggregate(log, [*FILE, "new_seq", "is_base"], F.max_by("blob_sha", "seq").alias("blob_sha"))
+    kept = folded.where("blob_sha IS NOT NULL OR NOT is_base")
+    return kept.selectExpr(*BRANCH, "new_seq AS seq", "path", "blob_sha", "is_base")

@@ -11,9 +11,9 @@ from tideline.functions.columns import ColumnOrName, stack_rows, with_costly_col
 from tideline.functions.text import byte_size, content_hash
 from tideline.operators import history, swaps
 from tideline.operators.commits import blob_rows, chain_commits, change_rows, derived_commit_id, with_hash_and_size
-from tideline.operators.history import BRANCH, FILE
-from tideline.operators.joins import lookup, matching, not_matching
-from tideline.operators.ordered import last_before
+from tideline.operators.history import BRANCH, COMMIT, FILE
+from tideline.operators.joins import Prefilter, lookup, matching, spread_join
+from tideline.operators.ordered import aggregate, last_before
 from tideline.sources.staging import stage, stage_counting
 
 KINDS = ("create", "update", "delete", "commit")
@@ -178,21 +178,18 @@ def blob_uses(requests: DataFrame, blobs: DataFrame) -> DataFrame:
     uploads = with_hash_and_size(uploaded_contents(requests)).drop("content").distinct()
     counted = uploads.groupBy("blob_sha", "size").agg(F.count("*").alias("uses"))
     stored = blobs.selectExpr("blob_sha", "true AS already_stored")
-    return lookup(counted, stored, ["blob_sha"]).fillna({"already_stored": False})
+    return counted.join(stored, "blob_sha", "left").fillna({"already_stored": False})
 
 
 def apply_changes(accepted: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """The files of each branch that has accepted calls, after their edits, with the `effect` on each file."""
     accepted = stage(accepted.select(*BRANCH, *REQUEST_ORDER, "edits"))
+    changes = Prefilter(accepted).if_cheap(changes, ["repo"])
     stored = history.change_log(matching(commits, accepted, BRANCH), changes, "size")
     edits = accepted.select(*BRANCH, F.struct(*REQUEST_ORDER).alias("at"), F.inline("edits"))
     version = F.struct("blob_sha", "size")
-    files = (
-        stored.unionByName(edits, allowMissingColumns=True)
-        .groupBy(*FILE)
-        .agg(F.max_by(version, "seq").alias("old"), F.max_by(version, "at").alias("edited"))
-        .withColumn("new", F.coalesce("edited", "old"))
-    )
+    ends = [F.max_by(version, "seq").alias("old"), F.max_by(version, "at").alias("edited")]
+    files = aggregate(stack_rows(stored, edits), FILE, *ends).withColumn("new", F.coalesce("edited", "old"))
     return files.where("new.blob_sha IS NOT NULL").selectExpr(
         *FILE,
         "new.*",
@@ -204,8 +201,10 @@ def apply_changes(accepted: DataFrame, commits: DataFrame, changes: DataFrame) -
 
 def branch_report(new: DataFrame, commits: DataFrame, changes: DataFrame, blobs: DataFrame) -> DataFrame:
     """For each branch with `new` history rows: their number, its head and files, and the contents that they lack."""
-    branch_history = matching(commits, new, BRANCH)
-    lacking = not_matching(history.change_log(new, changes).where("blob_sha IS NOT NULL"), blobs, ["blob_sha"])
+    prefilter = Prefilter(new)
+    written = stage(history.change_log(new, prefilter.if_cheap(changes, COMMIT)).where("blob_sha IS NOT NULL"))
+    lacking = spread_join(written, Prefilter(written).if_cheap(blobs, ["blob_sha"]), ["blob_sha"], "left_anti")
+    branch_history, changes = matching(commits, new, BRANCH), prefilter.if_cheap(changes, ["repo"])
     figures = [
         new.selectExpr(*BRANCH, "1 AS new_commits"),
         branch_history.select(*BRANCH, "seq"),
