@@ -7,7 +7,7 @@ from tideline.operators import history
 from tideline.operators.graphs import follow_links
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import lookup
-from tideline.operators.ordered import last_before, scan
+from tideline.operators.ordered import aggregate, last_before, scan
 from tideline.sources.staging import stage
 
 
@@ -33,10 +33,8 @@ def walk_ancestry(commits: DataFrame, tags: DataFrame, histories: DataFrame) ->
 
 def _parent_links(commits: DataFrame) -> DataFrame:
     """One row per commit, at one of its places, with `parent_known` and whether the parent is `just_below` it there."""
-    known = commits.groupBy(*COMMIT).agg(
-        F.min("parent_id").alias("parent_id"), F.min(F.struct("branch", "seq")).alias("place")
-    )
-    known = stage(known)
+    parent, place = F.min("parent_id").alias("parent_id"), F.min(F.struct("branch", "seq")).alias("place")
+    known = stage(aggregate(commits, COMMIT, parent, place))
     parents = known.selectExpr("repo", "commit_id AS parent_id", "place AS parent_place")
     linked = lookup(known, parents, ["repo", "parent_id"]).selectExpr(
         *COMMIT,

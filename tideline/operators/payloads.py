@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import is_success, stack_rows
 from tideline.functions.text import ascii_lower, byte_size, content_hash
-from tideline.operators.joins import matching, spread_join
+from tideline.operators.joins import Prefilter
 from tideline.operators.ordered import first_after, scan, sum_before
 
 # A download serves a poll if it happened at most this long after it.
@@ -49,9 +49,7 @@ def match_attempts(polls: DataFrame, attempts: DataFrame) -> DataFrame:
 
     The count is a running sum: each attempt enters it one wait before it happens and leaves it when it does.
     """
-    entering = attempts.selectExpr(
-        "download_url", f"fetched_at - {WAIT} AS _at", "-1 AS _turn", "download_id AS _id"
-    )
+    entering = attempts.selectExpr("download_url", f"fetched_at - {WAIT} AS _at", "-1 AS _turn", "download_id AS _id")
     found = scan(
         stack_rows(_timeline(polls, attempts, ()), entering),
         ["download_url"],
@@ -90,23 +88,22 @@ def payload_verdict() -> Column:
 
 
 def payload_downloads(served: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The downloads that `served` names by `download_id`, each once however many polls it serves."""
-    return matching(downloads, served, ["download_id"]).dropDuplicates(["download_id"])
+    """The downloads that the staged `served` names by `download_id`, each once however many polls it serves."""
+    named = served.select("download_id").dropna()
+    thinned = Prefilter(named).if_cheap(downloads, ["download_id"])
+    return thinned.dropDuplicates(["download_id"]).join(named.distinct(), "download_id")
 
 
 def suspect_payloads(verdicts: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each download that is unfit for some poll, once per verdict, with the polls affected."""
-    unfit = (
-        verdicts.where("verdict IN ('empty', 'html', 'size_mismatch')")
-        .groupBy("download_id", "verdict")
-        .agg(F.count("*").alias("poll_count"), F.min("poll_id").alias("first_poll_id"))
+    unfit = verdicts.where("verdict IN ('empty', 'html', 'size_mismatch')")
+    affected = unfit.groupBy("download_id", "verdict").agg(
+        F.count("*").alias("poll_count"), F.min("poll_id").alias("first_poll_id")
     )
-    return spread_join(downloads, unfit, ["download_id"]).dropDuplicates(["download_id", "verdict"])
+    return payload_downloads(unfit, downloads).join(affected, "download_id")
 
 
 def downloads_after(polls: DataFrame, downloads: DataFrame) -> DataFrame:
     """The downloads from the first poll until the wait of the last is over, by a filter that reaches the scan."""
-    span = polls.selectExpr(
-        "string(min(polled_at))", f"string(max(polled_at) + {WAIT})"
-    ).first()
+    span = polls.selectExpr("string(min(polled_at))", f"string(max(polled_at) + {WAIT})").first()
     return downloads.where(F.col("fetched_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))

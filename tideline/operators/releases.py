@@ -85,11 +85,9 @@ def stored_releases(datasets: DataFrame, commits: DataFrame, changes: DataFrame)
             "undated": F.regexp_replace("path", _DATED_ENDING, ""),
         }
     )
-    starts = datasets.withColumn("start", join_path("data_dir", "file_prefix"))
+    starts = datasets.withColumn("start", join_path("data_dir", "file_prefix")).withColumn("stem", stem("start"))
     return (
-        spread_join(
-            files.withColumn("stem", stem("undated")), starts.withColumn("stem", stem("start")), [*BRANCH, "stem"]
-        )
+        spread_join(files.withColumn("stem", stem("undated")), starts, [*BRANCH, "stem"])
         .where("release_date IS NOT NULL AND startswith(undated, start)")
         .selectExpr(*datasets.columns, "path", "release_date", "blob_sha", "seq", "author_date AS stored_at")
     )
@@ -136,6 +134,7 @@ def line_diffs(versions: DataFrame, blobs: DataFrame) -> DataFrame:
     sides = steps.select(*pair).distinct().selectExpr(*pair, "stack(2, -1, old_sha, 1, new_sha) AS (sign, blob_sha)")
     contents = history.with_content(sides, blobs).where("content IS NOT NULL").repartition(*pair)
     lines = contents.select(*pair, "sign", F.posexplode_outer(text_lines("content")).alias("pos", "line"))
+    # Each content `opens` with exactly one line, which is null if it has none.
     per_line = lines.groupBy(*pair, "line").agg(
         F.expr("sum(IF(line IS NULL, 0, sign)) AS surplus"), F.expr("count_if(coalesce(pos, 0) = 0) AS opens")
     )

@@ -39,7 +39,7 @@ def _fold(steps: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("at", "expected", "desired"))).alias("step")
     )
     values = """
-        aggregate(step, array(nullif(initial, NULL)), (seen, next) ->
+        aggregate(step, array(initial), (seen, next) ->
             array_append(seen, IF(next.expected != element_at(seen, -1), element_at(seen, -1), next.desired)))"""
     return (
         queues.withColumn("before", F.expr(f"slice({values}, 1, size(step))"))

@@ -1,9 +1,11 @@
 """The sync rule: name each announced release, skip it if it is stored, else commit it with a pointer to it."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import ColumnOrName, is_success
+from tideline.functions.columns import ColumnOrName, is_success, stack_rows
 from tideline.functions.json_text import compact_json
 from tideline.functions.paths import join_path
 from tideline.functions.text import replace_first
@@ -19,7 +21,7 @@ from tideline.operators.commits import (
     with_hash_and_size,
 )
 from tideline.operators.history import BRANCH, FILE
-from tideline.operators.joins import Prefilter, lookup, salted_lookup, spread_join
+from tideline.operators.joins import lookup, salted_lookup, spread_join
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.sources.staging import stage
 
@@ -75,6 +77,7 @@ def latest_sources(polls: DataFrame) -> DataFrame:
 
 
 def with_payloads(sources: DataFrame, downloads: DataFrame, wait: str | None = payloads.WAIT) -> DataFrame:
+    """Give each of the `poll_sources` the id, hash and size of its payload. Repeated polls count once."""
     return payloads.with_payloads(sources, downloads, ["blob_sha", "size"], wait)
 
 
@@ -124,13 +127,13 @@ def judge_releases(releases: DataFrame, commits: DataFrame, changes: DataFrame)
 
 
 def _payload_contents(committed: DataFrame, downloads: DataFrame) -> DataFrame:
-    return Prefilter(committed).always(downloads.select("download_id", "content"), ["download_id"])
+    return payloads.payload_downloads(committed, downloads.select("download_id", "content"))
 
 
 def render_files(judged: DataFrame, downloads: DataFrame) -> DataFrame:
     """The two files of each committed release, with their contents: the data at `pos` 0 and the pointer at 1."""
     committed, busy = stage_finding_busy_keys(judged.where("status = 'committed'"), ["download_id"])
-    contents = _payload_contents(committed, downloads).dropDuplicates(["download_id"])
+    contents = _payload_contents(committed, downloads)
     data = salted_lookup(committed, contents, ["download_id"], busy).withColumn("pos", F.lit(0))
     pointers = committed.withColumns({"pos": F.lit(1), "path": pointer_path(), "content": F.col("pointer")})
     columns = ["dataset_id", "pos", *FILE, "content"]
@@ -181,18 +184,15 @@ def config_problems(datasets: DataFrame, repos: DataFrame, commits: DataFrame) -
     """One row per dataset and setting that would make its sync fail or overwrite another dataset's files."""
     known = lookup(datasets, repos.selectExpr("repo", "true AS has_repo"), ["repo"])
     known = lookup(known, commits.selectExpr(*BRANCH, "true AS has_branch").distinct(), BRANCH)
-    template = F.col("pointer_template")
-    after_first = F.substr(template, F.instr(template, PLACEHOLDER) + 1)
+    placeholders = F.regexp_count("pointer_template", F.lit(re.escape(PLACEHOLDER)))
     found = F.array(
         F.when(F.isnull("has_repo"), "unknown_repo").when(F.isnull("has_branch"), "unknown_branch"),
-        F.when(~template.contains(PLACEHOLDER), "no_placeholder").when(
-            after_first.contains(PLACEHOLDER), "extra_placeholder"
-        ),
+        F.when(placeholders == 0, "no_placeholder").when(placeholders > 1, "extra_placeholder"),
     )
-    return (
-        known.select("dataset_id", F.explode(F.array_compact(found)).alias("problem"))
-        .unionByName(_sharing(datasets, "shared_pointer", [*BRANCH, "data_dir"]), allowMissingColumns=True)
-        .unionByName(_sharing(datasets, "shared_files", [*BRANCH, "data_dir", "file_prefix"]))
+    return stack_rows(
+        known.select("dataset_id", F.explode(F.array_compact(found)).alias("problem")),
+        _sharing(datasets, "shared_pointer", [*BRANCH, "data_dir"]),
+        _sharing(datasets, "shared_files", [*BRANCH, "data_dir", "file_prefix"]),
     )
 
 
