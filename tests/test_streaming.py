@@ -18,15 +18,27 @@ from tideline.streaming.inbox import Inbox
 
 
 @pytest.fixture
-def deliver(spark, tables, out, tmp_path, monkeypatch):
-    """Run a job on two deliveries. The first run dies after saving its batch, before Spark has noted it as done."""
-    inbox = Inbox(str(tmp_path / "inbox"))
+def crash(spark, tables, out, monkeypatch):
+    """Run a job so that it dies after saving its first batch, before Spark has noted that batch as done."""
     publish = OutputFolder.publish
 
     def publish_and_crash(output, *batches):
         publish(output, *batches)
         raise OSError("simulated crash")
 
+    def run(job, inbox: Inbox | None) -> None:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+            patch.setattr(OutputFolder, "publish", publish_and_crash)
+            job(spark, tables, out, inbox)
+
+    return run
+
+
+@pytest.fixture
+def deliver(spark, tables, out, tmp_path, crash):
+    """Run a job on two overlapping deliveries, with a crash or a clean stop after the first."""
+    inbox = Inbox(str(tmp_path / "inbox"))
+
     def land(names: tuple[str, ...], delivery: int) -> None:
         for name in names:
             rows = read_rows(tables, name)
@@ -34,12 +46,10 @@ def deliver(spark, tables, out, tmp_path, monkeypatch):
             share = rows[: len(rows) // 2] if delivery == 0 else rows[len(rows) // 3 :]
             write_rows(Path(inbox.path, name, f"{delivery}.parquet"), name, share)
 
-    def run(job, *names: str, crash: bool = True) -> DataFrame:
+    def run(job, *names: str, clean_stop: bool = False) -> DataFrame:
         land(names, 0)
-        if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-                patch.setattr(OutputFolder, "publish", publish_and_crash)
-                job(spark, tables, out, inbox)
+        if not clean_stop:
+            crash(job, inbox)
         else:
             job(spark, tables, out, inbox)
         land(names, 1)
@@ -96,7 +106,7 @@ def test_the_newest_answer_decides_each_mirrored_file(spark, tables, out, delive
 
 
 def test_each_release_is_announced_once(tables, deliver):
-    notices = deliver(portals.stream_release_feed, "catalog_polls", crash=False).collect()
+    notices = deliver(portals.stream_release_feed, "catalog_polls", clean_stop=True).collect()
     columns = "dataset_id, published_date, poll_id, download_url"
     announced = set(sql_rows(tables, f"SELECT {columns} FROM ({catalogs_sql.SELECT_SOURCE}) WHERE status = 'ok'"))
     assert set(notices) <= announced
@@ -114,3 +124,9 @@ def test_late_polls_take_their_place_in_a_streak(tables, deliver):
 def test_polls_and_downloads_match_whichever_comes_first(tables, deliver):
     matches = deliver(portals.stream_match_downloads, "catalog_polls", "downloads")
     assert_matches_sql(matches, tables, portals_sql.MATCHED_DOWNLOADS)
+
+
+def test_a_replay_of_the_log_can_be_resumed_and_repeated(spark, tables, out, crash):
+    crash(store.stream_branch_files, None)
+    for _ in range(2):
+        assert_matches_sql(store.stream_branch_files(spark, tables, out), tables, store_sql.BRANCH_FILES)

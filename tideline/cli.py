@@ -16,8 +16,9 @@ from tideline.sources.staging import staging_scope
 from tideline.streaming import portals, store
 from tideline.streaming.inbox import Inbox
 
-DATASETS_FAILED = 1
-WRITE_CONFLICT = 3
+# Exit statuses. Python itself uses 1 for a crash and 2 for wrong arguments.
+DATASETS_FAILED = 3
+WRITE_CONFLICT = 4
 
 _JOB_MODULES = (
     sync,

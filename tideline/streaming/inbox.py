@@ -1,5 +1,6 @@
 """Reading arriving files as streams, and running those streams from a checkpoint."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from tideline.session import is_local
 from tideline.sources.filesystem import FileSystem
 from tideline.sources.landing import arrival_periods
 from tideline.sources.schemas import ARRIVAL, SCHEMAS
-from tideline.sources.staging import stage, staging_scope, temporary_path
+from tideline.sources.staging import stage, staging_scope
 from tideline.store.workspace import Workspace
 
 REPLAY_DELIVERIES = 3
@@ -97,7 +98,7 @@ def deliveries(work: Workspace, inbox: Inbox | None, *tables: str) -> Iterator[I
     if inbox is not None:
         yield inbox
         return
-    scratch = temporary_path(work.spark, "replay")
+    scratch = f"{work.output.root}/replays/{uuid.uuid4().hex}"
     files = FileSystem(work.spark, scratch)
     for table in tables:
         periods = arrival_periods(work[table], ARRIVAL[table], REPLAY_DELIVERIES)
@@ -109,3 +110,5 @@ def deliveries(work: Workspace, inbox: Inbox | None, *tables: str) -> Iterator[I
             if files.exists(waiting := f"{scratch}/waiting/{table}/part={index}"):
                 files.rename(waiting, f"{scratch}/inbox/{table}/{index}")
         yield Inbox(f"{scratch}/inbox")
+    # After a failure the files stay, because the checkpoint will ask for its unfinished batch again.
+    files.remove(scratch)
