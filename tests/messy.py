@@ -236,7 +236,7 @@ def _read_requests(rng: Random, commits: list[dict]) -> list[dict]:
 def _write_requests(rng: Random) -> list[dict]:
     def entry() -> dict:
         return {
-            "path": _sometimes(rng, ["a", "a/b", "new"], [None, ""], 0.04),
+            "path": _sometimes(rng, ["a", "a/b", "new"], [None, "", *PATHS, *RELEASE_PATHS], 0.4),
             "content": _sometimes(rng, NEW_CONTENTS, [None], 0.06),
             "operation": rng.choice([None, None, "delete", "DELETE"]),
         }

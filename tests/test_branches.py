@@ -38,6 +38,23 @@ def test_flows_equal_one_request_at_a_time(spark, tables, out):
     assert_soundly_extended(spark, tables, out)
 
 
+def test_a_new_branch_inherits_what_a_multi_file_commit_wrote_on_its_base(spark, tmp_path):
+    store = StoreBuilder()
+    store.commit(REPO, "main", {"a.txt": "old"})
+    tables = write_tables(
+        tmp_path,
+        **store.tables(),
+        branch_requests=[request(2, "create", "draft", base_branch="main")],
+        write_requests=[
+            request(1, "commit", "main", files=[{"path": "a.txt", "content": "new"}]),
+            request(3, "delete", "draft", path="a.txt", sha=sha("old")),
+            request(4, "delete", "draft", path="a.txt", sha=sha("new")),
+        ],
+    )
+    report = branches.replay_requests(spark, tables).select("request_id", "status")
+    assert_same_rows(report, [(1, "ok"), (2, "ok"), (3, "conflict"), (4, "ok")])
+
+
 def test_a_contribution_over_several_runs(spark, tmp_path, out):
     store = StoreBuilder()
     store.repo(REPO)

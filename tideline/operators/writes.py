@@ -118,10 +118,14 @@ def judge_in_order(calls: DataFrame, commits: DataFrame, changes: DataFrame) ->
 
 
 def swap_steps(calls: DataFrame, branch_key: list[str]) -> DataFrame:
-    """The calls' edits as steps for `swaps.play_steps`, for those files on which some call sets a condition."""
+    """The calls' edits as steps for `swaps.play_steps`, with one queue per `branch_key` and path.
+
+    An edit matters only if some call sets a condition on its path. That call may be on any branch that descends from
+    the same stored `branch`.
+    """
     edits = calls.drop("path").selectExpr("*", "inline(edits)").drop("edits")
     steps = edits.withColumns({"queue": F.struct(*branch_key, "path"), "desired": file_state("blob_sha")})
-    return swaps.flag_long_queues(matching(steps, calls.where("expected IS NOT NULL"), [*branch_key, "path"]))
+    return swaps.flag_long_queues(matching(steps, calls.where("expected IS NOT NULL"), FILE))
 
 
 def with_verdicts(calls: DataFrame, played: DataFrame, branch_exists: Column) -> DataFrame:
