@@ -55,7 +55,7 @@ def low_limits(monkeypatch) -> None:
     """Make small groups take the paths that are meant for huge ones."""
     monkeypatch.setattr(skew, "BUSY_ROWS", 3)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
-    monkeypatch.setattr(joins, "BROADCAST_HASHES", 5)
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 2)
     monkeypatch.setattr(swaps, "SHORT_QUEUE", 12)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import byte_size, content_hash
 from tideline.operators.history import BRANCH, COMMIT
-from tideline.operators.joins import Prefilter
+from tideline.operators.joins import thinned
 from tideline.operators.ordered import Measure, last_before, scan, sum_before
 
 # The mode of an ordinary, non-executable file.
@@ -75,6 +75,6 @@ def blob_rows(contents: DataFrame, wanted: DataFrame, blobs: DataFrame) -> DataF
     What is missing is worked out on hashes alone, so stored contents are never read. `wanted` should be staged.
     """
     wanted = wanted.select("blob_sha").dropna()
-    missing = wanted.distinct().join(Prefilter(wanted).if_cheap(blobs, ["blob_sha"]), "blob_sha", "left_anti")
+    missing = wanted.distinct().join(thinned(blobs, wanted, ["blob_sha"]), "blob_sha", "left_anti")
     hashed = with_hash_and_size(contents).select("blob_sha", "size", "content")
     return hashed.dropDuplicates(["blob_sha"]).join(missing, "blob_sha")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import Prefilter, lookup, matching, range_join, salted_lookup, spread_join
+from tideline.operators.joins import lookup, matching, range_join, salted_lookup, spread_join, thinned
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan
 from tideline.operators.skew import stage_finding_busy_keys
 
@@ -48,8 +48,7 @@ def live_files(commits: DataFrame, changes: DataFrame, *columns: str) -> DataFra
 
 def history_of_paths(wanted: DataFrame, commits: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The commits and changes, without most of those that have nothing to do with the staged, `wanted` files."""
-    prefilter = Prefilter(wanted)
-    return prefilter.if_cheap(commits, BRANCH), prefilter.always(changes, ["repo", "path"])
+    return thinned(commits, wanted, BRANCH), thinned(changes, wanted, ["repo", "path"])
 
 
 def with_live_sha(rows: DataFrame, commits: DataFrame, changes: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -89,7 +88,7 @@ def history_up_to(points: DataFrame, commits: DataFrame) -> DataFrame:
 
 def files_at(points: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Each staged point (repo, branch, `at_seq`) with the `path`, `blob_sha` and `size` of every file live there."""
-    log = change_log(history_up_to(points, commits), Prefilter(points).if_cheap(changes, ["repo"]), "size")
+    log = change_log(history_up_to(points, commits), thinned(changes, points, ["repo"]), "size")
     versions = scan(log, FILE, ["seq"], distinct=True, next_seq=min_after("seq"))
     return range_join(versions.where("blob_sha IS NOT NULL"), points, BRANCH).drop("seq", "next_seq")
 
@@ -97,7 +96,7 @@ def files_at(points: DataFrame, commits: DataFrame, changes: DataFrame) -> DataF
 def with_content(rows: DataFrame, blobs: DataFrame) -> DataFrame:
     """Add the `content` of each row's `blob_sha`; null if there is no such blob. This stages `rows`."""
     rows, busy = stage_finding_busy_keys(rows, ["blob_sha"])
-    needed = Prefilter(rows).if_cheap(blobs.select("blob_sha", "content"), ["blob_sha"])
+    needed = thinned(blobs.select("blob_sha", "content"), rows, ["blob_sha"])
     return salted_lookup(rows, needed, ["blob_sha"], busy).select(*rows.columns, "content")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tideline.operators.skew import BusyKeys
 
-# At most this many 64-bit key hashes are ever broadcast, which takes about 60 MB on an executor.
-BROADCAST_HASHES = 1_000_000
+# A key bitmap has at most this many 64-bit words, however many keys it stands for: about 80 MB on an executor.
+BITMAP_WORDS = 2**21
 
 # Ranges are filed under the narrowest of these block sizes, given as powers of two, that is not shorter than they are.
 _BLOCK_BITS = (6, 12, 18, 24, 30, 63)
@@ -41,28 +41,27 @@ def not_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return spread_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
-class Prefilter:
-    """Sets aside the rows of large tables that cannot match `wanted`, ahead of the real join. A few may slip through.
+def thinned(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that may match `wanted`, picked in its scan, ahead of the real join.
 
-    `wanted` is counted first, so it should be staged. If it is small enough, the hashes of its keys are broadcast and
-    the large table is thinned out as it is scanned.
+    The keys are broadcast as a Bloom filter of fixed size. It lets about 1% of the other rows through at ten million
+    distinct keys and a third at fifty million, and never loses a match. `wanted` is read again, so stage it.
     """
+    return _probe_bitmap(table, wanted, keys, "left_semi")
 
-    def __init__(self, wanted: DataFrame):
-        self._wanted = wanted
-        self._fits = wanted.count() <= BROADCAST_HASHES
-
-    def if_cheap(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """For a table that is about to be shuffled on the same keys anyway: if `wanted` is large, do nothing."""
-        if not self._fits:
-            return table
-        key_hash = f"xxhash64({', '.join(keys)})"
-        hashes = self._wanted.selectExpr(f"{key_hash} AS _wanted")
-        return table.join(F.broadcast(hashes), F.expr(f"{key_hash} = _wanted"), "left_semi")
-
-    def always(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """For a table with several shuffles ahead of it: if `wanted` is large, spend one on a semi-join."""
-        return self.if_cheap(table, keys) if self._fits else matching(table, self._wanted, keys)
+
+def without(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`not_matching` for wide rows of which most stay: `table` is read twice, and only possible matches are shuffled."""
+    doubtful = not_matching(thinned(table, unwanted, keys), unwanted, keys)
+    return _probe_bitmap(table, unwanted, keys, "left_anti").unionByName(doubtful)
+
+
+def _probe_bitmap(table: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({key_hash}, 18) % {BITMAP_WORDS}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12))
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return table.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (~_bits & ({bits})) = 0"), how)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: BusyKeys | None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import is_success, stack_rows
 from tideline.functions.text import ascii_lower, byte_size, content_hash
-from tideline.operators.joins import Prefilter
+from tideline.operators.joins import thinned
 from tideline.operators.ordered import first_after, scan, sum_before
 
 # A download serves a poll if it happened at most this long after it.
@@ -90,7 +90,7 @@ def payload_verdict() -> Column:
 def payload_downloads(served: DataFrame, downloads: DataFrame) -> DataFrame:
     """The downloads that the staged `served` names by `download_id`, each once however many polls it serves."""
     named = served.select("download_id").dropna()
-    thinned = Prefilter(named).if_cheap(downloads, ["download_id"])
+    thinned = thinned(downloads, named, ["download_id"])
     return thinned.dropDuplicates(["download_id"]).join(named.distinct(), "download_id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.paths import fork_of
 from tideline.operators import history
-from tideline.operators.joins import Prefilter, lookup, matching, salted_lookup, spread_join
+from tideline.operators.joins import lookup, matching, salted_lookup, spread_join, thinned
 from tideline.operators.ordered import aggregate
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.operators.writes import REQUEST_ORDER
@@ -55,7 +55,7 @@ def compare_histories(pairs: DataFrame, commits: DataFrame) -> DataFrame:
 
 def _proposed_changes(compared: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that may belong to staged rows of `compare_histories`, keyed like them."""
-    return Prefilter(compared).if_cheap(changes.withColumnRenamed("repo", "head_repo"), _PROPOSED_COMMIT)
+    return thinned(changes.withColumnRenamed("repo", "head_repo"), compared, _PROPOSED_COMMIT)
 
 
 def count_ahead(compared: DataFrame) -> DataFrame:

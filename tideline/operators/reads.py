@@ -7,7 +7,7 @@ from tideline.functions.columns import only_if, stack_rows
 from tideline.functions.paths import base_name, full_ref, leading_segments, segment_count
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT, FILE
-from tideline.operators.joins import Prefilter, lookup, matching, not_matching, range_join, salted_lookup, spread_join
+from tideline.operators.joins import lookup, matching, not_matching, range_join, salted_lookup, spread_join, thinned
 from tideline.operators.ordered import first_per_key, min_after, scan, sum_before
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.sources.staging import stage
@@ -89,7 +89,7 @@ def last_commit(resolved: DataFrame, commits: DataFrame, changes: DataFrame) ->
     """The newest commit that wrote or deleted the file of each resolved request."""
     touched = history.with_last_change(stage(resolved.select("request_id", *FILE, "seq")), commits, changes)
     touched, place = stage(touched.selectExpr("request_id", *BRANCH, "change_seq AS seq")), [*BRANCH, "seq"]
-    found = lookup(touched, Prefilter(touched).if_cheap(commits, place), place)
+    found = lookup(touched, thinned(commits, touched, place), place)
     return found.select(
         "request_id",
         _status(F.isnotnull("commit_id")),

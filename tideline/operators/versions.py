@@ -7,7 +7,7 @@ from tideline.functions.paths import leading_segments, segment_count
 from tideline.operators import history
 from tideline.operators.graphs import follow_links
 from tideline.operators.history import BRANCH, COMMIT, FILE
-from tideline.operators.joins import Prefilter, lookup, matching, spread_join
+from tideline.operators.joins import lookup, matching, spread_join, thinned
 from tideline.operators.ordered import (
     OrderedGroups,
     aggregate,
@@ -102,7 +102,7 @@ def tag_diff(repos: DataFrame, tags: DataFrame, commits: DataFrame, changes: Dat
     tagged = assigned.where("NOT is_mark AND mark IS NOT NULL").selectExpr(
         *COMMIT, "seq AS own_seq", "mark.*", "previous_tag"
     )
-    log = spread_join(Prefilter(tags).if_cheap(changes, ["repo"]), tagged, COMMIT)
+    log = spread_join(thinned(changes, tags, ["repo"]), tagged, COMMIT)
     last_sha = F.max_by("blob_sha", "own_seq").alias("blob_sha")
     states = aggregate(log, [*_REPO_FILE, "seq", "tag", "previous_tag"], last_sha)
     changed = _transitions(states).rows().where("previous_tag IS NOT NULL").select("*", "previous.*")

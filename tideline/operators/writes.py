@@ -12,7 +12,7 @@ from tideline.functions.text import byte_size, content_hash
 from tideline.operators import history, swaps
 from tideline.operators.commits import blob_rows, chain_commits, change_rows, derived_commit_id, with_hash_and_size
 from tideline.operators.history import BRANCH, COMMIT, FILE
-from tideline.operators.joins import Prefilter, lookup, matching, spread_join
+from tideline.operators.joins import lookup, matching, spread_join, thinned
 from tideline.operators.ordered import aggregate, last_before
 from tideline.sources.staging import stage, stage_counting
 
@@ -188,7 +188,7 @@ def blob_uses(requests: DataFrame, blobs: DataFrame) -> DataFrame:
 def apply_changes(accepted: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
     """The files of each branch that has accepted calls, after their edits, with the `effect` on each file."""
     accepted = stage(accepted.select(*BRANCH, *REQUEST_ORDER, "edits"))
-    changes = Prefilter(accepted).if_cheap(changes, ["repo"])
+    changes = thinned(changes, accepted, ["repo"])
     stored = history.change_log(matching(commits, accepted, BRANCH), changes, "size")
     edits = accepted.select(*BRANCH, F.struct(*REQUEST_ORDER).alias("at"), F.inline("edits"))
     version = F.struct("blob_sha", "size")
@@ -205,10 +205,9 @@ def apply_changes(accepted: DataFrame, commits: DataFrame, changes: DataFrame) -
 
 def branch_report(new: DataFrame, commits: DataFrame, changes: DataFrame, blobs: DataFrame) -> DataFrame:
     """For each branch with `new` history rows: their number, its head and files, and the contents that they lack."""
-    prefilter = Prefilter(new)
-    written = stage(history.change_log(new, prefilter.if_cheap(changes, COMMIT)).where("blob_sha IS NOT NULL"))
-    lacking = spread_join(written, Prefilter(written).if_cheap(blobs, ["blob_sha"]), ["blob_sha"], "left_anti")
-    branch_history, changes = matching(commits, new, BRANCH), prefilter.if_cheap(changes, ["repo"])
+    written = stage(history.change_log(new, thinned(changes, new, COMMIT)).where("blob_sha IS NOT NULL"))
+    lacking = spread_join(written, thinned(blobs, written, ["blob_sha"]), ["blob_sha"], "left_anti")
+    branch_history, changes = matching(commits, new, BRANCH), thinned(changes, new, ["repo"])
     figures = [
         new.selectExpr(*BRANCH, "1 AS new_commits"),
         branch_history.select(*BRANCH, "seq"),

@@ -1,7 +1,7 @@
 """Reading arriving files as streams, and running those streams from a checkpoint."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -49,7 +49,7 @@ class Inbox:
         """Run a stream from the checkpoint kept under its name in the output folder."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{work.output.root}/checkpoints/{name}").trigger(**trigger)
-        with _state_defaults(work.spark):
+        with state_defaults(work.spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -58,9 +58,9 @@ class Inbox:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def state_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a query starts and copies them."""
-    defaults = dict(_STATE_ON_DISK)
+    defaults = {**_STATE_ON_DISK, **(more or {})}
     if is_local(spark):
         # Each partition of the state writes its own files in every batch, and none are ever merged.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

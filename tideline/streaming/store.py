@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators import contents, history, payloads, sync, writes
 from tideline.operators.history import COMMIT, FILE
-from tideline.operators.joins import Prefilter, lookup
+from tideline.operators.joins import lookup, thinned
 from tideline.plans.writes import commit_requests
 from tideline.sources.output import Write
 from tideline.store import outcomes
@@ -83,7 +83,7 @@ def stream_commit_files(
 
 
 def _merge_commits(work: Workspace, commits: DataFrame) -> None:
-    changes = Prefilter(commits).if_cheap(work["file_changes"], COMMIT)
+    changes = thinned(work["file_changes"], commits, COMMIT)
     log = history.change_log(history.on_default_branch(commits, work["repos"]), changes, "size", "commit_id")
     work.output.publish([BRANCH_FILES.upsert(work.output, log.drop("branch"))])
 
