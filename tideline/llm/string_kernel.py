@@ -1,7 +1,8 @@
 """The gap-weighted subsequence kernel of Lodhi et al., "Text Classification using String Kernels" (2002).
 
 Two words are alike if they share subsequences of three characters. A subsequence may skip characters, each of which
-lowers its weight, so `id1iot` stays close to `idiot`. The two ends of a word count as characters.
+lowers its weight, so `pathxetic` stays close to `pathetic`. Digits and repeats of a letter, the cheapest disguises, are
+skipped at no cost. The two ends of a word count as characters.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ class SubsequenceKernel:
     local. Cosines below `floor`, whose powers are negligible, count as 0.
     """
 
-    decay: float = 0.8
+    decay: float = 0.9
     max_skips: int = 2
     degree: int = 3
     floor: float = 0.15
@@ -34,7 +35,9 @@ class SubsequenceKernel:
         """Unit vectors over hashed subsequences, as (word, feature, weight), ordered by word."""
         characters = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), np.uint32)
         word = owners(offsets_of([len(word) + 2 for word in words]))
-        first, second, third = characters * _MULTIPLIERS[:, None]
+        counted = np.flatnonzero((characters < ord("0")) | (characters > ord("9")))
+        counted = counted[run_starts(word[counted] << 32 | characters[counted])]
+        word, (first, second, third) = word[counted], characters[counted] * _MULTIPLIERS[:, None]
         keys = []
         for skips in range(self.max_skips + 1):
             at = np.flatnonzero(word[: -skips - 2] == word[skips + 2 :])
@@ -76,10 +79,14 @@ class Landmarks:
             found.append((rows.start + close // width, close % width, cosines[close] ** self.kernel.degree))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def matrix(self, words: list[str]) -> np.ndarray:
+        """All kernel values of a few words, with a row per word."""
+        values = np.zeros((len(words), len(self.words)))
+        word, landmark, value = self.compare(words)
+        values[word, landmark] = value
+        return values
+
     def whitening(self) -> np.ndarray:
         """The Nyström map: the inverse square root of the landmarks' own kernel matrix."""
-        gram = np.zeros((len(self.words), len(self.words)))
-        word, landmark, value = self.compare(self.words)
-        gram[word, landmark] = value
-        values, vectors = np.linalg.eigh(gram)
+        values, vectors = np.linalg.eigh(self.matrix(self.words))
         return vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])

@@ -24,7 +24,9 @@ _SPACED_LETTERS = 4
 # A margin of 1 becomes a score of 0.95.
 _SLOPE = 3.0
 _PASSES = 6
-_NEGATIVES_PER_PASS = 2000
+_SENTENCES_PER_PASS = 2000
+# A word with log odds this high, as when several toxic texts and no clean one hold it, labels its sentences by itself.
+_PLAIN_INSULT = 2.3
 
 
 @dataclass(frozen=True)
@@ -75,12 +77,15 @@ def fit(
     kernel: SubsequenceKernel = SubsequenceKernel(),
     n_landmarks: int = 320,
     cost: float = 3.0,
+    disguise_cost: float = 0.3,
 ) -> ToxicityModel:
     """Train on labelled sentences, or on longer texts, whose sentences are then labelled as the training goes.
 
     Every sentence of a clean text is clean, and a toxic text lends its label to the sentence that currently scores
     highest (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Each pass adds the clean
-    sentences that violate the margin most. Without examples of both kinds, the model calls everything clean.
+    sentences that violate the margin most. Plain insults are also shown with a character inserted or left out, and
+    `disguise_cost` says how much catching those is worth against the `cost` of an error on a real sentence. Without
+    examples of both kinds, the model calls everything clean.
     """
     sentences = _Sentences(texts)
     vocabulary, is_clean = strings(sentences.vocabulary), ~toxic[sentences.text]
@@ -102,14 +107,21 @@ def fit(
         np.add.at(sums, (np.repeat(owners(offsets_of(lengths)), counts), landmark[own]), value[own])
         return sums @ whitening
 
-    margins, negatives = sentences.sums(np.isin(np.arange(len(vocabulary)), suspects) * suspicion), np.zeros(0, int)
+    is_suspect = np.isin(np.arange(len(vocabulary)), suspects)
+    is_insult = is_suspect & (suspicion >= _PLAIN_INSULT)
+    insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))
+    disguised = landmarks.matrix(_disguises([vocabulary[index] for index in np.flatnonzero(is_insult)])) @ whitening
+
+    margins, negatives = sentences.sums(is_suspect * suspicion), np.zeros(0, int)
     for _ in range(_PASSES):
         witnesses = np.flatnonzero(~is_clean & (margins == sentences.worst_per_text(margins)[sentences.text]))
         witnesses = witnesses[np.unique(sentences.text[witnesses], return_index=True)[1]]
-        hardest = np.flatnonzero(is_clean)[np.argsort(-margins[is_clean], kind="stable")[:_NEGATIVES_PER_PASS]]
+        hardest = np.flatnonzero(is_clean)[np.argsort(-margins[is_clean], kind="stable")[:_SENTENCES_PER_PASS]]
         negatives = np.union1d(negatives, hardest)
-        chosen = np.concatenate([witnesses, negatives])
-        direction, bias = _linear_svm(features(chosen), np.where(is_clean[chosen], -1.0, 1.0), cost)
+        chosen = np.concatenate([np.union1d(witnesses, insulting[:_SENTENCES_PER_PASS]), negatives])
+        signs = np.append(np.where(is_clean[chosen], -1.0, 1.0), np.ones(len(disguised)))
+        costs = np.repeat([cost, disguise_cost], [len(chosen), len(disguised)])
+        direction, bias = _linear_svm(np.vstack([features(chosen), disguised]), signs, costs)
         weights = whitening @ direction
         margins = sentences.sums(np.bincount(word, value * weights[landmark], len(vocabulary))) + bias
     return ToxicityModel(kernel, landmarks.words, weights, bias)
@@ -196,17 +208,24 @@ def _with_lookalikes(
     return [vocabulary[index] for index in np.argsort(-closeness, kind="stable")[:count]]
 
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def _disguises(words: list[str]) -> list[str]:
+    inserted = [f"{word[:at]}?{word[at:]}" for word in words for at in range(1, len(word), 1 + len(word) // 16)]
+    gapped = [word[:at] + word[at + 1 :] for word in words for at in range(1, len(word) - 1, 1 + len(word) // 16)]
+    return inserted + [word for word in gapped if len(word) >= 5]
+
+
+def _linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss by Newton steps (Chapelle, "Training a Support Vector Machine in the Primal")."""
     signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
     weights = np.zeros(signed.shape[1])
 
     def objective(candidate: np.ndarray) -> float:
-        return candidate @ candidate / cost + np.square(np.maximum(1 - signed @ candidate, 0)).sum()
+        return candidate @ candidate + costs @ np.square(np.maximum(1 - signed @ candidate, 0))
 
     while True:
-        support = signed[signed @ weights < 1]
-        target = np.linalg.solve(support.T @ support + np.eye(len(weights)) / cost, support.sum(axis=0))
+        is_support = signed @ weights < 1
+        weighted = signed[is_support].T * costs[is_support]
+        target = np.linalg.solve(weighted @ signed[is_support] + np.eye(len(weights)), weighted.sum(axis=1))
         better = min((weights + (target - weights) / 2**halvings for halvings in range(6)), key=objective)
         if objective(better) > objective(weights) * (1 - 1e-4):
             return weights[:-1], float(weights[-1])
