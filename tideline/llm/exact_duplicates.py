@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.joins import lookup, spread_join, thinned, without
-from tideline.sources.output import OutputFolder, append
+from tideline.sources.output import OutputFolder, Write
 from tideline.sources.staging import stage, stage_measuring, staging_scope, temporary_path
 from tideline.streaming.inbox import state_defaults
 
@@ -101,7 +101,8 @@ class ExactDeduplicator:
             firsts = batch.where("seen > 1").selectExpr("digest", "entry.locator AS first")
             hits = spread_join(arrivals, firsts, ["digest"]).where("locator != first").select("locator", "first")
             rows = lookup(arrivals, self._collisions(hits), ["locator"]).fillna({"variant": ""})
-            ledger.publish([append("documents", rows)])
+            # Even an empty batch is published, so that the ledger's version counts the stream's batches.
+            ledger.publish([Write("documents", rows.write.parquet, full=False)])
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from the first under their digest. Their own text becomes part of their key."""
