@@ -1,9 +1,9 @@
 """Working on Arrow batches of whole texts inside tasks, a bounded slice at a time."""
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from tideline.sources.shipping import ship_package
 
 SLICE_BYTES = 3 * 2**20
 
-# A task remembers results for this many distinct words, which takes about 80 MB.
-MEMO_WORDS = 500_000
+# A worker process remembers results for distinct words in this much memory, which holds over a million.
+MEMO_BYTES = 64 * 2**20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -144,17 +144,28 @@ class Words:
 class Memo:
     """A function of distinct words that computes only those it has not met.
 
-    When full it keeps the older half, where the frequent words are.
+    The results outlive the task, for the next ones that the same process runs under the same `key`, which must
+    therefore determine the function. When full, the memo keeps its older half, where the frequent words are.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
-        self._compute = compute
-        self._known = {}
-
-    def __call__(self, vocabulary: pa.Array) -> list:
-        if len(self._known) > MEMO_WORDS:
-            self._known = dict(islice(self._known.items(), MEMO_WORDS // 2))
-        known, words = self._known, strings(vocabulary)
-        if missing := [word for word in words if word not in known]:
-            known.update(zip(missing, self._compute(missing), strict=True))
-        return list(map(known.__getitem__, words))
+    def __init__(self, key: Hashable, compute: Callable[[list[str]], Iterable], value_type: pa.DataType):
+        self._compute, self._known = compute, _known_words(key, value_type)
+
+    def __call__(self, vocabulary: pa.Array) -> pa.Array:
+        words, values = self._known
+        if words.nbytes + values.nbytes > MEMO_BYTES:
+            words, values = words[: len(words) // 2], values[: len(words) // 2]
+        vocabulary, places = vocabulary.cast(words.type), np.full(len(vocabulary) + 1, -1)
+        places[pc.index_in(words, vocabulary).fill_null(len(vocabulary)).to_numpy()] = np.arange(len(words))
+        missing = np.flatnonzero(places[:-1] < 0)
+        places[missing] = len(words) + np.arange(len(missing))
+
+        new_words = vocabulary.take(missing)
+        values = pa.concat_arrays([values, pa.array(self._compute(strings(new_words)), values.type)])
+        self._known[:] = pa.concat_arrays([words, new_words]), values
+        return values.take(places[:-1])
+
+
+@lru_cache(maxsize=1)
+def _known_words(key: Hashable, value_type: pa.DataType) -> list[pa.Array]:
+    return [pa.array([], pa.large_string()), pa.array([], value_type)]

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.batches import Memo, lists, map_texts, offsets_of
-from tideline.llm.tokenizer import BYTE_OF_LETTER, ByteTokenizer, per_word, read_vocabulary
+from tideline.llm.batches import lists, map_texts, offsets_of
+from tideline.llm.tokenizer import BYTE_OF_LETTER, ByteTokenizer, read_vocabulary
 
 # A text that ends after a run of white space, or inside a contraction, is split differently from one that goes on.
 _SPLIT_ANEW = re.compile(r"[^\S\x1c-\x1f]{2,}|'[rvl]")
@@ -36,11 +36,11 @@ def with_prefix_counts(docs: DataFrame, vocabulary_file: str | None = None) -> D
     vocabulary = read_vocabulary(vocabulary_file)
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        counter = PrefixCounter(ByteTokenizer(vocabulary))
-        memo = Memo(lambda words: map(counter.packed_steps, words))
+        tokenizer = ByteTokenizer(vocabulary)
+        steps_of = tokenizer.per_word(PrefixCounter(tokenizer).packed_steps, np.dtype(np.int16))
 
         def count(texts: pa.Array) -> pa.Array:
-            steps, offsets = per_word(texts, memo, np.dtype(np.int16))
+            steps, offsets = steps_of(texts)
             totals = offsets_of(steps)
             return lists((totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets))).astype(np.int32), offsets)
 
@@ -88,10 +88,9 @@ class PrefixCounter:
         self._split = tokenizer.library.pre_tokenizer.pre_tokenize_str
         self._special = re.compile("|".join(map(re.escape, sorted(tokenizer.specials, reverse=True))) or "(?!)")
 
-    def packed_steps(self, word: str) -> bytes:
-        """By how much the count changes at each code point, as 16-bit integers."""
-        counts = self.counts(word)
-        return array("h", map(sub, counts[1:], counts)).tobytes()
+    def packed_steps(self, words: list[str]) -> list[bytes]:
+        """For each word, by how much the count changes at each code point, as 16-bit integers."""
+        return [array("h", map(sub, counts[1:], counts)).tobytes() for counts in map(self.counts, words)]
 
     def counts(self, text: str) -> list[int]:
         """A special string is ordinary text until its last character makes it one token."""

@@ -2,9 +2,10 @@
 
 import json
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _SPACES = " \t\n\v\f\r"
 _IS_SPACE = np.isin(np.arange(256), list(_SPACES.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Every white-space character beyond ASCII has one of these as the last byte but one of its UTF-8 form.
 _MAY_PRECEDE_SPACE_END = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 _WORDS_PER_CALL = 200
@@ -43,24 +45,6 @@ def read_vocabulary(path: str | None = None) -> str:
     return content
 
 
-def per_word(texts: pa.Array, memo: Memo, value_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The packed values that `memo` gives for each word, end to end, and the offsets that delimit the texts.
-
-    A word starts where white space follows something else. No token spans such a cut or depends on the other side.
-    """
-    data, offsets = utf8(texts)
-    spaces = np.flatnonzero(_IS_SPACE[data[2:]]) + 2
-    before = data[spaces - 1]
-    after_solid = np.where(before < 0x80, before > 0x20, ~_MAY_PRECEDE_SPACE_END[data[spaces - 2]])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_solid]] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-
-    words = from_utf8(data, cuts).dictionary_encode()
-    values, ends = utf8(pa.array(memo(words.dictionary), pa.large_binary()).take(words.indices))
-    return values.view(value_type), ends[np.searchsorted(cuts, offsets)] // value_type.itemsize
-
-
 class ByteTokenizer:
     """Gives the ids that `tokenizers` gives with `add_special_tokens=False`. Make one per task."""
 
@@ -70,6 +54,9 @@ class ByteTokenizer:
         self.library.no_padding()
         self.size = self.library.get_vocab_size()
         self.specials = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference(*self.specials)
+        self._may_start_word = _IS_SPACE | np.isin(np.arange(256), list(map(ord, marks)))
+        self._vocabulary = vocabulary
 
     @cached_property
     def spellings(self) -> list[bytes]:
@@ -80,20 +67,45 @@ class ByteTokenizer:
             for token in map(self.library.id_to_token, range(self.size))
         ]
 
-    def encoder(self):
+    def encoder(self) -> Callable:
         """A function from texts to their ids, end to end, and the offsets that delimit them."""
-        memo = Memo(self._encode_words)
-        return lambda texts: per_word(texts, memo, TOKEN_TYPE)
+        return self.per_word(self._encode_words, TOKEN_TYPE)
+
+    def per_word(self, compute: Callable[[list[str]], Iterable[bytes]], value_type: np.dtype) -> Callable:
+        """Like `encoder`, for any values that `compute` packs for each word and that depend on the vocabulary alone."""
+        memo = Memo((compute.__qualname__, self._vocabulary), compute, pa.large_binary())
+
+        def apply(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            data, offsets = utf8(texts)
+            cuts = self._word_cuts(data, offsets)
+            words = from_utf8(data, cuts).dictionary_encode()
+            values, ends = utf8(memo(words.dictionary).take(words.indices))
+            return values.view(value_type), ends[np.searchsorted(cuts, offsets)] // value_type.itemsize
+
+        return apply
+
+    def _word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cut where white space follows anything else, and where punctuation that no special string has follows A-Z.
+
+        No token spans such a cut or depends on its other side.
+        """
+        at = np.flatnonzero(self._may_start_word[data[2:]]) + 2
+        before = data[at - 1]
+        after_solid = np.where(before < 0x80, before > 0x20, ~_MAY_PRECEDE_SPACE_END[data[at - 2]])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[at[_IS_LETTER[before] | after_solid & _IS_SPACE[data[at]]]] = is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
 
     @cached_property
     def _token_sizes(self) -> np.ndarray:
         return np.array([len(spelling) for spelling in self.spellings])
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        inner = [word for word in words if word[0] in _SPACES and word[-1].isprintable() and word[-1] != " "]
+        joins = [word[0] in _SPACES and word[-1].isprintable() and word[-1] != " " for word in words]
+        inner = list(compress(words, joins))
         runs = (inner[first : first + _WORDS_PER_CALL] for first in range(0, len(inner), _WORDS_PER_CALL))
-        encoded = dict(zip(inner, (ids for run in runs for ids in self._encode_run(run))))
-        return [encoded.get(word) or next(self._encode_run([word])) for word in words]
+        joined = chain.from_iterable(map(self._encode_run, runs))
+        return [next(joined if is_inner else self._encode_run([word])) for word, is_inner in zip(words, joins)]
 
     def _encode_run(self, words: list[str]) -> Iterator[bytes]:
         """Encode words that stay apart when joined in one call, and divide the ids by their sizes in bytes."""

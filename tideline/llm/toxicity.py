@@ -49,15 +49,15 @@ class ToxicityModel:
     def scorer(self) -> Callable[[pa.Array], pa.Array]:
         landmarks = Landmarks(self.kernel, self.landmarks)
 
-        def weigh(words: list[str]) -> list[float]:
+        def weigh(words: list[str]) -> np.ndarray:
             word, landmark, value = landmarks.compare(words)
-            return np.bincount(word, value * self.weights[landmark], len(words)).tolist()
+            return np.bincount(word, value * self.weights[landmark], len(words)).astype(float)
 
-        memo = Memo(weigh)
+        memo = Memo((self.kernel, self.weights.tobytes(), *self.landmarks), weigh, pa.float64())
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = _Sentences(texts)
-            margins = sentences.sums(np.array(memo(sentences.vocabulary), float)) + self.bias
+            margins = sentences.sums(memo(sentences.vocabulary).to_numpy()) + self.bias
             return pa.array(0.5 + 0.5 * np.tanh(_SLOPE / 2 * sentences.worst_per_text(margins)))
 
         return score
