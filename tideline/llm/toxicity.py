@@ -31,7 +31,7 @@ _PLAIN_INSULT = 2.3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The margin of a sentence is `bias` plus, for each word, its kernel values with the `landmarks` times `weights`."""
+    """A sentence's margin is `bias` plus, for each word, its kernel values with the `landmarks` times `weights`."""
 
     kernel: SubsequenceKernel
     landmarks: list[str]
@@ -77,15 +77,15 @@ def fit(
     kernel: SubsequenceKernel = SubsequenceKernel(),
     n_landmarks: int = 320,
     cost: float = 3.0,
-    disguise_cost: float = 0.3,
+    resemblance: float = 0.2,
 ) -> ToxicityModel:
     """Train on labelled sentences, or on longer texts, whose sentences are then labelled as the training goes.
 
     Every sentence of a clean text is clean, and a toxic text lends its label to the sentence that currently scores
     highest (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Each pass adds the clean
-    sentences that violate the margin most. Plain insults are also shown with a character inserted or left out, and
-    `disguise_cost` says how much catching those is worth against the `cost` of an error on a real sentence. Without
-    examples of both kinds, the model calls everything clean.
+    sentences that violate the margin most. Plain insults are also shown inside clean sentences with a character
+    inserted or left out, unless their kernel value with some clean word reaches `resemblance`, since such leeway would
+    then cause false alarms. Without examples of both kinds, the model calls everything clean.
     """
     sentences = _Sentences(texts)
     vocabulary, is_clean = strings(sentences.vocabulary), ~toxic[sentences.text]
@@ -94,7 +94,7 @@ def fit(
 
     suspicion = _suspicion(sentences, toxic)
     suspects = _covering_words(sentences, toxic, suspicion, n_landmarks // 2)
-    landmarks = Landmarks(kernel, _with_lookalikes(kernel, vocabulary, suspects, suspicion, n_landmarks))
+    landmarks = Landmarks(kernel, _with_lookalikes(kernel, vocabulary, suspects, n_landmarks))
     whitening = landmarks.whitening()
     word, landmark, value = landmarks.compare(vocabulary)
     entries = offsets_of(np.bincount(word, minlength=len(vocabulary)))
@@ -110,7 +110,11 @@ def fit(
     is_suspect = np.isin(np.arange(len(vocabulary)), suspects)
     is_insult = is_suspect & (suspicion >= _PLAIN_INSULT)
     insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))
-    disguised = landmarks.matrix(_disguises([vocabulary[index] for index in np.flatnonzero(is_insult)])) @ whitening
+    clean_words = sentences.ids[np.repeat(is_clean, np.diff(sentences.offsets))]
+    confusable = {landmarks.words[index] for index in landmark[np.isin(word, clean_words) & (value >= resemblance)]}
+    distinctive = sorted({vocabulary[index] for index in np.flatnonzero(is_insult)} - confusable)
+    disguised = landmarks.matrix(_disguises(distinctive)) @ whitening
+    disguised += features(np.resize(np.flatnonzero(is_clean), len(disguised)))
 
     margins, negatives = sentences.sums(is_suspect * suspicion), np.zeros(0, int)
     for _ in range(_PASSES):
@@ -120,8 +124,7 @@ def fit(
         negatives = np.union1d(negatives, hardest)
         chosen = np.concatenate([np.union1d(witnesses, insulting[:_SENTENCES_PER_PASS]), negatives])
         signs = np.append(np.where(is_clean[chosen], -1.0, 1.0), np.ones(len(disguised)))
-        costs = np.repeat([cost, disguise_cost], [len(chosen), len(disguised)])
-        direction, bias = _linear_svm(np.vstack([features(chosen), disguised]), signs, costs)
+        direction, bias = _linear_svm(np.vstack([features(chosen), disguised]), signs, cost)
         weights = whitening @ direction
         margins = sentences.sums(np.bincount(word, value * weights[landmark], len(vocabulary))) + bias
     return ToxicityModel(kernel, landmarks.words, weights, bias)
@@ -133,7 +136,8 @@ class _Sentences:
     def __init__(self, texts: pa.Array):
         words = Words.of(texts)
         data, ends = utf8(words.vocabulary)
-        is_start = np.append(True, np.isin(data[ends[1:] - 1], list(b".!?"))[words.ids])
+        last_bytes = np.pad(data, (1, 0))[ends[1:]]
+        is_start = np.append(True, np.isin(last_bytes, list(b".!?"))[words.ids])
         is_start[words.offsets] = True
         starts = np.flatnonzero(is_start)
         stretches = -(-np.diff(starts) // _SENTENCE_WORDS)
@@ -198,9 +202,7 @@ def _covering_words(sentences: _Sentences, toxic: np.ndarray, suspicion: np.ndar
     return np.array(list(dict.fromkeys([*voted, *nearly[np.argsort(-suspicion[nearly], kind="stable")]]))[:limit])
 
 
-def _with_lookalikes(
-    kernel: SubsequenceKernel, vocabulary: list[str], suspects: np.ndarray, suspicion: np.ndarray, count: int
-) -> list[str]:
+def _with_lookalikes(kernel: SubsequenceKernel, vocabulary: list[str], suspects: np.ndarray, count: int) -> list[str]:
     """Landmarks: the suspects and the words closest to them, since the boundary has to be drawn between those."""
     word, _, value = Landmarks(kernel, [vocabulary[index] for index in suspects]).compare(vocabulary)
     closeness = np.zeros(len(vocabulary))
@@ -214,18 +216,17 @@ def _disguises(words: list[str]) -> list[str]:
     return inserted + [word for word in gapped if len(word) >= 5]
 
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """Minimise the squared hinge loss by Newton steps (Chapelle, "Training a Support Vector Machine in the Primal")."""
     signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
     weights = np.zeros(signed.shape[1])
 
     def objective(candidate: np.ndarray) -> float:
-        return candidate @ candidate + costs @ np.square(np.maximum(1 - signed @ candidate, 0))
+        return candidate @ candidate + cost * np.square(np.maximum(1 - signed @ candidate, 0)).sum()
 
     while True:
-        is_support = signed @ weights < 1
-        weighted = signed[is_support].T * costs[is_support]
-        target = np.linalg.solve(weighted @ signed[is_support] + np.eye(len(weights)), weighted.sum(axis=1))
+        support = signed[signed @ weights < 1]
+        target = np.linalg.solve(support.T @ support + np.eye(len(weights)) / cost, support.sum(axis=0))
         better = min((weights + (target - weights) / 2**halvings for halvings in range(6)), key=objective)
         if objective(better) > objective(weights) * (1 - 1e-4):
             return weights[:-1], float(weights[-1])
