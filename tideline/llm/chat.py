@@ -100,7 +100,8 @@ def read_back(formatted: DataFrame, vocabulary_file: str | None = None) -> DataF
         return F.struct(*(unescape(turn[name]).alias(name) for name in ("role", "text", "loss_text")))
 
     decoded = formatted.withColumn("turns", map_batches(F.struct("input_ids", "loss_mask"), _DECODED, decode_all))
-    return decoded.withColumns({"transcript": F.col("turns.transcript"), "turns": F.transform("turns.turns", unescaped)})
+    decoded = decoded.withColumn("transcript", F.col("turns.transcript"))
+    return decoded.withColumn("turns", F.transform("turns.turns", unescaped))
 
 
 def transcript_digests(formatted: DataFrame, vocabulary_file: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from tideline.llm.edit_search import PassageIndex
 from tideline.llm.rows import ROW, row_key, without_rows
 from tideline.sources.staging import stage
 
-_MATCH = pa.struct([("item_id", pa.int64()), ("item_words", pa.int64()), ("edits", pa.int64()), ("end_word", pa.int64())])
+_MATCH = pa.struct([(name, pa.int64()) for name in ("item_id", "item_words", "edits", "end_word")])
 _MATCHES = "array<struct<item_id: long, item_words: long, edits: long, end_word: long>>"
 
 
@@ -57,8 +57,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     """At least one list of items. None is larger than `block_bytes`, unless it is a single item."""
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    items = items.withColumn("size", F.octet_length("text") + 8)
     block, size = [], 0
-    for item in items.withColumn("size", F.octet_length("text") + 8).orderBy("size", "text", "item_id").toLocalIterator():
+    for item in items.orderBy("size", "text", "item_id").toLocalIterator():
         if block and size + item.size > block_bytes:
             yield block
             block, size = [], 0

@@ -145,7 +145,8 @@ class _SizeGroup:
         self._walks = walks_reaching(int(lengths.min()), math.ceil((edits * lengths.min() / lengths).max()), recall)
         keys = np.concatenate([keys for _, keys in self._walks.keys(symbols, offsets[items])], axis=2).ravel()
         order = np.argsort(keys)
-        self._keys, self._items, self._filter = keys[order], items.astype(np.int32)[order % len(items)], _HashFilter(keys)
+        self._keys, self._items = keys[order], items.astype(np.int32)[order % len(items)]
+        self._filter = _HashFilter(keys)
 
     def candidates(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(start, item) for the windows that agree with an item in all coordinates of some sample."""

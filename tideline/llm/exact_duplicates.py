@@ -31,7 +31,8 @@ _UNLOAD_BETWEEN_BATCHES = {
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case and nothing else changed; null becomes empty."""
     is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
     return F.coalesce(lowered, F.lit(""))
 
 
@@ -92,7 +93,7 @@ class ExactDeduplicator:
         )
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch to the ledger, unless it got there before a crash. Reading the batch is what commits the state."""
+        """Add a batch to the ledger, unless it got there before a crash. Reading the batch commits the state."""
         with staging_scope(self.spark):
             batch, ledger = stage(batch, self.spark), self._ledger()
             if ledger.version > batch_id:

@@ -103,7 +103,7 @@ def _summarise(width: int, banding: Banding, texts: pa.Array) -> pa.Array:
     shingles, offsets = shingle_sets(texts, width)
     digests = pa.array([xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])], pa.binary())
     buckets = lists(banding.buckets(shingles, offsets).ravel(), banding.bands * np.arange(len(texts) + 1))
-    return pa.StructArray.from_arrays([pa.array(np.diff(offsets)), digests, buckets], ["n_shingles", "digest", "buckets"])
+    return pa.StructArray.from_arrays([np.diff(offsets), digests, buckets], ["n_shingles", "digest", "buckets"])
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -180,7 +180,9 @@ def _across_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction, exh
     return tiles.mapInArrow(partial(_compare_tiles, threshold, exhaustive), _PAIRS).distinct()
 
 
-def _compare_tiles(threshold: Fraction, exhaustive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    threshold: Fraction, exhaustive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members, offsets = batch["members"].flatten(), offsets_of(batch["members"].value_lengths().to_numpy())
         roots, nodes, sizes = (members.field(name).to_numpy() for name in ("root", "node", "size"))
@@ -241,8 +243,9 @@ def _joined(roots: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: Frac
         return roots
     own = thinned(sets.select("node", "shingles"), pairs, ["node"])
     others = thinned(sets.selectExpr("node AS other", "shingles AS other_shingles"), pairs, ["other"])
-    shared, both = F.size(F.array_intersect("shingles", "other_shingles")), F.size("shingles") + F.size("other_shingles")
-    linked = shared.cast("long") * (threshold.denominator + threshold.numerator) >= both.cast("long") * threshold.numerator
+    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    both = F.size("shingles").cast("long") + F.size("other_shingles")
+    linked = shared * (threshold.denominator + threshold.numerator) >= both * threshold.numerator
     links = spread_join(spread_join(pairs, own, ["node"]), others, ["other"]).where(linked)
     links, confirmed = stage_counting(links.selectExpr("node", "other AS root"), F.lit(True))
     if not confirmed:

@@ -18,6 +18,7 @@ from tideline.sources.staging import stage
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # State 0 is the start of a string, or any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
 
@@ -33,7 +34,7 @@ class Rule:
 
 
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -57,7 +58,8 @@ def train_markov_model(samples: DataFrame, smoothing: float = 0.5) -> MarkovMode
     Rows with a null are ignored and repeated rows count again. Unless both labels occur, the model reports nothing.
     """
     steps = samples.select("value", "is_random").dropna().select("is_random", F.explode(_steps(F.col("value"))))
-    counts = Counter({(label, step): count for label, step, count in steps.groupBy("is_random", "col").count().collect()})
+    counted = steps.groupBy("is_random", "col").count().collect()
+    counts = Counter({(label, step): count for label, step, count in counted})
     totals = Counter()
     for (label, step), count in counts.items():
         totals[label, step // _STATES] += count
@@ -139,21 +141,22 @@ def with_secrets(docs: DataFrame, model: MarkovModel, min_length: int = 20, min_
 
 def redacted(mask: str = "*") -> Column:
     """`text` with every character inside its `secrets` replaced by `mask`."""
-    hidden = F.flatten(F.transform("secrets", lambda span: F.sequence(span.start, span.end - 1)))
-    edges = _let(
-        F.sort_array(F.array_distinct(hidden)),
-        lambda at: F.arrays_zip(F.array_prepend(at, -1).alias("after"), F.array_append(at, F.length("text")).alias("to")),
-    )
+
+    def around(places: Column) -> Column:
+        before, after = F.array_prepend(places, -1), F.array_append(places, F.length("text"))
+        return F.arrays_zip(before.alias("after"), after.alias("to"))
 
     def kept_parts(characters: Column) -> Column:
-        return F.transform(edges, lambda gap: F.array_join(F.slice(characters, gap.after + 2, gap.to - gap.after - 1), ""))
+        hidden = F.flatten(F.transform("secrets", lambda span: F.sequence(span.start, span.end - 1)))
+        gaps = _let(F.sort_array(F.array_distinct(hidden)), around)
+        return F.transform(gaps, lambda gap: F.slice(characters, gap.after + 2, gap.to - gap.after - 1))
 
-    masked = F.array_join(_let(F.split("text", ""), kept_parts), mask)
-    return F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+    parts = F.transform(_let(F.split("text", ""), kept_parts), lambda part: F.array_join(part, ""))
+    return F.when(F.size("secrets") > 0, F.array_join(parts, mask)).otherwise(F.col("text"))
 
 
 def _spans(text: Column, rule: Rule, accept=lambda value: F.lit(True)) -> Column:
-    """Spark gives the matches of a pattern and the gaps between them; positions are the running sums of their lengths."""
+    """Spark gives the matches of a pattern and the gaps between them; positions are running sums of their lengths."""
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
@@ -183,11 +186,12 @@ def _running_sums(values: Column) -> Column:
 
 def _steps(value: Column) -> Column:
     """The steps of the chain through a string, each numbered by the states that it leaves and enters."""
+
+    def numbered(states: Column) -> Column:
+        return F.transform(states, lambda state, at: F.coalesce(F.get(states, at - 1), F.lit(0)) * _STATES + state)
+
     states = F.transform(F.split(value, ""), lambda character: F.position(character, F.lit(ALPHABET)))
-    steps = _let(
-        states, lambda own: F.transform(own, lambda state, at: F.coalesce(F.get(own, at - 1), F.lit(0)) * _STATES + state)
-    )
-    return F.when(value != "", steps).otherwise(F.array())
+    return F.when(value != "", _let(states, numbered)).otherwise(F.array())
 
 
 def _let(value: Column, use) -> Column:

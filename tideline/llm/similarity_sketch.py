@@ -60,7 +60,8 @@ def fast_sketches(shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.nd
         unfilled = sketches[active].max(axis=1) == _EMPTY_BIN
         if not unfilled.all():
             stays = np.repeat(unfilled, lengths)
-            shingles, first_bin, active, lengths = shingles[stays], first_bin[stays], active[unfilled], lengths[unfilled]
+            shingles, first_bin = shingles[stays], first_bin[stays]
+            active, lengths = active[unfilled], lengths[unfilled]
     return sketches
 
 

@@ -30,7 +30,7 @@ BYTE_OF_LETTER = {chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE els
 
 
 def read_vocabulary(path: str | None = None) -> str:
-    """The JSON of a `tokenizers` file, by default from the folder in TOKENIZER_DIR. Executors need not have the file."""
+    """The JSON of a `tokenizers` file, by default from the folder in TOKENIZER_DIR. Executors need not have it."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     content = Path(path).read_text(encoding="utf-8")
     settings = json.loads(content)
