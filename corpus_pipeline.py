@@ -26,7 +26,7 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id. Texts without words stay."""
+    """Of documents linked by 80% of their five-word shingles, keep the smallest id. Texts without words stay."""
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
