@@ -1,5 +1,7 @@
 """Strict JSON reading. On its own, `from_json` accepts single quotes, NaN and any text after the first value."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,16 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_
 STRING_MARK = " "
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
+# Everything up to the next number outside a string, and that number, if it is valid and stands as a value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_RESPELLED_FIELD = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE])'
+
+# Drawn anew in every process, so that no text can have been written to hold it.
+_END = uuid.uuid4().hex
+
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """The given fields (a DDL list) of a text that is exactly one JSON object; null for any other text.
@@ -18,16 +30,25 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     The text is parsed as the first element of an array. The marker behind it is reached only if nothing is missing
     from the text and nothing follows it.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"here"}]'))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END}"}}]'))
     parsed = F.from_json(framed, f"array<struct<{fields}, _end string>>", STRICT)
-    whole = F.filter(F.array(parsed), lambda values: (F.size(values) == 2) & (F.get(values, 1)["_end"] == "here"))
+    whole = F.filter(F.array(parsed), lambda values: (F.size(values) == 2) & (F.get(values, 1)["_end"] == _END))
     return F.get(F.get(whole, 0), 0)
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether a text is exactly one JSON value of any type."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"_end"]')), "array<string>", STRICT)
-    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit("_end")))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", STRICT)
+    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_END)))
+
+
+def keep_number_spelling(text: ColumnOrName) -> Column:
+    """Put the numbers of a JSON text in quotes, since Spark would read `1.10`, `1e3` or `-0` into a string respelled.
+
+    Texts without such a number are left alone, and no text that is not JSON becomes JSON.
+    """
+    text = as_column(text)
+    return F.when(text.rlike(_RESPELLED_FIELD), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
 
 
 def string_value(variant: Column) -> Column:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import is_success, stack_rows, with_costly_columns
 from tideline.functions.dates import calendar_date, is_well_shaped
-from tideline.functions.json_text import STRING_MARK, is_json, mark_strings, marked_type, parse_object
+from tideline.functions.json_text import (
+    STRING_MARK,
+    is_json,
+    keep_number_spelling,
+    mark_strings,
+    marked_type,
+    parse_object,
+)
 from tideline.functions.paths import url_host
 from tideline.functions.text import whole_number
 from tideline.operators.joins import spread_join
@@ -40,7 +47,7 @@ def _resource_list(body: Column, entry_type: str, key_prefix: str = "") -> Colum
 def with_resources(polls: DataFrame, *fields: str) -> DataFrame:
     """Add `resources`, the given fields of each listed resource in order. It is null if the poll is unreadable."""
     entry_type = "struct<" + ", ".join(f"{field} string" for field in fields) + ">"
-    return with_costly_columns(polls, resources=_resource_list(F.col("body"), entry_type))
+    return with_costly_columns(polls, resources=_resource_list(keep_number_spelling("body"), entry_type))
 
 
 def readable_listings(polls: DataFrame, *fields: str) -> DataFrame:
