@@ -1,22 +1,19 @@
 """Telling a resource's format from its link, name, media type and size."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.paths import extension
 from tideline.functions.text import ascii_upper, content_hash, whole_number
-from tideline.models.training import save_and_load
 from tideline.operators import catalogs
+from tideline.operators.joins import lookup, spread_join
 from tideline.operators.ordered import last_per_key
 from tideline.sources.staging import stage
 from tideline.store.workspace import Workspace
 
-# The model has one weight per format and hashed clue. Formats are free text, so it learns the commonest only.
-MODEL_FORMATS = 256
-HASHED_CLUES = 2**12
+_SMOOTHING = 0.1
+# Logarithms are kept as whole numbers of this fraction, so that their sums do not depend on the order of the rows.
+_LOG_UNIT = 1e-6
 
 # How many times the ending of the link counts, against the many and mostly idle words of a name.
 _ENDING_WEIGHT = 3
@@ -42,18 +39,38 @@ def _clues() -> Column:
     return F.array_compact(F.concat(F.array_repeat(F.concat(F.lit("ending:"), ending), _ENDING_WEIGHT), facts, words))
 
 
-def fit_format_model(training: DataFrame) -> PipelineModel | None:
-    """A naive Bayes model from `clues` to `predicted`; None without examples. It only counts, so reruns are equal."""
-    commonest = training.groupBy("declared").count().orderBy(F.desc("count"), "declared").take(MODEL_FORMATS)
-    if not commonest:
-        return None
-    formats = [row.declared for row in commonest]
-    labelled = training.withColumn("label", F.array_position(F.lit(formats), F.col("declared")) - 1).where("label >= 0")
-    hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_CLUES)
-    classifier = NaiveBayes(smoothing=1.0).fit(hasher.transform(labelled))
-    return PipelineModel(
-        [hasher, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=formats)]
+def fit_format_model(training: DataFrame) -> DataFrame:
+    """A naive Bayes model as a table, with a row for each `clue` and `format` that occur together, however rare.
+
+    A format's score is its `prior`, plus `per_clue` for every clue of the resource, plus the `weight` of each that it
+    has been seen with. A null clue stands for the examples themselves, and carries their `count`.
+    """
+    clues = training.selectExpr("declared AS format", "explode(array_append(clues, NULL)) AS clue")
+    counts = stage(clues.groupBy("clue", "format").count())
+    known_clues = counts.select("clue").distinct().count()
+    formats = counts.groupBy("format").agg(
+        _log(F.expr("sum(count) FILTER (WHERE clue IS NULL)")).alias("prior"),
+        _log(_SMOOTHING / (F.sum("count") + _SMOOTHING * known_clues)).alias("per_clue"),
     )
+    return spread_join(counts, formats, ["format"]).withColumn("weight", _log(1 + F.col("count") / _SMOOTHING))
+
+
+def predict_formats(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add `predicted`: the best format that shares a clue with the example, else the commonest, else null.
+
+    Examples with the same clues are scored once.
+    """
+    clues = examples.select("clues").distinct().select("clues", F.explode("clues").alias("clue"))
+    score = F.max(F.col("prior") + F.size("clues") * F.col("per_clue")) + F.sum("weight")
+    scores = spread_join(clues, model, ["clue"]).groupBy("clues", "format").agg(score.alias("score"))
+    best = last_per_key(scores, ["clues"], ["score", "format"])
+    commonest = model.where("clue IS NULL").select(F.max(F.struct("count", "format"))["format"]).scalar()
+    predicted = F.coalesce("format", commonest).alias("predicted")
+    return lookup(examples, best, ["clues"]).select(*examples.columns, predicted)
+
+
+def _log(value: Column) -> Column:
+    return F.round(F.log(value) / _LOG_UNIT).cast("bigint")
 
 
 def infer_resource_format(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,9 +80,5 @@ def infer_resource_format(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     work = Workspace(spark, data_dir, out_dir)
     examples = stage(format_examples(work["catalog_polls"]))
-    model = fit_format_model(examples.where("declared IS NOT NULL AND NOT held_out"))
-    if model is None:
-        scored = examples.withColumn("predicted", F.lit(None).cast("string"))
-    else:
-        scored = save_and_load(work.output, "format_model", model).transform(examples)
-    return scored.select("url", "declared", "held_out", "predicted")
+    model = work.output.save("format_model", fit_format_model(examples.where("declared IS NOT NULL AND NOT held_out")))
+    return predict_formats(examples, model).select("url", "declared", "held_out", "predicted")
