@@ -28,6 +28,13 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def read(self, path: str) -> bytes:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, path: str, content: bytes) -> None:
         """Make a new file."""
         stream = self._hadoop.create(self._path(path), False)

@@ -6,21 +6,30 @@
 
 A batch is written under a hidden name and then renamed, so readers see all of it or none. Nothing that was published
 is ever changed or removed. The file system must rename folders atomically, as HDFS and POSIX file systems do.
+
+Batches that would add no rows are not published. Now and then a batch lists the parts that still count, so that
+opening the folder does not take longer the more batches it has had.
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.session import run_side_by_side
 from tideline.sources.filesystem import FileSystem
 
 _FULL = ".full"
+_INDEX = "_earlier_parts.json"
+
+BATCHES_PER_INDEX = 64
 
 
 class WriteConflict(RuntimeError):
@@ -29,22 +38,34 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    """New files for one table, which `save` writes to a given path. Make one with `append` or `replace`."""
+    """New files for one table. Make one with `append` or `replace`.
+
+    `save` writes them to a given path. It returns 0 to say that there were no rows, and so nothing to publish.
+    """
 
     table: str
-    save: Callable[[str], None]
+    save: Callable[[str], int | None]
     full: bool
     schema: StructType | None = None
     exclusive: Sequence[str] = ()
+    rival_tables: Sequence[str] = ()
 
     @property
     def folder(self) -> str:
         return self.table + _FULL if self.full else self.table
 
 
-def append(table: str, rows: DataFrame, exclusive: Sequence[str] = ()) -> Write:
-    """Add rows. They are refused if another writer has meanwhile added rows equal in the `exclusive` columns."""
-    return Write(table, rows.write.parquet, full=False, schema=rows.schema, exclusive=exclusive)
+def append(table: str, rows: DataFrame, exclusive: Sequence[str] = (), rival_tables: Sequence[str] = ()) -> Write:
+    """Add rows. They are refused if another writer has meanwhile added rows that are equal in the `exclusive` columns,
+    to this table or to one of the `rival_tables`.
+    """
+
+    def save(path: str) -> int:
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        return written.get["rows"]
+
+    return Write(table, save, False, rows.schema, exclusive, rival_tables)
 
 
 def replace(table: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Write:
@@ -63,6 +84,11 @@ class _Part:
     path: str
     full: bool
 
+    @classmethod
+    def at(cls, path: str) -> "_Part":
+        folder = path.rpartition("/")[2]
+        return cls(folder.removesuffix(_FULL), path, folder.endswith(_FULL))
+
 
 class OutputFolder:
     """The tables under `root` as they stood when it was opened or last published to."""
@@ -75,6 +101,7 @@ class OutputFolder:
         self._parts: list[_Part] = []
         self._schemas: dict[str, StructType] = {}
         self._by_others: list[_Part] = []
+        self._skip_to_last_index()
         self._catch_up()
 
     def reopen(self) -> "OutputFolder":
@@ -117,22 +144,27 @@ class OutputFolder:
         """Write all batches side by side, then make them visible one after another, in the order given."""
         drafts = {f"_draft-{uuid.uuid4().hex}": batch for batch in batches}
         try:
-            self._write_drafts(drafts)
-            for draft, batch in drafts.items():
-                self._reveal(draft, batch)
+            for draft, batch in self._write_drafts(drafts).items():
+                self._schemas.update({write.table: write.schema for write in drafts[draft]})
+                if batch:
+                    self._reveal(draft, batch)
         finally:
             for draft in drafts:
                 self._files.remove(f"{self.root}/{draft}")
 
-    def _write_drafts(self, drafts: dict[str, Sequence[Write]]) -> None:
+    def _write_drafts(self, drafts: dict[str, Sequence[Write]]) -> dict[str, list[Write]]:
+        """Returns the writes of each draft that have something to publish."""
+
+        def save(draft: str, write: Write) -> bool:
+            if is_empty := write.save(path := f"{self.root}/{draft}/{write.folder}") == 0:
+                self._files.remove(path)
+            return not is_empty
+
         for draft in drafts:
             self._files.make_folder(f"{self.root}/{draft}/{draft}.owner")
-        saves = [
-            partial(write.save, f"{self.root}/{draft}/{write.folder}")
-            for draft, batch in drafts.items()
-            for write in batch
-        ]
-        run_side_by_side(self.spark, saves)
+        saves = [partial(save, draft, write) for draft, batch in drafts.items() for write in batch]
+        has_rows = iter(run_side_by_side(self.spark, saves))
+        return {draft: [write for write in batch if next(has_rows)] for draft, batch in drafts.items()}
 
     def _reveal(self, draft: str, batch: Sequence[Write]) -> None:
         source = f"{self.root}/{draft}"
@@ -141,16 +173,17 @@ class OutputFolder:
             for write in batch:
                 self._refuse_overlap(write, f"{source}/{write.folder}")
             target = self._next_batch()
+            if (self.version + 1) % BATCHES_PER_INDEX == 0:
+                self._write_index(f"{source}/{_INDEX}")
             self._files.rename(source, target)
             if self._files.exists(f"{target}/{draft}.owner"):
                 break
             # Another writer took the number first, so the rename put the draft inside that batch, still hidden.
             self._files.rename(f"{target}/{draft}", source)
         self._record([write.folder for write in batch])
-        self._schemas.update({write.table: write.schema for write in batch})
 
     def _refuse_overlap(self, write: Write, draft_path: str) -> None:
-        others = [part for part in self._by_others if part.table == write.table]
+        others = [part for part in self._by_others if part.table in (write.table, *write.rival_tables)]
         if not others:
             return
         if write.full or any(part.full for part in others):
@@ -161,6 +194,23 @@ class OutputFolder:
             if not reader.parquet(draft_path).distinct().intersect(theirs).isEmpty():
                 raise WriteConflict(f"another writer added {write.table} with the same {', '.join(write.exclusive)}")
 
+    def _write_index(self, path: str) -> None:
+        current = [folder for table in {part.table for part in self._parts} for folder in self.paths(table)]
+        self._files.remove(path)
+        self._files.write(path, json.dumps([folder.removeprefix(self.root) for folder in current]).encode())
+
+    def _skip_to_last_index(self) -> None:
+        def is_missing(index: int) -> bool:
+            return not self._files.exists(f"{self._batch(index * BATCHES_PER_INDEX)}/{_INDEX}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if last := bisect_left(range(beyond), True, lo=1, key=is_missing) - 1:
+            self.version = last * BATCHES_PER_INDEX - 1
+            listed = json.loads(self._files.read(f"{self._next_batch()}/{_INDEX}"))
+            self._parts = [_Part.at(self.root + folder) for folder in listed]
+
     def _catch_up(self) -> list[_Part]:
         known = len(self._parts)
         while names := self._files.children(self._next_batch()):
@@ -168,10 +218,11 @@ class OutputFolder:
         return self._parts[known:]
 
     def _record(self, folders: list[str]) -> None:
-        for folder in folders:
-            path = f"{self._next_batch()}/{folder}"
-            self._parts.append(_Part(folder.removesuffix(_FULL), path, folder.endswith(_FULL)))
+        self._parts += [_Part.at(f"{self._next_batch()}/{folder}") for folder in folders]
         self.version += 1
 
     def _next_batch(self) -> str:
-        return f"{self.root}/batch-{self.version + 1:06d}"
+        return self._batch(self.version + 1)
+
+    def _batch(self, number: int) -> str:
+        return f"{self.root}/batch-{number:06d}"
