@@ -7,6 +7,7 @@ from tideline.operators import history
 from tideline.operators.graphs import follow_links
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import lookup
+from tideline.operators.links import Histories
 from tideline.operators.ordered import aggregate, last_before, scan
 from tideline.sources.staging import stage
 
@@ -16,7 +17,7 @@ def walk_ancestry(commits: DataFrame, tags: DataFrame, histories: DataFrame) ->
 
     Branches are those of `commits`. Parents are looked up in `histories`, which may hold more.
     """
-    heads = history.branch_heads(commits).selectExpr(
+    heads = history.branch_heads(Histories(commits)).selectExpr(
         "repo", "'branch' AS ref_type", "branch AS name", "head_id AS commit_id"
     )
     starts = stage(heads.union(tags.selectExpr("repo", "'tag'", "tag", "commit_id")))

@@ -7,6 +7,7 @@ from tideline.functions.columns import only_if
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import lookup, spread_join
+from tideline.operators.links import Histories
 from tideline.operators.writes import REQUEST_ORDER
 from tideline.sources.staging import stage
 
@@ -25,17 +26,17 @@ def deletion_verdict(branch_exists: Column) -> Column:
     return F.when(~branch_exists, "not_found").when(F.expr("branch = default_branch"), "invalid").otherwise("ok")
 
 
-def judge_creations(requests: DataFrame, commits: DataFrame) -> DataFrame:
+def judge_creations(requests: DataFrame, histories: Histories) -> DataFrame:
     """Add `status`, and for accepted requests the `seq` and `commit_id` at which the new branch starts."""
-    heads = history.branch_heads(commits)
+    heads = history.branch_heads(histories)
     bases = heads.selectExpr("repo", "branch AS base_branch", "head_seq AS seq", "head_id AS commit_id")
     known = lookup(lookup(requests, bases, ["repo", "base_branch"]), heads, BRANCH)
     return _first_per_branch(known.withColumn("status", creation_verdict(F.isnotnull("seq"), F.isnotnull("head_seq"))))
 
 
-def judge_deletions(requests: DataFrame, repos: DataFrame, commits: DataFrame) -> DataFrame:
+def judge_deletions(requests: DataFrame, repos: DataFrame, histories: Histories) -> DataFrame:
     """Add `status`, and for accepted requests the `seq` and `commit_id` of the removed head."""
-    heads = history.branch_heads(commits).selectExpr(*BRANCH, "head_seq AS seq", "head_id AS commit_id")
+    heads = history.branch_heads(histories).selectExpr(*BRANCH, "head_seq AS seq", "head_id AS commit_id")
     known = lookup(lookup(requests, heads, BRANCH), repos.select("repo", "default_branch"), ["repo"])
     return _first_per_branch(known.withColumn("status", deletion_verdict(F.isnotnull("seq"))))
 

@@ -70,11 +70,12 @@ def with_hash_and_size(rows: DataFrame) -> DataFrame:
 
 
 def blob_rows(contents: DataFrame, wanted: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Rows for the `blobs` table: each `content` whose hash is in `wanted` but not yet in `blobs`, once.
+    """Rows for the `blobs` table: each of the hashed `contents` that is in `wanted` but not yet in `blobs`, once.
 
-    What is missing is worked out on hashes alone, so stored contents are never read. `wanted` should be staged.
+    What is missing is worked out on hashes alone, so stored contents are neither read nor shuffled. `wanted` should be
+    staged.
     """
     wanted = wanted.select("blob_sha").dropna()
     missing = wanted.distinct().join(thinned(blobs, wanted, ["blob_sha"]), "blob_sha", "left_anti")
-    hashed = with_hash_and_size(contents).select("blob_sha", "size", "content")
-    return hashed.dropDuplicates(["blob_sha"]).join(missing, "blob_sha")
+    likely = thinned(contents.select("blob_sha", "size", "content"), missing, ["blob_sha"])
+    return likely.dropDuplicates(["blob_sha"]).join(missing, "blob_sha")

@@ -7,7 +7,7 @@ Nothing runs one at a time. The questions are layered so that each depends only
 3. Each file of a life has a queue of writes, which starts from what its ancestors left at the moments of branching.
 4. Counting the accepted writes along a life's ancestry gives sequence numbers and how far a proposal is ahead.
 
-Steps 2 and 3 take one pass per generation of branches made from branches within the batch.
+Chains of branches made from branches are halved in each pass of steps 2 and 3, so depth costs only its logarithm.
 """
 
 from dataclasses import dataclass
@@ -19,14 +19,20 @@ from tideline.functions.columns import stack_rows
 from tideline.functions.paths import fork_of
 from tideline.operators import branches, history, proposals, swaps, writes
 from tideline.operators.commits import history_rows
+from tideline.operators.graphs import ancestors, reaching_marks
 from tideline.operators.history import BRANCH
-from tideline.operators.joins import lookup, matching, not_matching, spread_join
+from tideline.operators.joins import lookup, matching, spread_join
 from tideline.operators.links import Histories, detached_name
 from tideline.operators.ordered import first_per_key, last_before, scan, sum_before
-from tideline.sources.staging import stage, stage_counting, stage_measuring
+from tideline.sources.staging import stage, stage_measuring
 
 BRANCH_KINDS = ("create", "delete", "pull")
 
+# A queue that waits for another takes over that one's steps, unless they are more than this many.
+_BORROWED_STEPS = 512
+# Most batches have no more generations of branches than this, and need no borrowing.
+_PLAIN_PASSES = 2
+
 _AT = "struct(requested_at, source, request_id)"
 _WRITE = "source = 'write'"
 _CREATE = "source = 'branch' AND kind = 'create'"
@@ -48,33 +54,25 @@ class Replay:
     new_rows: DataFrame
     new_links: DataFrame
 
-    def applied_to(self, before: Histories) -> Histories:
-        after = before.without(self.removed)
-        return Histories(
-            commits=stack_rows(after.commits, self.new_rows.where("NOT removed").drop("removed")),
-            detached=stack_rows(after.detached, self.new_rows.where("removed").drop("removed")),
-            links=stack_rows(after.links, after.complete_links(self.new_links)),
-        )
-
 
 def replay(
-    branch_requests: DataFrame, write_requests: DataFrame, repos: DataFrame, commits: DataFrame, changes: DataFrame
+    branch_requests: DataFrame, write_requests: DataFrame, repos: DataFrame, histories: Histories, changes: DataFrame
 ) -> Replay:
     """Judge requests of known kinds in order of time, branch requests before writes, then id."""
     calls = stage(_calls(branch_requests, write_requests, repos))
     mentions = stage(_mentioned_lives(calls))
-    lives = _born_lives(mentions, commits)
+    lives, ancestry = _born_lives(mentions, histories)
     calls = stage(_with_living_branches(calls, mentions, lives))
 
-    written = stage(writes.with_commit_ids(_judge_writes(calls.where(_WRITE), commits, changes)))
+    written = stage(writes.with_commit_ids(_judge_writes(calls.where(_WRITE), ancestry, histories, changes)))
     own_exists, base_exists = F.isnotnull("own"), F.isnotnull("base")
     creations = calls.where(_CREATE).withColumn("status", branches.creation_verdict(base_exists, own_exists))
     deletions = calls.where(_DELETE).withColumn("status", branches.deletion_verdict(own_exists))
     pulls = calls.where(_PULL)
 
-    pull_cuts = _pull_cuts(pulls)
-    tallies = stage(_tally_commits(written, lives.selectExpr("inline(ancestry)").union(pull_cuts.select("life", "at"))))
-    starts = stage(_with_start(lives, tallies))
+    pull_cuts = _pull_cuts(pulls, ancestry)
+    tallies = stage(_tally_commits(written, ancestry.select("life", "at").union(pull_cuts.select("life", "at"))))
+    starts = stage(_with_start(lives, ancestry, tallies))
     places = spread_join(tallies, starts, ["life"]).selectExpr(
         "life", "at", "start_seq + made AS head_seq", "coalesce(last_id, start_id) AS parent_id"
     )
@@ -82,10 +80,10 @@ def replay(
     written = stage(written.withColumn("seq", F.col("head_seq") + 1))
 
     creations = lookup(creations, starts.selectExpr("born AS at", "start_seq AS seq", "start_id AS commit_id"), ["at"])
-    outcomes = stack_rows(written, creations, deletions, _judge_pulls(pulls, pull_cuts, tallies, commits))
+    outcomes = stack_rows(written, creations, deletions, _judge_pulls(pulls, pull_cuts, tallies, histories))
     ended = deletions.where("status = 'ok'").select("request_id", *BRANCH, "own.life", "own.born")
     return Replay(
-        outcomes=stage(outcomes.drop("own", "base", "edits", "message")),
+        outcomes=stage(outcomes.drop("own", "base", "edits", "absent", "message")),
         file_changes=writes.accepted_changes(written),
         removed=ended.where("born IS NULL"),
         new_rows=history_rows(_with_final_name(written, ended), "requested_at", "removed"),
@@ -130,89 +128,91 @@ def _by_role(mentions: DataFrame, value: Column) -> DataFrame:
     return mentions.groupBy("at").agg(*picks)
 
 
-def _born_lives(mentions: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each mentioned life that exists: when it was `born` (null if stored), its stored `root`, and its `ancestry`.
+def _born_lives(mentions: DataFrame, histories: Histories) -> tuple[DataFrame, DataFrame]:
+    """Each mentioned life that exists, with its stored `root`, and when and from which `parent` it was `born`.
 
-    The ancestry lists each life it descends from, with the moment `at` which the line left that life.
+    Also the ancestry: for each `heir`, every `life` that it descends from, and the moment `at` which the line left it.
     """
-    stored = history.branch_heads(commits).selectExpr(
+    stored = history.branch_heads(histories, mentions.select("life.*")).selectExpr(
         "struct(repo, branch, 0L AS era) AS life", "branch AS root", "head_seq AS root_seq", "head_id AS root_id"
     )
-    link_type = mentions.select("life", "at").schema.simpleString()
-    stored = matching(stored, mentions, ["life"]).withColumn("ancestry", F.array().cast(f"array<{link_type}>"))
-    stored = stage(stored.withColumn("born", F.get("ancestry", 0)["at"]))
-    attempts = _by_role(mentions.where("creates"), F.col("life")).where("own.branch != ''")
-    attempts = stage(not_matching(attempts, stored.selectExpr("life AS own"), ["own"]))
+    stored = stage(stored)
+    attempts = _by_role(mentions.where("creates"), F.col("life")).where("own.branch != '' AND base IS NOT NULL")
+    attempts = stage(spread_join(attempts, stored.selectExpr("life AS own"), ["own"], "left_anti"))
 
-    lives = stored
-    while True:
-        children = spread_join(attempts, lives.withColumnRenamed("life", "base"), ["base"])
-        children = children.where("born IS NULL OR born < at").selectExpr(
-            "own AS life",
-            "root",
-            "root_seq",
-            "root_id",
-            "array_append(ancestry, struct(base AS life, at)) AS ancestry",
-            "at AS born",
-        )
-        born = lookup(
-            first_per_key(children, ["life"], ["born"]), lives.selectExpr("life", "ancestry AS known"), ["life"]
-        )
-        born, revised = stage_counting(born, F.expr("NOT ancestry <=> known"))
-        lives = stored.unionByName(born.drop("known"))
-        if not revised:
-            return lives
+    # A life exists after an attempt if its base is stored, or if it or its base did after their attempt before that.
+    sides = attempts.selectExpr("at", "stack(2, own, at, base, NULL) AS (life, attempt)")
+    sides = scan(sides, ["life"], ["at", "attempt"], previous=last_before("attempt"))
+    edges = lookup(sides, stored, ["life"]).where("previous IS NOT NULL OR root IS NOT NULL")
+    fruitful = reaching_marks(edges.selectExpr("at AS node", "previous AS next")).withColumnRenamed("node", "at")
+    births = first_per_key(matching(attempts, fruitful, ["at"]), ["own"], ["at"])
+    births = stage(births.selectExpr("own AS node", "base AS next", "at AS label", "base AS parent", "at AS born"))
+
+    ancestry = ancestors(births, births).selectExpr("node AS heir", "next AS life", "label AS at", "parent", "born")
+    born = spread_join(ancestry, stored, ["life"]).drop("life", "at").withColumnRenamed("heir", "life")
+    return stage(stack_rows(born, stored)), ancestry.drop("parent", "born")
 
 
 def _with_living_branches(calls: DataFrame, mentions: DataFrame, lives: DataFrame) -> DataFrame:
     """Add the rows of `lives` for each call's `own` branch and `base`; null if that branch does not exist just then."""
     alive = spread_join(mentions, lives, ["life"]).where("born IS NULL OR born < at")
-    return lookup(calls, _by_role(alive, F.struct("life", "born", "root", "ancestry")), ["at"])
+    return lookup(calls, _by_role(alive, F.struct("life", "born", "root")), ["at"])
 
 
-def _judge_writes(calls: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def _judge_writes(calls: DataFrame, ancestry: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     on_branch = calls.where("own IS NOT NULL").selectExpr(
-        "at", "repo", "own.life", "own.ancestry", "own.root AS branch", "path", "expected", "edits"
-    )
-    steps = stage(writes.swap_steps(on_branch, ["life"]))
-    queues = steps.select("queue", "ancestry", *history.FILE).distinct()
-    queues = lookup(
-        history.with_live_sha(queues, commits, changes, paths=steps), _inherited_steps(queues, steps), ["queue"]
+        "at", "repo", "own.life", "own.root AS branch", "path", "expected", "edits"
     )
-    queues = queues.select(
+    own_steps = stage(writes.swap_steps(on_branch, ["life"]))
+    queues = own_steps.select("queue", *history.FILE).distinct()
+    inherited = _inherited_steps(queues, ancestry, own_steps)
+    queues = lookup(history.with_live_sha(queues, histories, changes, paths=own_steps), inherited, ["queue"]).select(
         "queue", "follows", F.when(F.isnull("follows"), writes.file_state("live_sha")).alias("initial")
     )
-    steps = spread_join(steps.select("queue", "at", "expected", "desired", "is_long"), queues, ["queue"])
+    steps = spread_join(own_steps.select("queue", "at", "expected", "desired", "is_long"), queues, ["queue"])
 
-    ready = F.isnotnull("initial")
-    generations = []
+    ready, passes = F.isnotnull("initial"), []
     while True:
         steps, (waiting, long_steps) = stage_measuring(steps, F.count_if(~ready), F.count_if(ready & F.col("is_long")))
         played = swaps.play_steps(steps.where(ready), long_steps > 0)
         if not waiting:
-            return writes.with_verdicts(calls, stack_rows(*generations, played), F.isnotnull("own"))
-        generations.append(stage(played))
-        results = generations[-1].selectExpr("struct(at, queue.path) AS follows", "after AS initial")
+            played = spread_join(stack_rows(*passes, played), own_steps, ["queue", "at"], "left_semi")
+            return writes.with_verdicts(calls, played, F.isnotnull("own"))
+        passes.append(stage(played))
+        results = passes[-1].selectExpr("struct(at, queue) AS follows", "after AS initial")
         steps = lookup(steps.where(~ready).drop("initial"), results, ["follows"])
+        if len(passes) > _PLAIN_PASSES:
+            steps = _borrow_steps(stage(steps))
 
 
-def _inherited_steps(queues: DataFrame, steps: DataFrame) -> DataFrame:
+def _borrow_steps(steps: DataFrame) -> DataFrame:
+    """Let each waiting queue start where the one that it follows does, with copies of the steps in between."""
+    lenders = steps.groupBy("queue", "follows", "initial").count().where(F.col("count") <= _BORROWED_STEPS)
+    waiting = steps.where("initial IS NULL").selectExpr("queue AS heir", "follows.queue", "follows.at AS cut")
+    loans = spread_join(waiting.distinct(), lenders.selectExpr("queue", "struct(follows, initial) AS start"), ["queue"])
+    copies = spread_join(steps, loans, ["queue"]).where("at <= cut").withColumn("queue", F.col("heir"))
+    moved = lookup(steps.union(copies.select(*steps.columns)), loans.selectExpr("heir AS queue", "start"), ["queue"])
+    start = F.coalesce("start", F.struct("follows", "initial")).alias("start")
+    moved = moved.select("queue", "at", "expected", "desired", start).select("*", "start.*").drop("start")
+    return swaps.flag_long_queues(stage(moved))
+
+
+def _inherited_steps(queues: DataFrame, ancestry: DataFrame, steps: DataFrame) -> DataFrame:
     """For each queue, the step that it `follows`: the last one on its path in an ancestor, before the line left it."""
     point = ["life", "path", "at"]
-    cuts = queues.selectExpr("queue", "path", "inline(ancestry)")
-    timeline = steps.selectExpr(*point, "struct(at, path) AS step").unionByName(
-        cuts.select(*point).distinct(), allowMissingColumns=True
-    )
+    cuts = spread_join(queues.selectExpr("queue", "path", "queue.life AS heir"), ancestry, ["heir"])
+    timeline = stack_rows(steps.selectExpr(*point, "struct(at, queue) AS step"), cuts.select(*point).distinct())
     found = scan(timeline, ["life", "path"], ["at"], follows=last_before("step"))
     return spread_join(cuts, found.where("step IS NULL"), point).groupBy("queue").agg(F.max("follows").alias("follows"))
 
 
-def _pull_cuts(pulls: DataFrame) -> DataFrame:
+def _pull_cuts(pulls: DataFrame, ancestry: DataFrame) -> DataFrame:
     """For both sides of each pull, every `life` that contributes commits and the moment `at` which it stops."""
     sides = pulls.where("own IS NOT NULL AND base IS NOT NULL").selectExpr(
-        "request_id", "at", "stack(2, 1, own, -1, base) AS (sign, side)"
+        "request_id", "at", "stack(2, 1, own.life, -1, base.life) AS (sign, life)"
     )
-    return sides.selectExpr("request_id", "sign", "inline(array_append(side.ancestry, struct(side.life, at)))")
+    inherited = spread_join(sides.drop("at").withColumnRenamed("life", "heir"), ancestry, ["heir"])
+    return sides.unionByName(inherited.drop("heir"))
 
 
 def _tally_commits(written: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -223,10 +223,10 @@ def _tally_commits(written: DataFrame, cuts: DataFrame) -> DataFrame:
     return tallied.selectExpr("life", "at", "coalesce(made, 0) AS made", "last_id")
 
 
-def _with_start(lives: DataFrame, tallies: DataFrame) -> DataFrame:
+def _with_start(lives: DataFrame, ancestry: DataFrame, tallies: DataFrame) -> DataFrame:
     """The head with which each life begins, as `start_seq` and `start_id`."""
     inherited = (
-        spread_join(lives.selectExpr("life AS heir", "inline(ancestry)"), tallies, ["life", "at"])
+        spread_join(ancestry, tallies, ["life", "at"])
         .where("made > 0")
         .groupBy(F.col("heir").alias("life"))
         .agg(F.sum("made").alias("made"), F.max_by("last_id", "at").alias("last_id"))
@@ -236,12 +236,12 @@ def _with_start(lives: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def _judge_pulls(pulls: DataFrame, cuts: DataFrame, tallies: DataFrame, commits: DataFrame) -> DataFrame:
+def _judge_pulls(pulls: DataFrame, cuts: DataFrame, tallies: DataFrame, histories: Histories) -> DataFrame:
     """A branch is ahead by its root's stored lead, plus what it took from each life beyond what the base took."""
     roots = pulls.selectExpr(
         "request_id", "repo", "base.root AS base_branch", "own.life.repo AS head_repo", "own.root AS branch"
     )
-    stored_lead = proposals.count_ahead(proposals.compare_histories(roots, commits))
+    stored_lead = proposals.count_ahead(proposals.compare_histories(roots, histories))
     new_lead = (
         spread_join(cuts, tallies, ["life", "at"])
         .groupBy("request_id", "life")
@@ -260,7 +260,9 @@ def _with_final_name(rows: DataFrame, ended: DataFrame) -> DataFrame:
 
 
 def _links(lives: DataFrame, places: DataFrame, ended: DataFrame) -> DataFrame:
-    """One link from each new branch to each of its ancestors, up to that one's head when the line left it."""
-    cuts = _with_final_name(lives, ended).selectExpr("struct(life.repo, branch, removed) AS heir", "inline(ancestry)")
+    """One link from each new branch to the head that its parent had at the time."""
+    cuts = _with_final_name(lives, ended).selectExpr(
+        "struct(life.repo, branch, removed) AS heir", "parent AS life", "born AS at"
+    )
     sources = _with_final_name(spread_join(cuts, places, ["life", "at"]), ended)
-    return sources.selectExpr("heir.*", "branch AS source", "head_seq AS up_to")
+    return sources.selectExpr("heir.*", "branch AS source", "head_seq AS up_to", "parent_id AS commit_id")

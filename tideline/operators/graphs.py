@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import lookup, matching, spread_join
+from tideline.operators.joins import lookup, matching, not_matching, spread_join
 from tideline.sources.staging import stage, stage_counting
 
+_MAX_EDGES = 16
+
 
 def follow_links(nodes: DataFrame) -> DataFrame:
     """Walk from every `node` along `next`, until a node has no `next` or its `next` was already visited.
@@ -80,6 +82,44 @@ def mark_reached(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "reached")
 
 
+def ancestors(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """For edges from a `node` to its one `next`, with a `label`: all that the edges in `starts` lead to.
+
+    Each row of `starts` comes once per ancestor, with that as `next` and the `label` of the edge into it. The edges
+    must not loop.
+    """
+    found, jumps = stage(starts), edges.select("node", "next", "label")
+    while True:
+        further, count = stage_counting(_one_jump_on(found, jumps), F.lit(True))
+        if not count:
+            return found
+        found, jumps = found.unionByName(further), stage(_one_jump_on(jumps, jumps))
+
+
+def _one_jump_on(rows: DataFrame, jumps: DataFrame) -> DataFrame:
+    onward = jumps.withColumnRenamed("node", "via")
+    return spread_join(rows.drop("label").withColumnRenamed("next", "via"), onward, ["via"]).drop("via")
+
+
+def reaching_marks(edges: DataFrame) -> DataFrame:
+    """The `node`s from which edges lead to a mark, which is an edge whose `next` is null. The edges must not loop.
+
+    Each pass settles the nodes next to a mark, drops edges that lead nowhere, and replaces the edges of a node by
+    those of its successors. Chains halve that way. A node that would get too many edges keeps its own for now.
+    """
+    edges, open_edges = stage_counting(edges.select("node", "next"), F.isnotnull("next"))
+    while open_edges:
+        marks = edges.where("next IS NULL")
+        unsettled = not_matching(edges, marks, ["node"]).withColumnRenamed("next", "via")
+        paths = spread_join(unsettled, edges.withColumnRenamed("node", "via"), ["via"])
+        targets = f"""CASE WHEN bool_or(next IS NULL) THEN NULL
+                           WHEN size(collect_set(next)) <= {_MAX_EDGES} THEN collect_set(next)
+                           ELSE collect_set(via) END AS targets"""
+        shortened = paths.groupBy("node").agg(F.expr(targets)).select("node", F.explode_outer("targets"))
+        edges, open_edges = stage_counting(marks.union(shortened), F.isnotnull("next"))
+    return edges.select("node")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For links from a `node` to a smaller `root`: each node that is not its component's smallest, with that smallest.
 

@@ -10,17 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.joins import lookup, matching, range_join, salted_lookup, spread_join, thinned
+from tideline.operators.links import BRANCH, Histories
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan
 from tideline.operators.skew import stage_finding_busy_keys
 
-BRANCH = ["repo", "branch"]
 COMMIT = ["repo", "commit_id"]
 FILE = ["repo", "branch", "path"]
 
+_HEAD = 2**63 - 1
 
-def branch_heads(commits: DataFrame) -> DataFrame:
-    """One row per branch with its `head_seq` and `head_id`."""
-    return last_per_key(commits.selectExpr(*BRANCH, "seq AS head_seq", "commit_id AS head_id"), BRANCH, ["head_seq"])
+
+def branch_heads(histories: Histories, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per branch with its `head_seq` and `head_id`: for all, or at least the staged, `wanted` ones."""
+    tips = histories.tips() if wanted is None else thinned(histories.tips(), wanted, BRANCH)
+    return last_per_key(tips.selectExpr(*BRANCH, "seq AS head_seq", "commit_id AS head_id"), BRANCH, ["head_seq"])
 
 
 def default_branches(repos: DataFrame) -> DataFrame:
@@ -31,9 +34,10 @@ def on_default_branch(rows: DataFrame, repos: DataFrame) -> DataFrame:
     return spread_join(rows, default_branches(repos), BRANCH, "left_semi")
 
 
-def commit_places(commits: DataFrame, wanted: DataFrame) -> DataFrame:
+def commit_places(histories: Histories, wanted: DataFrame) -> DataFrame:
     """Where each wanted commit is read from: the smallest `branch` name that holds it, and its lowest `seq` there."""
-    return first_per_key(matching(commits.select(*COMMIT, "branch", "seq"), wanted, COMMIT), COMMIT, ["branch", "seq"])
+    held = matching(histories.own_rows().select(*COMMIT, "branch", "seq"), wanted, COMMIT)
+    return first_per_key(Histories(held, links=histories.links).expanded(with_removed=True), COMMIT, ["branch", "seq"])
 
 
 def change_log(commits: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
@@ -51,28 +55,53 @@ def history_of_paths(wanted: DataFrame, commits: DataFrame, changes: DataFrame)
     return thinned(commits, wanted, BRANCH), thinned(changes, wanted, ["repo", "path"])
 
 
-def with_live_sha(rows: DataFrame, commits: DataFrame, changes: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def with_live_sha(
+    rows: DataFrame, histories: Histories, changes: DataFrame, paths: DataFrame | None = None
+) -> DataFrame:
     """Add `live_sha`, the hash of each row's file at the head of its branch; null if it is not live.
 
     The changes of all other paths are set aside first. So `rows` should be staged, unless a staged table with the
     same branches and `paths` is given.
     """
-    live = live_files(*history_of_paths(rows if paths is None else paths, commits, changes))
+    paths = rows if paths is None else paths
+    if histories.links is None:
+        live = live_files(*history_of_paths(paths, histories.commits, changes))
+    else:
+        live = _last_changes(paths.select(*FILE, F.lit(_HEAD).alias("seq")), histories, changes)
     return lookup(rows, live.selectExpr(*FILE, "blob_sha AS live_sha"), FILE)
 
 
-def with_last_change(points: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def with_last_change(points: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """Add `change_seq` and `blob_sha` of the last change of each row's file up to the row's `seq`.
 
-    Points and changes are sorted into one timeline per file, so many reads of a file with many versions cost their sum
-    and not their product. `points` should be staged.
+    `change_branch` is the branch under which that history row is stored. `points` should be staged.
+    """
+    return lookup(points, _last_changes(points.select(*FILE, "seq"), histories, changes), [*FILE, "seq"])
+
+
+def _last_changes(points: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+    """A question about a linked branch is put to its sources too, so that no history is copied to answer it."""
+    points = points.dropna()
+    if histories.links is None:
+        return _last_own_changes(points, histories.own_rows(), changes)
+    points = points.withColumn("point", F.struct("branch", "seq"))
+    inherited = spread_join(points, histories.inherited(points), BRANCH)
+    asked = points.union(inherited.selectExpr("repo", "source", "path", "least(seq, up_to)", "point"))
+    found = spread_join(asked, _last_own_changes(asked.drop("point"), histories.own_rows(), changes), [*FILE, "seq"])
+    found = found.drop("branch", "seq").select("*", "point.*").drop("point")
+    return last_per_key(found, [*FILE, "seq"], ["change_seq"])
+
+
+def _last_own_changes(asked: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Points and changes are sorted into one timeline per file, so many reads of a file with many versions cost their
+    sum and not their product.
     """
-    asked = points.select(*FILE, "seq").dropna()
     log = change_log(*history_of_paths(asked, commits, changes))
-    timeline = log.selectExpr(*FILE, "seq", "false AS asked", "struct(seq AS change_seq, blob_sha) AS change")
+    change = "struct(branch AS change_branch, seq AS change_seq, blob_sha) AS change"
+    timeline = log.selectExpr(*FILE, "seq", "false AS asked", change)
     timeline = timeline.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
     answers = scan(timeline, FILE, ["seq", "asked"], distinct=True, found=last_before("change"))
-    return lookup(points, answers.where("asked").select(*FILE, "seq", "found.*"), [*FILE, "seq"])
+    return answers.where("asked").select(*FILE, "seq", "found.*")
 
 
 def with_previous_version(log: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:

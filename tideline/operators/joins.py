@@ -51,7 +51,7 @@ def thinned(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def without(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`not_matching` for wide rows of which most stay: `table` is read twice, and only possible matches are shuffled."""
+    """`not_matching` for wide rows of which most stay: `table` is read twice, and only likely matches are shuffled."""
     doubtful = not_matching(thinned(table, unwanted, keys), unwanted, keys)
     return _probe_bitmap(table, unwanted, keys, "left_anti").unionByName(doubtful)
 

@@ -1,7 +1,8 @@
-"""The three tables that hold history, and the plain `commits` table that readers see in their place.
+"""History as it is stored, without copies, and the plain `commits` table that reports see in its place.
 
 Making a branch by copying its base's rows would cost the length of that history, for each of the many branches that
-a busy repo gets. A new branch is saved as links instead, and has rows of its own only for its own commits.
+a busy repo gets. A new branch is one link instead, and has rows of its own only for its own commits. Removing a branch
+adds one marker. A name can be used again, so rows and links carry an `era`: how often the name was removed before.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import lookup, spread_join
+from tideline.functions.columns import stack_rows
+from tideline.operators.graphs import ancestors
+from tideline.operators.joins import lookup, spread_join, thinned
+
+BRANCH = ["repo", "branch"]
 
 
 def detached_name(branch: str, request_id: str) -> Column:
@@ -22,46 +27,88 @@ def detached_name(branch: str, request_id: str) -> Column:
 
 @dataclass(frozen=True)
 class Histories:
-    """`commits` has the branches' own rows, and `detached` those of removed branches until garbage is collected.
+    """`commits` has the living branches' own rows, and `detached` those of removed branches, if there are any.
 
-    A row of `links` says that `branch` also holds the own rows of `source` with a seq `up_to` the given one; `removed`
-    says whether that branch is gone.
+    A row of `links` says that `branch` began as the history of `source` with a seq `up_to` the given one, whose head
+    was `commit_id`; `removed` says whether that branch is gone.
     """
 
     commits: DataFrame
-    detached: DataFrame
-    links: DataFrame
+    detached: DataFrame | None = None
+    links: DataFrame | None = None
+
+    def own_rows(self) -> DataFrame:
+        """Every stored history row once."""
+        return self.commits if self.detached is None else self.commits.unionByName(self.detached)
+
+    def tips(self) -> DataFrame:
+        """Repo, branch, seq and commit_id of enough rows to hold the head of every living branch."""
+        rows = self.commits.select(*BRANCH, "seq", "commit_id")
+        if self.links is None:
+            return rows
+        return rows.union(self.links.where("NOT removed").select(*BRANCH, "up_to", "commit_id"))
+
+    def inherited(self, wanted: DataFrame | None = None) -> DataFrame:
+        """For the `wanted` branches or all: each `source` whose own rows they hold, `up_to` a seq."""
+        edges = self.links.selectExpr(
+            "struct(repo, branch) AS node", "struct(repo, source AS branch) AS next", "up_to AS label", "removed"
+        )
+        starts = edges
+        if wanted is not None:
+            starts = thinned(edges, wanted.selectExpr("struct(repo, branch) AS node"), ["node"])
+        return ancestors(edges, starts).selectExpr("node.*", "next.branch AS source", "label AS up_to", "removed")
+
+    def expanded(self, wanted: DataFrame | None = None, with_removed: bool = False) -> DataFrame:
+        """One row per commit and branch that holds it, for all branches, or at least the staged, `wanted` ones."""
+        rows = self.own_rows() if with_removed else self.commits
+        if self.links is None:
+            return rows
+        links = self.inherited(wanted).where(F.lit(with_removed) | ~F.col("removed"))
+        linked = spread_join(self.own_rows().withColumnRenamed("branch", "source"), links, ["repo", "source"])
+        return rows.unionByName(linked.where("seq <= up_to").select(*rows.columns))
+
+    def links_from(self, bases: DataFrame) -> DataFrame:
+        """The links for new branches, given as `branch`, `base_branch` and the base's head `seq` and `commit_id`.
+
+        A base without commits of its own is passed over for its source, so that it adds no step to later reads.
+        """
+        source = F.col("base_branch")
+        if self.links is not None:
+            idle = self.links.selectExpr("repo", "branch AS base_branch", "up_to AS seq", "source")
+            bases, source = lookup(bases, idle, ["repo", "base_branch", "seq"]), F.coalesce("source", source)
+        return bases.select(*BRANCH, source.alias("source"), F.col("seq").alias("up_to"), "commit_id").withColumn(
+            "removed", F.lit(False)
+        )
 
-    def of_living_branches(self) -> DataFrame:
-        return self.commits.unionByName(self._linked_rows(self.links.where("NOT removed")))
 
-    def of_removed_branches(self) -> DataFrame:
-        return self.detached.unionByName(self._linked_rows(self.links.where("removed")))
+def after_removals(stored: Histories, removals: DataFrame) -> Histories:
+    """File the rows and links of the branches in `removals` (repo, branch, era, request_id) under detached names."""
+
+    def with_new_name(rows: DataFrame, name: str, era: str) -> DataFrame:
+        new_name = detached_name("branch", "request_id").alias(f"new_{name}")
+        names = removals.select("repo", F.col("branch").alias(name), F.col("era").alias(era), new_name)
+        return lookup(rows.fillna({era: 0}), names, ["repo", name, era]).drop(era)
+
+    rows = with_new_name(stored.commits, "branch", "era")
+    detached = rows.where("new_branch IS NOT NULL").withColumn("branch", F.col("new_branch")).drop("new_branch")
+    links = stored.links
+    if links is not None:
+        links = with_new_name(with_new_name(links, "source", "source_era"), "branch", "era").selectExpr(
+            "repo",
+            "coalesce(new_branch, branch) AS branch",
+            "coalesce(new_source, source) AS source",
+            "up_to",
+            "commit_id",
+            "removed OR new_branch IS NOT NULL AS removed",
+        )
+    return Histories(
+        rows.where("new_branch IS NULL").drop("new_branch"),
+        detached if stored.detached is None else stack_rows(stored.detached, detached),
+        links,
+    )
 
-    def _linked_rows(self, links: DataFrame) -> DataFrame:
-        own_rows = self.commits.unionByName(self.detached).withColumnRenamed("branch", "source")
-        return spread_join(own_rows, links, ["repo", "source"]).where("seq <= up_to").select(*self.commits.columns)
 
-    def complete_links(self, links: DataFrame) -> DataFrame:
-        """New links together with copies of their sources' links, so that reading never has to follow a chain."""
-        heirs = links.selectExpr("repo", "source AS branch", "branch AS heir", "removed")
-        inherited = spread_join(heirs, self.links.drop("removed"), ["repo", "branch"]).withColumn(
-            "branch", F.col("heir")
-        )
-        return links.select(*self.links.columns).union(inherited.select(*self.links.columns))
-
-    def without(self, removed: DataFrame) -> "Histories":
-        """The same history after the branches in `removed` (repo, branch, request_id) are gone."""
-        names = removed.select("repo", "branch", detached_name("branch", "request_id").alias("new_name"))
-
-        def renamed(rows: DataFrame, column: str) -> DataFrame:
-            found = lookup(rows, names.withColumnRenamed("branch", column), ["repo", column])
-            return found.withColumn(column, F.coalesce("new_name", column))
-
-        links = renamed(renamed(self.links, "source").drop("new_name"), "branch")
-        moved = renamed(self.commits, "branch").where("new_name IS NOT NULL").drop("new_name")
-        return Histories(
-            commits=spread_join(self.commits, names, ["repo", "branch"], "left_anti"),
-            detached=self.detached.unionByName(moved),
-            links=links.withColumn("removed", F.expr("removed OR new_name IS NOT NULL")).drop("new_name"),
-        )
+def with_era(rows: DataFrame, removals: DataFrame, name: str = "branch", era: str = "era") -> DataFrame:
+    """Add the present era of the branch name in each row."""
+    eras = removals.groupBy("repo", F.col("branch").alias(name)).agg(F.count("*").alias(era))
+    return lookup(rows, eras, ["repo", name]).fillna({era: 0})

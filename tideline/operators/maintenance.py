@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import stack_rows
 from tideline.functions.text import byte_size, content_hash
 from tideline.operators import history
+from tideline.operators.graphs import mark_reached
 from tideline.operators.history import BRANCH, COMMIT
-from tideline.operators.joins import matching, not_matching, spread_join
+from tideline.operators.joins import lookup, matching, not_matching, spread_join
+from tideline.operators.links import Histories
 from tideline.operators.ordered import last_before, scan
 from tideline.sources.staging import stage
 
 
 def check_store(
-    repos: DataFrame, tags: DataFrame, commits: DataFrame, readable: DataFrame, changes: DataFrame, blobs: DataFrame
+    repos: DataFrame, tags: DataFrame, histories: Histories, changes: DataFrame, blobs: DataFrame
 ) -> DataFrame:
-    """One row per `problem`, `repo` and `item`; a sound store gives none. `readable` includes removed branches."""
-    links = scan(
-        commits.select(*BRANCH, "seq", "commit_id", "parent_id"),
-        BRANCH,
-        ["seq"],
-        previous=last_before("commit_id"),
-    )
+    """One row per `problem`, `repo` and `item`; a sound store gives none. Every stored history row is checked once."""
+    readable, commits = histories.own_rows(), histories.tips()
+    rows = readable.selectExpr(*BRANCH, "seq", "commit_id", "parent_id", "true AS is_own")
+    if histories.links is not None:
+        rows = stack_rows(rows, histories.links.selectExpr(*BRANCH, "up_to AS seq", "commit_id"))
+    links = scan(rows, BRANCH, ["seq"], previous=last_before("commit_id")).where("is_own")
     intact = (byte_size("content") == F.col("size")) & (content_hash("content") == F.col("blob_sha"))
     used = changes.select("blob_sha").dropna().distinct()
     missing = stage(used.join(blobs, "blob_sha", "left_anti"))
@@ -42,9 +43,17 @@ def check_store(
     return stack_rows(*reports).distinct()
 
 
-def tagged_history(commits: DataFrame, tags: DataFrame) -> DataFrame:
-    """The history rows at or below a tagged commit of their branch."""
-    return history.history_up_to(matching(commits, tags, COMMIT).withColumnRenamed("seq", "at_seq"), commits)
+def reachable_history(histories: Histories, tags: DataFrame) -> Histories:
+    """What living branches and tags need. Links stay links, so a removed base is kept once for all its heirs."""
+    needed = matching(histories.detached, tags, COMMIT).selectExpr(*BRANCH, "seq AS at_seq")
+    links = histories.links
+    if links is not None:
+        links = stage(lookup(links, needed.selectExpr(*BRANCH, "true AS tagged").distinct(), BRANCH))
+        links = links.withColumns({"node": F.struct(*BRANCH), "next": F.expr("struct(repo, source AS branch)")})
+        marks = mark_reached(links.withColumn("reached", F.expr("NOT removed OR tagged IS NOT NULL")))
+        links = matching(links, marks.where("reached"), ["node"]).select(*histories.links.columns)
+        needed = needed.union(links.select("repo", "source", "up_to"))
+    return Histories(histories.commits, stage(history.history_up_to(needed, histories.detached)), links)
 
 
 def unreachable_commits(

@@ -113,12 +113,11 @@ def open_polls(statuses: DataFrame) -> DataFrame:
     return placed.where(F.isnull("last_ok") | (F.struct(*POLL_ORDER) >= F.col("last_ok"))).drop("last_ok").distinct()
 
 
-def failing_sources(open_statuses: DataFrame) -> DataFrame:
-    """From `open_polls`, the datasets whose latest polls give no usable release."""
-    streaks = open_statuses.groupBy("dataset_id").agg(
+def failure_streaks(open_statuses: DataFrame) -> DataFrame:
+    """From `open_polls`, how many of each dataset's latest polls gave no usable release, and since when."""
+    return open_statuses.groupBy("dataset_id").agg(
         F.expr("count_if(status != 'ok') AS failed_polls"),
         F.expr("min(polled_at) FILTER (WHERE status != 'ok') AS failing_since"),
         F.max_by("status", F.struct(*POLL_ORDER)).alias("last_status"),
         F.expr("max(polled_at) FILTER (WHERE status = 'ok') AS last_ok_at"),
     )
-    return streaks.where("failed_polls > 0")

@@ -1,11 +1,13 @@
 """Pairing announced releases with the recorded downloads of their links."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import is_success, stack_rows
+from tideline.functions.dates import minute_number
 from tideline.functions.text import ascii_lower, byte_size, content_hash
 from tideline.operators.joins import thinned
 from tideline.operators.ordered import first_after, scan, sum_before
@@ -90,8 +92,8 @@ def payload_verdict() -> Column:
 def payload_downloads(served: DataFrame, downloads: DataFrame) -> DataFrame:
     """The downloads that the staged `served` names by `download_id`, each once however many polls it serves."""
     named = served.select("download_id").dropna()
-    thinned = thinned(downloads, named, ["download_id"])
-    return thinned.dropDuplicates(["download_id"]).join(named.distinct(), "download_id")
+    likely = thinned(downloads, named, ["download_id"])
+    return likely.dropDuplicates(["download_id"]).join(named.distinct(), "download_id")
 
 
 def suspect_payloads(verdicts: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -103,7 +105,31 @@ def suspect_payloads(verdicts: DataFrame, downloads: DataFrame) -> DataFrame:
     return payload_downloads(unfit, downloads).join(affected, "download_id")
 
 
-def downloads_after(polls: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The downloads from the first poll until the wait of the last is over, by a filter that reaches the scan."""
-    span = polls.selectExpr("string(min(polled_at))", f"string(max(polled_at) + {WAIT})").first()
-    return downloads.where(F.col("fetched_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))
+def with_period(rows: DataFrame, timestamp: str, *offsets: int) -> DataFrame:
+    """Each row once per offset, with the number of its `period`, a stretch as long as the wait, moved by that much."""
+    period = F.floor(minute_number(timestamp) / WAIT_MINUTES)
+    periods = [period + offset for offset in offsets]
+    return rows.withColumn("period", F.explode(F.array(*periods)) if offsets else period)
+
+
+def on_days_around(rows: DataFrame, timestamp: str) -> Callable[[str], Column]:
+    """A filter on a time column, for the days within one wait of the staged `rows`. It reaches the scan.
+
+    The days, which the calendar bounds, are merged into ranges, so one late row adds only its own day.
+    """
+    ends = f"explode(array(date({timestamp} - {WAIT}), date({timestamp} + {WAIT}))) AS day"
+    days = {row.day for row in rows.selectExpr(ends).dropna().distinct().collect()}
+    day = timedelta(days=1)
+    starts, stops = sorted(d for d in days if d - day not in days), sorted(d + day for d in days if d + day not in days)
+
+    def condition(name: str) -> Column:
+        spans = (f"{name} >= TIMESTAMP_NTZ'{a}' AND {name} < TIMESTAMP_NTZ'{b}'" for a, b in zip(starts, stops))
+        return F.expr(" OR ".join(spans) or "false")
+
+    return condition
+
+
+def downloads_for(polls: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The downloads without most of those whose link or time rules them out for the staged `polls`."""
+    wanted = with_period(polls.selectExpr("download_url AS url", "polled_at"), "polled_at", 0, 1)
+    return thinned(with_period(downloads, "fetched_at"), wanted, ["url", "period"]).drop("period")

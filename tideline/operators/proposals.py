@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tideline.functions.paths import fork_of
 from tideline.operators import history
 from tideline.operators.joins import lookup, matching, salted_lookup, spread_join, thinned
+from tideline.operators.links import Histories
 from tideline.operators.ordered import aggregate
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.operators.writes import REQUEST_ORDER
@@ -40,10 +41,15 @@ def proposal_verdict() -> Column:
     )
 
 
-def compare_histories(pairs: DataFrame, commits: DataFrame) -> DataFrame:
+def history_of_sides(pairs: DataFrame, histories: Histories) -> DataFrame:
+    """The history rows of at least the branches that `pairs` compare."""
+    return histories.expanded(pairs.selectExpr("stack(2, repo, base_branch, head_repo, branch) AS (repo, branch)"))
+
+
+def compare_histories(pairs: DataFrame, histories: Histories) -> DataFrame:
     """For pairs whose branches both exist: `seq` and `commit_id` of each proposed row, and whether it is `ahead`."""
     pairs = pairs.select(*PAIR).distinct()
-    base_key = ["repo", "base_branch"]
+    commits, base_key = history_of_sides(pairs, histories), ["repo", "base_branch"]
     bases = matching(commits.selectExpr("repo", "branch AS base_branch", "commit_id"), pairs, base_key).distinct()
     proposed = spread_join(
         commits.selectExpr("repo AS head_repo", "branch", "seq", "commit_id"),
@@ -63,10 +69,10 @@ def count_ahead(compared: DataFrame) -> DataFrame:
     return compared.groupBy(*PAIR).agg(F.expr("count(DISTINCT IF(ahead, commit_id, NULL)) AS commits_ahead"))
 
 
-def propose_changes(requests: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def propose_changes(requests: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """Add `status`, `head_repo`, `head_ref`, `commits_ahead` and `paths_touched` to pull requests."""
     requests = with_sides(requests)
-    compared = stage(compare_histories(requests, commits))
+    compared = stage(compare_histories(requests, histories))
     news = compared.where("ahead")
     touched = spread_join(_proposed_changes(news, changes), news, _PROPOSED_COMMIT)
     paths = touched.groupBy(*PAIR).agg(F.count_distinct("path").alias("paths_touched"))
@@ -74,9 +80,9 @@ def propose_changes(requests: DataFrame, commits: DataFrame, changes: DataFrame)
     return lookup(requests, counts, PAIR).withColumn("status", proposal_verdict())
 
 
-def _pair_diffs(pairs: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def _pair_diffs(pairs: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """Per pair with commits ahead: each path whose `old_sha` at the fork point differs from `new_sha` at the head."""
-    compared = stage(compare_histories(pairs, commits))
+    compared = stage(compare_histories(pairs, histories))
     forks = compared.groupBy(*PAIR).agg(
         F.expr("max(seq) FILTER (WHERE NOT ahead) AS fork_seq"), F.expr("bool_or(ahead) AS has_news")
     )
@@ -90,12 +96,12 @@ def _pair_diffs(pairs: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
     return ends.where("NOT old_sha <=> new_sha")
 
 
-def proposal_diff(requests: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def proposal_diff(requests: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """The files that each pull request changes, and whether `main` has changed them in another way since the fork."""
     requests, busy = stage_finding_busy_keys(with_sides(requests).select("request_id", *PAIR), PAIR)
-    diffs = stage(_pair_diffs(requests, commits, changes))
+    diffs = stage(_pair_diffs(requests, histories, changes))
     on_base = diffs.withColumnRenamed("branch", "head_branch").withColumn("branch", F.lit(BASE_BRANCH))
-    compared = history.with_live_sha(on_base, commits, changes).selectExpr(
+    compared = history.with_live_sha(on_base, histories, changes).selectExpr(
         "repo",
         "base_branch",
         "head_repo",
@@ -117,10 +123,10 @@ def proposal_diff(requests: DataFrame, commits: DataFrame, changes: DataFrame) -
     )
 
 
-def competing_proposals(requests: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def competing_proposals(requests: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """The files of a repo that at least two proposed branches change, and in how many different ways."""
     proposers = with_sides(requests).groupBy(*PAIR).agg(F.min(F.struct(*REQUEST_ORDER)).alias("first"))
-    wishes = spread_join(_pair_diffs(proposers, commits, changes), proposers, PAIR)
+    wishes = spread_join(_pair_diffs(proposers, histories, changes), proposers, PAIR)
     versions = wishes.groupBy("repo", "path", "new_sha").agg(F.count("*").alias("count"), F.min("first").alias("first"))
     contested = versions.groupBy("repo", "path").agg(
         F.sum("count").alias("proposers"),

@@ -8,6 +8,7 @@ from tideline.functions.paths import base_name, full_ref, leading_segments, segm
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT, FILE
 from tideline.operators.joins import lookup, matching, not_matching, range_join, salted_lookup, spread_join, thinned
+from tideline.operators.links import Histories
 from tideline.operators.ordered import first_per_key, min_after, scan, sum_before
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.sources.staging import stage
@@ -20,20 +21,20 @@ def _status(found: Column) -> Column:
     return F.when(found, "ok").otherwise("not_found").alias("status")
 
 
-def list_branches(requests: DataFrame, repos: DataFrame, commits: DataFrame) -> DataFrame:
+def list_branches(requests: DataFrame, repos: DataFrame, histories: Histories) -> DataFrame:
     """Every branch of each requested repo with its head commit. A repo without branches gives one row of nulls."""
     known = lookup(requests.select("request_id", "repo"), repos.selectExpr("repo", "true AS listed"), ["repo"])
     known, busy = stage_finding_busy_keys(known, ["repo"])
-    return salted_lookup(known, history.branch_heads(commits), ["repo"], busy).select(
+    return salted_lookup(known, history.branch_heads(histories), ["repo"], busy).select(
         "request_id", _status(F.col("listed") | F.isnotnull("branch")), "branch", F.col("head_id").alias("commit_id")
     )
 
 
-def branch_ref(requests: DataFrame, commits: DataFrame) -> DataFrame:
+def branch_ref(requests: DataFrame, histories: Histories) -> DataFrame:
     """The full name and head commit of the branch that each request's `ref` names."""
     asked = requests.selectExpr("request_id", "repo", "ref AS branch")
     found = F.isnotnull("head_id")
-    return lookup(asked, history.branch_heads(commits), BRANCH).select(
+    return lookup(asked, history.branch_heads(histories), BRANCH).select(
         "request_id",
         _status(found),
         F.when(found, full_ref("branch")).alias("full_ref"),
@@ -41,15 +42,13 @@ def branch_ref(requests: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def resolve_refs(
-    requests: DataFrame, repos: DataFrame, tags: DataFrame, commits: DataFrame, histories: DataFrame
-) -> DataFrame:
+def resolve_refs(requests: DataFrame, repos: DataFrame, tags: DataFrame, histories: Histories) -> DataFrame:
     """Add `resolved_as`, `branch`, `seq` and `commit_id`: the point in history that each request's `ref` names.
 
     No ref means the default branch. A name is a branch before it is a tag, and a tag before it is a commit id. Tags
-    and commit ids are looked up in `histories`, which may hold more than the living branches in `commits`.
+    and commit ids may also lead into the history of a removed branch.
     """
-    heads = lookup(history.branch_heads(commits), repos.select("repo", "default_branch"), ["repo"]).selectExpr(
+    heads = lookup(history.branch_heads(histories), repos.select("repo", "default_branch"), ["repo"]).selectExpr(
         "*", "explode(IF(branch = default_branch, array(false, true), array(false))) AS omitted"
     )
     names = stack_rows(
@@ -77,19 +76,20 @@ def resolve_refs(
     )
 
 
-def read_files(resolved: DataFrame, commits: DataFrame, changes: DataFrame, blobs: DataFrame) -> DataFrame:
+def read_files(resolved: DataFrame, histories: Histories, changes: DataFrame, blobs: DataFrame) -> DataFrame:
     """The file of each resolved request. Absence is an answer and not an error."""
-    files = history.with_last_change(stage(resolved.select("request_id", *FILE, "seq")), commits, changes)
+    files = history.with_last_change(stage(resolved.select("request_id", *FILE, "seq")), histories, changes)
     return history.with_content(files.select("request_id", "blob_sha"), blobs).selectExpr(
         "request_id", "blob_sha IS NOT NULL AS file_exists", "blob_sha", "content"
     )
 
 
-def last_commit(resolved: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def last_commit(resolved: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """The newest commit that wrote or deleted the file of each resolved request."""
-    touched = history.with_last_change(stage(resolved.select("request_id", *FILE, "seq")), commits, changes)
-    touched, place = stage(touched.selectExpr("request_id", *BRANCH, "change_seq AS seq")), [*BRANCH, "seq"]
-    found = lookup(touched, thinned(commits, touched, place), place)
+    touched = history.with_last_change(stage(resolved.select("request_id", *FILE, "seq")), histories, changes)
+    touched = stage(touched.selectExpr("request_id", "repo", "change_branch AS branch", "change_seq AS seq"))
+    place = [*BRANCH, "seq"]
+    found = lookup(touched, thinned(histories.own_rows(), touched, place), place)
     return found.select(
         "request_id",
         _status(F.isnotnull("commit_id")),
@@ -104,16 +104,21 @@ def last_commit(resolved: DataFrame, commits: DataFrame, changes: DataFrame) ->
     )
 
 
-def list_dir(resolved: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def list_dir(resolved: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """The direct children of each resolved request's directory, or the file itself if its path is a file.
 
     Requests for the same directory at the same point share one listing.
     """
     prefix = "IF(path != '', concat(path, '/'), '') AS prefix"
     requests = resolved.selectExpr("request_id", *BRANCH, "seq AS at_seq", prefix)
+    if histories.links is not None:
+        # Up to its link, a branch is its source, so the many branches of one base share that one's listings.
+        linked = lookup(requests, histories.links.select(*BRANCH, "source", "up_to"), BRANCH)
+        requests = linked.withColumn("branch", F.expr("IF(at_seq <= up_to, source, branch)")).select(*requests.columns)
     requests, busy = stage_finding_busy_keys(requests, _LISTING)
     asked = requests.select(*_LISTING).dropna().distinct()
 
+    commits = histories.expanded(requests, with_removed=True)
     listed = stage(range_join(_entry_versions(asked, commits, changes), asked, _DIRECTORY))
     is_itself = F.expr("concat(path, '/') = prefix")
     itself = listed.where(is_itself)

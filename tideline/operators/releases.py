@@ -21,6 +21,7 @@ from tideline.operators.commits import (
 from tideline.operators.graphs import connected_components
 from tideline.operators.history import BRANCH, FILE
 from tideline.operators.joins import lookup, matching, spread_join
+from tideline.operators.links import Histories
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan, sum_before
 from tideline.sources.staging import stage
 
@@ -36,16 +37,16 @@ def announced_releases(datasets: DataFrame, polls: DataFrame) -> DataFrame:
     return stage(sync.with_target(spread_join(dates, datasets.drop("pointer_template"), ["dataset_id"])))
 
 
-def target_paths(announced: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def target_paths(announced: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """Whether each announced release's file is `stored`, and by how many datasets it is `claimed_by`."""
     claims = announced.groupBy(*FILE).agg(F.count("*").alias("claimed_by"))
-    return lookup(history.with_live_sha(announced, commits, changes), claims, FILE).selectExpr(
+    return lookup(history.with_live_sha(announced, histories, changes), claims, FILE).selectExpr(
         "dataset_id", "published_date", "file_name", "path", "live_sha IS NOT NULL AS stored", "claimed_by"
     )
 
 
 def silent_revisions(
-    datasets: DataFrame, polls: DataFrame, downloads: DataFrame, commits: DataFrame, changes: DataFrame
+    datasets: DataFrame, polls: DataFrame, downloads: DataFrame, histories: Histories, changes: DataFrame
 ) -> DataFrame:
     """Contents that were served under the date of a stored release but differ from it."""
     announced = catalogs.announcements(polls, "download_url", "published_date")
@@ -56,7 +57,7 @@ def silent_revisions(
         .agg(F.count("*").alias("poll_count"), F.min("polled_at").alias("first_seen"))
     )
     targets = stage(sync.with_target(spread_join(served, datasets.drop("pointer_template"), ["dataset_id"])))
-    revised = history.with_live_sha(targets, commits, changes).where("blob_sha != live_sha")
+    revised = history.with_live_sha(targets, histories, changes).where("blob_sha != live_sha")
     return revised.selectExpr(
         "dataset_id",
         "path",
@@ -147,11 +148,11 @@ def line_diffs(versions: DataFrame, blobs: DataFrame) -> DataFrame:
     return lookup(steps, diffs.where("has_both"), pair).drop(*pair, "has_both")
 
 
-def read_latest(datasets: DataFrame, commits: DataFrame, changes: DataFrame, blobs: DataFrame) -> DataFrame:
+def read_latest(datasets: DataFrame, histories: Histories, changes: DataFrame, blobs: DataFrame) -> DataFrame:
     """Follow each dataset's pointer to its data file and read it."""
 
     def read(files: DataFrame) -> DataFrame:
-        found = history.with_live_sha(stage(files), commits, changes)
+        found = history.with_live_sha(stage(files), histories, changes)
         return history.with_content(found.withColumnRenamed("live_sha", "blob_sha"), blobs)
 
     pointers = read(datasets.select("dataset_id", *BRANCH, "data_dir", sync.pointer_path().alias("path")))
@@ -176,10 +177,11 @@ def read_latest(datasets: DataFrame, commits: DataFrame, changes: DataFrame, blo
     )
 
 
-def plan_pointer_repairs(datasets: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def plan_pointer_repairs(datasets: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """Per folder of stored releases: the pointer `content` that names the newest, and the `action` to get there."""
     owners = first_per_key(datasets, [*BRANCH, "data_dir", "file_prefix"], ["dataset_id"])
-    ranked = stored_releases(owners, commits, changes).withColumn("precedence", F.bitwise_not("dataset_id"))
+    ranked = stored_releases(owners, histories.expanded(datasets), changes)
+    ranked = ranked.withColumn("precedence", F.bitwise_not("dataset_id"))
     newest = last_per_key(ranked, [*BRANCH, "data_dir"], ["release_date", "path", "precedence"])
     content = sync.pointer_text(F.expr("substring(path, length(data_dir) + 2)"))
     wanted = newest.select(
@@ -191,9 +193,9 @@ def plan_pointer_repairs(datasets: DataFrame, commits: DataFrame, changes: DataF
         content.alias("content"),
         content_hash(content).alias("new_sha"),
     )
-    compared = history.with_live_sha(stage(wanted), commits, changes).withColumnRenamed("live_sha", "old_sha")
+    compared = history.with_live_sha(stage(wanted), histories, changes).withColumnRenamed("live_sha", "old_sha")
     action = F.expr("CASE WHEN old_sha IS NULL THEN 'create' WHEN old_sha = new_sha THEN 'none' ELSE 'update' END")
-    return stage(lookup(compared, history.branch_heads(commits), BRANCH).withColumn("action", action))
+    return stage(lookup(compared, history.branch_heads(histories), BRANCH).withColumn("action", action))
 
 
 def repair_commits(repairs: DataFrame, blobs: DataFrame) -> NewCommits:

@@ -22,6 +22,7 @@ from tideline.operators.commits import (
 )
 from tideline.operators.history import BRANCH, FILE
 from tideline.operators.joins import lookup, salted_lookup, spread_join
+from tideline.operators.links import Histories
 from tideline.operators.skew import stage_finding_busy_keys
 from tideline.sources.staging import stage
 
@@ -76,11 +77,6 @@ def latest_sources(polls: DataFrame) -> DataFrame:
     return poll_sources(catalogs.last_polls(polls))
 
 
-def with_payloads(sources: DataFrame, downloads: DataFrame, wait: str | None = payloads.WAIT) -> DataFrame:
-    """Give each of the `poll_sources` the id, hash and size of its payload. Repeated polls count once."""
-    return payloads.with_payloads(sources, downloads, ["blob_sha", "size"], wait)
-
-
 def per_dataset(datasets: DataFrame, sources: DataFrame) -> DataFrame:
     """One release per dataset: its settings, its row of `latest_sources` and its target."""
     return with_target(lookup(datasets, sources, ["dataset_id"]).fillna({"status": "no_poll"}))
@@ -91,23 +87,32 @@ def per_poll(datasets: DataFrame, sources: DataFrame) -> DataFrame:
     return with_target(spread_join(sources, datasets, ["dataset_id"]))
 
 
-def check_stored(releases: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """Turn the status `ok` into `up_to_date` or `new`. The path alone decides, whatever its content."""
-    checked = history.with_live_sha(stage(releases), commits, changes)
+def check_stored(releases: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+    """Turn the status `ok` of staged releases into `up_to_date` or `new`. The path alone decides, not its content."""
+    checked = history.with_live_sha(releases, histories, changes)
     return checked.withColumn(
         "status", F.expr("CASE WHEN status != 'ok' THEN status WHEN live_sha IS NULL THEN 'new' ELSE 'up_to_date' END")
     )
 
 
-def judge_releases(releases: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """The final `status` of releases that have been through `with_payloads`, as if synced one by one in poll order.
+def judge_releases(
+    releases: DataFrame,
+    downloads: DataFrame,
+    histories: Histories,
+    changes: DataFrame,
+    wait: str | None = payloads.WAIT,
+) -> DataFrame:
+    """The final `status` of staged releases, as if synced one by one in poll order. No content is hashed or moved.
 
     Releases affect each other only by naming the same file, so order comes down to finding, per file, the first one
-    that has a payload. Committed releases get `blob_sha`, `pointer`, `message` and `commit_id`. The result is staged.
+    that has a payload. Committed releases get the `download_id` of that payload. Repeated polls count once. The result
+    is staged.
     """
-    releases = stage(releases).withColumn("at", F.struct(*POLL_ORDER))
-    first_served = releases.where("download_id IS NOT NULL").groupBy(*FILE).agg(F.min("at").alias("first_served"))
-    known = lookup(history.with_live_sha(releases, commits, changes), history.branch_heads(commits), BRANCH)
+    candidates = payloads.downloads_for(releases, downloads) if wait else downloads
+    served = payloads.with_payloads(releases, candidates, wait=wait).withColumn("at", F.struct(*POLL_ORDER))
+    first_served = served.where("download_id IS NOT NULL").groupBy(*FILE).agg(F.min("at").alias("first_served"))
+    known = history.with_live_sha(served, histories, changes, paths=releases)
+    known = lookup(known, history.branch_heads(histories, releases), BRANCH)
     status = F.expr("""
         CASE WHEN status != 'ok' THEN status
              WHEN live_sha IS NOT NULL OR (head_id IS NOT NULL AND first_served < at) THEN 'up_to_date'
@@ -116,18 +121,17 @@ def judge_releases(releases: DataFrame, commits: DataFrame, changes: DataFrame)
              ELSE 'committed' END""")
     judged = lookup(known, first_served, FILE).withColumn("status", status)
     details = {
-        "blob_sha": F.col("blob_sha"),
+        "download_id": F.col("download_id"),
         "pointer": pointer_text("file_name"),
         "message": F.format_string(COMMIT_MESSAGE, "source_url"),
-        "commit_id": derived_commit_id("sync", "poll_id", "head_id", "path", "blob_sha"),
     }
     committed = F.col("status") == "committed"
     judged = judged.withColumns({name: F.when(committed, value) for name, value in details.items()})
     return stage(judged.drop("at", "first_served", "live_sha", "pointer_template"))
 
 
-def _payload_contents(committed: DataFrame, downloads: DataFrame) -> DataFrame:
-    return payloads.payload_downloads(committed, downloads.select("download_id", "content"))
+def _payload_contents(judged: DataFrame, downloads: DataFrame) -> DataFrame:
+    return payloads.payload_downloads(judged, downloads.select("download_id", "content"))
 
 
 def render_files(judged: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -140,17 +144,23 @@ def render_files(judged: DataFrame, downloads: DataFrame) -> DataFrame:
     return data.select(*columns).union(pointers.select(*columns))
 
 
-def new_commits(judged: DataFrame, downloads: DataFrame, blobs: DataFrame) -> NewCommits:
-    """One commit of two files for each committed release."""
+def new_commits(judged: DataFrame, downloads: DataFrame, blobs: DataFrame) -> tuple[DataFrame, NewCommits]:
+    """One commit of two files for each committed release, and `judged` with its `blob_sha` and `commit_id`.
+
+    This is the one step that reads contents, and it hashes only those that it commits.
+    """
+    contents = stage(with_hash_and_size(_payload_contents(judged, downloads)))
+    commit_id = F.when(F.isnotnull("blob_sha"), derived_commit_id("sync", "poll_id", "head_id", "path", "blob_sha"))
+    judged = lookup(judged, contents.drop("content"), ["download_id"]).withColumn("commit_id", commit_id)
+
     committed = judged.where("status = 'committed'")
     pointers = with_hash_and_size(committed.withColumns({"path": pointer_path(), "content": F.col("pointer")}))
-    changes = change_rows(committed).union(change_rows(pointers))
-    contents = _payload_contents(committed, downloads).select("content").union(pointers.select("content"))
+    changes = stage(change_rows(committed).union(change_rows(pointers)))
     authored = committed.select(
         *BRANCH, *POLL_ORDER, "commit_id", "head_seq", "head_id", "message", F.lit(AUTHOR).alias("author_name")
     )
-    chained = chain_commits(authored, POLL_ORDER)
-    return NewCommits(blob_rows(contents, changes, blobs), changes, history_rows(chained, "polled_at"))
+    rows = history_rows(chain_commits(authored, POLL_ORDER), "polled_at")
+    return judged, NewCommits(blob_rows(stack_rows(contents, pointers), changes, blobs), changes, rows)
 
 
 def failures(judged: DataFrame) -> DataFrame:
@@ -180,10 +190,10 @@ def failures(judged: DataFrame) -> DataFrame:
     )
 
 
-def config_problems(datasets: DataFrame, repos: DataFrame, commits: DataFrame) -> DataFrame:
+def config_problems(datasets: DataFrame, repos: DataFrame, histories: Histories) -> DataFrame:
     """One row per dataset and setting that would make its sync fail or overwrite another dataset's files."""
     known = lookup(datasets, repos.selectExpr("repo", "true AS has_repo"), ["repo"])
-    known = lookup(known, commits.selectExpr(*BRANCH, "true AS has_branch").distinct(), BRANCH)
+    known = lookup(known, histories.tips().selectExpr(*BRANCH, "true AS has_branch").distinct(), BRANCH)
     placeholders = F.regexp_count("pointer_template", F.lit(re.escape(PLACEHOLDER)))
     found = F.array(
         F.when(F.isnull("has_repo"), "unknown_repo").when(F.isnull("has_branch"), "unknown_branch"),

@@ -13,6 +13,7 @@ from tideline.operators import history, swaps
 from tideline.operators.commits import blob_rows, chain_commits, change_rows, derived_commit_id, with_hash_and_size
 from tideline.operators.history import BRANCH, COMMIT, FILE
 from tideline.operators.joins import lookup, matching, spread_join, thinned
+from tideline.operators.links import Histories
 from tideline.operators.ordered import aggregate, last_before
 from tideline.sources.staging import stage, stage_counting
 
@@ -20,6 +21,7 @@ KINDS = ("create", "update", "delete", "commit")
 REQUEST_ORDER = ["requested_at", "request_id"]
 
 _ENTRIES = "IF(kind = 'commit', files, array(struct(path, content, kind AS operation)))"
+_DEPENDS_ON_STATE = "expected IS NOT NULL OR blob_sha IS NULL"
 _ABSENT = "absent"
 
 
@@ -82,13 +84,13 @@ def verdict(branch_exists: Column, state: Column) -> Column:
     )
 
 
-def judge_commits(calls: DataFrame, commits: DataFrame) -> DataFrame:
+def judge_commits(calls: DataFrame, histories: Histories) -> DataFrame:
     """Add `status`, `head_seq` and `head_id` to multi-file calls, which need only their branch to exist."""
-    headed = lookup(calls, history.branch_heads(commits), BRANCH)
+    headed = lookup(calls, history.branch_heads(histories), BRANCH)
     return headed.withColumn("status", verdict(F.isnotnull("head_id"), F.lit(None)))
 
 
-def judge_against_store(calls: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def judge_against_store(calls: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """Judge single-file calls against the stored state. Of those that pass for one file, only the first is ok."""
     calls = stage(calls)
     rivalry = [*FILE, "expected"]
@@ -97,41 +99,51 @@ def judge_against_store(calls: DataFrame, commits: DataFrame, changes: DataFrame
         .groupBy(*rivalry)
         .agg(F.min_by("request_id", F.struct(*REQUEST_ORDER)).alias("winner"))
     )
-    known = lookup(history.with_live_sha(calls, commits, changes), history.branch_heads(commits), BRANCH)
+    known = lookup(history.with_live_sha(calls, histories, changes), history.branch_heads(histories, calls), BRANCH)
     alone = lookup(known, winners, rivalry).withColumn(
         "status", verdict(F.isnotnull("head_id"), file_state("live_sha"))
     )
-    return alone.withColumn("status", F.expr("IF(status = 'ok' AND request_id != winner, 'conflict', status)"))
+    status = F.expr("IF(status = 'ok' AND request_id != winner, 'conflict', status)")
+    return alone.withColumns({"status": status, "absent": F.when(F.isnull("live_sha"), F.array("path"))})
 
 
-def judge_in_order(calls: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """Judge calls of all kinds as if they ran one at a time, each seeing what the accepted ones before it wrote.
+def judge_in_order(requests: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+    """Judge requests of all kinds as if they ran one at a time, each seeing what the accepted ones before it wrote.
 
     Multi-file calls do not depend on any file's state, so every file has a queue of its own and the queues can be
     played side by side.
     """
-    calls = stage(lookup(calls, history.branch_heads(commits), BRANCH).withColumn("at", F.struct(*REQUEST_ORDER)))
+    calls = lookup(write_calls(requests), history.branch_heads(histories, requests), BRANCH)
+    calls = stage(calls.withColumn("at", F.struct(*REQUEST_ORDER)))
     steps = swap_steps(calls.where("head_id IS NOT NULL").select(*FILE, "at", "expected", "edits"), BRANCH)
-    steps = history.with_live_sha(steps, commits, changes, paths=calls).withColumn("initial", file_state("live_sha"))
+    steps = history.with_live_sha(steps, histories, changes, paths=_edits(calls).where(_DEPENDS_ON_STATE))
+    steps = steps.withColumn("initial", file_state("live_sha"))
     steps, long_steps = stage_counting(steps, F.col("is_long"))
     return with_verdicts(calls, swaps.play_steps(steps, long_steps > 0), F.isnotnull("head_id"))
 
 
+def _edits(calls: DataFrame) -> DataFrame:
+    return calls.drop("path").selectExpr("*", "inline(edits)").drop("edits")
+
+
 def swap_steps(calls: DataFrame, branch_key: list[str]) -> DataFrame:
     """The calls' edits as steps for `swaps.play_steps`, with one queue per `branch_key` and path.
 
-    An edit matters only if some call sets a condition on its path. That call may be on any branch that descends from
-    the same stored `branch`.
+    An edit matters only if some call deletes its path or sets a condition on it. That call may be on any branch that
+    descends from the same stored `branch`.
     """
-    edits = calls.drop("path").selectExpr("*", "inline(edits)").drop("edits")
+    edits = _edits(calls)
     steps = edits.withColumns({"queue": F.struct(*branch_key, "path"), "desired": file_state("blob_sha")})
-    return swaps.flag_long_queues(matching(steps, calls.where("expected IS NOT NULL"), FILE))
+    return swaps.flag_long_queues(matching(steps, edits.where(_DEPENDS_ON_STATE), FILE))
 
 
 def with_verdicts(calls: DataFrame, played: DataFrame, branch_exists: Column) -> DataFrame:
-    """Add `status` to calls, given the result of playing their steps."""
-    seen = lookup(calls, played.select("at", "queue.path", "before"), ["at", "path"])
-    return seen.withColumn("status", verdict(branch_exists, F.col("before"))).drop("before")
+    """Add `status` to calls, given the result of playing their steps, and the paths that each found `absent`."""
+    found = played.groupBy("at").agg(
+        F.any_value("before").alias("before"),
+        F.collect_list(F.when(F.col("before") == _ABSENT, F.col("queue.path"))).alias("absent"),
+    )
+    return lookup(calls, found, ["at"]).withColumn("status", verdict(branch_exists, F.col("before"))).drop("before")
 
 
 def with_commit_ids(judged: DataFrame) -> DataFrame:
@@ -162,7 +174,9 @@ def number_commits(judged: DataFrame) -> DataFrame:
 
 
 def accepted_changes(numbered: DataFrame) -> DataFrame:
-    return change_rows(numbered.where("status = 'ok'").selectExpr("repo", "commit_id", "inline(edits)"))
+    """Rows for `file_changes`. Deleting a path that is `absent` changes nothing, and so leaves none."""
+    edits = numbered.where("status = 'ok'").selectExpr("repo", "commit_id", "absent", "inline(edits)")
+    return change_rows(edits.where("blob_sha IS NOT NULL OR NOT coalesce(array_contains(absent, path), false)"))
 
 
 def uploaded_contents(requests: DataFrame) -> DataFrame:
@@ -174,7 +188,7 @@ def uploaded_contents(requests: DataFrame) -> DataFrame:
 
 def new_blobs(requests: DataFrame, wanted: DataFrame, blobs: DataFrame) -> DataFrame:
     """The requests' contents that `wanted` names by `blob_sha` and the store lacks."""
-    return blob_rows(uploaded_contents(requests), wanted, blobs)
+    return blob_rows(with_hash_and_size(uploaded_contents(requests)), wanted, blobs)
 
 
 def blob_uses(requests: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -227,11 +241,11 @@ def branch_report(new: DataFrame, commits: DataFrame, changes: DataFrame, blobs:
     )
 
 
-def with_saved_commits(answers: DataFrame, commits: DataFrame) -> DataFrame:
+def with_saved_commits(answers: DataFrame, histories: Histories) -> DataFrame:
     """Check outcomes against history: add `commit_count`, and whether the commit's row `follows_parent`."""
     key = [*BRANCH, "commit_id"]
-    rows = matching(commits, answers, key).select(*key, "seq", "parent_id")
-    before = commits.selectExpr(*BRANCH, "seq + 1 AS seq", "commit_id AS previous_id")
+    rows = matching(histories.commits, answers, key).select(*key, "seq", "parent_id")
+    before = histories.tips().selectExpr(*BRANCH, "seq + 1 AS seq", "commit_id AS previous_id")
     found = (
         lookup(rows, before, [*BRANCH, "seq"])
         .groupBy(*key)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.paths import full_ref
-from tideline.operators import branches, flows, proposals, writes
-from tideline.operators.history import BRANCH
+from tideline.operators import branches, flows, merges, proposals, writes
+from tideline.operators.commits import NewCommits
 from tideline.sources.output import Write, append
 from tideline.sources.staging import stage
 from tideline.store import outcomes
-from tideline.store.workspace import Workspace, history_replacements
+from tideline.store.workspace import Workspace
 
 # What a caller is told about a branch that was deleted.
 DELETED_RESULT = "%s has been deleted successfully."
@@ -29,16 +29,9 @@ def create_branches(
     """Start new branches at the heads of their base branches. Each is saved as a link; nothing is copied."""
     work = Workspace(spark, data_dir, out_dir)
     requests = branch_requests(work, requests_path, "create")
-    judged = branches.judge_creations(outcomes.unanswered(work, "branch", requests), work["commits"])
-    links = judged.where("status = 'ok'").selectExpr(
-        *BRANCH, "base_branch AS source", "seq AS up_to", "false AS removed"
-    )
-    work.output.publish(
-        [
-            append("branch_links", work.histories().complete_links(links), exclusive=BRANCH),
-            outcomes.record(work, judged, "branch"),
-        ]
-    )
+    judged = branches.judge_creations(outcomes.unanswered(work, "branch", requests), work.histories())
+    links = work.histories().links_from(judged.where("status = 'ok'"))
+    work.output.publish([*work.branch_writes(links=links), outcomes.record(work, judged, "branch")])
     ref = F.when(F.col("status") == "ok", full_ref("branch"))
     return outcomes.answers(work, "branch", requests).select(
         "request_id", "status", ref.alias("ref"), "commit_id", "seq"
@@ -48,12 +41,12 @@ def create_branches(
 def delete_branches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
-    """Remove branches. Other branches, tags, changes and contents stay as they are."""
+    """Remove branches, by saving one marker each. Their history stays for tags until garbage is collected."""
     work = Workspace(spark, data_dir, out_dir)
     requests = branch_requests(work, requests_path, "delete")
-    judged = branches.judge_deletions(outcomes.unanswered(work, "branch", requests), work["repos"], work["commits"])
-    after = work.histories().without(judged.where("status = 'ok'"))
-    work.output.publish([*history_replacements(after), outcomes.record(work, judged, "branch")])
+    judged = branches.judge_deletions(outcomes.unanswered(work, "branch", requests), work["repos"], work.histories())
+    markers = work.removal_markers(judged.where("status = 'ok'"))
+    work.output.publish([*work.branch_writes(markers=markers), outcomes.record(work, judged, "branch")])
     result = F.when(F.col("status") == "ok", F.format_string(DELETED_RESULT, "branch"))
     return outcomes.answers(work, "branch", requests).select(
         "request_id", "status", "commit_id", result.alias("result")
@@ -66,12 +59,39 @@ def propose_changes(
     """Open pull requests against main, with commits ahead and paths touched. Those that are ok go to `proposals`."""
     work = Workspace(spark, data_dir, out_dir)
     pulls = stage(
-        proposals.propose_changes(branch_requests(work, requests_path, "pull"), work["commits"], work["file_changes"])
+        proposals.propose_changes(branch_requests(work, requests_path, "pull"), work.histories(), work["file_changes"])
     )
     work.output.publish([_open_proposals(work, pulls)])
     return pulls.select("request_id", "status", "head_repo", "head_ref", "title", "commits_ahead", "paths_touched")
 
 
+def merge_proposals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
+    """Fast-forward main to each pull request that is not behind it, in request order.
+
+    A fork's changes are copied to the target repo before main moves; contents are shared already. The requests that
+    cannot be merged go to `unmerged_proposals`, with the reason as their status.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    pulls = branch_requests(work, requests_path, "pull")
+    merged = merges.fast_forward(outcomes.unanswered(work, "merge", pulls), work.histories(), work["file_changes"])
+    records = [
+        outcomes.record(work, merged.outcomes, "merge"),
+        append("unmerged_proposals", merged.outcomes.where("status != 'merged'")),
+    ]
+    work.output.publish(*work.commit_steps(NewCommits(None, merged.file_changes, merged.commits), records))
+    return outcomes.answers(work, "merge", pulls).selectExpr(
+        "request_id",
+        "status",
+        "commits_ahead AS commits_merged",
+        "paths_touched",
+        "commits_behind",
+        "commit_id AS head_commit_id",
+        "seq AS head_seq",
+    )
+
+
 def replay_requests(
     spark: SparkSession,
     data_dir: str,
@@ -83,13 +103,13 @@ def replay_requests(
     work = Workspace(spark, data_dir, out_dir)
     of_branches = branch_requests(work, branch_requests_path, *flows.BRANCH_KINDS)
     of_files = work.read("write_requests", write_requests_path).where(F.col("kind").isin(*writes.KINDS))
-    uploads = outcomes.unanswered(work, "write", of_files)
-    replay = flows.replay(
-        outcomes.unanswered(work, "branch", of_branches), uploads, work["repos"], work["commits"], work["file_changes"]
-    )
+    calls, uploads = outcomes.unanswered(work, "branch", of_branches), outcomes.unanswered(work, "write", of_files)
+    replay = flows.replay(calls, uploads, work["repos"], work.histories(), work["file_changes"])
 
+    markers = work.removal_markers(replay.removed)
     records = [
-        *history_replacements(replay.applied_to(work.histories())),
+        *work.branch_writes(replay.new_rows.where("NOT removed"), replay.new_links, markers),
+        append("detached_commits", work.conform("detached_commits", replay.new_rows.where("removed"))),
         outcomes.record(work, replay.outcomes),
         _open_proposals(work, proposals.with_sides(replay.outcomes.where("kind = 'pull'"))),
     ]
@@ -104,7 +124,8 @@ def proposal_diff(
 ) -> DataFrame:
     """List the files that each pull request changes, and those that main has meanwhile changed in another way."""
     work = Workspace(spark, data_dir, out_dir)
-    return proposals.proposal_diff(branch_requests(work, requests_path, "pull"), work["commits"], work["file_changes"])
+    pulls = branch_requests(work, requests_path, "pull")
+    return proposals.proposal_diff(pulls, work.histories(), work["file_changes"])
 
 
 def competing_proposals(
@@ -113,11 +134,11 @@ def competing_proposals(
     """Find files that several pull requests against one repo all want to change."""
     work = Workspace(spark, data_dir, out_dir)
     return proposals.competing_proposals(
-        branch_requests(work, requests_path, "pull"), work["commits"], work["file_changes"]
+        branch_requests(work, requests_path, "pull"), work.histories(), work["file_changes"]
     )
 
 
 def branch_divergence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how far each branch is ahead of and behind its default branch, and which can be deleted without loss."""
     work = Workspace(spark, data_dir, out_dir)
-    return branches.branch_divergence(work["repos"], work["commits"])
+    return branches.branch_divergence(work["repos"], work.histories())

@@ -10,11 +10,11 @@ from tideline.store.workspace import Workspace
 
 
 def decode_contents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load logged file answers as text into `decoded_files`, and set failed reads aside in `failed_answers`."""
+    """Load logged file answers as text into `decoded_files`, and set failed reads aside in `failed_reads`."""
     work = Workspace(spark, data_dir, out_dir)
     decoded = stage(contents.decode_answers(work["content_responses"].distinct()))
     files = decoded.where("status = 'exists'").drop("status", "http_status", "body")
-    work.output.publish([replace("decoded_files", files), replace("failed_answers", contents.failed_answers(decoded))])
+    work.output.publish([replace("decoded_files", files), replace("failed_reads", contents.failed_answers(decoded))])
     return decoded.select("response_id", "repo", "path", "status", "sha", "content")
 
 

@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators import ancestry, versions
+from tideline.operators.history import default_branches
 from tideline.store.workspace import Workspace
 
 
+def _default_history(work: Workspace) -> DataFrame:
+    return work.histories().expanded(default_branches(work["repos"]))
+
+
 def file_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every version of every file on default branches, with the range of commits in which it held."""
     work = Workspace(spark, data_dir, out_dir)
-    return versions.file_history(work["repos"], work["commits"], work["file_changes"])
+    return versions.file_history(work["repos"], _default_history(work), work["file_changes"])
 
 
 def follow_renames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trace each current file back through its moves to the path and commit where it began."""
     work = Workspace(spark, data_dir, out_dir)
-    return versions.follow_renames(work["repos"], work["commits"], work["file_changes"])
+    return versions.follow_renames(work["repos"], _default_history(work), work["file_changes"])
 
 
 def tag_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the files added, modified and deleted between consecutive tagged versions."""
     work = Workspace(spark, data_dir, out_dir)
-    return versions.tag_diff(work["repos"], work["repo_tags"], work["commits"], work["file_changes"])
+    return versions.tag_diff(work["repos"], work["repo_tags"], _default_history(work), work["file_changes"])
 
 
 def directory_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,7 +38,7 @@ def directory_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
 def repo_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how many files and bytes each default branch held at the end of each month."""
     work = Workspace(spark, data_dir, out_dir)
-    return versions.repo_growth(work["repos"], work["commits"], work["file_changes"])
+    return versions.repo_growth(work["repos"], _default_history(work), work["file_changes"])
 
 
 def walk_ancestry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.functions.columns import stack_rows
 from tideline.operators import branches, maintenance, usage, versions
 from tideline.operators.history import COMMIT
-from tideline.operators.joins import not_matching
+from tideline.operators.joins import without
 from tideline.operators.links import Histories
 from tideline.plans.branches import branch_requests
 from tideline.sources.output import replace
 from tideline.sources.staging import stage
 from tideline.store import outcomes
-from tideline.store.workspace import Workspace, history_replacements
+from tideline.store.workspace import Workspace
 
 
 def check_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit the store for lost commits, leftovers of stopped writes, missing or damaged contents and dangling names."""
     work = Workspace(spark, data_dir, out_dir)
     return maintenance.check_store(
-        work["repos"], work["repo_tags"], work["commits"], work.readable_commits(), work["file_changes"], work["blobs"]
+        work["repos"], work["repo_tags"], work.histories(), work["file_changes"], work["blobs"]
     )
 
 
@@ -31,27 +31,25 @@ def collect_garbage(
     """
     work = Workspace(spark, data_dir, out_dir)
     requests = outcomes.unanswered(work, "branch", branch_requests(work, requests_path, "delete"))
-    judged = branches.judge_deletions(requests, work["repos"], work["commits"])
-    after = work.histories().without(judged.where("status = 'ok'"))
+    judged = branches.judge_deletions(requests, work["repos"], work.histories())
+    after = work.histories(also_removed=work.removal_markers(judged.where("status = 'ok'")))
+    after = Histories(after.commits, stage(after.detached), after.links)
 
-    living, removed = after.of_living_branches(), stage(after.of_removed_branches())
-    kept = Histories(living, maintenance.tagged_history(removed, work["repo_tags"]), after.links.limit(0))
+    kept = maintenance.reachable_history(after, work["repo_tags"])
     dead_commits = stage(
-        maintenance.unreachable_commits(
-            living.unionByName(kept.detached), removed, work["repo_tags"], work["file_changes"]
-        )
+        maintenance.unreachable_commits(kept.own_rows(), after.detached, work["repo_tags"], work["file_changes"])
     )
-    changes = not_matching(work["file_changes"], dead_commits, COMMIT)
+    changes = without(work["file_changes"], dead_commits, COMMIT)
     dead_blobs = stage(maintenance.unused_blobs(work["blobs"], changes))
-    blobs = not_matching(work["blobs"], dead_blobs, ["blob_sha"])
-    work.output.publish(
-        [
-            *history_replacements(kept),
-            replace("file_changes", changes),
-            replace("blobs", blobs),
-            outcomes.record(work, judged, "branch"),
-        ]
-    )
+    tables = {
+        "commits": kept.commits,
+        "detached_commits": kept.detached,
+        "branch_links": work["branch_links"] if kept.links is None else kept.links,
+        "branch_removals": work["branch_removals"].limit(0),
+        "file_changes": changes,
+        "blobs": without(work["blobs"], dead_blobs, ["blob_sha"]),
+    }
+    work.output.publish([*map(replace, tables, tables.values()), outcomes.record(work, judged, "branch")])
     return stack_rows(
         dead_commits.selectExpr("'commit' AS kind", "repo", "commit_id AS item"),
         dead_blobs.selectExpr("'blob' AS kind", "blob_sha AS item", "size"),

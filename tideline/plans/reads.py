@@ -1,4 +1,7 @@
-"""Jobs that read the store: answers to read requests, snapshots and exports."""
+"""Jobs that read the store: answers to read requests, snapshots and exports.
+
+`requests_path` reads the requests from a location of their own.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,56 +13,63 @@ from tideline.sources.output import OutputFolder, replace
 from tideline.sources.staging import stage
 from tideline.store.workspace import Workspace
 
-# An export has this many folders. One folder per tag would mean millions of tiny files.
-EXPORT_SHELVES = 32
-
 
-def _requests(work: Workspace, *kinds: str) -> DataFrame:
-    return work["read_requests"].where(F.col("kind").isin(*kinds)).select(
-        "request_id", "repo", "ref", "path"
-    ).distinct()
+def _requests(work: Workspace, path: str | None, *kinds: str) -> DataFrame:
+    requests = work.read("read_requests", path).where(F.col("kind").isin(*kinds))
+    return requests.select("request_id", "repo", "ref", "path").distinct()
 
 
-def _resolved(work: Workspace, *kinds: str) -> DataFrame:
-    return reads.resolve_refs(
-        _requests(work, *kinds), work["repos"], work["repo_tags"], work["commits"], work.readable_commits()
-    )
+def _resolved(work: Workspace, path: str | None, *kinds: str) -> DataFrame:
+    return reads.resolve_refs(_requests(work, path, *kinds), work["repos"], work["repo_tags"], work.histories())
 
 
-def list_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def list_branches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """List all branches of each requested repo with their head commits."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.list_branches(_requests(work, "branches"), work["repos"], work["commits"])
+    return reads.list_branches(_requests(work, requests_path, "branches"), work["repos"], work.histories())
 
 
-def branch_ref(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def branch_ref(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Look up the full name and the head commit of each requested branch."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.branch_ref(_requests(work, "branch_ref"), work["commits"])
+    return reads.branch_ref(_requests(work, requests_path, "branch_ref"), work.histories())
 
 
-def resolve_refs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resolve_refs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Turn each branch name, tag, commit id or omitted ref into a fixed point in a branch's history."""
-    resolved = _resolved(Workspace(spark, data_dir, out_dir), "file", "dir", "last_commit")
+    resolved = _resolved(Workspace(spark, data_dir, out_dir), requests_path, "file", "dir", "last_commit")
     return resolved.select("request_id", "resolved_as", "branch", "seq", "commit_id")
 
 
-def read_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Read many files, each at its own ref."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.read_files(_resolved(work, "file"), work.readable_commits(), work["file_changes"], work["blobs"])
+    resolved = _resolved(work, requests_path, "file")
+    return reads.read_files(resolved, work.histories(), work["file_changes"], work["blobs"])
 
 
-def list_dir(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def list_dir(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """List many directories, one level deep, each at its own ref."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.list_dir(_resolved(work, "dir"), work.readable_commits(), work["file_changes"])
+    return reads.list_dir(_resolved(work, requests_path, "dir"), work.histories(), work["file_changes"])
 
 
-def last_commit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def last_commit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
     """Find the newest commit touching each requested file, with its author, committer and verification."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.last_commit(_resolved(work, "last_commit"), work.readable_commits(), work["file_changes"])
+    return reads.last_commit(_resolved(work, requests_path, "last_commit"), work.histories(), work["file_changes"])
 
 
 def snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,24 +79,29 @@ def snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return files.select("repo", "branch", "path", "blob_sha", "size", "mode", "seq", "commit_id")
 
 
-def _shelf(repo: Column, tag: Column) -> Column:
-    return F.pmod(F.xxhash64(repo, tag), EXPORT_SHELVES).cast("int")
+def _shelf(repo: Column, tag: Column, shelves: int) -> Column:
+    return F.pmod(F.xxhash64(repo, tag), shelves).cast("int")
 
 
-def export_tag_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_tag_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shelves: int = 32
+) -> DataFrame:
     """Export the files and contents of every tagged version to `tag_snapshots`, for use without the history.
 
-    Tags whose commit is in no history are listed in `unresolved_tags`. Read one version with `read_exported_tag`.
+    Versions are dealt over as many folders as there are `shelves`; one per tag would mean millions of tiny files. Tags
+    whose commit is in no history are listed in `unresolved_tags`. Read one version with `read_exported_tag`.
     """
     work = Workspace(spark, data_dir, out_dir)
-    places = history.commit_places(work.readable_commits(), work["repo_tags"]).withColumnRenamed("seq", "at_seq")
+    places = history.commit_places(work.histories(), work["repo_tags"]).withColumnRenamed("seq", "at_seq")
     tags = stage(lookup(work["repo_tags"], places, COMMIT))
-    files = history.files_at(tags.where("at_seq IS NOT NULL"), work.readable_commits(), work["file_changes"])
+    commits = work.histories().expanded(tags, with_removed=True)
+    files = history.files_at(tags.where("at_seq IS NOT NULL"), commits, work["file_changes"])
     export = history.with_content(files.select("repo", "tag", "path", "blob_sha", "size"), work["blobs"])
-    shelved = export.withColumn("shelf", _shelf(F.col("repo"), F.col("tag"))).orderBy("shelf", "repo", "tag", "path")
+    shelved = export.withColumn("shelf", _shelf(F.col("repo"), F.col("tag"), shelves)).hint("rebalance", "shelf")
     work.output.publish(
         [
-            replace("tag_snapshots", shelved, partition_by=["shelf"]),
+            replace("tag_snapshots", shelved.sortWithinPartitions("shelf", "repo", "tag", "path"), ["shelf"]),
+            replace("tag_snapshot_layout", spark.range(1, numPartitions=1).select(F.lit(shelves).alias("shelves"))),
             replace("unresolved_tags", tags.where("at_seq IS NULL").select("repo", "tag", "commit_id")),
         ]
     )
@@ -95,5 +110,7 @@ def export_tag_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def read_exported_tag(spark: SparkSession, out_dir: str, repo: str, tag: str) -> DataFrame:
     """One version from an export. Only its folder is opened, and the sort order lets Parquet skip most of that."""
-    wanted = (F.col("shelf") == _shelf(F.lit(repo), F.lit(tag))) & (F.col("repo") == repo) & (F.col("tag") == tag)
-    return OutputFolder(spark, out_dir).read("tag_snapshots").where(wanted).drop("shelf")
+    output = OutputFolder(spark, out_dir)
+    shelf = _shelf(F.lit(repo), F.lit(tag), output.read("tag_snapshot_layout").first().shelves)
+    wanted = (F.col("shelf") == shelf) & (F.col("repo") == repo) & (F.col("tag") == tag)
+    return output.read("tag_snapshots").where(wanted).drop("shelf")

@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.operators import monitoring, releases
+from tideline.operators import history, monitoring, releases, tabular
+from tideline.sources.output import replace
+from tideline.sources.staging import stage
 from tideline.store.workspace import Workspace
 
 
+def _synced_history(work: Workspace) -> DataFrame:
+    return work.histories().expanded(work["datasets"])
+
+
 def _stored(work: Workspace) -> DataFrame:
-    return releases.stored_releases(work["datasets"], work["commits"], work["file_changes"])
+    return releases.stored_releases(work["datasets"], _synced_history(work), work["file_changes"])
 
 
 def _announced(work: Workspace) -> DataFrame:
@@ -17,19 +23,19 @@ def _announced(work: Workspace) -> DataFrame:
 def target_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Name the file of every release ever announced, and show which ones the store lacks."""
     work = Workspace(spark, data_dir, out_dir)
-    return releases.target_paths(_announced(work), work["commits"], work["file_changes"])
+    return releases.target_paths(_announced(work), work.histories(), work["file_changes"])
 
 
 def sync_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report per portal how many announced releases were stored, and how long after they were first seen."""
     work = Workspace(spark, data_dir, out_dir)
-    return monitoring.sync_lag(_announced(work), work["commits"], work["file_changes"])
+    return monitoring.sync_lag(_announced(work), _synced_history(work), work["file_changes"])
 
 
 def read_latest_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Do what consumers do: follow each dataset's latest.json to its current data file and read it."""
     work = Workspace(spark, data_dir, out_dir)
-    return releases.read_latest(work["datasets"], work["commits"], work["file_changes"], work["blobs"])
+    return releases.read_latest(work["datasets"], work.histories(), work["file_changes"], work["blobs"])
 
 
 def release_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,6 +49,20 @@ def release_line_diff(spark: SparkSession, data_dir: str, out_dir: str | None =
     return releases.line_diffs(releases.release_history(_stored(work)), work["blobs"])
 
 
+def load_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn every stored CSV release into `release_values`, with one row per field under its column's name.
+
+    Files that are unavailable or malformed, and records of the wrong width, go to `rejected_records` with the reason.
+    Within each Parquet file the values are in order of dataset and release, so reading one skips most of the others.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    files = history.with_content(_stored(work).select(*tabular.RELEASE, "blob_sha"), work["blobs"]).drop("blob_sha")
+    files = stage(files.hint("rebalance", "dataset_id").sortWithinPartitions(*tabular.RELEASE))
+    values, rejected = tabular.csv_values(files)
+    work.output.publish([replace("release_values", values), replace("rejected_records", rejected)])
+    return work.output.read("release_values")
+
+
 def repair_pointers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite each latest.json that is missing, damaged or not naming the newest stored release.
 
@@ -50,7 +70,7 @@ def repair_pointers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     repair, the save is refused with `WriteConflict`, so an update applies only while `old_sha` is current.
     """
     work = Workspace(spark, data_dir, out_dir)
-    repairs = releases.plan_pointer_repairs(work["datasets"], work["commits"], work["file_changes"])
+    repairs = releases.plan_pointer_repairs(work["datasets"], work.histories(), work["file_changes"])
     work.output.publish(*work.commit_steps(releases.repair_commits(repairs, work["blobs"])))
     return repairs.select("repo", "branch", "data_dir", "dataset_id", "release_path", "old_sha", "new_sha", "action")
 
@@ -59,7 +79,7 @@ def silent_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Find releases whose content changed under the same date, which the sync skips as already stored."""
     work = Workspace(spark, data_dir, out_dir)
     return releases.silent_revisions(
-        work["datasets"], work["catalog_polls"], work["downloads"], work["commits"], work["file_changes"]
+        work["datasets"], work["catalog_polls"], work["downloads"], work.histories(), work["file_changes"]
     )
 
 

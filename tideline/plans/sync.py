@@ -1,51 +1,54 @@
 """The sync jobs: commit each newly published release to the store, together with a pointer to it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import history, sync
 from tideline.operators.history import COMMIT
 from tideline.operators.joins import lookup, spread_join
-from tideline.sources.output import Write, append, replace
+from tideline.sources.output import append, replace
 from tideline.sources.staging import stage
-from tideline.sources.web import FetchOptions, fetch_urls
+from tideline.sources.web import FetchOptions, fetch_urls, replay_urls
 from tideline.store.workspace import Workspace
 
 _REPORT = ["dataset_id", "status", "path", "blob_sha", "pointer", "message"]
 
 
-def _judge_last_polls(work: Workspace) -> DataFrame:
-    served = sync.with_payloads(sync.latest_sources(work["catalog_polls"]), work["downloads"])
-    return sync.judge_releases(sync.per_dataset(work["datasets"], served), work["commits"], work["file_changes"])
+def _last_releases(work: Workspace) -> DataFrame:
+    return stage(sync.per_dataset(work["datasets"], sync.latest_sources(work["catalog_polls"])))
+
+
+def _judge(work: Workspace, releases: DataFrame) -> DataFrame:
+    return sync.judge_releases(releases, work["downloads"], work.histories(), work["file_changes"])
 
 
-def _save_steps(work: Workspace, judged: DataFrame, downloads: DataFrame) -> list[list[Write]]:
-    new = sync.new_commits(judged, downloads, work["blobs"])
-    return work.commit_steps(new, together_with=[replace("sync_errors", sync.failures(judged))])
+def _commit(work: Workspace, judged: DataFrame, downloads: DataFrame) -> DataFrame:
+    report, new = sync.new_commits(judged, downloads, work["blobs"])
+    work.output.publish(*work.commit_steps(new, together_with=[replace("sync_errors", sync.failures(judged))]))
+    return report
 
 
 def sync_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every dataset, commit the release in its last poll unless it is stored. Failures go to `sync_errors`."""
     work = Workspace(spark, data_dir, out_dir)
-    judged = _judge_last_polls(work)
-    work.output.publish(*_save_steps(work, judged, work["downloads"]))
-    return judged.select(*_REPORT)
+    return _commit(work, _judge(work, _last_releases(work)), work["downloads"]).select(*_REPORT)
 
 
 def sync_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch up on every release ever announced, as if the sync had run at each poll."""
     work = Workspace(spark, data_dir, out_dir)
-    served = sync.with_payloads(sync.poll_sources(work["catalog_polls"]), work["downloads"])
-    judged = sync.judge_releases(sync.per_poll(work["datasets"], served), work["commits"], work["file_changes"])
-    work.output.publish(*_save_steps(work, judged, work["downloads"]))
-    numbered = lookup(judged, work.saved("commits").select(*COMMIT, "seq"), COMMIT)
+    releases = stage(sync.per_poll(work["datasets"], sync.poll_sources(work["catalog_polls"])))
+    report = _commit(work, _judge(work, releases), work["downloads"])
+    numbered = lookup(report, work.saved("commits").select(*COMMIT, "seq"), COMMIT)
     return numbered.select("poll_id", "dataset_id", "status", "path", "blob_sha", "seq")
 
 
 def upload_releases(work: Workspace) -> None:
     """Do the first step of a sync only: save the new contents, and move no branch."""
-    contents, *_ = _save_steps(work, _judge_last_polls(work), work["downloads"])
-    work.output.publish(contents)
+    _, new = sync.new_commits(_judge(work, _last_releases(work)), work["downloads"], work["blobs"])
+    work.output.publish(work.commit_steps(new)[0])
 
 
 def sync_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,57 +68,57 @@ def sync_live_sources(
     schemes: str = "http,https",
     private_hosts: bool = False,
     timeout_seconds: float = 30.0,
+    requests_per_host: int = 4,
+    retries: int = 2,
 ) -> DataFrame:
     """Fetch every catalog and each new release from the portals, log the answers, and sync them.
 
     Each URL is fetched once, and a release that is already stored is not downloaded. The answers are added to the
-    `catalog_polls` and `downloads` tables.
+    `catalog_polls` and `downloads` tables. If the input folder has a `portal_answers` table, the run is a rehearsal:
+    those recorded answers stand in for the network, and nothing is sent.
     """
     work = Workspace(spark, data_dir, out_dir)
-    options = FetchOptions(tuple(schemes.split(",")), private_hosts, timeout_seconds)
-    datasets, commits, changes = work["datasets"], work["commits"], work["file_changes"]
+    options = FetchOptions(tuple(schemes.split(",")), private_hosts, timeout_seconds, requests_per_host, retries)
+    datasets, histories, changes = work["datasets"], work.histories(), work["file_changes"]
+    fetch = partial(replay_urls, recorded=work["portal_answers"]) if work.has("portal_answers") else fetch_urls
 
     sources = datasets.selectExpr("dataset_id", "source_url AS url")
-    polls = spread_join(sources, stage(fetch_urls(sources, options)), ["url"]).selectExpr(
+    polls = spread_join(sources, stage(fetch(sources, options)), ["url"]).selectExpr(
         "*",
         "xxhash64(dataset_id, fetched_at) AS poll_id",
         "fetched_at AS polled_at",
         "fetched_at AS landed_at",
         "content AS body",
     )
-    announced = sync.poll_sources(polls)
-    checked = sync.check_stored(sync.per_dataset(datasets, announced), commits, changes)
-    wanted = checked.where("status = 'new'").selectExpr("download_url AS url")
-    downloads = stage(fetch_urls(wanted, options).withColumn("download_id", F.xxhash64("url", "fetched_at")))
+    releases = stage(sync.per_dataset(datasets, sync.poll_sources(polls)))
+    wanted = sync.check_stored(releases, histories, changes).where("status = 'new'").selectExpr("download_url AS url")
+    downloads = stage(fetch(wanted, options).withColumn("download_id", F.xxhash64("url", "fetched_at")))
     work.output.publish(
         [append(name, work.conform(name, rows)) for name, rows in (("catalog_polls", polls), ("downloads", downloads))]
     )
 
     # However long this run took, each of its downloads serves the polls that asked for it.
-    served = sync.with_payloads(announced, downloads, wait=None)
-    judged = sync.judge_releases(sync.per_dataset(datasets, served), commits, changes)
-    work.output.publish(*_save_steps(work, judged, downloads))
-    return judged.select(*_REPORT)
+    judged = sync.judge_releases(releases, downloads, histories, changes, wait=None)
+    return _commit(work, judged, downloads).select(*_REPORT)
 
 
 def new_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Without downloading or writing: which datasets have an unstored release, and why were the others passed over?"""
     work = Workspace(spark, data_dir, out_dir)
-    releases = sync.per_dataset(work["datasets"], sync.latest_sources(work["catalog_polls"]))
-    checked = sync.check_stored(releases, work["commits"], work["file_changes"])
+    checked = sync.check_stored(_last_releases(work), work.histories(), work["file_changes"])
     return checked.select("dataset_id", "poll_id", "status", "path", "download_url")
 
 
 def render_pointer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A dry run of the sync: the exact two files that each new release would commit."""
     work = Workspace(spark, data_dir, out_dir)
-    return sync.render_files(_judge_last_polls(work), work["downloads"])
+    return sync.render_files(_judge(work, _last_releases(work)), work["downloads"])
 
 
 def route_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the datasets of a sync run into `sync_errors`, which are returned, and `sync_passed`. Commits nothing."""
     work = Workspace(spark, data_dir, out_dir)
-    judged = _judge_last_polls(work)
+    judged = _judge(work, _last_releases(work))
     passed = judged.where(~sync.has_failed()).select("dataset_id", "poll_id", "status", "path", "download_url")
     work.output.publish([replace("sync_errors", sync.failures(judged)), replace("sync_passed", passed)])
     return work.output.read("sync_errors").drop("poll_id")
@@ -124,4 +127,4 @@ def route_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def validate_configs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find dataset settings that would make a sync fail or overwrite another dataset's files."""
     work = Workspace(spark, data_dir, out_dir)
-    return sync.config_problems(work["datasets"], work["repos"], work["commits"])
+    return sync.config_problems(work["datasets"], work["repos"], work.histories())

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators import writes
+from tideline.operators import history, writes
 from tideline.operators.commits import NewCommits, history_rows
-from tideline.operators.history import BRANCH, COMMIT
+from tideline.operators.history import BRANCH, COMMIT, FILE
 from tideline.operators.joins import matching, spread_join
 from tideline.session import run_side_by_side
 from tideline.sources.output import Write, append
@@ -36,17 +36,17 @@ def _save_steps(work: Workspace, judged: DataFrame, uploads: DataFrame | None) -
     return work.commit_steps(new, together_with=[outcomes.record(work, numbered, "write")])
 
 
-def multi_file_steps(work: Workspace, requests: DataFrame) -> list[list[Write]]:
-    """The batches that save the multi-file requests that have no outcome yet: contents, changes, then commits."""
+def in_order_steps(work: Workspace, requests: DataFrame) -> list[list[Write]]:
+    """The batches that save the requests that have no outcome yet: contents, changes, then commits."""
     pending = outcomes.unanswered(work, "write", requests)
-    return _save_steps(work, writes.judge_commits(writes.write_calls(pending), work["commits"]), pending)
+    return _save_steps(work, writes.judge_in_order(pending, work.histories(), work["file_changes"]), pending)
 
 
 def commit_requests(work: Workspace, requests: DataFrame, attempts: int = 10) -> Workspace:
-    """Commit multi-file requests on whatever the heads are by then, and return the workspace that shows the result."""
+    """Apply requests in order on whatever the heads are by then, and return the workspace that shows the result."""
     if outcomes.all_answered(work, "write", requests):
         return work
-    return work.save_retrying(partial(multi_file_steps, requests=requests), attempts)
+    return work.save_retrying(partial(in_order_steps, requests=requests), attempts)
 
 
 def commit_files(
@@ -62,7 +62,7 @@ def commit_files(
 def _write_single_files(work: Workspace, requests_path: str | None, kind: str) -> DataFrame:
     requests = _requests(work, requests_path, kind)
     pending = outcomes.unanswered(work, "write", requests)
-    judged = writes.judge_against_store(writes.write_calls(pending), work["commits"], work["file_changes"])
+    judged = writes.judge_against_store(writes.write_calls(pending), work.histories(), work["file_changes"])
     work.output.publish(*_save_steps(work, judged, None if kind == "delete" else pending))
     result = F.when(F.col("status") == "ok", F.format_string(RESULTS[kind], "path"))
     return outcomes.answers(work, "write", requests).select(
@@ -97,10 +97,32 @@ def apply_writes_in_order(
     """Apply a mixed queue of creates, updates, deletes and multi-file commits, each seeing the ones before it."""
     work = Workspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, *writes.KINDS)
-    pending = outcomes.unanswered(work, "write", requests)
-    judged = writes.judge_in_order(writes.write_calls(pending), work["commits"], work["file_changes"])
-    work.output.publish(*_save_steps(work, judged, pending))
-    return outcomes.answers(work, "write", requests).select("request_id", "kind", "status", "seq", "blob_sha")
+    answers = outcomes.answers(commit_requests(work, requests), "write", requests)
+    return answers.select("request_id", "kind", "status", "seq", "blob_sha")
+
+
+def edit_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
+    """Read each file, update or delete it with the hash just read, and read it again from the saved store.
+
+    Callers need not know any hash. The first reads are kept in `edit_reads`, so a rerun carries the same hashes, and
+    of several edits that read the same version only those apply that still find it there.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    requests = _requests(work, requests_path, "update", "delete").drop("sha")
+    asked = stage(requests.select("request_id", *FILE).distinct())
+    first = history.with_live_sha(asked, work.histories(), work["file_changes"])
+    first = first.selectExpr("request_id", "live_sha AS sha")
+    work.output.publish([work.output.append_new("edit_reads", first, ["request_id"])])
+    first = work.output.read("edit_reads")
+
+    work = commit_requests(work, spread_join(requests, first, ["request_id"]))
+    second = history.with_live_sha(asked, work.histories(), work["file_changes"])
+    second = second.selectExpr("request_id", "live_sha IS NOT NULL AS file_exists", "live_sha AS blob_sha")
+    report = outcomes.recorded(work, "write").select("request_id", "kind", "status").join(first, "request_id")
+    report = report.selectExpr("request_id", "kind", "sha AS read_sha", "status").join(second, "request_id")
+    return history.with_content(report, work["blobs"])
 
 
 def write_commits(
@@ -109,14 +131,14 @@ def write_commits(
     """A recovery drill: stop a save before its commits, restart it, submit it again, and report on each branch."""
     work = Workspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, "commit")
-    *contents_and_changes, _ = multi_file_steps(work, requests)
+    *contents_and_changes, _ = in_order_steps(work, requests)
     work.output.publish(*contents_and_changes)
     restarted = commit_requests(work.reopen(), requests)
     work = commit_requests(restarted.reopen(), requests)
 
     accepted = outcomes.answers(work, "write", requests).where("status = 'ok'")
     new = stage(matching(work.saved("commits"), accepted, [*BRANCH, "commit_id"]).select(*COMMIT, "branch", "seq"))
-    return writes.branch_report(new, work["commits"], work["file_changes"], work["blobs"])
+    return writes.branch_report(new, work.histories().expanded(new), work["file_changes"], work["blobs"])
 
 
 def concurrent_commits(
@@ -138,7 +160,7 @@ def concurrent_commits(
     answers = spread_join(
         outcomes.recorded(work, "write"), requests.select("request_id", "writer").distinct(), ["request_id"]
     )
-    checked = writes.with_saved_commits(answers, work["commits"])
+    checked = writes.with_saved_commits(answers, work.histories())
     return checked.select("request_id", "writer", "status", "commit_id", "commit_count", "follows_parent")
 
 
@@ -159,5 +181,5 @@ def apply_changes(
     """Preview each branch's files with the pending multi-file requests laid over them. Saves nothing."""
     work = Workspace(spark, data_dir, out_dir)
     pending = outcomes.unanswered(work, "write", _requests(work, requests_path, "commit"))
-    accepted = writes.judge_commits(writes.write_calls(pending), work["commits"]).where("status = 'ok'")
-    return writes.apply_changes(accepted, work["commits"], work["file_changes"])
+    accepted = writes.judge_commits(writes.write_calls(pending), work.histories()).where("status = 'ok'")
+    return writes.apply_changes(accepted, work.histories().expanded(pending), work["file_changes"])

@@ -31,21 +31,25 @@ SCHEMAS = {
     "content_responses": """
         response_id bigint, fetched_at timestamp_ntz, repo string, ref string, path string, http_status int,
         body string""",
-    # These two complete `commits` once jobs have made or removed branches; see `tideline.operators.links`.
+    "portal_answers": "url string, http_status int, location string, content_length bigint, body string",
+    # These three complete `commits` once jobs have made or removed branches; see `tideline.operators.links`.
     "detached_commits": _COMMITS,
-    "branch_links": "repo string, branch string, source string, up_to bigint, removed boolean",
+    "branch_links": """
+        repo string, branch string, era bigint, source string, source_era bigint, up_to bigint, commit_id string,
+        removed boolean""",
+    "branch_removals": "repo string, branch string, era bigint, request_id bigint",
     "proposals": """
         request_id bigint, requested_at timestamp_ntz, repo string, base_branch string, head_repo string,
         head_ref string, title string, commits_ahead bigint, paths_touched bigint""",
-    # The answer given to each write or branch request; `source` says which of the two logs it came from.
+    # The answer given to each write or branch request; `source` says which log it came from, or is `merge`.
     "request_outcomes": """
         source string, request_id bigint, kind string, repo string, branch string, status string, seq bigint,
         commit_id string, parent_request_id bigint, upserts bigint, deletes bigint, path string, blob_sha string,
-        size bigint, commits_ahead bigint""",
+        size bigint, commits_ahead bigint, commits_behind bigint, paths_touched bigint""",
 }
 
 # An input folder may lack these tables; they then read as empty.
-OPTIONAL_TABLES = frozenset({"repo_tags", "detached_commits", "branch_links", "request_outcomes"})
+OPTIONAL_TABLES = frozenset({"repo_tags", "detached_commits", "branch_links", "branch_removals", "request_outcomes"})
 
 # The column by which the rows of each log are taken to have arrived.
 ARRIVAL = {

@@ -1,84 +1,205 @@
-"""Fetching a table of URLs on the executors."""
+"""Fetching a table of URLs on the executors, or looking them up in recorded answers."""
 
+import time
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
-
+from datetime import datetime, timezone
+from http.client import HTTPException, IncompleteRead
+from ipaddress import ip_address
+from socket import gaierror, getaddrinfo
+from urllib.error import HTTPError
+from urllib.parse import quote, urljoin, urlsplit
+from urllib.request import BaseHandler, build_opener
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tideline.functions.columns import is_success, stack_rows
+from tideline.functions.paths import url_host
+from tideline.operators.joins import lookup, thinned
+from tideline.sources.shipping import ship_package
+from tideline.sources.staging import stage_counting
 
 ANSWER_SCHEMA = """
     url string, fetched_at timestamp_ntz, http_status int, content_type string, content string, error string"""
 
+REDIRECTS = (301, 302, 303, 307, 308)
+MAX_REDIRECTS = 10
+CUT_OFF = "the answer was cut off"
+
+# Spark cannot hold a value of 2 GiB.
+_LARGEST_VALUE = 2**31 - 2**20
+_CHUNK_BYTES = 2**20
+_LONGEST_PAUSE_SECONDS = 120
+# The characters that may stand in a URL as they are, among them the percent sign of escapes that it has already.
+_URL_SAFE = "%/:?@!$&'()*+,;=[]~"
+
 
 @dataclass(frozen=True)
 class FetchOptions:
     """Links come from other people's catalogs, so only the given `schemes` are followed, in redirects too, and hosts
     that resolve to private addresses are refused unless `private_hosts` is set.
 
-    An answer longer than `max_bytes` is a failure and never a cut content. At most `tasks` x `threads_per_task`
-    requests are open at once; `tasks` defaults to the cluster's parallelism.
+    No host gets more than `requests_per_host` requests at once from the whole cluster. Status 429, server errors, and
+    broken connections are tried again `retries` times, after a pause that doubles or is what the server asks for.
+    Answers have no size limit unless `max_bytes` sets one; a longer one is a failure and never a cut content.
+    `tasks` defaults to the cluster's parallelism. `handlers` are further `urllib` handlers, for proxies or logins.
     """
 
     schemes: tuple[str, ...] = ("http", "https")
     private_hosts: bool = False
     timeout_seconds: float = 30.0
-    max_bytes: int = 256 * 2**20
+    requests_per_host: int = 4
+    retries: int = 2
+    first_pause_seconds: float = 1.0
+    max_bytes: int | None = None
     tasks: int | None = None
-    threads_per_task: int = 4
+    threads_per_task: int = 8
+    handlers: tuple[BaseHandler, ...] = ()
+
+
+def request_url(link: str, base: str = "") -> str:
+    """A link as it is sent: resolved against `base`, percent-encoded, and without its fragment."""
+    parts = urlsplit(urljoin(base, link.strip()))
+    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode()
+    path, query = quote(parts.path, _URL_SAFE), quote(parts.query, _URL_SAFE)
+    return parts._replace(netloc=host, path=path, query=query, fragment="").geturl()
 
 
 def fetch_urls(urls: DataFrame, options: FetchOptions) -> DataFrame:
-    """One answer per distinct `url`. A failure is a row with an `error`.
+    """One answer per distinct `url`, under the link as it was given. A failure is a row with an `error`.
 
+    A host's links are dealt into lanes. Each lane lies in one task, which works through it one request at a time.
     Every action on the result fetches again, so save or stage it first.
     """
-    schemes, private_hosts, timeout = options.schemes, options.private_hosts, options.timeout_seconds
-    max_bytes, threads = options.max_bytes, options.threads_per_task
-
-    # This closure uses nothing from the package, so executors need not have it installed.
-    def fetch_partition(batches):
-        from concurrent.futures import ThreadPoolExecutor
-        from datetime import datetime, timezone
-        from http.client import HTTPException
-        from ipaddress import ip_address
-        from socket import getaddrinfo
-        from urllib.error import HTTPError
-        from urllib.parse import urlsplit
-        from urllib.request import BaseHandler, build_opener
-
-        import pandas as pd
-
-        class Guard(BaseHandler):
-            def default_open(self, request):
-                if request.type not in schemes:
-                    raise ValueError(f"the scheme {request.type} is not allowed")
-                if request.type != "file" and not private_hosts:
-                    addresses = getaddrinfo(urlsplit(request.full_url).hostname, None)
-                    if not all(ip_address(address[4][0]).is_global for address in addresses):
-                        raise ValueError(f"the private host {request.host} is not allowed")
-
-        opener = build_opener(Guard)
-
-        def fetch(url):
-            status = content_type = content = error = None
-            try:
-                with opener.open(url, timeout=timeout) as answer:
-                    body = answer.read(max_bytes + 1)
-                    status, content_type = answer.status or 200, answer.headers.get("Content-Type")
-                    if len(body) > max_bytes:
-                        error = f"the answer is longer than {max_bytes} bytes"
-                    elif len(body) < int(answer.headers.get("Content-Length", 0)):
-                        error = "the answer was cut off"
-                    else:
-                        content = body.decode("utf-8", errors="replace")
-            except HTTPError as refusal:
-                status, error = refusal.code, str(refusal)
-            except (OSError, ValueError, HTTPException) as failure:
-                error = f"{type(failure).__name__}: {failure}"
-            return url, datetime.now(timezone.utc).replace(tzinfo=None), status, content_type, content, error
-
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), threads):
-                    yield pd.DataFrame(pool.map(fetch, batch["url"][start : start + threads]), dtype=object)
 
+    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = Client(options)
+        for batch in batches:
+            for answer in in_lanes(zip(batch["lane"], batch["url"]), client.fetch, options.threads_per_task):
+                yield pd.DataFrame([answer], dtype=object)
+
+    ship_package(urls.sparkSession)
     tasks = options.tasks or urls.sparkSession.sparkContext.defaultParallelism
-    return urls.select("url").distinct().repartition(tasks, "url").mapInPandas(fetch_partition, ANSWER_SCHEMA)
+    lane = F.xxhash64(F.lower(url_host("url")), F.pmod(F.hash("url"), options.requests_per_host))
+    lanes = urls.select("url").distinct().withColumn("lane", lane)
+    return lanes.repartition(tasks, "lane").mapInPandas(fetch_partition, ANSWER_SCHEMA)
+
+
+def replay_urls(urls: DataFrame, options: FetchOptions, recorded: DataFrame) -> DataFrame:
+    """What `fetch_urls` would give if the portals answered as `recorded`, a `portal_answers` table, says.
+
+    Redirects are followed by one join per hop, on the links that are still under way. Bodies are joined last.
+    """
+
+    @F.pandas_udf("string")
+    def sent(links: pd.Series, bases: pd.Series) -> pd.Series:
+        return pd.Series([_allowed_url(link, base, options) for link, base in zip(links, bases)], dtype=object)
+
+    ship_package(urls.sparkSession)
+    recorded = recorded.withColumnRenamed("url", "target")
+    redirects = recorded.where(F.col("http_status").isin(*REDIRECTS)).select("target", "location")
+    under_way, arrived = urls.selectExpr("url", "'' AS target", "url AS location").distinct(), []
+    for _ in range(MAX_REDIRECTS + 1):
+        hop = lookup(under_way.select("url", sent("location", "target").alias("target")), redirects, ["target"])
+        hop, redirected = stage_counting(hop, F.isnotnull("location"))
+        arrived.append(hop.where("location IS NULL"))
+        under_way = hop.where("location IS NOT NULL")
+        if not redirected:
+            break
+
+    ends = stack_rows(*arrived, under_way).drop("location")
+    error = (
+        F.when(F.isnull("target"), "the link is not allowed")
+        .when(F.isnull("http_status"), "no answer")
+        .when(~is_success("http_status"), F.concat(F.lit("HTTP Error "), "http_status"))
+        .when(F.isnull("body") | (F.col("content_length") > F.octet_length("body")), CUT_OFF)
+    )
+    return lookup(ends, thinned(recorded, ends, ["target"]), ["target"]).select(
+        "url",
+        F.expr("convert_timezone('UTC', localtimestamp()) AS fetched_at"),
+        "http_status",
+        F.expr("string(NULL) AS content_type"),
+        F.when(error.isNull(), F.col("body")).alias("content"),
+        error.alias("error"),
+    )
+
+
+def in_lanes(links: Iterable[tuple[int, str]], fetch: Callable[[str], tuple], threads: int) -> Iterator[tuple]:
+    """Fetch (lane, link) pairs with one request per lane at a time. A free thread goes to the next waiting lane."""
+    lanes = defaultdict(deque)
+    for lane, link in links:
+        lanes[lane].append(link)
+    waiting, running = deque(lanes.values()), {}
+    with ThreadPoolExecutor(threads) as pool:
+        while waiting or running:
+            while waiting and len(running) < threads:
+                lane = waiting.popleft()
+                running[pool.submit(fetch, lane.popleft())] = lane
+            for done in wait(running, return_when=FIRST_COMPLETED).done:
+                if lane := running.pop(done):
+                    waiting.append(lane)
+                yield done.result()
+
+
+class Client(BaseHandler):
+    """Fetches single links. As a `urllib` handler it also sees, and may refuse, every request of a redirect."""
+
+    def __init__(self, options: FetchOptions):
+        self._options = options
+        self._opener = build_opener(self, *options.handlers)
+
+    def fetch(self, link: str) -> tuple:
+        """A row of `ANSWER_SCHEMA`."""
+        for attempt in range(self._options.retries + 1):
+            *answer, pause = self._try(link, self._options.first_pause_seconds * 2**attempt)
+            if pause is None or attempt == self._options.retries:
+                break
+            time.sleep(min(pause, _LONGEST_PAUSE_SECONDS))
+        return link, datetime.now(timezone.utc).replace(tzinfo=None), *answer
+
+    def default_open(self, request) -> None:
+        if request.type not in self._options.schemes:
+            raise ValueError(f"the scheme {request.type} is not allowed")
+        if request.type != "file" and not self._options.private_hosts:
+            addresses = getaddrinfo(urlsplit(request.full_url).hostname, None)
+            if not all(ip_address(address[4][0]).is_global for address in addresses):
+                raise ValueError(f"the private host {request.host} is not allowed")
+
+    def _try(self, link: str, pause: float) -> tuple:
+        """Status, content type, content and error, and the pause before another try if one could help."""
+        try:
+            with self._opener.open(request_url(link), timeout=self._options.timeout_seconds) as answer:
+                content = self._read(answer).decode("utf-8", errors="replace")
+                return answer.status or 200, answer.headers.get("Content-Type"), content, None, None
+        except HTTPError as refusal:
+            asked = refusal.headers.get("Retry-After", "")
+            pause = int(asked) if asked.isdecimal() else pause
+            return refusal.code, None, None, str(refusal), pause if refusal.code == 429 or refusal.code >= 500 else None
+        except IncompleteRead:
+            return None, None, None, CUT_OFF, pause
+        except (OSError, ValueError, HTTPException) as failure:
+            lasting = isinstance(getattr(failure, "reason", failure), (ValueError, gaierror, FileNotFoundError, str))
+            return None, None, None, f"{type(failure).__name__}: {failure}", None if lasting else pause
+
+    def _read(self, answer) -> bytearray:
+        body, limit = bytearray(), self._options.max_bytes or _LARGEST_VALUE
+        while chunk := answer.read(_CHUNK_BYTES):
+            body += chunk
+            if len(body) > limit:
+                raise ValueError(f"the answer is longer than {limit} bytes")
+        declared = answer.headers.get("Content-Length", "")
+        if declared.isdecimal() and len(body) < int(declared):
+            raise IncompleteRead(b"")
+        return body
+
+
+def _allowed_url(link: str, base: str, options: FetchOptions) -> str | None:
+    try:
+        url = request_url(link, base)
+    except ValueError:
+        return None
+    return url if url.partition(":")[0] in options.schemes else None

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tideline.operators.joins import thinned
 from tideline.operators.ordered import last_per_key
 from tideline.sources.output import OutputFolder, Write, append, replace
 
@@ -32,6 +33,10 @@ class KeyedTable:
     def read(self, output: OutputFolder) -> DataFrame:
         return self.current(self.versions(output))
 
+    def read_keys(self, output: OutputFolder, wanted: DataFrame) -> DataFrame:
+        """The current rows of at least the keys in the staged `wanted`. The other rows are not shuffled."""
+        return self.current(thinned(self.versions(output), wanted, self.keys))
+
     def upsert(self, output: OutputFolder, rows: DataFrame) -> Write:
         if len(output.paths(self.name)) < self.max_parts:
             return append(self.name, self.current(rows))

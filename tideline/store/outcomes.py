@@ -1,13 +1,14 @@
 """The record of answered requests, which makes every request job safe to run again.
 
 Outcomes are saved in the same all-or-nothing batch as the branch moves that they describe. A request that has an
-outcome, accepted or refused, is never judged a second time. `source` is `write` or `branch`, the log it came from.
+outcome, accepted or refused, is never judged a second time. `source` is `write` or `branch`, the log it came from, or
+`merge` for the merging of a pull request, which is apart from its opening.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import matching, not_matching
+from tideline.operators.joins import matching, not_matching, thinned
 from tideline.sources.output import Write, append
 from tideline.store.workspace import Workspace
 
@@ -19,7 +20,9 @@ def recorded(work: Workspace, source: str) -> DataFrame:
 
 
 def unanswered(work: Workspace, source: str, requests: DataFrame) -> DataFrame:
-    return not_matching(requests, recorded(work, source), ["request_id"]) if work.has(TABLE) else requests
+    if not work.has(TABLE):
+        return requests
+    return not_matching(requests, thinned(recorded(work, source), requests, ["request_id"]), ["request_id"])
 
 
 def all_answered(work: Workspace, source: str, requests: DataFrame) -> bool:

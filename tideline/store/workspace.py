@@ -6,11 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators.commits import NewCommits
-from tideline.operators.links import Histories
+from tideline.operators.links import BRANCH, Histories, after_removals, with_era
 from tideline.sources.filesystem import FileSystem, new_scratch_path
-from tideline.sources.output import OutputFolder, Write, WriteConflict, append, empty_table, replace
+from tideline.sources.output import OutputFolder, Write, WriteConflict, append, empty_table
 from tideline.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 
+# Two writers that add to any of these for the same branch are in conflict.
+_BRANCH_TABLES = ("commits", "branch_links", "branch_removals")
+
 
 class Workspace:
     """`data_dir` holds one `<table>.parquet` per input table and is never written to.
@@ -37,18 +40,16 @@ class Workspace:
 
     def __getitem__(self, table: str) -> DataFrame:
         """The current rows of a table: those of the input folder and those saved since."""
-        if table == "commits" and self.has("branch_links"):
-            return self.histories().of_living_branches()
-        return self._own_rows(table)
-
-    def _own_rows(self, table: str) -> DataFrame:
-        if not self._is_saved(table):
-            if table in OPTIONAL_TABLES and not self._is_given(table):
-                return empty_table(self.spark, SCHEMAS[table])
-            return self.read(table, self._input_path(table))
-        if self.output.was_replaced(table) or not self._is_given(table):
-            return self.saved(table)
-        return self.read(table, self._input_path(table)).unionByName(self.saved(table))
+        return self.histories().expanded() if table == "commits" else self._own_rows(table)
+
+    def _own_rows(self, table: str, more_columns: str = "") -> DataFrame:
+        schema = SCHEMAS[table] + more_columns
+        if self._is_saved(table) and (self.output.was_replaced(table) or not self._is_given(table)):
+            return self.output.read(table, schema)
+        if table in OPTIONAL_TABLES and not self._is_given(table):
+            return empty_table(self.spark, schema)
+        given = self.spark.read.schema(schema).parquet(self._input_path(table))
+        return given.unionByName(self.output.read(table, schema)) if self._is_saved(table) else given
 
     def _input_path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
@@ -77,14 +78,41 @@ class Workspace:
         given = Workspace(self.spark, self.data_dir)["commits"]
         return self.saved("commits").join(given, ["repo", "branch", "seq", "commit_id"], "left_anti")
 
-    def histories(self) -> Histories:
-        return Histories(*map(self._own_rows, ("commits", "detached_commits", "branch_links")))
+    def histories(self, also_removed: DataFrame | None = None) -> Histories:
+        """The branches as they stand, or as they would after the further `removal_markers` in `also_removed`."""
+        detached, links = (self[table] if self.has(table) else None for table in ("detached_commits", "branch_links"))
+        if also_removed is None and not self.has("branch_removals"):
+            return Histories(self._own_rows("commits"), detached, links)
+        stored = Histories(self._own_rows("commits", ", era bigint"), detached, links)
+        return after_removals(stored, self._removals(also_removed))
 
     def readable_commits(self) -> DataFrame:
         """All history that a tag or a commit id can lead to, that of removed branches included."""
-        if not self.has("detached_commits"):
-            return self["commits"]
-        return self["commits"].unionByName(self.histories().of_removed_branches())
+        return self.histories().expanded(with_removed=True)
+
+    def _removals(self, more: DataFrame | None) -> DataFrame:
+        return self["branch_removals"] if more is None else self["branch_removals"].unionByName(more)
+
+    def removal_markers(self, removed: DataFrame) -> DataFrame:
+        """The rows that remove living branches, given as repo, branch and `request_id`."""
+        return self.conform("branch_removals", with_era(removed, self["branch_removals"]))
+
+    def branch_writes(
+        self, rows: DataFrame | None = None, links: DataFrame | None = None, markers: DataFrame | None = None
+    ) -> list[Write]:
+        """The writes that apply `removal_markers`, and then add links and history rows. Publish them in one batch.
+
+        It is refused if another writer has made, moved or removed one of these branches since the workspace was opened.
+        """
+        if rows is not None:
+            rows = self.conform("commits", rows)
+            if markers is not None or self.has("branch_removals"):
+                rows = with_era(rows, self._removals(markers))
+        if links is not None:
+            removals = self._removals(markers)
+            links = self.conform("branch_links", with_era(with_era(links, removals), removals, "source", "source_era"))
+        added = zip(_BRANCH_TABLES, (rows, links, markers))
+        return [append(table, new, BRANCH, _BRANCH_TABLES) for table, new in added if new is not None]
 
     def conform(self, table: str, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the columns of a table; those that it lacks are null."""
@@ -105,8 +133,7 @@ class Workspace:
 
         It is refused if another writer has moved one of them since this workspace was opened.
         """
-        move = append("commits", self.conform("commits", new.commits), exclusive=["repo", "branch"])
-        return [*self.upload_steps(new.blobs, new.file_changes), [move, *together_with]]
+        return [*self.upload_steps(new.blobs, new.file_changes), [*self.branch_writes(new.commits), *together_with]]
 
     def save_retrying(self, plan: Callable[["Workspace"], list[list[Write]]], attempts: int = 10) -> "Workspace":
         """Publish the batches that `plan` works out. If another writer gets in first, plan again from its result.
@@ -122,12 +149,3 @@ class Workspace:
                 work = work.reopen()
         work.output.publish(*plan(work))
         return work
-
-
-def history_replacements(histories: Histories) -> list[Write]:
-    """The writes that make these the saved histories. Publish them in one batch."""
-    return [
-        replace("commits", histories.commits),
-        replace("detached_commits", histories.detached),
-        replace("branch_links", histories.links),
-    ]

@@ -1,14 +1,14 @@
 """Streams that watch the portals: new releases, failures, and downloads that never came."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import stack_rows
-from tideline.functions.dates import minute_number, seconds_between
+from tideline.functions.dates import seconds_between
 from tideline.operators import catalogs, monitoring, payloads
 from tideline.operators.catalogs import POLL
-from tideline.operators.joins import matching
-from tideline.sources.output import replace
+from tideline.operators.joins import matching, spread_join, thinned
+from tideline.sources.output import append, replace
 from tideline.sources.staging import stage
 from tideline.store.keyed import KeyedTable
 from tideline.store.workspace import Workspace
@@ -19,10 +19,18 @@ FEED_SCHEMA = "dataset_id bigint, published_date string, poll_id bigint, downloa
 # Counts only grow, so the row with the higher count is the newer one.
 HOST_WINDOWS = KeyedTable(
     "host_windows",
-    "host string, window_start timestamp_ntz, polls bigint, failed bigint",
+    "host string, window_start timestamp_ntz, polls bigint, failed bigint, last_added bigint",
     keys=("host", "window_start"),
     order=("polls",),
 )
+# A dataset that has recovered keeps a row, without failed polls, which supersedes its alert.
+FAILURE_STREAKS = KeyedTable(
+    "failure_streaks",
+    "dataset_id bigint, failed_polls bigint, failing_since timestamp_ntz, last_status string, "
+    "last_ok_at timestamp_ntz, version bigint",
+    keys=("dataset_id",),
+    order=("version",),
+)
 DOWNLOAD_MATCHES = KeyedTable(
     "download_matches",
     "poll_id bigint, download_url string, polled_at timestamp_ntz, attempts bigint, download_id bigint, "
@@ -37,13 +45,6 @@ DOWNLOAD_ATTEMPTS = KeyedTable(
     order=("fetched_at",),
 )
 
-# Stateful queries run without adaptive execution, so a busy dataset is spread over this many keys by hand.
-_SALTS = 8
-
-
-def _salt() -> Column:
-    return F.pmod(F.hash("poll_id"), _SALTS)
-
 
 def stream_release_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
@@ -52,11 +53,13 @@ def stream_release_feed(
     work = Workspace(spark, data_dir, out_dir)
     feed = f"{work.output.root}/release_feed"
     release = ["dataset_id", "published_date"]
+    # Stateful queries run without adaptive execution, so a busy release is first spread over all cores by hand.
+    salt = F.pmod(F.hash("poll_id"), spark.sparkContext.defaultParallelism)
     for arrived in deliveries(work, inbox, "catalog_polls"):
         notices = (
             catalogs.select_source(arrived.read(spark, "catalog_polls"))
             .where("status = 'ok'")
-            .select(*release, "poll_id", "download_url", _salt().alias("salt"))
+            .select(*release, "poll_id", "download_url", salt.alias("salt"))
             .dropDuplicates([*release, "salt"])
             .drop("salt")
             .dropDuplicates(release)
@@ -65,8 +68,22 @@ def stream_release_feed(
     return spark.read.schema(FEED_SCHEMA).parquet(feed)
 
 
-def _upsert_windows(work: Workspace, windows: DataFrame) -> None:
-    work.output.publish([HOST_WINDOWS.upsert(work.output, windows)])
+def _add_to_windows(work: Workspace, new_polls: DataFrame) -> None:
+    """Count per dataset before joining hosts, so that a busy dataset is one row per window, and add to the totals.
+
+    A total remembers the lowest poll of the batch `last_added` to it, by which it knows that batch if it comes again.
+    """
+    window_start = F.window("polled_at", "24 hours", "6 hours")["start"].alias("window_start")
+    counts = new_polls.groupBy("dataset_id", window_start).agg(
+        F.count("*").alias("polls"), F.count_if("unreadable").alias("failed"), F.min("poll_id").alias("lowest")
+    )
+    hosts = catalogs.dataset_hosts(thinned(work["datasets"], new_polls, ["dataset_id"]))
+    added = spread_join(counts, hosts, ["dataset_id"]).groupBy(*HOST_WINDOWS.keys)
+    added = stage(added.agg(*map(F.expr, ("sum(polls) AS polls", "sum(failed) AS failed", "min(lowest) AS lowest"))))
+    totals = stack_rows(HOST_WINDOWS.read_keys(work.output, added), added).groupBy(*HOST_WINDOWS.keys).sum()
+    totals = totals.toDF(*HOST_WINDOWS.keys, "polls", "failed", "added_before", "last_added")
+    changed = totals.where("last_added IS NOT NULL AND NOT last_added <=> added_before").drop("added_before")
+    work.output.publish([HOST_WINDOWS.upsert(work.output, changed)])
 
 
 def stream_host_failures(
@@ -74,37 +91,36 @@ def stream_host_failures(
 ) -> DataFrame:
     """Watch each portal's share of unreadable polls over a day that slides by six hours. Late polls correct it."""
     work = Workspace(spark, data_dir, out_dir)
-    hosts = catalogs.dataset_hosts(work["datasets"]).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     for arrived in deliveries(work, inbox, "catalog_polls"):
-        windows = (
-            catalogs.with_resources(arrived.read(spark, "catalog_polls"), "id")
-            .select(*POLL, F.isnull("resources").alias("unreadable"), _salt().alias("salt"))
-            .dropDuplicates(["poll_id"])
-            .join(hosts, ["dataset_id", "salt"])
-            .groupBy("host", F.window("polled_at", "24 hours", "6 hours"))
-            .agg(F.count("*").alias("polls"), F.count_if("unreadable").alias("failed"))
-            .selectExpr("host", "window.start AS window_start", "polls", "failed")
-        )
-        arrived.run(work, "host_failures", each_batch(work, windows, _upsert_windows).outputMode("update"))
-    return HOST_WINDOWS.read(work.reopen().output).withColumn("failure_share", F.expr("failed / polls"))
+        polls = catalogs.with_resources(arrived.read(spark, "catalog_polls"), "id")
+        new_polls = polls.select(*POLL, F.isnull("resources").alias("unreadable")).dropDuplicates(["poll_id"])
+        arrived.run(work, "host_failures", each_batch(work, new_polls, _add_to_windows))
+    windows = HOST_WINDOWS.read(work.reopen().output).drop("last_added")
+    return windows.withColumn("failure_share", F.expr("failed / polls"))
 
 
 def _update_alerts(work: Workspace, statuses: DataFrame) -> None:
-    still_open = stage(monitoring.open_polls(work.output.read("open_polls", statuses.schema).unionByName(statuses)))
-    work.output.publish(
-        [replace("open_polls", still_open), replace("failing_sources", monitoring.failing_sources(still_open))]
-    )
+    """Work out the streaks of this batch's datasets alone. Polls that no longer matter are dropped now and then."""
+    output, saved = work.output, work.output.read("open_polls", statuses.schema)
+    earlier = matching(thinned(saved, statuses, ["dataset_id"]), statuses, ["dataset_id"])
+    still_open = stage(monitoring.open_polls(earlier.unionByName(statuses)))
+    if len(output.paths("open_polls")) < FAILURE_STREAKS.max_parts:
+        polls = append("open_polls", matching(still_open, statuses, ["poll_id"]))
+    else:
+        polls = replace("open_polls", monitoring.open_polls(saved.unionByName(still_open)))
+    streaks = monitoring.failure_streaks(still_open).withColumn("version", F.lit(output.version).cast("bigint"))
+    output.publish([polls, FAILURE_STREAKS.upsert(output, streaks)])
 
 
 def stream_failing_sources(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
 ) -> DataFrame:
-    """Keep `failing_sources`, a live alert list of the datasets whose latest polls give no usable release."""
+    """Keep, in `failure_streaks`, a live alert list of the datasets whose latest polls give no usable release."""
     work = Workspace(spark, data_dir, out_dir)
     for arrived in deliveries(work, inbox, "catalog_polls"):
         statuses = catalogs.select_source(arrived.read(spark, "catalog_polls")).select(*POLL, "status")
         arrived.run(work, "failing_sources", each_batch(work, statuses, _update_alerts))
-    return work.reopen().output.read("failing_sources", monitoring.failing_sources(statuses).schema)
+    return FAILURE_STREAKS.read(work.reopen().output).where("failed_polls > 0").drop("version")
 
 
 def _rematch(work: Workspace, arrivals: DataFrame) -> None:
@@ -113,16 +129,16 @@ def _rematch(work: Workspace, arrivals: DataFrame) -> None:
     poll = ["poll_id", "download_url", "polled_at"]
     new_attempts = arrivals.where("poll_id IS NULL").drop("poll_id", "polled_at")
 
-    def placed(rows: DataFrame, timestamp: str, *offsets: int) -> DataFrame:
-        period = F.floor(minute_number(timestamp) / payloads.WAIT_MINUTES)
-        return rows.withColumn("period", F.explode(F.array(*(period + offset for offset in offsets))))
+    def near(table: KeyedTable, timestamp: str, rows: DataFrame, their_time: str, *offsets: int) -> DataFrame:
+        """The saved rows with the link and period of the staged `rows`. Other days are not even read."""
+        saved = table.versions(output).where(payloads.on_days_around(rows, their_time)(timestamp))
+        wanted = payloads.with_period(rows, their_time, *offsets)
+        return matching(thinned(payloads.with_period(saved, timestamp), wanted, place), wanted, place).drop("period")
 
-    reopened = matching(
-        placed(DOWNLOAD_MATCHES.versions(output), "polled_at", 0), placed(new_attempts, "fetched_at", -1, 0), place
-    )
+    reopened = near(DOWNLOAD_MATCHES, "polled_at", new_attempts, "fetched_at", -1, 0)
     polls = stage(arrivals.where("poll_id IS NOT NULL").select(*poll).union(reopened.select(*poll)).distinct())
-    attempts = placed(DOWNLOAD_ATTEMPTS.versions(output).unionByName(new_attempts), "fetched_at", 0)
-    matches = payloads.match_attempts(polls, matching(attempts, placed(polls, "polled_at", 0, 1), place))
+    attempts = near(DOWNLOAD_ATTEMPTS, "fetched_at", polls, "polled_at", 0, 1).unionByName(new_attempts)
+    matches = payloads.match_attempts(polls, attempts)
     output.publish([DOWNLOAD_MATCHES.upsert(output, matches), DOWNLOAD_ATTEMPTS.upsert(output, new_attempts)])
 
 

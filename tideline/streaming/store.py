@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tideline.operators import contents, history, payloads, sync, writes
 from tideline.operators.history import COMMIT, FILE
 from tideline.operators.joins import lookup, thinned
+from tideline.operators.links import Histories
 from tideline.plans.writes import commit_requests
 from tideline.sources.output import Write
+from tideline.sources.staging import stage
 from tideline.store import outcomes
 from tideline.store.keyed import KeyedTable
 from tideline.store.workspace import Workspace
@@ -30,13 +32,14 @@ FILE_MIRROR = KeyedTable(
 
 
 def _sync_batch(work: Workspace, sources: DataFrame) -> None:
-    downloads = payloads.downloads_after(sources, work["downloads"])
-    releases = sync.per_poll(work["datasets"], sync.with_payloads(sources, downloads))
+    releases = stage(sync.per_poll(thinned(work["datasets"], sources, ["dataset_id"]), sources))
+    downloads = work["downloads"].where(payloads.on_days_around(sources, "polled_at")("fetched_at"))
 
     def plan(current: Workspace) -> list[list[Write]]:
-        judged = sync.judge_releases(releases, current["commits"], current["file_changes"])
+        judged = sync.judge_releases(releases, downloads, current.histories(), current["file_changes"])
         failed = current.output.append_new("failed_polls", sync.failures(judged), ["poll_id"])
-        return current.commit_steps(sync.new_commits(judged, downloads, current["blobs"]), together_with=[failed])
+        _, new = sync.new_commits(judged, downloads, current["blobs"])
+        return current.commit_steps(new, together_with=[failed])
 
     work.save_retrying(plan)
 
@@ -78,7 +81,7 @@ def stream_commit_files(
 
     work = work.reopen()
     answers = outcomes.recorded(work, "write").where("kind = 'commit'")
-    checked = writes.with_saved_commits(answers, work.saved("commits"))
+    checked = writes.with_saved_commits(answers, Histories(work.saved("commits")))
     return checked.select("request_id", "status", "upserts", "deletes", "commit_count", "seq")
 
 
