@@ -27,7 +27,8 @@ def assert_soundly_extended(spark, tables: str, out: str) -> None:
 
     changes = work.saved("file_changes").collect()
     assert max(Counter(row[:3] for row in changes).values(), default=1) == 1
-    assert {(row.repo, row.commit_id) for row in new_rows} <= {(row.repo, row.commit_id) for row in changes}
+    only_deleting = work["request_outcomes"].where("upserts = 0").collect()
+    assert {row.commit_id for row in new_rows} <= {row.commit_id for row in changes + only_deleting}
     assert all(row.mode == "100644" for row in changes)
 
     held = Counter(row.blob_sha for row in work["blobs"].select("blob_sha").collect())

@@ -1,3 +1,5 @@
+from collections.abc import Iterator
+
 import pytest
 
 from tests.messy import messy_tables
@@ -59,6 +61,22 @@ def low_limits(monkeypatch) -> None:
     monkeypatch.setattr(swaps, "SHORT_QUEUE", 12)
 
 
+@pytest.fixture
+def adaptive(spark) -> Iterator[None]:
+    """Plan as in production, with adaptive execution and generated code."""
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.codegen.wholeStage": "true",
+        "spark.sql.codegen.factoryMode": "FALLBACK",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(autouse=True)
 def chosen_limits(request) -> None:
     if request.config.getoption("low_limits"):

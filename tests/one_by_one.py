@@ -19,6 +19,7 @@ class SerialStore:
         self.branches = {}
         for row in sorted(read_rows(folder, "commits"), key=lambda row: row["seq"]):
             self.branches.setdefault((row["repo"], row["branch"]), []).append((row["seq"], row["commit_id"]))
+        self.stored = {branch: [commit_id for _, commit_id in rows] for branch, rows in self.branches.items()}
 
     def files(self, repo: str, branch: str) -> dict[str, str]:
         state = {}
@@ -68,14 +69,34 @@ class SerialStore:
         return "ok"
 
     def pull(self, request: dict) -> tuple[str, int | None]:
-        _, slash, name = request["repo"].partition("/")
-        head_repo = f"{request['issuer']}/{name}" if slash and request["issuer"] is not None else None
+        head_repo = _head_repo(request)
         head, base = self.branches.get((head_repo, request["branch"])), self.branches.get((request["repo"], "main"))
         if head is None or base is None:
             return "not_found", None
         ahead = len({commit_id for _, commit_id in head} - {commit_id for _, commit_id in base})
         return "ok" if ahead else "no_changes", ahead
 
+    def merge(self, request: dict) -> tuple:
+        """Status, commits merged, paths touched, commits behind, and the id and seq of main's head."""
+        head_repo = _head_repo(request)
+        head, main = self.branches.get((head_repo, request["branch"])), self.branches.get((request["repo"], "main"))
+        if head is None or main is None:
+            return "not_found", *[None] * 5
+        proposed, held = self.stored[head_repo, request["branch"]], {commit_id for _, commit_id in main}
+        new, behind = [], None
+        if proposed[-1] in held:
+            status = "no_changes"
+        elif held.isdisjoint(proposed):
+            status = "unrelated"
+        elif main[-1][1] not in proposed:
+            status, behind = "behind", len(held - set(proposed))
+        else:
+            status, new = "merged", proposed[len(proposed) - proposed[::-1].index(main[-1][1]) :]
+        for commit_id in new:
+            main.append((main[-1][0] + 1, commit_id))
+        paths = {path for commit_id in new for path in self.changes[head_repo, commit_id]}
+        return status, len(new), len(paths), behind, *main[-1][::-1]
+
     def replay(self, requests: list[dict]) -> list[tuple]:
         """Rows of source, request id, kind, status, head seq and commits ahead."""
         rows = []
@@ -96,6 +117,11 @@ class SerialStore:
         return rows
 
 
+def _head_repo(request: dict) -> str | None:
+    _, slash, name = request["repo"].partition("/")
+    return f"{request['issuer']}/{name}" if slash and request["issuer"] is not None else None
+
+
 def distinct_requests(folder: str, source: str) -> list[dict]:
     return list(
         {row["request_id"]: {**row, "source": source} for row in read_rows(folder, f"{source}_requests")}.values()

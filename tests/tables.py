@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +35,8 @@ INPUT_TABLES = (
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -72,8 +75,8 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
 
 def sql_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -1,24 +1,23 @@
 """Branches and whole contribution flows, and that the store reads correctly after them."""
 
+import pytest
+
 from tests.checks import assert_soundly_extended, saved_counts
 from tests.one_by_one import SerialStore, distinct_requests
-from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, at, sha, sql_rows, write_rows, write_tables
+from tests.rows import REPO, request
+from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, sha, sql_rows, write_rows, write_tables
 from tideline import cli
-from tideline.plans import branches, branches_sql, maintenance, reads, reads_sql
-from tideline.sources.output import OutputFolder
+from tideline.operators import swaps
+from tideline.operators.links import Histories
+from tideline.plans import branches, branches_sql, maintenance, reads, reads_sql, writes
+from tideline.sources.output import OutputFolder, WriteConflict
 from tideline.store.workspace import Workspace
 
-REPO = "town/site"
-
 
 def live_files(spark, tables: str, out: str):
     return reads.snapshot(spark, tables, out).select("repo", "branch", "path", "blob_sha")
 
 
-def request(number: int, kind: str, branch: str | None = None, **columns) -> dict:
-    return {"request_id": number, "requested_at": at(number), "kind": kind, "repo": REPO, "branch": branch, **columns}
-
-
 def accepted(tables: str, sql: str) -> list[dict]:
     accepted_ids = {row[0] for row in sql_rows(tables, sql) if row[1] == "ok"}
     return [row for row in distinct_requests(tables, "branch") if row["request_id"] in accepted_ids]
@@ -146,3 +145,92 @@ def test_an_export_can_be_repeated_and_read_one_tag_at_a_time(spark, tables, out
     assert_same_rows(reads.read_exported_tag(spark, out, *version), [row for row in exported if row[:2] == version])
     unresolved = sql_rows(tables, "FROM repo_tags ANTI JOIN commits USING (repo, commit_id)")
     assert_same_rows(OutputFolder(spark, out).read("unresolved_tags"), unresolved)
+
+
+def test_a_long_chain_of_branches_takes_few_passes_and_one_link_each(spark, tmp_path, out, monkeypatch):
+    store, depth, passes = StoreBuilder(), range(1, 201), []
+    store.commit(REPO, "b0", {"a": "0"})
+    creations = [request(10 * n + again, "create", f"b{n}", base_branch=f"b{n - 1}") for n in depth for again in (0, 1)]
+    updates = [
+        request(10 * n + turn, "update", f"b{n}", path="a", content=str(n), sha=sha(str(n - 1)))
+        for n in depth
+        for turn in (2, 13)
+    ]
+    tables = write_tables(tmp_path, **store.tables(), branch_requests=creations, write_requests=updates)
+    play_steps = swaps.play_steps
+    monkeypatch.setattr(swaps, "play_steps", lambda *arguments: passes.append(1) or play_steps(*arguments))
+
+    serial = SerialStore(tables)
+    expected = serial.replay(distinct_requests(tables, "branch") + distinct_requests(tables, "write"))
+    assert_same_rows(branches.replay_requests(spark, tables, out), expected)
+    assert_same_rows(live_files(spark, tables, out), serial.all_files())
+    assert len(passes) <= 12 and saved_counts(spark, tables, out)["branch_links"] == 200
+
+
+def test_branches_of_a_long_history_are_never_copied(spark, tmp_path, out, monkeypatch):
+    store = StoreBuilder()
+    for number in range(2000):
+        store.commit(REPO, "trunk", {f"f{number % 50}": str(number)})
+    creations = [request(number, "create", f"b{number}", base_branch="trunk") for number in range(500)]
+    tables = write_tables(
+        tmp_path,
+        **store.tables(),
+        branch_requests=[*creations, request(500, "delete", "trunk"), request(501, "delete", "b0")],
+        write_requests=[request(1, "commit", "b1", files=[{"path": "f0", "operation": "delete"}])],
+        read_requests=[
+            request(1, "branch_ref", ref="b2"),
+            request(2, "file", ref="b1", path="f0"),
+            request(3, "file", ref="b1", path="f1"),
+            request(4, "file", ref="c60", path="f1"),
+            request(5, "last_commit", ref="b2", path="f0"),
+        ],
+    )
+    branches.create_branches(spark, tables, out)
+    with monkeypatch.context() as patch:
+        patch.delattr(Histories, "expanded")
+        assert writes.commit_files(spark, tables, out).first().seq == 2001
+        assert maintenance.collect_garbage(spark, tables, out).isEmpty()
+        assert reads.branch_ref(spark, tables, out).first().commit_id == "c1999"
+
+    work = Workspace(spark, tables, out)
+    assert [work.saved(table).count() for table in ("commits", "detached_commits", "branch_links")] == [1, 2000, 499]
+    files = reads.read_files(spark, tables, out).select("request_id", "content")
+    assert_same_rows(files, [(2, None), (3, "1951"), (4, "51")])
+    assert reads.last_commit(spark, tables, out).first().commit_id == "c1950"
+
+
+def test_a_deletion_saves_one_marker_and_frees_the_name(spark, tmp_path, out):
+    store = StoreBuilder()
+    store.commit(REPO, "main", {"a": "main"})
+    store.branch(REPO, "draft", "main")
+    store.tag(REPO, "v1", store.commit(REPO, "draft", {"b": "tagged"}))
+    store.commit("town/other", "main", {})
+    files = [{"path": "c", "content": "new"}]
+    tables = write_tables(
+        tmp_path,
+        **store.tables(),
+        branch_requests=[request(1, "delete", "draft"), request(2, "create", "draft", base_branch="main")],
+        write_requests=[
+            request(1, "commit", "main", repo="town/other", files=files),
+            request(2, "commit", "draft", files=files),
+        ],
+        read_requests=[request(1, "file", ref="v1", path="b")],
+    )
+    elsewhere, on_draft = Workspace(spark, tables, out), Workspace(spark, tables, out)
+    steps = [
+        writes.in_order_steps(work, work["write_requests"].where(f"request_id = {number}"))
+        for number, work in enumerate((elsewhere, on_draft), 1)
+    ]
+    for _ in range(2):
+        report = branches.delete_branches(spark, tables, out)
+        assert_same_rows(report, [(1, "ok", "c2", "draft has been deleted successfully.")])
+    output = OutputFolder(spark, out)
+    assert (output.version, output.paths("commits"), output.read("branch_removals").count()) == (1, [], 1)
+
+    elsewhere.output.publish(*steps[0])
+    with pytest.raises(WriteConflict):
+        on_draft.output.publish(*steps[1])
+    assert_same_rows(branches.create_branches(spark, tables, out), [(2, "ok", "refs/heads/draft", "c0", 1)])
+    writes.commit_files(spark, tables, out)
+    assert_same_rows(live_files(spark, tables, out).where("branch = 'draft'").select("path"), [("a",), ("c",)])
+    assert reads.read_files(spark, tables, out).first().content == "tagged"

@@ -1,6 +1,7 @@
 """Loading catalogs and logged file answers."""
 
 from tests.one_by_one import decode_answer
+from tests.rows import poll
 from tests.tables import assert_matches_sql, assert_same_rows, at, read_rows, write_tables
 from tideline.plans import catalogs, catalogs_sql, contents
 from tideline.sources.output import OutputFolder
@@ -46,4 +47,27 @@ def test_answers_are_decoded_and_failures_set_aside(spark, tables, out):
     files = [(row[0], row[5]) for row in expected if row[3] == "exists"]
     failures = [(row[0], answers[row[0]]["body"]) for row in expected if row[3] == "error"]
     assert_same_rows(output.read("decoded_files").select("response_id", "content"), files)
-    assert_same_rows(output.read("failed_answers").select("response_id", "body"), failures)
+    assert_same_rows(output.read("failed_reads").select("response_id", "body"), failures)
+
+
+def test_numbers_keep_their_spelling(spark, tmp_path):
+    def body(first_date: str) -> str:
+        return f"""{{"result": {{"note": "a \\" : 1.50", "resources": [
+            {{"id": 1.10, "url": "a.csv", "data_last_updated": {first_date}, "size": -0}},
+            {{"id": 1.1, "size": 12 }}, {{"id": 1e3, "size": 1.0}}]}}}}"""
+
+    tables = write_tables(tmp_path, catalog_polls=[poll(1, 1, body("2025.10")), poll(2, 1, body("2025.1"))])
+    exploded = catalogs.explode_resources(spark, tables).where("poll_id = 1").select("resource_id", "size")
+    assert_same_rows(exploded, [("1.10", None), ("1.1", 12), ("1e3", None)])
+    for job, column in ((catalogs.csv_resources, "published_date"), (catalogs.validate_dates, "data_last_updated")):
+        assert_same_rows(job(spark, tables).select(column), [("2025.10",), ("2025.1",)])
+    assert_same_rows(catalogs.merge_resources(spark, tables).select("resource_id"), [("1.10",), ("1.1",), ("1e3",)])
+    assert_same_rows(catalogs.resource_changes(spark, tables).select("resource_id"), [("1.10",)])
+
+
+def test_neither_a_forged_end_nor_a_bad_number_passes_for_json(spark, tmp_path):
+    bodies = ['{"result":{"resources":[]}},{"_end":"here"}] junk', '{"result":{}},"_end"] junk']
+    bad_fields = ['"b": 01', '"b": 1.', '"b": +1', "1: 2"]
+    bodies += [f'{{"a": 1.5, {field}, "result":{{"resources":[]}}}}' for field in bad_fields]
+    tables = write_tables(tmp_path, catalog_polls=[poll(number, 1, body) for number, body in enumerate(bodies)])
+    assert_same_rows(catalogs.catalog_scan(spark, tables).select("reason"), [("not_json",)] * len(bodies))

@@ -5,6 +5,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import poll
 from tests.tables import assert_matches_sql, assert_same_rows, at, catalog, sample_dir, sql_rows, write_tables
 from tideline.models import formats, polls
 from tideline.plans.catalogs_sql import ENTRIES, SOURCES
@@ -66,6 +67,15 @@ def test_formats_are_right_for_most_held_out_links(spark):
     assert fmean(row.predicted == row.declared for row in scored.collect() if row.held_out and row.declared) > 0.93
 
 
+def test_every_format_can_be_predicted_however_many_there_are(spark, tmp_path):
+    def resource(kind: int, number: int) -> dict:
+        return {"url": f"https://portal.example/{number}.x{kind}", "mimetype": f"text/x{kind}", "format": f"X{kind}"}
+
+    log = [poll(kind, kind, catalog(*(resource(kind, number) for number in range(12)))) for kind in range(400)]
+    scored = formats.infer_resource_format(spark, write_tables(tmp_path, catalog_polls=log)).collect()
+    assert len(scored) == 4800 and all(row.predicted == row.declared for row in scored)
+
+
 def test_models_cope_without_training_examples(spark, tmp_path):
     body = catalog({"url": "a.csv", "data_last_updated": "2025-6-1"})
     log = [

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
 from tests.tables import assert_same_rows
+from tideline.sources import output as output_module
 from tideline.sources.filesystem import FileSystem
 from tideline.sources.output import OutputFolder, WriteConflict, append, replace
 from tideline.sources.staging import stage, staging_scope
@@ -74,3 +75,16 @@ def test_a_staging_scope_removes_only_its_own_tables(spark, tmp_path):
         files = stage(spark.range(3)).inputFiles()
     assert not any(FileSystem(spark, file).exists(file) for file in files)
     assert kept.count() == 3
+
+
+def test_empty_batches_are_skipped_and_old_ones_not_listed(spark, out, monkeypatch):
+    monkeypatch.setattr(output_module, "BATCHES_PER_INDEX", 3)
+    output = OutputFolder(spark, out)
+    for number in range(11):
+        write = replace if number == 4 else append
+        output.publish([append("t", spark.range(0))], [write("t", spark.range(number, number + 1))])
+
+    listed, children = [], FileSystem.children
+    monkeypatch.setattr(FileSystem, "children", lambda files, path: listed.append(path) or children(files, path))
+    assert ids(spark, out) == list(range(4, 11))
+    assert (output.version, len(listed)) == (11, 4)

@@ -101,6 +101,15 @@ def test_report_matches_sql(spark, tables, job, sql):
     assert_matches_sql(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [reads.list_branches, reads.read_files, reads.list_dir, sync.render_pointer, branches.proposal_diff],
+    ids=lambda job: job.__name__,
+)
+def test_salted_and_sliced_plans_match_sql(spark, tables, low_limits, adaptive, job):
+    assert_matches_sql(job(spark, tables), tables, dict(REPORTS)[job])
+
+
 def test_distinct_counts_are_within_five_percent(spark, tables):
     exact = {row[:2]: row[2:] for row in sql_rows(tables, maintenance_sql.EXACT_REPO_ACTIVITY)}
     estimates = {row[:2]: row[2:] for row in maintenance.approx_repo_activity(spark, tables).collect()}

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from tests.checks import assert_soundly_extended
 from tests.one_by_one import decode_answer
-from tests.tables import assert_matches_sql, assert_same_rows, read_rows, sql_rows, write_rows
-from tideline.plans import catalogs_sql, sync_sql
+from tests.rows import poll
+from tests.tables import assert_matches_sql, assert_same_rows, read_rows, sql_rows, write_rows, write_tables
+from tideline.plans import catalogs_sql, contents, sync_sql
 from tideline.sources.output import OutputFolder
 from tideline.streaming import portals, portals_sql, store, store_sql
 from tideline.streaming.inbox import Inbox
@@ -102,6 +103,7 @@ def test_the_newest_answer_decides_each_mirrored_file(spark, tables, out, delive
     assert_same_rows(
         deliver(store.stream_file_mirror, "content_responses"), [key + row for key, row in newest.items() if row]
     )
+    contents.decode_contents(spark, write_tables(Path(out).parent / "no_answers"), out)
     assert_same_rows(OutputFolder(spark, out).read("failed_answers").select("response_id", "body"), errors)
 
 
@@ -130,3 +132,16 @@ def test_a_replay_of_the_log_can_be_resumed_and_repeated(spark, tables, out, cra
     crash(store.stream_branch_files, None)
     for _ in range(2):
         assert_matches_sql(store.stream_branch_files(spark, tables, out), tables, store_sql.BRANCH_FILES)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [(portals.stream_failing_sources, "failure_streaks", 1), (portals.stream_host_failures, "host_windows", 4)],
+    ids=["streaks", "windows"],
+)
+def test_a_batch_of_one_poll_writes_only_its_own_keys(spark, tables, out, tmp_path, job, table, rows):
+    inbox, late = Inbox(str(tmp_path / "inbox")), poll(-1, read_rows(tables, "datasets")[0]["dataset_id"], None)
+    for number, polls in enumerate((read_rows(tables, "catalog_polls"), [late])):
+        write_rows(Path(inbox.path, "catalog_polls", f"{number}.parquet"), "catalog_polls", polls)
+        job(spark, tables, out, inbox)
+    assert spark.read.parquet(OutputFolder(spark, out).paths(table)[1]).count() == rows

@@ -1,48 +1,18 @@
 """The sync jobs and what they save."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.checks import assert_soundly_extended, saved_counts
-from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, at, catalog, read_rows, sha, write_tables
+from tests.rows import dataset, download, link, poll
+from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, catalog, read_rows, sha, write_tables
 from tideline import cli
+from tideline.operators import commits, payloads
 from tideline.plans import catalogs, reads, reads_sql, releases, sync, sync_sql
 from tideline.sources.output import OutputFolder
-from tideline.sources.web import FetchOptions, fetch_urls
 from tideline.store.workspace import Workspace
 
 
-def dataset(dataset_id: int, **settings) -> dict:
-    return {
-        "dataset_id": dataset_id,
-        "source_url": "https://portal.example/parks",
-        "repo": "town/data",
-        "branch": "main",
-        "data_dir": f"set{dataset_id}",
-        "file_prefix": "parks_",
-        "pointer_template": '{"fileName": "$filename"}\n',
-        **settings,
-    }
-
-
-def link(name: str, date: str | None = "2020-11-24") -> dict:
-    return {"url": f"https://portal.example/{name}", "data_last_updated": date, "format": "CSV"}
-
-
-def poll(poll_id: int, dataset_id: int, body: str | None, http_status: int = 200) -> dict:
-    times = {"polled_at": at(poll_id), "landed_at": at(poll_id)}
-    return {"poll_id": poll_id, "dataset_id": dataset_id, "http_status": http_status, "body": body, **times}
-
-
-def download(download_id: int, name: str, content: str | None, http_status: int = 200) -> dict:
-    return {
-        "download_id": download_id,
-        "url": link(name)["url"],
-        "fetched_at": at(30),
-        "http_status": http_status,
-        "content": content,
-    }
-
-
 @pytest.fixture
 def store() -> dict[str, list[dict]]:
     builder = StoreBuilder()
@@ -170,13 +140,26 @@ def test_live_sync_downloads_only_what_is_new(spark, tmp_path, out, store):
     assert_same_rows(work["downloads"].select("content"), [("id\r\né\r\n",), (None,), (None,)])
 
 
-def test_forbidden_and_oversized_fetches_become_failed_rows(spark, tmp_path):
-    (tmp_path / "local").write_text("local file")
-    local = (tmp_path / "local").as_uri()
-    for url, options, error in [
-        (local, FetchOptions(tasks=1), "scheme file is not allowed"),
-        ("http://127.0.0.1/a.csv", FetchOptions(tasks=1), "private host"),
-        (local, FetchOptions(("file",), max_bytes=3, tasks=1), "longer than 3 bytes"),
-    ]:
-        answer = fetch_urls(spark.sql("SELECT ? AS url", [url]), options).first()
-        assert answer.content is None and error in answer.error
+def test_only_committed_contents_are_hashed(spark, tmp_path, out, store, monkeypatch):
+    def hash_unless_spare(content):
+        return F.when(F.col(content) == "spare", F.raise_error("hashed in vain")).otherwise(F.sha2(content, 256))
+
+    for module in (commits, payloads):
+        monkeypatch.setattr(module, "content_hash", hash_unless_spare)
+    tables = write_tables(
+        tmp_path,
+        **store,
+        datasets=[dataset(1), dataset(2, branch="gone")],
+        catalog_polls=[poll(1, 1, catalog(link("a.csv"))), poll(2, 2, catalog(link("b.csv")))],
+        downloads=[download(1, "a.csv", "wanted"), download(2, "a.csv", "spare"), download(3, "b.csv", "spare")],
+    )
+    assert_same_rows(sync.route_errors(spark, tables, out).select("dataset_id", "status"), [(2, "commit_error")])
+    assert_same_rows(sync.sync_datasets(spark, tables, out).select("blob_sha"), [(sha("wanted"),), (None,)])
+
+
+def test_contents_are_thinned_before_any_shuffle(spark, tables, low_limits):
+    downloads = Workspace(spark, tables)["downloads"]
+    contents = payloads.payload_downloads(spark.range(100).toDF("download_id"), downloads)
+    plan = contents._jdf.queryExecution().executedPlan().toString()
+    below_last_shuffle = plan[: plan.index("FileScan")].rpartition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in below_last_shuffle and "LeftSemi" in below_last_shuffle

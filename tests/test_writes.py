@@ -4,9 +4,11 @@ import pytest
 
 from tests.checks import assert_soundly_extended, saved_counts
 from tests.one_by_one import SerialStore, distinct_requests
-from tests.tables import assert_matches_sql, assert_same_rows, sha, sql_rows
+from tests.rows import REPO, request
+from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, sha, sql_rows, write_rows, write_tables
+from tideline import cli
 from tideline.plans import reads, reads_sql, writes, writes_sql
-from tideline.sources.output import WriteConflict
+from tideline.sources.output import OutputFolder, WriteConflict
 from tideline.store.workspace import Workspace
 
 
@@ -14,7 +16,11 @@ def live_files(spark, tables: str, out: str):
     return reads.snapshot(spark, tables, out).select("repo", "branch", "path", "blob_sha")
 
 
-@pytest.mark.parametrize("job", [writes.commit_files, writes.update_files], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job",
+    [writes.commit_files, writes.create_files, writes.update_files, writes.delete_files, writes.apply_writes_in_order],
+    ids=lambda job: job.__name__,
+)
 def test_accepted_requests_are_saved_and_a_rerun_adds_nothing(spark, tables, out, job):
     first = job(spark, tables, out).collect()
     counts = saved_counts(spark, tables, out)
@@ -57,7 +63,7 @@ def test_a_branch_move_from_a_stale_head_is_refused(spark, tables, out):
     follower = min(row[0] for row in sql_rows(tables, writes_sql.COMMIT_FILES) if row[3] is not None)
     own, rest = requests.where(f"request_id = {follower}"), requests.where(f"request_id != {follower}")
 
-    *uploads, move = writes.multi_file_steps(slow, own)
+    *uploads, move = writes.in_order_steps(slow, own)
     slow.output.publish(*uploads)
     assert_matches_sql(reads.snapshot(spark, tables, out), tables, reads_sql.SNAPSHOT)
 
@@ -82,3 +88,59 @@ def test_blobs_are_stored_once(spark, tables, out):
     new = writes.build_blobs(spark, tables, out).where("NOT already_stored").select("blob_sha", "size")
     assert writes.build_blobs(spark, tables, out).where("NOT already_stored").isEmpty()
     assert_same_rows(Workspace(spark, tables, out).saved("blobs").drop("content"), new)
+
+
+def test_deleting_an_absent_path_counts_but_saves_no_change(spark, tmp_path, out):
+    store = StoreBuilder()
+    store.commit(REPO, "main", {"stored": "1"})
+    deletions = [{"path": path, "operation": "delete"} for path in ("stored", "new", "never")]
+    calls = [[{"path": "new", "content": "2"}], deletions, deletions]
+    requests = [request(number, "commit", "main", files=files) for number, files in enumerate(calls)]
+    tables = write_tables(tmp_path, **store.tables(), write_requests=requests)
+
+    report = writes.commit_files(spark, tables, out)
+    assert_same_rows(report.select("seq", "upserts", "deletes"), [(2, 1, 0), (3, 0, 3), (4, 0, 3)])
+    saved = Workspace(spark, tables, out).saved("file_changes").join(report, "commit_id")
+    assert_same_rows(saved.select("seq", "path"), [(2, "new"), (3, "new"), (3, "stored")])
+
+
+def test_edits_carry_the_hash_that_they_read(spark, tmp_path, out):
+    store = StoreBuilder()
+    store.commit(REPO, "main", {"a": "1", "b": "2"})
+    requests = [
+        request(1, "update", "main", path="a", content="3", sha="ignored"),
+        request(2, "update", "main", path="a", content="4"),
+        request(3, "delete", "main", path="b"),
+        request(4, "update", "main", path="b", content="5"),
+        request(5, "update", "main", path="a"),
+        request(6, "delete", None, path="a"),
+    ]
+    tables = write_tables(tmp_path, **store.tables(), write_requests=requests * 2)
+    for _ in range(2):
+        assert_same_rows(
+            writes.edit_files(spark, tables, out),
+            [
+                (1, "update", sha("1"), "ok", True, sha("3"), "3"),
+                (2, "update", sha("1"), "conflict", True, sha("3"), "3"),
+                (3, "delete", sha("2"), "ok", False, None, None),
+                (4, "update", sha("2"), "not_found", False, None, None),
+                (5, "update", sha("1"), "invalid", True, sha("3"), "3"),
+                (6, "delete", None, "not_found", False, None, None),
+            ],
+        )
+        assert saved_counts(spark, tables, out)["commits"] == 2
+
+
+def test_reading_updating_and_reading_again_from_the_command_line(spark, tmp_path, out):
+    store = StoreBuilder()
+    store.commit(REPO, "main", {"a": "old"})
+    tables = write_tables(tmp_path, **store.tables())
+
+    def run(job: str, table: str, row: dict):
+        write_rows(path := tmp_path / f"request{row['request_id']}.parquet", table, [row])
+        assert cli.main([job, "--input", tables, "--output", out, "--requests-path", str(path)]) == 0
+        return OutputFolder(spark, out).read(f"{job}_report").first()
+
+    read = run("read_files", "read_requests", request(1, "file", ref="main", path="a"))
+    run("update_files", "write_requests", request(2, "update", "main", path="a", content="new", sha=read.blob_sha))
+    assert run("read_files", "read_requests", request(3, "file", ref="main", path="a")).content == "new"
