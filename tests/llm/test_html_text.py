@@ -20,6 +20,7 @@ LAYOUTS = {
         <div id='comments'>{COMMENTS}</div></div>""",
     "meaningless names": f"""<div class='x'>{MENU}</div><div class='y'><h1>Title</h1>{BODY}</div>
         <div class='z'><h3>Also</h3><p>{OTHER}</p></div><div class='w'>All rights reserved.</div>""",
+    "headline apart": f"<main><h1>Title</h1><article>{BODY}</article><section><p>{OTHER}<p>{OTHER}</section></main>",
     "table": f"<table><tr><td>{MENU}<td class='b'><h1>Title</h1>{BODY}<tr><td>All rights reserved.</table>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "no headline": f"<div class='x'>{MENU}</div><div class='y'><h2>Title</h2>{BODY}</div><div class='z'>Call us.</div>",

@@ -95,24 +95,21 @@ class Page(HTMLParser):
             is_region = path.tag in _CONTAINERS and (path.has_children or path.label or path.tag not in ("div", "td"))
             path.region = path if is_region else path.parent.region
         for box in self._boxes:
-            chars = self._chars_before[min(box.end, len(self._blocks))] - self._chars_before[box.first]
-            wraps_page = box.has_headline and box.tag != "header" and 2 * chars > self._chars_before[-1]
+            wraps_page = box.has_headline and box.tag != "header" and 2 * self._chars(box) > self._chars_before[-1]
             box.furniture = box.furniture and not wraps_page or box.parent.box.furniture
         return [block for block in self._blocks if not block.element.furniture]
 
     def article(self, blocks: list[Block]) -> tuple[Element, bool]:
         """The element that seems to hold the article, and whether the markup leaves no doubt of it."""
-        headlines = [at for at, block in enumerate(blocks) if block.path.tag == "h1" and not block.link_chars]
-        if not headlines:
-            mains = (box for box in self._boxes if box.tag == "main" and box.end > box.first)
-            return next(mains, self._root), False
-        following, around = blocks[min(headlines[0] + 1, len(blocks) - 1)], []
-        element = blocks[headlines[0]].element
-        while element := element.parent:
-            if element.tag in _CONTAINERS and element.holds(following):
-                around.append(element)
-        declared = next((element for element in around if element.tag in ("article", "main")), None)
-        return declared or next(iter(around), self._root), declared is not None
+        at = next((at for at, block in enumerate(blocks) if block.path.tag == "h1" and not block.link_chars), None)
+        boxes = [box for box in self._boxes if box.tag in _CONTAINERS and not box.furniture and self._chars(box)]
+        around = [] if at is None else [box for box in reversed(boxes) if box.holds(blocks[at])]
+        if headed := next((box for box in around if box.tag == "article"), None):
+            return headed, True
+        for tag in ("article", "main"):
+            if largest := max((box for box in boxes if box.tag == tag), key=self._chars, default=None):
+                return largest, largest in around
+        return next((box for box in around if box.holds(blocks[min(at + 1, len(blocks) - 1)])), self._root), False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if is_block := tag in _BLOCKS:
@@ -165,6 +162,9 @@ class Page(HTMLParser):
             if self._open["a"]:
                 self._link_chars += len(data.strip())
 
+    def _chars(self, box: Element) -> int:
+        return self._chars_before[min(box.end, len(self._blocks))] - self._chars_before[box.first]
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             box = self._top.box
