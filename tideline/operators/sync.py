@@ -109,7 +109,8 @@ def judge_releases(
     is staged.
     """
     candidates = payloads.downloads_for(releases, downloads) if wait else downloads
-    served = payloads.with_payloads(releases, candidates, wait=wait).withColumn("at", F.struct(*POLL_ORDER))
+    served = payloads.with_payloads(releases.where("poll_id IS NOT NULL"), candidates, wait=wait)
+    served = stack_rows(served, releases.where("poll_id IS NULL")).withColumn("at", F.struct(*POLL_ORDER))
     first_served = served.where("download_id IS NOT NULL").groupBy(*FILE).agg(F.min("at").alias("first_served"))
     known = history.with_live_sha(served, histories, changes, paths=releases)
     known = lookup(known, history.branch_heads(histories, releases), BRANCH)
