@@ -26,7 +26,7 @@ def test_loads_can_be_merged_in_any_order_and_again(spark, tables, out):
     )
     for load in (newer, older, newer):
         catalogs.merge_poll_load(work.output, load)
-    assert spark.read.parquet(work.output.paths("resources")[-1]).isEmpty()
+    assert len(work.output.paths("resources")) == 2
     merged = catalogs.RESOURCES.read(work.output).drop("last_poll_id", "revision")
     assert_matches_sql(merged, tables, catalogs_sql.MERGE_RESOURCES)
 

@@ -1,7 +1,7 @@
 """Pairing announced releases with the recorded downloads of their links."""
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,21 +112,18 @@ def with_period(rows: DataFrame, timestamp: str, *offsets: int) -> DataFrame:
     return rows.withColumn("period", F.explode(F.array(*periods)) if offsets else period)
 
 
-def on_days_around(rows: DataFrame, timestamp: str) -> Callable[[str], Column]:
-    """A filter on a time column, for the days within one wait of the staged `rows`. It reaches the scan.
+def days_around(timestamp: str) -> Column:
+    """An aggregate: the days within one wait of some row. The calendar bounds their number."""
+    return F.expr(f"array_union(collect_set(date({timestamp} - {WAIT})), collect_set(date({timestamp} + {WAIT})))")
 
-    The days, which the calendar bounds, are merged into ranges, so one late row adds only its own day.
-    """
-    ends = f"explode(array(date({timestamp} - {WAIT}), date({timestamp} + {WAIT}))) AS day"
-    days = {row.day for row in rows.selectExpr(ends).dropna().distinct().collect()}
-    day = timedelta(days=1)
-    starts, stops = sorted(d for d in days if d - day not in days), sorted(d + day for d in days if d + day not in days)
-
-    def condition(name: str) -> Column:
-        spans = (f"{name} >= TIMESTAMP_NTZ'{a}' AND {name} < TIMESTAMP_NTZ'{b}'" for a, b in zip(starts, stops))
-        return F.expr(" OR ".join(spans) or "false")
 
-    return condition
+def on_days(timestamp: str, days: Collection[date]) -> Column:
+    """A filter that reaches the scan. Neighbouring days are merged into ranges, so one late row adds only its own."""
+    days, one = set(days), timedelta(days=1)
+    starts = sorted(day for day in days if day - one not in days)
+    stops = sorted(day + one for day in days if day + one not in days)
+    span = f"{timestamp} >= TIMESTAMP_NTZ'{{}}' AND {timestamp} < TIMESTAMP_NTZ'{{}}'"
+    return F.expr(" OR ".join(map(span.format, starts, stops)) or "false")
 
 
 def downloads_for(polls: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -154,13 +154,10 @@ def new_commits(judged: DataFrame, downloads: DataFrame, blobs: DataFrame) -> tu
     commit_id = F.when(F.isnotnull("blob_sha"), derived_commit_id("sync", "poll_id", "head_id", "path", "blob_sha"))
     judged = lookup(judged, contents.drop("content"), ["download_id"]).withColumn("commit_id", commit_id)
 
-    committed = judged.where("status = 'committed'")
+    committed = judged.where("status = 'committed'").withColumn("author_name", F.lit(AUTHOR))
+    committed = chain_commits(committed, POLL_ORDER)
     pointers = with_hash_and_size(committed.withColumns({"path": pointer_path(), "content": F.col("pointer")}))
-    changes = stage(change_rows(committed).union(change_rows(pointers)))
-    authored = committed.select(
-        *BRANCH, *POLL_ORDER, "commit_id", "head_seq", "head_id", "message", F.lit(AUTHOR).alias("author_name")
-    )
-    rows = history_rows(chain_commits(authored, POLL_ORDER), "polled_at")
+    changes, rows = change_rows(committed).union(change_rows(pointers)), history_rows(committed, "polled_at")
     return judged, NewCommits(blob_rows(stack_rows(contents, pointers), changes, blobs), changes, rows)
 
 

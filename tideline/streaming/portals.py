@@ -131,7 +131,8 @@ def _rematch(work: Workspace, arrivals: DataFrame) -> None:
 
     def near(table: KeyedTable, timestamp: str, rows: DataFrame, their_time: str, *offsets: int) -> DataFrame:
         """The saved rows with the link and period of the staged `rows`. Other days are not even read."""
-        saved = table.versions(output).where(payloads.on_days_around(rows, their_time)(timestamp))
+        (days,) = rows.select(payloads.days_around(their_time)).first()
+        saved = table.versions(output).where(payloads.on_days(timestamp, days))
         wanted = payloads.with_period(rows, their_time, *offsets)
         return matching(thinned(payloads.with_period(saved, timestamp), wanted, place), wanted, place).drop("period")
 

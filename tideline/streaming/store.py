@@ -9,7 +9,7 @@ from tideline.operators.joins import lookup, thinned
 from tideline.operators.links import Histories
 from tideline.plans.writes import commit_requests
 from tideline.sources.output import Write
-from tideline.sources.staging import stage
+from tideline.sources.staging import stage_measuring
 from tideline.store import outcomes
 from tideline.store.keyed import KeyedTable
 from tideline.store.workspace import Workspace
@@ -32,8 +32,9 @@ FILE_MIRROR = KeyedTable(
 
 
 def _sync_batch(work: Workspace, sources: DataFrame) -> None:
-    releases = stage(sync.per_poll(thinned(work["datasets"], sources, ["dataset_id"]), sources))
-    downloads = work["downloads"].where(payloads.on_days_around(sources, "polled_at")("fetched_at"))
+    releases = sync.per_poll(thinned(work["datasets"], sources, ["dataset_id"]), sources)
+    releases, (days,) = stage_measuring(releases, payloads.days_around("polled_at"))
+    downloads = work["downloads"].where(payloads.on_days("fetched_at", days))
 
     def plan(current: Workspace) -> list[list[Write]]:
         judged = sync.judge_releases(releases, downloads, current.histories(), current["file_changes"])
