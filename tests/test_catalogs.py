@@ -59,8 +59,9 @@ def test_numbers_keep_their_spelling(spark, tmp_path):
     tables = write_tables(tmp_path, catalog_polls=[poll(1, 1, body("2025.10")), poll(2, 1, body("2025.1"))])
     exploded = catalogs.explode_resources(spark, tables).where("poll_id = 1").select("resource_id", "size")
     assert_same_rows(exploded, [("1.10", None), ("1.1", 12), ("1e3", None)])
-    for job, column in ((catalogs.csv_resources, "published_date"), (catalogs.validate_dates, "data_last_updated")):
-        assert_same_rows(job(spark, tables).select(column), [("2025.10",), ("2025.1",)])
+    dates = [("2025.10",), ("2025.1",)]
+    assert_same_rows(catalogs.csv_resources(spark, tables).select("published_date"), dates)
+    assert_same_rows(catalogs.validate_dates(spark, tables).select("data_last_updated"), [*dates, (None,)])
     assert_same_rows(catalogs.merge_resources(spark, tables).select("resource_id"), [("1.10",), ("1.1",), ("1e3",)])
     assert_same_rows(catalogs.resource_changes(spark, tables).select("resource_id"), [("1.10",)])
 
