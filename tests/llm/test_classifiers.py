@@ -94,5 +94,6 @@ def test_codewords_lie_far_apart(count, distance):
 
 def test_samples_are_bounded_and_keep_rare_classes(spark):
     rows = table(spark, [(n, f"{n:010}", n < 20) for n in range(2000)], "doc_id long, text string, label boolean")
-    assert Counter(labelled_sample(rows, rows, max_rows=100, max_bytes=10_000)[1]) == {True: 20, False: 80}
-    assert len(labelled_sample(rows, rows, max_rows=100, max_bytes=305)[0]) == 30
+    sample = labelled_sample(rows, rows, max_rows=100, max_bytes=10_000)
+    assert Counter(row.label for row in sample.collect()) == {True: 20, False: 80}
+    assert labelled_sample(rows, rows, max_rows=100, max_bytes=305).count() == 30

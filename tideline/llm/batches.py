@@ -1,6 +1,8 @@
 """Working on Arrow batches of whole texts inside tasks, a bounded slice at a time."""
 
+import ctypes
 import string
+import sys
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from tideline.sources.shipping import ship_package
 
 SLICE_BYTES = 3 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A worker process remembers results for distinct words in this much memory, which holds over a million.
 MEMO_BYTES = 64 * 2**20
@@ -25,15 +28,33 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def map_batches(column: Column, result_type: str, compute: Callable[[Iterator], Iterator]) -> Column:
-    """Apply `compute`, which turns a task's Arrow arrays into arrays with as many values in all."""
+def as_task(spark: SparkSession, compute: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Ready a function over Arrow batches for the executors, so that it needs little memory and leaves none in use.
+
+    Unless the session sets a batch size, this lowers it from Spark's 64 MB, of which each task holds several copies.
+    """
 
     def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from compute(batches)
+        release_memory()
+
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 9 // 10)
+    return over_task
 
-    ship_package(SparkSession.active())
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Idle workers would otherwise each keep as much as they once needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def map_batches(column: Column, result_type: str, compute: Callable[[Iterator], Iterator]) -> Column:
+    """Apply `compute`, which turns a task's Arrow arrays into arrays with as many values in all."""
     # Results are repeatable. The mark only stops Catalyst from evaluating the function again inside a filter.
-    return F.arrow_udf(over_task, result_type).asNondeterministic()(column)
+    return F.arrow_udf(as_task(SparkSession.active(), compute), result_type).asNondeterministic()(column)
 
 
 def map_texts(

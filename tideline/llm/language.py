@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from tideline.llm.batches import map_texts, offsets_of, owners, run_starts, slices, strings, utf8
-from tideline.llm.sampling import labelled_sample
+from tideline.llm.sampling import fit_on, labelled_sample
 
 UNDETERMINED = "und"
 
@@ -65,7 +65,7 @@ def train_language_model(
     docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 8 * 2**20
 ) -> LanguageModel:
     """Fit on at most `max_rows` texts of `docs`, with at most `max_bytes`. `labels` has `doc_id` and `label`."""
-    return fit(*labelled_sample(docs, labels, max_rows, max_bytes))
+    return fit_on(labelled_sample(docs, labels, max_rows, max_bytes), fit)
 
 
 def fit(texts: pa.Array, labels: list[str], seed: int = 0) -> LanguageModel:

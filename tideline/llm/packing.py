@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideline.llm.batches import slices, text_or_empty, utf8
+from tideline.llm.batches import as_task, slices, text_or_empty, utf8
 from tideline.llm.tokenizer import TOKEN_TYPE, ByteTokenizer, read_vocabulary
-from tideline.sources.shipping import ship_package
 
 SEQUENCES = """sequence_id long, n_tokens long, tokens binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
@@ -67,9 +66,9 @@ def pack_documents(
         while some := list(islice(rows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, SEQUENCES)
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    return in_order.mapInArrow(as_task(docs.sparkSession, pack_partition), SEQUENCES)
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:

@@ -1,16 +1,23 @@
 """Bounded samples of labelled texts, for fitting classifiers."""
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.batches import text_or_empty
+from tideline.llm.batches import as_task, strings, text_or_empty
+from tideline.sources.output import empty_table
 
 MAX_CLASSES = 10_000
 
+Model = TypeVar("Model")
+
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, list]:
-    """Distinct whole texts and their labels: at most `max_rows` of them, with at most `max_bytes` in all.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Whole `text`s and their `label`s, in one partition: at most `max_rows` of them, with at most `max_bytes` in all.
 
     `labels` has `doc_id` and `label`; rows in which either is null are ignored. Classes get equal shares as far as
     their rows go. Rows are drawn by a hash of the id before any text is read, so the sample is repeatable and no text
@@ -21,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"the labels have more than {MAX_CLASSES} distinct values")
     if not sizes:
-        return pa.array([], pa.string()), []
+        return empty_table(docs.sparkSession, "text string, label string")
 
     class_size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("label")]
     expected_rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * class_size
@@ -32,6 +39,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", text_or_empty())
     texts = texts.where(size <= max_bytes // 2).orderBy(*order, "text").limit(max_rows)
     so_far = F.sum(size).over(Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0))
-    rows = texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).select("text", "label").collect()
-    rows = list(dict.fromkeys(rows))
-    return pa.array([row.text for row in rows], pa.string()), [row.label for row in rows]
+    return texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).select("text", "label")
+
+
+def fit_on(sample: DataFrame, fit: Callable[[pa.Array, list], Model]) -> Model:
+    """Call `fit` on the distinct texts and labels of a `labelled_sample`, in a task. Only the model comes back."""
+
+    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = dict.fromkeys(row for batch in batches for row in zip(strings(batch["text"]), batch["label"].tolist()))
+        model = fit(pa.array([text for text, _ in rows], pa.string()), [label for _, label in rows])
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    fitted = sample.coalesce(1).mapInArrow(as_task(sample.sparkSession, fit_partition), "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(pa.array([], pa.string()), [])

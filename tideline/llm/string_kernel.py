@@ -63,11 +63,12 @@ class Landmarks:
         landmark, feature, weight = kernel.features(words)
         order = np.argsort(feature, kind="stable")
         self._landmark, self._weight = landmark[order], weight[order]
-        self._offsets = offsets_of(np.bincount(feature, minlength=2**_FEATURE_BITS)).astype(np.int32)
+        steps = np.diff(feature[order], prepend=-1, append=2**_FEATURE_BITS)
+        self._offsets = np.repeat(np.arange(len(steps), dtype=np.int32), steps)
 
     def compare(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The kernel values that are not 0, as (word, landmark, value), ordered by word."""
-        found, width = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], len(self.words)
+        found, width = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))], len(self.words)
         for rows in slices(offsets_of([len(word) + 2 for word in words]), _CHARACTERS_PER_STEP):
             word, feature, weight = self.kernel.features(words[rows])
             starts = self._offsets[feature]
@@ -76,7 +77,8 @@ class Landmarks:
             cells = np.repeat(word * width, counts) + self._landmark[shared]
             cosines = np.bincount(cells, np.repeat(weight, counts) * self._weight[shared])
             close = np.flatnonzero(cosines >= self.kernel.floor)
-            found.append((rows.start + close // width, close % width, cosines[close] ** self.kernel.degree))
+            row, column = np.divmod(close.astype(np.int32), width)
+            found.append((rows.start + row, column, cosines[close].astype(np.float32) ** self.kernel.degree))
         return tuple(map(np.concatenate, zip(*found)))
 
     def matrix(self, words: list[str]) -> np.ndarray:

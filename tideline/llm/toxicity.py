@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from tideline.llm.batches import Memo, Words, map_texts, offsets_of, owners, ranges, strings, utf8
-from tideline.llm.sampling import labelled_sample
+from tideline.llm.sampling import fit_on, labelled_sample
 from tideline.llm.string_kernel import Landmarks, SubsequenceKernel
 
 # Text without sentence marks is read in stretches of this many words.
@@ -67,8 +67,8 @@ def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 12 * 2**20, **options
 ) -> ToxicityModel:
     """Fit on at most `max_rows` texts of `docs`, with at most `max_bytes`. `labels` has `doc_id` and a 0/1 `label`."""
-    texts, toxic = labelled_sample(docs, labels, max_rows, max_bytes)
-    return fit(texts, np.array(toxic, bool), **options)
+    sample = labelled_sample(docs, labels, max_rows, max_bytes)
+    return fit_on(sample, lambda texts, toxic: fit(texts, np.array(toxic, bool), **options))
 
 
 def fit(
@@ -110,8 +110,9 @@ def fit(
     is_suspect = np.isin(np.arange(len(vocabulary)), suspects)
     is_insult = is_suspect & (suspicion >= _PLAIN_INSULT)
     insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))
-    clean_words = sentences.ids[np.repeat(is_clean, np.diff(sentences.offsets))]
-    confusable = {landmarks.words[index] for index in landmark[np.isin(word, clean_words) & (value >= resemblance)]}
+    in_clean = np.zeros(len(vocabulary), bool)
+    in_clean[sentences.ids[np.repeat(is_clean, np.diff(sentences.offsets))]] = True
+    confusable = {landmarks.words[index] for index in landmark[in_clean[word] & (value >= resemblance)]}
     distinctive = sorted({vocabulary[index] for index in np.flatnonzero(is_insult)} - confusable)
     disguised = landmarks.matrix(_disguises(distinctive)) @ whitening
     disguised += features(np.resize(np.flatnonzero(is_clean), len(disguised)))
