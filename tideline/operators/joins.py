@@ -45,17 +45,23 @@ def thinned(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     """The rows of a large table that may match `wanted`, picked in its scan, ahead of the real join.
 
     The keys are broadcast as a Bloom filter of fixed size. It lets about 1% of the other rows through at ten million
-    distinct keys and a third at fifty million, and never loses a match. `wanted` is read again, so stage it.
+    distinct keys and a third at fifty million, and never loses a match. `wanted` is read again, so stage it. A table
+    that is small enough for Spark to broadcast is not worth the filter, and is returned as it is.
     """
-    return _probe_bitmap(table, wanted, keys, "left_semi")
+    return table if _is_small(table) else _probe_bitmap(table, wanted, keys, "left_semi")
 
 
 def without(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`not_matching` for wide rows of which most stay: `table` is read twice, and only likely matches are shuffled."""
-    doubtful = not_matching(thinned(table, unwanted, keys), unwanted, keys)
+    doubtful = not_matching(_probe_bitmap(table, unwanted, keys, "left_semi"), unwanted, keys)
     return _probe_bitmap(table, unwanted, keys, "left_anti").unionByName(doubtful)
 
 
+def _is_small(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit
+
+
 def _probe_bitmap(table: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(keys)})"
     word = f"shiftrightunsigned({key_hash}, 18) % {BITMAP_WORDS}"
