@@ -95,27 +95,14 @@ def fit(
     suspicion = _suspicion(sentences, toxic)
     suspects = _covering_words(sentences, toxic, suspicion, n_landmarks // 2)
     landmarks = Landmarks(kernel, _with_lookalikes(kernel, vocabulary, suspects, n_landmarks))
-    whitening = landmarks.whitening()
-    word, landmark, value = landmarks.compare(vocabulary)
-    entries = offsets_of(np.bincount(word, minlength=len(vocabulary)))
-
-    def features(chosen: np.ndarray) -> np.ndarray:
-        lengths = np.diff(sentences.offsets)[chosen]
-        words = sentences.ids[ranges(sentences.offsets[chosen], lengths)]
-        counts = np.diff(entries)[words]
-        own, sums = ranges(entries[words], counts), np.zeros((len(chosen), len(landmarks.words)))
-        np.add.at(sums, (np.repeat(owners(offsets_of(lengths)), counts), landmark[own]), value[own])
-        return sums @ whitening
+    space = _FeatureSpace(sentences, vocabulary, landmarks)
 
     is_suspect = np.isin(np.arange(len(vocabulary)), suspects)
     is_insult = is_suspect & (suspicion >= _PLAIN_INSULT)
-    insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))
-    in_clean = np.zeros(len(vocabulary), bool)
-    in_clean[sentences.ids[np.repeat(is_clean, np.diff(sentences.offsets))]] = True
-    confusable = {landmarks.words[index] for index in landmark[in_clean[word] & (value >= resemblance)]}
-    distinctive = sorted({vocabulary[index] for index in np.flatnonzero(is_insult)} - confusable)
-    disguised = landmarks.matrix(_disguises(distinctive)) @ whitening
-    disguised += features(np.resize(np.flatnonzero(is_clean), len(disguised)))
+    insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))[:_SENTENCES_PER_PASS]
+    insults = {vocabulary[index] for index in np.flatnonzero(is_insult)}
+    disguised = space.of_words(_disguises(sorted(insults - space.landmarks_near(is_clean, resemblance))))
+    disguised += space.of_sentences(np.resize(np.flatnonzero(is_clean), len(disguised)))
 
     margins, negatives = sentences.sums(is_suspect * suspicion), np.zeros(0, int)
     for _ in range(_PASSES):
@@ -123,11 +110,11 @@ def fit(
         witnesses = witnesses[np.unique(sentences.text[witnesses], return_index=True)[1]]
         hardest = np.flatnonzero(is_clean)[np.argsort(-margins[is_clean], kind="stable")[:_SENTENCES_PER_PASS]]
         negatives = np.union1d(negatives, hardest)
-        chosen = np.concatenate([np.union1d(witnesses, insulting[:_SENTENCES_PER_PASS]), negatives])
+        chosen = np.concatenate([np.union1d(witnesses, insulting), negatives])
         signs = np.append(np.where(is_clean[chosen], -1.0, 1.0), np.ones(len(disguised)))
-        direction, bias = _linear_svm(np.vstack([features(chosen), disguised]), signs, cost)
-        weights = whitening @ direction
-        margins = sentences.sums(np.bincount(word, value * weights[landmark], len(vocabulary))) + bias
+        direction, bias = _linear_svm(np.vstack([space.of_sentences(chosen), disguised]), signs, cost)
+        weights = space.whitening @ direction
+        margins = sentences.sums(space.word_values(weights)) + bias
     return ToxicityModel(kernel, landmarks.words, weights, bias)
 
 
@@ -163,6 +150,36 @@ class _Sentences:
         return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.vocabulary))
 
 
+class _FeatureSpace:
+    """Nyström features of the training sentences. Each distinct word is compared with the landmarks only once."""
+
+    def __init__(self, sentences: _Sentences, vocabulary: list[str], landmarks: Landmarks):
+        self.whitening = landmarks.whitening()
+        self._sentences, self._landmarks = sentences, landmarks
+        self._word, self._landmark, self._value = landmarks.compare(vocabulary)
+        self._entries = offsets_of(np.bincount(self._word, minlength=len(vocabulary)))
+
+    def of_words(self, words: list[str]) -> np.ndarray:
+        return self._landmarks.matrix(words) @ self.whitening
+
+    def of_sentences(self, chosen: np.ndarray) -> np.ndarray:
+        lengths = np.diff(self._sentences.offsets)[chosen]
+        words = self._sentences.ids[ranges(self._sentences.offsets[chosen], lengths)]
+        counts = np.diff(self._entries)[words]
+        own, sums = ranges(self._entries[words], counts), np.zeros((len(chosen), len(self.whitening)))
+        np.add.at(sums, (np.repeat(owners(offsets_of(lengths)), counts), self._landmark[own]), self._value[own])
+        return sums @ self.whitening
+
+    def word_values(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._word, self._value * weights[self._landmark], len(self._entries) - 1)
+
+    def landmarks_near(self, is_chosen: np.ndarray, least: float) -> set[str]:
+        """The landmarks that have at `least` this kernel value with some word of the chosen sentences."""
+        occurs = np.zeros(len(self._entries) - 1, bool)
+        occurs[self._sentences.ids[np.repeat(is_chosen, np.diff(self._sentences.offsets))]] = True
+        return {self._landmarks.words[index] for index in self._landmark[occurs[self._word] & (self._value >= least)]}
+
+
 def _join_spaced_letters(words: Words) -> tuple[pa.Array, np.ndarray]:
     """Put the joined word in place of the first letter of each long run. Returns a distinct vocabulary and ids."""
     single = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.ids]
