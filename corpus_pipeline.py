@@ -7,6 +7,7 @@ for no input. The operators' docstrings say how they treat null ids and repeated
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.llm.batches import shrink_executor_heaps
 from tideline.llm.decontamination import drop_contaminated
 from tideline.llm.exact_duplicates import drop_exact_duplicates
 from tideline.llm.near_duplicates import drop_near_duplicates
@@ -17,6 +18,7 @@ from tideline.sources.staging import stage
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more. Null and empty texts stay."""
+    shrink_executor_heaps(spark)
     return docs.where(toxicity_model(spark, sf_dir).score() < 0.5)
 
 
@@ -27,16 +29,19 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the smallest id. Texts without words stay."""
+    shrink_executor_heaps(spark)
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    shrink_executor_heaps(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of 2,048 tokens. An empty text is one end mark."""
+    shrink_executor_heaps(spark)
     return piece_manifest(pack_documents(docs, END_OF_DOCUMENT))
 
 

@@ -14,13 +14,14 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.session import is_local
 from tideline.sources.shipping import ship_package
 
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 3 * 2**19
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# A worker process remembers results for distinct words in this much memory, which holds over a million.
-MEMO_BYTES = 64 * 2**20
+# A worker process remembers results for distinct words in this much memory, which holds most of a million.
+MEMO_BYTES = 32 * 2**20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -35,6 +36,8 @@ def as_task(spark: SparkSession, compute: Callable[[Iterator], Iterator]) -> Cal
     """
 
     def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # With one allocator, what Arrow frees can be used again by numpy, and the other way round.
+        pa.set_memory_pool(pa.system_memory_pool())
         yield from compute(batches)
         release_memory()
 
@@ -51,6 +54,16 @@ def release_memory() -> None:
         trim(0)
 
 
+def shrink_executor_heaps(spark: SparkSession) -> None:
+    """Collect garbage on the executors, which makes them hand back the heap that earlier shuffles took.
+
+    Python workers share an executor's memory limit with its JVM, and the JVM does not give up idle heap by itself.
+    """
+    if not is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        spark.range(cores, numPartitions=cores).selectExpr("reflect('java.lang.System', 'gc')").collect()
+
+
 def map_batches(column: Column, result_type: str, compute: Callable[[Iterator], Iterator]) -> Column:
     """Apply `compute`, which turns a task's Arrow arrays into arrays with as many values in all."""
     # Results are repeatable. The mark only stops Catalyst from evaluating the function again inside a filter.
