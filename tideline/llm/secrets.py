@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.batches import text_or_empty
-from tideline.sources.staging import stage
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
@@ -57,12 +56,14 @@ def train_markov_model(samples: DataFrame, smoothing: float = 0.5) -> MarkovMode
 
     Rows with a null are ignored and repeated rows count again. Unless both labels occur, the model reports nothing.
     """
-    steps = samples.select("value", "is_random").dropna().select("is_random", F.explode(_steps(F.col("value"))))
-    counted = steps.groupBy("is_random", "col").count().collect()
-    counts = Counter({(label, step): count for label, step, count in counted})
-    totals = Counter()
-    for (label, step), count in counts.items():
-        totals[label, step // _STATES] += count
+    padded = F.concat(F.lit(" "), F.regexp_replace("value", f"(?s)(?!{_KEY_CHARACTER}).", " "))
+    pairs = F.explode(F.regexp_extract_all(padded, F.lit("(?=(..))"), 1)).alias("pair")
+    counted = samples.select("is_random", pairs).dropna().groupBy("is_random", "pair").count()
+    counts, totals = Counter(), Counter()
+    for label, pair, count in counted.collect():
+        left, entered = (ALPHABET.find(character) + 1 for character in pair)
+        counts[label, left * _STATES + entered] = count
+        totals[label, left] += count
     if len({label for label, _ in totals}) < 2:
         return MarkovModel((0.0,) * _STATES**2)
 
@@ -82,7 +83,8 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     drawn = docs.where(draw < 2 * max_documents / max(docs.count(), 1)).orderBy(draw, "text").limit(max_documents)
     public = F.regexp_replace(text_or_empty(), "|".join(f"(?:{rule.pattern})" for rule in RULES), " ")
     phrases = F.regexp_extract_all(public, F.lit("[A-Za-z]++[^A-Za-z]*+[A-Za-z]*+[^A-Za-z]*+[A-Za-z]*+"), 0)
-    phrases = stage(drawn.select("text")).select(F.explode(phrases).alias("phrase"))
+    texts = drawn.select("text").repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    phrases = texts.select(F.explode(phrases).alias("phrase"))
     parts = phrases.select(
         F.regexp_extract_all(F.lower("phrase"), F.lit("[a-z]+|[0-9]+"), 0).alias("words"),
         F.sha2("phrase", 256).alias("hex"),
