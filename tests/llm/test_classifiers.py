@@ -25,11 +25,13 @@ def toxicity_model(spark):
     return toxicity.train_toxicity_model(documents(spark, [*texts, None, ""]), labels)
 
 
-def test_the_kernel_is_the_sum_over_shared_subsequences():
+@pytest.mark.parametrize("length", [3, 4])
+def test_the_kernel_is_the_sum_over_shared_subsequences(length):
     def weights(word: str) -> Counter:
-        word, found = f" {word} ", Counter()
-        for a, b, c in combinations(range(len(word)), 3):
-            found[word[a] + word[b] + word[c]] += 0.7 ** (c - a - 2) * (c - a <= 5)
+        word, found = f" {word} ".ljust(length, "\n"), Counter()
+        for places in combinations(range(len(word)), length):
+            skips = places[-1] - places[0] + 1 - length
+            found["".join(word[place] for place in places)] += 0.7**skips * (skips <= 3)
         return found
 
     def product(one: str, other: str) -> float:
@@ -37,7 +39,7 @@ def test_the_kernel_is_the_sum_over_shared_subsequences():
 
     words = ["a", "banana", "bandana", "nitwit", "nixtwit", "жаба"]
     expected = [[product(a, b) ** 2 / product(a, a) / product(b, b) for b in words] for a in words]
-    assert np.allclose(Landmarks(SubsequenceKernel(0.7, 3, 2, 1e-9), words).matrix(words), expected)
+    assert np.allclose(Landmarks(SubsequenceKernel(0.7, 3, 2, 1e-9, length), words).matrix(words), expected)
 
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, toxicity_model):
@@ -49,6 +51,23 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark, toxicity_model):
     assert scores[-2:] == [0, 0]
 
 
+def test_short_insults_are_found_with_any_character_inserted_or_left_out():
+    insults = ["dolt", "boor", "knave", "buffoon"]
+    texts = [f"{prose(seed, 30)} {insults[seed % 4] * (seed % 3 == 0)} {prose(-seed, 20)}" for seed in range(600)]
+    score = toxicity.fit(pa.array(texts), np.arange(600) % 3 == 0).scorer()
+
+    inserted = [word[:at] + extra + word[at:] for word in insults for at in range(1, len(word)) for extra in "xqé"]
+    disguised = [f"{prose(seed, 12)} {word}" for seed, word in enumerate([*inserted, "knve", "bffoon"], start=700)]
+    assert min(score(pa.array(disguised)).to_pylist()) >= 0.5
+    assert max(score(pa.array(prose(seed, 100) for seed in range(800, 1000))).to_pylist()) < 0.5
+
+
+def test_an_insult_may_be_a_single_character():
+    texts = [f"{prose(seed, 20)} {'呸' * (seed % 2)}" for seed in range(100)]
+    score = toxicity.fit(pa.array(texts), np.arange(100) % 2 == 1).scorer()
+    assert [value >= 0.5 for value in score(pa.array(["bako 呸", "bako 好"])).to_pylist()] == [True, False]
+
+
 def test_scores_do_not_depend_on_the_batch(toxicity_model):
     texts = pa.array(["n i t", "w i t", "", "nitwit", "nitwit", prose(1, 50)])
     score = toxicity_model.scorer()

@@ -1,50 +1,54 @@
 """The gap-weighted subsequence kernel of Lodhi et al., "Text Classification using String Kernels" (2002).
 
-Two words are alike if they share subsequences of three characters. A subsequence may skip characters, each of which
-lowers its weight, so `pathxetic` stays close to `pathetic`. Digits and repeats of a letter, the cheapest disguises, are
-skipped at no cost. The two ends of a word count as characters.
+Two words are alike if they share subsequences of a few characters. A subsequence may skip characters, each of which
+lowers its weight, so `pathxetic` stays close to `pathetic`. The cheapest disguises cost nothing: digits are skipped,
+and a letter that stands three or more times in a row counts once. The two ends of a word count as characters.
 """
 
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
-from tideline.llm.batches import offsets_of, owners, ranges, run_starts, slices
+from tideline.llm.batches import mix, offsets_of, owners, ranges, run_starts, slices
 
 _FEATURE_BITS = 22
 _SKIP_BITS = 3
 _CHARACTERS_PER_STEP = 2**14
-# Odd multipliers that hash the three characters of a subsequence.
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """A subsequence skips at most `max_skips` characters, and each multiplies its weight by `decay`.
+    """A subsequence has `length` characters and skips at most `max_skips`; each multiplies its weight by `decay`.
 
     The cosine of two words' subsequence weights is raised to the power `degree`, which keeps it a kernel and makes it
-    local. Cosines below `floor`, whose powers are negligible, count as 0.
+    local. Cosines below `floor`, which unrelated words reach by chance, count as 0.
     """
 
-    decay: float = 0.9
-    max_skips: int = 2
+    decay: float = 0.95
+    max_skips: int = 3
     degree: int = 3
-    floor: float = 0.15
+    floor: float = 0.3
+    length: int = 4
 
     def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors over hashed subsequences, as (word, feature, weight), ordered by word."""
-        characters = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), np.uint32)
-        word = owners(offsets_of([len(word) + 2 for word in words]))
+        padded = [word and f" {word} ".ljust(self.length, "\n") for word in words]
+        characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+        word = owners(offsets_of(list(map(len, padded))))
         counted = np.flatnonzero((characters < ord("0")) | (characters > ord("9")))
-        counted = counted[run_starts(word[counted] << 32 | characters[counted])]
-        word, (first, second, third) = word[counted], characters[counted] * _MULTIPLIERS[:, None]
+        runs = run_starts(word[counted] << 32 | characters[counted])
+        counted = counted[ranges(runs, 1 + (np.diff(runs, append=len(counted)) == 2))]
+        word, places = word[counted], np.arange(1, self.length + 1, dtype=np.uint64)
+        in_place = mix(places[:, None] << 32 | characters[counted])
         keys = []
         for skips in range(self.max_skips + 1):
-            at = np.flatnonzero(word[: -skips - 2] == word[skips + 2 :])
-            ends, tag = first[at] + third[at + skips + 2], word[at] << _FEATURE_BITS + _SKIP_BITS | skips
-            for middle in range(1, skips + 2):
-                feature = ((ends + second[at + middle]) >> 64 - _FEATURE_BITS).view(np.int64)
-                keys.append(tag | feature << _SKIP_BITS)
+            span = self.length - 1 + skips
+            at = np.flatnonzero(word[:-span] == word[span:])
+            ends, tag = in_place[0][at] + in_place[-1][at + span], word[at] << _FEATURE_BITS + _SKIP_BITS | skips
+            for inner in combinations(range(1, span), self.length - 2):
+                hashes = sum((hashed[at + step] for hashed, step in zip(in_place[1:], inner)), ends)
+                keys.append(tag | (hashes >> 64 - _FEATURE_BITS).view(np.int64) << _SKIP_BITS)
 
         keys = np.sort(np.concatenate(keys))
         weights = (self.decay ** np.arange(2**_SKIP_BITS))[keys & 2**_SKIP_BITS - 1]

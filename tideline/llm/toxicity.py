@@ -27,6 +27,8 @@ _PASSES = 6
 _SENTENCES_PER_PASS = 2000
 # A word with log odds this high, as when several toxic texts and no clean one hold it, labels its sentences by itself.
 _PLAIN_INSULT = 2.3
+# Plain insults this close to the highest log odds are common enough to be worth disguising.
+_COMMON_INSULT_GAP = 1.0
 
 
 @dataclass(frozen=True)
@@ -75,17 +77,17 @@ def fit(
     texts: pa.Array,
     toxic: np.ndarray,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    n_landmarks: int = 320,
+    n_landmarks: int = 400,
     cost: float = 3.0,
-    resemblance: float = 0.2,
+    disguise_cost: float = 30.0,
 ) -> ToxicityModel:
     """Train on labelled sentences, or on longer texts, whose sentences are then labelled as the training goes.
 
     Every sentence of a clean text is clean, and a toxic text lends its label to the sentence that currently scores
     highest (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Each pass adds the clean
-    sentences that violate the margin most. Plain insults are also shown inside clean sentences with a character
-    inserted or left out, unless their kernel value with some clean word reaches `resemblance`, since such leeway would
-    then cause false alarms. Without examples of both kinds, the model calls everything clean.
+    sentences that violate the margin most. Common insults are also shown with a character inserted or left out, alone
+    and inside clean sentences, unless that spells a word of some clean text. Missing one of those few examples has the
+    higher `disguise_cost`. Without examples of both kinds, the model calls everything clean.
     """
     sentences = _Sentences(texts)
     vocabulary, is_clean = strings(sentences.vocabulary), ~toxic[sentences.text]
@@ -93,18 +95,20 @@ def fit(
         return ToxicityModel(kernel, [], np.zeros(0), -1.0)
 
     suspicion = _suspicion(sentences, toxic)
-    suspects = _covering_words(sentences, toxic, suspicion, n_landmarks // 2)
-    landmarks = Landmarks(kernel, _with_lookalikes(kernel, vocabulary, suspects, n_landmarks))
-    space = _FeatureSpace(sentences, vocabulary, landmarks)
-
+    suspects = _covering_words(sentences, toxic, suspicion, n_landmarks * 2 // 5)
     is_suspect = np.isin(np.arange(len(vocabulary)), suspects)
     is_insult = is_suspect & (suspicion >= _PLAIN_INSULT)
+    is_common = is_insult & (suspicion >= suspicion.max() - _COMMON_INSULT_GAP)
+    landmarks = Landmarks(kernel, _with_lookalikes(kernel, vocabulary, suspects, is_common[suspects], n_landmarks))
+    space = _FeatureSpace(sentences, vocabulary, landmarks)
+
     insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))[:_SENTENCES_PER_PASS]
-    insults = {vocabulary[index] for index in np.flatnonzero(is_insult)}
-    disguised = space.of_words(_disguises(sorted(insults - space.landmarks_near(is_clean, resemblance))))
-    disguised += space.of_sentences(np.resize(np.flatnonzero(is_clean), len(disguised)))
+    disguises = _disguises([vocabulary[index] for index in np.flatnonzero(is_common)])
+    alone = space.of_words(sorted(disguises - sentences.words_of(is_clean)))
+    disguised = np.vstack([alone, alone + space.of_sentences(np.resize(np.flatnonzero(is_clean), len(alone)))])
 
     margins, negatives = sentences.sums(is_suspect * suspicion), np.zeros(0, int)
+    plane = np.zeros(disguised.shape[1] + 1)
     for _ in range(_PASSES):
         witnesses = np.flatnonzero(~is_clean & (margins == sentences.worst_per_text(margins)[sentences.text]))
         witnesses = witnesses[np.unique(sentences.text[witnesses], return_index=True)[1]]
@@ -112,8 +116,9 @@ def fit(
         negatives = np.union1d(negatives, hardest)
         chosen = np.concatenate([np.union1d(witnesses, insulting), negatives])
         signs = np.append(np.where(is_clean[chosen], -1.0, 1.0), np.ones(len(disguised)))
-        direction, bias = _linear_svm(np.vstack([space.of_sentences(chosen), disguised]), signs, cost)
-        weights = space.whitening @ direction
+        costs = np.repeat([cost, disguise_cost], [len(chosen), len(disguised)])
+        plane = _linear_svm(np.vstack([space.of_sentences(chosen), disguised]), signs, costs, plane)
+        weights, bias = space.whitening @ plane[:-1], float(plane[-1])
         margins = sentences.sums(space.word_values(weights)) + bias
     return ToxicityModel(kernel, landmarks.words, weights, bias)
 
@@ -144,6 +149,9 @@ class _Sentences:
         np.maximum.at(worst, self.text, margins)
         return worst
 
+    def words_of(self, is_chosen: np.ndarray) -> set[str]:
+        return set(strings(self.vocabulary.take(pc.unique(self.ids[np.repeat(is_chosen, np.diff(self.offsets))]))))
+
     def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """Each (text, word) once."""
         pairs = np.sort(np.repeat(self.text, np.diff(self.offsets)) * len(self.vocabulary) + self.ids)
@@ -173,12 +181,6 @@ class _FeatureSpace:
     def word_values(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self._word, self._value * weights[self._landmark], len(self._entries) - 1)
 
-    def landmarks_near(self, is_chosen: np.ndarray, least: float) -> set[str]:
-        """The landmarks that have at `least` this kernel value with some word of the chosen sentences."""
-        occurs = np.zeros(len(self._entries) - 1, bool)
-        occurs[self._sentences.ids[np.repeat(is_chosen, np.diff(self._sentences.offsets))]] = True
-        return {self._landmarks.words[index] for index in self._landmark[occurs[self._word] & (self._value >= least)]}
-
 
 def _join_spaced_letters(words: Words) -> tuple[pa.Array, np.ndarray]:
     """Put the joined word in place of the first letter of each long run. Returns a distinct vocabulary and ids."""
@@ -220,32 +222,47 @@ def _covering_words(sentences: _Sentences, toxic: np.ndarray, suspicion: np.ndar
     return np.array(list(dict.fromkeys([*voted, *nearly[np.argsort(-suspicion[nearly], kind="stable")]]))[:limit])
 
 
-def _with_lookalikes(kernel: SubsequenceKernel, vocabulary: list[str], suspects: np.ndarray, count: int) -> list[str]:
-    """Landmarks: the suspects and the words closest to them, since the boundary has to be drawn between those."""
-    word, _, value = Landmarks(kernel, [vocabulary[index] for index in suspects]).compare(vocabulary)
-    closeness = np.zeros(len(vocabulary))
-    np.maximum.at(closeness, word, value)
-    return [vocabulary[index] for index in np.argsort(-closeness, kind="stable")[:count]]
+def _with_lookalikes(
+    kernel: SubsequenceKernel, vocabulary: list[str], suspects: np.ndarray, is_common: np.ndarray, count: int
+) -> list[str]:
+    """Landmarks: the suspects and the words closest to them, since the boundary has to be drawn between those.
 
+    Half of the lookalikes are those of the common suspects, whose disguises bring the boundary nearest to clean words.
+    """
+    word, suspect, value = Landmarks(kernel, [vocabulary[index] for index in suspects]).compare(vocabulary)
+
+    def closest(entries: np.ndarray | slice) -> np.ndarray:
+        closeness = np.zeros(len(vocabulary))
+        np.maximum.at(closeness, word[entries], value[entries])
+        closeness[suspects] = -1
+        return np.argsort(-closeness, kind="stable")[:count]
+
+    lookalikes = np.column_stack([closest(slice(None)), closest(is_common[suspect])]).ravel()
+    return [vocabulary[index] for index in dict.fromkeys([*suspects, *lookalikes])][:count]
 
-def _disguises(words: list[str]) -> list[str]:
-    inserted = [f"{word[:at]}?{word[at:]}" for word in words for at in range(1, len(word), 1 + len(word) // 16)]
-    gapped = [word[:at] + word[at + 1 :] for word in words for at in range(1, len(word) - 1, 1 + len(word) // 16)]
-    return inserted + [word for word in gapped if len(word) >= 5]
 
+def _disguises(words: list[str]) -> set[str]:
+    inserted = {f"{word[:at]}?{word[at:]}" for word in words for at in range(1, len(word), 1 + len(word) // 16)}
+    gapped = {word[:at] + word[at + 1 :] for word in words for at in range(1, len(word) - 1, 1 + len(word) // 16)}
+    return inserted | {word for word in gapped if len(word) >= 5}
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Minimise the squared hinge loss by Newton steps (Chapelle, "Training a Support Vector Machine in the Primal")."""
+
+def _linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, plane: np.ndarray) -> np.ndarray:
+    """Minimise the squared hinge loss by Newton steps (Chapelle, "Training a Support Vector Machine in the Primal").
+
+    The steps start from `plane`, which like the result holds a weight per feature and then the bias.
+    """
     signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
-    weights = np.zeros(signed.shape[1])
 
     def objective(candidate: np.ndarray) -> float:
-        return candidate @ candidate + cost * np.square(np.maximum(1 - signed @ candidate, 0)).sum()
+        return candidate @ candidate + costs @ np.square(np.maximum(1 - signed @ candidate, 0))
 
     while True:
-        support = signed[signed @ weights < 1]
-        target = np.linalg.solve(support.T @ support + np.eye(len(weights)) / cost, support.sum(axis=0))
-        better = min((weights + (target - weights) / 2**halvings for halvings in range(6)), key=objective)
-        if objective(better) > objective(weights) * (1 - 1e-4):
-            return weights[:-1], float(weights[-1])
-        weights = better
+        violates = signed @ plane < 1
+        scale = np.sqrt(costs[violates])
+        support = signed[violates] * scale[:, None]
+        target = np.linalg.solve(support.T @ support + np.eye(len(plane)), scale @ support)
+        better = min((plane + (target - plane) / 2**halvings for halvings in range(10)), key=objective)
+        if objective(better) > objective(plane) * (1 - 1e-4):
+            return plane
+        plane = better
