@@ -12,15 +12,25 @@ from tideline.llm.decontamination import benchmark_matches
 from tideline.llm.exact_duplicates import ExactDeduplicator
 from tideline.llm.html_text import with_main_text
 from tideline.llm.language import train_language_model
+from tideline.llm.lexical_search import LexicalIndex
 from tideline.llm.near_duplicates import near_duplicate_groups
 from tideline.llm.packing import pack_documents, piece_manifest
+from tideline.llm.token_alignment import count_links, score_alignments
 from tideline.llm.token_counts import with_prefix_counts
+from tideline.llm.token_groups import TokenizerPair
 from tideline.llm.toxicity import ToxicityModel, train_toxicity_model
+from tideline.llm.url_filter import ALLOW, BLOCK, UrlRule, label_by_host_words, train_url_model, with_url_verdicts
 from tideline.operators.joins import lookup
 from tideline.sources.staging import temporary_path
 
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 1024
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,5 +121,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
+    """Allow or block every page by its URL.
+
+    The trees learn from the Parquet table at `labels_path` (url, label), or else from the words in the pages' hosts.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labelled = spark.read.parquet(labels_path) if labels_path else label_by_host_words(pages)
+    judged = with_url_verdicts(pages, train_url_model(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and list the best twenty."""
+    items = read_table(spark, data_dir, "benchmark")
+    return LexicalIndex.build(read_table(spark, data_dir, "documents"), query_log=items).search(items, k=20)
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers on every document, and measure each one's links against those of the whole corpus."""
+    docs, tokenizers = read_table(spark, data_dir, "documents"), TokenizerPair.read()
+    return score_alignments(docs, tokenizers, count_links(docs, tokenizers))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

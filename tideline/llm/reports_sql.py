@@ -1,4 +1,4 @@
-"""DuckDB statements of what the deduplication reports return, by brute force."""
+"""DuckDB statements of what the reports return, by brute force."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -30,3 +30,39 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = min(target) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BEST_MATCHES = f"""
+WITH counted AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS MATERIALIZED (
+    SELECT doc_id, sum(tf) AS n FROM counted GROUP BY doc_id
+), norms AS (
+    SELECT doc_id, 75 + 25 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counted GROUP BY term
+), asked AS (
+    SELECT item_id, text, {_TERMS} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)
+), scores AS (
+    SELECT item_id, text, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counted USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""
+
+# The verdict is stated only where a rule gives it.
+URL_RULINGS = f"""
+WITH parsed AS (
+    SELECT page_id, {_LOWERED} AS host, path
+    FROM (
+        SELECT page_id, unnest(regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['text', 'path'])) FROM pages
+    )
+), rules(verdict, ending, beginning) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
+        ('allow', 'org', '/fr/')
+)
+SELECT page_id, host, path, ending || beginning AS rule, verdict
+FROM parsed LEFT JOIN rules ON suffix('.' || host, '.' || ending) AND starts_with(path, beginning)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
