@@ -11,7 +11,7 @@ from urllib.response import addinfourl
 import pytest
 
 from tests.tables import assert_same_rows, write_rows
-from tideline.sources.web import CUT_OFF, Client, FetchOptions, fetch_urls, in_lanes, replay_urls, request_url
+from tideline.sources.web import CUT_OFF, LOOP, Client, FetchOptions, fetch_urls, in_lanes, replay_urls, request_url
 
 SITE = "http://portal.example"
 
@@ -44,7 +44,38 @@ def test_links_are_escaped_once_and_redirects_followed():
     portal = Portal((302, {"Location": "../new place.csv"}, b""), (200, {}, "é".encode()))
     assert portal.fetch("/old/données 1%20.csv?q=a b#top") == (200, "é", None)
     assert portal.asked == ["/old/donn%C3%A9es%201%20.csv?q=a%20b", "/new%20place.csv"]
-    assert request_url("https://münchen.example/a") == "https://xn--mnchen-3ya.example/a"
+    assert request_url("HTTP://a.example/{b}|\t/../?") == "HTTP://a.example/{b}|%09/../?"
+
+
+def test_a_host_beyond_ascii_is_asked_under_its_idna_name():
+    portal = Portal((200, {}, b""))
+    Client(FetchOptions(private_hosts=True, handlers=(portal,))).fetch("http://münchen.example/a")
+    assert portal.asked == ["http://xn--mnchen-3ya.example/a"]
+
+
+@pytest.mark.parametrize(
+    ("location", "expected"),
+    [
+        ("g", "http://a/b/c/g"),
+        ("", "http://a/b/c/d?q"),
+        ("?y#s", "http://a/b/c/d?y"),
+        ("..", "http://a/b/"),
+        ("../../../g/.", "http://a/g/"),
+        ("g//h?", "http://a/b/c/g//h?"),
+        ("//g", "http://g"),
+        ("https://g/x/../y", "https://g/y"),
+    ],
+)
+def test_redirects_are_resolved_against_their_url(location, expected):
+    assert request_url(location, "http://a/b/c/d?q") == expected
+
+
+def test_redirects_are_followed_to_their_end_unless_they_have_none():
+    hops = [(302, {"Location": f"/{number}"}, b"") for number in range(40)]
+    assert Portal(*hops, (200, {}, b"id")).fetch() == (200, "id", None)
+    assert LOOP in Portal(*hops, hops[3]).fetch()[2]
+    assert "did not end in time" in Portal(hops[0]).fetch(redirect_seconds=0)[2]
+    assert "cannot lead to a file" in Portal((302, {"Location": "file:///a"}, b"")).fetch(schemes=("http", "file"))[2]
 
 
 def test_only_passing_failures_are_tried_again():
@@ -95,10 +126,13 @@ def test_recorded_answers_stand_in_for_the_network(spark, tmp_path):
         "/cut": {"http_status": 200, "content_length": 3, "body": "é"},
         "/loop": {"http_status": 302, "location": "loop"},
         "/gone": {"http_status": 404, "body": "sorry"},
+        **{f"/{number}": {"http_status": 308, "location": str(number + 1)} for number in range(40)},
+        "/40": {"http_status": 200, "body": "far"},
     }
     write_rows(tmp_path / "answers", "portal_answers", [{"url": SITE + path, **row} for path, row in answers.items()])
-    paths = ["/a b", "/cut", "/loop", "/gone", "/new"]
+    paths = ["/a b", "/cut", "/loop", "/gone", "/new", "/0"]
     links = spark.sql("SELECT explode(?) AS url", [[SITE + path for path in paths]])
     found = replay_urls(links, FetchOptions(), spark.read.parquet(str(tmp_path / "answers")))
-    errors = [CUT_OFF, "HTTP Error 302", "HTTP Error 404", "no answer"]
-    assert_same_rows(found.select("content", "error"), [("é", None), *((None, error) for error in errors)])
+    errors = [CUT_OFF, LOOP, "HTTP Error 404", "no answer"]
+    expected = [("é", None), ("far", None), *((None, error) for error in errors)]
+    assert_same_rows(found.select("content", "error"), expected)

@@ -23,6 +23,13 @@ def follow_links(nodes: DataFrame) -> DataFrame:
     return ended.unionByName(_walk_loops(matching(nodes, walks.where("next IS NOT NULL"), ["node"]), looping))
 
 
+def chain_ends(nodes: DataFrame) -> DataFrame:
+    """Each `node` with the `label` of the node at which its walk along `next` ends; null if it runs into a loop."""
+    walks = nodes.selectExpr("node", "next", "0 AS weight", "label")
+    walks, _ = _jump_to_ends(*stage_counting(walks, F.isnotnull("next")))
+    return walks.selectExpr("node", "IF(next IS NULL, label, NULL) AS label")
+
+
 def _with_successor(nodes: DataFrame) -> DataFrame:
     """Each node with the whole row of its `next` as `successor`."""
     return lookup(nodes, nodes.select(F.col("node").alias("next"), F.struct("*").alias("successor")), ["next"])

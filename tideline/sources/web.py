@@ -1,5 +1,7 @@
 """Fetching a table of URLs on the executors, or looking them up in recorded answers."""
 
+import re
+import string
 import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
@@ -10,32 +12,33 @@ from http.client import HTTPException, IncompleteRead
 from ipaddress import ip_address
 from socket import gaierror, getaddrinfo
 from urllib.error import HTTPError
-from urllib.parse import quote, urljoin, urlsplit
-from urllib.request import BaseHandler, build_opener
+from urllib.parse import quote, unquote, urlsplit
+from urllib.request import BaseHandler, HTTPRedirectHandler, build_opener
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import is_success, stack_rows
+from tideline.functions.columns import is_success
 from tideline.functions.paths import url_host
+from tideline.operators.graphs import chain_ends
 from tideline.operators.joins import lookup, thinned
 from tideline.sources.shipping import ship_package
-from tideline.sources.staging import stage_counting
+from tideline.sources.staging import stage
 
 ANSWER_SCHEMA = """
     url string, fetched_at timestamp_ntz, http_status int, content_type string, content string, error string"""
 
 REDIRECTS = (301, 302, 303, 307, 308)
-MAX_REDIRECTS = 10
 CUT_OFF = "the answer was cut off"
+LOOP = "the redirects form a loop"
 
 # Spark cannot hold a value of 2 GiB.
 _LARGEST_VALUE = 2**31 - 2**20
 _CHUNK_BYTES = 2**20
 _LONGEST_PAUSE_SECONDS = 120
-# The characters that may stand in a URL as they are, among them the percent sign of escapes that it has already.
-_URL_SAFE = "%/:?@!$&'()*+,;=[]~"
+# The scheme, authority, path and query of a link, each with its delimiter.
+_URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?]*|)([^?]*)(.*)")
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,7 @@ class FetchOptions:
 
     No host gets more than `requests_per_host` requests at once from the whole cluster. Status 429, server errors, and
     broken connections are tried again `retries` times, after a pause that doubles or is what the server asks for.
+    Redirects are followed to their end, unless they loop or go on for more than `redirect_seconds`.
     Answers have no size limit unless `max_bytes` sets one; a longer one is a failure and never a cut content.
     `tasks` defaults to the cluster's parallelism. `handlers` are further `urllib` handlers, for proxies or logins.
     """
@@ -55,6 +59,7 @@ class FetchOptions:
     requests_per_host: int = 4
     retries: int = 2
     first_pause_seconds: float = 1.0
+    redirect_seconds: float = 600.0
     max_bytes: int | None = None
     tasks: int | None = None
     threads_per_task: int = 8
@@ -62,11 +67,22 @@ class FetchOptions:
 
 
 def request_url(link: str, base: str = "") -> str:
-    """A link as it is sent: resolved against `base`, percent-encoded, and without its fragment."""
-    parts = urlsplit(urljoin(base, link.strip()))
-    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode()
-    path, query = quote(parts.path, _URL_SAFE), quote(parts.query, _URL_SAFE)
-    return parts._replace(netloc=host, path=path, query=query, fragment="").geturl()
+    """A link as it is sent: without its fragment, and with spaces, controls and what is not ASCII percent-encoded.
+
+    Given a `base`, it is resolved against that as in RFC 3986. Otherwise nothing else is changed.
+    """
+    link = quote(link.partition("#")[0], safe=string.punctuation)
+    if not base:
+        return link
+    scheme, authority, path, query = _URL_PARTS.match(link).groups()
+    base_scheme, base_authority, base_path, base_query = _URL_PARTS.match(base).groups()
+    if not scheme and not authority:
+        authority = base_authority
+        if not path:
+            return base_scheme + authority + base_path + (query or base_query)
+        if not path.startswith("/"):
+            path = f"{base_path.rpartition('/')[0]}/{path}"
+    return (scheme or base_scheme) + authority + _without_dot_segments(path) + query
 
 
 def fetch_urls(urls: DataFrame, options: FetchOptions) -> DataFrame:
@@ -92,7 +108,7 @@ def fetch_urls(urls: DataFrame, options: FetchOptions) -> DataFrame:
 def replay_urls(urls: DataFrame, options: FetchOptions, recorded: DataFrame) -> DataFrame:
     """What `fetch_urls` would give if the portals answered as `recorded`, a `portal_answers` table, says.
 
-    Redirects are followed by one join per hop, on the links that are still under way. Bodies are joined last.
+    Chains of redirects are shortened by doubling, so their length hardly matters. Bodies are joined last.
     """
 
     @F.pandas_udf("string")
@@ -101,19 +117,16 @@ def replay_urls(urls: DataFrame, options: FetchOptions, recorded: DataFrame) ->
 
     ship_package(urls.sparkSession)
     recorded = recorded.withColumnRenamed("url", "target")
-    redirects = recorded.where(F.col("http_status").isin(*REDIRECTS)).select("target", "location")
-    under_way, arrived = urls.selectExpr("url", "'' AS target", "url AS location").distinct(), []
-    for _ in range(MAX_REDIRECTS + 1):
-        hop = lookup(under_way.select("url", sent("location", "target").alias("target")), redirects, ["target"])
-        hop, redirected = stage_counting(hop, F.isnotnull("location"))
-        arrived.append(hop.where("location IS NULL"))
-        under_way = hop.where("location IS NOT NULL")
-        if not redirected:
-            break
-
-    ends = stack_rows(*arrived, under_way).drop("location")
+    redirects = recorded.where(F.col("http_status").isin(*REDIRECTS) & F.isnotnull("location"))
+    hops = stage(redirects.select(F.col("target").alias("node"), sent("location", "target").alias("led_to")))
+    hops = lookup(hops, hops.selectExpr("node AS led_to", "node AS next"), ["led_to"])
+    chains = chain_ends(hops.withColumn("label", F.struct("led_to")))
+    starts = urls.select("url").distinct().withColumn("target", sent("url", F.lit("")))
+    ends = lookup(starts, chains.selectExpr("node AS target", "label", "label IS NULL AS looped"), ["target"])
+    ends = stage(ends.selectExpr("url", "IF(label IS NULL, target, label.led_to) AS target", "looped"))
     error = (
         F.when(F.isnull("target"), "the link is not allowed")
+        .when(F.col("looped"), LOOP)
         .when(F.isnull("http_status"), "no answer")
         .when(~is_success("http_status"), F.concat(F.lit("HTTP Error "), "http_status"))
         .when(F.isnull("body") | (F.col("content_length") > F.octet_length("body")), CUT_OFF)
@@ -145,8 +158,8 @@ def in_lanes(links: Iterable[tuple[int, str]], fetch: Callable[[str], tuple], th
                 yield done.result()
 
 
-class Client(BaseHandler):
-    """Fetches single links. As a `urllib` handler it also sees, and may refuse, every request of a redirect."""
+class Client(HTTPRedirectHandler):
+    """Fetches single links. As a `urllib` handler it may refuse every request, and follows redirects itself."""
 
     def __init__(self, options: FetchOptions):
         self._options = options
@@ -169,10 +182,34 @@ class Client(BaseHandler):
             if not all(ip_address(address[4][0]).is_global for address in addresses):
                 raise ValueError(f"the private host {request.host} is not allowed")
 
+    def http_error_302(self, *_answer) -> None:
+        """Let a redirect come out as an `HTTPError`, for `_open` to follow."""
+
+    http_error_301 = http_error_303 = http_error_307 = http_error_308 = http_error_302
+
+    def _open(self, url: str):
+        """The answer at the end of the redirects."""
+        seen, deadline = set(), time.monotonic() + self._options.redirect_seconds
+        while url not in seen:
+            seen.add(url)
+            try:
+                return self._opener.open(_with_dns_name(url), timeout=self._options.timeout_seconds)
+            except HTTPError as answer:
+                if answer.code not in REDIRECTS or (location := answer.headers.get("Location")) is None:
+                    raise
+                answer.close()
+            if time.monotonic() > deadline:
+                raise ValueError("the redirects did not end in time")
+            # Headers are read as Latin-1, whatever their bytes stand for.
+            url = request_url(quote(location, string.punctuation, "latin-1"), url)
+            if url.lower().startswith("file:"):
+                raise ValueError("a redirect cannot lead to a file")
+        raise ValueError(LOOP)
+
     def _try(self, link: str, pause: float) -> tuple:
         """Status, content type, content and error, and the pause before another try if one could help."""
         try:
-            with self._opener.open(request_url(link), timeout=self._options.timeout_seconds) as answer:
+            with self._open(request_url(link)) as answer:
                 content = self._read(answer).decode("utf-8", errors="replace")
                 return answer.status or 200, answer.headers.get("Content-Type"), content, None, None
         except HTTPError as refusal:
@@ -198,8 +235,24 @@ class Client(BaseHandler):
 
 
 def _allowed_url(link: str, base: str, options: FetchOptions) -> str | None:
-    try:
-        url = request_url(link, base)
-    except ValueError:
-        return None
-    return url if url.partition(":")[0] in options.schemes else None
+    url = request_url(link, base)
+    scheme, authority, *_ = _URL_PARTS.match(url).groups()
+    return url if scheme[:-1].lower() in options.schemes and authority else None
+
+
+def _without_dot_segments(path: str) -> str:
+    first, *segments = path.split("/")
+    kept = []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment != ".":
+            kept.append(segment)
+    return "/".join([first, *kept, ""] if path.endswith(("/.", "/..")) else [first, *kept])
+
+
+def _with_dns_name(url: str) -> str:
+    """A host beyond ASCII is looked up under its IDNA name."""
+    scheme, authority, path, query = _URL_PARTS.match(url).groups()
+    host = unquote(authority[2:])
+    return url if host.isascii() else f"{scheme}//{host.encode('idna').decode()}{path}{query}"
