@@ -18,7 +18,8 @@ _NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
 )
-_RESPELLED_FIELD = r'"\s*+:\s*+(?:-0|-?[0-9]++[.eE])'
+# What Spark may make of a number other than a plain integer when it reads that as a string.
+_MAY_BE_RESPELLED = r'\A(?:0\z|-?[0-9]++[.eE][-+0-9eE]++\z|"?-?Infinity)'
 
 # Drawn anew in every process, so that no text can have been written to hold it.
 _END = uuid.uuid4().hex
@@ -45,10 +46,14 @@ def is_json(text: ColumnOrName) -> Column:
 def keep_number_spelling(text: ColumnOrName) -> Column:
     """Put the numbers of a JSON text in quotes, since Spark would read `1.10`, `1e3` or `-0` into a string respelled.
 
-    Texts without such a number are left alone, and no text that is not JSON becomes JSON.
+    No text that is not JSON becomes JSON. This is slow, so use it only where a value `may_be_respelled`.
     """
-    text = as_column(text)
-    return F.when(text.rlike(_RESPELLED_FIELD), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+
+def may_be_respelled(value: Column) -> Column:
+    """Whether a string that Spark has read from JSON could stand for a number that was written otherwise."""
+    return value.rlike(_MAY_BE_RESPELLED)
 
 
 def string_value(variant: Column) -> Column:

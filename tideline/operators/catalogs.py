@@ -11,6 +11,7 @@ from tideline.functions.json_text import (
     keep_number_spelling,
     mark_strings,
     marked_type,
+    may_be_respelled,
     parse_object,
 )
 from tideline.functions.paths import url_host
@@ -47,7 +48,13 @@ def _resource_list(body: Column, entry_type: str, key_prefix: str = "") -> Colum
 def with_resources(polls: DataFrame, *fields: str) -> DataFrame:
     """Add `resources`, the given fields of each listed resource in order. It is null if the poll is unreadable."""
     entry_type = "struct<" + ", ".join(f"{field} string" for field in fields) + ">"
-    return with_costly_columns(polls, resources=_resource_list(keep_number_spelling("body"), entry_type))
+
+    def as_written(resources: Column) -> Column:
+        is_doubtful = F.exists(F.concat(*(resources[field] for field in fields)), may_be_respelled)
+        return F.when(is_doubtful, _resource_list(keep_number_spelling("body"), entry_type)).otherwise(resources)
+
+    first_reading = F.array(_resource_list(F.col("body"), entry_type))
+    return with_costly_columns(polls, resources=F.get(F.transform(first_reading, as_written), 0))
 
 
 def readable_listings(polls: DataFrame, *fields: str) -> DataFrame:
