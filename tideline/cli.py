@@ -36,7 +36,7 @@ _JOB_MODULES = (
     formats,
 )
 _JOB_PARAMETERS = ["spark", "data_dir", "out_dir"]
-_SYNC_JOBS = (sync.sync_datasets, sync.sync_backfill, sync.sync_live_sources)
+_SYNC_JOBS = (sync.sync_datasets, sync.sync_backfill, sync.sync_live_sources, sync.sync_recorded_answers)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

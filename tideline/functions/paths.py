@@ -30,6 +30,11 @@ def leading_segments(path: ColumnOrName, count: ColumnOrName) -> Column:
     return F.call_function("substring_index", as_column(path), F.lit("/"), as_column(count))
 
 
+def parent_path(path: ColumnOrName) -> Column:
+    """The text before the last slash; empty without one."""
+    return leading_segments(path, segment_count(path) - 1)
+
+
 def url_host(url: ColumnOrName) -> Column:
     """The text from the first :// to the next slash; null without ://."""
     return F.when(as_column(url).contains("://"), F.regexp_extract(url, "://([^/]*)", 1))

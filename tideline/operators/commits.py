@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.text import byte_size, content_hash
-from tideline.operators.history import BRANCH, COMMIT
+from tideline.operators.history import BRANCH, COMMIT, Present
 from tideline.operators.joins import thinned
 from tideline.operators.ordered import Measure, last_before, scan, sum_before
 
@@ -17,11 +17,15 @@ FILE_MODE = "100644"
 
 @dataclass(frozen=True)
 class NewCommits:
-    """Rows to add to the store. `blobs` is None when the commits only delete files."""
+    """Rows to add to the store. `blobs` is None when the commits bring no contents.
+
+    If `file_changes` is costly to work out, `touched` has at least its repos, commits and paths.
+    """
 
     blobs: DataFrame | None
     file_changes: DataFrame
     commits: DataFrame
+    touched: DataFrame | None = None
 
 
 def derived_commit_id(origin: str, *columns: str) -> Column:
@@ -69,13 +73,13 @@ def with_hash_and_size(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"blob_sha": content_hash("content"), "size": byte_size("content")})
 
 
-def blob_rows(contents: DataFrame, wanted: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Rows for the `blobs` table: each of the hashed `contents` that is in `wanted` but not yet in `blobs`, once.
+def blob_rows(contents: DataFrame, wanted: DataFrame, store: Present) -> DataFrame:
+    """Rows for the `blobs` table: each of the hashed `contents` that is in `wanted` but not yet in the store, once.
 
     What is missing is worked out on hashes alone, so stored contents are neither read nor shuffled. `wanted` should be
     staged.
     """
     wanted = wanted.select("blob_sha").dropna()
-    missing = wanted.distinct().join(thinned(blobs, wanted, ["blob_sha"]), "blob_sha", "left_anti")
+    missing = wanted.distinct().join(store.held_hashes(wanted), "blob_sha", "left_anti")
     likely = thinned(contents.select("blob_sha", "size", "content"), missing, ["blob_sha"])
     return likely.dropDuplicates(["blob_sha"]).join(missing, "blob_sha")

@@ -4,20 +4,37 @@
 join and an aggregate. A change with a null `blob_sha` is a deletion. Order always follows `seq`, never dates.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import stack_rows
 from tideline.operators.joins import lookup, matching, range_join, salted_lookup, spread_join, thinned
-from tideline.operators.links import BRANCH, Histories
+from tideline.operators.links import BRANCH, HEAD, Histories
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan
 from tideline.operators.skew import stage_finding_busy_keys
+from tideline.sources.staging import stage
 
 COMMIT = ["repo", "commit_id"]
 FILE = ["repo", "branch", "path"]
 
-_HEAD = 2**63 - 1
+# Gives `blob_sha` and `content` of at least the blobs that a staged table names.
+Contents = Callable[[DataFrame], DataFrame]
+
+
+class Present(Protocol):
+    """What a writer asks of the store. Each answer covers at least the keys in `wanted`, which is read again."""
+
+    def heads(self, wanted: DataFrame) -> DataFrame:
+        """One row per living branch, with its `head_seq` and `head_id`."""
+
+    def live_files(self, wanted: DataFrame) -> DataFrame:
+        """At most one row per branch and path, with `live_sha`. A file is live if that is there and not null."""
+
+    def held_hashes(self, wanted: DataFrame) -> DataFrame:
+        """The `blob_sha` of stored contents."""
 
 
 def branch_heads(histories: Histories, wanted: DataFrame | None = None) -> DataFrame:
@@ -50,11 +67,45 @@ def live_files(commits: DataFrame, changes: DataFrame, *columns: str) -> DataFra
     return last_per_key(change_log(commits, changes, *columns), FILE, ["seq"]).where("blob_sha IS NOT NULL")
 
 
+def files_at_heads(histories: Histories, changes: DataFrame, *columns: str) -> DataFrame:
+    """`live_files` of all living branches, with each stored history row joined to its changes once.
+
+    The state at a fork point is worked out once for all the branches that began there, and each one's own changes are
+    laid over it.
+    """
+    if histories.links is None:
+        return live_files(histories.commits, changes, *columns)
+    rows = histories.commits.withColumn("living", F.lit(True))
+    rows = rows if histories.detached is None else stack_rows(rows, histories.detached)
+    log = stage(change_log(rows, changes, *columns, "living"))
+
+    fork = ["repo", "source", "up_to"]
+    heirs, busy = stage_finding_busy_keys(histories.inherited().where("NOT removed"), fork)
+    points = heirs.select(*fork).distinct().toDF(*BRANCH, "at_seq")
+    points = stage(lookup(points, histories.links.selectExpr(*BRANCH, "true AS is_linked"), BRANCH))
+    versions = scan(history_up_to(points, log), FILE, ["seq"], distinct=True, next_seq=min_after("seq"))
+    # A deletion in a source matters only if the source has inherited files itself.
+    bases = range_join(versions, points, BRANCH).where("blob_sha IS NOT NULL OR is_linked")
+    inherited = salted_lookup(heirs, bases.withColumnsRenamed({"branch": "source", "at_seq": "up_to"}), fork, busy)
+
+    layers = log.where("living").unionByName(inherited.select(*log.columns)).drop("living")
+    return last_per_key(layers, FILE, ["seq"]).where("blob_sha IS NOT NULL")
+
+
 def history_of_paths(wanted: DataFrame, commits: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The commits and changes, without most of those that have nothing to do with the staged, `wanted` files."""
     return thinned(commits, wanted, BRANCH), thinned(changes, wanted, ["repo", "path"])
 
 
+def live_shas(paths: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+    """`Present.live_files` for the staged `paths`, from history."""
+    if histories.links is None:
+        live = live_files(*history_of_paths(paths, histories.commits, changes))
+    else:
+        live = _last_changes(paths.select(*FILE, F.lit(HEAD).alias("seq")), histories, changes)
+    return live.selectExpr(*FILE, "blob_sha AS live_sha")
+
+
 def with_live_sha(
     rows: DataFrame, histories: Histories, changes: DataFrame, paths: DataFrame | None = None
 ) -> DataFrame:
@@ -63,12 +114,7 @@ def with_live_sha(
     The changes of all other paths are set aside first. So `rows` should be staged, unless a staged table with the
     same branches and `paths` is given.
     """
-    paths = rows if paths is None else paths
-    if histories.links is None:
-        live = live_files(*history_of_paths(paths, histories.commits, changes))
-    else:
-        live = _last_changes(paths.select(*FILE, F.lit(_HEAD).alias("seq")), histories, changes)
-    return lookup(rows, live.selectExpr(*FILE, "blob_sha AS live_sha"), FILE)
+    return lookup(rows, live_shas(rows if paths is None else paths, histories, changes), FILE)
 
 
 def with_last_change(points: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
@@ -122,11 +168,10 @@ def files_at(points: DataFrame, commits: DataFrame, changes: DataFrame) -> DataF
     return range_join(versions.where("blob_sha IS NOT NULL"), points, BRANCH).drop("seq", "next_seq")
 
 
-def with_content(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+def with_content(rows: DataFrame, contents: Contents) -> DataFrame:
     """Add the `content` of each row's `blob_sha`; null if there is no such blob. This stages `rows`."""
     rows, busy = stage_finding_busy_keys(rows, ["blob_sha"])
-    needed = thinned(blobs.select("blob_sha", "content"), rows, ["blob_sha"])
-    return salted_lookup(rows, needed, ["blob_sha"], busy).select(*rows.columns, "content")
+    return salted_lookup(rows, contents(rows), ["blob_sha"], busy).select(*rows.columns, "content")
 
 
 def kind_of_change() -> Column:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import stack_rows
 from tideline.operators.skew import BusyKeys
+from tideline.sources.staging import stage, stage_counting
 
 # A key bitmap has at most this many 64-bit words, however many keys it stands for: about 80 MB on an executor.
 BITMAP_WORDS = 2**21
@@ -51,6 +53,33 @@ def thinned(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return table if _is_small(table) else _probe_bitmap(table, wanted, keys, "left_semi")
 
 
+def with_places(scan: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan with their places in its files, for `picked`."""
+    return scan.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")
+
+
+def picked(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`thinned` for rows `with_places` that are so wide that no unwanted one may get through, however many are wanted.
+
+    The keys alone are joined first, which tells where the wanted rows lie. Those places are broadcast as an exact
+    bitmap. If it would be larger than a key bitmap may be, the files are read in several turns, each still only once.
+    """
+    if _is_small(table):
+        return table.drop("_file", "_row")
+    bit = "shiftleft(1L, int(_row & 63))"
+    places = matching(thinned(table.select(*keys, "_file", "_row"), wanted, keys), wanted, keys)
+    words = places.groupBy(F.expr("_file AS _in"), F.expr("_row >> 6 AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    words, count = stage_counting(words, F.lit(True))
+    turns = 1 + count // BITMAP_WORDS
+
+    def in_turn(turn: int) -> DataFrame:
+        bitmap = F.broadcast(words.where(F.pmod("_in", turns) == turn))
+        is_marked = F.expr(f"_file = _in AND _row >> 6 = _word AND _bits & {bit} != 0")
+        return table.where(F.pmod("_file", turns) == turn).join(bitmap, is_marked, "left_semi").drop("_file", "_row")
+
+    return in_turn(0) if turns == 1 else stack_rows(*(stage(in_turn(turn)) for turn in range(turns)))
+
+
 def without(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`not_matching` for wide rows of which most stay: `table` is read twice, and only likely matches are shuffled."""
     doubtful = not_matching(_probe_bitmap(table, unwanted, keys, "left_semi"), unwanted, keys)

@@ -16,6 +16,9 @@ from tideline.operators.joins import lookup, spread_join, thinned
 
 BRANCH = ["repo", "branch"]
 
+# A seq that is not before the head of any branch.
+HEAD = 2**63 - 1
+
 
 def detached_name(branch: str, request_id: str) -> Column:
     """The name under which a removed branch's history is filed.
@@ -58,6 +61,13 @@ class Histories:
             starts = thinned(edges, wanted.selectExpr("struct(repo, branch) AS node"), ["node"])
         return ancestors(edges, starts).selectExpr("node.*", "next.branch AS source", "label AS up_to", "removed")
 
+    def with_layers(self, rows: DataFrame) -> DataFrame:
+        """Staged `rows` once per `source` whose own rows their branch holds `up_to` a seq, itself included."""
+        own = rows.withColumns({"source": F.col("branch"), "up_to": F.lit(HEAD)})
+        if self.links is None:
+            return own
+        return own.unionByName(spread_join(rows, self.inherited(rows).drop("removed"), BRANCH))
+
     def expanded(self, wanted: DataFrame | None = None, with_removed: bool = False) -> DataFrame:
         """One row per commit and branch that holds it, for all branches, or at least the staged, `wanted` ones."""
         rows = self.own_rows() if with_removed else self.commits
@@ -83,17 +93,11 @@ class Histories:
 
 def after_removals(stored: Histories, removals: DataFrame) -> Histories:
     """File the rows and links of the branches in `removals` (repo, branch, era, request_id) under detached names."""
-
-    def with_new_name(rows: DataFrame, name: str, era: str) -> DataFrame:
-        new_name = detached_name("branch", "request_id").alias(f"new_{name}")
-        names = removals.select("repo", F.col("branch").alias(name), F.col("era").alias(era), new_name)
-        return lookup(rows.fillna({era: 0}), names, ["repo", name, era]).drop(era)
-
-    rows = with_new_name(stored.commits, "branch", "era")
+    rows = _with_new_name(stored.commits, removals)
     detached = rows.where("new_branch IS NOT NULL").withColumn("branch", F.col("new_branch")).drop("new_branch")
     links = stored.links
     if links is not None:
-        links = with_new_name(with_new_name(links, "source", "source_era"), "branch", "era").selectExpr(
+        links = _with_new_name(_with_new_name(links, removals, "source", "source_era"), removals).selectExpr(
             "repo",
             "coalesce(new_branch, branch) AS branch",
             "coalesce(new_source, source) AS source",
@@ -108,6 +112,24 @@ def after_removals(stored: Histories, removals: DataFrame) -> Histories:
     )
 
 
+def _with_new_name(rows: DataFrame, removals: DataFrame, name: str = "branch", era: str = "era") -> DataFrame:
+    new_name = detached_name("branch", "request_id").alias(f"new_{name}")
+    names = removals.select("repo", F.col("branch").alias(name), F.col("era").alias(era), new_name)
+    return lookup(rows.fillna({era: 0}), names, ["repo", name, era]).drop(era)
+
+
+def under_present_names(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    """Rows that are filed by branch and `era`, under the names by which `Histories` knows those branches."""
+    return _with_new_name(rows, removals).withColumn("branch", F.coalesce("new_branch", "branch")).drop("new_branch")
+
+
+def under_lasting_names(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    """The reverse of `under_present_names`. A branch and an era still mean the same after any later removal."""
+    filed = removals.select("repo", F.struct("branch", "era").alias("filed"), detached_name("branch", "request_id"))
+    rows = lookup(with_era(rows, removals), filed.toDF("repo", "filed", "branch"), BRANCH)
+    return rows.withColumns({name: F.coalesce(f"filed.{name}", name) for name in ("branch", "era")}).drop("filed")
+
+
 def with_era(rows: DataFrame, removals: DataFrame, name: str = "branch", era: str = "era") -> DataFrame:
     """Add the present era of the branch name in each row."""
     eras = removals.groupBy("repo", F.col("branch").alias(name)).agg(F.count("*").alias(era))

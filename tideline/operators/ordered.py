@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import ColumnOrName, as_column, stack_rows
-from tideline.operators.skew import stage_finding_busy_keys
+from tideline.operators import skew
 from tideline.sources.staging import stage
 
 
@@ -66,14 +66,20 @@ def first_after(value: ColumnOrName) -> Measure:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    distinct: bool = False,
+    at_most: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken within each group of `keys`; null where there is nothing to aggregate.
 
     Rows that tie in `order` stay in one slice, so end it with an id. A null key is a group of its own. With `distinct`,
-    rows that tie must be whole copies, and count once. This stages `rows`.
+    rows that tie must be whole copies, and count once. This stages `rows`, unless they are known to be `at_most` so
+    few that no group can be busy.
     """
-    return OrderedGroups.of(rows, keys, order, distinct).measure(**measures).rows()
+    return OrderedGroups.of(rows, keys, order, distinct, at_most).measure(**measures).rows()
 
 
 @dataclass(frozen=True)
@@ -87,8 +93,17 @@ class OrderedGroups:
     slices: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> "OrderedGroups":
-        rows, busy_keys = stage_finding_busy_keys(rows, keys)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        distinct: bool = False,
+        at_most: int | None = None,
+    ) -> "OrderedGroups":
+        busy_keys = None
+        if at_most is None or at_most >= skew.BUSY_ROWS:
+            rows, busy_keys = skew.stage_finding_busy_keys(rows, keys)
         rows, group = rows.withColumn("_group", F.xxhash64(*keys)), ["_group", *keys]
         quiet = rows.where(~busy_keys.condition) if busy_keys else rows
         if distinct:

@@ -6,9 +6,10 @@ All work is done once per proposed branch and target, however many requests name
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import stack_rows
 from tideline.functions.paths import fork_of
 from tideline.operators import history
-from tideline.operators.joins import lookup, matching, salted_lookup, spread_join, thinned
+from tideline.operators.joins import lookup, matching, not_matching, salted_lookup, spread_join, thinned
 from tideline.operators.links import Histories
 from tideline.operators.ordered import aggregate
 from tideline.operators.skew import stage_finding_busy_keys
@@ -59,6 +60,33 @@ def compare_histories(pairs: DataFrame, histories: Histories) -> DataFrame:
     return lookup(proposed, bases.withColumn("ahead", F.lit(False)), [*base_key, "commit_id"]).fillna({"ahead": True})
 
 
+def commits_ahead(pairs: DataFrame, histories: Histories) -> DataFrame:
+    """The rows of `compare_histories` that are `ahead`, and one that is not for each pair whose branches both exist.
+
+    A branch is a stack of stretches of its sources' own rows. Where both sides hold a stretch of one source, the
+    shorter one ends at their merge base, and nothing up to there is read. Main may still have a later commit under
+    another name, after a merge or as a fork's copy, so the commits that remain are looked up by id.
+    """
+    proposed_key, base_key, head_source = ["head_repo", "branch"], ["repo", "base_branch"], ["head_repo", "source"]
+    pairs = stage(pairs.select(*PAIR).distinct())
+    sides = pairs.selectExpr("stack(2, repo, base_branch, head_repo, branch) AS (repo, branch)")
+    living = matching(sides, thinned(histories.tips(), sides, history.BRANCH), history.BRANCH).distinct()
+    layers = stage(histories.with_layers(stage(living)).select(*history.BRANCH, "source", "up_to"))
+    held, proposed = layers.toDF(*base_key, "source", "held_up_to"), layers.toDF(*proposed_key, "source", "up_to")
+    stretches = spread_join(matching(pairs, held, base_key), proposed, proposed_key)
+    stretches = stage(lookup(stretches, held.withColumn("head_repo", F.col("repo")), [*base_key, *head_source]))
+
+    rows = histories.own_rows().selectExpr("repo", "branch AS source", "seq", "commit_id")
+    unshared = stretches.where("held_up_to IS NULL OR held_up_to < up_to")
+    beyond = thinned(rows.withColumnRenamed("repo", "head_repo"), unshared, head_source)
+    beyond = spread_join(beyond, unshared, head_source).where("seq <= up_to AND coalesce(seq > held_up_to, true)")
+    beyond = stage(beyond.select(*PAIR, "seq", "commit_id"))
+
+    copies = spread_join(thinned(rows, beyond, history.COMMIT), matching(held, pairs, base_key), ["repo", "source"])
+    news = not_matching(beyond, copies.where("seq <= held_up_to"), [*base_key, "commit_id"])
+    return stack_rows(news.selectExpr("*", "true AS ahead"), stretches.selectExpr(*PAIR, "false AS ahead").distinct())
+
+
 def _proposed_changes(compared: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that may belong to staged rows of `compare_histories`, keyed like them."""
     return thinned(changes.withColumnRenamed("repo", "head_repo"), compared, _PROPOSED_COMMIT)
@@ -72,7 +100,7 @@ def count_ahead(compared: DataFrame) -> DataFrame:
 def propose_changes(requests: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """Add `status`, `head_repo`, `head_ref`, `commits_ahead` and `paths_touched` to pull requests."""
     requests = with_sides(requests)
-    compared = stage(compare_histories(requests, histories))
+    compared = stage((compare_histories if histories.links is None else commits_ahead)(requests, histories))
     news = compared.where("ahead")
     touched = spread_join(_proposed_changes(news, changes), news, _PROPOSED_COMMIT)
     paths = touched.groupBy(*PAIR).agg(F.count_distinct("path").alias("paths_touched"))

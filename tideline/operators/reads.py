@@ -1,5 +1,7 @@
 """Answering tables of read requests. Requests must be distinct and have `request_id`, `repo`, `ref` and `path`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +44,15 @@ def branch_ref(requests: DataFrame, histories: Histories) -> DataFrame:
     )
 
 
-def resolve_refs(requests: DataFrame, repos: DataFrame, tags: DataFrame, histories: Histories) -> DataFrame:
+def resolve_refs(
+    requests: DataFrame, repos: DataFrame, tags: DataFrame, heads: DataFrame, histories: Histories
+) -> DataFrame:
     """Add `resolved_as`, `branch`, `seq` and `commit_id`: the point in history that each request's `ref` names.
 
     No ref means the default branch. A name is a branch before it is a tag, and a tag before it is a commit id. Tags
     and commit ids may also lead into the history of a removed branch.
     """
-    heads = lookup(history.branch_heads(histories), repos.select("repo", "default_branch"), ["repo"]).selectExpr(
+    heads = lookup(heads, repos.select("repo", "default_branch"), ["repo"]).selectExpr(
         "*", "explode(IF(branch = default_branch, array(false, true), array(false))) AS omitted"
     )
     names = stack_rows(
@@ -76,17 +80,15 @@ def resolve_refs(requests: DataFrame, repos: DataFrame, tags: DataFrame, histori
     )
 
 
-def read_files(resolved: DataFrame, histories: Histories, changes: DataFrame, blobs: DataFrame) -> DataFrame:
-    """The file of each resolved request. Absence is an answer and not an error."""
-    files = history.with_last_change(stage(resolved.select("request_id", *FILE, "seq")), histories, changes)
-    return history.with_content(files.select("request_id", "blob_sha"), blobs).selectExpr(
+def read_files(touched: DataFrame, contents: history.Contents) -> DataFrame:
+    """The file of each request, given its last change. Absence is an answer and not an error."""
+    return history.with_content(touched.select("request_id", "blob_sha"), contents).selectExpr(
         "request_id", "blob_sha IS NOT NULL AS file_exists", "blob_sha", "content"
     )
 
 
-def last_commit(resolved: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
-    """The newest commit that wrote or deleted the file of each resolved request."""
-    touched = history.with_last_change(stage(resolved.select("request_id", *FILE, "seq")), histories, changes)
+def last_commit(touched: DataFrame, histories: Histories) -> DataFrame:
+    """The newest commit that wrote or deleted the file of each request, given its last change."""
     touched = stage(touched.selectExpr("request_id", "repo", "change_branch AS branch", "change_seq AS seq"))
     place = [*BRANCH, "seq"]
     found = lookup(touched, thinned(histories.own_rows(), touched, place), place)
@@ -104,10 +106,11 @@ def last_commit(resolved: DataFrame, histories: Histories, changes: DataFrame) -
     )
 
 
-def list_dir(resolved: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+def list_dir(resolved: DataFrame, histories: Histories, entries_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The direct children of each resolved request's directory, or the file itself if its path is a file.
 
-    Requests for the same directory at the same point share one listing.
+    Requests for the same directory at the same point share one listing, which `entries_of` looks up in the manner of
+    `listings_from_history`.
     """
     prefix = "IF(path != '', concat(path, '/'), '') AS prefix"
     requests = resolved.selectExpr("request_id", *BRANCH, "seq AS at_seq", prefix)
@@ -116,10 +119,7 @@ def list_dir(resolved: DataFrame, histories: Histories, changes: DataFrame) -> D
         linked = lookup(requests, histories.links.select(*BRANCH, "source", "up_to"), BRANCH)
         requests = linked.withColumn("branch", F.expr("IF(at_seq <= up_to, source, branch)")).select(*requests.columns)
     requests, busy = stage_finding_busy_keys(requests, _LISTING)
-    asked = requests.select(*_LISTING).dropna().distinct()
-
-    commits = histories.expanded(requests, with_removed=True)
-    listed = stage(range_join(_entry_versions(asked, commits, changes), asked, _DIRECTORY))
+    listed = stage(entries_of(requests.select(*_LISTING).dropna().distinct()))
     is_itself = F.expr("concat(path, '/') = prefix")
     itself = listed.where(is_itself)
     listings = itself.unionByName(not_matching(listed.where(~is_itself), itself, _LISTING))
@@ -134,53 +134,31 @@ def list_dir(resolved: DataFrame, histories: Histories, changes: DataFrame) -> D
     )
 
 
-def _bit(value: str) -> str:
-    return f"shiftleft(1L, hash({value}) & 63)"
-
-
-def _changes_below(asked: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """The change log without most changes that lie outside the asked directories.
-
-    Each branch carries the asked directories as two 64-bit Bloom filters, `top_bits` of their first segments and
-    `prefix_bits` of their whole paths, so rows are dropped without a join of their own.
-    """
-    asked = asked.withColumn("top", leading_segments("prefix", F.lit(1)))
-    scopes = asked.groupBy(*BRANCH).agg(
-        F.expr("max(at_seq) AS at_seq"),
-        F.expr(f"bit_or(IF(prefix = '', -1L, {_bit('top')})) AS top_bits"),
-        F.expr(f"bit_or({_bit('prefix')}) AS prefix_bits"),
-    )
-    reached = spread_join(commits, scopes, BRANCH).where("seq <= at_seq")
-    log = history.change_log(reached, changes, "size", "top_bits", "prefix_bits")
-    below = log.withColumn("top", leading_segments("path", F.lit(1))).where(f"top_bits & {_bit('top')} != 0")
-    return below.drop("top", "top_bits")
-
-
-def _entry_versions(asked: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """The entries of the asked directories, each with a range from `seq` to `next_seq` in which it exists unchanged.
+def listings_from_history(asked: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+    """The entries of distinct directories, given as repo, branch, `at_seq` and `prefix`, which ends in a slash.
 
-    A subdirectory exists while the running count of live files below it is positive. Listing it therefore costs one
-    row, however many files it holds. A file is also an entry of its own path, for requests that name it directly.
+    Changes outside those directories are dropped before they meet any history. A subdirectory exists while the running
+    count of live files below it is positive, so listing it costs one row however many files it holds. A file is also an
+    entry of its own path, for requests that name it directly.
     """
-    log = _changes_below(asked, commits, changes)
-    gained = F.expr("int(blob_sha IS NOT NULL) - int(previous.blob_sha IS NOT NULL)")
-    log = history.with_previous_version(log, FILE, "blob_sha").withColumns(
-        {"gained": gained, "segments": segment_count("path")}
-    )
     depth = F.col("depth")
-    entries = log.selectExpr("*", "explode(sequence(0, segments)) AS depth").select(
-        *BRANCH,
-        F.when(depth == 0, "").otherwise(F.concat(leading_segments("path", depth), F.lit("/"))).alias("prefix"),
+    below = changes.withColumn("segments", segment_count("path"))
+    below = below.selectExpr("*", "explode(sequence(0, segments)) AS depth")
+    prefix = F.when(depth == 0, "").otherwise(F.concat(leading_segments("path", depth), F.lit("/")))
+    below = matching(thinned(below.withColumn("prefix", prefix), asked, ["repo", "prefix"]), asked, ["repo", "prefix"])
+
+    commits = history.history_up_to(asked, thinned(histories.expanded(asked, with_removed=True), asked, BRANCH))
+    log = matching(history.change_log(commits, below, "size", "prefix", "depth", "segments"), asked, _DIRECTORY)
+    entries = history.with_previous_version(log, [*FILE, "prefix"], "blob_sha").select(
+        *_DIRECTORY,
         leading_segments("path", depth + 1).alias("path"),
         F.expr("IF(depth + 1 < segments, 'dir', 'file') AS type"),
         "seq",
-        "gained",
-        "prefix_bits",
+        F.expr("int(blob_sha IS NOT NULL) - int(previous.blob_sha IS NOT NULL) AS gained"),
         *only_if(F.col("type") == "file", "blob_sha", "size"),
     )
     entry = [*_DIRECTORY, "path", "type"]
-    likely = entries.where(f"(type = 'file' OR gained != 0) AND prefix_bits & {_bit('prefix')} != 0")
-    wanted = matching(likely, asked, _DIRECTORY)
-    events = wanted.groupBy(*entry, "seq", "blob_sha", "size").agg(F.sum("gained").alias("gained"))
+    events = entries.where("type = 'file' OR gained != 0").groupBy(*entry, "seq", "blob_sha", "size")
+    events = events.agg(F.sum("gained").alias("gained"))
     ranges = scan(events, entry, ["seq"], held=sum_before("gained"), next_seq=min_after("seq"))
-    return ranges.where("coalesce(held, 0) + gained > 0").drop("held", "gained")
+    return range_join(ranges.where("coalesce(held, 0) + gained > 0").drop("held", "gained"), asked, _DIRECTORY)

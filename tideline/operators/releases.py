@@ -19,7 +19,7 @@ from tideline.operators.commits import (
     with_hash_and_size,
 )
 from tideline.operators.graphs import connected_components
-from tideline.operators.history import BRANCH, FILE
+from tideline.operators.history import BRANCH, FILE, Contents, Present
 from tideline.operators.joins import lookup, matching, spread_join
 from tideline.operators.links import Histories
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan, sum_before
@@ -121,7 +121,7 @@ def release_history(stored: DataFrame) -> DataFrame:
     )
 
 
-def line_diffs(versions: DataFrame, blobs: DataFrame) -> DataFrame:
+def line_diffs(versions: DataFrame, blobs: Contents) -> DataFrame:
     """Lines added and removed by each row of `release_history` against the version before it.
 
     Each distinct pair of contents is compared once. The two contents are brought to one task before they are split,
@@ -148,7 +148,7 @@ def line_diffs(versions: DataFrame, blobs: DataFrame) -> DataFrame:
     return lookup(steps, diffs.where("has_both"), pair).drop(*pair, "has_both")
 
 
-def read_latest(datasets: DataFrame, histories: Histories, changes: DataFrame, blobs: DataFrame) -> DataFrame:
+def read_latest(datasets: DataFrame, histories: Histories, changes: DataFrame, blobs: Contents) -> DataFrame:
     """Follow each dataset's pointer to its data file and read it."""
 
     def read(files: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def plan_pointer_repairs(datasets: DataFrame, histories: Histories, changes: Dat
     return stage(lookup(compared, history.branch_heads(histories), BRANCH).withColumn("action", action))
 
 
-def repair_commits(repairs: DataFrame, blobs: DataFrame) -> NewCommits:
+def repair_commits(repairs: DataFrame, store: Present) -> NewCommits:
     """One commit per pointer to create or update, on the head against which its `old_sha` was read."""
     needed = with_hash_and_size(repairs.where("action != 'none'")).withColumns(
         {
@@ -209,7 +209,7 @@ def repair_commits(repairs: DataFrame, blobs: DataFrame) -> NewCommits:
     )
     chained = chain_commits(needed, ["data_dir"])
     dated = chained.withColumn("now", F.expr("convert_timezone('UTC', localtimestamp())"))
-    return NewCommits(blob_rows(needed, needed, blobs), change_rows(needed), history_rows(dated, "now"))
+    return NewCommits(blob_rows(needed, needed, store), change_rows(needed), history_rows(dated, "now"))
 
 
 def mirror_groups(datasets: DataFrame, polls: DataFrame, downloads: DataFrame) -> DataFrame:

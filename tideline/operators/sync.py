@@ -1,6 +1,7 @@
 """The sync rule: name each announced release, skip it if it is stored, else commit it with a pointer to it."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tideline.functions.columns import ColumnOrName, is_success, stack_rows
 from tideline.functions.json_text import compact_json
 from tideline.functions.paths import join_path
 from tideline.functions.text import replace_first
-from tideline.operators import catalogs, history, payloads
+from tideline.operators import catalogs, payloads
 from tideline.operators.catalogs import POLL, POLL_ORDER
 from tideline.operators.commits import (
     NewCommits,
@@ -20,7 +21,7 @@ from tideline.operators.commits import (
     history_rows,
     with_hash_and_size,
 )
-from tideline.operators.history import BRANCH, FILE
+from tideline.operators.history import BRANCH, FILE, Present
 from tideline.operators.joins import lookup, salted_lookup, spread_join
 from tideline.operators.links import Histories
 from tideline.operators.skew import stage_finding_busy_keys
@@ -87,9 +88,9 @@ def per_poll(datasets: DataFrame, sources: DataFrame) -> DataFrame:
     return with_target(spread_join(sources, datasets, ["dataset_id"]))
 
 
-def check_stored(releases: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+def check_stored(releases: DataFrame, store: Present) -> DataFrame:
     """Turn the status `ok` of staged releases into `up_to_date` or `new`. The path alone decides, not its content."""
-    checked = history.with_live_sha(releases, histories, changes)
+    checked = lookup(releases, store.live_files(releases), FILE)
     return checked.withColumn(
         "status", F.expr("CASE WHEN status != 'ok' THEN status WHEN live_sha IS NULL THEN 'new' ELSE 'up_to_date' END")
     )
@@ -98,11 +99,11 @@ def check_stored(releases: DataFrame, histories: Histories, changes: DataFrame)
 def judge_releases(
     releases: DataFrame,
     downloads: DataFrame,
-    histories: Histories,
-    changes: DataFrame,
+    store: Present,
     wait: str | None = payloads.WAIT,
+    order: Sequence[str] = POLL_ORDER,
 ) -> DataFrame:
-    """The final `status` of staged releases, as if synced one by one in poll order. No content is hashed or moved.
+    """The final `status` of staged releases, as if synced one by one in that `order`. No content is hashed or moved.
 
     Releases affect each other only by naming the same file, so order comes down to finding, per file, the first one
     that has a payload. Committed releases get the `download_id` of that payload. Repeated polls count once. The result
@@ -110,10 +111,9 @@ def judge_releases(
     """
     candidates = payloads.downloads_for(releases, downloads) if wait else downloads
     served = payloads.with_payloads(releases.where("poll_id IS NOT NULL"), candidates, wait=wait)
-    served = stack_rows(served, releases.where("poll_id IS NULL")).withColumn("at", F.struct(*POLL_ORDER))
+    served = stack_rows(served, releases.where("poll_id IS NULL")).withColumn("at", F.struct(*order))
     first_served = served.where("download_id IS NOT NULL").groupBy(*FILE).agg(F.min("at").alias("first_served"))
-    known = history.with_live_sha(served, histories, changes, paths=releases)
-    known = lookup(known, history.branch_heads(histories, releases), BRANCH)
+    known = lookup(lookup(served, store.live_files(releases), FILE), store.heads(releases), BRANCH)
     status = F.expr("""
         CASE WHEN status != 'ok' THEN status
              WHEN live_sha IS NOT NULL OR (head_id IS NOT NULL AND first_served < at) THEN 'up_to_date'
@@ -145,7 +145,9 @@ def render_files(judged: DataFrame, downloads: DataFrame) -> DataFrame:
     return data.select(*columns).union(pointers.select(*columns))
 
 
-def new_commits(judged: DataFrame, downloads: DataFrame, blobs: DataFrame) -> tuple[DataFrame, NewCommits]:
+def new_commits(
+    judged: DataFrame, downloads: DataFrame, store: Present, order: Sequence[str] = POLL_ORDER
+) -> tuple[DataFrame, NewCommits]:
     """One commit of two files for each committed release, and `judged` with its `blob_sha` and `commit_id`.
 
     This is the one step that reads contents, and it hashes only those that it commits.
@@ -155,10 +157,10 @@ def new_commits(judged: DataFrame, downloads: DataFrame, blobs: DataFrame) -> tu
     judged = lookup(judged, contents.drop("content"), ["download_id"]).withColumn("commit_id", commit_id)
 
     committed = judged.where("status = 'committed'").withColumn("author_name", F.lit(AUTHOR))
-    committed = chain_commits(committed, POLL_ORDER)
+    committed = chain_commits(committed, order)
     pointers = with_hash_and_size(committed.withColumns({"path": pointer_path(), "content": F.col("pointer")}))
     changes, rows = change_rows(committed).union(change_rows(pointers)), history_rows(committed, "polled_at")
-    return judged, NewCommits(blob_rows(stack_rows(contents, pointers), changes, blobs), changes, rows)
+    return judged, NewCommits(blob_rows(stack_rows(contents, pointers), changes, store), changes, rows)
 
 
 def failures(judged: DataFrame) -> DataFrame:

@@ -34,24 +34,37 @@ def csv_fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), unquoted)
 
 
-def csv_values(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For staged releases with their `content`: a row per field, and a row per file or record that gives none.
+def parsed_files(files: DataFrame) -> DataFrame:
+    """Files with their `records` in place of their `content`, or else the `fault` for which they have none."""
+    fault = F.expr("CASE WHEN content IS NULL THEN 'unavailable' WHEN records IS NULL THEN 'malformed' END")
+    return with_costly_columns(files, records=csv_records(F.col("content"))).withColumn("fault", fault).drop("content")
+
 
-    Records are numbered from 1 after the header, and one of the wrong width keeps its number. Nothing is shuffled.
+def numbered_records(parsed: DataFrame) -> DataFrame:
+    """A row per `record` of `parsed_files`, with its `fields`, the `header`, and whether it `fits` that in width.
+
+    `record_no` counts from 1 after the header, and a record of the wrong width keeps its number.
     """
-    files = with_costly_columns(files, records=csv_records(F.col("content")))
-    headed = with_costly_columns(files.drop("content"), header=csv_fields(F.get("records", 0)))
-    records = headed.select(*RELEASE, "header", F.posexplode("records").alias("record_no", "record"))
+    carried = [name for name in parsed.columns if name != "records"]
+    headed = with_costly_columns(parsed, header=csv_fields(F.get("records", 0)))
+    records = headed.select(*carried, "header", F.posexplode("records").alias("record_no", "record"))
     records = records.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint"))
     records = with_costly_columns(records, fields=csv_fields(F.col("record")))
+    return records.withColumn("fits", F.size("fields") == F.size("header"))
+
 
-    fits = F.size("fields") == F.size("header")
+def csv_values(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For staged releases with their `content`: a row per field, and a row per file or record that gives none.
+
+    Nothing is shuffled.
+    """
+    parsed = parsed_files(files)
+    records = numbered_records(parsed)
     cells = F.posexplode(F.arrays_zip("header", "fields")).alias("pos", "cell")
-    values = records.where(fits).select(*RELEASE, "record_no", cells)
-    file_fault = "IF(content IS NULL, 'unavailable', 'malformed') AS reason"
+    values = records.where("fits").select(*RELEASE, "record_no", cells)
     rejected = stack_rows(
-        files.where("records IS NULL").selectExpr(*RELEASE, file_fault),
-        records.where(~fits).selectExpr(*RELEASE, "'field_count' AS reason", "record_no", "record"),
+        parsed.where("fault IS NOT NULL").selectExpr(*RELEASE, "fault AS reason"),
+        records.where("NOT fits").selectExpr(*RELEASE, "'field_count' AS reason", "record_no", "record"),
     )
     values = values.selectExpr(*RELEASE, "record_no", "pos", "cell.header AS column_name", "cell.fields AS value")
     return values, rejected

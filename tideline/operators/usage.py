@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import stack_rows
 from tideline.functions.paths import extension, repo_owner
+from tideline.functions.text import byte_size
 from tideline.operators import history
 from tideline.operators.history import COMMIT
 from tideline.operators.joins import lookup
@@ -38,6 +40,23 @@ def storage_usage(changes: DataFrame, blobs: DataFrame) -> DataFrame:
     )
 
 
+def repo_inventory(
+    repos: DataFrame, tags: DataFrame, commits: DataFrame, changes: DataFrame, blobs: DataFrame
+) -> DataFrame:
+    """For a store without repeated rows: each repo's branches, history rows, tags, file versions and their bytes."""
+    uses = changes.groupBy("repo", "blob_sha").agg(F.count("blob_sha").alias("versions"))
+    sized = lookup(uses, blobs.select("blob_sha", byte_size("content").alias("size")), ["blob_sha"])
+    figures = stack_rows(
+        repos.select("repo", "default_branch"),
+        commits.groupBy("repo", "branch").agg(F.lit(1).alias("branches"), F.count("*").alias("history_rows")),
+        tags.selectExpr("repo", "1 AS tags"),
+        sized.selectExpr("repo", "versions", "versions * size AS content_bytes"),
+    )
+    names = "branches", "history_rows", "tags", "versions", "content_bytes"
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names)
+    return figures.groupBy("repo").agg(F.max("default_branch").alias("default_branch"), *totals)
+
+
 def activity_sketches(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Per owner and month, mergeable HyperLogLog sketches of the `files` and the `contents` written."""
     log = history.change_log(commits, changes, "author_date")

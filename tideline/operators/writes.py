@@ -11,11 +11,11 @@ from tideline.functions.columns import ColumnOrName, stack_rows, with_costly_col
 from tideline.functions.text import byte_size, content_hash
 from tideline.operators import history, swaps
 from tideline.operators.commits import blob_rows, chain_commits, change_rows, derived_commit_id, with_hash_and_size
-from tideline.operators.history import BRANCH, COMMIT, FILE
+from tideline.operators.history import BRANCH, COMMIT, FILE, Present
 from tideline.operators.joins import lookup, matching, spread_join, thinned
 from tideline.operators.links import Histories
-from tideline.operators.ordered import aggregate, last_before
-from tideline.sources.staging import stage, stage_counting
+from tideline.operators.ordered import aggregate, last_before, scan
+from tideline.sources.staging import stage, stage_counting, stage_measuring
 
 KINDS = ("create", "update", "delete", "commit")
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -84,13 +84,12 @@ def verdict(branch_exists: Column, state: Column) -> Column:
     )
 
 
-def judge_commits(calls: DataFrame, histories: Histories) -> DataFrame:
+def judge_commits(calls: DataFrame, heads: DataFrame) -> DataFrame:
     """Add `status`, `head_seq` and `head_id` to multi-file calls, which need only their branch to exist."""
-    headed = lookup(calls, history.branch_heads(histories), BRANCH)
-    return headed.withColumn("status", verdict(F.isnotnull("head_id"), F.lit(None)))
+    return lookup(calls, heads, BRANCH).withColumn("status", verdict(F.isnotnull("head_id"), F.lit(None)))
 
 
-def judge_against_store(calls: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+def judge_against_store(calls: DataFrame, store: Present) -> DataFrame:
     """Judge single-file calls against the stored state. Of those that pass for one file, only the first is ok."""
     calls = stage(calls)
     rivalry = [*FILE, "expected"]
@@ -99,7 +98,7 @@ def judge_against_store(calls: DataFrame, histories: Histories, changes: DataFra
         .groupBy(*rivalry)
         .agg(F.min_by("request_id", F.struct(*REQUEST_ORDER)).alias("winner"))
     )
-    known = lookup(history.with_live_sha(calls, histories, changes), history.branch_heads(histories, calls), BRANCH)
+    known = lookup(lookup(calls, store.live_files(calls), FILE), store.heads(calls), BRANCH)
     alone = lookup(known, winners, rivalry).withColumn(
         "status", verdict(F.isnotnull("head_id"), file_state("live_sha"))
     )
@@ -107,16 +106,16 @@ def judge_against_store(calls: DataFrame, histories: Histories, changes: DataFra
     return alone.withColumns({"status": status, "absent": F.when(F.isnull("live_sha"), F.array("path"))})
 
 
-def judge_in_order(requests: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+def judge_in_order(requests: DataFrame, store: Present) -> DataFrame:
     """Judge requests of all kinds as if they ran one at a time, each seeing what the accepted ones before it wrote.
 
     Multi-file calls do not depend on any file's state, so every file has a queue of its own and the queues can be
     played side by side.
     """
-    calls = lookup(write_calls(requests), history.branch_heads(histories, requests), BRANCH)
+    calls = lookup(write_calls(requests), store.heads(requests), BRANCH)
     calls = stage(calls.withColumn("at", F.struct(*REQUEST_ORDER)))
     steps = swap_steps(calls.where("head_id IS NOT NULL").select(*FILE, "at", "expected", "edits"), BRANCH)
-    steps = history.with_live_sha(steps, histories, changes, paths=_edits(calls).where(_DEPENDS_ON_STATE))
+    steps = lookup(steps, store.live_files(_edits(calls).where(_DEPENDS_ON_STATE)), FILE)
     steps = steps.withColumn("initial", file_state("live_sha"))
     steps, long_steps = stage_counting(steps, F.col("is_long"))
     return with_verdicts(calls, swaps.play_steps(steps, long_steps > 0), F.isnotnull("head_id"))
@@ -162,15 +161,41 @@ def with_commit_ids(judged: DataFrame) -> DataFrame:
     )
 
 
-def number_commits(judged: DataFrame) -> DataFrame:
-    """Give the accepted calls their commits, chained on each branch in request order."""
+def _chained(judged: DataFrame) -> DataFrame:
     accepted = F.col("status") == "ok"
     chained = chain_commits(
         with_commit_ids(judged),
         REQUEST_ORDER,
         parent_request_id=last_before(F.when(accepted, F.col("request_id"))),
     )
-    return stage(chained.withColumn("parent_request_id", F.when(accepted, F.col("parent_request_id"))))
+    return chained.withColumn("parent_request_id", F.when(accepted, F.col("parent_request_id")))
+
+
+def number_commits(judged: DataFrame) -> DataFrame:
+    """Give the accepted calls their commits, chained on each branch in request order. The result is staged."""
+    return stage(_chained(judged))
+
+
+def accepted_edits(numbered: DataFrame) -> DataFrame:
+    return numbered.where("status = 'ok'").selectExpr(*COMMIT, "branch", "seq", "inline(edits)")
+
+
+def number_multi_file_commits(judged: DataFrame, store: Present) -> tuple[DataFrame, DataFrame]:
+    """`number_commits` for the result of `judge_commits`, and the rows for `file_changes`.
+
+    Such calls set no conditions, so stored files matter for one thing only: deleting an absent path leaves no change.
+    Just the deleted paths are looked up, and a batch without deletions asks nothing about files.
+    """
+    counts = F.sum(F.col("upserts") + F.col("deletes")), F.sum("deletes")
+    numbered, (edit_count, deletion_count) = stage_measuring(_chained(judged), *counts)
+    edits = accepted_edits(numbered)
+    upserts, deletions = edits.where("blob_sha IS NOT NULL"), edits.where("blob_sha IS NULL")
+    if not deletion_count:
+        return numbered, change_rows(upserts)
+    was_live = last_before(F.isnotnull("blob_sha"))
+    ordered = scan(thinned(edits, deletions, FILE), FILE, ["seq"], at_most=edit_count, was_live=was_live)
+    known = lookup(ordered.where("blob_sha IS NULL"), store.live_files(deletions), FILE)
+    return numbered, change_rows(upserts).union(change_rows(known.where("coalesce(was_live, live_sha IS NOT NULL)")))
 
 
 def accepted_changes(numbered: DataFrame) -> DataFrame:
@@ -186,9 +211,9 @@ def uploaded_contents(requests: DataFrame) -> DataFrame:
     return uploads.select("request_id", "place", "entry.content")
 
 
-def new_blobs(requests: DataFrame, wanted: DataFrame, blobs: DataFrame) -> DataFrame:
+def new_blobs(requests: DataFrame, wanted: DataFrame, store: Present) -> DataFrame:
     """The requests' contents that `wanted` names by `blob_sha` and the store lacks."""
-    return blob_rows(with_hash_and_size(uploaded_contents(requests)), wanted, blobs)
+    return blob_rows(with_hash_and_size(uploaded_contents(requests)), wanted, store)
 
 
 def blob_uses(requests: DataFrame, blobs: DataFrame) -> DataFrame:

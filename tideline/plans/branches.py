@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.paths import full_ref
-from tideline.operators import branches, flows, merges, proposals, writes
+from tideline.operators import branches, flows, history, merges, proposals, restores, writes
 from tideline.operators.commits import NewCommits
+from tideline.operators.history import COMMIT
+from tideline.operators.joins import spread_join, thinned
 from tideline.sources.output import Write, append
 from tideline.sources.staging import stage
 from tideline.store import outcomes
+from tideline.store.state import TrackedWorkspace
 from tideline.store.workspace import Workspace
 
 # What a caller is told about a branch that was deleted.
@@ -31,7 +34,7 @@ def create_branches(
     requests = branch_requests(work, requests_path, "create")
     judged = branches.judge_creations(outcomes.unanswered(work, "branch", requests), work.histories())
     links = work.histories().links_from(judged.where("status = 'ok'"))
-    work.output.publish([*work.branch_writes(links=links), outcomes.record(work, judged, "branch")])
+    work.save([*work.branch_writes(links=links), outcomes.record(work, judged, "branch")])
     ref = F.when(F.col("status") == "ok", full_ref("branch"))
     return outcomes.answers(work, "branch", requests).select(
         "request_id", "status", ref.alias("ref"), "commit_id", "seq"
@@ -46,13 +49,31 @@ def delete_branches(
     requests = branch_requests(work, requests_path, "delete")
     judged = branches.judge_deletions(outcomes.unanswered(work, "branch", requests), work["repos"], work.histories())
     markers = work.removal_markers(judged.where("status = 'ok'"))
-    work.output.publish([*work.branch_writes(markers=markers), outcomes.record(work, judged, "branch")])
+    work.save([*work.branch_writes(markers=markers), outcomes.record(work, judged, "branch")])
     result = F.when(F.col("status") == "ok", F.format_string(DELETED_RESULT, "branch"))
     return outcomes.answers(work, "branch", requests).select(
         "request_id", "status", "commit_id", result.alias("result")
     )
 
 
+def restore_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Undo bad writes: roll each default branch back to its last tagged version with one new commit.
+
+    History stays, so the undone versions can still be read at their commits. The report lists the files that this run
+    changed. If a branch moves meanwhile, the save is refused with `WriteConflict`, so that no unseen work is undone.
+    """
+    work = TrackedWorkspace(spark, data_dir, out_dir)
+    trunk = history.on_default_branch(work.histories().expanded(history.default_branches(work["repos"])), work["repos"])
+    planned = restores.plan_restores(trunk, work["repo_tags"], work["file_changes"])
+    work.save(*work.commit_steps(restores.restore_commits(planned)))
+
+    commits, changes = (thinned(work.saved(table), planned, COMMIT) for table in ("commits", "file_changes"))
+    saved = history.change_log(commits, changes, "commit_id", "size").withColumnRenamed("blob_sha", "new_sha")
+    return spread_join(saved, planned.select(*COMMIT, "path", "tag", "old_sha"), [*COMMIT, "path"]).select(
+        "repo", "path", "branch", "tag", "seq", history.kind_of_change().alias("change"), "old_sha", "new_sha", "size"
+    )
+
+
 def propose_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
@@ -80,7 +101,7 @@ def merge_proposals(
         outcomes.record(work, merged.outcomes, "merge"),
         append("unmerged_proposals", merged.outcomes.where("status != 'merged'")),
     ]
-    work.output.publish(*work.commit_steps(NewCommits(None, merged.file_changes, merged.commits), records))
+    work.save(*work.commit_steps(NewCommits(None, merged.file_changes, merged.commits), records))
     return outcomes.answers(work, "merge", pulls).selectExpr(
         "request_id",
         "status",
@@ -113,8 +134,8 @@ def replay_requests(
         outcomes.record(work, replay.outcomes),
         _open_proposals(work, proposals.with_sides(replay.outcomes.where("kind = 'pull'"))),
     ]
-    blobs = writes.new_blobs(uploads, replay.file_changes, work["blobs"])
-    work.output.publish(*work.upload_steps(blobs, replay.file_changes), records)
+    blobs = writes.new_blobs(uploads, replay.file_changes, work)
+    work.save(*work.upload_steps(blobs, replay.file_changes), records)
     answers = outcomes.answers(work, "branch", of_branches).union(outcomes.answers(work, "write", of_files))
     return answers.selectExpr("source", "request_id", "kind", "status", "seq AS head_seq", "commits_ahead")
 

@@ -88,3 +88,21 @@ SELECT b.repo, b.branch, len(list_distinct([id FOR id IN b.ids IF NOT list_conta
 FROM repos r
 JOIN held d ON d.repo = r.repo AND d.branch = default_branch
 JOIN held b ON b.repo = r.repo AND b.branch <> default_branch"""
+
+RESTORE_BRANCHES = f"""
+WITH targets AS (
+    SELECT repo, branch, tag, min(seq) AS tag_seq
+    FROM repos JOIN commits USING (repo) JOIN repo_tags USING (repo, commit_id) WHERE branch = default_branch
+    GROUP BY repo, branch, tag QUALIFY row_number() OVER (PARTITION BY repo ORDER BY min(seq) DESC, tag DESC) = 1
+), tagged AS (
+    SELECT * FROM targets JOIN ({LOG}) USING (repo, branch) WHERE seq <= tag_seq
+    QUALIFY row_number() OVER (PARTITION BY repo, path ORDER BY seq DESC) = 1 AND blob_sha IS NOT NULL
+), files AS (
+    SELECT repo, branch, path, live.blob_sha AS old_sha, tagged.blob_sha AS new_sha, tagged.size
+    FROM ({LIVE}) live FULL JOIN tagged USING (repo, branch, path)
+)
+SELECT repo, path, branch, tag, head_seq + 1 AS seq,
+       CASE WHEN old_sha IS NULL THEN 'added' WHEN new_sha IS NULL THEN 'deleted' ELSE 'modified' END AS change,
+       old_sha, new_sha, size
+FROM files JOIN targets USING (repo, branch) JOIN ({HEADS}) USING (repo, branch)
+WHERE old_sha IS DISTINCT FROM new_sha"""

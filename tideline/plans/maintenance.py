@@ -8,11 +8,17 @@ from tideline.operators.history import COMMIT
 from tideline.operators.joins import without
 from tideline.operators.links import Histories
 from tideline.plans.branches import branch_requests
+from tideline.plans.writes import commit_requests
+from tideline.sources.landing import arrival_periods
 from tideline.sources.output import replace
 from tideline.sources.staging import stage
-from tideline.store import outcomes
+from tideline.store import compaction, outcomes
+from tideline.store.state import TrackedWorkspace
 from tideline.store.workspace import Workspace
 
+_REPACKED_TABLES = """
+    repos repo_tags commits detached_commits branch_links branch_removals file_changes blobs request_outcomes""".split()
+
 
 def check_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit the store for lost commits, leftovers of stopped writes, missing or damaged contents and dangling names."""
@@ -56,6 +62,33 @@ def collect_garbage(
     )
 
 
+def repack_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite a store as few sorted files in buckets, and save each table's `file_counts` before and after.
+
+    The first run takes in the store of the input folder too. Later runs merge only what was saved since.
+    Readers switch to the new files in one batch, once those are found to hold the same rows. Writers need not wait.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    before = {table: work.count_files(table) for table in _REPACKED_TABLES if work.has(table)}
+    compaction.repack(work.output, {table: work.unreplaced_input(table) for table in before})
+    counts = [(table, files, work.count_files(table)) for table, files in before.items()]
+    columns = "table_name string, files_before bigint, files_after bigint"
+    return work.output.save("file_counts", spark.createDataFrame(counts, columns).coalesce(1))
+
+
+def repack_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Commit the pending multi-file requests in several batches, repack the store, and show what each repo holds."""
+    work = TrackedWorkspace(spark, data_dir, out_dir)
+    requests = work.read("write_requests", requests_path).where("kind = 'commit'")
+    for period in arrival_periods(requests, "requested_at", batches):
+        work = commit_requests(work, requests.where(period))
+    repack_tables(spark, data_dir, work.output.root)
+    work = work.reopen()
+    return usage.repo_inventory(work["repos"], work["repo_tags"], work["commits"], work["file_changes"], work["blobs"])
+
+
 def compact_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2025-01-01"
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from tideline.plans.branches_sql import DELETE_BRANCHES
 from tideline.plans.reads_sql import LOG
+from tideline.plans.writes_sql import EDITS
 
 CHECK_STORE = """
 (SELECT 'broken_link' AS problem, repo, commit_id AS item FROM commits
@@ -68,3 +69,21 @@ SELECT translate(regexp_extract(path, '\.([^./]*)\z', 1), 'ABCDEFGHIJKLMNOPQRSTU
            AS extension,
        list(size ORDER BY size) AS sizes
 FROM (SELECT DISTINCT * FROM file_changes WHERE blob_sha IS NOT NULL AND size IS NOT NULL) GROUP BY ALL"""
+
+REPO_INVENTORY = f"""
+WITH edits AS ({EDITS}), versions AS (
+    SELECT repo, content FROM (SELECT DISTINCT * FROM file_changes) LEFT JOIN blobs USING (blob_sha)
+    WHERE blob_sha IS NOT NULL
+    UNION ALL SELECT repo, content FROM edits WHERE content IS NOT NULL
+), named AS (
+    SELECT repo FROM repos UNION SELECT repo FROM repo_tags UNION SELECT repo FROM commits
+    UNION SELECT repo FROM file_changes
+)
+SELECT repo, default_branch,
+       (SELECT count(DISTINCT branch) FROM commits WHERE repo = n.repo) AS branches,
+       (SELECT count(*) FROM commits WHERE repo = n.repo)
+           + (SELECT count(DISTINCT request_id) FROM edits WHERE repo = n.repo) AS history_rows,
+       (SELECT count(*) FROM repo_tags WHERE repo = n.repo) AS tags,
+       (SELECT count(*) FROM versions WHERE repo = n.repo) AS versions,
+       (SELECT coalesce(sum(strlen(content)), 0) FROM versions WHERE repo = n.repo)::BIGINT AS content_bytes
+FROM named n LEFT JOIN repos USING (repo)"""

@@ -1,26 +1,32 @@
 """Jobs that read the store: answers to read requests, snapshots and exports.
 
-`requests_path` reads the requests from a location of their own.
+`requests_path` reads the requests from a location of their own. Requests for files, directories and last commits are
+answered from the index, once `index_store` has saved one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import history, reads
-from tideline.operators.history import COMMIT
-from tideline.operators.joins import lookup
+from tideline.operators.history import BRANCH, COMMIT, FILE
+from tideline.operators.joins import lookup, not_matching, spread_join
 from tideline.sources.output import OutputFolder, replace
 from tideline.sources.staging import stage
+from tideline.store.index import HistoryReader, StoreIndex, has_index, open_reader
 from tideline.store.workspace import Workspace
 
 
 def _requests(work: Workspace, path: str | None, *kinds: str) -> DataFrame:
     requests = work.read("read_requests", path).where(F.col("kind").isin(*kinds))
-    return requests.select("request_id", "repo", "ref", "path").distinct()
+    return requests.select("request_id", "repo", "ref", "path")
 
 
-def _resolved(work: Workspace, path: str | None, *kinds: str) -> DataFrame:
-    return reads.resolve_refs(_requests(work, path, *kinds), work["repos"], work["repo_tags"], work.histories())
+def _resolved(work: Workspace, path: str | None, *kinds: str) -> tuple[HistoryReader, DataFrame]:
+    """A reader for the repos that are asked about, and the requests with the points that they name."""
+    requests = _requests(work, path, *kinds)
+    reader = open_reader(work, requests.select("repo"))
+    repos, tags = reader.work["repos"], reader.work["repo_tags"]
+    return reader, reads.resolve_refs(requests.distinct(), repos, tags, reader.heads(), reader.histories)
 
 
 def list_branches(
@@ -28,7 +34,9 @@ def list_branches(
 ) -> DataFrame:
     """List all branches of each requested repo with their head commits."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.list_branches(_requests(work, requests_path, "branches"), work["repos"], work.histories())
+    requests = _requests(work, requests_path, "branches")
+    asked = work.about(requests.select("repo"))
+    return reads.list_branches(requests.distinct(), asked["repos"], asked.histories())
 
 
 def branch_ref(
@@ -36,14 +44,15 @@ def branch_ref(
 ) -> DataFrame:
     """Look up the full name and the head commit of each requested branch."""
     work = Workspace(spark, data_dir, out_dir)
-    return reads.branch_ref(_requests(work, requests_path, "branch_ref"), work.histories())
+    requests = _requests(work, requests_path, "branch_ref")
+    return reads.branch_ref(requests.distinct(), work.about(requests.select("repo")).histories())
 
 
 def resolve_refs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Turn each branch name, tag, commit id or omitted ref into a fixed point in a branch's history."""
-    resolved = _resolved(Workspace(spark, data_dir, out_dir), requests_path, "file", "dir", "last_commit")
+    _, resolved = _resolved(Workspace(spark, data_dir, out_dir), requests_path, "file", "dir", "last_commit")
     return resolved.select("request_id", "resolved_as", "branch", "seq", "commit_id")
 
 
@@ -52,30 +61,46 @@ def read_files(
 ) -> DataFrame:
     """Read many files, each at its own ref."""
     work = Workspace(spark, data_dir, out_dir)
-    resolved = _resolved(work, requests_path, "file")
-    return reads.read_files(resolved, work.histories(), work["file_changes"], work["blobs"])
+    reader, resolved = _resolved(work, requests_path, "file")
+    return reads.read_files(reader.with_last_change(resolved.select("request_id", *FILE, "seq")), work.contents)
 
 
 def list_dir(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """List many directories, one level deep, each at its own ref."""
-    work = Workspace(spark, data_dir, out_dir)
-    return reads.list_dir(_resolved(work, requests_path, "dir"), work.histories(), work["file_changes"])
+    reader, resolved = _resolved(Workspace(spark, data_dir, out_dir), requests_path, "dir")
+    return reads.list_dir(resolved, reader.histories, reader.listings)
 
 
 def last_commit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Find the newest commit touching each requested file, with its author, committer and verification."""
+    reader, resolved = _resolved(Workspace(spark, data_dir, out_dir), requests_path, "last_commit")
+    return reads.last_commit(reader.with_last_change(resolved.select("request_id", *FILE, "seq")), reader.histories)
+
+
+def index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save an index of every branch's files and directories over time, so that reads need not go through history.
+
+    A first run saves the earlier half of each history and then takes in the rest, so a stop loses half of the work at
+    most. Later runs, and the jobs that read, take in just the new commits. Run it again after `collect_garbage`.
+    """
     work = Workspace(spark, data_dir, out_dir)
-    return reads.last_commit(_resolved(work, requests_path, "last_commit"), work.histories(), work["file_changes"])
+    index = StoreIndex(work)
+    if not has_index(work):
+        rows, links = index.histories.own_rows(), index.histories.links
+        rows = rows if links is None else not_matching(rows, links, BRANCH)
+        middles = rows.groupBy(*BRANCH).agg(F.avg("seq").alias("middle"))
+        index.extend(spread_join(rows, middles, BRANCH).where("seq <= middle"))
+    return StoreIndex(work).update().whole()
 
 
 def snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table of files that are live at every branch head."""
     work = Workspace(spark, data_dir, out_dir)
-    files = history.live_files(work["commits"], work["file_changes"], "size", "mode", "commit_id")
+    files = history.files_at_heads(work.histories(), work["file_changes"], "size", "mode", "commit_id")
     return files.select("repo", "branch", "path", "blob_sha", "size", "mode", "seq", "commit_id")
 
 
@@ -96,7 +121,7 @@ def export_tag_snapshots(
     tags = stage(lookup(work["repo_tags"], places, COMMIT))
     commits = work.histories().expanded(tags, with_removed=True)
     files = history.files_at(tags.where("at_seq IS NOT NULL"), commits, work["file_changes"])
-    export = history.with_content(files.select("repo", "tag", "path", "blob_sha", "size"), work["blobs"])
+    export = history.with_content(files.select("repo", "tag", "path", "blob_sha", "size"), work.contents)
     shelved = export.withColumn("shelf", _shelf(F.col("repo"), F.col("tag"), shelves)).hint("rebalance", "shelf")
     work.output.publish(
         [

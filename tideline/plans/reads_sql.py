@@ -85,3 +85,28 @@ WITH files AS (
     QUALIFY row_number() OVER (PARTITION BY repo, tag, path ORDER BY l.seq DESC) = 1 AND blob_sha IS NOT NULL
 )
 SELECT files.*, content FROM files LEFT JOIN blobs USING (blob_sha)"""
+
+STORE_INDEX = f"""
+WITH files AS (
+    SELECT repo, branch, IF(blob_sha IS NULL, 'deleted', 'file') AS type, path, seq AS from_seq,
+           lead(seq) OVER (PARTITION BY repo, branch, path ORDER BY seq) AS to_seq, commit_id, blob_sha,
+           IF(blob_sha IS NULL, NULL, size) AS size
+    FROM ({LOG})
+), below AS (
+    SELECT repo, branch, from_seq, to_seq,
+           unnest([path[:n] FOR n IN range(1, length(path)) IF path[n + 1] = '/']) AS dir
+    FROM files WHERE type = 'file'
+), places AS (
+    SELECT repo, branch, seq, commit_id, row_number() OVER history AS place, lead(seq) OVER history AS next_seq
+    FROM commits WINDOW history AS (PARTITION BY repo, branch ORDER BY seq)
+), held AS (
+    SELECT DISTINCT places.*, dir FROM below JOIN places USING (repo, branch)
+    WHERE from_seq <= seq AND (to_seq IS NULL OR seq < to_seq)
+), directories AS (
+    SELECT repo, branch, 'dir', dir, min(seq), last(next_seq ORDER BY seq), arg_min(commit_id, seq), NULL, NULL
+    FROM (SELECT *, place - row_number() OVER (PARTITION BY repo, branch, dir ORDER BY seq) AS run FROM held)
+    GROUP BY repo, branch, dir, run
+)
+SELECT repo, branch, type, path, from_seq, to_seq, regexp_extract(path, '(?s)(.*)/', 1) AS parent_path, commit_id,
+       blob_sha, size
+FROM (FROM files UNION ALL FROM directories)"""

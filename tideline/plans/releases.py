@@ -1,10 +1,12 @@
 """Jobs on the releases that datasets have announced and that the store holds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tideline.operators import history, monitoring, releases, tabular
+from tideline.operators import history, monitoring, records, releases, tabular
 from tideline.sources.output import replace
 from tideline.sources.staging import stage
+from tideline.store import layout
 from tideline.store.workspace import Workspace
 
 
@@ -35,7 +37,7 @@ def sync_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def read_latest_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Do what consumers do: follow each dataset's latest.json to its current data file and read it."""
     work = Workspace(spark, data_dir, out_dir)
-    return releases.read_latest(work["datasets"], work.histories(), work["file_changes"], work["blobs"])
+    return releases.read_latest(work["datasets"], work.histories(), work["file_changes"], work.contents)
 
 
 def release_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +48,7 @@ def release_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def release_line_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure what each stored release changed against the one before: lines added and removed, and the header."""
     work = Workspace(spark, data_dir, out_dir)
-    return releases.line_diffs(releases.release_history(_stored(work)), work["blobs"])
+    return releases.line_diffs(releases.release_history(_stored(work)), work.contents)
 
 
 def load_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,13 +58,36 @@ def load_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Within each Parquet file the values are in order of dataset and release, so reading one skips most of the others.
     """
     work = Workspace(spark, data_dir, out_dir)
-    files = history.with_content(_stored(work).select(*tabular.RELEASE, "blob_sha"), work["blobs"]).drop("blob_sha")
+    files = history.with_content(_stored(work).select(*tabular.RELEASE, "blob_sha"), work.contents).drop("blob_sha")
     files = stage(files.hint("rebalance", "dataset_id").sortWithinPartitions(*tabular.RELEASE))
     values, rejected = tabular.csv_values(files)
     work.output.publish([replace("release_values", values), replace("rejected_records", rejected)])
     return work.output.read("release_values")
 
 
+def record_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn each dataset's CSV releases into `record_history`: which value of which record held from when until when.
+
+    Releases without a sound record, and records that a later one with the same key overrides, go to
+    `passed_over_records` with the reason. Read one dataset with `dataset_as_of`.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    versions = releases.release_history(_stored(work)).select(*tabular.RELEASE, "version", "blob_sha")
+    files = stage(history.with_content(versions, work.contents).drop("blob_sha").hint("rebalance"))
+    runs, left_out = records.record_history(files)
+    whole = layout.rewrite("record_history", runs, range(work.output.version + 1))
+    work.output.publish([whole, replace("passed_over_records", left_out)])
+    return work["record_history"]
+
+
+def dataset_as_of(work: Workspace, dataset_id: int, version: int) -> DataFrame:
+    """The values of one dataset at one of its releases, from the saved `record_history`. Only its bucket is opened."""
+    wanted = work.spark.range(1, numPartitions=1).select(F.lit(dataset_id).cast("bigint").alias("dataset_id"))
+    holds = (F.col("from_version") <= version) & (F.isnull("to_version") | (F.col("to_version") > version))
+    values = work.about(wanted)["record_history"].where((F.col("dataset_id") == dataset_id) & holds)
+    return values.select("record_key", "column_name", "value")
+
+
 def repair_pointers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite each latest.json that is missing, damaged or not naming the newest stored release.
 
@@ -71,7 +96,7 @@ def repair_pointers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     work = Workspace(spark, data_dir, out_dir)
     repairs = releases.plan_pointer_repairs(work["datasets"], work.histories(), work["file_changes"])
-    work.output.publish(*work.commit_steps(releases.repair_commits(repairs, work["blobs"])))
+    work.save(*work.commit_steps(releases.repair_commits(repairs, work)))
     return repairs.select("repo", "branch", "data_dir", "dataset_id", "release_path", "old_sha", "new_sha", "action")
 
 

@@ -11,6 +11,7 @@ from tideline.operators.joins import lookup, spread_join
 from tideline.sources.output import append, replace
 from tideline.sources.staging import stage
 from tideline.sources.web import FetchOptions, fetch_urls, replay_urls
+from tideline.store.state import TrackedWorkspace
 from tideline.store.workspace import Workspace
 
 _REPORT = ["dataset_id", "status", "path", "blob_sha", "pointer", "message"]
@@ -21,24 +22,24 @@ def _last_releases(work: Workspace) -> DataFrame:
 
 
 def _judge(work: Workspace, releases: DataFrame) -> DataFrame:
-    return sync.judge_releases(releases, work["downloads"], work.histories(), work["file_changes"])
+    return sync.judge_releases(releases, work["downloads"], work)
 
 
-def _commit(work: Workspace, judged: DataFrame, downloads: DataFrame) -> DataFrame:
-    report, new = sync.new_commits(judged, downloads, work["blobs"])
-    work.output.publish(*work.commit_steps(new, together_with=[replace("sync_errors", sync.failures(judged))]))
+def _commit(work: Workspace, judged: DataFrame, downloads: DataFrame, **options) -> DataFrame:
+    report, new = sync.new_commits(judged, downloads, work, **options)
+    work.save(*work.commit_steps(new, together_with=[replace("sync_errors", sync.failures(judged))]))
     return report
 
 
 def sync_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every dataset, commit the release in its last poll unless it is stored. Failures go to `sync_errors`."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     return _commit(work, _judge(work, _last_releases(work)), work["downloads"]).select(*_REPORT)
 
 
 def sync_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch up on every release ever announced, as if the sync had run at each poll."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     releases = stage(sync.per_poll(work["datasets"], sync.poll_sources(work["catalog_polls"])))
     report = _commit(work, _judge(work, releases), work["downloads"])
     numbered = lookup(report, work.saved("commits").select(*COMMIT, "seq"), COMMIT)
@@ -47,13 +48,13 @@ def sync_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def upload_releases(work: Workspace) -> None:
     """Do the first step of a sync only: save the new contents, and move no branch."""
-    _, new = sync.new_commits(_judge(work, _last_releases(work)), work["downloads"], work["blobs"])
-    work.output.publish(work.commit_steps(new)[0])
+    _, new = sync.new_commits(_judge(work, _last_releases(work)), work["downloads"], work)
+    work.output.publish(work.upload_steps(new.blobs, new.file_changes)[0])
 
 
 def sync_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sync in two runs, the first of which stops once the contents are saved, and list the files committed."""
-    stopped = Workspace(spark, data_dir, out_dir)
+    stopped = TrackedWorkspace(spark, data_dir, out_dir)
     upload_releases(stopped)
     sync_datasets(spark, data_dir, stopped.output.root)
     work = stopped.reopen()
@@ -70,17 +71,18 @@ def sync_live_sources(
     timeout_seconds: float = 30.0,
     requests_per_host: int = 4,
     retries: int = 2,
+    answers_path: str | None = None,
 ) -> DataFrame:
     """Fetch every catalog and each new release from the portals, log the answers, and sync them.
 
-    Each URL is fetched once, and a release that is already stored is not downloaded. The answers are added to the
-    `catalog_polls` and `downloads` tables. If the input folder has a `portal_answers` table, the run is a rehearsal:
-    those recorded answers stand in for the network, and nothing is sent.
+    Datasets take their turns by id. Each URL is fetched once, and a release that is already stored is not downloaded.
+    The answers are added to the `catalog_polls` and `downloads` tables. If `answers_path` names a `portal_answers`
+    table, those recorded answers stand in for the network, and nothing is sent.
     """
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     options = FetchOptions(tuple(schemes.split(",")), private_hosts, timeout_seconds, requests_per_host, retries)
-    datasets, histories, changes = work["datasets"], work.histories(), work["file_changes"]
-    fetch = partial(replay_urls, recorded=work["portal_answers"]) if work.has("portal_answers") else fetch_urls
+    datasets, order = work["datasets"], ["dataset_id"]
+    fetch = partial(replay_urls, recorded=work.read("portal_answers", answers_path)) if answers_path else fetch_urls
 
     sources = datasets.selectExpr("dataset_id", "source_url AS url")
     polls = spread_join(sources, stage(fetch(sources, options)), ["url"]).selectExpr(
@@ -91,33 +93,38 @@ def sync_live_sources(
         "content AS body",
     )
     releases = stage(sync.per_dataset(datasets, sync.poll_sources(polls)))
-    wanted = sync.check_stored(releases, histories, changes).where("status = 'new'").selectExpr("download_url AS url")
+    wanted = sync.check_stored(releases, work).where("status = 'new'").selectExpr("download_url AS url")
     downloads = stage(fetch(wanted, options).withColumn("download_id", F.xxhash64("url", "fetched_at")))
     work.output.publish(
         [append(name, work.conform(name, rows)) for name, rows in (("catalog_polls", polls), ("downloads", downloads))]
     )
 
     # However long this run took, each of its downloads serves the polls that asked for it.
-    judged = sync.judge_releases(releases, downloads, histories, changes, wait=None)
-    return _commit(work, judged, downloads).select(*_REPORT)
+    judged = sync.judge_releases(releases, downloads, work, wait=None, order=order)
+    return _commit(work, judged, downloads, order=order).select(*_REPORT)
+
+
+def sync_recorded_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rehearse `sync_live_sources` against the `portal_answers` table of the input folder. Nothing is sent."""
+    return sync_live_sources(spark, data_dir, out_dir, answers_path=f"{data_dir}/portal_answers.parquet")
 
 
 def new_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Without downloading or writing: which datasets have an unstored release, and why were the others passed over?"""
-    work = Workspace(spark, data_dir, out_dir)
-    checked = sync.check_stored(_last_releases(work), work.histories(), work["file_changes"])
+    work = TrackedWorkspace(spark, data_dir, out_dir)
+    checked = sync.check_stored(_last_releases(work), work)
     return checked.select("dataset_id", "poll_id", "status", "path", "download_url")
 
 
 def render_pointer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A dry run of the sync: the exact two files that each new release would commit."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     return sync.render_files(_judge(work, _last_releases(work)), work["downloads"])
 
 
 def route_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the datasets of a sync run into `sync_errors`, which are returned, and `sync_passed`. Commits nothing."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     judged = _judge(work, _last_releases(work))
     passed = judged.where(~sync.has_failed()).select("dataset_id", "poll_id", "status", "path", "download_url")
     work.output.publish([replace("sync_errors", sync.failures(judged)), replace("sync_passed", passed)])

@@ -1,5 +1,6 @@
 """Jobs that apply write requests to the store. `requests_path` reads the requests from a location of their own."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from tideline.operators import history, writes
 from tideline.operators.commits import NewCommits, history_rows
 from tideline.operators.history import BRANCH, COMMIT, FILE
-from tideline.operators.joins import matching, spread_join
+from tideline.operators.joins import lookup, matching, spread_join
 from tideline.session import run_side_by_side
-from tideline.sources.output import Write, append
+from tideline.sources.output import Write
 from tideline.sources.staging import stage
 from tideline.store import outcomes
+from tideline.store.layout import append
+from tideline.store.state import TrackedWorkspace
 from tideline.store.workspace import Workspace
 
 # What a caller is told about an accepted single-file request, by kind.
@@ -27,33 +30,50 @@ def _requests(work: Workspace, path: str | None, *kinds: str) -> DataFrame:
     return work.read("write_requests", path).where(F.col("kind").isin(*kinds))
 
 
-def _save_steps(work: Workspace, judged: DataFrame, uploads: DataFrame | None) -> list[list[Write]]:
-    """The batches that save judged calls. `uploads` are the requests that hold their contents, if they have any."""
-    numbered = writes.number_commits(judged)
-    changes = writes.accepted_changes(numbered)
-    blobs = None if uploads is None else writes.new_blobs(uploads, changes, work["blobs"])
-    new = NewCommits(blobs, changes, history_rows(numbered, "requested_at"))
+def _save_steps(
+    work: Workspace, numbered: DataFrame, changes: DataFrame, uploads: DataFrame | None
+) -> list[list[Write]]:
+    """The batches that save numbered calls. `uploads` are the requests that hold their contents, if they have any."""
+    edits = writes.accepted_edits(numbered)
+    blobs = None if uploads is None else writes.new_blobs(uploads, edits, work)
+    new = NewCommits(blobs, changes, history_rows(numbered, "requested_at"), touched=edits)
     return work.commit_steps(new, together_with=[outcomes.record(work, numbered, "write")])
 
 
+def multi_file_steps(work: Workspace, requests: DataFrame) -> list[list[Write]]:
+    """The batches that save the multi-file requests that have no outcome yet: contents, changes, then commits."""
+    pending = outcomes.unanswered(work, "write", requests)
+    judged = writes.judge_commits(writes.write_calls(pending), work.heads(requests))
+    return _save_steps(work, *writes.number_multi_file_commits(judged, work), pending)
+
+
 def in_order_steps(work: Workspace, requests: DataFrame) -> list[list[Write]]:
-    """The batches that save the requests that have no outcome yet: contents, changes, then commits."""
+    """The same for requests of all kinds, of which each sees what those before it wrote."""
+    pending = outcomes.unanswered(work, "write", requests)
+    numbered = writes.number_commits(writes.judge_in_order(pending, work))
+    return _save_steps(work, numbered, writes.accepted_changes(numbered), pending)
+
+
+def _single_file_steps(work: Workspace, requests: DataFrame, has_contents: bool) -> list[list[Write]]:
     pending = outcomes.unanswered(work, "write", requests)
-    return _save_steps(work, writes.judge_in_order(pending, work.histories(), work["file_changes"]), pending)
+    numbered = writes.number_commits(writes.judge_against_store(writes.write_calls(pending), work))
+    return _save_steps(work, numbered, writes.accepted_changes(numbered), pending if has_contents else None)
 
 
-def commit_requests(work: Workspace, requests: DataFrame, attempts: int = 10) -> Workspace:
-    """Apply requests in order on whatever the heads are by then, and return the workspace that shows the result."""
+def commit_requests(
+    work: Workspace, requests: DataFrame, attempts: int = 10, steps: Callable[..., list[list[Write]]] = multi_file_steps
+) -> Workspace:
+    """Apply requests on whatever the heads are by then, and return the workspace that shows the result."""
     if outcomes.all_answered(work, "write", requests):
         return work
-    return work.save_retrying(partial(in_order_steps, requests=requests), attempts)
+    return work.save_retrying(partial(steps, requests=requests), attempts)
 
 
 def commit_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Turn each multi-file request into one commit of upserts and deletions on its branch head."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, "commit")
     answers = outcomes.answers(commit_requests(work, requests), "write", requests)
     return answers.select("request_id", "status", "seq", "parent_request_id", "upserts", "deletes", "commit_id")
@@ -61,9 +81,7 @@ def commit_files(
 
 def _write_single_files(work: Workspace, requests_path: str | None, kind: str) -> DataFrame:
     requests = _requests(work, requests_path, kind)
-    pending = outcomes.unanswered(work, "write", requests)
-    judged = writes.judge_against_store(writes.write_calls(pending), work.histories(), work["file_changes"])
-    work.output.publish(*_save_steps(work, judged, None if kind == "delete" else pending))
+    work = commit_requests(work, requests, steps=partial(_single_file_steps, has_contents=kind != "delete"))
     result = F.when(F.col("status") == "ok", F.format_string(RESULTS[kind], "path"))
     return outcomes.answers(work, "write", requests).select(
         "request_id", "status", "blob_sha", "size", "seq", result.alias("result")
@@ -74,30 +92,31 @@ def create_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Insert files that are absent, one commit each."""
-    return _write_single_files(Workspace(spark, data_dir, out_dir), requests_path, "create")
+    return _write_single_files(TrackedWorkspace(spark, data_dir, out_dir), requests_path, "create")
 
 
 def update_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Replace file contents where the caller's hash is still current, one commit each."""
-    return _write_single_files(Workspace(spark, data_dir, out_dir), requests_path, "update")
+    return _write_single_files(TrackedWorkspace(spark, data_dir, out_dir), requests_path, "update")
 
 
 def delete_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Remove files where the caller's hash is still current, one commit each."""
-    return _write_single_files(Workspace(spark, data_dir, out_dir), requests_path, "delete").drop("blob_sha", "size")
+    report = _write_single_files(TrackedWorkspace(spark, data_dir, out_dir), requests_path, "delete")
+    return report.drop("blob_sha", "size")
 
 
 def apply_writes_in_order(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Apply a mixed queue of creates, updates, deletes and multi-file commits, each seeing the ones before it."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, *writes.KINDS)
-    answers = outcomes.answers(commit_requests(work, requests), "write", requests)
+    answers = outcomes.answers(commit_requests(work, requests, steps=in_order_steps), "write", requests)
     return answers.select("request_id", "kind", "status", "seq", "blob_sha")
 
 
@@ -109,29 +128,29 @@ def edit_files(
     Callers need not know any hash. The first reads are kept in `edit_reads`, so a rerun carries the same hashes, and
     of several edits that read the same version only those apply that still find it there.
     """
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, "update", "delete").drop("sha")
     asked = stage(requests.select("request_id", *FILE).distinct())
-    first = history.with_live_sha(asked, work.histories(), work["file_changes"])
+    first = lookup(asked, work.live_files(asked), FILE)
     first = first.selectExpr("request_id", "live_sha AS sha")
     work.output.publish([work.output.append_new("edit_reads", first, ["request_id"])])
     first = work.output.read("edit_reads")
 
-    work = commit_requests(work, spread_join(requests, first, ["request_id"]))
-    second = history.with_live_sha(asked, work.histories(), work["file_changes"])
+    work = commit_requests(work, spread_join(requests, first, ["request_id"]), steps=in_order_steps)
+    second = lookup(asked, work.live_files(asked), FILE)
     second = second.selectExpr("request_id", "live_sha IS NOT NULL AS file_exists", "live_sha AS blob_sha")
     report = outcomes.recorded(work, "write").select("request_id", "kind", "status").join(first, "request_id")
     report = report.selectExpr("request_id", "kind", "sha AS read_sha", "status").join(second, "request_id")
-    return history.with_content(report, work["blobs"])
+    return history.with_content(report, work.contents)
 
 
 def write_commits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """A recovery drill: stop a save before its commits, restart it, submit it again, and report on each branch."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, "commit")
-    *contents_and_changes, _ = in_order_steps(work, requests)
+    *contents_and_changes, _ = multi_file_steps(work, requests)
     work.output.publish(*contents_and_changes)
     restarted = commit_requests(work.reopen(), requests)
     work = commit_requests(restarted.reopen(), requests)
@@ -149,7 +168,7 @@ def concurrent_commits(
     A writer whose branches have moved since it read them is refused and starts over. The report shows, from the saved
     store, how many commits each request has and whether its commit is the child of the row before it.
     """
-    work = Workspace(spark, data_dir, out_dir).reopen()
+    work = TrackedWorkspace(spark, data_dir, out_dir).reopen()
     requests = _requests(work, requests_path, "commit").withColumn("writer", F.pmod(F.hash("author_name"), writers))
 
     def serve(writer: int) -> None:
@@ -168,10 +187,10 @@ def build_blobs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Give each content in the pending multi-file requests an id, and store those not yet held."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     requests = _requests(work, requests_path, "commit")
     uses = stage(writes.blob_uses(requests, work["blobs"]))
-    work.output.publish([append("blobs", writes.new_blobs(requests, uses, work["blobs"]), exclusive=["blob_sha"])])
+    work.save([append("blobs", writes.new_blobs(requests, uses, work), exclusive=["blob_sha"])])
     return uses
 
 
@@ -179,7 +198,7 @@ def apply_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
 ) -> DataFrame:
     """Preview each branch's files with the pending multi-file requests laid over them. Saves nothing."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir)
     pending = outcomes.unanswered(work, "write", _requests(work, requests_path, "commit"))
-    accepted = writes.judge_commits(writes.write_calls(pending), work.histories()).where("status = 'ok'")
+    accepted = writes.judge_commits(writes.write_calls(pending), work.heads(pending)).where("status = 'ok'")
     return writes.apply_changes(accepted, work.histories().expanded(pending), work["file_changes"])

@@ -12,7 +12,7 @@ SELECT *, CASE WHEN coalesce(len(files), 0) = 0 THEN 'invalid'
                ELSE 'ok' END AS status
 FROM (SELECT DISTINCT * FROM write_requests WHERE kind = 'commit') LEFT JOIN ({HEADS}) USING (repo, branch)"""
 
-_EDITS = f"""
+EDITS = f"""
 SELECT request_id, requested_at, repo, branch, entry.path AS path,
        CASE WHEN entry.operation IS DISTINCT FROM 'delete' THEN entry.content END AS content
 FROM (SELECT *, unnest(files) AS entry, generate_subscripts(files, 1) AS place
@@ -23,7 +23,7 @@ COMMIT_FILES = f"""
 WITH requests AS ({_COMMIT_REQUESTS}),
 counted AS (
     SELECT request_id, count(content) AS upserts, count(*) - count(content) AS deletes
-    FROM ({_EDITS}) GROUP BY request_id
+    FROM ({EDITS}) GROUP BY request_id
 ), made AS (
     SELECT request_id, head_seq + {_RANK} AS seq,
            lag(request_id) OVER (PARTITION BY repo, branch ORDER BY requested_at, request_id) AS parent_request_id,
@@ -35,7 +35,7 @@ FROM requests LEFT JOIN made USING (request_id) LEFT JOIN counted USING (request
 
 APPLY_CHANGES = f"""
 WITH edits AS (
-    SELECT * FROM ({_EDITS})
+    SELECT * FROM ({EDITS})
     QUALIFY row_number() OVER (PARTITION BY repo, branch, path ORDER BY requested_at DESC, request_id DESC) = 1
 ), files AS (
     SELECT repo, branch, path, blob_sha AS old_sha,

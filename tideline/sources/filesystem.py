@@ -25,6 +25,10 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(path)))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

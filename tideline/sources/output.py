@@ -1,8 +1,9 @@
 """A job's output folder: Parquet tables that change in numbered, all-or-nothing batches.
 
-    batch-000001/blobs/             rows added to a table
-    batch-000002/commits.full/      the whole table, superseding what came before
-    batch-000002/request_outcomes/
+    batch-000001/blobs/                 rows added to a table
+    batch-000002/commits.full/          the whole table, superseding what came before
+    batch-000002/blobs/
+    batch-000003/blobs.000001-000002/   the same rows as in those batches, merged
 
 A batch is written under a hidden name and then renamed, so readers see all of it or none. Nothing that was published
 is ever changed or removed. The file system must rename folders atomically, as HDFS and POSIX file systems do.
@@ -12,9 +13,10 @@ opening the folder does not take longer the more batches it has had.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +29,7 @@ from tideline.session import run_side_by_side
 from tideline.sources.filesystem import FileSystem
 
 _FULL = ".full"
+_PART = re.compile(rf"/batch-(\d+)/([^/.]+)(?:({re.escape(_FULL)})|\.(\d+)-(\d+))?$")
 _INDEX = "_earlier_parts.json"
 
 BATCHES_PER_INDEX = 64
@@ -41,6 +44,7 @@ class Write:
     """New files for one table. Make one with `append` or `replace`.
 
     `save` writes them to a given path. It returns 0 to say that there were no rows, and so nothing to publish.
+    Files that bring nothing new, but take the place of what earlier batches hold, name those in `stands_for`.
     """
 
     table: str
@@ -49,20 +53,29 @@ class Write:
     schema: StructType | None = None
     exclusive: Sequence[str] = ()
     rival_tables: Sequence[str] = ()
+    stands_for: range | None = None
 
     @property
     def folder(self) -> str:
+        if self.stands_for:
+            return f"{self.table}.{self.stands_for[0]:06d}-{self.stands_for[-1]:06d}"
         return self.table + _FULL if self.full else self.table
 
 
-def append(table: str, rows: DataFrame, exclusive: Sequence[str] = (), rival_tables: Sequence[str] = ()) -> Write:
+def append(
+    table: str,
+    rows: DataFrame,
+    exclusive: Sequence[str] = (),
+    rival_tables: Sequence[str] = (),
+    options: Mapping[str, object] | None = None,
+) -> Write:
     """Add rows. They are refused if another writer has meanwhile added rows that are equal in the `exclusive` columns,
     to this table or to one of the `rival_tables`.
     """
 
     def save(path: str) -> int:
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        rows.observe(written, F.count("*").alias("rows")).write.options(**(options or {})).parquet(path)
         return written.get["rows"]
 
     return Write(table, save, False, rows.schema, exclusive, rival_tables)
@@ -78,16 +91,39 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of all Parquet files below the given folders, of which there may be none."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
-class _Part:
+class Part:
+    """A folder with a table's rows of the batches `first` to `last`, where 0 is the table that jobs started from."""
+
     table: str
     path: str
-    full: bool
+    first: int
+    last: int
+    merged: bool
 
     @classmethod
-    def at(cls, path: str) -> "_Part":
-        folder = path.rpartition("/")[2]
-        return cls(folder.removesuffix(_FULL), path, folder.endswith(_FULL))
+    def at(cls, path: str) -> "Part":
+        batch, table, full, first, last = _PART.search(path).groups()
+        return cls(table, path, 0 if full else int(first or batch), int(last or batch), merged=first is not None)
+
+    @property
+    def full(self) -> bool:
+        return self.first == 0 and not self.merged
+
+    def covers(self, other: "Part") -> bool:
+        return self.table == other.table and self.first <= other.first and other.last <= self.last
+
+    def straddles(self, other: "Part") -> bool:
+        """Whether the two share some batches and each has others, so that they cannot both be read."""
+        overlap = self.table == other.table and self.first <= other.last and other.first <= self.last
+        return overlap and not self.covers(other) and not other.covers(self)
 
 
 class OutputFolder:
@@ -98,9 +134,9 @@ class OutputFolder:
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
         self.version = 0
-        self._parts: list[_Part] = []
+        self._parts: list[Part] = []
         self._schemas: dict[str, StructType] = {}
-        self._by_others: list[_Part] = []
+        self._by_others: list[Part] = []
         self._skip_to_last_index()
         self._catch_up()
 
@@ -111,24 +147,35 @@ class OutputFolder:
         view._catch_up()
         return view
 
+    def parts(self, table: str) -> list[Part]:
+        """The parts that together hold a table, from old to new; none if it was never written."""
+        return sorted((part for part in self._parts if part.table == table), key=lambda part: part.last)
+
     def paths(self, table: str) -> list[str]:
-        """The folders that together hold a table; none if it was never written."""
-        parts = [part for part in self._parts if part.table == table]
-        start = max((index for index, part in enumerate(parts) if part.full), default=0)
-        return [part.path for part in parts[start:]]
+        return [part.path for part in self.parts(table)]
 
     def was_replaced(self, table: str) -> bool:
-        return any(part.full for part in self._parts if part.table == table)
+        return any(part.first == 0 for part in self.parts(table))
 
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """A saved Parquet table. Given a schema, a table that was never written reads as empty."""
         schema = schema or self._schemas.get(table)
-        if paths := self.paths(table):
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        if parts := self.parts(table):
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            # Only in a table that was written whole do the names of subfolders stand for a column.
+            return reader.parquet(*self.paths(table), recursiveFileLookup=not parts[-1].full)
         if schema is None:
             raise FileNotFoundError(f"{self.root} has no table named {table}")
         return empty_table(self.spark, schema if isinstance(schema, str) else schema.toNullable().toDDL())
 
+    def bookmark(self, name: str) -> Write:
+        """Note, for a table that is derived from others, that it has taken in all the batches so far."""
+        return Write(name, self._files.make_folder, False, stands_for=range(self.version + 1))
+
+    def bookmarked(self, name: str) -> int | None:
+        """The furthest batch that was noted under a name, if any."""
+        return max((part.last for part in self.parts(name)), default=None)
+
     def append_new(self, table: str, rows: DataFrame, keys: list[str]) -> Write:
         """Add the rows whose keys the table lacks, so that writing them a second time adds nothing."""
         if self.paths(table):
@@ -183,21 +230,25 @@ class OutputFolder:
         self._record([write.folder for write in batch])
 
     def _refuse_overlap(self, write: Write, draft_path: str) -> None:
-        others = [part for part in self._by_others if part.table in (write.table, *write.rival_tables)]
+        if write.stands_for:
+            if any(map(Part.at(f"{self._next_batch()}/{write.folder}").straddles, self._parts)):
+                raise WriteConflict(f"another writer has merged some of the same parts of {write.table}")
+            return
+        rivals = (write.table, *write.rival_tables)
+        others = [part for part in self._by_others if part.table in rivals and not part.merged]
         if not others:
             return
         if write.full or any(part.full for part in others):
             raise WriteConflict(f"{write.table} was changed by another writer")
         if write.exclusive:
-            reader = self.spark.read.schema(StructType([write.schema[name] for name in write.exclusive]))
-            theirs = reader.parquet(*(part.path for part in others)).distinct()
-            if not reader.parquet(draft_path).distinct().intersect(theirs).isEmpty():
+            keys = StructType([write.schema[name] for name in write.exclusive]).toNullable().toDDL()
+            theirs = read_folders(self.spark, [part.path for part in others], keys).distinct()
+            if not read_folders(self.spark, [draft_path], keys).distinct().intersect(theirs).isEmpty():
                 raise WriteConflict(f"another writer added {write.table} with the same {', '.join(write.exclusive)}")
 
     def _write_index(self, path: str) -> None:
-        current = [folder for table in {part.table for part in self._parts} for folder in self.paths(table)]
         self._files.remove(path)
-        self._files.write(path, json.dumps([folder.removeprefix(self.root) for folder in current]).encode())
+        self._files.write(path, json.dumps([part.path.removeprefix(self.root) for part in self._parts]).encode())
 
     def _skip_to_last_index(self) -> None:
         def is_missing(index: int) -> bool:
@@ -209,17 +260,22 @@ class OutputFolder:
         if last := bisect_left(range(beyond), True, lo=1, key=is_missing) - 1:
             self.version = last * BATCHES_PER_INDEX - 1
             listed = json.loads(self._files.read(f"{self._next_batch()}/{_INDEX}"))
-            self._parts = [_Part.at(self.root + folder) for folder in listed]
+            self._parts = [Part.at(self.root + folder) for folder in listed]
 
-    def _catch_up(self) -> list[_Part]:
-        known = len(self._parts)
+    def _catch_up(self) -> list[Part]:
+        found = []
         while names := self._files.children(self._next_batch()):
-            self._record([name for name in names if not name.startswith(("_", "."))])
-        return self._parts[known:]
-
-    def _record(self, folders: list[str]) -> None:
-        self._parts += [_Part.at(f"{self._next_batch()}/{folder}") for folder in folders]
+            found += self._record([name for name in names if not name.startswith(("_", "."))])
+        return found
+
+    def _record(self, folders: list[str]) -> list[Part]:
+        added = [Part.at(f"{self._next_batch()}/{folder}") for folder in folders]
+        for new in added:
+            self._parts = [part for part in self._parts if not new.covers(part)]
+            if not any(part.covers(new) for part in self._parts):
+                self._parts.append(new)
         self.version += 1
+        return added
 
     def _next_batch(self) -> str:
         return self._batch(self.version + 1)

@@ -6,6 +6,8 @@ _COMMITS = """
     committer struct<name string, email string, date timestamp_ntz>, comment_count bigint,
     verification struct<verified boolean, reason string, signature string>"""
 
+_HEADS = "repo string, branch string, era bigint, seq bigint, commit_id string"
+
 _REQUEST = "request_id bigint, requested_at timestamp_ntz, kind string, repo string"
 
 SCHEMAS = {
@@ -46,10 +48,26 @@ SCHEMAS = {
         source string, request_id bigint, kind string, repo string, branch string, status string, seq bigint,
         commit_id string, parent_request_id bigint, upserts bigint, deletes bigint, path string, blob_sha string,
         size bigint, commits_ahead bigint, commits_behind bigint, paths_touched bigint""",
+    "failed_polls": "dataset_id bigint, poll_id bigint, step string, status string, message string, detail string",
+    "record_history": """
+        dataset_id bigint, record_key string, column_name string, from_version bigint, value string, valid_from date,
+        to_version bigint, valid_to date, ending string""",
+    # The state for writers; see `tideline.store.state`.
+    "branch_heads": _HEADS,
+    "live_paths": "repo string, path string, branch string, era bigint, seq bigint, blob_sha string",
+    "stored_hashes": "blob_sha string",
+    # The index for readers; see `tideline.store.index`.
+    "indexed_heads": _HEADS,
+    "store_index": """
+        repo string, parent_path string, path string, branch string, era bigint, type string, from_seq bigint,
+        to_seq bigint, commit_id string, blob_sha string, size bigint""",
 }
 
 # An input folder may lack these tables; they then read as empty.
-OPTIONAL_TABLES = frozenset({"repo_tags", "detached_commits", "branch_links", "branch_removals", "request_outcomes"})
+OPTIONAL_TABLES = frozenset(
+    """repo_tags detached_commits branch_links branch_removals request_outcomes failed_polls branch_heads live_paths
+    stored_hashes indexed_heads store_index""".split()
+)
 
 # The column by which the rows of each log are taken to have arrived.
 ARRIVAL = {
@@ -59,3 +77,8 @@ ARRIVAL = {
     "write_requests": "requested_at",
     "content_responses": "fetched_at",
 }
+
+
+def stored_schema(table: str) -> str:
+    """All that a table's files may hold. History rows note the era of their branch's name once it was used twice."""
+    return SCHEMAS[table] + (", era bigint" if table == "commits" else "")

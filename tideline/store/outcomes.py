@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.joins import matching, not_matching, thinned
-from tideline.sources.output import Write, append
+from tideline.sources.output import Write
+from tideline.store.layout import append
 from tideline.store.workspace import Workspace
 
 TABLE = "request_outcomes"
@@ -22,7 +23,7 @@ def recorded(work: Workspace, source: str) -> DataFrame:
 def unanswered(work: Workspace, source: str, requests: DataFrame) -> DataFrame:
     if not work.has(TABLE):
         return requests
-    return not_matching(requests, thinned(recorded(work, source), requests, ["request_id"]), ["request_id"])
+    return not_matching(requests, _likely_answers(work, source, requests), ["request_id"])
 
 
 def all_answered(work: Workspace, source: str, requests: DataFrame) -> bool:
@@ -31,10 +32,14 @@ def all_answered(work: Workspace, source: str, requests: DataFrame) -> bool:
 
 
 def answers(work: Workspace, source: str, requests: DataFrame) -> DataFrame:
-    return matching(recorded(work, source), requests, ["request_id"])
+    return matching(_likely_answers(work, source, requests), requests, ["request_id"])
 
 
 def record(work: Workspace, outcomes: DataFrame, source: str | None = None) -> Write:
     """The write that records outcomes. Leave `source` out if they have that column already."""
     rows = outcomes if source is None else outcomes.withColumn("source", F.lit(source))
     return append(TABLE, work.conform(TABLE, rows), exclusive=["source", "request_id"])
+
+
+def _likely_answers(work: Workspace, source: str, requests: DataFrame) -> DataFrame:
+    return thinned(recorded(work.about(requests.select("request_id")), source), requests, ["request_id"])

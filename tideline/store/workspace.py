@@ -1,18 +1,33 @@
 """What a job works on: a read-only folder of input tables, overlaid with what jobs have saved to an output folder."""
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tideline.functions.columns import stack_rows
+from tideline.operators import history
 from tideline.operators.commits import NewCommits
-from tideline.operators.links import BRANCH, Histories, after_removals, with_era
+from tideline.operators.joins import picked, thinned, with_places
+from tideline.operators.links import (
+    BRANCH,
+    Histories,
+    after_removals,
+    under_lasting_names,
+    under_present_names,
+    with_era,
+)
 from tideline.sources.filesystem import FileSystem, new_scratch_path
-from tideline.sources.output import OutputFolder, Write, WriteConflict, append, empty_table
-from tideline.sources.schemas import OPTIONAL_TABLES, SCHEMAS
+from tideline.sources.output import OutputFolder, Part, Write, WriteConflict, empty_table, read_folders
+from tideline.sources.schemas import OPTIONAL_TABLES, SCHEMAS, stored_schema
+from tideline.store.compaction import compact
+from tideline.store.layout import Wanted, append
 
 # Two writers that add to any of these for the same branch are in conflict.
 _BRANCH_TABLES = ("commits", "branch_links", "branch_removals")
+_HISTORY_TABLES = ("commits", "detached_commits")
 
 
 class Workspace:
@@ -26,6 +41,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self._out_dir = out_dir
+        self._wanted: Wanted | None = None
 
     @cached_property
     def output(self) -> OutputFolder:
@@ -34,22 +50,57 @@ class Workspace:
 
     def reopen(self) -> "Workspace":
         """The same folders with all that has been saved by now, as a newly started job would find them."""
-        work = Workspace(self.spark, self.data_dir, self.output.root)
+        work = self._copy()
         work.output = self.output.reopen()
         return work
 
+    def about(self, keys: DataFrame) -> "Workspace":
+        """A view for reading, whose tables may lack the rows that match none of `keys` in the columns that both have.
+
+        Such rows are skipped in the scan, as far as a table's layout allows. The keys replace those of an earlier view.
+        """
+        view = self._copy()
+        view._wanted = Wanted(keys)
+        return view
+
+    def _copy(self) -> "Workspace":
+        output, twin = self.output, copy(self)
+        twin.output = output
+        return twin
+
     def __getitem__(self, table: str) -> DataFrame:
         """The current rows of a table: those of the input folder and those saved since."""
-        return self.histories().expanded() if table == "commits" else self._own_rows(table)
+        return self.histories().expanded() if table == "commits" else self._own_rows(table, SCHEMAS[table])
+
+    def _own_rows(self, table: str, schema: str) -> DataFrame:
+        return self._filtered(stack_rows(*self._scans(table, schema) or [empty_table(self.spark, schema)]))
+
+    def _scans(self, table: str, schema: str) -> list[DataFrame]:
+        is_required = table not in OPTIONAL_TABLES and not self._is_saved(table)
+        input_path = self._input_path(table) if is_required else self.unreplaced_input(table)
+        given = [self.spark.read.schema(schema).parquet(input_path)] if input_path else []
+        folders = self._folders(self.output.parts(table)) if self._is_saved(table) else []
+        return [*given, read_folders(self.spark, folders, schema)] if folders else given
 
-    def _own_rows(self, table: str, more_columns: str = "") -> DataFrame:
-        schema = SCHEMAS[table] + more_columns
-        if self._is_saved(table) and (self.output.was_replaced(table) or not self._is_given(table)):
-            return self.output.read(table, schema)
-        if table in OPTIONAL_TABLES and not self._is_given(table):
-            return empty_table(self.spark, schema)
-        given = self.spark.read.schema(schema).parquet(self._input_path(table))
-        return given.unionByName(self.output.read(table, schema)) if self._is_saved(table) else given
+    def _folders(self, parts: Sequence[Part]) -> list[str]:
+        if self._wanted is None:
+            return [part.path for part in parts]
+        return [folder for part in parts for folder in self._wanted.folders(self.spark, part)]
+
+    def _filtered(self, rows: DataFrame) -> DataFrame:
+        return rows if self._wanted is None else self._wanted.filter(rows)
+
+    def rows_in(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """What some saved parts of a table hold, with all stored columns."""
+        return self._filtered(read_folders(self.spark, self._folders(parts), stored_schema(table)))
+
+    def count_files(self, table: str) -> int:
+        return sum(len(scan.inputFiles()) for scan in self._scans(table, SCHEMAS[table]))
+
+    def unreplaced_input(self, table: str) -> str | None:
+        """Where a table's input lies, if there is one and no saved part has taken its place."""
+        is_replaced = self._is_saved(table) and self.output.was_replaced(table)
+        return self._input_path(table) if not is_replaced and self._is_given(table) else None
 
     def _input_path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
@@ -78,13 +129,59 @@ class Workspace:
         given = Workspace(self.spark, self.data_dir)["commits"]
         return self.saved("commits").join(given, ["repo", "branch", "seq", "commit_id"], "left_anti")
 
-    def histories(self, also_removed: DataFrame | None = None) -> Histories:
-        """The branches as they stand, or as they would after the further `removal_markers` in `also_removed`."""
-        detached, links = (self[table] if self.has(table) else None for table in ("detached_commits", "branch_links"))
+    def histories(self, also_removed: DataFrame | None = None, own_rows: DataFrame | None = None) -> Histories:
+        """The branches as they stand, or as they would after the further `removal_markers` in `also_removed`.
+
+        `own_rows` puts some history rows with their `era`, such as the heads, in the place of all.
+        """
+        links = self["branch_links"] if self.has("branch_links") else None
+        detached = self["detached_commits"] if own_rows is None and self.has("detached_commits") else None
+        rows = self._own_rows("commits", stored_schema("commits")) if own_rows is None else own_rows
         if also_removed is None and not self.has("branch_removals"):
-            return Histories(self._own_rows("commits"), detached, links)
-        stored = Histories(self._own_rows("commits", ", era bigint"), detached, links)
-        return after_removals(stored, self._removals(also_removed))
+            return Histories(rows.drop("era"), detached, links)
+        return after_removals(Histories(rows, detached, links), self._removals(also_removed))
+
+    def history_since(self, version: int) -> list[Part] | None:
+        """The parts that hold the history rows of later batches; None if all history has been rewritten since."""
+        parts = [part for table in _HISTORY_TABLES for part in self.output.parts(table) if part.last > version]
+        return None if any(part.first == 0 for part in parts) else parts
+
+    def stored_history(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The history rows of some parts or of all, by branch and `era`, and whether that was then `living`."""
+
+        def rows_of(table: str) -> DataFrame:
+            if parts is None:
+                return self._own_rows(table, stored_schema(table))
+            return self.rows_in(table, [part for part in parts if part.table == table])
+
+        rows = (rows_of(table).withColumn("living", F.lit(table == "commits")) for table in _HISTORY_TABLES)
+        return stack_rows(*rows).selectExpr(*BRANCH, "coalesce(era, 0) AS era", "seq", "commit_id", "living")
+
+    def under_present_names(self, rows: DataFrame) -> DataFrame:
+        return under_present_names(rows, self["branch_removals"]) if self.has("branch_removals") else rows.drop("era")
+
+    def under_lasting_names(self, rows: DataFrame) -> DataFrame:
+        if self.has("branch_removals"):
+            return under_lasting_names(rows, self.about(rows.select("repo"))["branch_removals"])
+        return rows.selectExpr("*", "0L AS era")
+
+    def heads(self, wanted: DataFrame) -> DataFrame:
+        """This and the next two methods make a workspace a `history.Present`."""
+        return history.branch_heads(self.about(wanted.select(*BRANCH)).histories(), wanted)
+
+    def live_files(self, wanted: DataFrame) -> DataFrame:
+        view = self.about(wanted.select("repo", "path"))
+        return history.live_shas(wanted, view.histories(), view["file_changes"])
+
+    def held_hashes(self, wanted: DataFrame) -> DataFrame:
+        return thinned(self.about(wanted.select("blob_sha"))["blobs"], wanted, ["blob_sha"]).select("blob_sha")
+
+    def contents(self, wanted: DataFrame) -> DataFrame:
+        """The store's `history.Contents`. Those that nobody asks for are never shuffled."""
+        view = self.about(wanted.select("blob_sha"))
+        if not (scans := view._scans("blobs", SCHEMAS["blobs"])):
+            return self.rows_in("blobs", []).drop("size")
+        return picked(view._filtered(stack_rows(*map(with_places, scans))), wanted, ["blob_sha"]).drop("size")
 
     def readable_commits(self) -> DataFrame:
         """All history that a tag or a commit id can lead to, that of removed branches included."""
@@ -119,13 +216,23 @@ class Workspace:
         shape = empty_table(self.spark, SCHEMAS[table])
         return shape.unionByName(rows, allowMissingColumns=True).selectExpr(*shape.columns)
 
-    def upload_steps(self, blobs: DataFrame | None, file_changes: DataFrame) -> list[list[Write]]:
+    def append_new(self, table: str, rows: DataFrame, keys: DataFrame) -> Write:
+        """Add the rows that were not saved before. `keys` has the columns that tell rows apart, for at least these."""
+        if parts := self.output.parts(table):
+            saved = thinned(self.about(keys).rows_in(table, parts), keys, keys.columns)
+            rows = rows.join(saved, keys.columns, "left_anti").select(*rows.columns)
+        return append(table, rows, exclusive=keys.columns)
+
+    def upload_steps(
+        self, blobs: DataFrame | None, file_changes: DataFrame, touched: DataFrame | None = None
+    ) -> list[list[Write]]:
         """The batches that must precede new history rows: contents, then changes.
 
         Readers start from history, so what a stopped writer leaves here is invisible, and a restart does not save it
         again.
         """
-        changes = [self.output.append_new("file_changes", file_changes, ["repo", "commit_id", "path"])]
+        keys = (file_changes if touched is None else touched).select("repo", "commit_id", "path")
+        changes = [self.append_new("file_changes", file_changes, keys)]
         return [changes] if blobs is None else [[append("blobs", blobs, exclusive=["blob_sha"])], changes]
 
     def commit_steps(self, new: NewCommits, together_with: Sequence[Write] = ()) -> list[list[Write]]:
@@ -133,7 +240,13 @@ class Workspace:
 
         It is refused if another writer has moved one of them since this workspace was opened.
         """
-        return [*self.upload_steps(new.blobs, new.file_changes), [*self.branch_writes(new.commits), *together_with]]
+        uploads = self.upload_steps(new.blobs, new.file_changes, new.touched)
+        return [*uploads, [*self.branch_writes(new.commits), *together_with]]
+
+    def save(self, *batches: Sequence[Write]) -> None:
+        """Publish batches that add to the store, and then merge the parts that have piled up."""
+        self.output.publish(*batches)
+        compact(self.output)
 
     def save_retrying(self, plan: Callable[["Workspace"], list[list[Write]]], attempts: int = 10) -> "Workspace":
         """Publish the batches that `plan` works out. If another writer gets in first, plan again from its result.
@@ -143,9 +256,9 @@ class Workspace:
         work = self
         for _ in range(attempts - 1):
             try:
-                work.output.publish(*plan(work))
+                work.save(*plan(work))
                 return work
             except WriteConflict:
                 work = work.reopen()
-        work.output.publish(*plan(work))
+        work.save(*plan(work))
         return work

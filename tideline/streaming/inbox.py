@@ -83,8 +83,10 @@ def each_batch(
     """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
+        nonlocal work
+        work = work.reopen()
         with staging_scope(work.spark):
-            handle(work.reopen(), stage(batch, work.spark))
+            handle(work, stage(batch, work.spark))
 
     return stream.writeStream.foreachBatch(process)
 

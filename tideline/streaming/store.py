@@ -12,6 +12,7 @@ from tideline.sources.output import Write
 from tideline.sources.staging import stage_measuring
 from tideline.store import outcomes
 from tideline.store.keyed import KeyedTable
+from tideline.store.state import TrackedWorkspace
 from tideline.store.workspace import Workspace
 from tideline.streaming.inbox import Inbox, deliveries, each_batch
 
@@ -32,14 +33,14 @@ FILE_MIRROR = KeyedTable(
 
 
 def _sync_batch(work: Workspace, sources: DataFrame) -> None:
-    releases = sync.per_poll(thinned(work["datasets"], sources, ["dataset_id"]), sources)
-    releases, (days,) = stage_measuring(releases, payloads.days_around("polled_at"))
+    datasets = thinned(work.about(sources.select("dataset_id"))["datasets"], sources, ["dataset_id"])
+    releases, (days,) = stage_measuring(sync.per_poll(datasets, sources), payloads.days_around("polled_at"))
     downloads = work["downloads"].where(payloads.on_days("fetched_at", days))
 
     def plan(current: Workspace) -> list[list[Write]]:
-        judged = sync.judge_releases(releases, downloads, current.histories(), current["file_changes"])
-        failed = current.output.append_new("failed_polls", sync.failures(judged), ["poll_id"])
-        _, new = sync.new_commits(judged, downloads, current["blobs"])
+        judged = sync.judge_releases(releases, downloads, current)
+        failed = current.append_new("failed_polls", sync.failures(judged), releases.select("poll_id"))
+        _, new = sync.new_commits(judged, downloads, current)
         return current.commit_steps(new, together_with=[failed])
 
     work.save_retrying(plan)
@@ -50,9 +51,10 @@ def sync_stream(
 ) -> DataFrame:
     """Commit each new release as its poll lands, and list the data files committed. Failures go to `failed_polls`.
 
-    The store itself is the state: a release whose file is live is skipped, so a repeated batch commits nothing.
+    A release whose file is live is skipped, so a repeated batch commits nothing. The first batch saves the heads and
+    live paths of the store, and later ones look up their own keys there, without going through history.
     """
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir, keep_state=True)
     for arrived in deliveries(work, inbox, "catalog_polls"):
         arrived.run(
             work, "sync", each_batch(work, sync.poll_sources(arrived.read(spark, "catalog_polls")), _sync_batch)
@@ -75,7 +77,7 @@ def stream_commit_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox | None = None
 ) -> DataFrame:
     """Commit multi-file requests as they arrive, each exactly once, keeping every branch a single chain."""
-    work = Workspace(spark, data_dir, out_dir)
+    work = TrackedWorkspace(spark, data_dir, out_dir, keep_state=True)
     for arrived in deliveries(work, inbox, "write_requests"):
         requests = arrived.read(spark, "write_requests").where("kind = 'commit'")
         arrived.run(work, "commit_files", each_batch(work, requests, commit_requests))
@@ -87,7 +89,7 @@ def stream_commit_files(
 
 
 def _merge_commits(work: Workspace, commits: DataFrame) -> None:
-    changes = thinned(work["file_changes"], commits, COMMIT)
+    changes = thinned(work.about(commits.select(*COMMIT))["file_changes"], commits, COMMIT)
     log = history.change_log(history.on_default_branch(commits, work["repos"]), changes, "size", "commit_id")
     work.output.publish([BRANCH_FILES.upsert(work.output, log.drop("branch"))])
 
