@@ -6,6 +6,7 @@ from tests.messy import messy_tables
 from tests.tables import sample_dir, write_tables
 from tideline.operators import joins, skew, swaps
 from tideline.session import build_session
+from tideline.store import layout
 
 
 def pytest_addoption(parser):
@@ -61,6 +62,12 @@ def low_limits(monkeypatch) -> None:
     monkeypatch.setattr(swaps, "SHORT_QUEUE", 12)
 
 
+@pytest.fixture
+def small_buckets(monkeypatch) -> None:
+    """Make small tables take the layout that is meant for huge ones."""
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 4000)
+
+
 @pytest.fixture
 def adaptive(spark) -> Iterator[None]:
     """Plan as in production, with adaptive execution and generated code."""

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.checks import assert_soundly_extended, saved_counts
+from tests.costs import measured
 from tests.one_by_one import SerialStore, distinct_requests
 from tests.rows import REPO, request
 from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, sha, sql_rows, write_rows, write_tables
@@ -191,6 +192,9 @@ def test_branches_of_a_long_history_are_never_copied(spark, tmp_path, out, monke
         assert writes.commit_files(spark, tables, out).first().seq == 2001
         assert maintenance.collect_garbage(spark, tables, out).isEmpty()
         assert reads.branch_ref(spark, tables, out).first().commit_id == "c1999"
+        with measured(spark) as cost:
+            assert reads.snapshot(spark, tables, out).count() == 499 * 50 - 1
+        assert cost.rows_shuffled < 499 * 2000 / 20
 
     work = Workspace(spark, tables, out)
     assert [work.saved(table).count() for table in ("commits", "detached_commits", "branch_links")] == [1, 2000, 499]
@@ -234,3 +238,48 @@ def test_a_deletion_saves_one_marker_and_frees_the_name(spark, tmp_path, out):
     writes.commit_files(spark, tables, out)
     assert_same_rows(live_files(spark, tables, out).where("branch = 'draft'").select("path"), [("a",), ("c",)])
     assert reads.read_files(spark, tables, out).first().content == "tagged"
+
+
+def test_proposals_from_linked_branches_cost_their_commits_ahead(spark, tmp_path, out, monkeypatch):
+    store, names = StoreBuilder(), [f"b{number}" for number in range(500)]
+    for number in range(2000):
+        store.commit(REPO, "main", {f"f{number % 50}": str(number)})
+    calls = [request(number, "create", name, base_branch="main") for number, name in enumerate(names)]
+    calls += [request(500 + number, "pull", name, issuer="town") for number, name in enumerate(names)]
+    files = [{"path": "f0", "content": "new"}]
+    edits = [request(number, "commit", name, files=files) for number, name in enumerate(["b1", "b1", "main"])]
+    tables = write_tables(tmp_path, **store.tables(), branch_requests=calls, write_requests=edits)
+    branches.create_branches(spark, tables, out)
+    writes.commit_files(spark, tables, out)
+
+    monkeypatch.delattr(Histories, "expanded")
+    with measured(spark) as cost:
+        report = branches.propose_changes(spark, tables, out).select("status", "commits_ahead", "paths_touched")
+        assert_same_rows(report, [("ok", 2, 1), *[("no_changes", 0, 0)] * 499])
+    assert cost.rows_shuffled < 50 * len(names)
+
+
+def test_a_restore_is_one_commit_that_keeps_history_and_is_not_repeated(spark, tmp_path, out):
+    store = StoreBuilder()
+    store.repo(REPO)
+    store.tag(REPO, "v1", store.commit(REPO, "main", {"same": "0", "changed": "1"}))
+    tagged = store.commit(REPO, "main", {"changed": "2", "lost": "3"})
+    for tag in ("v1.9", "v1.10"):
+        store.tag(REPO, tag, tagged)
+    bad = store.commit(REPO, "main", {"same": "0", "changed": "bad", "lost": None, "stray": "4"})
+    store.branch(REPO, "draft", "main")
+    tables = write_tables(tmp_path, **store.tables(), read_requests=[request(1, "file", ref=bad, path="changed")])
+
+    assert_same_rows(
+        branches.restore_branches(spark, tables, out).select("path", "tag", "seq", "change", "new_sha", "size"),
+        [
+            ("changed", "v1.9", 4, "modified", sha("2"), 1),
+            ("lost", "v1.9", 4, "added", sha("3"), 1),
+            ("stray", "v1.9", 4, "deleted", None, None),
+        ],
+    )
+    assert branches.restore_branches(spark, tables, out).isEmpty()
+    assert saved_counts(spark, tables, out) == {"blobs": 0, "file_changes": 3, "commits": 1, "branch_links": 0}
+    assert_soundly_extended(spark, tables, out)
+    assert reads.read_files(spark, tables, out).first().content == "bad"
+    assert live_files(spark, tables, out).where("path = 'stray'").first().branch == "draft"

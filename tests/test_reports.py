@@ -61,6 +61,7 @@ REPORTS = [
     (reads.read_files, reads_sql.READ_FILES),
     (reads.list_dir, reads_sql.LIST_DIR),
     (reads.last_commit, reads_sql.LAST_COMMIT),
+    (reads.index_store, reads_sql.STORE_INDEX),
     (reads.snapshot, reads_sql.SNAPSHOT),
     (reads.export_tag_snapshots, reads_sql.EXPORT_TAG_SNAPSHOTS),
     (contents.encode_contents, contents_sql.ENCODE_CONTENTS),
@@ -73,6 +74,7 @@ REPORTS = [
     (writes.apply_changes, writes_sql.APPLY_CHANGES),
     (branches.create_branches, branches_sql.CREATE_BRANCHES),
     (branches.delete_branches, branches_sql.DELETE_BRANCHES),
+    (branches.restore_branches, branches_sql.RESTORE_BRANCHES),
     (branches.propose_changes, branches_sql.PROPOSE_CHANGES),
     (branches.proposal_diff, branches_sql.PROPOSAL_DIFF),
     (branches.competing_proposals, branches_sql.COMPETING_PROPOSALS),
@@ -85,6 +87,7 @@ REPORTS = [
     (history.walk_ancestry, history_sql.WALK_ANCESTRY),
     (maintenance.check_store, maintenance_sql.CHECK_STORE),
     (maintenance.collect_garbage, maintenance_sql.COLLECT_GARBAGE),
+    (maintenance.repack_store, maintenance_sql.REPO_INVENTORY),
     (maintenance.compact_history, maintenance_sql.COMPACT_HISTORY),
     (maintenance.storage_usage, maintenance_sql.STORAGE_USAGE),
     (maintenance.approx_hot_reads, maintenance_sql.HOT_READS),

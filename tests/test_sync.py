@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from tests.checks import assert_soundly_extended, saved_counts
 from tests.rows import dataset, download, link, poll
-from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, catalog, read_rows, sha, write_tables
+from tests.tables import (
+    StoreBuilder,
+    assert_matches_sql,
+    assert_same_rows,
+    catalog,
+    read_rows,
+    sha,
+    write_rows,
+    write_tables,
+)
 from tideline import cli
 from tideline.operators import commits, payloads
 from tideline.plans import catalogs, reads, reads_sql, releases, sync, sync_sql
@@ -140,6 +149,18 @@ def test_live_sync_downloads_only_what_is_new(spark, tmp_path, out, store):
     assert_same_rows(work["downloads"].select("content"), [("id\r\né\r\n",), (None,), (None,)])
 
 
+def test_recorded_answers_count_only_when_named_and_datasets_go_by_id(spark, tmp_path, store):
+    datasets = [dataset(n, data_dir="shared", source_url=f"https://portal.example/{n}") for n in range(6)]
+    answers = [{"url": row["source_url"], "http_status": 200, "body": catalog(link("a.csv"))} for row in datasets[1:]]
+    answers.append({"url": link("a.csv")["url"], "http_status": 200, "body": ""})
+    tables = write_tables(tmp_path, **store, datasets=datasets)
+    write_rows(tmp_path / "portal_answers.parquet", "portal_answers", answers)
+
+    statuses = [row.status for row in sync.sync_recorded_answers(spark, tables).orderBy("dataset_id").collect()]
+    assert statuses == ["source_error", "committed", *["up_to_date"] * 4]
+    assert {row.status for row in sync.sync_live_sources(spark, tables, schemes="none").collect()} == {"source_error"}
+
+
 def test_only_committed_contents_are_hashed(spark, tmp_path, out, store, monkeypatch):
     def hash_unless_spare(content):
         return F.when(F.col(content) == "spare", F.raise_error("hashed in vain")).otherwise(F.sha2(content, 256))

@@ -1,5 +1,7 @@
 """Write requests: what they save, alone, repeated and at the same time."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from tests.checks import assert_soundly_extended, saved_counts
@@ -104,6 +106,35 @@ def test_deleting_an_absent_path_counts_but_saves_no_change(spark, tmp_path, out
     assert_same_rows(saved.select("seq", "path"), [(2, "new"), (3, "new"), (3, "stored")])
 
 
+@pytest.mark.parametrize("operation", [None, "delete"])
+def test_stored_changes_are_read_only_for_deletions(spark, tmp_path, operation):
+    store = StoreBuilder()
+    store.commit(REPO, "main", {"a": "1"})
+    files = [{"path": "a", "content": "2", "operation": operation}]
+    tables = write_tables(tmp_path, **store.tables(), write_requests=[request(1, "commit", "main", files=files)])
+    # This damage is made up for the test: any scan of the table fails.
+    (tmp_path / "file_changes.parquet").write_text("not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE") if operation else nullcontext():
+        assert writes.commit_files(spark, tables).first().seq == 2
+
+
+def test_a_single_file_write_lands_on_a_head_that_has_moved(spark, tmp_path, out, monkeypatch):
+    store, publish = StoreBuilder(), OutputFolder.publish
+    store.commit(REPO, "main", {})
+    requests = [request(number, "create", "main", path=path, content="1") for number, path in enumerate("ab")]
+    requests.append(request(2, "commit", "main", files=[{"path": "a", "content": "2"}]))
+    tables = write_tables(tmp_path, **store.tables(), write_requests=requests)
+
+    def publish_after_a_rival(output, *batches):
+        monkeypatch.setattr(OutputFolder, "publish", publish)
+        writes.commit_files(spark, tables, out)
+        publish(output, *batches)
+
+    monkeypatch.setattr(OutputFolder, "publish", publish_after_a_rival)
+    report = writes.create_files(spark, tables, out)
+    assert_same_rows(report.select("request_id", "status", "seq"), [(0, "already_exists", None), (1, "ok", 3)])
+
+
 def test_edits_carry_the_hash_that_they_read(spark, tmp_path, out):
     store = StoreBuilder()
     store.commit(REPO, "main", {"a": "1", "b": "2"})
