@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, prose, table
 from tests.tables import assert_same_rows, read_rows, sample_dir
 from tideline.llm import reports
 from tideline.llm.token_alignment import count_links, score_alignments, with_alignment
-from tideline.llm.token_groups import TokenizerPair, group_cuts
+from tideline.llm.token_groups import TokenizerPair, group_ends
 from tideline.llm.tokenizer import BYTE_OF_LETTER
 
 PIECES = [
@@ -76,7 +76,7 @@ def brute_force(rows: list[tuple], groups_of) -> tuple[list[tuple], list[tuple]]
 
 
 def test_cuts_are_where_both_sides_end():
-    assert group_cuts([2, 1, 3, 1], [3, 1, 1, 1, 1]) == [(0, 0), (2, 1), (3, 4), (4, 5)]
+    assert group_ends([2, 1, 3, 1], [3, 1, 1, 1, 1]) == ([1, 2, 3], [0, 3, 4])
 
 
 def test_groups_equal_those_of_whole_texts(spark, tokenizers, groups_of):

@@ -33,7 +33,7 @@ def with_alignment(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        aligner = Aligner(tokenizers)
+        aligner = Aligner.of(tokenizers)
         return lambda texts: pa.StructArray.from_arrays(list(aligner.align(texts).sides()), _SIDES)
 
     return docs.withColumn("alignment", map_texts("text", ", ".join(f"{name} array<int>" for name in _SIDES), start))
@@ -47,7 +47,7 @@ def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(tokenizers)
+        aligner = Aligner.of(tokenizers)
         for batch in batches:
             for rows in slices(utf8(batch["text"])[1]):
                 yield _holders(aligner.align(batch["text"][rows]))
@@ -79,9 +79,8 @@ def score_alignments(
     shared = docs.sparkSession.sparkContext.broadcast(_commonest(counts, max_shared_pairs))
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        aligner = Aligner(tokenizers)
-        numerals = aligner.numerals()
-        return lambda texts: _scores(aligner.align(texts), numerals, *shared.value)
+        aligner = Aligner.of(tokenizers)
+        return lambda texts: _scores(aligner.align(texts), aligner.numerals, *shared.value)
 
     fields = [f"{name} long" for name in _FIGURES] + ["groups_sha256 string, rare array<struct<pair long, times long>>"]
     scored = docs.select("doc_id", map_texts("text", ", ".join(fields), start).alias("scores"))

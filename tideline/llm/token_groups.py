@@ -5,10 +5,10 @@ form a group. Both tokenizers always end a token between words, so each distinct
 """
 
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, count, pairwise
+from functools import cached_property, lru_cache
+from itertools import accumulate, chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +24,7 @@ DEFAULT_PIECES = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # SentencePiece puts a space before whatever it encodes. This character, which joins no piece, keeps it off the word.
 _FENCE = "\n"
+_WORDS_PER_CALL = 16
 
 # A token is held as its id times four, plus these: whether it is B's, and whether it is its side's last in the group.
 _OF_B, _LAST = 2, 1
@@ -51,10 +52,11 @@ class TokenizerPair:
         return cls(read_vocabulary(vocabulary_path), pieces)
 
 
-def group_cuts(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> list[tuple[int, int]]:
-    """For two sequences of token sizes: how many tokens of each lie before every offset at which both have an end."""
-    a_index, b_index = (dict(zip(accumulate(sizes, initial=0), count())) for sizes in (a_sizes, b_sizes))
-    return [(a_index[end], b_index[end]) for end in sorted(a_index.keys() & b_index.keys())]
+def group_ends(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> tuple[list[int], list[int]]:
+    """For two sequences of token sizes: the index in each of the tokens that end where both have an end."""
+    a_index, b_index = (dict(zip(accumulate(sizes), count())) for sizes in (a_sizes, b_sizes))
+    common = sorted(a_index.keys() & b_index.keys())
+    return list(map(a_index.get, common)), list(map(b_index.get, common))
 
 
 @dataclass(frozen=True)
@@ -125,19 +127,27 @@ class AlignedTexts:
 
 
 class Aligner(ByteTokenizer):
-    """Encodes a space and the text by A, and the text by B, which adds the space itself. Make one per task."""
+    """Encodes a space and the text by A, and the text by B, which adds the space itself. Get one by `of`."""
 
     def __init__(self, pair: TokenizerPair):
         super().__init__(pair.vocabulary)
         self.library.encode_special_tokens = True
         self._pieces = SentencePieceProcessor(model_proto=pair.pieces)
-        self._fence_tokens = len(self._pieces.encode(_FENCE))
-        self._piece_spellings = list(map(self._spell_piece, range(len(self._pieces))))
+        self._fence_id = self._pieces.encode(_FENCE)[-1]
+        piece_spellings = list(map(self._spell_piece, range(len(self._pieces))))
+        self._both_spellings = [pa.array(own, pa.large_binary()) for own in (self.spellings, piece_spellings)]
         self._inside_piece = np.zeros((256, 256), bool)
-        for neighbours in {two for spelling in self._piece_spellings for two in pairwise(spelling)}:
+        for neighbours in {two for spelling in piece_spellings for two in pairwise(spelling)}:
             self._inside_piece[neighbours] = True
-        self._memo = Memo(pair, self._align_words, pa.large_binary())
+        self._pair = pair
 
+    @staticmethod
+    @lru_cache(maxsize=1)
+    def of(pair: TokenizerPair) -> "Aligner":
+        """Loading takes a second, so the tasks that one process runs share the result."""
+        return Aligner(pair)
+
+    @cached_property
     def numerals(self) -> pa.Array:
         """Every token's decimal id and the separator that follows it, for `AlignedTexts.written_out`."""
         return pa.array([f"{n}{mark}" for n in range(max(self.size, len(self._pieces))) for mark in _SEPARATORS])
@@ -153,7 +163,7 @@ class Aligner(ByteTokenizer):
         encoded = from_utf8(data, cuts).dictionary_encode()
         words, word_offsets = encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
-        packed = self._memo(encoded.dictionary)
+        packed = Memo(self._pair, self._align_words, pa.large_binary())(encoded.dictionary)
         is_misspelled = pc.binary_length(packed).to_numpy() == 0
         if is_misspelled.any():
             is_sound = np.diff(offsets_of(is_misspelled[words])[word_offsets]) == 0
@@ -165,17 +175,36 @@ class Aligner(ByteTokenizer):
         piece = self._pieces.id_to_piece(piece_id)
         return bytes.fromhex(piece[3:5]) if self._pieces.is_byte(piece_id) else piece.replace(_SPACE_MARK, " ").encode()
 
-    def _align_words(self, words: list[str]) -> Iterator[bytes]:
-        """Each word's tokens, group by group; none if a side misspells it."""
-        fenced = self._pieces.encode([_FENCE + word for word in words], num_threads=1) if words else []
-        for word, packed, b_ids in zip(words, self._encode_words(words), fenced):
-            a_ids, b_ids = array("i", packed), b_ids[self._fence_tokens :]
-            a_bytes, b_bytes = [self.spellings[n] for n in a_ids], [self._piece_spellings[n] for n in b_ids]
-            tokens = []
-            if b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
-                a_tokens, b_tokens = [n << 2 for n in a_ids], [n << 2 | _OF_B for n in b_ids]
-                for (a_start, b_start), (a_end, b_end) in pairwise(group_cuts(map(len, a_bytes), map(len, b_bytes))):
-                    a_tokens[a_end - 1] |= _LAST
-                    b_tokens[b_end - 1] |= _LAST
-                    tokens += a_tokens[a_start:a_end] + b_tokens[b_start:b_end]
-            yield array("i", tokens).tobytes()
+    def _encode_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """B's ids of the words, end to end, and their offsets. Fences, found again by counting, keep them apart."""
+        runs = [words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL)]
+        encoded = self._pieces.encode([_FENCE + _FENCE.join(run) for run in runs], num_threads=1)
+        ids = np.fromiter(chain.from_iterable(own[1:] for own in encoded), np.int32)
+        breaks = np.append(np.flatnonzero(ids == self._fence_id), len(ids))
+        fences = breaks[offsets_of([1 + word.count(_FENCE) for word in words])]
+        return np.delete(ids, fences[:-1]), fences - np.arange(len(fences))
+
+    def _align_words(self, words: list[str]) -> pa.Array:
+        """Each word's tokens, group by group, as bytes; none if a side misspells it."""
+        if not words:
+            return pa.array([], pa.large_binary())
+        packed, ends = utf8(pa.array(self._encode_words(words), pa.large_binary()))
+        sides = [(packed.view(np.int32), ends // 4), self._encode_pieces(words)]
+
+        is_sound, sizes, written = np.ones(len(words), bool), [], pa.array(words, pa.large_string())
+        for (ids, offsets), spellings in zip(sides, self._both_spellings):
+            spelled, ends = utf8(spellings.take(ids))
+            is_sound &= pc.equal(from_utf8(spelled, ends[offsets]), written).to_numpy(zero_copy_only=False)
+            sizes.append(np.diff(ends))
+
+        # Both sides end a token with each sound word, so those can be aligned as if they were one text.
+        kept = [is_sound[owners(offsets)] for _, offsets in sides]
+        lasts = group_ends(*(own[keep].tolist() for own, keep in zip(sizes, kept)))
+        tokens, groups = [], []
+        for (ids, _), keep, last, side in zip(sides, kept, lasts, (0, _OF_B)):
+            is_last = np.bincount(np.array(last, int), minlength=keep.sum()).astype(np.int32)
+            tokens.append(ids[keep] << 2 | side | is_last)
+            groups.append(np.cumsum(is_last) - is_last)
+        by_group = np.concatenate(tokens)[np.argsort(np.concatenate(groups), kind="stable")]
+        offsets = offsets_of(4 * is_sound * sum(np.diff(own) for _, own in sides))
+        return from_utf8(by_group, offsets).view(pa.large_binary())
