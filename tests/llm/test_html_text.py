@@ -1,9 +1,15 @@
 """Main text of pages in several layouts. The pages are made up."""
 
+import html
+import re
+from random import Random
+
 import pytest
 
 from tests.llm.corpus import prose, table
-from tideline.llm.html_text import main_text, with_main_text
+from tests.tables import assert_same_rows, read_rows, sample_dir
+from tideline.llm import reports
+from tideline.llm.html_text import TagPath, main_text, with_main_text
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 25)
 BODY = f"<p>{ONE}</p><h2>More</h2><p>Yes.</p><ul><li>one<li>two</ul><blockquote><p>{TWO}</blockquote>"
@@ -33,6 +39,60 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page, 0.4).split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    ("page", "lines"),
+    [
+        (f"<article><h1>T</h1><p>He met <a class='related-link'>her</a>. {ONE}", ["T", f"He met her. {ONE}"]),
+        ("<p>The <span class='share-price'>share price</span> fell", ["The share price fell"]),
+        (
+            f"<article><h1>T</h1><p>{ONE}<section id='social-impact'><h2 id='related-work'>W</h2><p>Yes.</section>",
+            ["T", ONE, "W", "Yes."],
+        ),
+        (f"<article class='post category-social'><h2>T</h2><p>{ONE}</article><div>{OTHER}</div>", ["T", ONE]),
+        (f"<h1>T</h1><div class='content has-sidebar'><p>{ONE}<p>{TWO}</div>", ["T", ONE, TWO]),
+        (f"<article><h1>T</h1><p>{ONE}<p>{TWO}<div class='code'><pre>x = 1</pre></div>", ["T", ONE, TWO, "x = 1"]),
+    ],
+    ids=["link", "span", "section", "article", "wrapper", "listing"],
+)
+def test_a_name_that_only_resembles_furniture_costs_no_text(page, lines):
+    assert main_text(page, 0.4).split("\n") == lines
+
+
+@pytest.mark.parametrize("comments", [COMMENTS, f"<h3>Kommentare</h3><p>{OTHER}<p>{OTHER}"], ids=["long", "short"])
+def test_ratios_remove_furniture_whose_names_say_nothing(monkeypatch, comments):
+    page = f"""<article><h1>Title</h1><div class='werbung'>{prose(5, 12)}</div>{BODY}
+        <div class='reklame'>{OTHER}</div><div class='kommentare'>{comments}</div></article>"""
+    assert main_text(page, 0.4).split("\n") == LINES
+    monkeypatch.setattr(TagPath, "fused", lambda path: 1.0)
+    assert main_text(LAYOUTS["no headline"].replace(BODY, f"<p>{ONE}"), 0.4).endswith("Call us.")
+
+
+def test_pages_without_hints_follow_the_plain_formula():
+    def score(texts: list[str]) -> float:
+        length, marks = sum(map(len, texts)), sum(text.count(".") for text in texts)
+        return (length**2 / len(texts) * (1 + marks) * (1 + marks / len(texts))) ** 0.25
+
+    for seed in range(50):
+        random = Random(seed)
+        sizes = random.sample(range(1, 7), 4)
+        parts = [[prose(seed, random.randint(1, 20 * size)) for _ in range(size)] for size in sizes]
+        page = "".join(f"<div class='{name}'><p>{'<p>'.join(texts)}</div>" for name, texts in zip("wxyz", parts))
+        for threshold in (0, 0.4, 0.999):
+            kept = [text for texts in parts if score(texts) >= threshold * max(map(score, parts)) for text in texts]
+            assert main_text(page, threshold).split("\n") == kept
+
+
+def test_sample_pages_give_their_articles_with_and_without_markup_that_says_so(spark):
+    tables, expected = sample_dir("sf0.01"), []
+    for row in read_rows(tables, "pages"):
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1])
+        texts = (html.unescape(re.sub("</?b>", "", block.replace("<br>", " "))).split() for block in blocks)
+        text = "\n".join(" ".join(words) for words in texts if words)
+        expected.append((row["page_id"], row["url"], text, len(text)))
+        assert main_text(row["html"].replace("article>", "div>").replace(' class="ad"', ""), 0.4) == text
+    assert_same_rows(reports.page_texts(spark, tables), expected)
+
+
 def test_references_white_space_and_broken_markup():
     page = """<article><h1>A &amp; B</h1><script>var end = "</p>";</script><!-- <p>no</p> --><![odd]>
         <p><b>caf&eacute;\n  au<br>lait&#33;<p>un<i>broken</i> <a href=x>link</a> &lt;b&gt;</div>
@@ -43,7 +103,7 @@ def test_references_white_space_and_broken_markup():
 def test_odd_rows(spark):
     pages = [None, "", f"<nav>{MENU}</nav><footer>{OTHER}</footer>", "plain", "plain"]
     pages += ["<div>" * 20_000 + "deep", f"<p>{ONE}" * 3000]
-    rows = table(spark, [(None, html, "old") for html in pages], "page_id long, html string, text string")
+    rows = table(spark, [(None, page, "old") for page in pages], "page_id long, html string, text string")
     texts = [row.text for row in with_main_text(rows).collect()]
     assert texts == ["", "", "", "plain", "plain", "deep", "\n".join([ONE] * 3000)]
     assert with_main_text(rows.limit(0)).collect() == []

@@ -1,62 +1,66 @@
-"""The visible text blocks of a page, each with its root-to-leaf tag path."""
+"""The visible text blocks of a page, with the elements around them and what their markup hints at."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements by the part that they play in a page. All others are inline.
-_CONTAINERS = frozenset("article aside body center dialog div fieldset footer form html main menu nav td".split())
+CONTAINERS = frozenset("article aside body center dialog div fieldset footer form html main menu nav td".split())
 _TEXT_BLOCKS = frozenset(
     """address blockquote caption dd details dl dt figcaption figure header hgroup hr li ol p pre section summary table
     tbody tfoot th thead tr ul""".split()
 )
-_BLOCKS = HEADINGS | _CONTAINERS | _TEXT_BLOCKS
+_BLOCKS = HEADINGS | CONTAINERS | _TEXT_BLOCKS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_EXHIBITS = frozenset("blockquote figure pre".split())
+
+# How likely text is to be content if a tag calls it furniture, if a whole name does, and if only part of a name does.
+_BY_TAG, _BY_NAME, DOUBTFUL = 0.001, 0.01, 0.5
 
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Words by which a class, id or role usually names page furniture.
+# Words by which a class, id or role usually names page furniture, and those that say only where or what shape it is.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog disclaimer footer masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container content form global icons inline inner item
+    items js left links list main page panel post posts primary reader right secondary section site slot stories text
+    thread top unit user wrap wrapper""".split()
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Browsers read `<![` as the start of a comment, but Python's parser refuses most such sections.
 _MARKED_SECTION = re.compile(r"<!\[")
 
 
-@dataclass(eq=False)
-class TagPath:
-    """A chain of block tags from the root. Its `region` is the path of the container in which its text stands."""
-
-    tag: str
-    parent: "TagPath | None" = None
-    label: str = ""
-    has_children: bool = False
-    region: "TagPath" = field(init=False, repr=False)
-
-
 @dataclass(eq=False)
 class Element:
-    """An element, which holds the blocks numbered from `first` up to `end`. `box` is the nearest block element."""
+    """An element, which holds the blocks numbered from `first` up to `end`. `box` is the nearest block element.
+
+    `label` tells containers of different classes apart, and `hint` is 1 unless it or what is around it looks like
+    page furniture.
+    """
 
     tag: str
-    path: TagPath
     parent: "Element | None"
     first: int
     end: int = 2**62
+    label: str = ""
+    hint: float = 1.0
     unseen: bool = False
-    furniture: bool = False
     has_headline: bool = False
+    has_boxes: bool = False
     box: "Element" = field(init=False, repr=False)
 
     def holds(self, block: "Block") -> bool:
@@ -65,51 +69,50 @@ class Element:
 
 @dataclass(frozen=True)
 class Block:
+    """`is_exhibit` says whether the text is part of a quotation, figure or listing."""
+
     number: int
     element: Element
-    path: TagPath
     text: str
     link_chars: int
+    is_exhibit: bool
 
 
 class Page(HTMLParser):
-    """Reads a page in one pass, closing what browsers would close, and skipping what they would not show."""
+    """Reads a page in one pass, closing what browsers would close, and skipping what they would not show.
+
+    `boxes` has the block elements below the `root`, parents first, and `blocks` their texts in page order.
+    """
 
     def __init__(self, html: str):
         super().__init__()
-        self._root = self._top = Element("", TagPath(""), None, 0)
-        self._root.box, self._root.path.region = self._root, self._root.path
-        self._paths: dict[tuple, TagPath] = {}
-        self._boxes: list[Element] = []
-        self._blocks: list[Block] = []
+        self.root = self._top = Element("", None, 0)
+        self.root.box = self.root
+        self.boxes: list[Element] = []
+        self.blocks: list[Block] = []
         self._chars_before = [0]
         self._open = Counter()
         self._pieces, self._link_chars = [], 0
         self.feed(_MARKED_SECTION.sub("<! [", html))
         self.close()
         self._end_block()
-
-    def content_blocks(self) -> list[Block]:
-        """The blocks outside page furniture. A wrapper around the headline and most of the text is not furniture."""
-        for path in self._paths.values():
-            is_region = path.tag in _CONTAINERS and (path.has_children or path.label or path.tag not in ("div", "td"))
-            path.region = path if is_region else path.parent.region
-        for box in self._boxes:
+        for box in self.boxes:
+            # A wrapper around the headline and most of the text is not furniture, whatever it is called.
             wraps_page = box.has_headline and box.tag != "header" and 2 * self._chars(box) > self._chars_before[-1]
-            box.furniture = box.furniture and not wraps_page or box.parent.box.furniture
-        return [block for block in self._blocks if not block.element.furniture]
+            box.hint = min(1.0 if wraps_page else box.hint, box.parent.box.hint)
 
-    def article(self, blocks: list[Block]) -> tuple[Element, bool]:
-        """The element that seems to hold the article, and whether the markup leaves no doubt of it."""
-        at = next((at for at, block in enumerate(blocks) if block.path.tag == "h1" and not block.link_chars), None)
-        boxes = [box for box in self._boxes if box.tag in _CONTAINERS and not box.furniture and self._chars(box)]
+    def article(self) -> tuple[Element, bool]:
+        """The element that seems to hold the article, and whether the markup leaves little doubt of it."""
+        blocks = [block for block in self.blocks if block.element.hint >= DOUBTFUL]
+        at = next((at for at, block in enumerate(blocks) if block.element.tag == "h1" and not block.link_chars), None)
+        boxes = [box for box in self.boxes if box.tag in CONTAINERS and box.hint >= DOUBTFUL and self._chars(box)]
         around = [] if at is None else [box for box in reversed(boxes) if box.holds(blocks[at])]
         if headed := next((box for box in around if box.tag == "article"), None):
             return headed, True
         for tag in ("article", "main"):
             if largest := max((box for box in boxes if box.tag == tag), key=self._chars, default=None):
                 return largest, largest in around
-        return next((box for box in around if box.holds(blocks[min(at + 1, len(blocks) - 1)])), self._root), False
+        return next((box for box in around if box.holds(blocks[min(at + 1, len(blocks) - 1)])), self.root), False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if is_block := tag in _BLOCKS:
@@ -123,25 +126,16 @@ class Page(HTMLParser):
             return
 
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)]
-        in_article = self._open["article"] or self._open["main"]
-        named = not _FURNITURE_WORDS.isdisjoint(words) or "header" in words and not in_article
         hidden = tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-
         parent = self._top
-        self._top = element = Element(tag, parent.path, parent, len(self._blocks))
-        self._open[tag] += 1
+        self._top = element = Element(tag, parent, len(self.blocks), unseen=parent.unseen or hidden)
         element.box = element if is_block else parent.box
-        element.unseen = parent.unseen or hidden or named and not is_block and not self._open["pre"]
         if is_block:
-            # Containers of different classes play different parts, and so lie on different paths.
-            label = " ".join(words[:2]) if tag in _CONTAINERS else ""
-            element.path = self._paths.setdefault((parent.path, tag, label), TagPath(tag, parent.path, label))
-            parent.path.has_children = True
-            by_tag = tag in _FURNITURE and not (tag == "header" and in_article)
-            element.furniture = by_tag or named and tag not in ("html", "body", "main")
-            self._boxes.append(element)
+            names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+            element.label, element.hint = _read_names(tag, names, bool(self._open["article"] or self._open["main"]))
+            parent.box.has_boxes = True
+            self.boxes.append(element)
+        self._open[tag] += 1
         if tag in ("h1", "main"):
             while element and not element.has_headline:
                 element.has_headline, element = True, element.parent
@@ -151,7 +145,7 @@ class Page(HTMLParser):
             element = self._top
             if element.box is element and not element.unseen:
                 self._end_block()
-            element.end, self._top = len(self._blocks), element.parent
+            element.end, self._top = len(self.blocks), element.parent
             self._open[element.tag] -= 1
             if element.tag == tag:
                 return
@@ -163,11 +157,25 @@ class Page(HTMLParser):
                 self._link_chars += len(data.strip())
 
     def _chars(self, box: Element) -> int:
-        return self._chars_before[min(box.end, len(self._blocks))] - self._chars_before[box.first]
+        return self._chars_before[min(box.end, len(self.blocks))] - self._chars_before[box.first]
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            box = self._top.box
-            self._blocks.append(Block(len(self._blocks), box, box.path, text, self._link_chars))
+            is_exhibit = any(map(self._open.get, _EXHIBITS))
+            self.blocks.append(Block(len(self.blocks), self._top.box, text, self._link_chars, is_exhibit))
             self._chars_before.append(self._chars_before[-1] + len(text))
         self._pieces, self._link_chars = [], 0
+
+
+@lru_cache(maxsize=1024)
+def _read_names(tag: str, names: str, in_article: bool) -> tuple[str, float]:
+    """The label and the hint of a block element with these classes, ids and roles. An article's header is its own."""
+    split = [[word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)] for name in names.split()]
+    label = " ".join([word for words in split for word in words][:2]) if tag in CONTAINERS else ""
+    if tag in _FURNITURE and not (tag == "header" and in_article):
+        return label, _BY_TAG
+    telling = _FURNITURE_WORDS if in_article else _FURNITURE_WORDS | {"header"}
+    rests = [set(words) - telling - _LAYOUT_WORDS - {""} for words in split if not telling.isdisjoint(words)]
+    if not rests or tag in ("html", "body", "main"):
+        return label, 1.0
+    return label, DOUBTFUL if all(rests) else _BY_NAME

@@ -4,25 +4,30 @@ After Wu et al., "Web News Extraction via Path Ratios" (2013). The paragraphs of
 paths, which hold long, punctuated text, while page furniture is scattered over many paths with little of either.
 Length and punctuation are summed per path, fused into one score, smoothed over neighbouring paths and thresholded.
 Paths are chosen, not blocks, so a paragraph of one word stays with its article.
+
+Every visible block is scored. What tags, names and the place of the headline suggest only weights the scores.
 """
 
 import re
-from collections import Counter, defaultdict
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tideline.llm.batches import map_texts, strings
-from tideline.llm.html_blocks import HEADINGS, Block, Page, TagPath
+from tideline.llm.html_blocks import CONTAINERS, DOUBTFUL, HEADINGS, Element, Page
 
 # Sentence and clause marks of the Latin, Arabic, Devanagari and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?…،؟।。，、；：！？]")
 
-# How much of a region's score spreads to the regions around and inside it.
-_NEIGHBOUR_SHARE = 0.25
-# How much text counts outside the element that seems to be the article.
-_OUTSIDE_WEIGHT = 0.2
+# How much of a region's score spreads to the one around it, and to one inside it with and without a name of its own.
+_OUTWARD_SHARE, _NAMED_SHARE, _NAMELESS_SHARE = 0.25, 0.1, 0.5
+# How much text counts outside an article that the markup declares, and before and after one that it only suggests.
+_OUTSIDE_WEIGHT, _BEFORE_WEIGHT, _AFTER_WEIGHT = 0.01, 0.02, 0.1
+# A named region that opens after this much prose is likely to be appended to the article, and counts this much.
+_BODY_BLOCKS, _BODY_CHARS, _APPENDED_WEIGHT = 2, 200, 0.4
 
 
 def with_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -30,8 +35,8 @@ def with_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
     A path is content if its smoothed score reaches `threshold` times the page's best. Null or empty markup, and a page
     that is all furniture, give the empty text. Broken markup is read as far as it goes, and pages of any length or
-    depth are read whole. Paths that tie are all kept. Rows are independent, so repeated rows stay repeated. Other
-    columns pass through, except one named `text`, which is replaced.
+    depth are read whole. Paths that tie are all kept. Rows are independent, so repeated rows stay repeated and
+    no rows give none. Other columns pass through, except one named `text`, which is replaced.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -42,59 +47,110 @@ def with_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
 def main_text(html: str, threshold: float) -> str:
     page = Page(html)
-    blocks = page.content_blocks()
-    totals = _path_totals(page, blocks)
-    scores = _smoothed({path: total.fused() for path, total in totals.items()})
-    least = threshold * max(scores.values(), default=0)
-    chosen = {path for path, score in scores.items() if score >= least and totals[path].is_prose()}
+    paths = _tag_paths(page)
+    scores = _smoothed(list(dict.fromkeys(paths)))
+    # One character of plain text scores 1. Furniture does not become content for being the best that a page has.
+    least = threshold * max([1.0, *scores.values()])
 
-    # In page order, a heading takes the verdict on the block that it introduces.
+    # A heading also stays if the block that it introduces does.
     lines, keep = [], False
-    for block in reversed(blocks):
-        keep = block.path in chosen or keep and block.path.tag in HEADINGS and totals[block.path].weight > 0
-        if keep:
+    for block, path in zip(reversed(page.blocks), reversed(paths)):
+        introduces = keep and block.element.tag in HEADINGS and block.element.parent.box.hint >= DOUBTFUL
+        if keep := introduces or scores[path] >= least:
             lines.append(block.text)
     return "\n".join(reversed(lines))
 
 
-@dataclass
-class _PathTotal:
+@dataclass(eq=False)
+class TagPath:
+    """A chain of block tags from the root, with the totals of the text that ends on it.
+
+    Its `region` is the path of the container in which that text stands, and `elements` counts the elements on it.
+    """
+
+    parent: "TagPath | None" = None
+    label: str = ""
+    weight: float = 1.0
+    is_appended: bool = False
+    elements: int = 0
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     marks: int = 0
-    weight: float = 0.0
+    region: "TagPath" = field(init=False, repr=False)
 
     def fused(self) -> float:
         """The geometric mean of unlinked length, punctuation, and the ratio of each to the number of blocks."""
         length, marks = max(self.chars - self.link_chars, 0), self.marks
-        return self.weight * (length * (length / self.blocks) * (1 + marks) * (1 + marks / self.blocks)) ** 0.25
-
-    def is_prose(self) -> bool:
-        return self.weight > 0 and self.link_chars <= 0.6 * self.chars
-
-
-def _path_totals(page: Page, blocks: list[Block]) -> dict[TagPath, _PathTotal]:
-    article, certain = page.article(blocks)
-    totals = defaultdict(_PathTotal)
-    for block in blocks:
-        total = totals[block.path]
-        total.blocks += 1
-        total.chars += len(block.text)
-        total.link_chars += block.link_chars
-        total.marks += len(_PUNCTUATION.findall(block.text))
-        total.weight = max(total.weight, 1.0 if article.holds(block) else 0.0 if certain else _OUTSIDE_WEIGHT)
-    return totals
-
-
-def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
+        return (length * (length / self.blocks) * (1 + marks) * (1 + marks / self.blocks)) ** 0.25
+
+    def prior(self) -> float:
+        """Lists of links count for nothing. Appended regions count the less, the more they repeat, as comments do."""
+        appended = _APPENDED_WEIGHT / self.region.elements if self.is_appended else 1.0
+        return self.weight * appended * (self.link_chars <= 0.6 * self.chars)
+
+
+def _tag_paths(page: Page) -> list[TagPath]:
+    """The path of each block. Elements that differ in label or weight lie on different paths."""
+    (article, is_declared), blocks = page.article(), page.blocks
+    marks = [len(_PUNCTUATION.findall(block.text)) for block in blocks]
+    body_end = _end_of_opening(page, article, marks)
+    unexhibited = list(accumulate((not block.is_exhibit for block in blocks), initial=0))
+
+    def weight(box: Element) -> float:
+        if box in inside:
+            return box.hint
+        beside = _BEFORE_WEIGHT if box.first < article.first else _AFTER_WEIGHT
+        return box.hint * (_OUTSIDE_WEIGHT if is_declared else beside)
+
+    inside = {article}
+    root = TagPath(weight=weight(page.root))
+    root.region, known, path_of = root, {}, {page.root: root}
+    for box in page.boxes:
+        parent = path_of[box.parent.box]
+        if is_nested := box.parent.box in inside:
+            inside.add(box)
+        # A division is no more than a paragraph if it is nameless and has only text, or merely wraps an exhibit.
+        wraps_exhibit = unexhibited[box.first] == unexhibited[min(box.end, len(blocks))]
+        is_plain = box.tag in ("div", "td") and (wraps_exhibit or not (box.has_boxes or box.label))
+        is_region = box.tag in CONTAINERS and not is_plain
+        if (key := (parent, box.tag, box.label, is_region, weight(box))) not in known:
+            is_appended = parent.is_appended or is_nested and is_region and bool(box.label) and box.first >= body_end
+            known[key] = path = TagPath(parent, box.label, weight(box), is_appended)
+            path.region = path if is_region else parent.region
+        path_of[box] = known[key]
+        known[key].elements += 1
+
+    paths = [path_of[block.element] for block in blocks]
+    for block, path, own_marks in zip(blocks, paths, marks):
+        path.blocks += 1
+        path.chars += len(block.text)
+        path.link_chars += block.link_chars
+        path.marks += own_marks
+    return paths
+
+
+def _end_of_opening(page: Page, article: Element, marks: list[int]) -> int:
+    """The number of the first block after the article's opening paragraphs, if the page shows where it begins."""
+    paragraphs = chars = 0
+    for block in page.blocks[article.first : article.end] if article is not page.root else ():
+        if block.element.tag == "p" and block.element.hint >= DOUBTFUL and marks[block.number]:
+            paragraphs, chars = paragraphs + 1, chars + len(block.text)
+            if paragraphs >= _BODY_BLOCKS and chars >= _BODY_CHARS:
+                return block.number + 1
+    return len(page.blocks)
+
+
+def _smoothed(paths: list[TagPath]) -> dict[TagPath, float]:
     """Paths in one container pool their scores, and get a share from the best container directly around or inside."""
-    pooled, nearby = Counter(), Counter()
-    for path, score in scores.items():
-        pooled[path.region] += score
+    pooled, top_prior, nearby = Counter(), Counter(), Counter()
+    for path in paths:
+        pooled[path.region] += path.prior() * path.fused()
+        top_prior[path.region] = max(top_prior[path.region], path.prior())
     for region, score in list(pooled.items()):
         if region.parent:
-            around = region.parent.region
-            nearby[around] = max(nearby[around], score)
-            nearby[region] = max(nearby[region], pooled[around])
-    return {path: pooled[path.region] + _NEIGHBOUR_SHARE * nearby[path.region] for path in scores}
+            around, share = region.parent.region, _NAMED_SHARE if region.label else _NAMELESS_SHARE
+            nearby[around] = max(nearby[around], _OUTWARD_SHARE * score)
+            nearby[region] = max(nearby[region], share * pooled[around])
+    unweighted = {region: pooled[region] / (prior or 1) + nearby[region] for region, prior in top_prior.items()}
+    return {path: path.prior() * unweighted[path.region] for path in paths}
