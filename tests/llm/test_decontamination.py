@@ -1,11 +1,13 @@
 """Benchmark matches against the textbook edit-distance table."""
 
+import re
 from random import Random
 
 import pyarrow as pa
 
 from tests.llm.corpus import documents, prose, table, words
-from tests.tables import assert_same_rows
+from tests.tables import assert_same_rows, read_rows, sample_dir
+from tideline.llm import reports
 from tideline.llm.decontamination import benchmark_matches, drop_contaminated
 from tideline.llm.edit_search import PassageIndex, closest_passage
 
@@ -43,7 +45,7 @@ def test_matches_are_exact_and_reach_the_target_recall():
         for number, item in enumerate(items)
         for copy in range(10)
     ]
-    index = PassageIndex(pa.array(map(" ".join, items)), edit_share=0.2, recall=0.99, min_words=5)
+    index = PassageIndex(pa.array(map(" ".join, items)), edit_share=0.2, recall=0.99)
     results = index.search(pa.array(" ".join(text) for _, text in planted))
     for (_, text), found in zip(planted, results):
         assert all(edits == least_edits(items[item], text) <= len(items[item]) // 5 for item, edits, _ in found)
@@ -55,15 +57,40 @@ def test_matches_are_exact_and_reach_the_target_recall():
     assert len(hits) > 450 and sum(hits) >= 0.98 * len(hits)
 
 
+def test_very_long_items_are_found_by_their_pieces_and_verified_whole():
+    random, item = Random(0), words(1, 5000)
+    index = PassageIndex(pa.array([" ".join(item)]), edit_share=0.2, recall=0.99)
+    copies = [words(2, 37 * copy) + edited(item, 1000, random) for copy in range(20)]
+    *found, partial = index.search(pa.array(map(" ".join, [*copies, item[:3900]])))
+    assert all(len(matches) == 1 and 800 < matches[0][1] <= 1000 for matches in found) and not partial
+
+
+def test_the_report_equals_the_textbook_table(spark):
+    def split(row: dict) -> list[str]:
+        return re.findall(r"[^\W_]+", row["text"].casefold())
+
+    tables, expected = sample_dir("sf0.001"), []
+    items = {row["item_id"]: split(row) for row in read_rows(tables, "benchmark")}
+    for row in read_rows(tables, "documents"):
+        known = set(text := split(row))
+        near = {key: item for key, item in items.items() if 5 * sum(word not in known for word in item) <= len(item)}
+        found = [(edits, key) for key, item in near.items() if 5 * (edits := least_edits(item, text)) <= len(item)]
+        expected.append((row["doc_id"], bool(found), len(found), *min(found, default=(None, None))))
+    assert any(row[1] for row in expected)
+    assert_same_rows(reports.contamination(spark, tables), expected)
+
+
 def test_odd_documents_and_items_in_several_blocks(spark):
     first, second, chinese = prose(1, 20), prose(2, 40), "天地玄黄宇宙洪荒日月盈昃"
-    items = table(spark, [(1, first), (1, first), (None, second), (3, chinese), (4, None), (5, ""), (6, "the")], ITEMS)
+    items = [(1, first), (1, first), (None, second), (3, chinese), (4, None), (5, ""), (6, "the end"), (7, "Lone")]
+    items = table(spark, items, ITEMS)
     clean = [(1, None), (2, ""), (3, "the " + prose(3, 200)), (4, prose(2, 20)), (5, "shares an id")]
     leaking = [(5, first.upper().replace(" ", " |\n")), (None, f"{prose(4, 50_000)} {second}")]
-    leaking += [(7, f"曰{chinese}。")] * 2
+    leaking += [(7, f"曰{chinese}。")] * 2 + [(8, "So, THE end."), (9, "a lone word")]
     docs = table(spark, clean + leaking)
     matches = benchmark_matches(docs, items, block_bytes=200).drop("row")
-    assert_same_rows(matches, [(5, 1, 20, 0, 20), (None, None, 40, 0, 50_040), *[(7, 3, 12, 0, 13)] * 2])
+    short = [(8, 6, 2, 0, 3), (9, 7, 1, 0, 2)]
+    assert_same_rows(matches, [(5, 1, 20, 0, 20), (None, None, 40, 0, 50_040), *[(7, 3, 12, 0, 13)] * 2, *short])
     assert_same_rows(drop_contaminated(docs, items), table(spark, clean))
 
 

@@ -24,26 +24,26 @@ def benchmark_matches(
     benchmark: DataFrame,
     edit_share: float = 0.2,
     recall: float = 0.99,
-    min_words: int = 5,
-    block_bytes: int = 2 * 2**20,
+    block_bytes: int = 24 * 2**20,
 ) -> DataFrame:
     """One row per document and item of `benchmark` (`item_id`, `text`) that it holds.
 
     A passage matches if at most `edit_share` of the item's words have to be inserted, deleted or replaced to make it,
     whatever the case, punctuation and spacing. Every match is verified exactly. Unedited copies are always found, those
     with the most edits allowed with a chance of about `recall`, and those between more often. The corpus is scanned
-    once per `block_bytes` of benchmark text.
+    once per `block_bytes` of benchmark text, and each task holds an index of about ten times that size.
 
     Columns: `doc_id`, `item_id`, `item_words`, the least number of `edits`, `end_word` (the words up to the end of the
-    first such passage) and the `row` key of `rows.row_key`. Null and empty texts match nothing, nor do items of fewer
-    than `min_words` words. Long texts are searched whole. Repeated documents match once each, repeated items count
+    first such passage) and the `row` key of `rows.row_key`. Null and empty texts and items match nothing, and an empty
+    table gives no rows. Items of every length count: one too short for an edit matches wherever it stands verbatim,
+    even if it is a single word. Long texts are searched whole. Repeated documents match once each, repeated items count
     once, null ids are carried along, and other columns are ignored.
     """
-    if not 0 <= edit_share < 0.5:
-        raise ValueError("edit_share must be at least 0 and below 0.5")
+    if not (0 <= edit_share < 0.5 and 0 < recall < 1):
+        raise ValueError("edit_share must be at least 0 and below 0.5, and recall between 0 and 1")
     found = None
     for items in _blocks(benchmark, block_bytes):
-        index = PassageIndex(pa.array([item.text for item in items], pa.string()), edit_share, recall, min_words)
+        index = PassageIndex(pa.array([item.text for item in items], pa.string()), edit_share, recall)
         matches = stage(_scan(docs, index, [item.item_id for item in items]))
         found = matches if found is None else found.unionByName(matches)
     return found

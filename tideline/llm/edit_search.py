@@ -4,6 +4,9 @@ The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016) walks over a seque
 word, and a random function of the step and that word says whether to move on. Walks over similar sequences fall back
 into step after an edit, so a small edit distance becomes a small Hamming distance, which is found by sampling a few
 coordinates many times over (Zhang and Zhang, "EmbedJoin", 2017).
+
+Long items are indexed piece by piece. If a passage has at most some share of an item's words edited, that is also true
+of one of its pieces, and meeting that piece leads to the whole item being verified.
 """
 
 import math
@@ -16,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tideline.llm.batches import Words, from_utf8, mix, ranges, utf8
+from tideline.llm.batches import Words, from_utf8, mix, offsets_of, owners, ranges, slices, utf8
 
 # Items are grouped by length. The longest of a group is this many times as long as the window that stands for them.
 _SIZE_RATIO = 1.25
+_PIECE_WORDS = 80
 _COORDINATES = 3
 _SAMPLES_PER_WALK = 4
-_MAX_WALKS = 1024
 _TRIALS = 500
 _CELLS_PER_STEP = 2**21
 
@@ -48,11 +51,11 @@ class Walks:
     @classmethod
     def draw(cls, width: int, count: int) -> "Walks":
         """A walk moves on half of the time, so it covers its window in twice as many steps as that has words."""
-        random, steps = np.random.default_rng(width), 2 * width
-        multipliers = random.integers(2**32, size=(steps, _MAX_WALKS, 1), dtype=np.uint32) | 1
+        moves, samples, steps = np.random.default_rng([width, 0]), np.random.default_rng([width, 1]), 2 * width
+        multipliers = moves.integers(2**32, size=(count, steps), dtype=np.uint32) | 1
         # Each coordinate comes from a stretch of its own, since neighbouring steps often repeat one word.
-        stretch = np.arange(_COORDINATES)[:, None, None] + random.random((_COORDINATES, _MAX_WALKS, _SAMPLES_PER_WALK))
-        return cls(multipliers[:, :count], (stretch[:, :count] * steps / _COORDINATES).astype(int))
+        stretch = np.arange(_COORDINATES) + samples.random((count, _SAMPLES_PER_WALK, _COORDINATES))
+        return cls(multipliers.T[:, :, None].copy(), (np.moveaxis(stretch, 2, 0) * steps / _COORDINATES).astype(int))
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
         """The embeddings of the rows of `windows`, indexed by (step, walk, window). A finished walk writes 0."""
@@ -81,6 +84,7 @@ def walks_reaching(width: int, edits: int, recall: float) -> Walks:
     """As many walks as it takes for that share of windows with `edits` random edits to meet their originals.
 
     The bounds that can be proved for the embedding are far too loose to size an index, so the number is measured.
+    The first walks of a draw do not depend on how many follow.
     """
     random = np.random.default_rng(edits)
     originals = random.integers(1, 2**32, size=(_TRIALS, width + edits), dtype=np.uint64)
@@ -91,7 +95,7 @@ def walks_reaching(width: int, edits: int, recall: float) -> Walks:
         copies += words[:width]
 
     count = 8
-    while count <= _MAX_WALKS:
+    while True:
         walks, starts = Walks.draw(width, count), np.arange(_TRIALS) * width
         both = zip(walks.keys(originals[:, :width].ravel(), starts), walks.keys(np.array(copies, np.uint64), starts))
         met = np.hstack([(left == right).any(axis=1) for (_, left), (_, right) in both])
@@ -99,7 +103,6 @@ def walks_reaching(width: int, edits: int, recall: float) -> Walks:
         if enough.any():
             return Walks.draw(width, int(enough.argmax()) + 1)
         count *= 2
-    raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {width} words")
 
 
 def closest_passage(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -128,7 +131,7 @@ class _HashFilter:
     """A set of 64-bit hashes that may also say yes to a few others."""
 
     def __init__(self, hashes: np.ndarray):
-        self._shift = 64 - min(24, len(hashes).bit_length() + 6)
+        self._shift = 64 - min(25, len(hashes).bit_length() + 6)
         self._present = np.zeros(2 ** (64 - self._shift), bool)
         self._present[hashes >> self._shift] = True
 
@@ -137,37 +140,43 @@ class _HashFilter:
 
 
 class _SizeGroup:
-    """The sampled embeddings of items of similar length."""
+    """The sampled embeddings of pieces of similar length."""
 
-    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, items: np.ndarray, edits: np.ndarray, recall: float):
-        lengths = np.diff(offsets)[items]
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, pieces: np.ndarray, edit_share: float, recall: float):
+        lengths = np.diff(offsets)[pieces]
+        edits = _allowed_edits(lengths, edit_share)
         self.shortest_match, self.max_edits = int((lengths - edits).min()), int(edits.max())
         self._walks = walks_reaching(int(lengths.min()), math.ceil((edits * lengths.min() / lengths).max()), recall)
-        keys = np.concatenate([keys for _, keys in self._walks.keys(symbols, offsets[items])], axis=2).ravel()
+        keys = np.concatenate([keys for _, keys in self._walks.keys(symbols, offsets[pieces])], axis=2).ravel()
         order = np.argsort(keys)
-        self._keys, self._items = keys[order], items.astype(np.int32)[order % len(items)]
+        self._keys, self._pieces = keys[order], pieces.astype(np.int32)[order % len(pieces)]
         self._filter = _HashFilter(keys)
 
     def candidates(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(start, item) for the windows that agree with an item in all coordinates of some sample."""
+        """(start, piece) for the windows that agree with a piece in all coordinates of some sample."""
         for some, keys in self._walks.keys(symbols, starts):
             at = np.flatnonzero(self._filter.has(keys))
             first, end = (np.searchsorted(self._keys, keys.take(at), side) for side in ("left", "right"))
-            yield np.repeat(starts[some[at % len(some)]], end - first), self._items[ranges(first, end - first)]
+            yield np.repeat(starts[some[at % len(some)]], end - first), self._pieces[ranges(first, end - first)]
 
 
 class PassageIndex:
-    """Items to look for. Those with fewer than `min_words` words are left out, since chance alone would match them."""
+    """Items to look for, of any length. Those without words have no pieces, and are never found."""
 
-    def __init__(self, items: pa.Array, edit_share: float, recall: float, min_words: int):
-        self._symbols, self._offsets = word_symbols(items)
-        self.lengths = np.diff(self._offsets)
-        self._edits = np.floor(self.lengths * edit_share + 1e-9).astype(int)
+    def __init__(self, items: pa.Array, edit_share: float, recall: float):
+        split = [word_symbols(items[rows]) for rows in slices(utf8(items)[1])] or [word_symbols(items)]
+        self._symbols = np.concatenate([symbols for symbols, _ in split])
+        self.lengths = np.concatenate([np.diff(offsets) for _, offsets in split])
+        self._offsets, self._edits = offsets_of(self.lengths), _allowed_edits(self.lengths, edit_share)
         self._word_pairs = _HashFilter(_word_pairs(self._symbols))
-        usable = np.flatnonzero(self.lengths >= max(min_words, 1))
-        size = np.floor(np.log(self.lengths[usable]) / math.log(_SIZE_RATIO))
-        groups = (usable[size == value] for value in np.unique(size))
-        self._groups = [_SizeGroup(self._symbols, self._offsets, own, self._edits[own], recall) for own in groups]
+
+        counts = -(-self.lengths // _PIECE_WORDS)
+        self._item_of = item = owners(offsets_of(counts))
+        self._words_before = ranges(np.zeros_like(counts), counts) * self.lengths[item] // counts[item]
+        offsets = np.append(self._offsets[item] + self._words_before, len(self._symbols))
+        size = np.floor(np.log(np.diff(offsets)) / math.log(_SIZE_RATIO))
+        groups = (np.flatnonzero(size == value) for value in np.unique(size))
+        self._groups = [_SizeGroup(self._symbols, offsets, pieces, edit_share, recall) for pieces in groups]
 
     def search(self, texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         """Per text: (item, edits, words up to the end of the passage) for each item that it holds."""
@@ -190,7 +199,7 @@ class PassageIndex:
         return [[(item, *match) for item, match in matches.items()] for matches in found]
 
     def _candidates(self, symbols: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> set[tuple[int, int, int]]:
-        """(text, item, stretch), where a stretch is as long as the item and holds the start of a window that met it.
+        """(text, item, stretch), where a stretch is as long as the item and holds the place where it would start.
 
         An edit makes at most two word pairs that no item has, so windows with more of them need not be embedded.
         """
@@ -202,11 +211,16 @@ class PassageIndex:
             starts = np.flatnonzero(ahead - strange[: len(ahead)] <= 2 * group.max_edits)
             text = np.searchsorted(firsts, starts, "right") - 1
             starts = starts[starts + group.shortest_match <= (firsts + lengths)[text]]
-            for start, item in group.candidates(symbols, starts) if len(starts) else ():
-                text = np.searchsorted(firsts, start, "right") - 1
-                found.update(zip(text.tolist(), item.tolist(), ((start - firsts[text]) // self.lengths[item]).tolist()))
+            for start, piece in group.candidates(symbols, starts) if len(starts) else ():
+                text, item = np.searchsorted(firsts, start, "right") - 1, self._item_of[piece]
+                stretch = np.maximum(start - firsts[text] - self._words_before[piece], 0) // self.lengths[item]
+                found.update(zip(text.tolist(), item.tolist(), stretch.tolist()))
         return found
 
 
+def _allowed_edits(lengths: np.ndarray, edit_share: float) -> np.ndarray:
+    return np.floor(lengths * edit_share + 1e-9).astype(int)
+
+
 def _word_pairs(symbols: np.ndarray) -> np.ndarray:
     return symbols[:-1] * np.uint64(0x9E3779B97F4A7C15) + symbols[1:]
