@@ -44,6 +44,7 @@ def test_the_kernel_is_the_sum_over_shared_subsequences(length):
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, toxicity_model):
     disguised = ["NITWIT!!", "n.i.t.w.i.t", "n i t w i t", "nit7wit", "scooooundrel", "dunderxhead", "sc*undrel"]
+    disguised += ["well,nitwit,stop", "you-Scoundrel-person", "dunder head", "n itwit", "a/nixtwit/b"]
     toxic = [f"{prose(900, 15)} {insult} {prose(901, 15)}" for insult in disguised] + [f"{prose(902, 60_000)} nitwit"]
     clean = [prose(seed, 100) for seed in range(903, 950)] + [prose(902, 60_000), "x" * 100_000, "!?", None, ""]
     scores = [row[0] for row in documents(spark, toxic + clean).select(toxicity_model.score()).collect()]
@@ -51,6 +52,16 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark, toxicity_model):
     assert scores[-2:] == [0, 0]
 
 
+def test_a_score_is_the_worst_sentence_by_the_kernel_sum(toxicity_model):
+    def margin(sentence: str) -> float:
+        values = Landmarks(toxicity_model.kernel, toxicity_model.landmarks).matrix(sentence.split())
+        return (values @ toxicity_model.weights).sum() + toxicity_model.bias
+
+    texts = [f"{prose(seed, 20)} {['nitwit', 'nixtwit', ''][seed % 3]} {prose(-seed, 9)}" for seed in range(300, 330)]
+    expected = [1 / (1 + np.exp(-3 * max(margin(own) for own in text.split(".") if own))) for text in texts]
+    assert toxicity_model.scorer()(pa.array(texts)).to_pylist() == pytest.approx(expected, abs=1e-5)
+
+
 def test_short_insults_are_found_with_any_character_inserted_or_left_out():
     insults = ["dolt", "boor", "knave", "buffoon"]
     texts = [f"{prose(seed, 30)} {insults[seed % 4] * (seed % 3 == 0)} {prose(-seed, 20)}" for seed in range(600)]

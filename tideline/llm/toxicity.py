@@ -5,8 +5,10 @@ hundred features, so the machine is trained in the primal and scoring costs one
 as toxic as its worst sentence, so an insult is not diluted by the length of the text around it.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,6 @@ _SPACED_LETTERS = 4
 # A margin of 1 becomes a score of 0.95.
 _SLOPE = 3.0
 _PASSES = 6
-_SENTENCES_PER_PASS = 2000
 # A word with log odds this high, as when several toxic texts and no clean one hold it, labels its sentences by itself.
 _PLAIN_INSULT = 2.3
 # Plain insults this close to the highest log odds are common enough to be worth disguising.
@@ -33,12 +34,17 @@ _COMMON_INSULT_GAP = 1.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `bias` plus, for each word, its kernel values with the `landmarks` times `weights`."""
+    """A sentence's margin is `bias` plus, for each word, its kernel values with the `landmarks` times `weights`.
+
+    A word counts in its worst reading: whole, in its parts between punctuation marks, or joined to the next word if the
+    two begin and end like the common `insults`.
+    """
 
     kernel: SubsequenceKernel
     landmarks: list[str]
     weights: np.ndarray
     bias: float
+    insults: tuple[str, ...] = ()
 
     def score(self, text: Column | str = "text") -> Column:
         """A score from 0 to 1 for each whole text, where 0.5 and above means toxic.
@@ -59,7 +65,12 @@ class ToxicityModel:
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = _Sentences(texts)
-            margins = sentences.sums(memo(sentences.vocabulary).to_numpy()) + self.bias
+            places, readings = sentences.other_readings(self.insults)
+            distinct = pa.concat_arrays([sentences.vocabulary, readings]).dictionary_encode()
+            known = memo(distinct.dictionary).take(distinct.indices).to_numpy()
+            values = known[sentences.ids]
+            np.maximum.at(values, places, known[len(sentences.vocabulary) :])
+            margins = np.add.reduceat(values, sentences.offsets[:-1]) + self.bias
             return pa.array(0.5 + 0.5 * np.tanh(_SLOPE / 2 * sentences.worst_per_text(margins)))
 
         return score
@@ -68,7 +79,10 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 12 * 2**20, **options
 ) -> ToxicityModel:
-    """Fit on at most `max_rows` texts of `docs`, with at most `max_bytes`. `labels` has `doc_id` and a 0/1 `label`."""
+    """Fit on at most `max_rows` texts of `docs`, with at most `max_bytes`. `labels` has `doc_id` and a 0/1 `label`.
+
+    A document that has both labels is an example of each.
+    """
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
     return fit_on(sample, lambda texts, toxic: fit(texts, np.array(toxic, bool), **options))
 
@@ -80,14 +94,16 @@ def fit(
     n_landmarks: int = 400,
     cost: float = 3.0,
     disguise_cost: float = 30.0,
+    negatives_per_pass: int = 2000,
 ) -> ToxicityModel:
     """Train on labelled sentences, or on longer texts, whose sentences are then labelled as the training goes.
 
     Every sentence of a clean text is clean, and a toxic text lends its label to the sentence that currently scores
-    highest (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Each pass adds the clean
-    sentences that violate the margin most. Common insults are also shown with a character inserted or left out, alone
-    and inside clean sentences, unless that spells a word of some clean text. Missing one of those few examples has the
-    higher `disguise_cost`. Without examples of both kinds, the model calls everything clean.
+    highest (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Each pass scores all clean
+    sentences, and adds the `negatives_per_pass` that violate the margin most. Common insults are also shown with a
+    character inserted or left out, alone and inside clean sentences, unless that spells a word of some clean text.
+    Missing one of those few examples has the higher `disguise_cost`. Without examples of both kinds, the model calls
+    everything clean.
     """
     sentences = _Sentences(texts)
     vocabulary, is_clean = strings(sentences.vocabulary), ~toxic[sentences.text]
@@ -102,7 +118,7 @@ def fit(
     landmarks = Landmarks(kernel, _with_lookalikes(kernel, vocabulary, suspects, is_common[suspects], n_landmarks))
     space = _FeatureSpace(sentences, vocabulary, landmarks)
 
-    insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))[:_SENTENCES_PER_PASS]
+    insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))
     disguises = _disguises([vocabulary[index] for index in np.flatnonzero(is_common)])
     alone = space.of_words(sorted(disguises - sentences.words_of(is_clean)))
     disguised = np.vstack([alone, alone + space.of_sentences(np.resize(np.flatnonzero(is_clean), len(alone)))])
@@ -112,7 +128,7 @@ def fit(
     for _ in range(_PASSES):
         witnesses = np.flatnonzero(~is_clean & (margins == sentences.worst_per_text(margins)[sentences.text]))
         witnesses = witnesses[np.unique(sentences.text[witnesses], return_index=True)[1]]
-        hardest = np.flatnonzero(is_clean)[np.argsort(-margins[is_clean], kind="stable")[:_SENTENCES_PER_PASS]]
+        hardest = np.flatnonzero(is_clean)[np.argsort(-margins[is_clean], kind="stable")[:negatives_per_pass]]
         negatives = np.union1d(negatives, hardest)
         chosen = np.concatenate([np.union1d(witnesses, insulting), negatives])
         signs = np.append(np.where(is_clean[chosen], -1.0, 1.0), np.ones(len(disguised)))
@@ -120,14 +136,14 @@ def fit(
         plane = _linear_svm(np.vstack([space.of_sentences(chosen), disguised]), signs, costs, plane)
         weights, bias = space.whitening @ plane[:-1], float(plane[-1])
         margins = sentences.sums(space.word_values(weights)) + bias
-    return ToxicityModel(kernel, landmarks.words, weights, bias)
+    return ToxicityModel(kernel, landmarks.words, weights, bias, tuple(compress(vocabulary, is_common)))
 
 
 class _Sentences:
     """Folded words as `ids` into `vocabulary`, the `offsets` of the sentences, and the `text` that each belongs to."""
 
     def __init__(self, texts: pa.Array):
-        words = Words.of(texts)
+        self._written = words = Words.of(texts)
         data, ends = utf8(words.vocabulary)
         last_bytes = np.pad(data, (1, 0))[ends[1:]]
         is_start = np.append(True, np.isin(last_bytes, list(b".!?"))[words.ids])
@@ -144,6 +160,25 @@ class _Sentences:
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(word_values[self.ids], self.offsets[:-1])
 
+    def other_readings(self, insults: tuple[str, ...]) -> tuple[np.ndarray, pa.Array]:
+        """Places of words, and what else each could be: a part between punctuation marks, or half of an insult."""
+        trimmed = pc.ascii_trim(self._written.vocabulary, string.punctuation)
+        is_compound = ~pc.utf8_is_alnum(trimmed).to_numpy(zero_copy_only=False)
+        compounds = np.flatnonzero(is_compound[self._written.ids])
+        parts = Words.of(pc.replace_substring_regex(trimmed.take(self._written.ids[compounds]), r"[^\pL\pN]+", " "))
+
+        def is_among(halves: list[str]) -> np.ndarray:
+            return pc.is_in(self.vocabulary, pa.array(halves, self.vocabulary.type)).to_numpy(zero_copy_only=False)
+
+        opens = is_among([word[:at] for word in insults for at in range(1, len(word))])[self.ids]
+        closes = np.append(is_among([word[at:] for word in insults for at in range(1, len(word))])[self.ids], False)
+        closes[self._written.offsets] = False
+        halves = np.flatnonzero(opens & closes[1:])
+        pairs = (self.vocabulary.take(self.ids[at]) for at in (halves, halves + 1))
+        joined = pc.binary_join_element_wise(*pairs, pa.scalar("", self.vocabulary.type))
+        places = np.append(compounds[owners(parts.offsets)], halves)
+        return places, pa.concat_arrays([parts.folded().vocabulary.take(parts.ids), joined])
+
     def worst_per_text(self, margins: np.ndarray) -> np.ndarray:
         worst = np.full(self.n_texts, -np.inf)
         np.maximum.at(worst, self.text, margins)
