@@ -1,11 +1,15 @@
 """The reports on the sample tables."""
 
+import re
+import zlib
+from array import array
+from itertools import groupby
 from statistics import fmean
 
 import duckdb
 import pytest
 
-from tests.tables import assert_same_rows, read_rows, sample_dir
+from tests.tables import assert_same_rows, read_rows, sample_dir, sha
 from tideline.llm import reports, reports_sql
 
 
@@ -34,3 +38,52 @@ def test_held_out_documents_get_their_language(spark):
     known = {row["doc_id"]: row["lang"] for row in read_rows(tables, "documents")}
     answers = reports.languages(spark, tables).where("held_out").collect()
     assert fmean(row.lang_pred == known[row.doc_id] for row in answers) > 0.98
+
+
+def test_token_counts_are_those_of_the_library(spark, encode):
+    tables = sample_dir("sf0.001")
+    counted = [(row["doc_id"], row["text"], len(encode(row["text"]))) for row in read_rows(tables, "documents")]
+    expected = [(doc_id, len(text.encode()), count, count > 1024) for doc_id, text, count in counted]
+    assert_same_rows(reports.token_counts(spark, tables), expected)
+
+
+def test_packed_pieces_tile_their_documents_and_their_sequences(spark, encode):
+    tables = sample_dir("sf0.001")
+    ids = {row["doc_id"]: array("I", [*encode(row["text"]), 1]) for row in read_rows(tables, "documents")}
+    pieces = reports.packed_pieces(spark, tables).collect()
+    for piece in pieces:
+        own = ids[piece.doc_id]
+        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
+
+    def filled(whole: str, start: str) -> dict[int, int]:
+        sizes = {}
+        for key, own in groupby(sorted(pieces, key=lambda row: (row[whole], row[start])), lambda row: row[whole]):
+            for piece in own:
+                assert piece[start] == sizes.get(key, 0)
+                sizes[key] = piece[start] + piece.length
+        return sizes
+
+    assert filled("doc_id", "start") == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert max(filled("sequence_id", "offset").values()) <= 2048
+
+
+def test_secret_spans_hold_what_the_rules_find(spark):
+    rules = [
+        ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", "(AKIA[A-Z0-9]+)", 20),
+        ("hex", "([0-9a-f]+)", 24),
+    ]
+    tables = sample_dir("sf0.01")
+    texts = {row["doc_id"]: row["text"] for row in read_rows(tables, "documents")}
+    rows = reports.secret_spans(spark, tables).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.spans for row in rows)
+    for row in rows:
+        found = sorted(
+            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            for rank, (kind, pattern, shortest) in enumerate(rules)
+            for match in re.finditer(pattern, texts[row.doc_id])
+            if len(match[1]) >= shortest
+        )
+        ranks, spans = [rank for _, rank, _ in found], [span for *_, span in found]
+        assert row[1:5] == (*map(ranks.count, range(3)), sha(",".join(spans)))
+        assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == spans

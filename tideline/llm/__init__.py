@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: extraction, filtering, deduplication and tokenisation.
+"""Preparing text corpora for language-model training: extraction, filtering, deduplication, search and tokenisation.
 
 Operators take DataFrames and read only the columns that they name, usually `doc_id` and `text`. The rest of the library
 does not depend on this subpackage.

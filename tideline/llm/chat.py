@@ -53,7 +53,7 @@ def format_conversations(
 
     Turns follow their number, null last, with ties ordered by role and text. Repeated rows are repeated turns. A null
     role or text is empty, texts are never cut, rows without `conv_id` form one conversation, and other columns are
-    ignored.
+    ignored. An empty table gives no rows.
     """
     vocabulary = read_vocabulary(vocabulary_file)
 

@@ -64,7 +64,10 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 8 * 2**20
 ) -> LanguageModel:
-    """Fit on at most `max_rows` texts of `docs`, with at most `max_bytes`. `labels` has `doc_id` and `label`."""
+    """Fit on at most `max_rows` texts of `docs`, with at most `max_bytes`. `labels` has `doc_id` and `label`.
+
+    A document that has several labels is an example of each.
+    """
     return fit_on(labelled_sample(docs, labels, max_rows, max_bytes), fit)
 
 

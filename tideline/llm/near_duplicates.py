@@ -51,7 +51,7 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing; long texts count whole. Repeated rows get equal results.
     Rows that share an id but not a text are grouped separately. A null id leads a group only if it has no other.
-    Columns other than `doc_id` and `text` are ignored.
+    Columns other than `doc_id` and `text` are ignored. An empty table gives no rows.
     """
     banding, threshold = Banding.reaching(similarity, max_miss, sketch_size), Fraction(similarity).limit_denominator()
     texts = docs.select(row_key(), "text")

@@ -56,7 +56,8 @@ def pack_documents(
 
     Every id lies in exactly one piece. A null or empty text is `end_id` alone. Repeated rows are packed once each, a
     null `doc_id` is carried along, and other columns are ignored. Among equal choices the fullest window wins. A
-    partition is packed in order of `doc_id`, so a task that runs again gives the same sequences under the same ids.
+    partition is packed in order of `doc_id`, so a task that runs again gives the same sequences under the same ids. An
+    empty table gives no rows.
     """
     vocabulary, schema = read_vocabulary(vocabulary_file), to_arrow_schema(StructType.fromDDL(SEQUENCES))
 

@@ -117,7 +117,7 @@ def with_secrets(docs: DataFrame, model: MarkovModel, min_length: int = 20, min_
     above `min_ratio` per character, and which no rule has reported as they stand.
 
     A null or empty text has no spans, and long texts are scanned whole. Rows are independent, so repeated rows stay
-    repeated. Other columns pass through, except one named `secrets`, which is replaced.
+    repeated. Other columns pass through, except one named `secrets`, which is replaced. An empty table gives no rows.
     """
 
     def looks_random(value: Column) -> Column:

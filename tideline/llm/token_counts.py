@@ -31,7 +31,7 @@ def with_prefix_counts(docs: DataFrame, vocabulary_file: str | None = None) -> D
 
     Each count equals what encoding that prefix alone would give, so counts can fall as a word is completed. A null or
     empty text has no values and 0 tokens. Rows are independent, so repeated rows stay repeated; texts are never cut;
-    other columns pass through, except those with the two new names, which are replaced.
+    other columns pass through, except those with the two new names, which are replaced. An empty table gives no rows.
     """
     vocabulary = read_vocabulary(vocabulary_file)
 
