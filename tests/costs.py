@@ -1,8 +1,11 @@
-"""What the Spark jobs within a block of a test have read and shuffled."""
+"""What the Spark jobs within a block of a test have read and shuffled, according to their event log."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
@@ -18,23 +21,35 @@ class Cost:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Cost]:
     """The figures are filled in when the block ends."""
-    context, cost = spark._jsc.sc(), Cost()
+    cost = Cost()
+    with TemporaryDirectory() as folder:
+        with _logging_events(spark, Path(folder)):
+            yield cost
+        events = [json.loads(line) for line in Path(folder, "events").read_text().splitlines()]
+    for metrics in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        cost.bytes_read += metrics["Input Metrics"]["Bytes Read"]
+        cost.rows_read += metrics["Input Metrics"]["Records Read"]
+        cost.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        cost.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    assert cost.rows_read, "no task was logged"
 
-    def last_stage() -> int:
-        spark.range(1, numPartitions=1).collect()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().jobsList(None).head().stageIds().head()
 
+@contextmanager
+def _logging_events(spark: SparkSession, folder: Path) -> Iterator[None]:
+    context, jvm = spark._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
     # Vectored reads go past the file system's counters.
     spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
     try:
-        first = last_stage() + 1
-        yield cost
-        stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first, last_stage())]
+        yield
     finally:
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
-    for stage in stages:
-        cost.bytes_read += stage.inputBytes()
-        cost.rows_read += stage.inputRecords()
-        cost.rows_shuffled += stage.shuffleWriteRecords()
-        cost.bytes_shuffled += stage.shuffleWriteBytes()
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()

@@ -57,7 +57,7 @@ def test_a_thousand_batches_leave_few_folders(spark, out):
 
 @pytest.mark.parametrize("fault", ["stop", "lost row"])
 def test_a_merge_that_fails_changes_nothing(spark, out, monkeypatch, fault):
-    def arrange_badly(own, rows, size, path):
+    def arrange_badly(own, rows, size, path, only_current):
         rows.where("size != 3").write.parquet(path)
         if fault == "stop":
             raise OSError("simulated crash")

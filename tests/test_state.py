@@ -42,16 +42,17 @@ class Portal:
 
 def test_a_one_poll_batch_reads_no_more_from_a_store_ten_times_as_large(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layout, "BUCKET_BYTES", 2**20)
-    read = []
+    costs = []
     for repos in (1000, 10_000):
         portal = Portal(spark, tmp_path / str(repos), **wide_store(repos, commits_each=8))
         portal.announce(1)
         with measured(spark) as cost:
             files = portal.announce(2)
         assert_same_rows(files.select("path", "commit_count"), [(RELEASE % 1, 1), (RELEASE % 2, 1)])
-        read.append(cost.bytes_read)
-    assert 0 < read[1] < 1.5 * read[0]
-    assert read[1] < Path(portal.tables, "file_changes.parquet").stat().st_size / 10
+        costs.append(cost)
+    small, large = costs
+    assert large.bytes_read < 1.5 * small.bytes_read
+    assert large.rows_read < 80_000 / 10
 
 
 def test_a_stream_sees_what_other_jobs_commit_between_its_batches(spark, tmp_path, monkeypatch):

@@ -1,6 +1,6 @@
 """The parts that every new commit needs: an id, a place after its branch's head, changes, and contents."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +17,12 @@ FILE_MODE = "100644"
 
 @dataclass(frozen=True)
 class NewCommits:
-    """Rows to add to the store. `blobs` is None when the commits bring no contents.
+    """Rows to add to the store. `blobs` works out the contents that it lacks, and is None if the commits bring none.
 
     If `file_changes` is costly to work out, `touched` has at least its repos, commits and paths.
     """
 
-    blobs: DataFrame | None
+    blobs: Callable[[], DataFrame] | None
     file_changes: DataFrame
     commits: DataFrame
     touched: DataFrame | None = None

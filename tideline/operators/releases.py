@@ -1,5 +1,7 @@
 """Releases as announced by catalogs and as held by the store, and the pointers that lead consumers to them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -209,7 +211,7 @@ def repair_commits(repairs: DataFrame, store: Present) -> NewCommits:
     )
     chained = chain_commits(needed, ["data_dir"])
     dated = chained.withColumn("now", F.expr("convert_timezone('UTC', localtimestamp())"))
-    return NewCommits(blob_rows(needed, needed, store), change_rows(needed), history_rows(dated, "now"))
+    return NewCommits(partial(blob_rows, needed, needed, store), change_rows(needed), history_rows(dated, "now"))
 
 
 def mirror_groups(datasets: DataFrame, polls: DataFrame, downloads: DataFrame) -> DataFrame:

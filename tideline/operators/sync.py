@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tideline.operators.history import BRANCH, FILE, Present
 from tideline.operators.joins import lookup, salted_lookup, spread_join
 from tideline.operators.links import Histories
 from tideline.operators.skew import stage_finding_busy_keys
+from tideline.session import run_side_by_side
 from tideline.sources.staging import stage
 
 # The pointer file, the placeholder in its template, and the message and author of a sync commit.
@@ -109,11 +111,16 @@ def judge_releases(
     that has a payload. Committed releases get the `download_id` of that payload. Repeated polls count once. The result
     is staged.
     """
-    candidates = payloads.downloads_for(releases, downloads) if wait else downloads
-    served = payloads.with_payloads(releases.where("poll_id IS NOT NULL"), candidates, wait=wait)
+
+    def with_payloads() -> DataFrame:
+        candidates = payloads.downloads_for(releases, downloads) if wait else downloads
+        return payloads.with_payloads(releases.where("poll_id IS NOT NULL"), candidates, wait=wait)
+
+    lookups = [with_payloads, partial(store.live_files, releases), partial(store.heads, releases)]
+    served, live, heads = run_side_by_side(releases.sparkSession, lookups)
     served = stack_rows(served, releases.where("poll_id IS NULL")).withColumn("at", F.struct(*order))
     first_served = served.where("download_id IS NOT NULL").groupBy(*FILE).agg(F.min("at").alias("first_served"))
-    known = lookup(lookup(served, store.live_files(releases), FILE), store.heads(releases), BRANCH)
+    known = lookup(lookup(served, live, FILE), heads, BRANCH)
     status = F.expr("""
         CASE WHEN status != 'ok' THEN status
              WHEN live_sha IS NOT NULL OR (head_id IS NOT NULL AND first_served < at) THEN 'up_to_date'
@@ -160,7 +167,7 @@ def new_commits(
     committed = chain_commits(committed, order)
     pointers = with_hash_and_size(committed.withColumns({"path": pointer_path(), "content": F.col("pointer")}))
     changes, rows = change_rows(committed).union(change_rows(pointers)), history_rows(committed, "polled_at")
-    return judged, NewCommits(blob_rows(stack_rows(contents, pointers), changes, store), changes, rows)
+    return judged, NewCommits(partial(blob_rows, stack_rows(contents, pointers), changes, store), changes, rows)
 
 
 def failures(judged: DataFrame) -> DataFrame:

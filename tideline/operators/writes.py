@@ -15,6 +15,7 @@ from tideline.operators.history import BRANCH, COMMIT, FILE, Present
 from tideline.operators.joins import lookup, matching, spread_join, thinned
 from tideline.operators.links import Histories
 from tideline.operators.ordered import aggregate, last_before, scan
+from tideline.session import run_side_by_side
 from tideline.sources.staging import stage, stage_counting, stage_measuring
 
 KINDS = ("create", "update", "delete", "commit")
@@ -180,22 +181,33 @@ def accepted_edits(numbered: DataFrame) -> DataFrame:
     return numbered.where("status = 'ok'").selectExpr(*COMMIT, "branch", "seq", "inline(edits)")
 
 
-def number_multi_file_commits(judged: DataFrame, store: Present) -> tuple[DataFrame, DataFrame]:
-    """`number_commits` for the result of `judge_commits`, and the rows for `file_changes`.
+def multi_file_commits(requests: DataFrame, store: Present) -> tuple[DataFrame, DataFrame]:
+    """Judge and number multi-file requests as `number_commits` does, and give the rows for `file_changes` too.
 
-    Such calls set no conditions, so stored files matter for one thing only: deleting an absent path leaves no change.
-    Just the deleted paths are looked up, and a batch without deletions asks nothing about files.
+    Such requests set no conditions, so stored files matter for one thing only: deleting an absent path leaves no
+    change. Just the deleted paths are looked up, and a batch without deletions asks nothing about files.
     """
-    counts = F.sum(F.col("upserts") + F.col("deletes")), F.sum("deletes")
-    numbered, (edit_count, deletion_count) = stage_measuring(_chained(judged), *counts)
+
+    def number() -> tuple[DataFrame, int]:
+        chained = _chained(judge_commits(write_calls(requests), store.heads(requests)))
+        numbered, (count,) = stage_measuring(chained, F.expr("coalesce(sum(upserts + deletes), 0)"))
+        return numbered, count
+
+    def find_deleted() -> DataFrame | None:
+        deleted = requests.selectExpr(*BRANCH, "explode(filter(files, file -> file.operation = 'delete').path) AS path")
+        if deleted.isEmpty():
+            return None
+        return stage(matching(store.live_files(deleted), deleted, FILE))
+
+    (numbered, edit_count), stored = run_side_by_side(requests.sparkSession, [number, find_deleted])
     edits = accepted_edits(numbered)
-    upserts, deletions = edits.where("blob_sha IS NOT NULL"), edits.where("blob_sha IS NULL")
-    if not deletion_count:
-        return numbered, change_rows(upserts)
-    was_live = last_before(F.isnotnull("blob_sha"))
-    ordered = scan(thinned(edits, deletions, FILE), FILE, ["seq"], at_most=edit_count, was_live=was_live)
-    known = lookup(ordered.where("blob_sha IS NULL"), store.live_files(deletions), FILE)
-    return numbered, change_rows(upserts).union(change_rows(known.where("coalesce(was_live, live_sha IS NOT NULL)")))
+    upserts = change_rows(edits.where("blob_sha IS NOT NULL"))
+    if stored is None:
+        return numbered, upserts
+    on_deleted_paths = thinned(edits, edits.where("blob_sha IS NULL"), FILE)
+    ordered = scan(on_deleted_paths, FILE, ["seq"], at_most=edit_count, was_live=last_before(F.isnotnull("blob_sha")))
+    deletions = lookup(ordered.where("blob_sha IS NULL"), stored, FILE)
+    return numbered, upserts.union(change_rows(deletions.where("coalesce(was_live, live_sha IS NOT NULL)")))
 
 
 def accepted_changes(numbered: DataFrame) -> DataFrame:

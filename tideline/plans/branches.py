@@ -1,5 +1,7 @@
 """Jobs on branches and pull requests. `requests_path` reads the requests from a location of their own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +136,7 @@ def replay_requests(
         outcomes.record(work, replay.outcomes),
         _open_proposals(work, proposals.with_sides(replay.outcomes.where("kind = 'pull'"))),
     ]
-    blobs = writes.new_blobs(uploads, replay.file_changes, work)
+    blobs = partial(writes.new_blobs, uploads, replay.file_changes, work)
     work.save(*work.upload_steps(blobs, replay.file_changes), records)
     answers = outcomes.answers(work, "branch", of_branches).union(outcomes.answers(work, "write", of_files))
     return answers.selectExpr("source", "request_id", "kind", "status", "seq AS head_seq", "commits_ahead")

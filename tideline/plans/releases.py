@@ -75,7 +75,7 @@ def record_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     versions = releases.release_history(_stored(work)).select(*tabular.RELEASE, "version", "blob_sha")
     files = stage(history.with_content(versions, work.contents).drop("blob_sha").hint("rebalance"))
     runs, left_out = records.record_history(files)
-    whole = layout.rewrite("record_history", runs, range(work.output.version + 1))
+    whole = layout.rewrite("record_history", runs, work.output.version)
     work.output.publish([whole, replace("passed_over_records", left_out)])
     return work["record_history"]
 

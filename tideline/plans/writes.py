@@ -35,7 +35,7 @@ def _save_steps(
 ) -> list[list[Write]]:
     """The batches that save numbered calls. `uploads` are the requests that hold their contents, if they have any."""
     edits = writes.accepted_edits(numbered)
-    blobs = None if uploads is None else writes.new_blobs(uploads, edits, work)
+    blobs = None if uploads is None else partial(writes.new_blobs, uploads, edits, work)
     new = NewCommits(blobs, changes, history_rows(numbered, "requested_at"), touched=edits)
     return work.commit_steps(new, together_with=[outcomes.record(work, numbered, "write")])
 
@@ -43,8 +43,7 @@ def _save_steps(
 def multi_file_steps(work: Workspace, requests: DataFrame) -> list[list[Write]]:
     """The batches that save the multi-file requests that have no outcome yet: contents, changes, then commits."""
     pending = outcomes.unanswered(work, "write", requests)
-    judged = writes.judge_commits(writes.write_calls(pending), work.heads(requests))
-    return _save_steps(work, *writes.number_multi_file_commits(judged, work), pending)
+    return _save_steps(work, *writes.multi_file_commits(pending, work), pending)
 
 
 def in_order_steps(work: Workspace, requests: DataFrame) -> list[list[Write]]:

@@ -7,7 +7,6 @@ A merge is published as a batch like any other, after its rows have been checked
 
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from tideline.sources.filesystem import FileSystem
 from tideline.sources.output import OutputFolder, Part, Write, WriteConflict, read_folders
 from tideline.sources.schemas import stored_schema
-from tideline.store import layout
 from tideline.store.layout import LAYOUTS
 
 # A table is left alone while it has fewer parts than this.
@@ -76,15 +74,15 @@ def merge(output: OutputFolder, table: str, parts: Sequence[Part], input_path: s
         rows = rows.unionByName(spark.read.schema(schema).parquet(input_path).select(*rows.columns))
         size += FileSystem(spark, input_path).size(input_path)
     batches = range(0 if input_path else parts[0].first, (parts[-1].last if parts else 0) + 1)
-    unchecked = layout.rewrite(table, rows, batches, size)
 
     def save(path: str) -> None:
-        unchecked.save(path)
-        expected = LAYOUTS[table].current(rows) if LAYOUTS[table].newest_by else rows
+        layout = LAYOUTS[table]
+        layout.arrange(rows, size, path, only_current=True)
+        expected = layout.current(rows) if layout.newest_by else rows
         if not _holds_each_once(read_folders(spark, [path], schema), expected):
             raise RewriteMismatch(f"the rewritten {table} differs from the stored one")
 
-    return replace(unchecked, save=save)
+    return Write(table, save, False, stands_for=batches)
 
 
 def _holds_each_once(written: DataFrame, expected: DataFrame) -> bool:

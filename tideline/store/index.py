@@ -111,7 +111,7 @@ class StoreIndex(HistoryReader):
             _HEADS: LAYOUTS[_HEADS].current(work.under_lasting_names(commits)),
         }
         if is_first:
-            writes = [layout.rewrite(table, rows, range(work.output.version + 1)) for table, rows in new.items()]
+            writes = [layout.rewrite(table, rows, work.output.version) for table, rows in new.items()]
         else:
             writes = [layout.append(table, rows, rival_tables=["commits"]) for table, rows in new.items()]
         work.save([*writes, *together_with])

@@ -5,18 +5,20 @@ filters for the keys that the order does not serve. A part that outgrows one buc
 keys' hash. The prefix grows with the part, so a bucket has about the same size in a store of any size.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cache, cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideline.operators.ordered import last_per_key
 from tideline.sources import output
 from tideline.sources.filesystem import FileSystem
 from tideline.sources.output import Part, Write
+from tideline.sources.schemas import SCHEMAS
 from tideline.sources.staging import temporary_path
 
 BUCKET_BYTES = 64 * 2**20
@@ -64,17 +66,18 @@ class Layout:
         """The rows that count, each once."""
         return last_per_key(rows, [*more_keys, *self.order], [self.newest_by]) if self.newest_by else rows.distinct()
 
-    def arrange(self, rows: DataFrame, size: int, path: str) -> None:
-        """Write the current ones of `rows`, which take about `size` bytes, in buckets.
+    def arrange(self, rows: DataFrame, size: int, path: str, only_current: bool = False) -> None:
+        """Write `rows`, which take about `size` bytes, in buckets.
 
         Tasks get equal ranges of the order, so the bucket of a busy key becomes many files that do not overlap.
         """
         tasks = max(1, -(-size // BUCKET_BYTES))
         bits = min((tasks - 1).bit_length(), _MAX_BITS)
         rows, order = rows.withColumn("bucket", _bucket(self.bucket_keys, bits)), ["bucket", *self.order]
-        ranged = self.current(rows.repartitionByRange(tasks, *order), "bucket")
-        ordered = ranged.select(*rows.columns).sortWithinPartitions(*order)
-        ordered.write.options(**self.options).partitionBy("bucket").parquet(path)
+        ranged = rows.repartitionByRange(tasks, *order) if bits else rows.coalesce(1)
+        if only_current:
+            ranged = self.current(ranged, "bucket").select(*rows.columns)
+        ranged.sortWithinPartitions(*order).write.options(**self.options).partitionBy("bucket").parquet(path)
         if bits:
             FileSystem(rows.sparkSession, path).write(f"{path}/{_BITS_FILE}", str(bits).encode())
 
@@ -102,33 +105,40 @@ LAYOUTS = {
 }
 
 
-def append(table: str, rows: DataFrame, exclusive: Sequence[str] = (), rival_tables: Sequence[str] = ()) -> Write:
-    """`output.append` in the table's layout. Rows are shuffled into buckets only if they turn out to fill several."""
-    layout, spark = LAYOUTS[table], rows.sparkSession
-    plain = output.append(table, rows.sortWithinPartitions(*layout.order), exclusive, rival_tables, layout.options)
+def append(
+    table: str,
+    rows: DataFrame | Callable[[], DataFrame],
+    exclusive: Sequence[str] = (),
+    rival_tables: Sequence[str] = (),
+) -> Write:
+    """`output.append` in the table's layout. Rows are shuffled into buckets only if they turn out to fill several.
+
+    Rows that take lookups to plan may be given as a function, which then runs side by side with the other writes.
+    """
 
     def save(path: str) -> int:
-        count, files = plain.save(path), FileSystem(spark, path)
+        layout, planned = LAYOUTS[table], rows if isinstance(rows, DataFrame) else rows()
+        count = output.append(table, planned.sortWithinPartitions(*layout.order), options=layout.options).save(path)
+        files = FileSystem(planned.sparkSession, path)
         if (size := files.size(path)) > BUCKET_BYTES:
             files.rename(path, loose := f"{path}-loose")
-            layout.arrange(spark.read.schema(rows.schema).parquet(loose), size, path)
+            layout.arrange(planned.sparkSession.read.schema(planned.schema).parquet(loose), size, path)
             files.remove(loose)
         return count
 
-    return replace(plain, save=save)
+    return Write(table, save, False, _schema(table), exclusive, rival_tables)
 
 
-def rewrite(table: str, rows: DataFrame, batches: range, size: int | None = None) -> Write:
-    """One part that takes the place of what those `batches` hold of a table. Without a `size`, rows are measured."""
+def rewrite(table: str, rows: DataFrame, version: int) -> Write:
+    """One part that takes the place of all that the batches up to `version` hold of a table. Later ones stay."""
 
     def save(path: str) -> None:
-        spark, source, measured = rows.sparkSession, rows, size
-        if size is None:
-            rows.write.parquet(loose := temporary_path(spark, "loose"))
-            source, measured = spark.read.schema(rows.schema).parquet(loose), FileSystem(spark, loose).size(loose)
-        LAYOUTS[table].arrange(source, measured, path)
+        spark = rows.sparkSession
+        rows.write.parquet(loose := temporary_path(spark, "loose"))
+        size = FileSystem(spark, loose).size(loose)
+        LAYOUTS[table].arrange(spark.read.schema(rows.schema).parquet(loose), size, path)
 
-    return Write(table, save, False, rows.schema, stands_for=batches)
+    return Write(table, save, False, _schema(table), stands_for=range(version + 1))
 
 
 class Wanted:
@@ -168,5 +178,10 @@ class Wanted:
         return found if len(found) <= FEW_KEYS else None
 
 
+@cache
+def _schema(table: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[table])
+
+
 def _bucket(keys: Sequence[str], bits: int) -> Column:
     return F.expr(f"int(shiftrightunsigned(xxhash64({', '.join(keys)}), {64 - _MAX_BITS})) >> {_MAX_BITS - bits}")

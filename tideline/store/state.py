@@ -9,6 +9,8 @@ rewritten history, the state no longer counts, and is made anew.
 """
 
 from collections.abc import Sequence
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ class TrackedWorkspace(Workspace):
         super().__init__(spark, data_dir, out_dir)
         self._keep_state = keep_state
         self._folded: tuple[list[Part], dict[str, DataFrame]] = [], {}
+        self._folding = Lock()
 
     def reopen(self) -> "TrackedWorkspace":
         work = super().reopen()
@@ -78,13 +81,14 @@ class TrackedWorkspace(Workspace):
         if since is None and not self._keep_state:
             return super().commit_steps(new, together_with)
         if since is None:
-            whole = _state_rows(self.stored_history(), self["file_changes"])
+            versions = _versions(self.stored_history(), self["file_changes"])
+            whole = {table: LAYOUTS[table].current(rows) for table, rows in versions.items()}
             whole["stored_hashes"] = self["blobs"].select("blob_sha")
-            upkeep = [layout.rewrite(table, rows, range(self.output.version + 1)) for table, rows in whole.items()]
+            upkeep = [layout.rewrite(table, rows, self.output.version) for table, rows in whole.items()]
         else:
             upkeep = _upserts(self._unseen_rows())
         bookmark = [] if since == [] else [self.output.bookmark(_BOOKMARK)]
-        own = _state_rows(self.under_lasting_names(new.commits).withColumn("living", F.lit(True)), new.file_changes)
+        own = _versions(self.under_lasting_names(new.commits).withColumn("living", F.lit(True)), new.file_changes)
         return [[*upkeep, *bookmark], *super().commit_steps(new, [*together_with, *_upserts(own)])]
 
     def _since_bookmark(self) -> list[Part] | None:
@@ -96,26 +100,27 @@ class TrackedWorkspace(Workspace):
         """The state of the commits that jobs have saved without it."""
         tracked = {part.last for part in self.output.parts("branch_heads") if not part.merged}
         unseen = [part for part in self._since_bookmark() if part.merged or part.last not in tracked]
-        if unseen and unseen != self._folded[0]:
-            commits = self.stored_history(unseen)
-            changes = thinned(self.about(commits.select(*COMMIT))["file_changes"], commits, COMMIT)
-            self._folded = unseen, {table: stage(rows) for table, rows in _state_rows(commits, changes).items()}
-        return self._folded[1] if unseen else {}
+        with self._folding:
+            if unseen and unseen != self._folded[0]:
+                commits = self.stored_history(unseen)
+                changes = thinned(self.about(commits.select(*COMMIT))["file_changes"], commits, COMMIT)
+                self._folded = unseen, {table: stage(rows) for table, rows in _versions(commits, changes).items()}
+            return self._folded[1] if unseen else {}
 
     def _state(self, view: Workspace, table: str) -> DataFrame:
         unseen = self._unseen_rows()
         return view[table].unionByName(unseen[table]) if unseen else view[table]
 
 
-def _state_rows(commits: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
-    """The last head and the last change of each path, deletions included, in history rows with `era` and `living`."""
-    rows = {
+def _versions(commits: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
+    """Every head and every change of a path, deletions included, in history rows with `era` and `living`."""
+    return {
         "branch_heads": commits.where("living").select(*BRANCH, "era", "seq", "commit_id"),
-        "live_paths": history.change_log(commits.select(*COMMIT, "branch", "era", "seq"), changes, "era"),
+        "live_paths": history.change_log(commits, changes, "era"),
     }
-    return {table: LAYOUTS[table].current(versions) for table, versions in rows.items()}
 
 
-def _upserts(state: dict[str, DataFrame]) -> list[Write]:
+def _upserts(versions: dict[str, DataFrame]) -> list[Write]:
     """They are refused if history was rewritten meanwhile, since that gives branches new eras."""
-    return [layout.append(table, rows, rival_tables=["commits"]) for table, rows in state.items()]
+    newest = {table: partial(LAYOUTS[table].current, rows) for table, rows in versions.items()}
+    return [layout.append(table, rows, rival_tables=["commits"]) for table, rows in newest.items()]

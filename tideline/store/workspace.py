@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from copy import copy
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +39,12 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        self._out_dir = out_dir
+        self.output = OutputFolder(spark, out_dir or new_scratch_path(spark, "output"))
         self._wanted: Wanted | None = None
 
-    @cached_property
-    def output(self) -> OutputFolder:
-        self._out_dir = self._out_dir or new_scratch_path(self.spark, "output")
-        return OutputFolder(self.spark, self._out_dir)
-
     def reopen(self) -> "Workspace":
         """The same folders with all that has been saved by now, as a newly started job would find them."""
-        work = self._copy()
+        work = copy(self)
         work.output = self.output.reopen()
         return work
 
@@ -59,15 +53,10 @@ class Workspace:
 
         Such rows are skipped in the scan, as far as a table's layout allows. The keys replace those of an earlier view.
         """
-        view = self._copy()
+        view = copy(self)
         view._wanted = Wanted(keys)
         return view
 
-    def _copy(self) -> "Workspace":
-        output, twin = self.output, copy(self)
-        twin.output = output
-        return twin
-
     def __getitem__(self, table: str) -> DataFrame:
         """The current rows of a table: those of the input folder and those saved since."""
         return self.histories().expanded() if table == "commits" else self._own_rows(table, SCHEMAS[table])
@@ -109,7 +98,7 @@ class Workspace:
         return FileSystem(self.spark, self.data_dir).exists(self._input_path(table))
 
     def _is_saved(self, table: str) -> bool:
-        return self._out_dir is not None and bool(self.output.paths(table))
+        return bool(self.output.parts(table))
 
     def has(self, table: str) -> bool:
         return self._is_saved(table) or self._is_given(table)
@@ -218,13 +207,16 @@ class Workspace:
 
     def append_new(self, table: str, rows: DataFrame, keys: DataFrame) -> Write:
         """Add the rows that were not saved before. `keys` has the columns that tell rows apart, for at least these."""
-        if parts := self.output.parts(table):
+        parts = self.output.parts(table)
+
+        def unsaved() -> DataFrame:
             saved = thinned(self.about(keys).rows_in(table, parts), keys, keys.columns)
-            rows = rows.join(saved, keys.columns, "left_anti").select(*rows.columns)
-        return append(table, rows, exclusive=keys.columns)
+            return rows.join(saved, keys.columns, "left_anti").select(*rows.columns)
+
+        return append(table, unsaved if parts else rows, exclusive=keys.columns)
 
     def upload_steps(
-        self, blobs: DataFrame | None, file_changes: DataFrame, touched: DataFrame | None = None
+        self, blobs: Callable[[], DataFrame] | None, file_changes: DataFrame, touched: DataFrame | None = None
     ) -> list[list[Write]]:
         """The batches that must precede new history rows: contents, then changes.
 
