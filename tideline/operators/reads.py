@@ -9,7 +9,7 @@ from tideline.functions.columns import only_if, stack_rows
 from tideline.functions.paths import base_name, full_ref, leading_segments, segment_count
 from tideline.operators import history
 from tideline.operators.history import BRANCH, COMMIT, FILE
-from tideline.operators.joins import lookup, matching, not_matching, range_join, salted_lookup, spread_join, thinned
+from tideline.operators.joins import lookup, matching, not_matching, range_join, salted_lookup, thinned
 from tideline.operators.links import Histories
 from tideline.operators.ordered import first_per_key, min_after, scan, sum_before
 from tideline.operators.skew import stage_finding_busy_keys
