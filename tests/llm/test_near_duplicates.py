@@ -1,15 +1,18 @@
 """Near-duplicate groups against comparing all pairs."""
 
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
+from tests.costs import measured
 from tests.llm.corpus import documents, prose, table, words
 from tests.tables import assert_same_rows
 from tideline.llm import near_duplicates
 from tideline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tideline.llm.rare_shingles import rare_shingle_buckets
 from tideline.llm.similarity_sketch import Banding, fast_sketches, folded, parity_bitmap
 
 
@@ -46,6 +49,41 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, block_sets,
     assert_same_rows(near_duplicate_groups(documents(spark, texts), width).drop("row"), all_pairs(texts, width))
 
 
+def on_one_template(own_words: list[int]) -> list[str]:
+    template = [f"menu{place}" for place in range(160)]
+    return [" ".join(template + [f"p{page}w{at}" for at in range(count)]) for page, count in enumerate(own_words)]
+
+
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 0)
+    pages = on_one_template([15 + page % 40 for page in range(120)])
+    texts = pages + [f"{page} and more" for page in pages[::7]] + drifting_copies(3, 60, 150, 6)
+    assert_same_rows(near_duplicate_groups(documents(spark, texts), 2).drop("row"), all_pairs(texts, 2))
+
+
+def test_pages_on_one_template_cost_in_proportion_to_their_number(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+    shuffled = []
+    for pages in (300, 1200):
+        with measured(spark) as cost:
+            groups = near_duplicate_groups(documents(spark, on_one_template([35] * pages)), 2)
+            assert groups.where("kept").count() == pages
+        shuffled.append(cost.rows_shuffled)
+    assert shuffled[1] < 4.4 * shuffled[0]
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_similar_sets_share_a_bucket_of_rare_shingles(spark, threshold):
+    sets = [set(Random(seed).sample(range(12), 1 + seed % 12)) for seed in range(300)]
+    rows = table(spark, [(node, list(own)) for node, own in enumerate(sets)], "node long, shingles array<long>")
+    buckets = [set() for _ in sets]
+    for member in rare_shingle_buckets(rows, threshold).collect():
+        buckets[member.node].add(member.bucket)
+    for one, other in combinations(range(len(sets)), 2):
+        if len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other]):
+            assert buckets[one] & buckets[other]
+
+
 def test_odd_ids_and_long_texts(spark):
     long = prose(0, 60_000)
     kept = [(1, long), (3, "twice"), (3, "twice"), (None, "no id"), (2, "shares an id"), (8, None), (9, None)]

@@ -1,12 +1,14 @@
 """Groups of near-duplicate documents: fast similarity sketches, banding, exact verification and connected components.
 
 The groups are those that verifying every pair in every bucket would give, but those pairs are never listed. Only a
-link between two components can change the result, so they are sought in three passes, each over what the last left:
+link between two components can change the result, so they are sought in four passes, each over what the last left:
 
 1. Every set is verified against the leaders of its buckets. This joins most of a group, however large.
 2. Buckets that still hold several components are cut into blocks, and each block of stragglers proposes a spanning
    forest among itself and one block of the bucket's largest component.
-3. The stragglers that remain are compared with all blocks of their buckets.
+3. Buckets that are still crowded with stragglers are replaced by buckets of rare shingles, which keep every similar
+   pair together, and those go through the first two passes.
+4. The stragglers that remain are compared with all blocks of their buckets.
 
 Within a pair of blocks, parity bitmaps rule out dissimilar sets without error. Every link is confirmed on full sets.
 """
@@ -14,6 +16,7 @@ Within a pair of blocks, parity bitmaps rule out dissimilar sets without error.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +25,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.batches import lists, map_texts, offsets_of, strings
+from tideline.llm.rare_shingles import rare_shingle_buckets
 from tideline.llm.rows import ROW, row_key, without_rows
 from tideline.llm.similarity_sketch import Banding, folded, parity_bitmap, shingle_sets
 from tideline.operators.graphs import connected_components
 from tideline.operators.joins import lookup, matching, spread_join, thinned
 from tideline.sources.output import empty_table
-from tideline.sources.staging import stage, stage_counting
+from tideline.sources.staging import stage, stage_counting, stage_measuring
 
 # A bucket is cut into blocks of about this many sets or this many shingles, whichever is reached first.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 2**22
 
+# A bucket is crowded if the sets outside its largest component fill more blocks than this.
+CROWDED_BLOCKS = 4
+
 # One task contracts up to about this many links before components are joined across tasks.
 LINKS_PER_TASK = 1_000_000
 
@@ -40,6 +47,14 @@ _LEADERS_PER_SET = 2
 _PAIRS = "node long, other long"
 
 
+class _Mixed(NamedTuple):
+    """The `members` of buckets with several components, how many they are, and how many are in crowded buckets."""
+
+    members: DataFrame
+    unsettled: int
+    crowded: int
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, sketch_size: int = 256, max_miss: float = 1e-5
 ) -> DataFrame:
@@ -74,12 +89,7 @@ def near_duplicate_groups(
 
     members = _shared_buckets(nodes)
     sets = _full_sets(texts, matching(nodes.select("node", ROW), members, ["node"]), shingle_words)
-    roots = _joined(empty_table(docs.sparkSession, "node long, root long"), _with_leaders(members), sets, threshold)
-    for exhaustive in (False, True):
-        members, unsettled = _in_mixed_buckets(members, roots)
-        if not unsettled:
-            break
-        roots = _joined(roots, _across_blocks(members, sets, threshold, exhaustive), sets, threshold)
+    roots = _components(members, sets, threshold)
 
     nodes = _with_roots(nodes.select("node", "digest", "smallest_id"), roots)
     nodes = spread_join(nodes, nodes.groupBy("root").agg(F.min("smallest_id").alias("leader")), ["root"])
@@ -128,6 +138,30 @@ def _full_sets(texts: DataFrame, needed: DataFrame, width: int) -> DataFrame:
     return stage(texts.select("node", described.alias("set")).select("node", "set.*"))
 
 
+def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """(`node`, `root`) for the nodes that are linked with others."""
+    roots, mixed = _linear_passes(empty_table(sets.sparkSession, "node long, root long"), members, sets, threshold)
+    if mixed.crowded:
+        crowd = stage(matching(sets.select("node", "shingles"), mixed.members.where("crowded"), ["node"]))
+        roots, regrouped = _linear_passes(roots, rare_shingle_buckets(crowd, threshold), sets, threshold)
+        mixed = _in_mixed_buckets(mixed.members.where("NOT crowded").unionByName(regrouped.members), roots)
+    if not mixed.unsettled:
+        return roots
+    return _joined(roots, _across_blocks(mixed.members, sets, threshold, exhaustive=True), sets, threshold)
+
+
+def _linear_passes(
+    roots: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, _Mixed]:
+    """`roots` after the two passes whose cost follows the number of members, and the buckets that they leave mixed."""
+    roots = _joined(roots, _with_leaders(members), sets, threshold)
+    mixed = _in_mixed_buckets(members, roots)
+    if not mixed.unsettled:
+        return roots, mixed
+    roots = _joined(roots, _across_blocks(mixed.members, sets, threshold, exhaustive=False), sets, threshold)
+    return roots, _in_mixed_buckets(mixed.members, roots)
+
+
 def _with_leaders(members: DataFrame) -> DataFrame:
     """Pair each node with the leaders that it meets in most buckets."""
     met = members.where("node != leader").repartition("node").groupBy("node", "leader").count()
@@ -139,11 +173,11 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several components, and how many they are.
+def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> _Mixed:
+    """The members of buckets with several components.
 
-    Each has its `root`, the `main_root` of its bucket's largest component, and the numbers of blocks that the bucket
-    needs for that component and for the others.
+    Each has its `root`, the `main_root` of its bucket's largest component, the numbers of blocks that the bucket
+    needs for that component and for the others, and whether it is `crowded`.
     """
     members = _with_roots(members.select("node", "size", "bucket"), roots)
     load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS))).alias("load")
@@ -155,7 +189,9 @@ def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> tuple[DataFrame,
         F.ceil(F.col("main.load") / BLOCK_SHINGLES).alias("main_blocks"),
         F.ceil((F.col("load") - F.col("main.load")) / BLOCK_SHINGLES).alias("minor_blocks"),
     )
-    return stage_counting(spread_join(members, mixed, ["bucket"]), F.lit(True))
+    members = spread_join(members, mixed, ["bucket"]).withColumn("crowded", F.col("minor_blocks") > CROWDED_BLOCKS)
+    members, counts = stage_measuring(members, F.count("*"), F.count_if("crowded"))
+    return _Mixed(members, *counts)
 
 
 def _across_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction, exhaustive: bool) -> DataFrame:
