@@ -4,7 +4,9 @@ import shutil
 from pathlib import Path
 from random import Random
 
-from tests.tables import at, sha, write_rows
+import pyarrow.parquet as pq
+
+from tests.tables import at, sha
 from tideline.store.workspace import Workspace
 
 
@@ -28,5 +30,5 @@ def flattened(work: Workspace, folder: Path) -> str:
     """An input folder with the same store and requests, in which every branch has all its rows, for SQL to read."""
     shutil.copytree(work.data_dir, folder, copy_function=shutil.copyfile)
     for table in ("commits", "file_changes", "blobs"):
-        write_rows(folder / f"{table}.parquet", table, [row.asDict(recursive=True) for row in work[table].collect()])
+        pq.write_table(work[table].toArrow(), folder / f"{table}.parquet")
     return str(folder)

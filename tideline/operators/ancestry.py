@@ -12,16 +12,16 @@ from tideline.operators.ordered import aggregate, last_before, scan
 from tideline.sources.staging import stage
 
 
-def walk_ancestry(commits: DataFrame, tags: DataFrame, histories: DataFrame) -> DataFrame:
+def walk_ancestry(histories: Histories, tags: DataFrame) -> DataFrame:
     """Per branch and tag: the commits reached, the last of them, and whether the walk met a root, a gap or a cycle.
 
-    Branches are those of `commits`. Parents are looked up in `histories`, which may hold more.
+    Parents are looked up in all stored history, that of removed branches included. A link only adds a head.
     """
-    heads = history.branch_heads(Histories(commits)).selectExpr(
+    heads = history.branch_heads(histories).selectExpr(
         "repo", "'branch' AS ref_type", "branch AS name", "head_id AS commit_id"
     )
     starts = stage(heads.union(tags.selectExpr("repo", "'tag'", "tag", "commit_id")))
-    walks = follow_links(_stretches(_parent_links(histories), starts))
+    walks = follow_links(_stretches(_parent_links(histories.own_rows()), starts))
     return lookup(starts.withColumn("node", F.struct(*COMMIT)), walks, ["node"]).selectExpr(
         "repo",
         "ref_type",

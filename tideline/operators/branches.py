@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import only_if
-from tideline.operators import history
+from tideline.operators import forks, history
 from tideline.operators.history import BRANCH, COMMIT
-from tideline.operators.joins import lookup, spread_join
+from tideline.operators.joins import lookup, not_matching, spread_join
 from tideline.operators.links import Histories
 from tideline.operators.writes import REQUEST_ORDER
 from tideline.sources.staging import stage
@@ -53,17 +53,37 @@ def _first_per_branch(judged: DataFrame) -> DataFrame:
     return stage(settled.select("request_id", "kind", *BRANCH, "base_branch", "status", *point))
 
 
-def branch_divergence(repos: DataFrame, commits: DataFrame) -> DataFrame:
+def branch_divergence(repos: DataFrame, histories: Histories) -> DataFrame:
     """How far each branch is ahead of and behind its repo's default branch.
 
     Behind is the default branch's size less what is shared, so that history is never copied once per branch.
     """
-    trunk = history.on_default_branch(commits, repos).selectExpr(*COMMIT, "true AS shared").distinct()
-    others = spread_join(commits, history.default_branches(repos), BRANCH, "left_anti")
-    per_commit = others.groupBy(*BRANCH, "commit_id").agg(
+    defaults = history.default_branches(repos)
+    trunk = histories.rows_of(defaults).selectExpr(*COMMIT, "true AS shared").distinct()
+    if histories.links is None:
+        per_branch = _compare_own_rows(spread_join(histories.commits, defaults, BRANCH, "left_anti"), trunk)
+    else:
+        trunk = stage(trunk)
+        per_branch = spread_join(_compare_stretches(histories, trunk), defaults, BRANCH, "left_anti")
+    return spread_join(per_branch, trunk.groupBy("repo").count(), ["repo"]).selectExpr(
+        *BRANCH,
+        "ahead",
+        "count - in_common AS behind",
+        "fork_commit_id",
+        "head_date",
+        """CASE WHEN in_common = 0 THEN 'unrelated'
+                WHEN ahead = 0 THEN 'merged'
+                WHEN behind = 0 THEN 'ahead'
+                ELSE 'diverged' END AS state""",
+    )
+
+
+def _compare_own_rows(commits: DataFrame, trunk: DataFrame) -> DataFrame:
+    """Per branch: its distinct commits `ahead` of the trunk and `in_common` with it, `fork_commit_id`, `head_date`."""
+    per_commit = commits.groupBy(*BRANCH, "commit_id").agg(
         F.max("seq").alias("seq"), F.max_by("author_date", "seq").alias("author_date")
     )
-    per_branch = (
+    return (
         lookup(per_commit, trunk, COMMIT)
         .groupBy(*BRANCH)
         .agg(
@@ -73,14 +93,27 @@ def branch_divergence(repos: DataFrame, commits: DataFrame) -> DataFrame:
             F.expr("max_by(author_date, seq) AS head_date"),
         )
     )
-    return spread_join(per_branch, trunk.groupBy("repo").count(), ["repo"]).selectExpr(
+
+
+def _compare_stretches(histories: Histories, trunk: DataFrame) -> DataFrame:
+    """`_compare_own_rows` for branches that may be links. Each stored row is compared with the trunk once."""
+    rows = lookup(histories.marked_rows(), _first_appearances(histories), [*BRANCH, "commit_id"])
+    events = lookup(rows, trunk, COMMIT).selectExpr(
         *BRANCH,
-        "ahead",
-        "count - in_common AS behind",
-        "fork_commit_id",
-        "head_date",
-        """CASE WHEN in_common = 0 THEN 'unrelated'
-                WHEN ahead = 0 THEN 'merged'
-                WHEN behind = 0 THEN 'ahead'
-                ELSE 'diverged' END AS state""",
+        "seq",
+        "living",
+        "bigint(seq <=> first_seq AND shared IS NULL) AS ahead",
+        "bigint(seq <=> first_seq AND shared IS NOT NULL) AS in_common",
+        "IF(shared, commit_id, NULL) AS fork_commit_id",
+        "author_date AS head_date",
     )
+    return forks.totals_at_heads(histories, events, [], ["ahead", "in_common"], ["fork_commit_id", "head_date"])
+
+
+def _first_appearances(histories: Histories) -> DataFrame:
+    """The `first_seq` of each commit among a branch's own rows, unless the branch has also inherited that commit."""
+    held = [*BRANCH, "commit_id"]
+    firsts = stage(histories.own_rows().groupBy(*held).agg(F.min("seq").alias("first_seq")))
+    asked = spread_join(firsts.select(*held), histories.inherited(), BRANCH)
+    in_sources = spread_join(asked, firsts.withColumnRenamed("branch", "source"), [*COMMIT, "source"])
+    return not_matching(firsts, in_sources.where("first_seq <= up_to"), held)

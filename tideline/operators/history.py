@@ -10,12 +10,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import stack_rows
 from tideline.operators.joins import lookup, matching, range_join, salted_lookup, spread_join, thinned
 from tideline.operators.links import BRANCH, HEAD, Histories
 from tideline.operators.ordered import first_per_key, last_before, last_per_key, min_after, scan
 from tideline.operators.skew import stage_finding_busy_keys
-from tideline.sources.staging import stage
 
 COMMIT = ["repo", "commit_id"]
 FILE = ["repo", "branch", "path"]
@@ -67,31 +65,6 @@ def live_files(commits: DataFrame, changes: DataFrame, *columns: str) -> DataFra
     return last_per_key(change_log(commits, changes, *columns), FILE, ["seq"]).where("blob_sha IS NOT NULL")
 
 
-def files_at_heads(histories: Histories, changes: DataFrame, *columns: str) -> DataFrame:
-    """`live_files` of all living branches, with each stored history row joined to its changes once.
-
-    The state at a fork point is worked out once for all the branches that began there, and each one's own changes are
-    laid over it.
-    """
-    if histories.links is None:
-        return live_files(histories.commits, changes, *columns)
-    rows = histories.commits.withColumn("living", F.lit(True))
-    rows = rows if histories.detached is None else stack_rows(rows, histories.detached)
-    log = stage(change_log(rows, changes, *columns, "living"))
-
-    fork = ["repo", "source", "up_to"]
-    heirs, busy = stage_finding_busy_keys(histories.inherited().where("NOT removed"), fork)
-    points = heirs.select(*fork).distinct().toDF(*BRANCH, "at_seq")
-    points = stage(lookup(points, histories.links.selectExpr(*BRANCH, "true AS is_linked"), BRANCH))
-    versions = scan(history_up_to(points, log), FILE, ["seq"], distinct=True, next_seq=min_after("seq"))
-    # A deletion in a source matters only if the source has inherited files itself.
-    bases = range_join(versions, points, BRANCH).where("blob_sha IS NOT NULL OR is_linked")
-    inherited = salted_lookup(heirs, bases.withColumnsRenamed({"branch": "source", "at_seq": "up_to"}), fork, busy)
-
-    layers = log.where("living").unionByName(inherited.select(*log.columns)).drop("living")
-    return last_per_key(layers, FILE, ["seq"]).where("blob_sha IS NOT NULL")
-
-
 def history_of_paths(wanted: DataFrame, commits: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The commits and changes, without most of those that have nothing to do with the staged, `wanted` files."""
     return thinned(commits, wanted, BRANCH), thinned(changes, wanted, ["repo", "path"])

@@ -44,6 +44,11 @@ class Histories:
         """Every stored history row once."""
         return self.commits if self.detached is None else self.commits.unionByName(self.detached)
 
+    def marked_rows(self) -> DataFrame:
+        """Every stored history row once, and whether its branch is `living`."""
+        rows = self.commits.withColumn("living", F.lit(True))
+        return rows if self.detached is None else rows.unionByName(self.detached.withColumn("living", F.lit(False)))
+
     def tips(self) -> DataFrame:
         """Repo, branch, seq and commit_id of enough rows to hold the head of every living branch."""
         rows = self.commits.select(*BRANCH, "seq", "commit_id")
@@ -68,6 +73,12 @@ class Histories:
             return own
         return own.unionByName(spread_join(rows, self.inherited(rows).drop("removed"), BRANCH))
 
+    def rows_of(self, branches: DataFrame) -> DataFrame:
+        """The whole histories of exactly these distinct branches. Meant for a few per repo, such as the default ones."""
+        rows = self.own_rows()
+        held = spread_join(rows.withColumnRenamed("branch", "source"), self.with_layers(branches), ["repo", "source"])
+        return held.where("seq <= up_to").select(*rows.columns)
+
     def expanded(self, wanted: DataFrame | None = None, with_removed: bool = False) -> DataFrame:
         """One row per commit and branch that holds it, for all branches, or at least the staged, `wanted` ones."""
         rows = self.own_rows() if with_removed else self.commits

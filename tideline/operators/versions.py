@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import stack_rows
 from tideline.functions.paths import leading_segments, segment_count
-from tideline.operators import history
+from tideline.operators import forks, history
 from tideline.operators.graphs import follow_links
 from tideline.operators.history import BRANCH, COMMIT, FILE
 from tideline.operators.joins import lookup, matching, spread_join, thinned
+from tideline.operators.links import Histories
 from tideline.operators.ordered import (
     OrderedGroups,
     aggregate,
@@ -21,6 +23,8 @@ from tideline.operators.ordered import (
 from tideline.sources.staging import stage
 
 _REPO_FILE = ["repo", "path"]
+_LIVE_SIZE = "IF(blob_sha IS NULL, NULL, coalesce(size, 0))"
+_DIRECTORY_TOTALS = ["file_count", "direct_files", "total_bytes"]
 
 
 def _transitions(states: DataFrame) -> OrderedGroups:
@@ -111,30 +115,67 @@ def tag_diff(repos: DataFrame, tags: DataFrame, commits: DataFrame, changes: Dat
     )
 
 
-def directory_summary(commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """File counts, bytes and the last commit of every directory of every branch."""
-    latest = (
-        history.change_log(commits, changes, "size")
-        .groupBy(*FILE)
-        .agg(
-            F.max("seq").alias("seq"), F.expr("max_by(IF(blob_sha IS NULL, NULL, coalesce(size, 0)), seq) AS live_size")
-        )
+def directory_summary(histories: Histories, changes: DataFrame) -> DataFrame:
+    """File counts, bytes and the last commit of every directory of every branch.
+
+    A linked branch takes the totals of each directory at its fork points, and adds what its own commits have changed.
+    """
+    if histories.links is None:
+        summary = _directory_totals(histories.commits, changes)
+    else:
+        gains = _directory_gains(histories, changes)
+        summary = forks.totals_at_heads(histories, gains, ["dir_path"], _DIRECTORY_TOTALS, ["commit_id"])
+    return summary.where("file_count > 0").selectExpr(
+        *BRANCH, "dir_path", *_DIRECTORY_TOTALS, "commit_id AS last_commit_id"
     )
+
+
+def _in_directories(files: DataFrame) -> DataFrame:
+    """Each row once per `dir_path` above its path, and whether the file lies in there `directly`."""
     parent_depth = segment_count("path") - 1
-    below = (
-        latest.withColumn("parent", leading_segments("path", parent_depth))
+    return (
+        files.withColumn("parent", leading_segments("path", parent_depth))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), parent_depth)))
         .withColumn("dir_path", leading_segments("path", "depth"))
         .where("depth = 0 OR dir_path != ''")
+        .withColumn("directly", F.expr("dir_path = parent"))
     )
-    summary = below.groupBy(*BRANCH, "dir_path").agg(
+
+
+def _directory_totals(commits: DataFrame, changes: DataFrame) -> DataFrame:
+    latest = history.change_log(commits, changes, "size").groupBy(*FILE)
+    latest = latest.agg(F.max("seq").alias("seq"), F.expr(f"max_by({_LIVE_SIZE}, seq) AS live_size"))
+    summary = _in_directories(latest).groupBy(*BRANCH, "dir_path").agg(
         F.expr("count(live_size) AS file_count"),
-        F.expr("count(live_size) FILTER (WHERE dir_path = parent) AS direct_files"),
+        F.expr("count(live_size) FILTER (WHERE directly) AS direct_files"),
         F.expr("sum(live_size) AS total_bytes"),
         F.max("seq").alias("seq"),
     )
-    return spread_join(summary.where("file_count > 0"), commits, [*BRANCH, "seq"]).selectExpr(
-        *BRANCH, "dir_path", "file_count", "direct_files", "total_bytes", "commit_id AS last_commit_id"
+    return spread_join(summary, commits, [*BRANCH, "seq"])
+
+
+def _directory_gains(histories: Histories, changes: DataFrame) -> DataFrame:
+    """What each stored history row adds to the totals of the directories that it touches; losses are negative."""
+    gained = "bigint(live_size IS NOT NULL) - bigint(old_size IS NOT NULL)"
+    below = _in_directories(_sizes_before_and_after(histories, changes))
+    return below.groupBy(*BRANCH, "living", "dir_path", "seq", "commit_id").agg(
+        F.expr(f"sum({gained}) AS file_count"),
+        F.expr(f"sum(IF(directly, {gained}, 0)) AS direct_files"),
+        F.expr("sum(coalesce(live_size, 0) - coalesce(old_size, 0)) AS total_bytes"),
+    )
+
+
+def _sizes_before_and_after(histories: Histories, changes: DataFrame) -> DataFrame:
+    """The changes of all stored history rows, with their file's `old_size` and `live_size`; null where it is absent."""
+    log = history.change_log(histories.marked_rows(), changes, "size", "commit_id", "living")
+    log = stage(history.with_previous_version(log.withColumn("live_size", F.expr(_LIVE_SIZE)), FILE, "live_size"))
+    fork_points = histories.links.selectExpr(*BRANCH, "up_to AS seq")
+    at_forks = stage(spread_join(log.where("previous IS NULL").select(*FILE), fork_points, BRANCH))
+    change = ["repo", "change_branch", "path", "change_seq"]
+    sizes = log.select(*FILE, "seq", "live_size").toDF(*change, "inherited_size")
+    inherited = spread_join(history.with_last_change(at_forks, histories, changes), sizes, change)
+    return lookup(log, inherited.select(*FILE, "inherited_size"), FILE).withColumn(
+        "old_size", F.expr("IF(previous IS NULL, inherited_size, previous.live_size)")
     )
 
 
@@ -169,12 +210,28 @@ def repo_growth(repos: DataFrame, commits: DataFrame, changes: DataFrame) -> Dat
     )
 
 
-def compact_history(commits: DataFrame, changes: DataFrame, cutoff: str) -> DataFrame:
-    """The change log with everything up to each branch's last commit before `cutoff` folded into one base state."""
-    before = commits.where(F.col("author_date") < F.lit(cutoff).cast("timestamp_ntz"))
-    cuts = before.groupBy(*BRANCH).agg(F.max("seq").alias("cut"))
-    log = history.change_log(lookup(commits, cuts, BRANCH), changes, "cut")
+def compact_history(histories: Histories, changes: DataFrame, cutoff: str) -> DataFrame:
+    """The change log with everything up to each branch's last commit before `cutoff` folded into one base state.
+
+    History that linked branches share is folded once, before it is handed down to them.
+    """
+    before = histories.marked_rows().where(F.col("author_date") < F.lit(cutoff).cast("timestamp_ntz"))
+    if histories.links is None:
+        cuts = before.where("living").groupBy(*BRANCH).agg(F.max("seq").alias("cut"))
+        log = history.change_log(lookup(histories.commits, cuts, BRANCH), changes, "cut")
+    else:
+        before = before.selectExpr(*BRANCH, "seq", "living", "seq AS cut")
+        log = _log_with_folded_bases(histories, changes, forks.totals_at_heads(histories, before, [], [], ["cut"]))
     log = log.selectExpr("*", "greatest(seq, cut) AS new_seq", "coalesce(seq <= cut, false) AS is_base")
     folded = aggregate(log, [*FILE, "new_seq", "is_base"], F.max_by("blob_sha", "seq").alias("blob_sha"))
     kept = folded.where("blob_sha IS NOT NULL OR NOT is_base")
     return kept.selectExpr(*BRANCH, "new_seq AS seq", "path", "blob_sha", "is_base")
+
+
+def _log_with_folded_bases(histories: Histories, changes: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each living branch's changes with its `cut`. Of those inherited up to there, only each file's last are given."""
+    cuts, log = stage(cuts), stage(history.change_log(histories.marked_rows(), changes, "living"))
+    heirs = stage(lookup(forks.living_heirs(histories), cuts, BRANCH))
+    up_to_cuts = heirs.where("cut IS NOT NULL").withColumn("up_to", F.least("up_to", "cut"))
+    bases = forks.inherited_files(up_to_cuts, log, histories.links)
+    return lookup(stack_rows(log.where("living"), bases, forks.inherited_after(heirs, log)), cuts, BRANCH)

@@ -8,7 +8,8 @@ from tideline.store.workspace import Workspace
 
 
 def _default_history(work: Workspace) -> DataFrame:
-    return work.histories().expanded(default_branches(work["repos"]))
+    histories = work.histories()
+    return histories.commits if histories.links is None else histories.rows_of(default_branches(work["repos"]))
 
 
 def file_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ def tag_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def directory_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every directory of every branch its file count, total size and last commit."""
     work = Workspace(spark, data_dir, out_dir)
-    return versions.directory_summary(work["commits"], work["file_changes"])
+    return versions.directory_summary(work.histories(), work["file_changes"])
 
 
 def repo_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,4 +45,4 @@ def repo_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def walk_ancestry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow parent links back from every branch head and tag, to prove that each history is complete."""
     work = Workspace(spark, data_dir, out_dir)
-    return ancestry.walk_ancestry(work["commits"], work["repo_tags"], work.readable_commits())
+    return ancestry.walk_ancestry(work.histories(), work["repo_tags"])

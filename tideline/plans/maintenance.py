@@ -94,7 +94,7 @@ def compact_history(
 ) -> DataFrame:
     """Write `compacted_log`, in which everything before the cutoff is folded into one base state per branch."""
     work = Workspace(spark, data_dir, out_dir)
-    return work.output.save("compacted_log", versions.compact_history(work["commits"], work["file_changes"], cutoff))
+    return work.output.save("compacted_log", versions.compact_history(work.histories(), work["file_changes"], cutoff))
 
 
 def storage_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

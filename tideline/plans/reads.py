@@ -7,7 +7,7 @@ answered from the index, once `index_store` has saved one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators import history, reads
+from tideline.operators import forks, history, reads
 from tideline.operators.history import BRANCH, COMMIT, FILE
 from tideline.operators.joins import lookup, not_matching, spread_join
 from tideline.sources.output import OutputFolder, replace
@@ -100,7 +100,7 @@ def index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the table of files that are live at every branch head."""
     work = Workspace(spark, data_dir, out_dir)
-    files = history.files_at_heads(work.histories(), work["file_changes"], "size", "mode", "commit_id")
+    files = forks.files_at_heads(work.histories(), work["file_changes"], "size", "mode", "commit_id")
     return files.select("repo", "branch", "path", "blob_sha", "size", "mode", "seq", "commit_id")
 
 
