@@ -1,13 +1,19 @@
 """Secret spans against Python's regular expressions. Every credential here is made up for the test."""
 
+import math
 import re
 import string
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 
+import pyspark
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, table, words
-from tideline.llm import secrets
+from tideline.llm import reports, secrets
 
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -49,6 +55,50 @@ def test_the_chains_tell_unseen_keys_from_identifiers(spark, model):
     assert not any(row.secrets for row in found[100:])
 
 
+@pytest.fixture(scope="module")
+def real_names() -> list[str]:
+    """The long names of PySpark's functions and classes."""
+    sources = (path.read_text(encoding="utf-8") for path in Path(pyspark.__file__).parent.rglob("*.py"))
+    return sorted({name for source in sources for name in re.findall(r"(?:def|class) (\w{20,})", source)})
+
+
+def random_keys(seed: int, count: int) -> list[str]:
+    random, letters = Random(seed), [string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase]
+    return ["".join(random.choices(letters[at % 3] + string.digits, k=random.randint(20, 40))) for at in range(count)]
+
+
+def test_real_identifiers_are_left_alone(spark, model, real_names):
+    def flagged(values: list[str]) -> float:
+        return secrets.with_secrets(documents(spark, values), model).where("size(secrets) > 0").count() / len(values)
+
+    assert flagged(real_names) < 0.02 and flagged(random_keys(0, 300)) > 0.95
+
+
+def test_ratios_equal_counting_steps_one_by_one(spark, real_names):
+    samples = [(name, False) for name in real_names[:80]] + [(key, True) for key in random_keys(1, 80)]
+    steps = Counter((label, *step) for value, label in samples for step in pairwise(f" {value}"))
+    exits = Counter(step[:2] for step in steps.elements())
+
+    def log_likelihood(value: str, label: bool) -> float:
+        chances = ((steps[label, *step] + 1) / (exits[label, step[0]] + 67) for step in pairwise(f" {value}"))
+        return sum(map(math.log, chances))
+
+    trained = secrets.train_markov_model(table(spark, samples, "value string, is_random boolean"), smoothing=1)
+    values = ["", *real_names[-20:], *random_keys(2, 20)]
+    ratios = documents(spark, values).select("text", trained.log_likelihood_ratio(F.col("text"))).collect()
+    expected = {value: log_likelihood(value, True) - log_likelihood(value, False) for value in values}
+    assert dict(ratios) == pytest.approx(expected, abs=0.01)
+
+
+def test_the_report_learns_and_calibrates_on_a_table_of_samples(spark, tmp_path, real_names):
+    samples = [(name, False) for name in real_names[::2]] + [(key, True) for key in random_keys(3, 2000)]
+    table(spark, samples, "value string, is_random boolean").write.parquet(f"{tmp_path}/samples")
+    documents(spark, random_keys(4, 100) + real_names[1::2]).write.parquet(f"{tmp_path}/documents.parquet")
+    flagged = reports.secret_spans(spark, str(tmp_path), f"{tmp_path}/samples").where("spans != ''").collect()
+    keys = sum(row.doc_id < 100 for row in flagged)
+    assert keys >= 95 and len(flagged) - keys < 0.02 * len(real_names[1::2])
+
+
 def test_redaction_covers_overlapping_spans(spark, model):
     docs = documents(spark, [f"😀 token={'a1' * 12}xyz and passwd: abcdef", "clean", None])
     masked = secrets.with_secrets(docs, model).select(secrets.redacted()).collect()

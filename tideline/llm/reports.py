@@ -91,8 +91,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List where each document holds secrets, as `kind:start:end`, with counts and a digest of what the rules found."""
+def secret_spans(spark: SparkSession, data_dir: str, samples_path: str | None = None) -> DataFrame:
+    """List where each document holds secrets, as `kind:start:end`, with counts and a digest of what the rules found.
+
+    The chains learn from four fifths of the Parquet table at `samples_path` (value, is_random), and the other fifth
+    sets their threshold. Without one, samples are derived from the documents.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -101,7 +105,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     docs, kinds = read_table(spark, data_dir, "documents"), [rule.kind for rule in secrets.RULES]
-    return secrets.with_secrets(docs, secrets.train_markov_model(secrets.bootstrap_samples(docs))).select(
+    if samples_path:
+        samples, held_out = spark.read.parquet(samples_path), F.crc32("value") % 5 == 0
+        model = secrets.train_markov_model(samples.where(~held_out))
+        min_ratio = secrets.calibrated_ratio(model, samples.where(held_out))
+    else:
+        model, min_ratio = secrets.train_markov_model(secrets.bootstrap_samples(docs)), secrets.MIN_RATIO
+    return secrets.with_secrets(docs, model, min_ratio=min_ratio).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

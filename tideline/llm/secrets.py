@@ -21,6 +21,23 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 # State 0 is the start of a string, or any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
 
+# Everyday words of program code and settings, of which real identifiers are made.
+CODE_WORDS = """
+    abstract access account add aggregate all and api application args array async attribute auth backup base batch
+    binary block body boolean buffer builder by byte cache callback channel check child class client close code column
+    command config connection constant context convert copy count create current data database date debug decoder
+    default delete directory document driver dynamic element empty enabled engine entry equal error event exception
+    execute expression factory feature field file filter find first flag float format frame from function generator get
+    global graph group handler hash header helper http id image index info init input instance int32 interface invalid
+    is item iterator job join json key label layout length level limit list load local lock logger manager map max
+    memory message method min model module name network next node null number object of offset on option order output
+    package page parameter parser path policy pool process project property provider proxy public query queue range
+    reader record reference register remove request resource response result row run schema search select service
+    session set size socket sort source sql stack start state storage stream string support switch system table task
+    test text thread timeout to token transform type unknown update url user utf8 utils value vector version view
+    warning weight window with worker wrapper writer zone
+""".split()
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -38,6 +55,8 @@ RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 RANDOM = "random"
+MIN_LENGTH = 20
+MIN_RATIO = 0.5
 
 
 @dataclass(frozen=True)
@@ -76,8 +95,9 @@ def train_markov_model(samples: DataFrame, smoothing: float = 0.5) -> MarkovMode
 def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     """Labelled samples for a corpus that has none, from at most `max_documents` of its documents.
 
-    Ordinary samples are their words, alone and joined in the usual naming styles. Random samples are digests of the
-    same words in the usual key encodings. Whatever the rules report is left out.
+    Ordinary samples are phrases in the usual naming styles: half of them from those documents, and half made of
+    `CODE_WORDS`. Random samples are digests of the phrases in the usual key encodings. Whatever the rules report is
+    left out.
     """
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     drawn = docs.where(draw < 2 * max_documents / max(docs.count(), 1)).orderBy(draw, "text").limit(max_documents)
@@ -85,8 +105,11 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     phrases = F.regexp_extract_all(public, F.lit("[A-Za-z]++[^A-Za-z]*+[A-Za-z]*+[^A-Za-z]*+[A-Za-z]*+"), 0)
     texts = drawn.select("text").repartition(docs.sparkSession.sparkContext.defaultParallelism)
     phrases = texts.select(F.explode(phrases).alias("phrase"))
+    own_words = F.regexp_extract_all(F.lower("phrase"), F.lit("[a-z]+|[0-9]+"), 0)
+    vocabulary = F.split(F.lit(" ".join(CODE_WORDS)), " ")
+    code_words = F.array(*(vocabulary[F.pmod(F.hash("phrase", F.lit(place)), len(CODE_WORDS))] for place in range(3)))
     parts = phrases.select(
-        F.regexp_extract_all(F.lower("phrase"), F.lit("[a-z]+|[0-9]+"), 0).alias("words"),
+        F.when(F.xxhash64("phrase") < 0, own_words).otherwise(code_words).alias("words"),
         F.sha2("phrase", 256).alias("hex"),
         F.crc32("phrase").alias("number"),
     )
@@ -109,7 +132,21 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     return parts.select(F.inline(F.array(*labelled)))
 
 
-def with_secrets(docs: DataFrame, model: MarkovModel, min_length: int = 20, min_ratio: float = 0.5) -> DataFrame:
+def calibrated_ratio(model: MarkovModel, held_out: DataFrame, false_alarms: float = 0.01) -> float:
+    """The `min_ratio` above which lies that share of the ordinary samples, of those long enough to be reported.
+
+    `held_out` is like the samples of `train_markov_model`, but was not trained on. The result is never below even odds,
+    and is `MIN_RATIO` if there are no such samples.
+    """
+    ordinary = held_out.where(~F.col("is_random") & (F.length("value") >= MIN_LENGTH))
+    per_character = model.log_likelihood_ratio(F.col("value")) / F.length("value")
+    (ratio,) = ordinary.select(F.percentile_approx(per_character, 1 - false_alarms)).first()
+    return MIN_RATIO if ratio is None else max(ratio, 0.0)
+
+
+def with_secrets(
+    docs: DataFrame, model: MarkovModel, min_length: int = MIN_LENGTH, min_ratio: float = MIN_RATIO
+) -> DataFrame:
     """Add `secrets`, the (`start`, `end`, `kind`) of each span in `text`, in code points from 0 with the end excluded.
 
     Matches of one kind are leftmost and do not overlap. Spans are ordered by start, ties in the order of `RULES`. The
