@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import astuple
 from random import Random
 from statistics import fmean
 
@@ -15,8 +16,10 @@ from tests.tables import assert_same_rows, sample_dir, sql_rows
 from tideline.llm import reports, reports_sql
 from tideline.llm.boosted_trees import Boosting, Split
 from tideline.llm.url_filter import UrlRule, lexical_features, train_url_model, with_url_verdicts
+from tideline.llm.url_lists import listed_rulings
 
 LABELLED = "url string, label int"
+RULES = "verdict string, host string, path string"
 
 
 def made_up_url(seed: int) -> tuple[str, int]:
@@ -43,8 +46,10 @@ def test_held_out_hosts_are_judged_by_their_spelling(spark, model):
     assert "Python" not in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_the_longest_fitting_rule_wins(spark, model):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_fitting_rule_wins(spark, model, as_table):
     rules = [*reports.URL_RULES, UrlRule("allow", "Tie.test", "/a"), UrlRule("block", "tie.test", "/a")]
+    rules = table(spark, list(map(astuple, rules)), RULES) if as_table else rules
     expected = [
         ("http://a.NET/x", "a.net", "/x", "net/", "block"),
         ("http://net/", "net", "/", "net/", "block"),
@@ -67,6 +72,28 @@ def test_the_longest_fitting_rule_wins(spark, model):
         assert (row.page, row.url_length) == ("old", "clash")
 
 
+def test_a_table_of_rules_equals_trying_every_rule(spark):
+    random = Random(0)
+
+    def place() -> tuple[str, str]:
+        labels, steps = random.choices(["a", "b", "ab", ""], k=random.randint(1, 4)), random.choices("/x😀", k=3)
+        return ".".join(labels), "".join(steps[: random.randint(0, 3)])
+
+    rules = [(random.choice(["allow", "block"]), *place()) for _ in range(150)]
+    urls, expected = {place() for _ in range(500)} | {("a." * 50_000 + "b", "/" * 100_000)}, []
+    for host, path in urls:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        if fitting:
+            verdict, site, start = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1]), rule[0]))
+            expected.append((host, path, site + start, verdict))
+    pages = table(spark, [*urls, *urls], "host string, path string")
+    rulings = listed_rulings(pages, table(spark, [*rules, *rules, ("block", None, None)], RULES))
+    assert_same_rows(rulings.selectExpr("host", "path", "ruling[0]", "ruling[1]"), expected)
+    assert listed_rulings(pages, table(spark, [], RULES)).isEmpty()
+    with pytest.raises(ValueError, match="2 rules"):
+        listed_rulings(pages, table(spark, [("deny", "a", ""), (None, "a", "")], RULES))
+
+
 def test_features_equal_their_definitions(spark):
     def entropy(text: str) -> float:
         return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())

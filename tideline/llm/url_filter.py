@@ -1,8 +1,8 @@
 """Allowing or blocking pages by their URL alone, with built-in SQL functions only.
 
 Explicit rules decide where they fit. Everywhere else, gradient-boosted trees judge how the URL is spelled: its length,
-depth, digits, entropy and parameters, and how often URLs with the same suffixes were labelled bad. Judging shuffles
-nothing, so it does not matter how many pages one host has.
+depth, digits, entropy and parameters, and how often URLs with the same suffixes were labelled bad. Unless the rules
+come as a table, judging shuffles nothing, so it does not matter how many pages one host has.
 """
 
 from collections.abc import Collection, Sequence
@@ -16,10 +16,10 @@ from tideline.functions.columns import with_costly_columns
 from tideline.functions.paths import extension
 from tideline.functions.text import ascii_lower
 from tideline.llm.boosted_trees import BoostedTrees, Boosting
+from tideline.llm.url_lists import ALLOW, BLOCK, listed_rulings
+from tideline.operators.joins import lookup
 from tideline.sources.staging import stage
 
-ALLOW, BLOCK = "allow", "block"
-
 # Words by which hosts of gambling, pornography, pharmacy spam, advertising and piracy usually name themselves.
 UNWANTED_HOST_WORDS = frozenset(
     "ads adserver adult bets betting casino escort gambling pills poker porn slots spam viagra warez xxx".split()
@@ -91,7 +91,7 @@ def label_by_host_words(pages: DataFrame, words: Collection[str] = UNWANTED_HOST
 
 
 def with_url_verdicts(
-    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] | DataFrame = (), threshold: float = 0.5
 ) -> DataFrame:
     """Add `host`, `path`, the name of the `rule` that fits, the trees' `block_score` from 0 to 1, and the `verdict`.
 
@@ -99,12 +99,15 @@ def with_url_verdicts(
     a score of `threshold` or more blocks. A `url` that is null, empty or lacks `://` has an empty host and path, and is
     scored like any other. Long URLs count whole. Rows are independent, so repeated rows stay repeated and no rows give
     none. Other columns pass through, except those with one of the five names, which are replaced.
+
+    Give long lists of rules as a table, as `listed_rulings` takes it. That joins `pages`, so leave out wide columns.
     """
     judged = _with_suffix_statistics(_described(pages.select(F.struct("*").alias("page"), "url")), model.suffixes)
-    ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict == BLOCK), reverse=True)
-    fitting = (F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.name, rule.verdict])) for rule in ranked)
-    ruling = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    judged = with_costly_columns(judged, ruling=ruling, block_score=model.trees.probability())
+    if isinstance(rules, DataFrame):
+        judged = lookup(judged, stage(listed_rulings(_parsed(pages.select("url")), rules)), ["host", "path"])
+        judged = with_costly_columns(judged, block_score=model.trees.probability())
+    else:
+        judged = with_costly_columns(judged, ruling=_ruling(rules), block_score=model.trees.probability())
 
     by_score = F.when(F.col("block_score") >= threshold, BLOCK).otherwise(ALLOW)
     added = {
@@ -151,6 +154,13 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def _ruling(rules: Sequence[UrlRule]) -> Column:
+    """The name and verdict of the rule that wins for a row's `host` and `path`; null if none fits."""
+    ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict == BLOCK), reverse=True)
+    fitting = (F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.name, rule.verdict])) for rule in ranked)
+    return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+
+
 def _entropy(text: Column) -> Column:
     def add(total: Column, character: Column) -> Column:
         share = 1 - F.length(F.replace(text, character)) / F.length(text)
@@ -159,14 +169,18 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(F.array_except(F.split(text, ""), F.lit([""])), F.lit(0.0), add)
 
 
+def _parsed(urls: DataFrame) -> DataFrame:
+    url = F.col("url")
+    valid = urls.withColumn("url", F.make_valid_utf8(F.coalesce(url, F.lit(""))))
+    return valid.withColumns({"host": url_host(url), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
+
+
 def _described(urls: DataFrame) -> DataFrame:
     """Add `host`, `path`, the `lexical_features`, and a hash of each of the URL's suffixes."""
     url, host, path = F.col("url"), F.col("host"), F.col("path")
-    parsed = urls.withColumn("url", F.make_valid_utf8(F.coalesce(url, F.lit(""))))
-    parsed = parsed.withColumns({"host": url_host(url), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
     endings = (*(F.substring_index(host, ".", -labels) for labels in (1, 2, 3)), extension(path))
     suffixes = {name: F.xxhash64(F.lit(name), ending) for name, ending in zip(_SUFFIXES, endings)}
-    return with_costly_columns(parsed, **lexical_features(url, host, path), **suffixes)
+    return with_costly_columns(_parsed(urls), **lexical_features(url, host, path), **suffixes)
 
 
 def _with_suffix_statistics(urls: DataFrame, counts: DataFrame, *more_keys: str) -> DataFrame:
