@@ -9,7 +9,7 @@ from tests.costs import measured
 from tests.rows import REPO, request
 from tests.stores import flattened
 from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, write_tables
-from tideline.operators import forks, versions
+from tideline.operators import forks, usage, versions
 from tideline.operators.branches import branch_divergence
 from tideline.operators.links import Histories
 from tideline.plans import branches, branches_sql, history, history_sql, maintenance, maintenance_sql, writes
@@ -29,6 +29,10 @@ OPERATORS = {
     "directories": lambda work, histories: versions.directory_summary(histories, work["file_changes"]),
     "divergence": lambda work, histories: branch_divergence(work["repos"], histories),
     "compacted": lambda work, histories: versions.compact_history(histories, work["file_changes"], "2025-01-01"),
+    "commits": lambda work, histories: histories.living_rows().select("commit_id", "seq").distinct(),
+    "inventory": lambda work, histories: usage.repo_inventory(
+        work["repos"], work["repo_tags"], histories, work["file_changes"], work["blobs"]
+    ),
 }
 
 

@@ -73,8 +73,16 @@ class Histories:
             return own
         return own.unionByName(spread_join(rows, self.inherited(rows).drop("removed"), BRANCH))
 
+    def living_rows(self) -> DataFrame:
+        """Every stored history row that some living branch holds, once however many hold it."""
+        if self.links is None or self.detached is None:
+            return self.commits
+        sources = self.inherited().where("NOT removed").groupBy("repo", F.col("source").alias("branch"))
+        held = spread_join(self.detached, sources.agg(F.max("up_to").alias("up_to")), BRANCH)
+        return self.commits.unionByName(held.where("seq <= up_to").drop("up_to"))
+
     def rows_of(self, branches: DataFrame) -> DataFrame:
-        """The whole histories of exactly these distinct branches. Meant for a few per repo, such as the default ones."""
+        """The whole histories of exactly these distinct branches. Meant for few per repo, such as the default ones."""
         rows = self.own_rows()
         held = spread_join(rows.withColumnRenamed("branch", "source"), self.with_layers(branches), ["repo", "source"])
         return held.where("seq <= up_to").select(*rows.columns)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import stack_rows
 from tideline.functions.paths import extension, repo_owner
 from tideline.functions.text import byte_size
-from tideline.operators import history
-from tideline.operators.history import COMMIT
+from tideline.operators import forks, history
+from tideline.operators.history import BRANCH, COMMIT
 from tideline.operators.joins import lookup
+from tideline.operators.links import Histories
 from tideline.sources.staging import stage
 
 # 2^14 registers give a standard error of about 0.8%, and the sketches of small groups stay small and nearly exact.
@@ -41,14 +42,14 @@ def storage_usage(changes: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def repo_inventory(
-    repos: DataFrame, tags: DataFrame, commits: DataFrame, changes: DataFrame, blobs: DataFrame
+    repos: DataFrame, tags: DataFrame, histories: Histories, changes: DataFrame, blobs: DataFrame
 ) -> DataFrame:
     """For a store without repeated rows: each repo's branches, history rows, tags, file versions and their bytes."""
     uses = changes.groupBy("repo", "blob_sha").agg(F.count("blob_sha").alias("versions"))
     sized = lookup(uses, blobs.select("blob_sha", byte_size("content").alias("size")), ["blob_sha"])
     figures = stack_rows(
         repos.select("repo", "default_branch"),
-        commits.groupBy("repo", "branch").agg(F.lit(1).alias("branches"), F.count("*").alias("history_rows")),
+        _branch_lengths(histories).withColumn("branches", F.lit(1)),
         tags.selectExpr("repo", "1 AS tags"),
         sized.selectExpr("repo", "versions", "versions * size AS content_bytes"),
     )
@@ -57,6 +58,13 @@ def repo_inventory(
     return figures.groupBy("repo").agg(F.max("default_branch").alias("default_branch"), *totals)
 
 
+def _branch_lengths(histories: Histories) -> DataFrame:
+    if histories.links is None:
+        return histories.commits.groupBy(*BRANCH).agg(F.count("*").alias("history_rows"))
+    rows = histories.marked_rows().selectExpr(*BRANCH, "seq", "living", "1L AS history_rows")
+    return forks.totals_at_heads(histories, rows, [], ["history_rows"], [])
+
+
 def activity_sketches(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Per owner and month, mergeable HyperLogLog sketches of the `files` and the `contents` written."""
     log = history.change_log(commits, changes, "author_date")

@@ -86,7 +86,8 @@ def repack_store(
         work = commit_requests(work, requests.where(period))
     repack_tables(spark, data_dir, work.output.root)
     work = work.reopen()
-    return usage.repo_inventory(work["repos"], work["repo_tags"], work["commits"], work["file_changes"], work["blobs"])
+    histories = work.histories()
+    return usage.repo_inventory(work["repos"], work["repo_tags"], histories, work["file_changes"], work["blobs"])
 
 
 def compact_history(
@@ -94,7 +95,8 @@ def compact_history(
 ) -> DataFrame:
     """Write `compacted_log`, in which everything before the cutoff is folded into one base state per branch."""
     work = Workspace(spark, data_dir, out_dir)
-    return work.output.save("compacted_log", versions.compact_history(work.histories(), work["file_changes"], cutoff))
+    compacted = versions.compact_history(work.histories(), work["file_changes"], cutoff)
+    return work.output.save("compacted_log", compacted)
 
 
 def storage_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +108,7 @@ def storage_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def approx_repo_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate distinct files and contents written per owner and month, from the saved `activity_sketches`."""
     work = Workspace(spark, data_dir, out_dir)
-    sketches = usage.activity_sketches(work["commits"], work["file_changes"])
+    sketches = usage.activity_sketches(work.histories().living_rows(), work["file_changes"])
     return usage.activity_estimates(work.output.save("activity_sketches", sketches))
 
 
