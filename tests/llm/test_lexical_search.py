@@ -107,3 +107,16 @@ def test_empty_tables(spark, texts, items):
 def test_the_report_matches_its_sql(spark):
     tables = sample_dir("sf0.01")
     assert_matches_sql(reports.best_matches(spark, tables), tables, reports_sql.BEST_MATCHES)
+
+
+def test_every_tile_has_a_task_of_its_own_after_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "LANE_SHARDS", 1)
+    queries = table(spark, [(1, "word7 common")], "item_id long, text string")
+    docs = table(spark, [(number, f"word{number} common") for number in range(400)])
+    index = LexicalIndex.build(docs, queries, shard_bytes=1000)
+    shards = spark.read.parquet(f"{index.path}/postings").select("shard").distinct().count()
+    found = index.search(queries, k=1)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    by_tile = [line for line in plan if "Exchange" in line and "tile" in line]
+    assert shards > 10 and len(by_tile) == 2 and all(f", {shards})" in line for line in by_tile)
+    assert found.first().doc_id == 7

@@ -16,7 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import stack_rows
@@ -49,6 +49,8 @@ LANE_SHARDS = 8
 
 # The lanes' best documents meet in this many heats, so that no task gets all the candidates of a query.
 _HEATS = 256
+# Each tile has a task of its own, whatever the session's number of shuffle partitions. Beyond this many, they share.
+_MAX_TASKS = 2**16
 # What a document adds to the size of its shard besides its text.
 _ROW_BYTES = 32
 # The key of the row that lists a shard's documents, with their lengths as `counts`. No term is empty.
@@ -174,9 +176,14 @@ class LexicalIndex:
             numbers = own_lists["shard"].to_numpy()
             return compute(own_requests, (_Shard(own_lists.filter(numbers == n), scoring) for n in np.unique(numbers)))
 
+        def by_tile(rows: DataFrame) -> GroupedData:
+            # A single partition would be shuffled once more for the cogroup.
+            tasks = min(max(requests.blocks * lanes, 2), _MAX_TASKS)
+            return rows.withColumn("tile", F.col("tile").cast("int")).repartitionById(tasks, "tile").groupBy("tile")
+
         ship_package(self.spark)
         dealt = spread_join(tiles, requests.rows, ["block"])
-        return dealt.groupBy("tile").cogroup(asked.groupBy("tile")).applyInArrow(on_tile, schema)
+        return by_tile(dealt).cogroup(by_tile(asked)).applyInArrow(on_tile, schema)
 
 
 @dataclass(frozen=True)
