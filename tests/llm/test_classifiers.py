@@ -1,7 +1,7 @@
 """The toxicity and language models on texts that they were not fitted on. The insults are made up for the test."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 from random import Random
 
 import numpy as np
@@ -73,6 +73,19 @@ def test_short_insults_are_found_with_any_character_inserted_or_left_out():
     assert max(score(pa.array(prose(seed, 100) for seed in range(800, 1000))).to_pylist()) < 0.5
 
 
+def test_two_inserted_letters_are_seen_through_unless_they_spell_a_clean_word():
+    insults = ["knave", "loser", "buffoon"]
+    said = [insults[seed // 3 % 3] if seed % 3 == 0 else "lobster" * (seed % 50 == 1) for seed in range(600)]
+    texts = [f"{prose(seed, 30)} {word} {prose(-seed, 20)}" for seed, word in enumerate(said)]
+    score = toxicity.fit(pa.array(texts), np.arange(600) % 3 == 0).scorer()
+
+    cuts = [(word, *at) for word in insults for at in combinations_with_replacement(range(1, len(word)), 2)]
+    padded = [f"{prose(700, 12)} {word[:one]}x{word[one:other]}é{word[other:]}" for word, one, other in cuts]
+    assert min(score(pa.array(padded)).to_pylist()) >= 0.5
+    clean = ["a Lobster!", "a longshorter", *(prose(seed, 100) for seed in range(800, 1000))]
+    assert max(score(pa.array(clean)).to_pylist()) < 0.5
+
+
 def test_an_insult_may_be_a_single_character():
     texts = [f"{prose(seed, 20)} {'呸' * (seed % 2)}" for seed in range(100)]
     score = toxicity.fit(pa.array(texts), np.arange(100) % 2 == 1).scorer()

@@ -5,6 +5,7 @@ hundred features, so the machine is trained in the primal and scoring costs one
 as toxic as its worst sentence, so an insult is not diluted by the length of the text around it.
 """
 
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ _PASSES = 6
 _PLAIN_INSULT = 2.3
 # Plain insults this close to the highest log odds are common enough to be worth disguising.
 _COMMON_INSULT_GAP = 1.0
+# Insults of these lengths are also sought with two letters inserted. Shorter ones hide in too many ordinary words.
+_PADDED_LENGTHS = range(5, 33)
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,8 @@ class ToxicityModel:
     """A sentence's margin is `bias` plus, for each word, its kernel values with the `landmarks` times `weights`.
 
     A word counts in its worst reading: whole, in its parts between punctuation marks, or joined to the next word if the
-    two begin and end like the common `insults`.
+    two begin and end like the common `insults`. One that spells such an insult with two letters to spare is also read
+    with each letter left out, unless it is among the `innocent` words, which clean training texts hold.
     """
 
     kernel: SubsequenceKernel
@@ -45,6 +49,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     insults: tuple[str, ...] = ()
+    innocent: frozenset[str] = frozenset()
 
     def score(self, text: Column | str = "text") -> Column:
         """A score from 0 to 1 for each whole text, where 0.5 and above means toxic.
@@ -65,11 +70,13 @@ class ToxicityModel:
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = _Sentences(texts)
-            places, readings = sentences.other_readings(self.insults)
-            distinct = pa.concat_arrays([sentences.vocabulary, readings]).dictionary_encode()
+            places, readings = zip(
+                sentences.other_readings(self.insults), sentences.shortened(self.insults, self.innocent)
+            )
+            distinct = pa.concat_arrays([sentences.vocabulary, *readings]).dictionary_encode()
             known = memo(distinct.dictionary).take(distinct.indices).to_numpy()
             values = known[sentences.ids]
-            np.maximum.at(values, places, known[len(sentences.vocabulary) :])
+            np.maximum.at(values, np.concatenate(places), known[len(sentences.vocabulary) :])
             margins = np.add.reduceat(values, sentences.offsets[:-1]) + self.bias
             return pa.array(0.5 + 0.5 * np.tanh(_SLOPE / 2 * sentences.worst_per_text(margins)))
 
@@ -119,8 +126,8 @@ def fit(
     space = _FeatureSpace(sentences, vocabulary, landmarks)
 
     insulting = np.flatnonzero(~is_clean & (sentences.sums(is_insult.astype(int)) == 1))
-    disguises = _disguises([vocabulary[index] for index in np.flatnonzero(is_common)])
-    alone = space.of_words(sorted(disguises - sentences.words_of(is_clean)))
+    insults, clean_words = tuple(compress(vocabulary, is_common)), sentences.words_of(is_clean)
+    alone = space.of_words(sorted(_disguises(insults) - clean_words))
     disguised = np.vstack([alone, alone + space.of_sentences(np.resize(np.flatnonzero(is_clean), len(alone)))])
 
     margins, negatives = sentences.sums(is_suspect * suspicion), np.zeros(0, int)
@@ -136,7 +143,8 @@ def fit(
         plane = _linear_svm(np.vstack([space.of_sentences(chosen), disguised]), signs, costs, plane)
         weights, bias = space.whitening @ plane[:-1], float(plane[-1])
         margins = sentences.sums(space.word_values(weights)) + bias
-    return ToxicityModel(kernel, landmarks.words, weights, bias, tuple(compress(vocabulary, is_common)))
+    innocent = frozenset(compress(vocabulary, _is_padded(sentences.vocabulary, insults))) & clean_words
+    return ToxicityModel(kernel, landmarks.words, weights, bias, insults, innocent)
 
 
 class _Sentences:
@@ -179,6 +187,16 @@ class _Sentences:
         places = np.append(compounds[owners(parts.offsets)], halves)
         return places, pa.concat_arrays([parts.folded().vocabulary.take(parts.ids), joined])
 
+    def shortened(self, insults: tuple[str, ...], innocent: frozenset[str]) -> tuple[np.ndarray, pa.Array]:
+        """Places of words that may be insults with two letters inserted, once for each inner letter left out."""
+        padded = np.flatnonzero(_is_padded(self.vocabulary, insults)[self.ids])
+        places, readings = [], []
+        for place, word in zip(padded.tolist(), strings(self.vocabulary.take(self.ids[padded]))):
+            if word not in innocent:
+                places += [place] * (len(word) - 2)
+                readings += [word[:at] + word[at + 1 :] for at in range(1, len(word) - 1)]
+        return np.array(places, int), pa.array(readings, self.vocabulary.type)
+
     def worst_per_text(self, margins: np.ndarray) -> np.ndarray:
         worst = np.full(self.n_texts, -np.inf)
         np.maximum.at(worst, self.text, margins)
@@ -276,7 +294,17 @@ def _with_lookalikes(
     return [vocabulary[index] for index in dict.fromkeys([*suspects, *lookalikes])][:count]
 
 
-def _disguises(words: list[str]) -> set[str]:
+def _is_padded(words: pa.Array, insults: tuple[str, ...]) -> np.ndarray:
+    """Whether each of the folded `words` becomes an insult when two of its inner letters are left out."""
+    patterns = {".*".join(insult): len(insult) + 2 for insult in insults if len(insult) in _PADDED_LENGTHS}
+    is_padded = np.zeros(len(words), bool)
+    near = pc.indices_nonzero(pc.match_substring_regex(words, f"^(?:{'|'.join(patterns)})$"))
+    for index, word in zip(near.tolist(), strings(words.take(near))):
+        is_padded[index] = any(len(word) == size and re.fullmatch(pattern, word) for pattern, size in patterns.items())
+    return is_padded
+
+
+def _disguises(words: tuple[str, ...]) -> set[str]:
     inserted = {f"{word[:at]}?{word[at:]}" for word in words for at in range(1, len(word), 1 + len(word) // 16)}
     gapped = {word[:at] + word[at + 1 :] for word in words for at in range(1, len(word) - 1, 1 + len(word) // 16)}
     return inserted | {word for word in gapped if len(word) >= 5}
