@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from tests.costs import measured
 from tests.rows import REPO, request
 from tests.stores import flattened, wide_store
@@ -81,3 +83,20 @@ def test_a_lookup_reads_one_bucket_and_no_changes(spark, tmp_path, out, monkeypa
     assert cost.rows_shuffled < 400
     directory = work.about(spark.sql("SELECT 'town/7' AS repo, 'set1' AS parent_path"))["store_index"]
     assert len(directory.inputFiles()) <= 3 < 16 <= work.count_files("store_index")
+
+
+@pytest.mark.parametrize(
+    ("job", "kind", "scans"),
+    [
+        (reads.resolve_refs, "file", ["commits"]),
+        (reads.list_dir, "dir", ["commits", "file_changes"]),
+        (reads.last_commit, "last_commit", ["commits", "file_changes", "commits"]),
+    ],
+)
+def test_lookups_without_an_index_share_one_scan_of_history(spark, tmp_path, job, kind, scans):
+    store, asked = wide_store(100, 100), request(1, kind, repo="town/7", path="set1/3.csv")
+    tables = write_tables(tmp_path, **store, read_requests=[asked])
+    with measured(spark) as cost:
+        (answer,) = job(spark, tables).collect()
+    assert "not_found" not in answer
+    assert cost.rows_read < 1.2 * sum(len(store[table]) for table in scans)

@@ -53,6 +53,11 @@ def thinned(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return table if _is_small(table) else _probe_bitmap(table, wanted, keys, "left_semi")
 
 
+def set_aside(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`thinned` and staged, so that a large table is scanned once however many steps go through these rows."""
+    return table if _is_small(table) else stage(_probe_bitmap(table, wanted, keys, "left_semi"))
+
+
 def with_places(scan: DataFrame) -> DataFrame:
     """The rows of a Parquet scan with their places in its files, for `picked`."""
     return scan.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")

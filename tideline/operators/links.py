@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import stack_rows
 from tideline.operators.graphs import ancestors
-from tideline.operators.joins import lookup, spread_join, thinned
+from tideline.operators.joins import lookup, set_aside, spread_join, thinned
 
 BRANCH = ["repo", "branch"]
 
@@ -44,6 +44,14 @@ class Histories:
         """Every stored history row once."""
         return self.commits if self.detached is None else self.commits.unionByName(self.detached)
 
+    def outline(self, repos: DataFrame) -> "Histories":
+        """The histories of at least the given repos, with only the place and id of each commit, from a single scan."""
+
+        def of(rows: DataFrame) -> DataFrame:
+            return set_aside(rows.select(*BRANCH, "seq", "commit_id"), repos, ["repo"])
+
+        return Histories(of(self.commits), None if self.detached is None else of(self.detached), self.links)
+
     def marked_rows(self) -> DataFrame:
         """Every stored history row once, and whether its branch is `living`."""
         rows = self.commits.withColumn("living", F.lit(True))

@@ -78,7 +78,7 @@ def last_commit(
 ) -> DataFrame:
     """Find the newest commit touching each requested file, with its author, committer and verification."""
     reader, resolved = _resolved(Workspace(spark, data_dir, out_dir), requests_path, "last_commit")
-    return reads.last_commit(reader.with_last_change(resolved.select("request_id", *FILE, "seq")), reader.histories)
+    return reads.last_commit(reader.with_last_change(resolved.select("request_id", *FILE, "seq")), reader.details)
 
 
 def index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

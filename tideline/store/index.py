@@ -24,10 +24,15 @@ TABLE, _HEADS, _BOOKMARK = "store_index", "indexed_heads", "index_bookmark"
 
 
 class HistoryReader:
-    """Looks up heads, files and directories by going through `commits` and `file_changes`."""
+    """Looks up heads, files and directories by going through `commits` and `file_changes`.
 
-    def __init__(self, work: Workspace):
-        self.work, self.histories = work, work.histories()
+    Given the `repos` that will be asked about, all lookups share one scan of `commits`, and `histories` is only the
+    outline of those repos. `details` always has whole commits.
+    """
+
+    def __init__(self, work: Workspace, repos: DataFrame | None = None):
+        self.work, self.details = work, work.histories()
+        self.histories = self.details if repos is None else self.details.outline(repos)
 
     def heads(self) -> DataFrame:
         return history.branch_heads(self.histories)
@@ -133,7 +138,7 @@ def has_index(work: Workspace) -> bool:
 def open_reader(work: Workspace, repos: DataFrame) -> HistoryReader:
     """A reader for the given repos. If there is an index, it is first brought up to date."""
     if not has_index(work):
-        return HistoryReader(work.about(repos))
+        return HistoryReader(work.about(repos), repos)
     # Opened before the update, the reader can resolve no ref to a commit that is newer than the index.
     reader = StoreIndex(work.about(repos))
     seen = work.output.bookmarked(_BOOKMARK)
