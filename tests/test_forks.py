@@ -4,24 +4,28 @@ from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.costs import measured
 from tests.rows import REPO, request
 from tests.stores import flattened
 from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, write_tables
-from tideline.operators import forks, usage, versions
+from tideline.operators import forks, proposals, usage, versions
 from tideline.operators.branches import branch_divergence
 from tideline.operators.links import Histories
+from tideline.operators.writes import apply_changes
 from tideline.plans import branches, branches_sql, history, history_sql, maintenance, maintenance_sql, writes
 from tideline.sources.staging import stage
 from tideline.store.workspace import Workspace
 
 OLD, NEW = datetime(2024, 6, 1), datetime(2025, 6, 1)
+OWNER = REPO.partition("/")[0]
 REPORTS = {
     history.directory_summary: history_sql.DIRECTORY_SUMMARY,
     history.walk_ancestry: history_sql.WALK_ANCESTRY,
     history.file_history: history_sql.FILE_HISTORY,
     branches.branch_divergence: branches_sql.BRANCH_DIVERGENCE,
+    branches.proposal_diff: branches_sql.PROPOSAL_DIFF,
     maintenance.compact_history: maintenance_sql.COMPACT_HISTORY,
 }
 OPERATORS = {
@@ -30,12 +34,25 @@ OPERATORS = {
     "divergence": lambda work, histories: branch_divergence(work["repos"], histories),
     "compacted": lambda work, histories: versions.compact_history(histories, work["file_changes"], "2025-01-01"),
     "commits": lambda work, histories: histories.living_rows().select("commit_id", "seq").distinct(),
+    "preview": lambda work, histories: apply_changes(edits_of_some_branches(work), histories, work["file_changes"]),
     "inventory": lambda work, histories: usage.repo_inventory(
         work["repos"], work["repo_tags"], histories, work["file_changes"], work["blobs"]
     ),
 }
 
 
+def edits_of_some_branches(work: Workspace) -> DataFrame:
+    """Two accepted calls on every third branch of the tangle: one writes `a`, and the other deletes `a/b`."""
+    edit = "IF(id % 2 = 0, struct('a', sha2('', 256), 0L), struct('a/b', NULL, NULL))"
+    return work.spark.range(16, numPartitions=1).selectExpr(
+        f"'{REPO}' AS repo",
+        "concat('b', id div 2 * 3 + 1) AS branch",
+        "id AS request_id",
+        "id AS requested_at",
+        f"array(CAST({edit} AS struct<path: string, blob_sha: string, size: long>)) AS edits",
+    )
+
+
 @pytest.fixture(scope="module")
 def many_branches(spark, tmp_path_factory) -> tuple[str, str, str]:
     """The input and output folders of a store with 300 branches of 1,000 commits, and a plain copy of it."""
@@ -45,10 +62,12 @@ def many_branches(spark, tmp_path_factory) -> tuple[str, str, str]:
         files = {f"d{number % 2}/f{number % 10}": str(number)}
         store.commit(REPO, "main", files, author_date=OLD if number < 998 else NEW)
     files = [{"path": "d0/f0", "operation": "delete"}, {"path": "d1/f1", "content": "rewritten"}]
+    creations = [request(number, "create", f"b{number}", base_branch="main") for number in range(300)]
+    pulls = [request(300 + number, "pull", f"b{number}", issuer=OWNER) for number in range(300)]
     tables = write_tables(
         tmp_path_factory.mktemp("linked"),
         **store.tables(),
-        branch_requests=[request(number, "create", f"b{number}", base_branch="main") for number in range(300)],
+        branch_requests=creations + pulls,
         write_requests=[request(1, "commit", "b1", files=files), request(2, "commit", "main", files=files[:1])],
     )
     out = str(tmp_path_factory.mktemp("saved") / "out")
@@ -66,6 +85,16 @@ def test_reports_cost_the_stored_history_and_their_rows(spark, many_branches, mo
     assert cost.rows_shuffled < 300 * 1000 / 10
 
 
+def test_a_preview_of_many_branches_folds_their_shared_history_once(spark, many_branches, tmp_path):
+    tables, out, _ = many_branches
+    edits = [request(9 + number, "commit", f"b{number}", files=[{"path": "n", "content": ""}]) for number in range(300)]
+    pending = f"{write_tables(tmp_path, write_requests=edits)}/write_requests.parquet"
+    with measured(spark) as cost:
+        effects = writes.apply_changes(spark, tables, out, pending).groupBy("effect").count()
+        assert_same_rows(effects, [("added", 300), ("kept", 300 * 10 - 1)])
+    assert cost.rows_shuffled < 300 * 1000 / 10
+
+
 @pytest.fixture(scope="module")
 def tangle(spark, tmp_path_factory) -> tuple[Workspace, Histories]:
     """Branches of branches, as whole copies and as links: some removed, with repeated commits and unordered dates."""
@@ -99,3 +128,15 @@ def test_links_give_what_copies_give(tangle, low_limits, name):
     work, linked = tangle
     copies = work["commits"].join(linked.links.where("removed"), ["repo", "branch"], "left_anti")
     assert_same_rows(OPERATORS[name](work, linked), OPERATORS[name](work, Histories(copies)))
+
+
+@pytest.mark.parametrize(("report", "base"), [(proposals.proposal_diff, "b12"), (proposals.competing_proposals, "b4")])
+def test_proposals_from_merge_bases_equal_those_from_whole_copies(tangle, monkeypatch, report, base):
+    monkeypatch.setattr(proposals, "BASE_BRANCH", base)
+    work, linked = tangle
+    copies = stage(work["commits"].join(linked.links.where("removed"), ["repo", "branch"], "left_anti"))
+    pulls = work["commits"].selectExpr("repo", "branch", f"'{OWNER}' AS issuer", "xxhash64(branch) AS request_id")
+    pulls = stage(pulls.distinct().selectExpr("*", "0 AS requested_at"))
+    expected = report(pulls, Histories(copies), work["file_changes"]).collect()
+    assert expected
+    assert_same_rows(report(pulls, linked, work["file_changes"]), expected)

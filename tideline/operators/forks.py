@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators import history
 from tideline.operators.history import BRANCH, FILE
-from tideline.operators.joins import lookup, range_join, salted_lookup, spread_join
+from tideline.operators.joins import lookup, matching, range_join, salted_lookup, spread_join
 from tideline.operators.links import Histories
 from tideline.operators.ordered import Measure, aggregate, last_before, last_per_key, min_after, scan, sum_before
 from tideline.operators.skew import stage_finding_busy_keys
@@ -77,6 +77,17 @@ def files_at_heads(histories: Histories, changes: DataFrame, *columns: str) -> D
     return last_per_key(layers.drop("living"), FILE, ["seq"]).where("blob_sha IS NOT NULL")
 
 
+def deciding_changes(wanted: DataFrame, histories: Histories, changes: DataFrame, *columns: str) -> DataFrame:
+    """Enough of the change log of the staged, `wanted` branches for the last row of each file to give its state."""
+    if histories.links is None:
+        return history.change_log(matching(histories.commits, wanted, BRANCH), changes, *columns)
+    layers = stage(histories.with_layers(wanted.select(*BRANCH).distinct()))
+    held = matching(histories.own_rows(), layers.selectExpr("repo", "source AS branch"), BRANCH)
+    log = stage(history.change_log(held, changes, *columns))
+    inherited = inherited_files(layers.where("source != branch"), log, histories.links)
+    return matching(log, wanted, BRANCH).unionByName(inherited)
+
+
 def totals_at_heads(
     histories: Histories, events: DataFrame, keys: Sequence[str], sums: Sequence[str], latest: Sequence[str]
 ) -> DataFrame:

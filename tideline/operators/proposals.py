@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import stack_rows
 from tideline.functions.paths import fork_of
 from tideline.operators import history
-from tideline.operators.joins import lookup, matching, not_matching, salted_lookup, spread_join, thinned
+from tideline.operators.joins import lookup, matching, salted_lookup, spread_join, thinned
 from tideline.operators.links import Histories
 from tideline.operators.ordered import aggregate
 from tideline.operators.skew import stage_finding_busy_keys
@@ -61,7 +61,9 @@ def compare_histories(pairs: DataFrame, histories: Histories) -> DataFrame:
 
 
 def commits_ahead(pairs: DataFrame, histories: Histories) -> DataFrame:
-    """The rows of `compare_histories` that are `ahead`, and one that is not for each pair whose branches both exist.
+    """The rows of `compare_histories` that are `ahead`, and enough of the others to give their highest `seq`.
+
+    Each pair whose branches both exist has a row that is not ahead; its `seq` is null if they share no commit.
 
     A branch is a stack of stretches of its sources' own rows. Where both sides hold a stretch of one source, the
     shorter one ends at their merge base, and nothing up to there is read. Main may still have a later commit under
@@ -83,8 +85,9 @@ def commits_ahead(pairs: DataFrame, histories: Histories) -> DataFrame:
     beyond = stage(beyond.select(*PAIR, "seq", "commit_id"))
 
     copies = spread_join(thinned(rows, beyond, history.COMMIT), matching(held, pairs, base_key), ["repo", "source"])
-    news = not_matching(beyond, copies.where("seq <= held_up_to"), [*base_key, "commit_id"])
-    return stack_rows(news.selectExpr("*", "true AS ahead"), stretches.selectExpr(*PAIR, "false AS ahead").distinct())
+    copies = copies.where("seq <= held_up_to").selectExpr(*base_key, "commit_id", "false AS ahead").distinct()
+    merge_bases = stretches.selectExpr(*PAIR, "IF(held_up_to > up_to, up_to, held_up_to) AS seq", "false AS ahead")
+    return stack_rows(lookup(beyond, copies, [*base_key, "commit_id"]).fillna({"ahead": True}), merge_bases)
 
 
 def _proposed_changes(compared: DataFrame, changes: DataFrame) -> DataFrame:
@@ -110,18 +113,39 @@ def propose_changes(requests: DataFrame, histories: Histories, changes: DataFram
 
 def _pair_diffs(pairs: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """Per pair with commits ahead: each path whose `old_sha` at the fork point differs from `new_sha` at the head."""
+    ends = _ends_from_whole_history if histories.links is None else _ends_from_merge_base
+    return ends(pairs, histories, changes).where("NOT old_sha <=> new_sha")
+
+
+def _ends_from_whole_history(pairs: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+    """Without links every branch has all its rows anyway, so one pass over them gives both hashes of each path."""
     compared = stage(compare_histories(pairs, histories))
     forks = compared.groupBy(*PAIR).agg(
         F.expr("max(seq) FILTER (WHERE NOT ahead) AS fork_seq"), F.expr("bool_or(ahead) AS has_news")
     )
     forked = spread_join(compared, forks.where("has_news"), PAIR)
-    ends = aggregate(
+    return aggregate(
         spread_join(_proposed_changes(compared, changes), forked, _PROPOSED_COMMIT),
         [*PAIR, "path"],
         F.expr("max_by(blob_sha, seq) FILTER (WHERE seq <= fork_seq) AS old_sha"),
         F.expr("max_by(blob_sha, seq) AS new_sha"),
     )
-    return ends.where("NOT old_sha <=> new_sha")
+
+
+def _ends_from_merge_base(pairs: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
+    """Only paths changed since the fork point can differ, so only their old hashes are looked up in shared history."""
+    compared = stage(commits_ahead(pairs, histories))
+    forks = compared.groupBy(*PAIR).agg(F.expr("max(seq) FILTER (WHERE NOT ahead) AS fork_seq"))
+    since = spread_join(compared.where("ahead"), forks, PAIR).where("coalesce(seq > fork_seq, true)")
+    changed = aggregate(
+        spread_join(_proposed_changes(compared, changes), since, _PROPOSED_COMMIT),
+        [*PAIR, "path"],
+        F.max("fork_seq").alias("fork_seq"),
+        F.max_by("blob_sha", "seq").alias("new_sha"),
+    )
+    points = changed.selectExpr("struct(*) AS changed", "head_repo AS repo", "branch", "path", "fork_seq AS seq")
+    found = history.with_last_change(stage(points), histories, changes)
+    return found.selectExpr("changed.*", "blob_sha AS old_sha").drop("fork_seq")
 
 
 def proposal_diff(requests: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:

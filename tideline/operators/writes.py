@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import ColumnOrName, stack_rows, with_costly_columns
 from tideline.functions.text import byte_size, content_hash
-from tideline.operators import history, swaps
+from tideline.operators import forks, history, swaps
 from tideline.operators.commits import blob_rows, chain_commits, change_rows, derived_commit_id, with_hash_and_size
 from tideline.operators.history import BRANCH, COMMIT, FILE, Present
 from tideline.operators.joins import lookup, matching, spread_join, thinned
@@ -236,11 +236,10 @@ def blob_uses(requests: DataFrame, blobs: DataFrame) -> DataFrame:
     return counted.join(stored, "blob_sha", "left").fillna({"already_stored": False})
 
 
-def apply_changes(accepted: DataFrame, commits: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(accepted: DataFrame, histories: Histories, changes: DataFrame) -> DataFrame:
     """The files of each branch that has accepted calls, after their edits, with the `effect` on each file."""
     accepted = stage(accepted.select(*BRANCH, *REQUEST_ORDER, "edits"))
-    changes = thinned(changes, accepted, ["repo"])
-    stored = history.change_log(matching(commits, accepted, BRANCH), changes, "size")
+    stored = forks.deciding_changes(accepted, histories, thinned(changes, accepted, ["repo"]), "size")
     edits = accepted.select(*BRANCH, F.struct(*REQUEST_ORDER).alias("at"), F.inline("edits"))
     version = F.struct("blob_sha", "size")
     ends = [F.max_by(version, "seq").alias("old"), F.max_by(version, "at").alias("edited")]

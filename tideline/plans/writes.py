@@ -200,4 +200,4 @@ def apply_changes(
     work = TrackedWorkspace(spark, data_dir, out_dir)
     pending = outcomes.unanswered(work, "write", _requests(work, requests_path, "commit"))
     accepted = writes.judge_commits(writes.write_calls(pending), work.heads(pending)).where("status = 'ok'")
-    return writes.apply_changes(accepted, work.histories().expanded(pending), work["file_changes"])
+    return writes.apply_changes(accepted, work.histories(), work["file_changes"])
