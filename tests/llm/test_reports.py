@@ -79,7 +79,7 @@ def test_secret_spans_hold_what_the_rules_find(spark):
     assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.spans for row in rows)
     for row in rows:
         found = sorted(
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, shortest) in enumerate(rules)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= shortest

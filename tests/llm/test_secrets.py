@@ -4,6 +4,7 @@ import math
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 from random import Random
@@ -23,9 +24,9 @@ PATTERNS = {
 FRAGMENTS = ["token", "API_KEY", "PassWd", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "EXAMPLE0", "0123456789ab", "x"]
 
 
-def by_rules(text: str | None) -> list[tuple]:
+def by_rules(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -46,6 +47,20 @@ def test_rules_find_what_python_finds(spark, model):
         assert [span for span in row.secrets if span.kind != "random"] == by_rules(row.text)
 
 
+def test_the_report_counts_and_digests_whole_matches(spark, tmp_path):
+    texts = [f'😀 Token = "{"a1" * 12}"', "secret: Zq8xK2mP9vLw4RtY7nBc1Xj5", "passwd=short", None, "", prose(0, 3000)]
+    texts += ["".join(Random(seed).choices(FRAGMENTS, [1] * 10 + [3, 6, 6, 1], k=40)) for seed in range(150)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(reports.secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows[:5]] == ["assign:2:35,hex:11:35", "assign:0:32", "", "", ""]
+    for text, row in zip(texts, rows, strict=True):
+        spans = by_rules(text, whole_matches=True)
+        counts = Counter(kind for _, _, kind in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(counts[kind] for kind in PATTERNS)
+        assert row.base_sha256 == sha256(listed.encode()).hexdigest()
+
+
 def test_the_chains_tell_unseen_keys_from_identifiers(spark, model):
     keys = ["".join(Random(seed).choices(string.ascii_letters + string.digits, k=32)) for seed in range(100)]
     styles = ["_".join, "-".join, "/".join, lambda parts: "".join(map(str.title, parts))]

@@ -94,6 +94,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str, samples_path: str | None = None) -> DataFrame:
     """List where each document holds secrets, as `kind:start:end`, with counts and a digest of what the rules found.
 
+    A rule's span is its whole match, so that of an assignment runs from the keyword to the end of the value.
+
     The chains learn from four fifths of the Parquet table at `samples_path` (value, is_random), and the other fifth
     sets their threshold. Without one, samples are derived from the documents.
     """
@@ -111,7 +113,7 @@ def secret_spans(spark: SparkSession, data_dir: str, samples_path: str | None =
         min_ratio = secrets.calibrated_ratio(model, samples.where(held_out))
     else:
         model, min_ratio = secrets.train_markov_model(secrets.bootstrap_samples(docs)), secrets.MIN_RATIO
-    return secrets.with_secrets(docs, model, min_ratio=min_ratio).select(
+    return secrets.with_secrets(docs, model, min_ratio=min_ratio, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

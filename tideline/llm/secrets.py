@@ -145,7 +145,11 @@ def calibrated_ratio(model: MarkovModel, held_out: DataFrame, false_alarms: floa
 
 
 def with_secrets(
-    docs: DataFrame, model: MarkovModel, min_length: int = MIN_LENGTH, min_ratio: float = MIN_RATIO
+    docs: DataFrame,
+    model: MarkovModel,
+    min_length: int = MIN_LENGTH,
+    min_ratio: float = MIN_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`, the (`start`, `end`, `kind`) of each span in `text`, in code points from 0 with the end excluded.
 
@@ -153,6 +157,8 @@ def with_secrets(
     kind `random` marks runs of `min_length` or more key characters that hold a letter, whose log-likelihood ratio is
     above `min_ratio` per character, and which no rule has reported as they stand.
 
+    The span of an assignment is its value, which is the part to mask. With `whole_matches` it starts at the keyword.
+
     A null or empty text has no spans, and long texts are scanned whole. Rows are independent, so repeated rows stay
     repeated. Other columns pass through, except one named `secrets`, which is replaced. An empty table gives no rows.
     """
@@ -162,9 +168,11 @@ def with_secrets(
 
     def merge(found: Column) -> Column:
         by_rules = [found[index] for index in range(len(RULES))]
-        by_kind = F.array(*by_rules, F.array_except(found[len(RULES)], F.concat(*by_rules)))
+        bare_values = F.transform(F.concat(*by_rules), lambda span: span.withField("match_start", span.start))
+        by_kind = F.array(*by_rules, F.array_except(found[len(RULES)], bare_values))
+        start = "match_start" if whole_matches else "start"
         ranked = F.transform(
-            by_kind, lambda spans, rank: F.transform(spans, lambda span: F.array(span.start, rank, span.end))
+            by_kind, lambda spans, rank: F.transform(spans, lambda span: F.array(span[start], rank, span.end))
         )
         kinds = F.lit([*(rule.kind for rule in RULES), RANDOM])
         return F.transform(
@@ -197,18 +205,19 @@ def redacted(mask: str = "*") -> Column:
 def _spans(text: Column, rule: Rule, accept=lambda value: F.lit(True)) -> Column:
     """Spark gives the matches of a pattern and the gaps between them; positions are running sums of their lengths."""
 
+    def span(match: Column) -> Column:
+        start, match_start = match.end - F.length(match.value), match.end - F.length(match.whole)
+        return F.struct(start.alias("start"), match.end.alias("end"), match_start.alias("match_start"))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.transform(matches, lambda match: F.regexp_extract(match, rule.pattern, rule.group))
         found = F.filter(
-            F.arrays_zip(values.alias("value"), ends.alias("end")),
+            F.arrays_zip(matches.alias("whole"), values.alias("value"), ends.alias("end")),
             lambda match: (F.length(match.value) >= rule.min_length) & accept(match.value),
         )
-        spans = F.transform(
-            found, lambda match: F.struct((match.end - F.length(match.value)).alias("start"), match.end.alias("end"))
-        )
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.transform(found, span)).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), locate)
 
