@@ -4,7 +4,7 @@ import pytest
 
 from tests.messy import messy_tables
 from tests.tables import sample_dir, write_tables
-from tideline.operators import joins, skew, swaps
+from tideline.operators import joins, ordered, skew, swaps
 from tideline.session import build_session
 from tideline.store import layout
 
@@ -58,6 +58,7 @@ def low_limits(monkeypatch) -> None:
     """Make small groups take the paths that are meant for huge ones."""
     monkeypatch.setattr(skew, "BUSY_ROWS", 3)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(ordered, "MIN_RANGE_ROWS", 5)
     monkeypatch.setattr(joins, "BITMAP_WORDS", 2)
     monkeypatch.setattr(swaps, "SHORT_QUEUE", 12)
 

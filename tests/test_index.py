@@ -8,6 +8,7 @@ from tests.costs import measured
 from tests.rows import REPO, request
 from tests.stores import flattened, wide_store
 from tests.tables import StoreBuilder, assert_matches_sql, assert_same_rows, write_tables
+from tideline.functions.digests import packed, unpacked
 from tideline.plans import branches, branches_sql, maintenance, reads, reads_sql, writes
 from tideline.sources.output import OutputFolder
 from tideline.store import index, layout
@@ -34,6 +35,39 @@ def test_an_index_built_in_steps_answers_as_history_does(spark, tables, out, sma
     assert OutputFolder(spark, out).version == version
 
 
+@pytest.mark.parametrize("has_busy_paths", [False, True])
+def test_rows_that_are_saved_twice_or_closed_later_count_once(spark, tmp_path, out, request, has_busy_paths):
+    if has_busy_paths:
+        request.getfixturevalue("low_limits")
+    store = StoreBuilder()
+    for step in range(9):
+        files = {"top": str(step), f"d/{step}": "x", "d/e/f": None if step % 3 == 2 else str(step)}
+        store.commit(REPO, "main", files if step < 8 else dict.fromkeys(["d/e/f", *(f"d/{old}" for old in range(8))]))
+    tables = write_tables(tmp_path, **store.tables())
+    work = Workspace(spark, tables, out)
+    StoreIndex(work).extend(work["commits"].where("seq <= 2"))
+    for writer in (work, work.reopen()):
+        StoreIndex(writer).extend(work["commits"].where("seq <= 5"))
+    assert_matches_sql(reads.index_store(spark, tables, out), tables, reads_sql.STORE_INDEX)
+
+
+def test_indexing_shuffles_few_bytes_and_reading_back_only_hashes(spark, tmp_path, out):
+    tables, changes = write_tables(tmp_path, **wide_store(200)), 200 * 20
+    with measured(spark) as building:
+        reads.index_store(spark, tables, out)
+    with measured(spark) as reading:
+        assert_matches_sql(StoreIndex(Workspace(spark, tables, out)).whole(), tables, reads_sql.STORE_INDEX)
+    assert building.bytes_shuffled < 700 * changes
+    assert reading.bytes_shuffled < 20 * changes
+
+
+def test_packing_halves_digests_and_keeps_every_other_id(spark):
+    ids = ["0a" * 20, "0A" * 20, "abc", "00", "", " ", "\0", "\1ab", "ab\n", "é😀", "６１", None]
+    rows = packed(spark.createDataFrame([(value,) for value in ids], "id string"), ["id"])
+    assert len(rows.first().id) == 21 and rows.distinct().count() == len(ids)
+    assert [row.id for row in unpacked(rows, ["id"]).collect()] == ids
+
+
 def test_the_index_follows_whole_contribution_flows(spark, tables, out, tmp_path, monkeypatch):
     StoreIndex(Workspace(spark, tables, out)).update()
     branches.replay_requests(spark, tables, out)

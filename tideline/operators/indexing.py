@@ -17,19 +17,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import stack_rows
+from tideline.functions.digests import packed, unpacked
 from tideline.functions.paths import leading_segments, parent_path, segment_count
-from tideline.operators.history import BRANCH, FILE
+from tideline.operators.history import BRANCH, FILE, change_log
 from tideline.operators.joins import lookup, matching, not_matching, range_join, spread_join
 from tideline.operators.links import Histories
-from tideline.operators.ordered import Measure, last_before, last_per_key, min_after, scan, sum_before
+from tideline.operators.ordered import (
+    Measure,
+    first_after,
+    last_before,
+    last_per_key,
+    min_after,
+    scan,
+    scan_in_ranges,
+    sum_before,
+)
+from tideline.sources.staging import stage
 
 OF_FILES = "type IN ('file', 'deleted')"
 OF_DIRECTORIES = "type IN ('dir', 'emptied')"
 _OF_COUNTS = "type = 'count'"
 
+_DIGESTS = ["commit_id", "blob_sha"]
 _ROW = [*FILE, "type", "from_seq", "to_seq", "commit_id", "blob_sha", "size"]
 
 
+def packed_log(commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes of each history row with their sizes, staged. Commit ids and hashes are `packed` ahead of the join."""
+    log = change_log(packed(commits, ["commit_id"]), packed(changes, _DIGESTS), "commit_id", "size")
+    return stage(log.sortWithinPartitions("repo", "path", "seq"))
+
+
 def touched_paths(log: DataFrame) -> DataFrame:
     """Repo and path of the changed files and of every directory above them."""
     files = log.select("repo", "path")
@@ -37,11 +55,13 @@ def touched_paths(log: DataFrame) -> DataFrame:
 
 
 def index_rows(log: DataFrame, saved: DataFrame, forks: DataFrame | None) -> DataFrame:
-    """The rows that a change `log` adds to the index, and the open ones that it closes.
+    """The rows that a `packed_log` adds to the index, and the open ones that it closes.
 
     The log must go on where the index ends on each branch. `saved` has the index's rows for its `touched_paths`, and
-    `forks` what its branches have `Histories.inherited`, if anything. No earlier history is needed.
+    `forks` what its branches have `Histories.inherited`, if anything. No earlier history is needed. The result is
+    cheap to read again.
     """
+    saved = packed(saved, _DIGESTS)
     changed = log.selectExpr(
         *FILE,
         "IF(blob_sha IS NULL, 'deleted', 'file') AS type",
@@ -56,16 +76,16 @@ def index_rows(log: DataFrame, saved: DataFrame, forks: DataFrame | None) -> Dat
     gains = _with_inherited(files, saved.where(OF_FILES), forks, F.max_by("type", "seq")).withColumn("gained", gained)
     gains = _per_directory(gains.where("is_new AND gained != 0")).groupBy(*FILE, "from_seq", "commit_id")
     gains = gains.agg(F.sum("gained").alias("gained"), F.lit("count").alias("type")).where("gained != 0")
-    counts = _continued(saved.where(_OF_COUNTS).withColumn("gained", F.col("size")), gains, held=sum_before("gained"))
-    counts = counts.withColumn("size", F.expr("coalesce(held, 0) + gained"))
+    counts = _continued(saved.where(_OF_COUNTS), _staged(gains), held=last_before("size"), since=sum_before("gained"))
+    counts = counts.withColumn("size", F.expr("IF(is_new, coalesce(held, 0) + coalesce(since, 0) + gained, size)"))
 
     totals = _with_inherited(counts, saved.where(_OF_COUNTS), forks, F.sum("size"))
     totals = totals.withColumn("total", F.expr("coalesce(inherited, 0) + size"))
     turns = totals.where("is_new AND (total = 0 OR total = gained)")
     turns = turns.selectExpr(*FILE, "IF(total = 0, 'emptied', 'dir') AS type", "from_seq", "commit_id")
-    directories = _continued(saved.where(OF_DIRECTORIES), turns)
+    directories = _continued(saved.where(OF_DIRECTORIES), turns if forks is None else _staged(turns))
 
-    rows = stack_rows(files, counts, directories).where("is_new OR to_seq IS NOT NULL")
+    rows = unpacked(stack_rows(files, counts.drop("commit_id"), directories), _DIGESTS)
     return rows.select(*_ROW, parent_path("path").alias("parent_path"))
 
 
@@ -115,10 +135,20 @@ def _per_directory(files: DataFrame) -> DataFrame:
 
 
 def _continued(saved: DataFrame, new: DataFrame, **measures: Measure) -> DataFrame:
-    """The open row of each saved path followed by the `new` ones, each with the `to_seq` that the next one sets."""
-    still_open = last_per_key(saved.where("to_seq IS NULL"), FILE, ["from_seq"])
-    timeline = stack_rows(still_open.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
-    return scan(timeline, FILE, ["from_seq"], distinct=True, to_seq=min_after("from_seq"), **measures)
+    """The staged, `new` rows and the saved ones that they close, each with the `to_seq` that the next one sets.
+
+    Of the rows that a path has saved open, all but the last were closed by earlier updates.
+    """
+    once_open = saved.where("to_seq IS NULL").drop("to_seq", "parent_path")
+    timeline = stack_rows(once_open.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
+    measures |= {"to_seq": min_after("from_seq"), "next_is_new": first_after("is_new")}
+    rows = scan_in_ranges(timeline, ["repo", "path", "branch"], ["from_seq"], distinct=True, **measures)
+    return _staged(rows.where("is_new OR next_is_new").drop("next_is_new"))
+
+
+def _staged(rows: DataFrame) -> DataFrame:
+    """In this order the branches that share a change lie side by side, and its digests are compressed to one."""
+    return stage(rows.sortWithinPartitions("repo", "path", "from_seq"))
 
 
 def _with_inherited(rows: DataFrame, saved: DataFrame, forks: DataFrame | None, over_sources: Column) -> DataFrame:

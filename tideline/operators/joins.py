@@ -91,6 +91,14 @@ def without(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataF
     return _probe_bitmap(table, unwanted, keys, "left_anti").unionByName(doubtful)
 
 
+def split_repeated(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys surely occur once, and all the others. Only hashes are shuffled, so `table` is read again."""
+    hashed = table.withColumn("_hash", F.xxhash64(*keys))
+    repeated = stage(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    single, others = (_probe_bitmap(hashed, repeated, ["_hash"], how) for how in ("left_anti", "left_semi"))
+    return single.drop("_hash"), others.drop("_hash")
+
+
 def _is_small(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit

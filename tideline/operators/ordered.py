@@ -16,6 +16,9 @@ from tideline.functions.columns import ColumnOrName, as_column, stack_rows
 from tideline.operators import skew
 from tideline.sources.staging import stage
 
+# Ranges of keys are cut one per core, but within these numbers of rows, so that a task can sort its range in memory.
+MIN_RANGE_ROWS, MAX_RANGE_ROWS = 10_000, 200_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -82,6 +85,16 @@ def scan(
     return OrderedGroups.of(rows, keys, order, distinct, at_most).measure(**measures).rows()
 
 
+def scan_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False, **measures: Measure
+) -> DataFrame:
+    """`scan` for rows that are cheap to read again. They are not staged, and tasks get ranges of the `keys`.
+
+    Groups with the same leading keys stay together, so what they have in common is compressed away in the shuffle.
+    """
+    return OrderedGroups.in_ranges(rows, keys, order, distinct).measure(**measures).rows()
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """The steps of `scan`, for callers that filter between measures. The quiet groups are still shuffled only once."""
@@ -104,8 +117,28 @@ class OrderedGroups:
         busy_keys = None
         if at_most is None or at_most >= skew.BUSY_ROWS:
             rows, busy_keys = skew.stage_finding_busy_keys(rows, keys)
-        rows, group = rows.withColumn("_group", F.xxhash64(*keys)), ["_group", *keys]
+        return cls._split(rows, keys, order, distinct, busy_keys)
+
+    @classmethod
+    def in_ranges(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool) -> "OrderedGroups":
+        count, busy_keys = skew.count_finding_busy_keys(rows, keys)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        ranges = max(min(cores, count // MIN_RANGE_ROWS), 1 + count // MAX_RANGE_ROWS)
+        return cls._split(rows, keys, order, distinct, busy_keys, ranges)
+
+    @classmethod
+    def _split(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        distinct: bool,
+        busy_keys: skew.BusyKeys | None,
+        ranges: int | None = None,
+    ) -> "OrderedGroups":
+        key_hash, group = F.xxhash64(*keys), ["_group", *keys]
         quiet = rows.where(~busy_keys.condition) if busy_keys else rows
+        quiet = (quiet.repartitionByRange(ranges, *keys) if ranges else quiet).withColumn("_group", key_hash)
         if distinct:
             # Copies lie next to each other in the sort that the measures need anyway.
             place = F.struct(*order)
@@ -113,7 +146,7 @@ class OrderedGroups:
             quiet = quiet.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
         if not busy_keys:
             return cls(group, order, quiet)
-        busy = rows.where(busy_keys.condition)
+        busy = rows.where(busy_keys.condition).withColumn("_group", key_hash)
         busy = (busy.distinct() if distinct else busy).repartitionByRange(busy_keys.tasks, "_group", *order)
         # The cuts come from a sample. Staging fixes them, so that every later read sees the same slices.
         return cls(group, order, quiet, stage(busy.withColumn("_slice", F.spark_partition_id())), busy_keys.tasks)

@@ -30,11 +30,24 @@ def stage_finding_busy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataF
     A frequent-items sketch does the counting. Its size, which bounds the list of keys, suffices to find every key
     that holds more than one core's share of the rows. Its errors affect balance only, never results.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    key_hash, tracked = f"xxhash64({', '.join(keys)})", max(1000, 4 * cores)
-    staged, (largest,) = stage_measuring(rows, F.expr(f"to_json(approx_top_k({key_hash}, {tracked}, {tracked}))"))
+    staged, (largest,) = stage_measuring(rows, _largest_keys(rows, keys))
+    return staged, _busy_keys(rows, keys, largest)
+
+
+def count_finding_busy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, BusyKeys | None]:
+    """The number of `rows` and their busy keys, for rows that are cheap to read again and so need no staging."""
+    ((count, largest),) = rows.select(F.count("*"), _largest_keys(rows, keys)).collect()
+    return count, _busy_keys(rows, keys, largest)
+
+
+def _largest_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    tracked = max(1000, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    return F.expr(f"to_json(approx_top_k(xxhash64({', '.join(keys)}), {tracked}, {tracked}))")
+
+
+def _busy_keys(rows: DataFrame, keys: Sequence[str], largest: str) -> BusyKeys | None:
     sizes = {str(key["item"]): key["count"] for key in json.loads(largest) if key["count"] >= BUSY_ROWS}
     if not sizes:
-        return staged, None
-    tasks = max(cores, sum(sizes.values()) // ROWS_PER_TASK)
-    return staged, BusyKeys(F.expr(f"{key_hash} IN ({', '.join(sizes)})"), tasks)
+        return None
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // ROWS_PER_TASK)
+    return BusyKeys(F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(sizes)})"), tasks)

@@ -77,7 +77,8 @@ class StoreIndex(HistoryReader):
 
     def whole(self) -> DataFrame:
         """Every change and every lifetime of a directory, on every living branch."""
-        rows = self.work.under_present_names(LAYOUTS[TABLE].current(self.work[TABLE]))
+        entries = self.work[TABLE].where(f"{indexing.OF_FILES} OR {indexing.OF_DIRECTORIES}")
+        rows = self.work.under_present_names(LAYOUTS[TABLE].current_in_place(entries))
         return indexing.whole_index(rows, self.histories)
 
     def update(self) -> "StoreIndex":
@@ -102,23 +103,24 @@ class StoreIndex(HistoryReader):
             commits = lookup(commits, reached, BRANCH).where("reached IS NULL OR seq > reached").drop("reached")
         commits = stage(commits)
         changes = work.about(commits.select(*COMMIT))["file_changes"]
-        log = history.change_log(commits, thinned(changes, commits, COMMIT), "commit_id", "size")
+        log = indexing.packed_log(commits, thinned(changes, commits, COMMIT))
         if is_first:
             saved = work.rows_in(TABLE, []).drop("era")
         else:
-            log = stage(log)
             saved = self._rows_of_paths(indexing.touched_paths(log))
             saved = stage(saved.where("to_seq IS NULL") if self.histories.links is None else saved)
         forks = None if self.histories.links is None else self.histories.inherited(commits)
 
-        new = {
-            TABLE: work.conform(TABLE, work.under_lasting_names(indexing.index_rows(log, saved, forks))),
-            _HEADS: LAYOUTS[_HEADS].current(work.under_lasting_names(commits)),
-        }
+        rows = work.conform(TABLE, work.under_lasting_names(indexing.index_rows(log, saved, forks)))
+        heads = LAYOUTS[_HEADS].current(work.under_lasting_names(commits))
         if is_first:
-            writes = [layout.rewrite(table, rows, work.output.version) for table, rows in new.items()]
+            version = work.output.version
+            writes = [layout.from_staged(TABLE, rows, version), layout.rewrite(_HEADS, heads, version)]
         else:
-            writes = [layout.append(table, rows, rival_tables=["commits"]) for table, rows in new.items()]
+            writes = [
+                layout.from_staged(TABLE, rows, rival_tables=["commits"]),
+                layout.append(_HEADS, heads, rival_tables=["commits"]),
+            ]
         work.save([*writes, *together_with])
 
     def _rows(self, table: str, keys: DataFrame) -> DataFrame:

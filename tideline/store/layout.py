@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tideline.functions.digests import packed, unpacked
+from tideline.operators.joins import split_repeated
 from tideline.operators.ordered import last_per_key
 from tideline.sources import output
 from tideline.sources.filesystem import FileSystem
@@ -26,6 +28,8 @@ BUCKET_BYTES = 64 * 2**20
 # Up to this many wanted rows are named to Parquet one by one. More are served by choosing buckets alone.
 FEW_KEYS = 200
 
+# What a row of a few names, numbers and digests is taken to need, where rows are counted instead of measured.
+_ROW_BYTES = 128
 _MAX_BITS = 16
 _BITS_FILE = "_bucket_bits"
 # Parquet skips pages for each value of a list this short, but only for the two ends of a longer one.
@@ -45,13 +49,15 @@ _BLOOM_OPTIONS = {"parquet.bloom.filter.enabled": True, "parquet.bloom.filter.ca
 class Layout:
     """Rows are sorted by `order`, and bucketed by its first `bucket_columns`.
 
-    Rows that are equal in `order` are copies, or else versions of which the highest in `newest_by` counts.
+    Rows that are equal in `order` are copies, or else versions of which the highest in `newest_by` counts. Columns
+    named in `digests` are mostly hex: they are shuffled as bytes, and saved with a codec that compresses such text.
     """
 
     order: tuple[str, ...]
     bucket_columns: int = 1
     bloom_filters: tuple[str, ...] = ()
     newest_by: str | None = None
+    digests: tuple[str, ...] = ()
 
     @property
     def bucket_keys(self) -> tuple[str, ...]:
@@ -60,12 +66,18 @@ class Layout:
     @property
     def options(self) -> dict[str, object]:
         per_column = {f"{name}#{key}": value for key in self.bloom_filters for name, value in _BLOOM_OPTIONS.items()}
-        return {**_PARQUET_OPTIONS, **per_column}
+        return {**_PARQUET_OPTIONS, **per_column, **({"compression": "zstd"} if self.digests else {})}
 
     def current(self, rows: DataFrame, *more_keys: str) -> DataFrame:
         """The rows that count, each once."""
         return last_per_key(rows, [*more_keys, *self.order], [self.newest_by]) if self.newest_by else rows.distinct()
 
+    def current_in_place(self, stored: DataFrame) -> DataFrame:
+        """`current` for saved rows of which most have no other version. Those are not shuffled."""
+        single, others = split_repeated(stored, self.order)
+        ranged = packed(others, self.digests).repartitionByRange(*self.order)
+        return single.unionByName(unpacked(self.current(ranged), self.digests))
+
     def arrange(self, rows: DataFrame, size: int, path: str, only_current: bool = False) -> None:
         """Write `rows`, which take about `size` bytes, in buckets.
 
@@ -74,7 +86,10 @@ class Layout:
         tasks = max(1, -(-size // BUCKET_BYTES))
         bits = min((tasks - 1).bit_length(), _MAX_BITS)
         rows, order = rows.withColumn("bucket", _bucket(self.bucket_keys, bits)), ["bucket", *self.order]
-        ranged = rows.repartitionByRange(tasks, *order) if bits else rows.coalesce(1)
+        if bits:
+            ranged = unpacked(packed(rows, self.digests).repartitionByRange(tasks, *order), self.digests)
+        else:
+            ranged = rows.coalesce(1)
         if only_current:
             ranged = self.current(ranged, "bucket").select(*rows.columns)
         ranged.sortWithinPartitions(*order).write.options(**self.options).partitionBy("bucket").parquet(path)
@@ -100,7 +115,12 @@ LAYOUTS = {
     "live_paths": Layout(("repo", "path", "branch", "era"), 2, newest_by="seq"),
     "stored_hashes": Layout(("blob_sha",)),
     "indexed_heads": _HEADS,
-    "store_index": Layout(("repo", "parent_path", "path", "branch", "era", "type", "from_seq"), 2, newest_by="to_seq"),
+    "store_index": Layout(
+        ("repo", "parent_path", "path", "branch", "era", "type", "from_seq"),
+        2,
+        newest_by="to_seq",
+        digests=("commit_id", "blob_sha"),
+    ),
     "record_history": Layout(("dataset_id", "from_version", "record_key", "column_name")),
 }
 
@@ -141,6 +161,18 @@ def rewrite(table: str, rows: DataFrame, version: int) -> Write:
     return Write(table, save, False, _schema(table), stands_for=range(version + 1))
 
 
+def from_staged(table: str, rows: DataFrame, version: int | None = None, rival_tables: Sequence[str] = ()) -> Write:
+    """`append`, or with a `version` `rewrite`, for short rows that are cheap to read again and need no loose copy."""
+
+    def save(path: str) -> int | None:
+        count = rows.count()
+        LAYOUTS[table].arrange(rows, count * _ROW_BYTES, path)
+        return count if version is None else None
+
+    batches = None if version is None else range(version + 1)
+    return Write(table, save, False, _schema(table), rival_tables=rival_tables, stands_for=batches)
+
+
 class Wanted:
     """Rows of keys that a job asks about, as the folders and filters that spare it the rest of a table."""
 
